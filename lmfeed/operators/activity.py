@@ -1,0 +1,65 @@
+"""Periods in which a run is really stepping, so that stalls and waits between restarts show."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from lmfeed.functions.sql import micros, named
+
+# A longer pause between two events of a run starts a new period.
+PERIOD_GAP = timedelta(minutes=30)
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def activity_slots(step_log: DataFrame, gap: timedelta = PERIOD_GAP) -> DataFrame:
+    """Reduce events to one row per run and time slot of length ``gap``.
+
+    No pause inside a slot can exceed the gap, so each slot lies within one period. However many
+    events a run logs, the calendar bounds its slots: 48 a day at the default gap.
+    """
+    return (
+        step_log.groupBy("run_id", *named(slot=f"floor({micros('logged_at')} / {gap / _MICROSECOND}D)"))
+        .agg(
+            *named(
+                first_at="min(logged_at)",
+                last_at="max(logged_at)",
+                lowest_step="min(global_step)",
+                highest_step="max(global_step)",
+            )
+        )
+        .drop("slot")
+    )
+
+
+def period_changes(periods: DataFrame, slots: DataFrame, gap: timedelta = PERIOD_GAP) -> DataFrame:
+    """What new ``slots`` change in a table of ``periods`` that is keyed by run and ``first_at``.
+
+    The result has each period that a slot falls into, and with ``is_deleted`` set, each old
+    period that such a period has swallowed or now starts before.
+    """
+    in_time = "PARTITION BY run_id ORDER BY first_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    pause = f"{micros('first_at')} - {micros('reached')}"
+    opening = f"if({pause} <= {gap // _MICROSECOND}, NULL, first_at)"
+    merged = (
+        periods.selectExpr("*", "false AS is_new")
+        .unionByName(slots.selectExpr("*", "true AS is_new"))
+        .selectExpr("*", f"max(last_at) OVER ({in_time} 1 PRECEDING) AS reached")
+        .selectExpr("*", f"max({opening}) OVER ({in_time} CURRENT ROW) AS start")
+        .groupBy("run_id", "start")
+        .agg(
+            *named(
+                last_at="max(last_at)",
+                lowest_step="min(lowest_step)",
+                highest_step="max(highest_step)",
+                touched="bool_or(is_new)",
+                old_starts="collect_list(first_at) FILTER (WHERE NOT is_new)",
+            )
+        )
+    )
+    return (
+        merged.where("touched")
+        .selectExpr("*", "explode(array_union(array(start), old_starts)) AS first_at")
+        .selectExpr(*slots.columns, "first_at != start AS is_deleted")
+    )
