@@ -1,0 +1,206 @@
+"""Fine-tune a causal transformer across the cluster, by local steps and periodic averaging.
+
+The steps of each save interval are dealt to replicas. Every replica is a task that starts from
+the last checkpoint and takes its share of the steps. A shuffle then averages the replicas'
+weights, slice by slice, into the next checkpoint (McMahan et al., 2017). Tasks keep nothing from
+one interval to the next, so a lost executor costs only its own share of one interval.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import logging
+import re
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+
+from lmfeed.models.model_files import MAX_MODEL_BYTES, model_files, read_model
+from lmfeed.models.replica import Replica, unpadded
+from lmfeed.models.transformer import POSITIONS, TOKENS, Transformer
+from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels
+from lmfeed.operators.partitioning import task_count
+from lmfeed.plans.feed import build_training_feed
+from lmfeed.plans.prepare import CorpusSource
+from lmfeed.session import new_folder, ship_package
+from lmfeed.settings import DEFAULTS, RunSettings, require_positive
+from lmfeed.sources import files
+from lmfeed.sources.exports import tagged_table
+from lmfeed.sources.store import Table
+from lmfeed.vocabulary import Vocabulary
+
+log = logging.getLogger(__name__)
+
+# Weights travel and are stored as rows of this many numbers.
+VALUES_PER_SLICE = 1 << 14
+_SLICES = "tensor string, start bigint, targets bigint, loss_sum double, data binary"
+
+
+@dataclass(frozen=True)
+class Optimizer:
+    learning_rate: float = 5e-5  # at the first step; it falls in a line to zero
+    replicas: int = 8
+    negatives: int | None = None  # ids sampled for each step's softmax; None takes them all
+
+    def __post_init__(self) -> None:
+        require_positive(replicas=self.replicas)
+
+
+def fine_tune_model(
+    spark: SparkSession,
+    base: Transformer,
+    source: CorpusSource,
+    vocabulary: Vocabulary,
+    cache_dir: str,
+    output_dir: str,
+    settings: RunSettings = DEFAULTS,
+    optimizer: Optimizer = Optimizer(),
+) -> DataFrame:
+    """Train ``base`` on every example of ``source``, and return the loss of each save interval.
+
+    Writes ``checkpoint-<step>`` to ``output_dir`` every ``save_steps`` steps and at the last one,
+    and then the model, its vocabulary and its losses under ``manual-final``. After a stop, the
+    same call goes on from the latest complete checkpoint and ends with the same weights.
+    """
+    if settings.max_length > len(base.weights[POSITIONS]):
+        raise ValueError(f"max_length {settings.max_length} exceeds the model's positions")
+    if vocabulary.size > len(base.weights[TOKENS]):
+        raise ValueError("the vocabulary has ids that the model lacks")
+    recipe = [source.identity(spark), vocabulary.identity(spark), asdict(settings)]
+    fingerprint = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()
+
+    done, model, history = _resume(spark, output_dir, base, fingerprint)
+    feed = build_training_feed(
+        spark, source, vocabulary, cache_dir, new_folder(spark, "feed"), settings, after_step=done
+    )
+    for first in feed.steps[:: settings.save_steps]:
+        last = min(first + settings.save_steps - 1, feed.max_steps)
+        batches = feed.batches.where(f"global_step BETWEEN {first} AND {last}")
+        shared = _broadcast(spark, model)
+        averaged = _train_interval(batches, shared, optimizer, feed.max_steps, settings.seed)
+        stored = Table(spark, output_dir, f"checkpoint-{last}").replace(
+            averaged, properties={"fingerprint": fingerprint, "earlier_losses": history}
+        )
+        model, entry = _assemble(stored, base, last)
+        shared.destroy()
+        history = [*history, entry]
+        log.info("step %d of %d: loss %s", last, feed.max_steps, entry["loss"])
+
+    losses = spark.createDataFrame(history, "global_step bigint, targets bigint, loss double")
+    side_files = vocabulary.as_files(spark) | model_files(model)
+    return tagged_table(spark, output_dir, "final").replace(losses.coalesce(1), side_files=side_files)
+
+
+def load_final_model(spark: SparkSession, output_dir: str) -> Transformer:
+    """The model that a finished run saved; it can be the base of another run."""
+    version = tagged_table(spark, output_dir, "final").current()
+    if version is None:
+        raise FileNotFoundError(f"no finished model in {output_dir}")
+    return read_model(spark, version.folder)
+
+
+def example_losses(model: Transformer, examples: DataFrame, pad_id: int) -> DataFrame:
+    """Each example's ``targets`` and their exact mean ``loss``, which is null without any."""
+    spark = examples.sparkSession
+    shared = _broadcast(spark, model)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, losses = [], []
+            for example in unpadded(batch):
+                counts.append(count := len(example.places))
+                states = shared.value.states(example.ids)[0][example.places] if count else None
+                losses.append(shared.value.exact_loss(states, example.targets) / count if count else None)
+            columns = [batch["example_id"], pa.array(counts, pa.int32()), pa.array(losses, pa.float64())]
+            yield pa.record_batch(columns, names=["example_id", "targets", "loss"])
+
+    rows = examples.select("example_id", "input_ids", "attention_mask")
+    labelled = mask_labels(rows.repartition(task_count(spark), "example_id"), pad_id)
+    return labelled.mapInArrow(evaluate, "example_id bigint, targets int, loss double")
+
+
+def _broadcast(spark: SparkSession, model: Transformer) -> Broadcast:
+    if sum(weight.nbytes for weight in model.weights.values()) > MAX_MODEL_BYTES:
+        raise ValueError("the model is too large to broadcast")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
+def _resume(
+    spark: SparkSession, output_dir: str, base: Transformer, fingerprint: str
+) -> tuple[int, Transformer, list[dict]]:
+    """The step, model and losses of the latest complete checkpoint, or those of a fresh start."""
+    names = map(re.compile("checkpoint-([0-9]+)").fullmatch, files.subfolders(spark, output_dir))
+    for step in sorted((int(name[1]) for name in names if name), reverse=True):
+        table = Table(spark, output_dir, f"checkpoint-{step}")
+        if version := table.current():
+            if version.properties["fingerprint"] != fingerprint:
+                raise ValueError(f"{output_dir} belongs to a run on other data or settings")
+            model, entry = _assemble(table.read(), base, step)
+            return step, model, [*version.properties["earlier_losses"], entry]
+    return 0, base, []
+
+
+def _train_interval(
+    batches: DataFrame, model: Broadcast, optimizer: Optimizer, max_steps: int, seed: int
+) -> DataFrame:
+    """The slices of the averaged weights after the replicas have trained on ``batches``."""
+
+    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        replica, ids = Replica(model.value), len(model.value.weights[TOKENS])
+        rows = (row for c in chunks for row in zip(c["global_step"].to_pylist(), unpadded(c)))
+        for step, visits in groupby(rows, itemgetter(0)):
+            draw = np.random.default_rng([abs(seed), step]).integers
+            negatives = draw(ids, size=optimizer.negatives) if optimizer.negatives else np.arange(ids)
+            rate = optimizer.learning_rate * (1 - (step - 1) / max_steps)
+            replica.step([example for _, example in visits], negatives, rate)
+        for name, weight in replica.model.weights.items():
+            facts = {"targets": replica.targets, "loss_sum": replica.loss}
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"tensor": name, "start": start, **facts, "data": weight.ravel()[start : start + VALUES_PER_SLICE].tobytes()}
+                    for start in range(0, weight.size, VALUES_PER_SLICE)
+                ]
+            )
+
+    return (
+        batches.selectExpr(
+            f"int(global_step % {optimizer.replicas}) AS replica",
+            "global_step",
+            f"inline(arrays_zip(example_ids, {', '.join(TRAINING_COLUMNS)}))",
+        )
+        .repartitionById(optimizer.replicas, "replica")
+        .sortWithinPartitions("global_step", "example_ids")
+        .mapInArrow(train, _SLICES)
+        .groupBy("tensor", "start")
+        .applyInArrow(_average, _SLICES)
+    )
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """One slice, averaged over the replicas by the targets that each has trained on."""
+    rows = sorted(copies.to_pylist(), key=itemgetter("targets", "loss_sum"))
+    targets = [row["targets"] for row in rows]
+    values = [np.frombuffer(row["data"], np.float32) for row in rows]
+    mean = np.average(values, axis=0, weights=targets) if any(targets) else values[0]
+    totals = {"targets": sum(targets), "loss_sum": sum(row["loss_sum"] for row in rows)}
+    return pa.Table.from_pylist([rows[0] | totals | {"data": mean.astype(np.float32).tobytes()}])
+
+
+def _assemble(slices: DataFrame, like: Transformer, step: int) -> tuple[Transformer, dict]:
+    """A checkpoint's model, which is as small as ``like``, and the loss of its interval."""
+    weights = {name: np.empty_like(weight) for name, weight in like.weights.items()}
+    rows = slices.toArrow().to_pylist()
+    for row in rows:
+        values = np.frombuffer(row["data"], np.float32)
+        weights[row["tensor"]].ravel()[row["start"] : row["start"] + len(values)] = values
+    targets, loss_sum = rows[0]["targets"], rows[0]["loss_sum"]
+    entry = {"global_step": step, "targets": targets, "loss": loss_sum / targets if targets else None}
+    return Transformer(weights, like.heads), entry

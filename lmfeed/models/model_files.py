@@ -1,0 +1,61 @@
+"""Transformers as ``config.json`` and ``model.safetensors``, the files they are published in."""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from lmfeed.models.transformer import POSITIONS, TOKENS, Transformer
+from lmfeed.sources import files
+
+# A model is broadcast to every task, so larger ones are refused.
+MAX_MODEL_BYTES = 1 << 30
+
+_NUMBER_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+# Published files may hold the causal mask under these names. It is not a weight.
+_MASKS = (".attn.bias", ".attn.masked_bias")
+
+
+def read_model(spark: SparkSession, folder: str) -> Transformer:
+    """The GPT-2 style model whose two files lie in ``folder``."""
+    config = json.loads(files.read_bytes(spark, files.join(folder, "config.json")))
+    if config.get("model_type") != "gpt2":
+        raise ValueError(f"the model in {folder} is not of type gpt2")
+    path = files.join(folder, "model.safetensors")
+    if files.size(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to broadcast")
+    content = memoryview(files.read_bytes(spark, path))
+    data_start = 8 + int.from_bytes(content[:8], "little")
+    weights = {}
+    for name, entry in json.loads(bytes(content[8:data_start])).items():
+        if name != "__metadata__" and not name.endswith(_MASKS):
+            raw = content[data_start:][slice(*entry["data_offsets"])]
+            values = np.frombuffer(raw, _NUMBER_TYPES[entry["dtype"]]).astype(np.float32)
+            weights[name.removeprefix("transformer.")] = values.reshape(entry["shape"])
+    weights.pop("lm_head.weight", None)  # a copy of the token embeddings
+    return Transformer(weights, config["n_head"])
+
+
+def model_files(model: Transformer) -> dict[str, bytes]:
+    """The two files, by name."""
+    header, offset = {"__metadata__": {"format": "pt"}}, 0
+    for name, weight in model.weights.items():
+        span = [offset, offset := offset + 4 * weight.size]
+        header[name] = {"dtype": "F32", "shape": weight.shape, "data_offsets": span}
+    text = json.dumps(header).encode()
+    text += b" " * (-len(text) % 8)
+    data = (weight.astype("<f4").tobytes() for weight in model.weights.values())
+    config = {
+        "model_type": "gpt2",
+        "vocab_size": len(model.weights[TOKENS]),
+        "n_positions": len(model.weights[POSITIONS]),
+        "n_embd": model.weights[TOKENS].shape[1],
+        "n_layer": model.layers,
+        "n_head": model.heads,
+    }
+    return {
+        "config.json": json.dumps(config, indent=2).encode(),
+        "model.safetensors": b"".join([len(text).to_bytes(8, "little"), text, *data]),
+    }

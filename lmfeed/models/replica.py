@@ -1,0 +1,94 @@
+"""One task's copy of a model, and the optimizer steps that it takes between two checkpoints."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from lmfeed.functions.tokens import IGNORED_LABEL
+from lmfeed.models.transformer import POSITIONS, TOKENS, Tensors, Transformer, softmax_in_place
+
+# Adam's decay rates for the gradient and its square, and the norm at which a gradient is clipped.
+BETAS = (0.9, 0.999)
+MAX_GRADIENT_NORM = 1.0
+
+
+class Example(NamedTuple):
+    ids: np.ndarray  # the real tokens
+    places: np.ndarray  # the positions whose next token is a target
+
+    @property
+    def targets(self) -> np.ndarray:
+        return self.ids[self.places + 1]
+
+
+def unpadded(batch: pa.RecordBatch) -> Iterator[Example]:
+    """The rows of ``input_ids``, ``attention_mask`` and masked ``labels``, without padding."""
+    for row in zip(batch["input_ids"], batch["attention_mask"], batch["labels"]):
+        ids, mask, labels = (cell.values.to_numpy() for cell in row)
+        yield Example(ids[mask == 1], np.flatnonzero(labels[mask == 1][1:] != IGNORED_LABEL))
+
+
+def gradients(
+    model: Transformer, examples: Sequence[Example], negatives: np.ndarray
+) -> tuple[float, np.ndarray, Tensors]:
+    """The summed loss of ``examples``, the token ids that it involves, and its gradients.
+
+    The softmax covers the examples' own ids exactly, and ``negatives`` stand for all other ids
+    (Jean et al., 2015). The gradient of the token embeddings has one row per id involved.
+    """
+    table = model.weights[TOKENS]
+    own = np.unique(np.concatenate([example.ids for example in examples]))
+    others = np.setdiff1d(negatives, own)
+    involved = np.concatenate([own, others])
+    stands_for = math.log((len(table) - len(own)) / len(others)) if len(others) else 0.0
+    embeddings = table[involved]
+    grads = {name: np.zeros_like(w) for name, w in {**model.weights, TOKENS: embeddings}.items()}
+    loss = 0.0
+    for example in examples:
+        states, backward = model.states(example.ids)
+        logits = states[example.places] @ embeddings.T
+        logits[:, len(own) :] += stands_for
+        error = softmax_in_place(logits)
+        truth = np.arange(len(error)), np.searchsorted(own, example.targets)
+        loss -= float(np.log(error[truth] + 1e-30).sum())
+        error[truth] -= 1
+        grads[TOKENS] += error.T @ states[example.places]
+        d_states = np.zeros_like(states)
+        d_states[example.places] = error @ embeddings
+        d_embedded = backward(d_states, grads)
+        np.add.at(grads[TOKENS], np.searchsorted(own, example.ids), d_embedded)
+        grads[POSITIONS][: len(states)] += d_embedded
+    return loss, involved, grads
+
+
+class Replica:
+    """A private copy of ``model`` with its own Adam optimizer."""
+
+    def __init__(self, model: Transformer):
+        self.model = Transformer({n: w.copy() for n, w in model.weights.items()}, model.heads)
+        self.means = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+        self.squares = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+        self.steps, self.targets, self.loss = 0, 0, 0.0
+
+    def step(self, examples: Sequence[Example], negatives: np.ndarray, rate: float) -> None:
+        """Descend the mean loss per target. Embeddings of ids that are not involved stay put."""
+        examples = [example for example in examples if len(example.places)]
+        if not examples:
+            return
+        targets = sum(len(example.places) for example in examples)
+        loss, involved, grads = gradients(self.model, examples, negatives)
+        self.steps, self.targets, self.loss = self.steps + 1, self.targets + targets, self.loss + loss
+        norm = math.sqrt(sum(float(np.vdot(grad, grad)) for grad in grads.values()))
+        divisor = max(targets, norm / MAX_GRADIENT_NORM)
+        rate *= math.sqrt(1 - BETAS[1] ** self.steps) / (1 - BETAS[0] ** self.steps)
+        for name, weight in self.model.weights.items():
+            rows, grad = involved if name == TOKENS else ..., grads[name] / divisor
+            mean = BETAS[0] * self.means[name][rows] + (1 - BETAS[0]) * grad
+            square = BETAS[1] * self.squares[name][rows] + (1 - BETAS[1]) * grad * grad
+            self.means[name][rows], self.squares[name][rows] = mean, square
+            weight[rows] -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -1,0 +1,169 @@
+"""The arithmetic that a training task does on one example: a GPT-2 style decoder, in NumPy.
+
+Layers and tensor names follow Radford et al. (2019) and the public checkpoints of that family.
+Each layer returns its output and a function that takes the output's gradient, adds the
+gradients of the layer's weights to ``grads``, and returns the gradient of its input.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+Tensors = dict[str, np.ndarray]
+Output = tuple[np.ndarray, Callable[[np.ndarray, Tensors], np.ndarray]]
+Layer = Callable[[np.ndarray], Output]
+
+# The token embeddings, which also score the next token, and the position embeddings.
+TOKENS, POSITIONS = "wte.weight", "wpe.weight"
+_GELU_SCALE, _GELU_CUBIC = math.sqrt(2 / math.pi), 0.044715
+_IDS_PER_PASS = 1024
+
+
+@dataclass(frozen=True)
+class Transformer:
+    weights: Tensors
+    heads: int
+
+    @classmethod
+    def untrained(
+        cls, vocabulary_size: int, positions: int, width: int, layers: int, heads: int, seed: int = 0
+    ) -> Transformer:
+        """A model with random weights, for training from scratch."""
+        normal = partial(np.random.default_rng(seed).normal, 0, 0.02)
+        weights = {TOKENS: normal((vocabulary_size, width)), POSITIONS: normal((positions, width))}
+        shapes = {"attn.c_attn": (1, 3), "attn.c_proj": (1, 1), "mlp.c_fc": (1, 4), "mlp.c_proj": (4, 1)}
+        named = {"ln_f": np.ones(width)}
+        for i in range(layers):
+            named |= {f"h.{i}.ln_1": np.ones(width), f"h.{i}.ln_2": np.ones(width)}
+            named |= {f"h.{i}.{n}": normal((a * width, b * width)) for n, (a, b) in shapes.items()}
+        for name, weight in named.items():
+            weights |= {f"{name}.weight": weight, f"{name}.bias": np.zeros(weight.shape[-1])}
+        return cls({name: value.astype(np.float32) for name, value in weights.items()}, heads)
+
+    @property
+    def layers(self) -> int:
+        return sum(name.endswith(".ln_1.weight") for name in self.weights)
+
+    def states(self, ids: np.ndarray) -> Output:
+        """One vector per position, made from the ids up to it. The gradient is the embeddings'."""
+
+        def bound(layer: Callable, name: str) -> Layer:
+            return partial(layer, self.weights, name)
+
+        stack = []
+        for block in (f"h.{i}" for i in range(self.layers)):
+            attend = [
+                bound(_normalize, f"{block}.ln_1"),
+                bound(_linear, f"{block}.attn.c_attn"),
+                partial(_attention, self.heads),
+                bound(_linear, f"{block}.attn.c_proj"),
+            ]
+            transform = [
+                bound(_normalize, f"{block}.ln_2"),
+                bound(_linear, f"{block}.mlp.c_fc"),
+                _gelu,
+                bound(_linear, f"{block}.mlp.c_proj"),
+            ]
+            stack += [partial(_residual, attend), partial(_residual, transform)]
+        embedded = self.weights[TOKENS][ids] + self.weights[POSITIONS][: len(ids)]
+        return _chain([*stack, bound(_normalize, "ln_f")], embedded)
+
+    def exact_loss(self, states: np.ndarray, targets: np.ndarray) -> float:
+        """The summed cross-entropy over the whole vocabulary, taken in cache-sized slices."""
+        table = self.weights[TOKENS]
+        log_total = np.full(len(states), -np.inf)
+        for start in range(0, len(table), _IDS_PER_PASS):
+            logits = table[start : start + _IDS_PER_PASS] @ states.T
+            top = logits.max(axis=0)
+            logits -= top
+            log_total = np.logaddexp(log_total, top + np.log(np.exp(logits, logits).sum(axis=0)))
+        return float(log_total.sum() - (states * table[targets]).sum())
+
+
+def softmax_in_place(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=-1, keepdims=True)
+    np.exp(scores, scores)
+    scores /= scores.sum(axis=-1, keepdims=True)
+    return scores
+
+
+def _chain(layers: Iterable[Layer], x: np.ndarray) -> Output:
+    steps_back = []
+    for layer in layers:
+        x, step_back = layer(x)
+        steps_back.append(step_back)
+
+    def backward(dy: np.ndarray, grads: Tensors) -> np.ndarray:
+        for step_back in reversed(steps_back):
+            dy = step_back(dy, grads)
+        return dy
+
+    return x, backward
+
+
+def _residual(layers: Iterable[Layer], x: np.ndarray) -> Output:
+    y, backward = _chain(layers, x)
+    return x + y, lambda dy, grads: dy + backward(dy, grads)
+
+
+def _linear(weights: Tensors, name: str, x: np.ndarray) -> Output:
+    weight = weights[f"{name}.weight"]
+
+    def backward(dy: np.ndarray, grads: Tensors) -> np.ndarray:
+        grads[f"{name}.weight"] += x.T @ dy
+        grads[f"{name}.bias"] += dy.sum(axis=0)
+        return dy @ weight.T
+
+    return x @ weight + weights[f"{name}.bias"], backward
+
+
+def _normalize(weights: Tensors, name: str, x: np.ndarray) -> Output:
+    mean = partial(np.mean, axis=1, keepdims=True)
+    weight, centered = weights[f"{name}.weight"], x - mean(x)
+    scale = (mean(centered * centered) + 1e-5) ** -0.5
+    unit = centered * scale
+
+    def backward(dy: np.ndarray, grads: Tensors) -> np.ndarray:
+        grads[f"{name}.weight"] += (dy * unit).sum(axis=0)
+        grads[f"{name}.bias"] += dy.sum(axis=0)
+        d_unit = dy * weight
+        return scale * (d_unit - mean(d_unit) - unit * mean(d_unit * unit))
+
+    return unit * weight + weights[f"{name}.bias"], backward
+
+
+def _gelu(x: np.ndarray) -> Output:
+    square = x * x
+    gate = 0.5 + 0.5 * np.tanh(x * (_GELU_SCALE + _GELU_SCALE * _GELU_CUBIC * square))
+    y = x * gate
+
+    def backward(dy: np.ndarray, _grads: Tensors) -> np.ndarray:
+        return dy * (gate + y * (1 - gate) * (2 * _GELU_SCALE * (1 + 3 * _GELU_CUBIC * square)))
+
+    return y, backward
+
+
+def _attention(heads: int, x: np.ndarray) -> Output:
+    """Causal self-attention. ``x`` holds queries, keys and values side by side."""
+    length = len(x)
+    query, key, value = x.reshape(length, 3, heads, -1).transpose(1, 2, 0, 3)
+    scale = query.shape[-1] ** -0.5
+    scores = (query * scale) @ key.mT
+    np.copyto(scores, -np.inf, where=~np.tri(length, dtype=bool))
+    shares = softmax_in_place(scores)
+    mixed = shares @ value
+
+    def backward(dy: np.ndarray, _grads: Tensors) -> np.ndarray:
+        d_mixed = dy.reshape(length, heads, -1).transpose(1, 0, 2)
+        d_scores = d_mixed @ value.mT
+        d_scores -= (d_mixed * mixed).sum(axis=-1, keepdims=True)
+        d_scores *= shares
+        parts = [d_scores @ key * scale, d_scores.mT @ query * scale, shares.mT @ d_mixed]
+        return np.stack(parts).transpose(2, 0, 1, 3).reshape(length, -1)
+
+    return mixed.transpose(1, 0, 2).reshape(length, -1), backward

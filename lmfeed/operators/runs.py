@@ -83,7 +83,7 @@ def validate_run_settings(runs: DataFrame, models: DataFrame) -> DataFrame:
             for name, (low, high) in THRESHOLD_RANGES.items()
         ),
         ("model_name", "unknown_model", "context_length IS NULL"),
-        ("max_length", "exceeds_context", "max_length > greatest(context_length, 0)"),
+        ("max_length", "exceeds_context", "max_length > context_length AND max_length > 0"),
     ]
     tests = ", ".join(f"('{name}', '{problem}', {test})" for name, problem, test in faults)
     contexts = models.select("model_name", "context_length")

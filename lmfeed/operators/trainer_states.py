@@ -24,7 +24,7 @@ def checkpoint_loss(states: DataFrame) -> DataFrame:
         "path",
         "run_id",
         "state.readable",
-        "state.history_size AS entries",
+        "if(state.readable, coalesce(state.history_size, 0), NULL) AS entries",
         "get(state.losses, 0).loss AS last_loss",
         "get(state.losses, 0).step AS loss_step",
     )

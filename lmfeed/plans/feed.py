@@ -49,6 +49,7 @@ def build_training_feed(
     *,
     run_id: str | None = None,
     listing: DataFrame | None = None,
+    after_step: int = 0,
     through_step: int | None = None,
     tag: str | None = "final",
 ) -> Feed:
@@ -56,13 +57,14 @@ def build_training_feed(
 
     A first run and a restart are the same call. Given ``run_id`` and a ``listing`` of output
     folders, the feed starts after that run's latest checkpoint, if it has one, and its expired
-    checkpoints are listed in ``<output_dir>/expired_checkpoints``. ``through_step`` ends the feed
-    early. Rows of a tokenized corpus that cannot be stacked are listed in
-    ``<output_dir>/left_out``.
+    checkpoints are listed in ``<output_dir>/expired_checkpoints``. ``after_step`` and
+    ``through_step`` narrow the feed further. Rows of a tokenized corpus that cannot be stacked
+    are listed in ``<output_dir>/left_out``.
     """
     if (run_id is None) != (listing is None):
         raise ValueError("run_id and listing must be given together")
-    done = 0 if listing is None else _start_up(listing, run_id, output_dir, settings)
+    resumed = 0 if listing is None else _start_up(listing, run_id, output_dir, settings)
+    done = max(after_step, resumed)
 
     prepared = prepare_corpus(spark, source, vocabulary, cache_dir, settings.max_length)
     examples, ids = prepared.examples, prepared.examples.select("example_id")
