@@ -10,7 +10,7 @@ table, with one row per n-gram that was seen:
 ``backoff``                 the weight of the shorter context, for tokens not seen in this one
 ``best_id``                 the context's likeliest token, and ``best_probability`` its chance
 
-A context has at most one row per id of the vocabulary, which bounds every window below.
+A context has at most one row per id of the vocabulary, which bounds every window and join key.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.operators.examples import next_token_targets
-from lmfeed.operators.partitioning import attach, hash_salt
+from lmfeed.operators.partitioning import attach, hash_salt, task_count
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
+from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS
 from lmfeed.sources.exports import save_with_vocabulary, tagged_table
 from lmfeed.sources.token_cache import cache_entry
@@ -79,7 +81,7 @@ def smooth(trigrams: DataFrame, vocabulary_size: int) -> DataFrame:
     A shorter n-gram is counted by the distinct tokens that it follows. Single tokens get one
     count more, so every id of the vocabulary has a chance above zero.
     """
-    bigrams = trigrams.groupBy(*_CONTEXTS[2], "target_id").count()
+    bigrams = materialize(trigrams.groupBy(*_CONTEXTS[2], "target_id").count())
     seen = bigrams.groupBy("target_id").count()
     total, top = seen.selectExpr("sum(count)", "max(struct(count, -target_id AS id))").first()
     mass = (total or 0) + vocabulary_size
@@ -96,7 +98,7 @@ def smooth(trigrams: DataFrame, vocabulary_size: int) -> DataFrame:
             f"{(top['count'] if top else 0) + 1} / {mass} AS best_probability",
         )
     )
-    pairs = _interpolate(bigrams, 2, unigrams)
+    pairs = materialize(_interpolate(bigrams, 2, F.broadcast(unigrams)))
     model = _interpolate(trigrams, 3, pairs)
     for shorter in (pairs, unigrams):
         model = model.unionByName(shorter, allowMissingColumns=True)
@@ -116,6 +118,7 @@ def _interpolate(counts: DataFrame, n: int, shorter: DataFrame) -> DataFrame:
     unseen_best = "struct(backoff * lower.best_probability AS p, -lower.best_id AS id)"
     return (
         counts.join(lower, link)
+        .repartition(task_count(counts.sparkSession), *context)
         .selectExpr("*", f"sum(count) {in_context} AS total", f"count(*) {in_context} AS kinds")
         .selectExpr("*", f"{DISCOUNT}D * kinds / total AS backoff")
         .selectExpr(
@@ -138,18 +141,18 @@ def score(model: DataFrame, examples: DataFrame, pad_id: int) -> DataFrame:
     """Every target of ``examples`` with its ``probability``, and the model's ``predicted_id``.
 
     Each distinct trigram is scored once, from its shortest context up, and then joined back.
+    Only tables with at most one row per id of the vocabulary are broadcast.
     """
     spark, trigram = examples.sparkSession, [*_CONTEXTS[3], "target_id"]
     targets = next_token_targets(examples, pad_id, history=1)
-    by_trigram = hash_salt(spark, *trigram)
     unigrams = model.where("n = 1").selectExpr("target_id", "probability", "best_id AS predicted_id")
-    scored = attach(targets.select(*trigram).distinct(), unigrams, ["target_id"], by_trigram)
+    scored = targets.select(*trigram).distinct().join(F.broadcast(unigrams), "target_id", "left")
     for n in (2, 3):
         context, rows = _CONTEXTS[n], model.where(f"n = {n}")
         known = rows.selectExpr(*context, "target_id", "probability AS known")
         contexts = rows.select(*context, "backoff", "best_id").dropDuplicates(context)
         scored = (
-            attach(scored, contexts, context, by_trigram)
+            scored.join(F.broadcast(contexts) if n == 2 else contexts, context, "left")
             .join(known, [*context, "target_id"], "left")
             .selectExpr(
                 *trigram,

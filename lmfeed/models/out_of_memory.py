@@ -17,7 +17,7 @@ from lmfeed.functions.sql import finite, named
 from lmfeed.operators.ordering import step_block
 from lmfeed.operators.runs import with_settings
 from lmfeed.operators.step_log import EVENT, LAUNCH
-from lmfeed.session import checkpoint
+from lmfeed.session import materialize
 from lmfeed.sources.store import Table
 
 # The steps since its start from which a launch is judged.
@@ -74,7 +74,7 @@ def fit_memory_model(
 ) -> DataFrame:
     """Learn from the ``launches`` whose exit is known, and save a table of weights."""
     ended = launches.where("exit_reason IS NOT NULL")
-    training = checkpoint(
+    training = materialize(
         launch_features(ended, samples, runs).selectExpr(
             "double(exit_reason = 'out_of_memory') AS label", *FEATURES
         )

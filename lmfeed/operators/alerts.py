@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lmfeed.functions.sql import finite, named
-from lmfeed.operators.ordering import over_earlier_rows, step_block
+from lmfeed.operators.ordering import total_up_to_markers
 from lmfeed.operators.runs import with_settings
 from lmfeed.operators.step_log import EVENT, LAUNCH, LAUNCH_BLOCK, on_interval
 from lmfeed.operators.sweeps import total_by_candidate, with_candidates
@@ -83,15 +83,16 @@ def logged_loss_with_alerts(actions: DataFrame) -> DataFrame:
     An entry holds the mean of the finite losses since the previous one, so an entry that an
     alert has ``forced`` splits the interval. Steps after a process's last entry are in none.
     """
-    own_entry = "if(should_log, global_step, NULL)"
-    steps = over_earlier_rows(
-        actions, LAUNCH, ["global_step"], step_block(), descending=True, later=("min", own_entry)
+    entries = total_up_to_markers(
+        actions.selectExpr("*", f"if({finite('loss')}, loss, NULL) AS finite_loss"),
+        LAUNCH,
+        "should_log",
+        forced=("max", "forced_log"),
+        total=("sum", "finite_loss"),
+        losses=("sum", "int(finite_loss IS NOT NULL)"),
     )
-    return (
-        steps.groupBy(*LAUNCH, *named(entry=f"coalesce({own_entry}, later)"))
-        .agg(*named(forced="bool_or(forced_log)", mean_loss=f"avg(if({finite('loss')}, loss, NULL))"))
-        .where("entry IS NOT NULL")
-        .withColumnRenamed("entry", "global_step")
+    return entries.where("end_step IS NOT NULL").selectExpr(
+        *LAUNCH, "end_step AS global_step", "forced", "try_divide(total, losses) AS mean_loss"
     )
 
 
@@ -100,30 +101,24 @@ def alert_episodes(
 ) -> DataFrame:
     """Group a launch's consecutive alerts, to tell lasting pressure from single peaks.
 
-    Only a check that does not alert ends an episode, so the alerts of one episode are those that
-    share their next calm check.
+    Only a check that does not alert ends an episode; a missing or failed sample does not.
     """
     checks = (
         _checks(samples, runs, defaults)
         .selectExpr(*EVENT, "mem_fraction", "low_memory OR high_cpu AS alerting")
         .dropDuplicates(EVENT)
     )
-    calm = ("min", "if(alerting, NULL, global_step)")
-    return (
-        over_earlier_rows(checks, LAUNCH, ["global_step"], step_block(), descending=True, calm=calm)
-        .where("alerting")
-        .groupBy(*LAUNCH, "calm")
-        .agg(
-            *named(
-                first_step="min(global_step)",
-                last_step="max(global_step)",
-                alerts="count(*)",
-                lowest_fraction="min(mem_fraction)",
-                recovered="calm IS NOT NULL",
-            )
-        )
-        .drop("calm")
+    stretches = total_up_to_markers(
+        checks,
+        LAUNCH,
+        "NOT alerting",
+        first_step=("min", "global_step"),
+        last_step=("max", "if(alerting, global_step, NULL)"),
+        alerts=("sum", "int(alerting)"),
+        lowest_fraction=("min", "if(alerting, mem_fraction, NULL)"),
     )
+    episodes = stretches.where("alerts > 0").selectExpr("*", "end_step IS NOT NULL AS recovered")
+    return episodes.drop("end_step")
 
 
 def memory_threshold_sweep(
@@ -135,33 +130,31 @@ def memory_threshold_sweep(
 ) -> DataFrame:
     """Per candidate threshold: the out-of-memory stops it warns of, and its cost in alerts.
 
-    A launch is first reduced to its checks per whole percent of free memory.
+    A check alerts at every threshold above its whole percent of free memory, and a launch at
+    every threshold above its lowest. So both are first counted into a small table by percent.
     """
-    free = "(100 * cast(mem_available AS decimal(22, 0))) div mem_total"
-    free = f"CASE WHEN mem_available < 0 THEN 0 WHEN mem_available < mem_total THEN {free} END"
+    free = "(100 * cast(greatest(min(mem_available), 0) AS decimal(22, 0))) div min(mem_total)"
     levels = (
         _checks(samples, runs, defaults)
-        .where("mem_total > 0")
-        .selectExpr(*EVENT, f"{free} AS free")
-        .where(f"free < {max(percents)}")
+        .where(f"mem_total > 0 AND 100 * mem_fraction < {max(percents) + 1}")
+        .groupBy(*EVENT)
+        .agg(*named(free=free))
         .groupBy(*LAUNCH, "free")
-        .agg(*named(checks="count(DISTINCT global_step)"))
-        .groupBy(*LAUNCH)
-        .agg(*named(levels="collect_list(struct(free, checks))"))
+        .agg(*named(checks="count(*)"))
+        .selectExpr("*", "free = min(free) OVER (PARTITION BY run_id, attempt) AS is_lowest")
     )
-    outcomes = launches.select(*LAUNCH, "exit_reason").join(levels, LAUNCH, "left")
-    below = "aggregate(levels, 0L, (n, level) -> n + if(level.free < threshold_percent, level.checks, 0))"
-    trials = with_candidates(outcomes, "threshold_percent", percents).selectExpr(
-        "threshold_percent",
-        "exit_reason = 'out_of_memory' AS ran_out",
-        f"coalesce({below}, 0) AS alerts",
+    histogram = (
+        launches.join(levels, LAUNCH, "left")
+        .groupBy("free", *named(ran_out="exit_reason = 'out_of_memory'"))
+        .agg(*named(checks="sum(checks)", launches="count_if(is_lowest IS NOT FALSE)"))
     )
+    alerting = "coalesce(free < threshold_percent, false)"
     return total_by_candidate(
-        trials,
+        with_candidates(histogram, "threshold_percent", percents),
         "threshold_percent",
         percents,
-        alerts="sum(alerts)",
-        warned="count_if(ran_out AND alerts > 0)",
-        missed="count_if(ran_out AND alerts = 0)",
-        false_alarms="count_if(NOT ran_out AND alerts > 0)",
+        alerts=f"sum(checks) FILTER (WHERE {alerting})",
+        warned=f"sum(launches) FILTER (WHERE ran_out AND {alerting})",
+        missed=f"sum(launches) FILTER (WHERE ran_out AND NOT {alerting})",
+        false_alarms=f"sum(launches) FILTER (WHERE NOT ran_out AND {alerting})",
     )

@@ -32,9 +32,9 @@ def collate_batches(
     ``shard_starts`` names the first step of each output partition. Partitions and their rows are
     then in step order, at no extra cost: the same shuffle brings a micro-batch together.
     """
-    visits = schedule.select("example_id", "pos", *_BATCH_KEY).join(
-        examples.select("example_id", "input_ids", "attention_mask"), "example_id"
-    )
+    # Token arrays compress so well that their file size would tempt Spark to broadcast them.
+    places = schedule.select("example_id", "pos", *_BATCH_KEY).hint("shuffle_hash")
+    visits = examples.select("example_id", "input_ids", "attention_mask").join(places, "example_id")
     shard = []
     if shard_starts:
         shard = ["shard"]

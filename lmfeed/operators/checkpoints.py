@@ -18,14 +18,18 @@ from lmfeed.operators.step_log import LAUNCH_BLOCK, on_interval
 from lmfeed.settings import DEFAULTS, RunSettings
 
 
-def _folder_number(pattern: str) -> str:
-    """SQL for the number in a folder's name; null for files and for names of another form."""
-    return rf"try_cast(if(is_dir, regexp_extract(name, r'(?s)\A{pattern}\z'), NULL) AS bigint)"
+def _folder_number(prefix: str, digits: str) -> str:
+    """SQL for the number in a folder's name; null for files and for names of another form.
+
+    Only ASCII digits count, and at most 18, which always fit a bigint.
+    """
+    is_number = f"octet_length({digits}) BETWEEN 1 AND 18 AND btrim({digits}, '0123456789') = ''"
+    return f"if(is_dir AND startswith(name, '{prefix}') AND {is_number}, bigint({digits}), NULL)"
 
 
-# A checkpoint's step follows the last hyphen. Up to 18 digits always fit a bigint.
-CHECKPOINT_STEP = _folder_number("checkpoint-(?:.*-)?([0-9]{1,18})")
-MANUAL_STEP = _folder_number("manual-step([0-9]{1,18})")
+# A checkpoint's step follows the last hyphen; that of a manual save follows its prefix.
+CHECKPOINT_STEP = _folder_number("checkpoint-", "substring_index(name, '-', -1)")
+MANUAL_STEP = _folder_number("manual-step", "substr(name, length('manual-step') + 1)")
 
 
 def find_checkpoints(listing: DataFrame, *columns: str) -> DataFrame:
@@ -33,8 +37,11 @@ def find_checkpoints(listing: DataFrame, *columns: str) -> DataFrame:
 
     Repeated rows are still repeated.
     """
-    entries = listing.selectExpr("path", "run_id", f"{CHECKPOINT_STEP} AS step", *columns)
-    return entries.where("step IS NOT NULL")
+    return (
+        listing.where("is_dir AND startswith(name, 'checkpoint-')")  # this part reaches the scan
+        .selectExpr("path", "run_id", f"{CHECKPOINT_STEP} AS step", *columns)
+        .where("step IS NOT NULL")
+    )
 
 
 def latest_checkpoint(listing: DataFrame) -> DataFrame:

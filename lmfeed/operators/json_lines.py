@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from lmfeed.functions.json_objects import object_members, text_member
 from lmfeed.functions.sql import named
 from lmfeed.operators.examples import TEXT_COLUMNS, TRAINING_COLUMNS
-from lmfeed.operators.ordering import running_total
-from lmfeed.operators.partitioning import broadcast_if_few
-from lmfeed.session import checkpoint
+from lmfeed.operators.ordering import with_block_starts
+from lmfeed.operators.partitioning import spread
+from lmfeed.session import materialize
 
 # Consecutive lines of a shard that one task numbers together.
-LINES_PER_BLOCK = 1 << 16
+LINES_PER_BLOCK = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,9 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
     name and line number. Each line is parsed once and shuffled once.
     """
     block = ["shard", "block"]
-    parsed = checkpoint(
-        lines.where(r"btrim(raw_line, ' \t') != ''")
+    parsed = materialize(
+        spread(lines, "shard", "line_no")
+        .where(r"btrim(raw_line, ' \t') != ''")
         .withColumn("member", text_member(lines.sparkSession, "raw_line", TEXT_COLUMNS))
         .selectExpr(
             "shard",
@@ -53,14 +54,17 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
         )
     )
     accepted = parsed.where("accepted")
-    blocks = accepted.groupBy(*block).agg(*named(size="count(*)", best_choice="min(choice)"))
-    blocks = running_total(blocks, block, "size", "start")
-    choice = blocks.selectExpr(f"coalesce(min(best_choice), {len(TEXT_COLUMNS) - 1})").first()[0]
-    texts = accepted.join(broadcast_if_few(blocks), block).selectExpr(
-        "start + place - 1 AS example_id",
-        "shard",
-        "line_no",
-        f"if(choice = {choice}, text, NULL) AS text",
+    choice = accepted.selectExpr(f"coalesce(min(choice), {len(TEXT_COLUMNS) - 1})").first()[0]
+    blocks = with_block_starts(accepted.groupBy(*block).agg(*named(_size="count(*)")), block)
+    texts = (
+        spread(accepted, "shard", "line_no")
+        .join(blocks, block)
+        .selectExpr(
+            "_start + place - 1 AS example_id",
+            "shard",
+            "line_no",
+            f"if(choice = {choice}, text, NULL) AS text",
+        )
     )
     rejected = parsed.where("NOT accepted").selectExpr("shard", "line_no", "text AS raw_line")
     return ParsedLines(texts, rejected, TEXT_COLUMNS[choice])
@@ -73,7 +77,8 @@ def shard_schemas(lines: DataFrame) -> DataFrame:
     that would be encoded. It is ``usable`` with such a member or with all training columns.
     """
     members = (
-        lines.select("shard", "line_no", object_members(lines.sparkSession, "raw_line").alias("m"))
+        spread(lines, "shard", "line_no")
+        .select("shard", "line_no", object_members(lines.sparkSession, "raw_line").alias("m"))
         .distinct()
         .selectExpr("shard", "line_no", "m IS NOT NULL AS is_object", "posexplode_outer(m)")
         .groupBy("shard", "col.name")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lmfeed.functions.sql import named
 from lmfeed.operators.partitioning import attach, hash_salt
-from lmfeed.session import checkpoint
+from lmfeed.session import materialize
 
 _TOTALS = ("depth", "steps", "diverged")
 
@@ -24,7 +24,7 @@ def run_lineage(runs: DataFrame, step_log: DataFrame) -> DataFrame:
     trained = step_log.groupBy("run_id").agg(
         *named(own_steps="max(global_step)", own_diverged="bigint(bool_or(isnan(loss)))")
     )
-    chains = checkpoint(
+    chains = materialize(
         runs.select("run_id", "parent_run_id")
         .join(trained, "run_id", "left")
         .fillna(0)
@@ -42,7 +42,7 @@ def run_lineage(runs: DataFrame, step_log: DataFrame) -> DataFrame:
     )
     still_open = None
     while still_open != 0:
-        chains = checkpoint(_extend(chains))
+        chains = materialize(_extend(chains))
         was_open, still_open = still_open, chains.where("next IS NOT NULL").count()
         if still_open == was_open:
             break

@@ -9,14 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import array_of, named
-from lmfeed.session import checkpoint
+from lmfeed.operators.partitioning import fits_one_task
+from lmfeed.session import materialize
 
 # Consecutive steps of a run that one task sorts together.
 STEPS_PER_BLOCK = 1 << 15
+# A block is a name and a few numbers, so this many take some hundred megabytes.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 # How an aggregate over earlier blocks combines with the same aggregate inside the block.
 _COMBINE = {
@@ -53,6 +57,16 @@ def over_earlier_rows(
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
 
+    blocked = df.selectExpr("*", f"{block} AS _block").where(
+        " AND ".join(f"{column} IS NOT NULL" for column in in_block)
+    )
+    if fits_one_task(df):
+        whole = {
+            name: _COMBINE[aggregate].format("NULL", f"{aggregate}({value}) {earlier(keys, order_by)}")
+            for name, (aggregate, value) in outputs.items()
+        }
+        return blocked.select(*df.columns, *named(**whole))
+
     totals, carries, inside, combined = {}, {}, {}, {}
     for name, (aggregate, value) in outputs.items():
         totals[name] = f"{aggregate}({value})"
@@ -60,9 +74,6 @@ def over_earlier_rows(
         inside[f"_inside_{name}"] = f"{aggregate}({value}) {earlier(in_block, order_by)}"
         combined[name] = _COMBINE[aggregate].format(f"_carried_{name}", f"_inside_{name}")
 
-    blocked = df.selectExpr("*", f"{block} AS _block").where(
-        " AND ".join(f"{column} IS NOT NULL" for column in in_block)
-    )
     # Most keys fit one block and carry nothing, which keeps this side of the join small.
     carried = (
         blocked.groupBy(*in_block)
@@ -77,24 +88,61 @@ def over_earlier_rows(
     )
 
 
+def total_up_to_markers(
+    steps: DataFrame, keys: Sequence[str], is_marker: str, **outputs: tuple[str, str]
+) -> DataFrame:
+    """Aggregate each stretch of a key's steps that ends with a marker, the marker included.
+
+    ``end_step`` is the marker's ``global_step``, or null for the steps after the last marker.
+    Outputs are as for ``over_earlier_rows``. Stretches are formed inside each block; only a
+    block's first one and its open end can continue elsewhere, so only those two meet the rest
+    of the key.
+    """
+    key = ", ".join(keys)
+    next_marker = f"""min(if({is_marker}, global_step, NULL)) OVER (
+        PARTITION BY {key}, _block ORDER BY global_step DESC ROWS UNBOUNDED PRECEDING)"""
+    is_inner = f"_end > min(_end) OVER (PARTITION BY {key}, _block)"
+    next_end = f"""min(_end) OVER (
+        PARTITION BY {key}, _group ORDER BY _block DESC, _end DESC NULLS FIRST
+        ROWS UNBOUNDED PRECEDING)"""
+    return (
+        steps.selectExpr("*", f"{step_block()} AS _block")
+        .selectExpr("*", f"{next_marker} AS _end")
+        .groupBy(*keys, "_block", "_end")
+        .agg(*named(**{name: f"{total}({value})" for name, (total, value) in outputs.items()}))
+        .selectExpr("*", f"if({is_inner}, _block, NULL) AS _group")
+        .selectExpr("*", f"{next_end} AS end_step")
+        .groupBy(*keys, "_group", "end_step")
+        .agg(*named(**{name: f"{total}({name})" for name, (total, _) in outputs.items()}))
+        .drop("_group")
+    )
+
+
 def sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add ``_range``, a block number for an order that has no natural blocks.
 
     There are at most as many ranges as shuffle partitions. Their bounds come from a sample, so
-    the rows are checkpointed: every later pass, and every retried task, sees the same ranges.
+    the rows are materialized: every later pass, and every retried task, sees the same ranges.
+    """
+    return materialize(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+
+
+def with_block_starts(blocks: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add ``_start``, the rows in all earlier blocks, to a table of blocks with their ``_size``.
+
+    Up to ``MAX_BROADCAST_BLOCKS`` blocks are added up directly and marked for broadcast, so
+    joining them back leaves the rows in place. More are added up range by range.
     """
-    return checkpoint(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-
-
-def running_total(df: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of the whole-number column ``value`` over all earlier rows."""
-    ranges = sorted_ranges(df, order_by)
-    totals = dict(ranges.groupBy("_range").sum(value).collect())
-    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    inside = f"""sum({value}) OVER (
-        PARTITION BY _range ORDER BY {", ".join(order_by)} ROWS UNBOUNDED PRECEDING)"""
-    total = f"{array_of(starts, 'bigint')}[_range] + {inside} - {value}"
-    return ranges.select(*df.columns, *named(**{name: total}))
+    few = blocks.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
+    if few.num_rows <= MAX_BROADCAST_BLOCKS:
+        few = few.sort_by([(column, "ascending") for column in order_by])
+        starts = pc.subtract(pc.cumulative_sum(few["_size"]), few["_size"])
+        return F.broadcast(blocks.sparkSession.createDataFrame(few.append_column("_start", starts)))
+    ranges = sorted_ranges(blocks, order_by)
+    sizes = dict(ranges.groupBy("_range").sum("_size").collect())
+    starts = array_of(accumulate((sizes.get(i, 0) for i in range(max(sizes))), initial=0), "bigint")
+    inside = f"sum(_size) OVER (PARTITION BY _range ORDER BY {', '.join(order_by)})"
+    return ranges.select(*blocks.columns, *named(_start=f"{starts}[_range] + {inside} - _size"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmfeed.session import checkpoint
-
 # Stored bytes of text that are worth starting one more Python task for.
 MIN_TASK_BYTES = 32 << 10
-# Rows of a few numbers and a path that may be broadcast: some hundred megabytes.
-MAX_SUMMARY_ROWS = 2_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,15 +21,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_few(summary: DataFrame) -> DataFrame:
-    """Mark a table of per-block facts for broadcast if a count shows that it is small enough.
-
-    Joining it back then leaves the large table in place; otherwise the join shuffles.
-    """
-    if fits_broadcast(summary):
-        return F.broadcast(summary)
-    summary = checkpoint(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_SUMMARY_ROWS else summary
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all of ``df`` is so small that no key in it can be too large for a task."""
+    return 10 * estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -18,10 +18,20 @@ def run_positions(step_log: DataFrame) -> DataFrame:
 
     Both are maxima by step, so repeated and late events change nothing.
     """
-    return step_log.groupBy("run_id").agg(
+    events = step_log.selectExpr("*", "if(loss IS NULL, NULL, global_step) AS loss_step")
+    if not step_log.isStreaming:
+        # The maximum of a struct sorts its input, so plain maxima shrink the log first.
+        events = events.groupBy(*LAUNCH).agg(
+            *named(
+                global_step="max(global_step)",
+                loss="max_by(loss, loss_step)",
+                loss_step="max(loss_step)",
+            )
+        )
+    return events.groupBy("run_id").agg(
         *named(
             current_step="max(global_step)",
-            last_loss="max(if(loss IS NULL, NULL, struct(global_step, attempt, loss))).loss",
+            last_loss="max(if(loss IS NULL, NULL, struct(loss_step, attempt, loss))).loss",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lmfeed.functions.sql import ceil_div, named
 from lmfeed.operators.partitioning import task_count
 from lmfeed.operators.sweeps import total_by_candidate, with_candidates
-from lmfeed.session import checkpoint
+from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings, require_positive
 
 # The table of bucket offsets is broadcast up to this many rows, one per epoch and bucket.
@@ -50,7 +50,7 @@ def epoch_order(
     """Visit every example once per ``epoch``, at place ``pos`` of ``total_examples``.
 
     An epoch is ordered by the MD5 of ``<seed>:<epoch>:<example_id>``, so the order is random, yet
-    the same on any cluster and after any restart. Hashes are uniform: their leading bits cut an
+    the same on any cluster and after any restart. Hashes are uniform: their first digits cut an
     epoch into even buckets, each bucket is sorted on its own, and bucket sizes give the offsets.
 
     ``running_sums`` maps new names to columns, which are summed over a visit and all visits
@@ -58,11 +58,11 @@ def epoch_order(
     """
     require_positive(epochs=epochs)
     sums = running_sums or {}
-    bits = min((8 * task_count(examples.sparkSession)).bit_length(), 20)
+    digits = len(f"{4 * task_count(examples.sparkSession):x}")
     visits = (
         examples.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
         .selectExpr("*", f"md5(concat_ws(':', '{seed}', epoch, example_id)) AS _hash")
-        .selectExpr("*", f"shiftright(int(conv(left(_hash, 5), 16, 10)), {20 - bits}) AS _bucket")
+        .selectExpr("*", f"left(_hash, {digits}) AS _bucket")
     )
 
     whole_epoch = "OVER (PARTITION BY epoch)"
@@ -84,7 +84,7 @@ def epoch_order(
         .agg(*named(**totals))
         .select("epoch", "_bucket", *named(total_examples=f"sum(_pos) {whole_epoch}", **before))
     )
-    if epochs << bits <= MAX_BROADCAST_OFFSETS:
+    if epochs * 16**digits <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
     return visits.join(offsets, ["epoch", "_bucket"], "left").select(
         *examples.columns, "epoch", "total_examples", *named(**placed)
@@ -118,9 +118,9 @@ def step_summary(measured: DataFrame, settings: RunSettings = DEFAULTS) -> DataF
     """What each optimizer step accumulates, and the real tokens seen by its end.
 
     ``measured`` has ``example_id``, ``real_tokens`` and ``targets``. Ordering reads it twice, so
-    these three columns are checkpointed rather than encoded again.
+    these three columns are materialized rather than encoded again.
     """
-    counts = checkpoint(measured.select("example_id", "real_tokens", "targets"))
+    counts = materialize(measured.select("example_id", "real_tokens", "targets"))
     order = epoch_order(counts, settings.epochs, settings.seed, {"tokens_seen": "real_tokens"})
     return (
         assign_steps(order, settings)
@@ -149,7 +149,7 @@ def batch_size_sweep(
     lengths = examples.where("input_ids IS NOT NULL").selectExpr(
         "example_id", "size(input_ids) AS length"
     )
-    order = epoch_order(checkpoint(lengths), 1, settings.seed)
+    order = epoch_order(materialize(lengths), 1, settings.seed)
     micro_batches = (
         with_candidates(order, "batch_size", batch_sizes)
         .groupBy("batch_size", *named(micro_batch="pos div batch_size"))

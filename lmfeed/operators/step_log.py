@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lmfeed.functions.sql import micros, named
 from lmfeed.operators.ordering import over_earlier_rows, step_block
 from lmfeed.operators.partitioning import attach
+from lmfeed.session import materialize
 
 # The columns that identify a launch, which is one process of a run.
 LAUNCH = ["run_id", "attempt"]
@@ -46,13 +47,12 @@ def step_times(step_log: DataFrame) -> DataFrame:
     """``step_micros``, the time since the step before, for steps where that is known and positive.
 
     Each block of a launch's steps is sorted on its own. A block's last event is also lent to the
-    next block, whose first step needs it.
+    next block, whose first step needs it. A repeat follows its own step, so it gets no time.
     """
     own, following = step_block(), step_block("(global_step + 1)")
     before = "OVER (PARTITION BY run_id, attempt, block ORDER BY global_step)"
     return (
-        step_log.groupBy(*EVENT)
-        .agg(*named(at=micros("min(logged_at)")))
+        step_log.selectExpr(*EVENT, f"{micros('logged_at')} AS at")
         .selectExpr("*", f"explode(sequence({own}, {following})) AS block")
         .selectExpr(
             *EVENT,
@@ -68,16 +68,20 @@ def step_log_gaps(step_log: DataFrame, launches: DataFrame) -> DataFrame:
     """The stretches of steps that a launch must have run but that never arrived.
 
     Each 64 steps are folded into one bit set before the shuffle, which also absorbs repeats.
-    Only the sets that follow or contain a hole are unpacked again.
+    Only the sets that contain a hole are unpacked again.
     """
-    words = step_log.groupBy(*LAUNCH, *named(word="shiftright(global_step, 6)")).agg(
-        *named(
-            bits="bit_or(shiftleft(1L, int(global_step & 63)))",
-            low="min(global_step)",
-            high="max(global_step)",
+    words = materialize(
+        step_log.groupBy(*LAUNCH, *named(word="shiftright(global_step, 6)")).agg(
+            *named(
+                bits="bit_or(shiftleft(1L, int(global_step & 63)))",
+                low="min(global_step)",
+                high="max(global_step)",
+            )
         )
     )
-    logged = "filter(sequence(low, high), step -> bit_get(bits, int(step & 63)) = 1)"
+    logged = """if(
+        bit_count(bits) > high - low, array(low),
+        filter(sequence(low, high), step -> bit_get(bits, int(step & 63)) = 1))"""
     jumps = (
         over_earlier_rows(words, LAUNCH, ["low"], step_block("word"), reached=("max", "high"))
         .where("reached IS NULL OR bit_count(bits) < high - reached")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.operators.examples import tokenize
-from lmfeed.operators.partitioning import task_count
-from lmfeed.session import checkpoint
+from lmfeed.operators.partitioning import spread
+from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS
 from lmfeed.vocabulary import Vocabulary
 
@@ -51,7 +50,7 @@ def estimate_tokens(
     bytes_in = _by_stratum({row.stratum: row.bytes for row in strata})
     kept = f"sum(least(token_count, {max_length}))"
     estimates = (
-        tokenize(sample, "content", vocabulary, keep=0)
+        tokenize(spread(sample, "example_id"), "content", vocabulary, keep=0)
         .groupBy("stratum")
         .agg(
             *named(
@@ -96,5 +95,4 @@ def _by_stratum(values: dict[int, float]) -> str:
 
 def _draw(sized: DataFrame, rates: dict[int, float]) -> DataFrame:
     uniform = f"pmod(xxhash64(example_id), {1 << 40}) / {1 << 40}"
-    sample = sized.where(f"{uniform} < {_by_stratum(rates)}")
-    return checkpoint(sample.repartition(task_count(sized.sparkSession), F.col("example_id")))
+    return materialize(sized.where(f"{uniform} < {_by_stratum(rates)}"))

@@ -9,7 +9,7 @@ from lmfeed.functions.sql import named
 from lmfeed.operators.checkpoints import find_checkpoints
 from lmfeed.operators.ordering import latest_per_key
 from lmfeed.operators.partitioning import spread
-from lmfeed.session import checkpoint
+from lmfeed.session import materialize
 
 
 def _parsed(states: DataFrame, last: int | None) -> DataFrame:
@@ -65,7 +65,7 @@ def merge_log_histories(states: DataFrame) -> tuple[DataFrame, DataFrame]:
         WHEN state.global_step IS NULL THEN 'no_global_step'
         WHEN state.history_size IS NULL THEN 'no_log_history'
     END"""
-    parsed = checkpoint(
+    parsed = materialize(
         _parsed(states, last=None).selectExpr(
             "path",
             "run_id",

@@ -14,7 +14,7 @@ from lmfeed.operators.schedule import epoch_schedule, training_plan
 from lmfeed.operators.step_log import stop_step
 from lmfeed.operators.token_checks import split_stackable
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
-from lmfeed.session import checkpoint
+from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources.exports import save_with_vocabulary
 from lmfeed.sources.store import Table
@@ -72,7 +72,7 @@ def build_training_feed(
         examples, left_out = split_stackable(examples)
         left_out = Table(spark, output_dir, "left_out").replace(left_out)
         log.info("%d rows cannot be stacked and are left out", left_out.count())
-        ids = checkpoint(examples.select("example_id"))
+        ids = materialize(examples.select("example_id"))
 
     plan = training_plan(ids, [settings]).first()
     last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)

@@ -17,7 +17,6 @@ from lmfeed.operators.examples import (
     is_tokenized,
 )
 from lmfeed.operators.json_lines import parse_json_lines
-from lmfeed.operators.partitioning import spread
 from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_splits
 from lmfeed.operators.token_checks import with_problems
 from lmfeed.settings import DEFAULTS, require_positive
@@ -139,7 +138,7 @@ def prepare_json_lines(
         parsed = parse_json_lines(rows.withColumnRenamed("text", "raw_line"))
         log.info("taking the text of split %s from member %r", split, parsed.text_member)
         rejected_lines(entry).replace(parsed.rejected)
-        return encode_examples(spread(parsed.texts, "example_id"), "text", vocabulary, max_length)
+        return encode_examples(parsed.texts, "text", vocabulary, max_length)
 
     return cached_tokens(entry, prepare)
 

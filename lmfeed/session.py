@@ -39,13 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = Path(tempfile.mkdtemp(prefix="lmfeed-")).as_uri()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="lmfeed-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,10 +52,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, which cuts its lineage.
+
+    The table survives lost executors. Unlike with ``DataFrame.checkpoint``, later passes read
+    only the columns they need, and size checks see its real size instead of an estimate.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "scratch")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -14,22 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named, quoted
-from lmfeed.operators.ordering import running_total
-from lmfeed.operators.partitioning import broadcast_if_few
+from lmfeed.operators.ordering import with_block_starts
 from lmfeed.operators.splits import UnknownSplitError
-from lmfeed.session import checkpoint, ship_package
+from lmfeed.session import materialize, ship_package
 from lmfeed.sources import files
 from lmfeed.sources.corpus import split_location
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _PIECE = ["_file", "_offset"]
+_PIECE_ORDER = ["_shard", *_PIECE]
 _PLACE = "_start + _row - _first_row"
 
 
 def number_in_file_order(scan: DataFrame, id_col: str = "example_id") -> DataFrame:
     """Add ``id_col``, from 0 without gaps, to a plain scan of files in any format."""
     rows, pieces = _rows_and_pieces(scan, shard=_unescaped(F.col("_file")))
-    numbered = rows.join(broadcast_if_few(pieces), _PIECE)
+    numbered = rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE)
     return numbered.select(*named(**{id_col: _PLACE}), *map(quoted, scan.columns))
 
 
@@ -47,20 +47,22 @@ def read_lines(
         raise UnknownSplitError(f"no split {split!r} in {folder}")
     scan = spark.read.text(location, recursiveFileLookup=True)
     rows, pieces = _rows_and_pieces(scan, _shard_name(files.qualified(spark, folder)))
-    pieces = pieces.selectExpr("*", "min(_start) OVER (PARTITION BY _shard) AS _shard_start")
+    lines_before = "sum(_size) OVER (PARTITION BY _shard ORDER BY _file, _offset) - _size"
+    pieces = pieces.selectExpr("*", f"{lines_before} AS _lines_before")
     text = "value"
     if keep_byte_order_mark:
         pieces = pieces.withColumn("_marked", _starts_with_mark(spark))
-        text = r"if(_marked AND _row = _first_row, '﻿' || value, value)"
-    return rows.join(broadcast_if_few(pieces), _PIECE).select(
-        *named(example_id=_PLACE, shard="_shard", line_no=f"{_PLACE} - _shard_start + 1", text=text)
+        text = r"if(_marked AND _row = _first_row, '\uFEFF' || value, value)"
+    line_no = "_lines_before + _row - _first_row + 1"
+    return rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE).select(
+        *named(example_id=_PLACE, shard="_shard", line_no=line_no, text=text)
     )
 
 
 def _rows_and_pieces(scan: DataFrame, shard: Column) -> tuple[DataFrame, DataFrame]:
-    """The scan's rows, tagged with their piece of a file, and each piece with its ``_start``."""
+    """The scan's rows, tagged with their piece of a file, and each piece with its ``_size``."""
     # A second scan could cut the files elsewhere once the cluster has changed size.
-    rows = checkpoint(
+    rows = materialize(
         scan.selectExpr(
             "*",
             "_metadata.file_path AS _file",
@@ -69,8 +71,7 @@ def _rows_and_pieces(scan: DataFrame, shard: Column) -> tuple[DataFrame, DataFra
         )
     )
     pieces = rows.groupBy(*_PIECE).agg(*named(_size="count(*)", _first_row="min(_row)"))
-    pieces = pieces.withColumn("_shard", shard)
-    return rows, running_total(pieces, ["_shard", *_PIECE], "_size", "_start")
+    return rows, pieces.withColumn("_shard", shard)
 
 
 def _unescaped(path: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lmfeed.operators.partitioning import task_count
-from lmfeed.session import checkpoint, ship_package
+from lmfeed.session import materialize, ship_package
 from lmfeed.sources import files
 from lmfeed.sources.tables import SCHEMAS
 
@@ -26,7 +26,7 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
 
     Tasks list the run folders in parallel. Empty folders are listed too, which a scan of files
     would miss, and a missing ``root`` gives no rows. A folder's ``size_bytes`` takes a walk of
-    it, so it is null unless ``with_sizes`` is set. The result is a snapshot: it is checkpointed,
+    it, so it is null unless ``with_sizes`` is set. The result is a snapshot: it is materialized,
     so that one job never sees two states of the storage.
     """
     ship_package(spark)
@@ -54,4 +54,4 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     runs = spark.range(0, 1, 1, 1).mapInArrow(list_runs, "run_id string")
-    return checkpoint(runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema))
+    return materialize(runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema))

@@ -133,7 +133,7 @@ class Table:
         for file_name, content in contents.items():
             files.write_bytes(self.spark, files.join(folder, file_name), content)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(parts[-1], partitionBy=list(partition_by) or None)
+        writer.parquet(parts[-1], partitionBy=list(partition_by) or None, compression="zstd")
         return self._version(name, manifest)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,3 +34,12 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = files.join(output_dir, "progress")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one delivery uses twice in the executors' caches until it is done."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -19,7 +19,7 @@ from lmfeed.operators.step_log import LAUNCH_BLOCK
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources import files
 from lmfeed.sources.store import KeyedTable
-from lmfeed.streaming.jobs import StreamJob, start
+from lmfeed.streaming.jobs import StreamJob, cached, start
 
 # A longer logging interval is kept in several parts, which bounds the size of a state row.
 STEPS_PER_PART = 1024
@@ -123,12 +123,9 @@ def stream_activity_periods(
     schema = activity_slots(step_log, gap).schema
 
     def store(events: DataFrame, delivery: int) -> None:
-        slots = activity_slots(events, gap).persist()
-        try:
+        with cached(activity_slots(events, gap)) as slots:
             stored = table.read(if_absent=schema).join(slots, "run_id", "left_semi")
             table.merge(period_changes(stored, slots, gap), delivery)
-        finally:
-            slots.unpersist()
 
     query = start(step_log.writeStream.foreachBatch(store), output_dir, interval)
     return StreamJob(query, lambda: table.read(if_absent=schema))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lmfeed.operators.checkpoints import apply_retention, find_checkpoints
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources.store import KeyedTable
-from lmfeed.streaming.jobs import StreamJob, start
+from lmfeed.streaming.jobs import StreamJob, cached, start
 
 _KEPT_SCHEMA = "path string, run_id string, step bigint, newest_rank bigint"
 
@@ -33,24 +33,20 @@ def stream_checkpoint_retention(
     expired = expired_checkpoints(listing.sparkSession, output_dir)
 
     def store(arrived: DataFrame, delivery: int) -> None:
-        arrived.persist().count()
-        rivals = kept.read(if_absent=_KEPT_SCHEMA).join(
-            arrived.select("run_id").distinct(), "run_id", "left_semi"
-        )
-        saves = arrived.unionByName(
-            rivals.withColumnRenamed("newest_rank", "old_rank"), allowMissingColumns=True
-        )
-        verdicts = apply_retention(saves, runs, defaults).persist()
-        try:
-            # The list comes first: a replay after a stop then still finds the old kept rows.
-            expired.merge(verdicts.where("NOT keep").select("path", "run_id", "step"), delivery)
-            changes = verdicts.where("keep OR old_rank IS NOT NULL").selectExpr(
-                "path", "run_id", "step", "newest_rank", "NOT keep AS is_deleted"
+        with cached(arrived):
+            rivals = kept.read(if_absent=_KEPT_SCHEMA).join(
+                arrived.select("run_id").distinct(), "run_id", "left_semi"
             )
-            kept.merge(changes, delivery)
-        finally:
-            verdicts.unpersist()
-            arrived.unpersist()
+            saves = arrived.unionByName(
+                rivals.withColumnRenamed("newest_rank", "old_rank"), allowMissingColumns=True
+            )
+            with cached(apply_retention(saves, runs, defaults)) as verdicts:
+                # The list comes first: a replay after a stop then still finds the old kept rows.
+                expired.merge(verdicts.where("NOT keep").select("path", "run_id", "step"), delivery)
+                changes = verdicts.where("keep OR old_rank IS NOT NULL").selectExpr(
+                    "path", "run_id", "step", "newest_rank", "NOT keep AS is_deleted"
+                )
+                kept.merge(changes, delivery)
 
     writer = find_checkpoints(listing).distinct().writeStream.foreachBatch(store)
     return StreamJob(start(writer, output_dir, interval), lambda: kept.read(if_absent=_KEPT_SCHEMA))
