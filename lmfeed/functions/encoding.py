@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.session import ship_package
-from lmfeed.vocabulary import Vocabulary
+from lmfeed.vocabulary import Vocabulary, is_json_vocabulary
 
 Encoder = Callable[[str], Sequence[int]]
 
@@ -79,12 +79,11 @@ def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None) -> pa.Arr
 
 def load_encoder(content: bytes) -> Encoder:
     """The fastest installed encoder for the bytes of a vocabulary file."""
-    try:
-        definition = json.loads(content)
-    except ValueError:
+    if not is_json_vocabulary(content):
         import sentencepiece
 
         return sentencepiece.SentencePieceProcessor(model_proto=content).encode
+    definition = json.loads(content)
     if _is_plain_byte_level_bpe(definition):
         return _byte_level_encoder(definition, content)
     return _general_encoder(content)

@@ -58,7 +58,7 @@ def _apply(spark: SparkSession, read: Callable, result_type: str, text: Column |
 
 def _unicode(text: str) -> str:
     """An escape can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def object_members(spark: SparkSession, line: Column | str) -> Column:

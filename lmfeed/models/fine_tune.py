@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lmfeed.models.model_files import MAX_MODEL_BYTES, model_files, read_model
-from lmfeed.models.replica import Replica, unpadded
+from lmfeed.models.replica import Example, Replica, unpadded
 from lmfeed.models.transformer import POSITIONS, TOKENS, Transformer
-from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels
+from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels, next_token_targets
 from lmfeed.operators.partitioning import task_count
-from lmfeed.plans.feed import build_training_feed
+from lmfeed.plans.feed import Feed, build_training_feed
 from lmfeed.plans.prepare import CorpusSource
 from lmfeed.session import new_folder, ship_package
 from lmfeed.settings import DEFAULTS, RunSettings, require_positive
@@ -41,6 +42,7 @@ log = logging.getLogger(__name__)
 # Weights travel and are stored as rows of this many numbers.
 VALUES_PER_SLICE = 1 << 14
 _SLICES = "tensor string, start bigint, targets bigint, loss_sum double, data binary"
+_LOSSES = pa.schema({"global_step": pa.int64(), "targets": pa.int64(), "loss": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -80,22 +82,28 @@ def fine_tune_model(
     feed = build_training_feed(
         spark, source, vocabulary, cache_dir, new_folder(spark, "feed"), settings, after_step=done
     )
+    ids = len(base.weights[TOKENS])
+    chances = _candidate_chances(feed, ids, settings, optimizer)
+    if model.is_untrained:
+        targets = next_token_targets(feed.examples, vocabulary.fill_id)
+        counts = _count_ids(targets.selectExpr("target_id AS id"), ids)
+        model = model.predicting(counts) if counts.any() else model
     for first in feed.steps[:: settings.save_steps]:
         last = min(first + settings.save_steps - 1, feed.max_steps)
         batches = feed.batches.where(f"global_step BETWEEN {first} AND {last}")
-        shared = _broadcast(spark, model)
+        shared = _broadcast(spark, model, chances)
         averaged = _train_interval(batches, shared, optimizer, feed.max_steps, settings.seed)
         stored = Table(spark, output_dir, f"checkpoint-{last}").replace(
             averaged, properties={"fingerprint": fingerprint, "earlier_losses": history}
         )
-        model, entry = _assemble(stored, base, last)
         shared.destroy()
+        model, entry = _assemble(stored, base, last)
         history = [*history, entry]
         log.info("step %d of %d: loss %s", last, feed.max_steps, entry["loss"])
 
-    losses = spark.createDataFrame(history, "global_step bigint, targets bigint, loss double")
+    losses = spark.createDataFrame(pa.Table.from_pylist(history, _LOSSES)).coalesce(1)
     side_files = vocabulary.as_files(spark) | model_files(model)
-    return tagged_table(spark, output_dir, "final").replace(losses.coalesce(1), side_files=side_files)
+    return tagged_table(spark, output_dir, "final").replace(losses, side_files=side_files)
 
 
 def load_final_model(spark: SparkSession, output_dir: str) -> Transformer:
@@ -111,26 +119,50 @@ def example_losses(model: Transformer, examples: DataFrame, pad_id: int) -> Data
     spark = examples.sparkSession
     shared = _broadcast(spark, model)
 
+    def mean_loss(example: Example) -> float | None:
+        if not len(example.places):
+            return None
+        scorer, _ = shared.value
+        states, _ = scorer.states(example.ids)
+        return scorer.exact_loss(states[example.places], example.targets) / len(example.places)
+
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, losses = [], []
-            for example in unpadded(batch):
-                counts.append(count := len(example.places))
-                states = shared.value.states(example.ids)[0][example.places] if count else None
-                losses.append(shared.value.exact_loss(states, example.targets) / count if count else None)
-            columns = [batch["example_id"], pa.array(counts, pa.int32()), pa.array(losses, pa.float64())]
-            yield pa.record_batch(columns, names=["example_id", "targets", "loss"])
+            rows = list(unpadded(batch))
+            targets = pa.array([len(row.places) for row in rows], pa.int32())
+            losses = pa.array(map(mean_loss, rows), pa.float64())
+            yield pa.record_batch([batch["example_id"], targets, losses], names=schema.names)
 
-    rows = examples.select("example_id", "input_ids", "attention_mask")
-    labelled = mask_labels(rows.repartition(task_count(spark), "example_id"), pad_id)
-    return labelled.mapInArrow(evaluate, "example_id bigint, targets int, loss double")
+    schema = StructType.fromDDL("example_id bigint, targets int, loss double")
+    inputs = examples.select("example_id", "input_ids", "attention_mask")
+    labelled = mask_labels(inputs.repartition(task_count(spark), "example_id"), pad_id)
+    return labelled.mapInArrow(evaluate, schema)
 
 
-def _broadcast(spark: SparkSession, model: Transformer) -> Broadcast:
+def _broadcast(
+    spark: SparkSession, model: Transformer, chances: np.ndarray | None = None
+) -> Broadcast:
     if sum(weight.nbytes for weight in model.weights.values()) > MAX_MODEL_BYTES:
         raise ValueError("the model is too large to broadcast")
     ship_package(spark)
-    return spark.sparkContext.broadcast(model)
+    return spark.sparkContext.broadcast((model, chances))
+
+
+def _count_ids(occurrences: DataFrame, ids: int) -> np.ndarray:
+    """How often each of a vocabulary's ``ids`` occurs."""
+    found = occurrences.groupBy("id").count().toArrow()
+    return np.bincount(found["id"].to_numpy(), found["count"].to_numpy(), minlength=ids)
+
+
+def _candidate_chances(
+    feed: Feed, ids: int, settings: RunSettings, optimizer: Optimizer
+) -> np.ndarray | None:
+    """Each id's chance of being in a step's softmax: in one of its examples, or as a negative."""
+    if not optimizer.negatives:
+        return None
+    occurrences = feed.examples.selectExpr("explode(array_distinct(input_ids)) AS id")
+    shares = _count_ids(occurrences, ids) / max(feed.total_examples, 1)
+    return 1 - (1 - shares) ** settings.effective_batch * (1 - 1 / ids) ** optimizer.negatives
 
 
 def _resume(
@@ -149,26 +181,21 @@ def _resume(
 
 
 def _train_interval(
-    batches: DataFrame, model: Broadcast, optimizer: Optimizer, max_steps: int, seed: int
+    batches: DataFrame, start: Broadcast, optimizer: Optimizer, max_steps: int, seed: int
 ) -> DataFrame:
     """The slices of the averaged weights after the replicas have trained on ``batches``."""
 
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replica, ids = Replica(model.value), len(model.value.weights[TOKENS])
+        replica = Replica(*start.value)
+        negatives = all_ids = np.arange(len(replica.model.weights[TOKENS]))
         rows = (row for c in chunks for row in zip(c["global_step"].to_pylist(), unpadded(c)))
         for step, visits in groupby(rows, itemgetter(0)):
-            draw = np.random.default_rng([abs(seed), step]).integers
-            negatives = draw(ids, size=optimizer.negatives) if optimizer.negatives else np.arange(ids)
+            if optimizer.negatives:
+                random = np.random.default_rng([abs(seed), step])
+                negatives = random.choice(all_ids, optimizer.negatives)
             rate = optimizer.learning_rate * (1 - (step - 1) / max_steps)
             replica.step([example for _, example in visits], negatives, rate)
-        for name, weight in replica.model.weights.items():
-            facts = {"targets": replica.targets, "loss_sum": replica.loss}
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"tensor": name, "start": start, **facts, "data": weight.ravel()[start : start + VALUES_PER_SLICE].tobytes()}
-                    for start in range(0, weight.size, VALUES_PER_SLICE)
-                ]
-            )
+        yield from _slices(replica)
 
     return (
         batches.selectExpr(
@@ -184,6 +211,15 @@ def _train_interval(
     )
 
 
+def _slices(replica: Replica) -> Iterator[pa.RecordBatch]:
+    totals = {"targets": replica.targets, "loss_sum": replica.loss}
+    for name, weight in replica.model.weights.items():
+        for start in range(0, weight.size, VALUES_PER_SLICE):
+            data = weight.ravel()[start : start + VALUES_PER_SLICE].tobytes()
+            row = {"tensor": name, "start": start, **totals, "data": data}
+            yield pa.RecordBatch.from_pylist([row])
+
+
 def _average(copies: pa.Table) -> pa.Table:
     """One slice, averaged over the replicas by the targets that each has trained on."""
     rows = sorted(copies.to_pylist(), key=itemgetter("targets", "loss_sum"))
@@ -202,5 +238,5 @@ def _assemble(slices: DataFrame, like: Transformer, step: int) -> tuple[Transfor
         values = np.frombuffer(row["data"], np.float32)
         weights[row["tensor"]].ravel()[row["start"] : row["start"] + len(values)] = values
     targets, loss_sum = rows[0]["targets"], rows[0]["loss_sum"]
-    entry = {"global_step": step, "targets": targets, "loss": loss_sum / targets if targets else None}
-    return Transformer(weights, like.heads), entry
+    loss = loss_sum / targets if targets else None
+    return Transformer(weights, like.heads), {"global_step": step, "targets": targets, "loss": loss}

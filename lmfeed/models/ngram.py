@@ -145,7 +145,9 @@ def score(model: DataFrame, examples: DataFrame, pad_id: int) -> DataFrame:
     """
     spark, trigram = examples.sparkSession, [*_CONTEXTS[3], "target_id"]
     targets = next_token_targets(examples, pad_id, history=1)
-    unigrams = model.where("n = 1").selectExpr("target_id", "probability", "best_id AS predicted_id")
+    unigrams = model.where("n = 1").selectExpr(
+        "target_id", "probability", "best_id AS predicted_id"
+    )
     scored = targets.select(*trigram).distinct().join(F.broadcast(unigrams), "target_id", "left")
     for n in (2, 3):
         context, rows = _CONTEXTS[n], model.where(f"n = {n}")

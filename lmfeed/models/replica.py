@@ -15,6 +15,8 @@ from lmfeed.models.transformer import POSITIONS, TOKENS, Tensors, Transformer, s
 # Adam's decay rates for the gradient and its square, and the norm at which a gradient is clipped.
 BETAS = (0.9, 0.999)
 MAX_GRADIENT_NORM = 1.0
+# A fresh optimizer's estimates are noisy, so its first steps are shortened.
+WARM_UP_STEPS = 10
 
 
 class Example(NamedTuple):
@@ -34,43 +36,43 @@ def unpadded(batch: pa.RecordBatch) -> Iterator[Example]:
 
 
 def gradients(
-    model: Transformer, examples: Sequence[Example], negatives: np.ndarray
+    model: Transformer,
+    examples: Sequence[Example],
+    negatives: np.ndarray,
+    chances: np.ndarray | None = None,
 ) -> tuple[float, np.ndarray, Tensors]:
     """The summed loss of ``examples``, the token ids that it involves, and its gradients.
 
-    The softmax covers the examples' own ids exactly, and ``negatives`` stand for all other ids
-    (Jean et al., 2015). The gradient of the token embeddings has one row per id involved.
+    The softmax covers the examples' own ids and ``negatives``. Dividing each id's weight by its
+    chance of being among them makes up for the ids left out (Jean et al., 2015). The gradient
+    of the token embeddings has one row per id involved.
     """
-    table = model.weights[TOKENS]
-    own = np.unique(np.concatenate([example.ids for example in examples]))
-    others = np.setdiff1d(negatives, own)
-    involved = np.concatenate([own, others])
-    stands_for = math.log((len(table) - len(own)) / len(others)) if len(others) else 0.0
-    embeddings = table[involved]
+    involved = np.unique(np.concatenate([negatives, *(example.ids for example in examples)]))
+    correction = 0 if chances is None else np.log(chances[involved], dtype=np.float32)
+    embeddings = model.weights[TOKENS][involved]
     grads = {name: np.zeros_like(w) for name, w in {**model.weights, TOKENS: embeddings}.items()}
     loss = 0.0
     for example in examples:
         states, backward = model.states(example.ids)
-        logits = states[example.places] @ embeddings.T
-        logits[:, len(own) :] += stands_for
-        error = softmax_in_place(logits)
-        truth = np.arange(len(error)), np.searchsorted(own, example.targets)
+        error = softmax_in_place(states[example.places] @ embeddings.T - correction)
+        truth = np.arange(len(error)), np.searchsorted(involved, example.targets)
         loss -= float(np.log(error[truth] + 1e-30).sum())
         error[truth] -= 1
         grads[TOKENS] += error.T @ states[example.places]
         d_states = np.zeros_like(states)
         d_states[example.places] = error @ embeddings
         d_embedded = backward(d_states, grads)
-        np.add.at(grads[TOKENS], np.searchsorted(own, example.ids), d_embedded)
+        np.add.at(grads[TOKENS], np.searchsorted(involved, example.ids), d_embedded)
         grads[POSITIONS][: len(states)] += d_embedded
     return loss, involved, grads
 
 
 class Replica:
-    """A private copy of ``model`` with its own Adam optimizer."""
+    """A private copy of ``model`` with a fresh Adam optimizer; ``chances`` as in ``gradients``."""
 
-    def __init__(self, model: Transformer):
+    def __init__(self, model: Transformer, chances: np.ndarray | None = None):
         self.model = Transformer({n: w.copy() for n, w in model.weights.items()}, model.heads)
+        self.chances = chances
         self.means = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
         self.squares = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
         self.steps, self.targets, self.loss = 0, 0, 0.0
@@ -81,10 +83,13 @@ class Replica:
         if not examples:
             return
         targets = sum(len(example.places) for example in examples)
-        loss, involved, grads = gradients(self.model, examples, negatives)
-        self.steps, self.targets, self.loss = self.steps + 1, self.targets + targets, self.loss + loss
+        loss, involved, grads = gradients(self.model, examples, negatives, self.chances)
+        self.steps += 1
+        self.targets += targets
+        self.loss += loss
         norm = math.sqrt(sum(float(np.vdot(grad, grad)) for grad in grads.values()))
         divisor = max(targets, norm / MAX_GRADIENT_NORM)
+        rate *= min(self.steps / WARM_UP_STEPS, 1)
         rate *= math.sqrt(1 - BETAS[1] ** self.steps) / (1 - BETAS[0] ** self.steps)
         for name, weight in self.model.weights.items():
             rows, grad = involved if name == TOKENS else ..., grads[name] / divisor

@@ -22,6 +22,8 @@ Layer = Callable[[np.ndarray], Output]
 TOKENS, POSITIONS = "wte.weight", "wpe.weight"
 _GELU_SCALE, _GELU_CUBIC = math.sqrt(2 / math.pi), 0.044715
 _IDS_PER_PASS = 1024
+# Large enough that log frequencies divided by it are no larger than trained embeddings.
+_BIAS_GAIN = 16
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,26 @@ class Transformer:
 
     @classmethod
     def untrained(
-        cls, vocabulary_size: int, positions: int, width: int, layers: int, heads: int, seed: int = 0
+        cls, vocabulary_size: int, positions: int, width: int, layers: int, heads: int
     ) -> Transformer:
-        """A model with random weights, for training from scratch."""
-        normal = partial(np.random.default_rng(seed).normal, 0, 0.02)
-        weights = {TOKENS: normal((vocabulary_size, width)), POSITIONS: normal((positions, width))}
-        shapes = {"attn.c_attn": (1, 3), "attn.c_proj": (1, 1), "mlp.c_fc": (1, 4), "mlp.c_proj": (4, 1)}
-        named = {"ln_f": np.ones(width)}
+        """A model with seeded random weights, for training from scratch."""
+        normal = partial(np.random.default_rng(0).normal, 0, 0.02)
+        depth_scale = (2 * layers) ** -0.5  # for the layers that add to the residual stream
+        with_bias = {"ln_f": np.ones(width)}
         for i in range(layers):
-            named |= {f"h.{i}.ln_1": np.ones(width), f"h.{i}.ln_2": np.ones(width)}
-            named |= {f"h.{i}.{n}": normal((a * width, b * width)) for n, (a, b) in shapes.items()}
-        for name, weight in named.items():
+            with_bias |= {
+                f"h.{i}.ln_1": np.ones(width),
+                f"h.{i}.attn.c_attn": normal((width, 3 * width)),
+                f"h.{i}.attn.c_proj": normal((width, width)) * depth_scale,
+                f"h.{i}.ln_2": np.ones(width),
+                f"h.{i}.mlp.c_fc": normal((width, 4 * width)),
+                f"h.{i}.mlp.c_proj": normal((4 * width, width)) * depth_scale,
+            }
+        weights = {
+            TOKENS: normal((vocabulary_size, width)),
+            POSITIONS: normal((positions, width)) / 2,
+        }
+        for name, weight in with_bias.items():
             weights |= {f"{name}.weight": weight, f"{name}.bias": np.zeros(weight.shape[-1])}
         return cls({name: value.astype(np.float32) for name, value in weights.items()}, heads)
 
@@ -49,6 +60,21 @@ class Transformer:
     def layers(self) -> int:
         return sum(name.endswith(".ln_1.weight") for name in self.weights)
 
+    @property
+    def is_untrained(self) -> bool:
+        return not self.weights["ln_f.bias"].any()
+
+    def predicting(self, counts: np.ndarray) -> Transformer:
+        """An untrained model that starts out at these token frequencies (Meister et al., 2023).
+
+        One output dimension is made constant, so its column of the embeddings acts as a bias.
+        """
+        weights = {name: weight.copy() for name, weight in self.weights.items()}
+        scores = np.log(counts + 0.1)
+        weights["ln_f.weight"][0], weights["ln_f.bias"][0] = 0, _BIAS_GAIN
+        weights[TOKENS][:, 0] = (scores - scores[counts > 0].mean()) / _BIAS_GAIN
+        return Transformer(weights, self.heads)
+
     def states(self, ids: np.ndarray) -> Output:
         """One vector per position, made from the ids up to it. The gradient is the embeddings'."""
 

@@ -20,7 +20,9 @@ def activity_slots(step_log: DataFrame, gap: timedelta = PERIOD_GAP) -> DataFram
     events a run logs, the calendar bounds its slots: 48 a day at the default gap.
     """
     return (
-        step_log.groupBy("run_id", *named(slot=f"floor({micros('logged_at')} / {gap / _MICROSECOND}D)"))
+        step_log.groupBy(
+            "run_id", *named(slot=f"floor({micros('logged_at')} / {gap / _MICROSECOND}D)")
+        )
         .agg(
             *named(
                 first_at="min(logged_at)",

@@ -49,7 +49,9 @@ def loss_as_of_step(step_log: DataFrame) -> DataFrame:
     steps = latest_attempts(step_log).select("run_id", "global_step", "loss")
     return over_earlier_rows(
         steps, ["run_id"], ["global_step"], step_block(), shown=reported
-    ).selectExpr("run_id", "global_step", "shown.global_step AS loss_step", "shown.loss AS shown_loss")
+    ).selectExpr(
+        "run_id", "global_step", "shown.global_step AS loss_step", "shown.loss AS shown_loss"
+    )
 
 
 def rank_runs_by_loss(step_log: DataFrame, runs: DataFrame, last_steps: int = 10) -> DataFrame:

@@ -62,7 +62,9 @@ def over_earlier_rows(
     )
     if fits_one_task(df):
         whole = {
-            name: _COMBINE[aggregate].format("NULL", f"{aggregate}({value}) {earlier(keys, order_by)}")
+            name: _COMBINE[aggregate].format(
+                "NULL", f"{aggregate}({value}) {earlier(keys, order_by)}"
+            )
             for name, (aggregate, value) in outputs.items()
         }
         return blocked.select(*df.columns, *named(**whole))
@@ -89,7 +91,7 @@ def over_earlier_rows(
 
 
 def total_up_to_markers(
-    steps: DataFrame, keys: Sequence[str], is_marker: str, **outputs: tuple[str, str]
+    df: DataFrame, keys: Sequence[str], is_marker: str, **outputs: tuple[str, str]
 ) -> DataFrame:
     """Aggregate each stretch of a key's steps that ends with a marker, the marker included.
 
@@ -106,7 +108,7 @@ def total_up_to_markers(
         PARTITION BY {key}, _group ORDER BY _block DESC, _end DESC NULLS FIRST
         ROWS UNBOUNDED PRECEDING)"""
     return (
-        steps.selectExpr("*", f"{step_block()} AS _block")
+        df.selectExpr("*", f"{step_block()} AS _block")
         .selectExpr("*", f"{next_marker} AS _end")
         .groupBy(*keys, "_block", "_end")
         .agg(*named(**{name: f"{total}({value})" for name, (total, value) in outputs.items()}))
@@ -124,7 +126,9 @@ def sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     There are at most as many ranges as shuffle partitions. Their bounds come from a sample, so
     the rows are materialized: every later pass, and every retried task, sees the same ranges.
     """
-    return materialize(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    return materialize(
+        df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    )
 
 
 def with_block_starts(blocks: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ class SplitSlice:
     stop: str | None = None
 
     def places(self, size: int) -> range:
-        """The places it selects among ``size`` rows. Percent go to the nearest row, ties to even."""
+        """Its places among ``size`` rows. A percentage goes to the nearest row, ties to even."""
 
         def row(bound: str | None) -> int | None:
             if bound and bound.endswith("%"):

@@ -32,6 +32,7 @@ class Feed:
     """Saved micro-batches, with the plan of the whole run."""
 
     batches: DataFrame
+    examples: DataFrame  # each example of the run, once
     total_examples: int
     steps_per_epoch: int
     max_steps: int
@@ -90,9 +91,8 @@ def build_training_feed(
         examples, schedule, vocabulary.fill_id, settings.batch_size, shard_starts
     )
     saved = save_with_vocabulary(batches, vocabulary, output_dir, tag, facts)
-    return Feed(
-        saved, plan.total_examples, plan.steps_per_epoch, plan.max_steps, steps, prepared.cache_hit
-    )
+    sizes = plan.total_examples, plan.steps_per_epoch, plan.max_steps
+    return Feed(saved, examples, *sizes, steps, prepared.cache_hit)
 
 
 def export_feed_at_stop(

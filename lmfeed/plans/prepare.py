@@ -70,7 +70,7 @@ class CorpusSource:
         else:
             folders = {split_location(spark, self.location, name) for name in self._splits()}
             signatures = [files.signature(spark, folder) for folder in sorted(folders)]
-        return {**asdict(self), "location": signatures}
+        return asdict(self) | {"location": signatures, "allow_empty": None}
 
     def _splits(self) -> list[str | None]:
         if self.split is None:
@@ -98,7 +98,9 @@ def prepare_corpus(
     """
     require_positive(max_length=max_length)
     entry = cache_entry(spark, cache_dir, source.identity(spark), vocabulary, max_length)
-    if cached := read_token_cache(entry):
+    cached = read_token_cache(entry)
+    # An empty entry may stand for an unknown split, which only loading can tell.
+    if cached and (source.allow_empty or not cached.examples.isEmpty()):
         log.info("serving %s from %s", source.location, entry.path)
         return cached
     corpus = source.load(spark)

@@ -14,4 +14,5 @@ SELECT run_id,
        if(status = 'interrupted', manual_step - coalesce(checkpoint_step, 0), 0) AS ignored_steps
 FROM train_runs
 LEFT JOIN manual USING (run_id)
-LEFT JOIN (SELECT run_id, max(step) AS checkpoint_step FROM checkpoints GROUP BY run_id) USING (run_id)
+LEFT JOIN (SELECT run_id, max(step) AS checkpoint_step FROM checkpoints GROUP BY run_id)
+    USING (run_id)

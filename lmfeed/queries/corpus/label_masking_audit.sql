@@ -11,7 +11,8 @@ SELECT origin, count(*) AS examples, count(*) FILTER (NOT sound) AS skipped,
        sum(if(sound, len(input_ids), 0))::BIGINT AS positions,
        sum(if(sound, len([s FOR s IN slots IF s[1] = 50256 AND s[2] = 1]), 0))::BIGINT
            AS real_ends_masked,
-       sum(if(sound, len([s FOR s IN slots IF s[3] = -100 AND s[1] NOT IN (50256, -100)]), 0))::BIGINT
+       sum(if(sound, len([s FOR s IN slots IF s[3] = -100 AND s[1] NOT IN (50256, -100)]),
+           0))::BIGINT
            AS masks_discarded,
        count(*) FILTER (sound AND rebuilt != labels) AS examples_changed,
        count(*) FILTER (sound AND len([x FOR x IN rebuilt[2:] IF x != -100]) = 0)

@@ -10,7 +10,8 @@ WITH RECURSIVE accepted AS (
 ),
 texts AS (
     SELECT example_id AS key,
-           if(bool_or(json_exists(line, '/code')) OVER (), line ->> '/code', line ->> '/content') AS text
+           if(bool_or(json_exists(line, '/code')) OVER (), line ->> '/code',
+               line ->> '/content') AS text
     FROM accepted
 ),
 $encoded

@@ -21,7 +21,8 @@ SELECT shard, line_count, object_count, coalesce(names, []) AS member_names,
        text_column IS NOT NULL
            OR list_has_all(member_names, ['input_ids', 'attention_mask', 'labels']) AS usable
 FROM (
-    SELECT shard, count(*) AS line_count, count(*) FILTER (json_type(line) = 'OBJECT') AS object_count
+    SELECT shard, count(*) AS line_count,
+           count(*) FILTER (json_type(line) = 'OBJECT') AS object_count
     FROM lines GROUP BY shard
 )
 LEFT JOIN layouts USING (shard)

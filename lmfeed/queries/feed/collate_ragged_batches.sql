@@ -15,6 +15,7 @@ WITH visits AS (
 SELECT epoch, global_step, micro_batch, list(example_id ORDER BY pos) AS example_ids,
        list(list_resize(ids, width, 50256) ORDER BY pos) AS input_ids,
        list(list_resize(mask, width, 0) ORDER BY pos) AS attention_mask,
-       list([if(id = 50256, -100, id) FOR id IN list_resize(ids, width, 50256)] ORDER BY pos) AS labels
+       list([if(id = 50256, -100, id) FOR id IN list_resize(ids, width, 50256)] ORDER BY pos)
+           AS labels
 FROM (SELECT *, max(len(ids)) OVER (PARTITION BY epoch, micro_batch) AS width FROM visits)
 GROUP BY epoch, global_step, micro_batch

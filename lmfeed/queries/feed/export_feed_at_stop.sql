@@ -1,7 +1,8 @@
 WITH RECURSIVE $train_examples,
 $schedule,
 stopped AS (
-    SELECT coalesce(max([attempt, global_step])[2], 0) AS step FROM step_log WHERE run_id = 'run-main'
+    SELECT coalesce(max([attempt, global_step])[2], 0) AS step
+           FROM step_log WHERE run_id = 'run-main'
 )
 SELECT (global_step + 49) // 50 AS save_interval, 'manual-step' || step AS folder,
        min(global_step) AS first_step, max(global_step) AS last_step, count(*) AS examples,

@@ -17,7 +17,9 @@ def interval_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logged_loss_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries that each process writes, where an alert forces an extra one."""
-    steps, samples, runs = read_tables(spark, data_dir, "step_log", "resource_samples", "train_runs")
+    steps, samples, runs = read_tables(
+        spark, data_dir, "step_log", "resource_samples", "train_runs"
+    )
     actions = alerts.step_actions(steps, alerts.resource_alerts(samples, runs), runs)
     return alerts.logged_loss_with_alerts(actions)
 

@@ -6,5 +6,6 @@ fits AS (
     GROUP BY run_id HAVING points >= 20
 )
 SELECT fits.*,
-       exp(intercept + slope * ln(if(trainer_max_steps > 0, trainer_max_steps, NULL))) AS forecast_loss
+       exp(intercept + slope * ln(if(trainer_max_steps > 0, trainer_max_steps, NULL)))
+           AS forecast_loss
 FROM fits LEFT JOIN train_runs USING (run_id)

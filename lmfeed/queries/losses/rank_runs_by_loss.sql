@@ -1,7 +1,8 @@
 WITH $counting_steps,
 results AS (
     SELECT run_id, max(global_step) FILTER (isfinite(loss)) AS last_step,
-           list_avg((list(loss ORDER BY global_step DESC) FILTER (isfinite(loss)))[:10]) AS final_loss,
+           list_avg((list(loss ORDER BY global_step DESC) FILTER (isfinite(loss)))[:10])
+               AS final_loss,
            coalesce(max(global_step) FILTER (NOT isfinite(loss)) > last_step, false) AS diverged
     FROM counting_steps GROUP BY run_id HAVING last_step IS NOT NULL
 )

@@ -35,7 +35,11 @@ def train_next_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_out_of_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent launch's risk of running out of memory, learned from the earlier launches."""
-    launches, *records = read_tables(spark, data_dir, "run_launches", "resource_samples", "train_runs")
+    launches, *records = read_tables(
+        spark, data_dir, "run_launches", "resource_samples", "train_runs"
+    )
     earlier, model_dir = f"started_at < {SCORING_STARTS}", new_folder(spark, "memory-model")
     out_of_memory.fit_memory_model(launches.where(earlier), *records, model_dir)
-    return out_of_memory.predict_out_of_memory(launches.where(f"NOT {earlier}"), *records, model_dir)
+    return out_of_memory.predict_out_of_memory(
+        launches.where(f"NOT {earlier}"), *records, model_dir
+    )

@@ -81,7 +81,9 @@ def save_interval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_cache_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processes that trained on another run's tokens, through a shared cache file."""
-    return launches.stale_cache_launches(*read_tables(spark, data_dir, "run_launches", "train_runs"))
+    return launches.stale_cache_launches(
+        *read_tables(spark, data_dir, "run_launches", "train_runs")
+    )
 
 
 def throughput_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH $plans,
 paces AS (
     SELECT run_id, attempt, max(global_step) AS last_step, last_step - min(global_step) AS steps,
-           epoch_us(arg_max(logged_at, global_step)) - epoch_us(arg_min(logged_at, global_step)) AS micros
+           epoch_us(arg_max(logged_at, global_step)) - epoch_us(arg_min(logged_at, global_step))
+               AS micros
     FROM step_log GROUP BY run_id, attempt
     QUALIFY attempt = max(attempt) OVER (PARTITION BY run_id)
 )

@@ -10,7 +10,8 @@ UNION ALL
 SELECT run_id, 'cpu_threshold', 'out_of_range' FROM train_runs
 WHERE cpu_threshold < 0 OR cpu_threshold > 100
 UNION ALL
-SELECT run_id, 'model_name', 'unknown_model' FROM train_runs ANTI JOIN base_models USING (model_name)
+SELECT run_id, 'model_name',
+       'unknown_model' FROM train_runs ANTI JOIN base_models USING (model_name)
 UNION ALL
 SELECT run_id, 'max_length', 'exceeds_context' FROM train_runs JOIN base_models USING (model_name)
 WHERE max_length > context_length

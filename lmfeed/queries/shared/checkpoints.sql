@@ -6,7 +6,8 @@ checkpoints AS (
     FROM (
         SELECT DISTINCT *, string_split(name, '-')[-1] AS digits, try_cast(digits AS BIGINT) AS step
         FROM output_listing
-        WHERE is_dir AND starts_with(name, 'checkpoint-') AND regexp_full_match(digits, '[0-9]{1,18}')
+        WHERE is_dir AND starts_with(name, 'checkpoint-')
+            AND regexp_full_match(digits, '[0-9]{1,18}')
     )
     LEFT JOIN train_runs USING (run_id)
 )

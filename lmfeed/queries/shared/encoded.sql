@@ -14,7 +14,8 @@ pieces AS (
     SELECT key, passage, generate_subscripts(found, 1) AS place, unnest(found) AS piece
     FROM (
         SELECT key, passage, regexp_extract_all(
-            regexp_replace(text, '([\s\x0B\x{85}\p{Z}][^\s\x0B\x{85}\p{Z}])', chr(57344) || '\1', 'g'),
+            regexp_replace(text, '([\s\x0B\x{85}\p{Z}][^\s\x0B\x{85}\p{Z}])', chr(57344) || '\1',
+                'g'),
             '''(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\x0B\x{85}\p{Z}\p{L}\p{N}\x{E000}]+'
                 || '|[\s\x0B\x{85}\p{Z}]+') AS found
         FROM passages

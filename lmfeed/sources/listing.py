@@ -54,4 +54,6 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     runs = spark.range(0, 1, 1, 1).mapInArrow(list_runs, "run_id string")
-    return materialize(runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema))
+    return materialize(
+        runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema)
+    )

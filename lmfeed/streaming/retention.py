@@ -34,6 +34,7 @@ def stream_checkpoint_retention(
 
     def store(arrived: DataFrame, delivery: int) -> None:
         with cached(arrived):
+            arrived.count()  # commits the state, also in a replay that has nothing left to write
             rivals = kept.read(if_absent=_KEPT_SCHEMA).join(
                 arrived.select("run_id").distinct(), "run_id", "left_semi"
             )

@@ -26,8 +26,8 @@ TEXTS = [
     "Hello world",
     "a<|endoftext|>b",
     "<|endoftext|>" * 3,
-    "﻿def f(x):\r\n    return x + 1\r\n",
-    "é é \U0001f600 中文",
+    "\ufeffdef f(x):\r\n    return x + 1\r\n",
+    "e\u0301 é \U0001f600 中文",
     ' "quoted", back\\slash\\',
     "\x00\x01\x1a\ttabs\t\t",
     " w" * 255,
@@ -70,7 +70,7 @@ LINES = [
     '{"code": 17}',
     '{"code": "ok", "content": ["not text"]}',
     '{"Code": "other case", "meta": {"code": "nested"}}',
-    '{"co\\u0064e": "escaped \\u00e9 and raw é  "}',
+    '{"co\\u0064e": "escaped \\u00e9 and raw é \u2028"}',
     ' {"code": "padded"}\t',
     '{"code": "trailing"} text',
     '{"code": "two"}{"code": "objects"}',
@@ -154,9 +154,11 @@ def _shard_lines(random: Random) -> list[tuple]:
     shards = {
         "train/b.jsonl": LINES,
         "train/B 100%+.jsonl": random.sample(LINES, 8),
-        "train/_hidden.jsonl": ["one\rtwo\r", "", "  stays \x0c", ""],
+        "train/_hidden.jsonl": ["one\rtwo\r", "", "\u2028 stays \x0c", ""],
         "training/a.jsonl": LINES[1:2],
-        "test/body.jsonl": ['{"rank": 1, "body": null}', '{"title": "t", "body": "b", "Code": "c"}'],
+        "test/body.jsonl": [
+            '{"rank": 1, "body": null}', '{"title": "t", "body": "b", "Code": "c"}'
+        ],
         "extra/numbers.jsonl": ['{"rank": 1}', "7"],
         "extra/broken.jsonl": ["{", ""],
         "extra/tokens.jsonl": ['{"input_ids": [1], "attention_mask": [1], "labels": [1]}'],
@@ -164,7 +166,8 @@ def _shard_lines(random: Random) -> list[tuple]:
     }
     # The wide spacing of line numbers puts one shard's lines into several blocks.
     return [
-        (shard, 1 + n * 20_000, line) for shard, lines in shards.items() for n, line in enumerate(lines)
+        (shard, 1 + n * 20_000, line)
+        for shard, lines in shards.items() for n, line in enumerate(lines)
     ]
 
 
@@ -224,7 +227,9 @@ def _launch_records(random: Random) -> tuple[list, list, list]:
                 reason = random.choice([None, "finished", "error", "out_of_memory"])
                 place = random.choice(["host-a", "host-b"]), random.choice(["cpu", "cuda"])
                 launches.append((run_id, attempt, *place, at, resumed, None, reason))
-            steps = list(range(resumed - random.randrange(3), resumed + random.choice([0, 2, 70, 110])))
+            steps = list(
+                range(resumed - random.randrange(3), resumed + random.choice([0, 2, 70, 110]))
+            )
             if random.random() < 0.2:
                 steps += range(resumed + 3 * STEPS_PER_BLOCK, resumed + 3 * STEPS_PER_BLOCK + 12)
             for step in steps:

@@ -1,0 +1,132 @@
+from __future__ import annotations
+
+import math
+from collections import Counter
+from dataclasses import replace
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+from lmfeed.models import fine_tune
+from lmfeed.models.fine_tune import Optimizer, example_losses, fine_tune_model, load_final_model
+from lmfeed.models.model_files import model_files, read_model
+from lmfeed.models.replica import Example, gradients
+from lmfeed.models.transformer import Transformer
+from lmfeed.operators.examples import ensure_tokenized, text_targets
+from lmfeed.queries import code_source, code_split
+from lmfeed.settings import RunSettings
+from tests.helpers import assert_rows, data_dir, rows_of
+
+SHORT_RUN = RunSettings(max_length=16, save_steps=10)
+SAMPLED = Optimizer(learning_rate=0.02, replicas=2, negatives=256)
+
+
+@pytest.fixture
+def toy() -> Transformer:
+    """A model of 11 ids with large weights in double precision."""
+    noise = np.random.default_rng(0).normal
+    blank = Transformer.untrained(11, positions=6, width=8, layers=2, heads=2)
+    return replace(blank, weights={n: w + noise(0, 0.3, w.shape) for n, w in blank.weights.items()})
+
+
+@pytest.fixture
+def blank(vocabulary) -> Transformer:
+    return Transformer.untrained(vocabulary.size, positions=256, width=16, layers=1, heads=1)
+
+
+def assert_same_weights(found: Transformer, expected: Transformer) -> None:
+    assert (found.heads, found.weights.keys()) == (expected.heads, expected.weights.keys())
+    for name, weight in expected.weights.items():
+        np.testing.assert_array_equal(found.weights[name], weight.astype(np.float32))
+
+
+def test_gradients_match_finite_differences(toy):
+    example = Example(np.array([3, 1, 3, 7, 0]), np.array([0, 1, 3]))
+
+    def loss(model: Transformer) -> float:
+        return model.exact_loss(model.states(example.ids)[0][example.places], example.targets)
+
+    found, involved, grads = gradients(toy, [example], negatives=np.arange(11))
+    grads["wte.weight"] = grads["wte.weight"][np.argsort(involved)]
+    assert found == pytest.approx(loss(toy))
+    for name, weight in toy.weights.items():
+        nudge = np.random.default_rng(1).normal(0, 1e-6, weight.shape)
+        up, down = (replace(toy, weights=toy.weights | {name: weight + d}) for d in (nudge, -nudge))
+        assert np.vdot(grads[name], nudge) == pytest.approx((loss(up) - loss(down)) / 2, rel=1e-5)
+
+
+def test_a_position_never_sees_later_tokens(toy):
+    first, second = (toy.states(np.array([1, 2, 3, last]))[0] for last in (4, 5))
+    np.testing.assert_array_equal(first[:3], second[:3])
+    assert not np.allclose(first[3], second[3])
+
+
+def test_model_files_round_trip(spark, toy, tmp_path):
+    published = {f"transformer.{name}": weight for name, weight in toy.weights.items()}
+    published["transformer.h.0.attn.bias"] = np.tri(6)
+    for weights in (toy.weights, toy.weights | published):
+        for name, content in model_files(replace(toy, weights=weights)).items():
+            (tmp_path / name).write_bytes(content)
+        assert_same_weights(read_model(spark, str(tmp_path)), toy)
+
+
+def test_a_stopped_run_resumes_and_ends_with_the_same_weights(
+    spark, blank, awkward_dir, vocabulary, folder, monkeypatch
+):
+    def train(name: str, settings: RunSettings = SHORT_RUN):
+        job = code_source(awkward_dir), vocabulary, f"{folder}/cache", f"{folder}/{name}"
+        return fine_tune_model(spark, blank, *job, settings, SAMPLED)
+
+    train_interval, intervals = fine_tune._train_interval, []
+
+    def train_or_stop(*arguments):
+        intervals.append(arguments)
+        if len(intervals) == 3:
+            raise RuntimeError("stopped")
+        return train_interval(*arguments)
+
+    whole = rows_of(train("whole"))
+    targets = text_targets(code_split(spark, awkward_dir), vocabulary, SHORT_RUN.max_length)
+    assert sum(row[1] for row in whole) == SHORT_RUN.epochs * targets.count()
+    saved = {path.name for path in Path(folder, "whole").iterdir()}
+    assert saved == {"manual-final", *(f"checkpoint-{row[0]}" for row in whole)}
+
+    monkeypatch.setattr(fine_tune, "_train_interval", train_or_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        train("stopped")
+    assert_rows(train("stopped"), whole)
+    assert len(intervals) == len(whole) + 1
+    assert_same_weights(*(load_final_model(spark, f"{folder}/{n}") for n in ("stopped", "whole")))
+    with pytest.raises(ValueError, match="other data or settings"):
+        train("whole", replace(SHORT_RUN, seed=1))
+
+
+def test_the_tuned_model_beats_token_frequencies_on_held_out_files(
+    spark, blank, vocabulary, folder
+):
+    tables = data_dir("sf0.01")
+    settings = RunSettings(epochs=1, save_steps=120)
+    fine_tune_model(
+        spark, blank, code_source(tables), vocabulary, f"{folder}/cache", folder, settings, SAMPLED
+    )
+    held_out = code_split(spark, tables, "test")
+    tuned = load_final_model(spark, folder)
+    losses = example_losses(tuned, ensure_tokenized(held_out, vocabulary), vocabulary.fill_id)
+    seen, unseen = (
+        Counter(dict(text_targets(files, vocabulary).groupBy("target_id").count().collect()))
+        for files in (code_split(spark, tables), held_out)
+    )
+    baseline = sum(
+        -n * math.log((seen[id] + 1) / (seen.total() + 50257)) for id, n in unseen.items()
+    )
+    targets, loss = losses.selectExpr("sum(targets)", "sum(targets * loss)").first()
+    assert targets == unseen.total()
+    assert loss < 0.8 * baseline
+
+
+def test_a_length_beyond_the_models_positions_is_rejected(spark, blank, vocabulary, folder):
+    with pytest.raises(ValueError, match="positions"):
+        fine_tune_model(
+            spark, blank, code_source(folder), vocabulary, folder, folder, RunSettings(257)
+        )
