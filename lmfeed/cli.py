@@ -19,7 +19,7 @@ from lmfeed.plans.prepare import (
     prepare_json_lines,
     refresh_token_cache,
 )
-from lmfeed.plans.run_records import restart_runs, supervise_runs
+from lmfeed.plans.run_records import catalog_checkpoints, restart_runs, supervise_runs
 from lmfeed.queries import checkpoints, corpus, feed, losses, models, runs
 from lmfeed.session import build_session
 from lmfeed.settings import RunSettings
@@ -89,6 +89,11 @@ def _fine_tune(spark: SparkSession, args: Namespace) -> None:
     fine_tune_model(spark, base, *_training(spark, args), _from(Optimizer, args)).show()
 
 
+def _catalog(spark: SparkSession, args: Namespace) -> None:
+    """Store a catalog of the checkpoints in a folder that holds one output folder per run."""
+    Table(spark, args.output_dir).replace(catalog_checkpoints(spark, args.runs_root)).show()
+
+
 def _restart(spark: SparkSession, args: Namespace) -> None:
     """Work out where every registered run resumes, and which checkpoints expire."""
     tables = read_tables(spark, args.data_dir, "train_runs", "output_listing")
@@ -208,6 +213,7 @@ def _parser() -> ArgumentParser:
         "fine-tune", _fine_tune, source, encoding, output, settings, _number_options(Optimizer)
     )
     training.add_argument("--base-model", required=True, help="holds config and safetensors files")
+    command("catalog", _catalog, output).add_argument("runs_root")
     command("restart", _restart, data, output, settings)
     command("supervise", _supervise, data, output, settings)
     command("follow-runs", _follow_runs, inbox, data, output, settings).add_argument(

@@ -75,7 +75,8 @@ def fine_tune_model(
         raise ValueError(f"max_length {settings.max_length} exceeds the model's positions")
     if vocabulary.size > len(base.weights[TOKENS]):
         raise ValueError("the vocabulary has ids that the model lacks")
-    recipe = [source.identity(spark), vocabulary.identity(spark), asdict(settings)]
+    shapes = {name: weight.shape for name, weight in base.weights.items()}
+    recipe = [source.identity(spark), vocabulary.identity(spark), asdict(settings), shapes]
     fingerprint = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()
 
     done, model, history = _resume(spark, output_dir, base, fingerprint)
@@ -169,7 +170,7 @@ def _resume(
     spark: SparkSession, output_dir: str, base: Transformer, fingerprint: str
 ) -> tuple[int, Transformer, list[dict]]:
     """The step, model and losses of the latest complete checkpoint, or those of a fresh start."""
-    names = map(re.compile("checkpoint-([0-9]+)").fullmatch, files.subfolders(spark, output_dir))
+    names = map(re.compile("checkpoint-([0-9]+)").fullmatch, files.names(spark, output_dir))
     for step in sorted((int(name[1]) for name in names if name), reverse=True):
         table = Table(spark, output_dir, f"checkpoint-{step}")
         if version := table.current():

@@ -20,7 +20,7 @@ from lmfeed.operators.step_log import EVENT, LAUNCH
 from lmfeed.session import materialize
 from lmfeed.sources.store import Table
 
-# The steps since its start from which a launch is judged.
+# The steps since its start from which a launch is scored.
 EARLY_STEPS = 50
 REGULARIZATION = 0.01
 

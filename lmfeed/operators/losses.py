@@ -47,10 +47,9 @@ def loss_as_of_step(step_log: DataFrame) -> DataFrame:
     """For every step, the most recent loss logged before it, as a progress display shows it."""
     reported = ("max", "if(loss IS NULL, NULL, struct(global_step, loss))")
     steps = latest_attempts(step_log).select("run_id", "global_step", "loss")
-    return over_earlier_rows(
-        steps, ["run_id"], ["global_step"], step_block(), shown=reported
-    ).selectExpr(
-        "run_id", "global_step", "shown.global_step AS loss_step", "shown.loss AS shown_loss"
+    shown = over_earlier_rows(steps, ["run_id"], ["global_step"], step_block(), last=reported)
+    return shown.selectExpr(
+        "run_id", "global_step", "last.global_step AS loss_step", "last.loss AS shown_loss"
     )
 
 
@@ -97,7 +96,9 @@ def forecast_final_loss(step_log: DataFrame, runs: DataFrame, min_points: int =
         .groupBy("run_id")
         .agg(
             *named(
-                points="count(*)", slope=f"regr_slope({curve})", intercept=f"regr_intercept({curve})"
+                points="count(*)",
+                slope=f"regr_slope({curve})",
+                intercept=f"regr_intercept({curve})",
             )
         )
         .where(f"points >= {min_points}")

@@ -57,7 +57,7 @@ def with_fraction_done(
 def loss_text(loss: Column | str) -> Column:
     """A loss as trainers print it: with four decimals, or ``-`` if there is none.
 
-    The JVM's formatter rounds the shortest decimal form of a double and not its exact value, so
+    The JVM's formatter works from the shortest decimal form of a double, not its exact value, so
     it would disagree with the trainer's own output in the last digit.
     """
 

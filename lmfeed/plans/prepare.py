@@ -180,9 +180,9 @@ def validate_token_rows(
 
     Both are partitions of one write, so every row lands in exactly one of them.
     """
-    judged = with_problems(rows, vocabulary_size, context_length).selectExpr(
+    sorted_out = with_problems(rows, vocabulary_size, context_length).selectExpr(
         "*", "if(size(problems) = 0, 'clean', 'quarantine') AS verdict"
     )
-    stored = Table(rows.sparkSession, output_dir).replace(judged, partition_by=["verdict"])
+    stored = Table(rows.sparkSession, output_dir).replace(sorted_out, partition_by=["verdict"])
     clean = stored.where("verdict = 'clean'").drop("verdict", "problems")
     return clean, stored.where("verdict = 'quarantine'").drop("verdict")

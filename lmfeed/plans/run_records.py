@@ -6,15 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lmfeed.functions.sql import named
 from lmfeed.operators.alerts import resource_alerts
-from lmfeed.operators.checkpoints import apply_retention, checkpoint_retention, restart_points
+from lmfeed.operators.checkpoints import (
+    apply_retention,
+    checkpoint_catalog,
+    checkpoint_retention,
+    restart_points,
+)
+from lmfeed.operators.ordering import step_block
+from lmfeed.operators.partitioning import attach
 from lmfeed.operators.progress import run_positions
 from lmfeed.operators.runs import with_settings
 from lmfeed.operators.step_log import EVENT, LAUNCH_BLOCK, latest_attempts, on_interval
 from lmfeed.operators.trainer_states import merge_log_histories
 from lmfeed.settings import DEFAULTS, RunSettings
+from lmfeed.sources.listing import list_run_folders
 from lmfeed.sources.store import KeyedTable, Table
 
 
+def catalog_checkpoints(spark: SparkSession, listing: DataFrame | str) -> DataFrame:
+    """Every checkpoint of a listing table, or of a folder that holds one folder per run.
+
+    ``is_latest`` marks the one that each run would resume from.
+    """
+    if isinstance(listing, str):
+        listing = list_run_folders(spark, listing)
+    return checkpoint_catalog(listing)
+
+
 def restart_runs(
     runs: DataFrame, listing: DataFrame, output_dir: str, defaults: RunSettings = DEFAULTS
 ) -> DataFrame:
@@ -24,13 +42,10 @@ def restart_runs(
     the checkpoint that a run resumes from never expires. Nothing is deleted.
     """
     spark = runs.sparkSession
-    expired = (
-        checkpoint_retention(listing, runs, defaults)
-        .where("NOT keep")
-        .join(runs, "run_id", "left_semi")
-        .select("run_id", "path", "step")
-    )
-    Table(spark, output_dir, "expired_checkpoints").replace(expired)
+    verdicts = checkpoint_retention(listing, runs, defaults)
+    expired = verdicts.where("NOT keep").select("run_id", "path", "step")
+    registered = attach(expired, runs.select("run_id"), ["run_id"], step_block("step"), "inner")
+    Table(spark, output_dir, "expired_checkpoints").replace(registered)
     return Table(spark, output_dir, "restarts").replace(restart_points(listing, runs, defaults))
 
 

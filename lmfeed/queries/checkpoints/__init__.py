@@ -17,7 +17,7 @@ def _listing_and_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def checkpoint_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkpoint, marking the one that each run would resume from."""
-    return checkpoints.checkpoint_catalog(read_table(spark, data_dir, "output_listing"))
+    return run_records.catalog_checkpoints(spark, read_table(spark, data_dir, "output_listing"))
 
 
 def checkpoint_retention(spark: SparkSession, data_dir: str) -> DataFrame:

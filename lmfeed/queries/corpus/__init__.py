@@ -141,7 +141,7 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_token_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of file lengths in tokens per language, to judge the sequence length."""
+    """The spread of file lengths in tokens per language, to choose the sequence length."""
     return corpus_reports.token_length_quantiles(code_split(spark, data_dir), Vocabulary.named())
 
 

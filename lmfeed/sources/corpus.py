@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,10 @@ FILE_FORMATS = {
     "text": ("text", {}),
 }
 
+# A split's folder is neither hidden nor a partition by some other column.
+_SPLIT_FOLDER = re.compile(r"(split=)?[^._=][^=]*")
+_MAX_SPLIT_FOLDERS = 20
+
 
 def _data_source(format: str) -> tuple[str, dict]:
     if format not in FILE_FORMATS:
@@ -39,14 +45,21 @@ def _data_source(format: str) -> tuple[str, dict]:
 
 def split_location(spark: SparkSession, source: str, split: str | None) -> str:
     """The folder ``<split>`` or ``split=<split>``, or ``source`` if it has no split folders."""
-    names = [name for name in files.subfolders(spark, source) if name[0] not in "._"]
-    folders = {name.removeprefix("split="): name for name in names}
-    known = [name for name in folders if "=" not in name]
-    if split is None or not known:
+    if split is None:
         return source
-    if split not in known:
+    for name in (split, f"split={split}"):
+        if files.is_folder(spark, files.join(source, name)):
+            return files.join(source, name)
+    # The first few entries tell split folders from a folder of data files, however many it has.
+    entries = files.names(spark, source)[:_MAX_SPLIT_FOLDERS]
+    known = [
+        name
+        for name in filter(_SPLIT_FOLDER.fullmatch, entries)
+        if files.is_folder(spark, files.join(source, name))
+    ]
+    if known:
         raise UnknownSplitError(f"no split {split!r} in {source}; it has {known}")
-    return files.join(source, folders[split])
+    return source
 
 
 def load_corpus(

@@ -17,9 +17,13 @@ from pyspark.sql import SparkSession
 join = posixpath.join
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,13 +49,16 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly inside ``path``; none if it is no folder."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the entries directly inside ``path``; none if it is no folder."""
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         return []
-    entries = system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    # Printing the listing as "{<folder>/a,<folder>/b}" spares calls into the JVM for every entry.
+    paths = _java_class(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listed = _java_class(spark, "commons.lang3.ArrayUtils").toString(paths)
+    folder = paths[0].getParent().toString().rstrip("/") if len(paths) else ""
+    return sorted(f",{listed[1:-1]}".split(f",{folder}/")[1:])
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

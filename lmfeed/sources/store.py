@@ -92,7 +92,7 @@ class Table:
         ]
 
     def _version_names(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, files.subfolders(self.spark, self.path)))
+        return list(filter(_VERSION_NAME.fullmatch, files.names(self.spark, self.path)))
 
     def _next_number(self) -> int:
         names = self._version_names()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lmfeed.functions.sql import quoted
 from lmfeed.operators.changes import CHANGE_PRECEDENCE
 from lmfeed.sources.store import KeyedTable, Table
 from lmfeed.vocabulary import Vocabulary
@@ -28,7 +29,10 @@ class Prepared:
 
 def content_signature(rows: DataFrame) -> str:
     """A text that changes with any value in ``rows`` but not with their order. It takes a scan."""
-    count, digest = rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38, 0)))").first()
+    # The hash skips nulls, so it is told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    total = f"sum(cast(xxhash64({values}) AS decimal(38, 0)))"
+    count, digest = rows.selectExpr("count(*)", total).first()
     return f"{rows.schema.simpleString()}:{count}:{digest}"
 
 

@@ -36,6 +36,7 @@ def test_prepare_and_resume_a_feed(run, shards, tmp_path, vocabulary):
     assert run(f"prepare {job}") == "10 examples\n"
     resume = "--output-dir {tmp}/out --epochs 3 --run-id mine --runs-root {tmp}/runs"
     assert run(f"feed {job} {resume}") == "7 of 9 steps over 10 examples\n"
+    assert "mine/checkpoint-2" in run("catalog {tmp}/runs --output-dir {tmp}/catalog")
     assert run(f"prepare-shards {shards} --cache-dir {{tmp}}/cache").startswith("10 examples")
 
 

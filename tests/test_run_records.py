@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from lmfeed.operators.alerts import resource_alerts, step_actions
-from lmfeed.operators.checkpoints import checkpoint_catalog, checkpoint_retention, latest_checkpoint
+from lmfeed.operators.checkpoints import checkpoint_retention, latest_checkpoint
 from lmfeed.operators.expiry import retention_after_each_save
 from lmfeed.operators.lineage import run_lineage
 from lmfeed.operators.losses import interval_loss, loss_as_of_step
@@ -51,7 +51,7 @@ def test_checkpoints_are_found_in_a_folder_of_runs(spark, tmp_path):
 
 
 def test_a_missing_folder_has_no_checkpoints(spark, folder):
-    assert_rows(checkpoint_catalog(list_run_folders(spark, f"{folder}/missing")), [])
+    assert_rows(run_records.catalog_checkpoints(spark, f"{folder}/missing"), [])
 
 
 @pytest.mark.parametrize("limit", [1, 5, 40])
@@ -104,7 +104,7 @@ def test_an_unfinished_interval_is_not_reported(spark):
     assert_rows(curve, [("a", 2, 2, 3.5), ("a", 4, 2, 1.5)])
 
 
-def test_loss_text_rounds_the_exact_value(spark):
+def test_loss_text_goes_by_the_exact_binary_value(spark):
     texts = [(0.03125, "0.0312"), (2.00005, "2.0000"), (nan, "nan"), (-inf, "-inf"), (None, "-")]
     losses = frame(spark, "loss double, text string", texts)
     assert_rows(losses.select(loss_text("loss"), "text"), [(text, text) for _, text in texts])
