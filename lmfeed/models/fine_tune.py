@@ -8,8 +8,6 @@ one interval to the next, so a lost executor costs only its own share of one int
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import re
 from collections.abc import Iterator
@@ -35,6 +33,7 @@ from lmfeed.settings import DEFAULTS, RunSettings, require_positive
 from lmfeed.sources import files
 from lmfeed.sources.exports import tagged_table
 from lmfeed.sources.store import Table
+from lmfeed.sources.token_cache import fingerprint
 from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -75,11 +74,16 @@ def fine_tune_model(
         raise ValueError(f"max_length {settings.max_length} exceeds the model's positions")
     if vocabulary.size > len(base.weights[TOKENS]):
         raise ValueError("the vocabulary has ids that the model lacks")
-    shapes = {name: weight.shape for name, weight in base.weights.items()}
-    recipe = [source.identity(spark), vocabulary.identity(spark), asdict(settings), shapes]
-    fingerprint = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()
+    recipe = fingerprint(
+        {
+            "source": source.identity(spark),
+            "vocabulary": vocabulary.identity(spark),
+            "settings": asdict(settings),
+            "shapes": {name: weight.shape for name, weight in base.weights.items()},
+        }
+    )
 
-    done, model, history = _resume(spark, output_dir, base, fingerprint)
+    done, model, history = _resume(spark, output_dir, base, recipe)
     feed = build_training_feed(
         spark, source, vocabulary, cache_dir, new_folder(spark, "feed"), settings, after_step=done
     )
@@ -95,7 +99,7 @@ def fine_tune_model(
         shared = _broadcast(spark, model, chances)
         averaged = _train_interval(batches, shared, optimizer, feed.max_steps, settings.seed)
         stored = Table(spark, output_dir, f"checkpoint-{last}").replace(
-            averaged, properties={"fingerprint": fingerprint, "earlier_losses": history}
+            averaged, properties={"recipe": recipe, "earlier_losses": history}
         )
         shared.destroy()
         model, entry = _assemble(stored, base, last)
@@ -167,14 +171,14 @@ def _candidate_chances(
 
 
 def _resume(
-    spark: SparkSession, output_dir: str, base: Transformer, fingerprint: str
+    spark: SparkSession, output_dir: str, base: Transformer, recipe: str
 ) -> tuple[int, Transformer, list[dict]]:
     """The step, model and losses of the latest complete checkpoint, or those of a fresh start."""
     names = map(re.compile("checkpoint-([0-9]+)").fullmatch, files.names(spark, output_dir))
     for step in sorted((int(name[1]) for name in names if name), reverse=True):
         table = Table(spark, output_dir, f"checkpoint-{step}")
         if version := table.current():
-            if version.properties["fingerprint"] != fingerprint:
+            if version.properties["recipe"] != recipe:
                 raise ValueError(f"{output_dir} belongs to a run on other data or settings")
             model, entry = _assemble(table.read(), base, step)
             return step, model, [*version.properties["earlier_losses"], entry]

@@ -90,7 +90,8 @@ def fit_memory_model(
         # With one kind of outcome there is nothing to tell apart, so all get the smoothed rate.
         weights = {"intercept": math.log((positives + 1) / (total - positives + 1))}
     spark = launches.sparkSession
-    table = pa.table({"feature": list(weights), "weight": list(weights.values())})
+    # Further digits would only record the order in which tasks happened to finish.
+    table = pa.table({"feature": list(weights), "weight": [round(w, 6) for w in weights.values()]})
     return Table(spark, model_dir).replace(spark.createDataFrame(table).coalesce(1))
 
 

@@ -71,10 +71,11 @@ def apply_retention(
     ``saves`` has distinct rows of ``run_id``, ``step`` and, if steps can tie, ``path``.
     """
     order = [name for name in ("step", "path") if name in saves.columns]
+    block = step_block("step")
     ranked = over_earlier_rows(
-        saves, ["run_id"], order, step_block("step"), descending=True, newer=("sum", "1")
+        saves, "newer", "sum", "1", keys=["run_id"], order_by=order, block=block, descending=True
     )
-    limited = with_settings(ranked, runs, ["save_total_limit"], step_block("step"), defaults)
+    limited = with_settings(ranked, runs, ["save_total_limit"], block, defaults)
     return limited.select(
         *saves.columns, *named(newest_rank="newer + 1", keep="newer < save_total_limit")
     )

@@ -13,6 +13,7 @@ from lmfeed.operators.quantiles import approx_quantiles
 from lmfeed.operators.runs import setting
 from lmfeed.operators.step_log import EVENT, LAUNCH, step_times
 from lmfeed.operators.sweeps import total_by_candidate, with_candidates
+from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
 
 
@@ -21,14 +22,17 @@ def lost_work(launches: DataFrame, step_log: DataFrame) -> DataFrame:
 
     Work is kept through the lowest step that any later launch of the run resumed from.
     """
-    horizons = over_earlier_rows(
+    with_later_starts = over_earlier_rows(
         launches.select(*LAUNCH, "resumed_from"),
-        ["run_id"],
-        ["attempt"],
-        step_block("attempt"),
+        "kept_through",
+        "min",
+        "resumed_from",
+        keys=["run_id"],
+        order_by=["attempt"],
+        block=step_block("attempt"),
         descending=True,
-        kept_through=("min", "resumed_from"),
-    ).drop("resumed_from")
+    )
+    horizons = materialize(with_later_starts.drop("resumed_from"))
     steps = step_log.select(*EVENT, "logged_at").dropDuplicates(EVENT)
     work = (
         attach(steps, horizons, LAUNCH, step_block(), "inner")
@@ -141,7 +145,7 @@ def stale_cache_launches(
     folder = "coalesce('named:' || cache_dir, 'default')"
     recipes = runs.select("run_id", *named(folder=folder, recipe=recipe))
     starts = launches.select(*LAUNCH, "host", "started_at")
-    uses = attach(starts, recipes, ["run_id"], step_block("attempt"), "inner")
+    uses = materialize(attach(starts, recipes, ["run_id"], step_block("attempt"), "inner"))
     fills = uses.groupBy("host", "folder").agg(
         *named(fill="min(struct(started_at, run_id, attempt, recipe))")
     )

@@ -45,9 +45,15 @@ def interval_loss(
 
 def loss_as_of_step(step_log: DataFrame) -> DataFrame:
     """For every step, the most recent loss logged before it, as a progress display shows it."""
-    reported = ("max", "if(loss IS NULL, NULL, struct(global_step, loss))")
-    steps = latest_attempts(step_log).select("run_id", "global_step", "loss")
-    shown = over_earlier_rows(steps, ["run_id"], ["global_step"], step_block(), last=reported)
+    shown = over_earlier_rows(
+        latest_attempts(step_log).select("run_id", "global_step", "loss"),
+        "last",
+        "max",
+        "if(loss IS NULL, NULL, struct(global_step, loss))",
+        keys=["run_id"],
+        order_by=["global_step"],
+        block=step_block(),
+    )
     return shown.selectExpr(
         "run_id", "global_step", "last.global_step AS loss_step", "last.loss AS shown_loss"
     )
@@ -77,13 +83,16 @@ def rank_runs_by_loss(step_log: DataFrame, runs: DataFrame, last_steps: int = 10
         )
         .where("last_step IS NOT NULL")
     )
-    peers, merit = ["dataset_id", "model_name"], ["diverged", "comparable_loss", "run_id"]
-    contenders = runs.select("run_id", *peers).join(results, "run_id")
-    # Rounding keeps the order of floating-point additions from deciding a rank.
-    ranges = sorted_ranges(
-        contenders.selectExpr("*", "round(final_loss, 8) AS comparable_loss"), peers + merit
+    contenders = runs.select("run_id", "dataset_id", "model_name").join(results, "run_id")
+    # Eight decimals keep the order of floating-point additions from deciding a rank.
+    comparable = contenders.selectExpr(
+        "*", "struct(dataset_id, model_name) AS peers", "round(final_loss, 8) AS comparable_loss"
+    )
+    merit = ["diverged", "comparable_loss", "run_id"]
+    ranges = sorted_ranges(comparable, ["peers", *merit])
+    ranked = over_earlier_rows(
+        ranges, "better", "sum", "1", keys=["peers"], order_by=merit, block="_range"
     )
-    ranked = over_earlier_rows(ranges, peers, merit, "_range", better=("sum", "1"))
     return ranked.selectExpr(*contenders.columns, "better + 1 AS loss_rank")
 
 

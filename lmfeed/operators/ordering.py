@@ -37,56 +37,48 @@ def step_block(step: str = "global_step") -> str:
 
 def over_earlier_rows(
     df: DataFrame,
+    name: str,
+    aggregate: str,
+    value: str,
+    *,
     keys: Sequence[str],
     order_by: Sequence[str],
     block: str,
     descending: bool = False,
-    **outputs: tuple[str, str],
 ) -> DataFrame:
-    """Add aggregates over all rows of the same ``keys`` that come strictly before each row.
+    """Add ``name``: an aggregate of ``value`` over the key's rows strictly before each row.
 
-    Each output is ``name=(aggregate, SQL expression)``. The aggregate is ``sum``, which gives 0
-    on a key's first row, or ``min`` or ``max``, which give null. ``block`` is SQL for a number
-    that never falls as ``order_by`` rises. Rows with a null key or block are left out.
+    ``aggregate`` is ``sum``, which gives 0 on a key's first row, or ``min`` or ``max``, which
+    give null. ``value`` is SQL, and so is ``block``: a number that never falls as ``order_by``
+    rises. Keys and block must not be null.
     """
-    direction = "DESC" if descending else "ASC"
     in_block = [*keys, "_block"]
 
-    def earlier(partition: Sequence[str], order: Sequence[str]) -> str:
-        ordering = ", ".join(f"{column} {direction}" for column in order)
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
+    def earlier(of: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        ordering = ", ".join(f"{column} DESC" if descending else column for column in order)
+        return f"""{aggregate}({of}) OVER (
+            PARTITION BY {", ".join(partition)} ORDER BY {ordering}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+    def result(carried: str, inside: str) -> str:
+        return f"{_COMBINE[aggregate].format(carried, inside)} AS {name}"
 
-    blocked = df.selectExpr("*", f"{block} AS _block").where(
-        " AND ".join(f"{column} IS NOT NULL" for column in in_block)
-    )
     if fits_one_task(df):
-        whole = {
-            name: _COMBINE[aggregate].format(
-                "NULL", f"{aggregate}({value}) {earlier(keys, order_by)}"
-            )
-            for name, (aggregate, value) in outputs.items()
-        }
-        return blocked.select(*df.columns, *named(**whole))
-
-    totals, carries, inside, combined = {}, {}, {}, {}
-    for name, (aggregate, value) in outputs.items():
-        totals[name] = f"{aggregate}({value})"
-        carries[f"_carried_{name}"] = f"{aggregate}({name}) {earlier(keys, ['_block'])}"
-        inside[f"_inside_{name}"] = f"{aggregate}({value}) {earlier(in_block, order_by)}"
-        combined[name] = _COMBINE[aggregate].format(f"_carried_{name}", f"_inside_{name}")
-
-    # Most keys fit one block and carry nothing, which keeps this side of the join small.
+        return df.selectExpr("*", result("NULL", earlier(value, keys, order_by)))
+
+    # Spark adds this filter to one side of the join. On both, it lets them share their input.
+    not_null = " AND ".join(f"{column} IS NOT NULL" for column in in_block)
+    blocked = df.selectExpr("*", f"{block} AS _block").where(not_null)
     carried = (
         blocked.groupBy(*in_block)
-        .agg(*named(**totals))
-        .select(*in_block, *named(**carries))
-        .dropna(how="all", subset=list(carries))
+        .agg(*named(_total=f"{aggregate}({value})"))
+        .select(*in_block, *named(_carried=earlier("_total", keys, ["_block"])))
+        .where("_carried IS NOT NULL")  # most keys fit one block, so few rows remain
     )
     return (
-        blocked.select("*", *named(**inside))
+        blocked.select("*", *named(_inside=earlier(value, in_block, order_by)))
         .join(carried, in_block, "left")
-        .select(*df.columns, *named(**combined))
+        .selectExpr(*df.columns, result("_carried", "_inside"))
     )
 
 
@@ -96,9 +88,10 @@ def total_up_to_markers(
     """Aggregate each stretch of a key's steps that ends with a marker, the marker included.
 
     ``end_step`` is the marker's ``global_step``, or null for the steps after the last marker.
-    Outputs are as for ``over_earlier_rows``. Stretches are formed inside each block; only a
-    block's first one and its open end can continue elsewhere, so only those two meet the rest
-    of the key.
+    Each output is ``name=(aggregate, SQL)``, where the aggregate is ``sum``, ``min`` or ``max``.
+
+    Stretches are first formed inside each block. Only a block's first stretch and its open end
+    can continue in another block, so only those two go to the group that the key's blocks share.
     """
     key = ", ".join(keys)
     next_marker = f"""min(if({is_marker}, global_step, NULL)) OVER (

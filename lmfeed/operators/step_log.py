@@ -82,9 +82,11 @@ def step_log_gaps(step_log: DataFrame, launches: DataFrame) -> DataFrame:
     logged = """if(
         bit_count(bits) > high - low, array(low),
         filter(sequence(low, high), step -> bit_get(bits, int(step & 63)) = 1))"""
+    words = over_earlier_rows(
+        words, "reached", "max", "high", keys=LAUNCH, order_by=["word"], block=step_block("word")
+    )
     jumps = (
-        over_earlier_rows(words, LAUNCH, ["low"], step_block("word"), reached=("max", "high"))
-        .where("reached IS NULL OR bit_count(bits) < high - reached")
+        words.where("reached IS NULL OR bit_count(bits) < high - reached")
         .selectExpr(*LAUNCH, "reached", f"{logged} AS steps")
         .selectExpr("*", "posexplode(steps) AS (i, global_step)")
         .selectExpr(*EVENT, "coalesce(get(steps, i - 1), reached) AS previous")

@@ -36,13 +36,17 @@ def content_signature(rows: DataFrame) -> str:
     return f"{rows.schema.simpleString()}:{count}:{digest}"
 
 
+def fingerprint(recipe: Mapping) -> str:
+    """A short name for JSON facts, the same in every session."""
+    return hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()[:32]
+
+
 def cache_entry(
     spark: SparkSession, cache_dir: str, source: Mapping, vocabulary: Vocabulary, max_length: int
 ) -> Table:
     """The entry for one recipe. ``source`` holds JSON facts that identify the input rows."""
     recipe = {"source": source, "vocabulary": vocabulary.identity(spark), "max_length": max_length}
-    fingerprint = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()
-    return Table(spark, cache_dir, fingerprint[:32])
+    return Table(spark, cache_dir, fingerprint(recipe))
 
 
 def write_token_cache(examples: DataFrame, entry: Table) -> Prepared:
