@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import (
+    ArgumentDefaultsHelpFormatter,
+    ArgumentParser,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -223,6 +228,8 @@ def _parser() -> ArgumentParser:
     for one_split in (shards, changes):
         one_split.add_argument("--split", default="train", help="the split's name")
     query = command("query", _query, data)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of those below")
     query.add_argument("--store-in", help="a folder to store the result in")
     return parser

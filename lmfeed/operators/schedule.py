@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,8 @@ def epoch_order(
     """
     require_positive(epochs=epochs)
     sums = running_sums or {}
-    digits = len(f"{4 * task_count(examples.sparkSession):x}")
+    # Enough hex digits for a few buckets per task, and at most 65,536 buckets.
+    digits = min(math.ceil(math.log(4 * task_count(examples.sparkSession), 16)), 4)
     visits = (
         examples.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
         .selectExpr("*", f"md5(concat_ws(':', '{seed}', epoch, example_id)) AS _hash")

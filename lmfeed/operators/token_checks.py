@@ -35,8 +35,8 @@ def with_problems(rows: DataFrame, vocabulary_size: int, context_length: int) ->
     return rows.selectExpr("*", f"concat({found}) AS problems")
 
 
-def split_stackable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that can be stacked into batches, and ``example_id`` and ``reason`` of the rest.
+def with_stacking_problem(rows: DataFrame) -> DataFrame:
+    """Add ``reason``: why a row cannot be stacked into a batch, or null if it can.
 
     Supplied labels play no part, since batching rebuilds them.
     """
@@ -45,8 +45,7 @@ def split_stackable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         WHEN size(input_ids) != size(attention_mask) THEN 'length_mismatch'
         WHEN {has_null("input_ids")} OR {has_null("attention_mask")} THEN 'null_element'
     END"""
-    left_out = rows.selectExpr("example_id", f"{reason} AS reason").where("reason IS NOT NULL")
-    return rows.where(f"{reason} IS NULL"), left_out
+    return rows.selectExpr("*", f"{reason} AS reason")
 
 
 def label_masking_audit(rows: DataFrame, pad_id: int, by: Sequence[str] = ("origin",)) -> DataFrame:

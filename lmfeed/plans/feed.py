@@ -12,7 +12,7 @@ from lmfeed.operators.batches import collate_batches, feed_manifest, resume_feed
 from lmfeed.operators.checkpoints import checkpoint_retention, resume_step
 from lmfeed.operators.schedule import epoch_schedule, training_plan
 from lmfeed.operators.step_log import stop_step
-from lmfeed.operators.token_checks import split_stackable
+from lmfeed.operators.token_checks import with_stacking_problem
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
 from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
@@ -70,10 +70,8 @@ def build_training_feed(
     prepared = prepare_corpus(spark, source, vocabulary, cache_dir, settings.max_length)
     examples, ids = prepared.examples, prepared.examples.select("example_id")
     if prepared.entry is None:
-        examples, left_out = split_stackable(examples)
-        left_out = Table(spark, output_dir, "left_out").replace(left_out)
-        log.info("%d rows cannot be stacked and are left out", left_out.count())
-        ids = materialize(examples.select("example_id"))
+        ids = _stackable_ids(examples, output_dir)
+        examples = examples.join(ids, "example_id", "left_semi")
 
     plan = training_plan(ids, [settings]).first()
     last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
@@ -88,7 +86,7 @@ def build_training_feed(
     schedule = resume_feed(epoch_schedule(ids, settings), done).where(f"global_step <= {last}")
     shard_starts = steps[:: _steps_per_shard(spark, len(steps), settings)]
     batches = collate_batches(
-        examples, schedule, vocabulary.fill_id, settings.batch_size, shard_starts
+        prepared.examples, schedule, vocabulary.fill_id, settings.batch_size, shard_starts
     )
     saved = save_with_vocabulary(batches, vocabulary, output_dir, tag, facts)
     sizes = plan.total_examples, plan.steps_per_epoch, plan.max_steps
@@ -124,6 +122,15 @@ def _start_up(listing: DataFrame, run_id: str, output_dir: str, settings: RunSet
     return resume_step(listing, run_id)
 
 
+def _stackable_ids(rows: DataFrame, output_dir: str) -> DataFrame:
+    """List the tokenized rows that have to be left out, and return the ids of the others."""
+    checked = materialize(with_stacking_problem(rows).select("example_id", "reason"))
+    report = Table(rows.sparkSession, output_dir, "left_out")
+    left_out = report.replace(checked.where("reason IS NOT NULL"))
+    log.info("%d rows cannot be stacked; they are listed in %s", left_out.count(), report.path)
+    return checked.where("reason IS NULL").select("example_id")
+
+
 def _steps_per_shard(spark: SparkSession, steps: int, settings: RunSettings) -> int:
     """One file per core, as long as that keeps files within their size bounds."""
     step_slots = settings.effective_batch * settings.max_length

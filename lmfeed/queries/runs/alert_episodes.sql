@@ -4,7 +4,7 @@ SELECT run_id, attempt, min(global_step) AS first_step, max(global_step) AS last
        max(last_check) > last_step AS recovered
 FROM (
     SELECT *, max(global_step) OVER (PARTITION BY run_id, attempt) AS last_check,
-           count(*) FILTER (NOT alerting) OVER (PARTITION BY run_id, attempt ORDER BY global_step)
+           sum((NOT alerting)::INTEGER) OVER (PARTITION BY run_id, attempt ORDER BY global_step)
                AS calm_checks
     FROM checks
 )
