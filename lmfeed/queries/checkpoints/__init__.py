@@ -20,6 +20,11 @@ def checkpoint_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_records.catalog_checkpoints(spark, read_table(spark, data_dir, "output_listing"))
 
 
+def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resume point of every run that has one, whether or not the run is registered."""
+    return checkpoints.latest_checkpoint(read_table(spark, data_dir, "output_listing"))
+
+
 def checkpoint_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every checkpoint, whether it is kept or expired."""
     return checkpoints.checkpoint_retention(*_listing_and_runs(spark, data_dir))

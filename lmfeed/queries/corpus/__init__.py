@@ -82,6 +82,13 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.tokenize(spread(texts, "example_id"), "content", Vocabulary.named())
 
 
+def mask_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training examples with labels as the loss sees them, for a trainer that batches by itself."""
+    vocabulary = Vocabulary.named()
+    prepared = examples.ensure_tokenized(code_split(spark, data_dir), vocabulary)
+    return examples.mask_labels(prepared, vocabulary.fill_id)
+
+
 def next_token_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of token and next token that the causal objective trains on."""
     return examples.text_targets(code_split(spark, data_dir), Vocabulary.named())

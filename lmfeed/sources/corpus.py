@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lmfeed.functions.sql import quoted
 from lmfeed.operators.splits import UnknownSplitError
 from lmfeed.sources import files
 
@@ -85,6 +86,8 @@ def load_corpus(
         data_source, options = _data_source(format)
         location = split_location(spark, source, split)
         rows = spark.read.load(location, data_source, schema, mode="FAILFAST", **options)
+        if format == "jsonl" and schema is None:
+            rows = _in_written_order(rows, location)
     if split is None or location != source:
         return rows
     in_split = F.col("split") == split if "split" in rows.columns else F.lit(split == "train")
@@ -94,6 +97,13 @@ def load_corpus(
     return chosen
 
 
+def _in_written_order(rows: DataFrame, location: str) -> DataFrame:
+    """Spark sorts inferred JSON columns by name, which would change which text comes first."""
+    names = spark.read.text(location).select(F.json_object_keys("value")).dropna().first()
+    written = [name for name in (names[0] if names else []) if name in rows.columns]
+    return rows.select(*map(quoted, dict.fromkeys(written + rows.columns)))
+
+
 def write_corpus(corpus: DataFrame, folder: str, format: str = "parquet") -> None:
     """Write ``corpus`` to a new ``folder``, with one sub-folder per value of ``split``."""
     data_source, options = _data_source(format)

@@ -80,6 +80,11 @@ def test_line_order_does_not_depend_on_how_files_are_cut(
     assert_rows(read_lines(spark, str(tmp_path)), [(n, *line) for n, line in enumerate(lines)])
 
 
+def test_json_columns_keep_the_order_they_were_written_in(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('\n{"text": "t", "author": "a"}\n{"extra": 1}\n')
+    assert load_corpus(spark, str(tmp_path), format="jsonl").columns == ["text", "author", "extra"]
+
+
 def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     for name, values in [("b.jsonl", range(40, 60)), ("a.jsonl", range(40))]:
