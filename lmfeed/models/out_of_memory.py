@@ -85,13 +85,14 @@ def fit_memory_model(
         fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(
             vectors.transform(training)
         )
-        weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
+        found = zip(["intercept", *FEATURES], [fitted.intercept, *fitted.coefficients])
+        # Further digits would only record the order in which tasks happened to finish.
+        weights = {name: round(weight, 6) for name, weight in found}
     else:
         # With one kind of outcome there is nothing to tell apart, so all get the smoothed rate.
         weights = {"intercept": math.log((positives + 1) / (total - positives + 1))}
     spark = launches.sparkSession
-    # Further digits would only record the order in which tasks happened to finish.
-    table = pa.table({"feature": list(weights), "weight": [round(w, 6) for w in weights.values()]})
+    table = pa.table({"feature": list(weights), "weight": list(weights.values())})
     return Table(spark, model_dir).replace(spark.createDataFrame(table).coalesce(1))
 
 

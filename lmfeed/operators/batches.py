@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import ceil_div, named
@@ -35,64 +35,63 @@ def collate_batches(
     # Token arrays compress so well that their file size would tempt Spark to broadcast them.
     places = schedule.select("example_id", "pos", *_BATCH_KEY).hint("shuffle_hash")
     visits = examples.select("example_id", "input_ids", "attention_mask").join(places, "example_id")
-    shard = []
+    key = list(_BATCH_KEY)
     if shard_starts:
-        shard = ["shard"]
-        number = f"int((global_step - {shard_starts.start}) div {shard_starts.step})"
-        visits = visits.selectExpr("*", f"{number} AS shard")
-        visits = visits.repartitionById(len(shard_starts), "shard")
-
-    if batch_size == 1:
-        batches = visits.select(
-            *_BATCH_KEY,
-            *named(
-                example_ids="array(example_id)",
-                input_ids="array(input_ids)",
-                attention_mask="array(attention_mask)",
-            ),
-        )
-    else:
-        members = "sort_array(collect_list(struct(pos, example_id, input_ids, attention_mask)))"
-        width = F.col("width")
-        batches = (
-            visits.groupBy(*shard, *_BATCH_KEY)
-            .agg(*named(members=members))
-            .selectExpr("*", "array_max(transform(members, m -> size(m.input_ids))) AS width")
-            .select(*_BATCH_KEY, "members", "width", *named(example_ids="members.example_id"))
-            .withColumns(
-                {
-                    name: F.transform(f"members.{name}", lambda row: pad_tokens(row, width, fill))
-                    for name, fill in (("input_ids", pad_id), ("attention_mask", 0))
-                }
-            )
-            .drop("members", "width")
-        )
+        shard = f"int((global_step - {shard_starts.start}) div {shard_starts.step}) AS shard"
+        visits = visits.selectExpr("*", shard).repartitionById(len(shard_starts), "shard")
+        key.append("shard")
+    batches = _wrap_singles(visits) if batch_size == 1 else _stack(visits, key, pad_id)
     if shard_starts:
         batches = batches.sortWithinPartitions("global_step", "micro_batch")
     labels = F.transform("input_ids", lambda row: masked_labels(row, pad_id))
     return batches.withColumn("labels", labels)
 
 
+def _wrap_singles(visits: DataFrame) -> DataFrame:
+    """Micro-batches of one example need neither grouping nor padding."""
+    return visits.selectExpr(
+        *_BATCH_KEY,
+        "array(example_id) AS example_ids",
+        "array(input_ids) AS input_ids",
+        "array(attention_mask) AS attention_mask",
+    )
+
+
+def _stack(visits: DataFrame, key: list[str], pad_id: int) -> DataFrame:
+    def padded(name: str, fill: int) -> Column:
+        rows = F.transform(f"members.{name}", lambda row: pad_tokens(row, F.col("width"), fill))
+        return rows.alias(name)
+
+    members = "sort_array(collect_list(struct(pos, example_id, input_ids, attention_mask)))"
+    return (
+        visits.groupBy(*key)
+        .agg(*named(members=members))
+        .selectExpr("*", "array_max(transform(members, m -> size(m.input_ids))) AS width")
+        .select(
+            *_BATCH_KEY,
+            *named(example_ids="members.example_id"),
+            padded("input_ids", pad_id),
+            padded("attention_mask", 0),
+        )
+    )
+
+
 def feed_manifest(batches: DataFrame, save_steps: int = DEFAULTS.save_steps) -> DataFrame:
     """Per save interval, its steps, examples and real tokens, and its first and last example."""
-    steps = (
+    return (
         batches.withColumn("real_tokens", real_token_count(F.flatten("attention_mask")))
         .selectExpr(
-            f"{ceil_div('global_step', str(save_steps))} AS save_interval",
-            "global_step",
-            "real_tokens",
-            "size(example_ids) AS examples",
-            "struct(epoch, micro_batch, example_ids[0] AS id) AS opening",
-            "struct(epoch, micro_batch, element_at(example_ids, -1) AS id) AS closing",
+            "global_step", "real_tokens", "struct(epoch, micro_batch, example_ids) AS batch"
         )
-    )
-    return steps.groupBy("save_interval").agg(
-        *named(
-            first_step="min(global_step)",
-            last_step="max(global_step)",
-            examples="sum(examples)",
-            real_tokens="sum(real_tokens)",
-            first_example_id="min(opening).id",
-            last_example_id="max(closing).id",
+        .groupBy(*named(save_interval=ceil_div("global_step", str(save_steps))))
+        .agg(
+            *named(
+                first_step="min(global_step)",
+                last_step="max(global_step)",
+                examples="sum(size(batch.example_ids))",
+                real_tokens="sum(real_tokens)",
+                first_example_id="element_at(min(batch).example_ids, 1)",
+                last_example_id="element_at(max(batch).example_ids, -1)",
+            )
         )
     )

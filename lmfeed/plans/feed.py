@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ class Feed:
     steps_per_epoch: int
     max_steps: int
     steps: range  # the steps that ``batches`` hold
-    cache_hit: bool
+    cache_hit: bool = False
 
 
 def build_training_feed(
@@ -64,33 +64,65 @@ def build_training_feed(
     """
     if (run_id is None) != (listing is None):
         raise ValueError("run_id and listing must be given together")
-    resumed = 0 if listing is None else _start_up(listing, run_id, output_dir, settings)
-    done = max(after_step, resumed)
-
+    if listing is not None:
+        after_step = max(after_step, _start_up(listing, run_id, output_dir, settings))
     prepared = prepare_corpus(spark, source, vocabulary, cache_dir, settings.max_length)
-    examples, ids = prepared.examples, prepared.examples.select("example_id")
-    if prepared.entry is None:
-        ids = _stackable_ids(examples, output_dir)
-        examples = examples.join(ids, "example_id", "left_semi")
+    feed = export_feed(
+        prepared.examples,
+        vocabulary,
+        output_dir,
+        settings,
+        check_rows=prepared.entry is None,
+        after_step=after_step,
+        through_step=through_step,
+        tag=tag,
+    )
+    return replace(feed, cache_hit=prepared.cache_hit)
+
+
+def export_feed(
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    output_dir: str,
+    settings: RunSettings = DEFAULTS,
+    *,
+    check_rows: bool = False,
+    after_step: int = 0,
+    through_step: int | None = None,
+    tag: str | None = "final",
+) -> Feed:
+    """Schedule, stack and save any table of examples, such as a refreshed token cache.
 
+    Set ``check_rows`` for examples made elsewhere: those that cannot be stacked are then left
+    out, and listed in ``<output_dir>/left_out``.
+    """
+    ids = _stackable_ids(examples, output_dir) if check_rows else examples.select("example_id")
     plan = training_plan(ids, [settings]).first()
     last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
-    steps = range(done + 1, last + 1)
-    facts = {**asdict(settings), **plan.asDict(), "first_step": done + 1, "last_step": last}
+    steps = range(after_step + 1, last + 1)
+    facts = {**asdict(settings), **plan.asDict(), "first_step": steps.start, "last_step": last}
     log.info(
         "%(total_examples)d examples, %(steps_per_epoch)d steps per epoch, %(max_steps)d in all; "
         "saving steps %(first_step)d to %(last_step)d",
         facts,
     )
 
-    schedule = resume_feed(epoch_schedule(ids, settings), done).where(f"global_step <= {last}")
-    shard_starts = steps[:: _steps_per_shard(spark, len(steps), settings)]
+    remaining = resume_feed(epoch_schedule(ids, settings), after_step)
     batches = collate_batches(
-        prepared.examples, schedule, vocabulary.fill_id, settings.batch_size, shard_starts
+        examples,
+        remaining.where(f"global_step <= {last}"),
+        vocabulary.fill_id,
+        settings.batch_size,
+        shard_starts=steps[:: _steps_per_shard(examples.sparkSession, len(steps), settings)],
+    )
+    return Feed(
+        batches=save_with_vocabulary(batches, vocabulary, output_dir, tag, facts),
+        examples=examples.join(ids, "example_id", "left_semi") if check_rows else examples,
+        total_examples=plan.total_examples,
+        steps_per_epoch=plan.steps_per_epoch,
+        max_steps=plan.max_steps,
+        steps=steps,
     )
-    saved = save_with_vocabulary(batches, vocabulary, output_dir, tag, facts)
-    sizes = plan.total_examples, plan.steps_per_epoch, plan.max_steps
-    return Feed(saved, examples, *sizes, steps, prepared.cache_hit)
 
 
 def export_feed_at_stop(

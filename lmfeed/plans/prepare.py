@@ -55,9 +55,14 @@ class CorpusSource:
     schema: str | None = None  # spares JSON Lines and CSV a pass to infer it
     allow_empty: bool = False
 
+    @property
+    def is_one_split(self) -> bool:
+        """Whether ``split`` is a plain name."""
+        return bool(self.split) and parse_split_setting(self.split) == [SplitSlice(self.split)]
+
     def load(self, spark: SparkSession) -> DataFrame:
         """The rows, with all their columns."""
-        if self.split is None or parse_split_setting(self.split) == [SplitSlice(self.split)]:
+        if self.split is None or self.is_one_split:
             return self._load_split(spark, self.split)
         splits = [self._load_split(spark, n).withColumn("split", F.lit(n)) for n in self._splits()]
         selected = select_splits(reduce(DataFrame.unionByName, splits), self.split, self.id_col)
@@ -163,7 +168,7 @@ def refresh_token_cache(
     Only changed files are encoded and written. Changes may come in any order, over any number of
     calls, and again. ``change_id`` tells which change an example comes from, if any.
     """
-    if source.split is None or parse_split_setting(source.split) != [SplitSlice(source.split)]:
+    if not source.is_one_split:
         raise ValueError(f"changes apply to one whole split, not to {source.split!r}")
     entry = prepare_corpus(spark, source, vocabulary, cache_dir, max_length).entry
     if entry is None:

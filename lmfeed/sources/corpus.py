@@ -99,7 +99,8 @@ def load_corpus(
 
 def _in_written_order(rows: DataFrame, location: str) -> DataFrame:
     """Spark sorts inferred JSON columns by name, which would change which text comes first."""
-    names = spark.read.text(location).select(F.json_object_keys("value")).dropna().first()
+    lines = rows.sparkSession.read.text(location)
+    names = lines.select(F.json_object_keys("value")).dropna().first()
     written = [name for name in (names[0] if names else []) if name in rows.columns]
     return rows.select(*map(quoted, dict.fromkeys(written + rows.columns)))
 

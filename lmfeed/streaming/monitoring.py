@@ -23,6 +23,7 @@ from lmfeed.streaming.jobs import StreamJob, cached, start
 
 # A longer logging interval is kept in several parts, which bounds the size of a state row.
 STEPS_PER_PART = 1024
+_PART_KEY = ["run_id", "interval_end", "part"]
 
 
 def stream_resource_alerts(
@@ -72,44 +73,44 @@ def stream_interval_loss(
 
     The state holds each interval's events, so a delivery touches only its own intervals.
     """
-    key = ["run_id", "interval_end", "part"]
+    parts = _interval_parts(with_interval(step_log, runs, LAUNCH_BLOCK, defaults))
+    table = KeyedTable(step_log.sparkSession, output_dir, "intervals", key=_PART_KEY)
+    writer = parts.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    query = start(writer, output_dir, interval)
+    return StreamJob(query, lambda: _complete_intervals(table.read(if_absent=parts.schema)))
+
+
+def _interval_parts(steps: DataFrame) -> DataFrame:
+    """The highest step, and the count and sum of the finite losses, in each part of an interval."""
+    # Events are sorted by step and attempt, so the last one of each step is the one that counts.
     counting = "filter(events, (e, i) -> NOT e.global_step <=> get(events, i + 1).global_step)"
-    parts = (
-        with_interval(step_log, runs, LAUNCH_BLOCK, defaults)
-        .selectExpr("*", f"(interval_end - global_step) div {STEPS_PER_PART} AS part")
-        .groupBy(*key)
+    return (
+        steps.selectExpr("*", f"(interval_end - global_step) div {STEPS_PER_PART} AS part")
+        .groupBy(*_PART_KEY)
         .agg(*named(events="sort_array(collect_set(struct(global_step, attempt, loss)))"))
+        .selectExpr("*", f"filter({counting}.loss, loss -> {finite('loss')}) AS losses")
         .selectExpr(
-            *key,
+            *_PART_KEY,
             "element_at(events, -1).global_step AS highest_step",
-            f"filter({counting}.loss, loss -> {finite('loss')}) AS losses",
-        )
-        .selectExpr(
-            *key,
-            "highest_step",
             "size(losses) AS finite_losses",
             "aggregate(losses, 0D, (total, loss) -> total + loss) AS loss_sum",
         )
     )
-    table = KeyedTable(step_log.sparkSession, output_dir, "intervals", key=key)
-
-    def read() -> DataFrame:
-        return (
-            table.read(if_absent=parts.schema)
-            .groupBy("run_id", "interval_end")
-            .agg(
-                *named(
-                    global_step="max(highest_step)",
-                    finite_losses="sum(finite_losses)",
-                    mean_loss="try_divide(sum(loss_sum), sum(finite_losses))",
-                )
+
+
+def _complete_intervals(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy("run_id", "interval_end")
+        .agg(
+            *named(
+                global_step="max(highest_step)",
+                finite_losses="sum(finite_losses)",
+                mean_loss="try_divide(sum(loss_sum), sum(finite_losses))",
             )
-            .where("global_step = interval_end")
-            .drop("interval_end")
         )
-
-    writer = parts.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    return StreamJob(start(writer, output_dir, interval), read)
+        .where("global_step = interval_end")
+        .drop("interval_end")
+    )
 
 
 def stream_activity_periods(

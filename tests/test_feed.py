@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +11,8 @@ import pytest
 from lmfeed.operators.batches import collate_batches
 from lmfeed.operators.examples import measure_examples
 from lmfeed.operators.schedule import epoch_schedule, step_summary, training_plan
-from lmfeed.plans.feed import build_training_feed, export_feed_at_stop
-from lmfeed.plans.prepare import CorpusSource
+from lmfeed.plans.feed import build_training_feed, export_feed, export_feed_at_stop
+from lmfeed.plans.prepare import CorpusSource, refresh_token_cache
 from lmfeed.settings import COUNT_SETTINGS, RunSettings
 from lmfeed.sources.exports import tagged_table
 from lmfeed.sources.store import Table
@@ -160,6 +161,18 @@ def test_a_restart_delivers_exactly_what_remains(job, spark, names, done, expire
     assert [row.path for row in listed.collect()] == expired
 
 
+def test_a_refreshed_cache_feeds_the_changed_corpus(job):
+    spark, source, vocabulary, cache_dir, output_dir = job
+    at = datetime(2025, 1, 1)
+    changes = [(1, 0, at, True, "train", None), (2, 99, at, False, "train", "new file")]
+    examples = refresh_token_cache(
+        spark, source, frame(spark, "code_changes", changes), vocabulary, cache_dir, 8
+    )
+    changed = {id: text for id, text in TEXTS.items() if id != 0} | {99: "new file"}
+    feed = export_feed(examples, vocabulary, output_dir, SMALL_RUN)
+    assert_rows(feed.batches, plain_feed(changed, SMALL_RUN))
+
+
 def test_each_tag_has_its_own_folder(job, spark):
     def saved_steps(tag):
         return {row.global_step for row in tagged_table(spark, job[-1], tag).read().collect()}
