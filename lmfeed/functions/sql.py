@@ -33,10 +33,9 @@ def ceil_div(dividend: str, divisor: str) -> str:
     return f"(({dividend}) div ({divisor}) + if(({dividend}) % ({divisor}) > 0, 1, 0))"
 
 
-def micros(timestamp: str) -> str:
-    """A ``timestamp_ntz`` as microseconds since 1970, whatever the session's time zone."""
-    seconds = f"cast({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6))"
-    return f"cast({seconds} * 1000000 AS bigint)"
+def micros(timestamp: str, since: str = "TIMESTAMP_NTZ '1970-01-01 00:00:00'") -> str:
+    """The microseconds between two ``timestamp_ntz`` values, whatever the session's time zone."""
+    return f"bigint(cast({timestamp} - {since} AS decimal(18, 6)) * 1000000)"
 
 
 def has_null(numbers: str) -> str:

@@ -19,10 +19,9 @@ def activity_slots(step_log: DataFrame, gap: timedelta = PERIOD_GAP) -> DataFram
     No pause inside a slot can exceed the gap, so each slot lies within one period. However many
     events a run logs, the calendar bounds its slots: 48 a day at the default gap.
     """
+    slot = f"floor({micros('logged_at')} / {gap / _MICROSECOND}D)"
     return (
-        step_log.groupBy(
-            "run_id", *named(slot=f"floor({micros('logged_at')} / {gap / _MICROSECOND}D)")
-        )
+        step_log.groupBy("run_id", *named(slot=slot))
         .agg(
             *named(
                 first_at="min(logged_at)",
@@ -42,7 +41,7 @@ def period_changes(periods: DataFrame, slots: DataFrame, gap: timedelta = PERIOD
     period that such a period has swallowed or now starts before.
     """
     in_time = "PARTITION BY run_id ORDER BY first_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    pause = f"{micros('first_at')} - {micros('reached')}"
+    pause = micros("first_at", since="reached")
     opening = f"if({pause} <= {gap // _MICROSECOND}, NULL, first_at)"
     merged = (
         periods.selectExpr("*", "false AS is_new")

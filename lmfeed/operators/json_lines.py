@@ -32,11 +32,11 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
 
     ``code`` and ``content`` must each be a string, null or absent. The text member is chosen
     once for all lines: ``code`` if any accepted line has it, else ``content``. Ids follow shard
-    name and line number. Each line is parsed once and shuffled once.
+    name and line number. Each distinct line is parsed once.
     """
     block = ["shard", "block"]
     parsed = materialize(
-        spread(lines, "shard", "line_no")
+        spread(lines.select("shard", "line_no", "raw_line").distinct(), "shard", "line_no")
         .where(r"btrim(raw_line, ' \t') != ''")
         .withColumn("member", text_member(lines.sparkSession, "raw_line", TEXT_COLUMNS))
         .selectExpr(
@@ -47,8 +47,6 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
             "member.choice",
             "if(member.accepted, member.text, raw_line) AS text",
         )
-        .repartition(*block)
-        .dropDuplicates([*block, "line_no"])
         .selectExpr(
             "*", "count_if(accepted) OVER (PARTITION BY shard, block ORDER BY line_no) AS place"
         )
@@ -77,7 +75,7 @@ def shard_schemas(lines: DataFrame) -> DataFrame:
     that would be encoded. It is ``usable`` with such a member or with all training columns.
     """
     members = (
-        spread(lines, "shard", "line_no")
+        spread(lines)
         .select("shard", "line_no", object_members(lines.sparkSession, "raw_line").alias("m"))
         .distinct()
         .selectExpr("shard", "line_no", "m IS NOT NULL AS is_object", "posexplode_outer(m)")

@@ -42,7 +42,7 @@ def lost_work(launches: DataFrame, step_log: DataFrame) -> DataFrame:
             *named(
                 logged="count(*)",
                 lost="count(lost_at)",
-                lost_micros=f"{micros('max(lost_at)')} - {micros('min(lost_at)')}",
+                lost_micros=micros("max(lost_at)", since="min(lost_at)"),
             )
         )
     )

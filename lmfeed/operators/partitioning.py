@@ -32,10 +32,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
-    """Hash rows across all cores ahead of costly per-row work, if the scan alone would not.
+    """Deal rows to all cores ahead of costly per-row work, if the scan alone would not.
 
-    An input with a full split for every core is returned as it is, so a large corpus is never
-    shuffled for this.
+    ``by`` is a unique key to hash, if there is one. An input with a full split for every core is
+    returned as it is, so a large corpus is never shuffled for this.
     """
     spark = df.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df)

@@ -81,12 +81,12 @@ def run_time_left(
     step_log: DataFrame, runs: DataFrame, defaults: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Every logging run's remaining seconds, at the pace of its latest launch."""
-    began, ended = (micros(f"{end}_by(logged_at, global_step)") for end in ("min", "max"))
+    elapsed = micros("max_by(logged_at, global_step)", since="min_by(logged_at, global_step)")
     launches = step_log.groupBy(*LAUNCH).agg(
         *named(
             last_step="max(global_step)",
             steps="max(global_step) - min(global_step)",
-            seconds=f"({ended} - {began}) / 1e6",
+            seconds=f"{elapsed} / 1e6",
         )
     )
     latest = latest_per_key(launches, ["run_id"], ["attempt"])

@@ -46,21 +46,15 @@ def stop_step(step_log: DataFrame, run_id: str) -> int:
 def step_times(step_log: DataFrame) -> DataFrame:
     """``step_micros``, the time since the step before, for steps where that is known and positive.
 
-    Each block of a launch's steps is sorted on its own. A block's last event is also lent to the
-    next block, whose first step needs it. A repeat follows its own step, so it gets no time.
+    An event ends its own step and begins the next, so one aggregation pairs them up without a
+    sort. Neighbours and repeats mostly meet before the shuffle.
     """
-    own, following = step_block(), step_block("(global_step + 1)")
-    before = "OVER (PARTITION BY run_id, attempt, block ORDER BY global_step)"
+    ended, began = (f"max(logged_at) FILTER (WHERE ahead = {n})" for n in (0, 1))
     return (
-        step_log.selectExpr(*EVENT, f"{micros('logged_at')} AS at")
-        .selectExpr("*", f"explode(sequence({own}, {following})) AS block")
-        .selectExpr(
-            *EVENT,
-            f"at - lag(at) {before} AS step_micros",
-            f"global_step - lag(global_step) {before} AS distance",
-        )
-        .where("distance = 1 AND step_micros > 0")
-        .drop("distance")
+        step_log.selectExpr(*EVENT, "logged_at", "explode(array(0, 1)) AS ahead")
+        .groupBy(*LAUNCH, *named(global_step="global_step + ahead"))
+        .agg(*named(step_micros=micros(ended, since=began)))
+        .where("step_micros > 0")
     )
 
 
