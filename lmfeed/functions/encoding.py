@@ -64,17 +64,20 @@ def _broadcast(spark: SparkSession, vocabulary: Vocabulary) -> tuple[str, Broadc
 
 
 def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None) -> pa.Array:
+    """Encode each distinct text of a batch once; corpora of source code are full of copies."""
+    distinct = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
     counts, kept = [], [np.empty(0, np.int32)]
-    for raw in texts.cast(pa.large_binary()):
+    for raw in distinct.dictionary:
         # Spark strings may hold invalid UTF-8, which must not fail the task.
-        ids = encoder((raw.as_py() or b"").decode(errors="replace"))
+        ids = encoder(raw.as_py().decode(errors="replace"))
         counts.append(len(ids))
         kept.append(np.array(ids[:keep], np.int32))
     offsets = pa.array(np.cumsum([len(ids) for ids in kept]), pa.int32())
-    return pa.StructArray.from_arrays(
+    encoded = pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(offsets, np.concatenate(kept)), pa.array(counts, pa.int32())],
         ["token_ids", "token_count"],
     )
+    return encoded.take(distinct.indices)
 
 
 def load_encoder(content: bytes) -> Encoder:

@@ -83,11 +83,8 @@ def load_corpus(
     if format == "table":
         location, rows = source, spark.table(source)
     else:
-        data_source, options = _data_source(format)
         location = split_location(spark, source, split)
-        rows = spark.read.load(location, data_source, schema, mode="FAILFAST", **options)
-        if format == "jsonl" and schema is None:
-            rows = _in_written_order(rows, location)
+        rows = _read_files(spark, location, format, schema)
     if split is None or location != source:
         return rows
     in_split = F.col("split") == split if "split" in rows.columns else F.lit(split == "train")
@@ -97,6 +94,18 @@ def load_corpus(
     return chosen
 
 
+def _read_files(
+    spark: SparkSession, location: str, format: str, schema: StructType | str | None
+) -> DataFrame:
+    data_source, options = _data_source(format)
+    if format == "csv":
+        # Left to detect the record end itself, Spark also rewrites line ends inside the texts.
+        header = spark.read.text(location, lineSep="\n").first()
+        options = options | {"lineSep": "\r\n" if header and header.value.endswith("\r") else "\n"}
+    rows = spark.read.load(location, data_source, schema, mode="FAILFAST", **options)
+    return _in_written_order(rows, location) if format == "jsonl" and schema is None else rows
+
+
 def _in_written_order(rows: DataFrame, location: str) -> DataFrame:
     """Spark sorts inferred JSON columns by name, which would change which text comes first."""
     lines = rows.sparkSession.read.text(location)

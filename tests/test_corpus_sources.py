@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import csv
 import gzip
 import itertools
 import json
@@ -33,6 +34,17 @@ def test_text_survives_every_format(spark, folder, format):
         load_corpus(spark, f"{folder}/corpus", "validation", format, COLUMNS)
 
 
+@pytest.mark.parametrize("record_end", ["\r\n", "\n"])
+def test_csv_from_another_writer_keeps_its_text(spark, tmp_path, record_end):
+    texts = ["plain", "a\r\nb", "a\nb\rc", " padded ", 'a "quote"', "ends\r"]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=record_end).writerows(
+            [("id", "content"), *enumerate(texts)]
+        )
+    loaded = load_corpus(spark, str(tmp_path), format="csv")
+    assert_rows(loaded.selectExpr("int(id)", "content"), enumerate(texts))
+
+
 def test_a_split_may_be_a_column_a_plain_folder_or_the_whole_corpus(spark, folder):
     rows = frame(spark, WITH_SPLIT, [(1, "a", "train"), (2, "b", "test")])
     rows.write.parquet(f"{folder}/column")

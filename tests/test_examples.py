@@ -5,6 +5,7 @@ import pytest
 import sentencepiece
 from pyspark.errors import PythonException
 
+from lmfeed.operators.corpus_reports import example_totals
 from lmfeed.operators.examples import (
     ensure_tokenized,
     mask_labels,
@@ -75,6 +76,12 @@ def test_examples_are_cut_and_padded_to_length(texts, vocabulary):
     assert_rows(ensure_tokenized(texts, vocabulary, 8), expected)
 
 
+def test_totals_count_real_tokens_and_add_up_all_ids(texts, vocabulary):
+    ids = [id for _, kept, _ in CASES for id in kept]
+    totals = example_totals(ensure_tokenized(texts, vocabulary, 8))
+    assert_rows(totals, [(10, len(ids), sum(ids) + END * (80 - len(ids)))])
+
+
 def test_a_real_end_token_is_attended_to_but_is_no_label(texts, vocabulary):
     row = mask_labels(ensure_tokenized(texts, vocabulary, 5), END).where("example_id = 7").first()
     assert row.attention_mask == [1, 1, 1, 0, 0]
