@@ -69,11 +69,14 @@ def epoch_order(
 
     whole_epoch = "OVER (PARTITION BY epoch)"
     up_to_bucket = "OVER (PARTITION BY epoch ORDER BY _bucket)"
-    up_to_visit = """OVER (
-        PARTITION BY epoch, _bucket ORDER BY _hash, example_id ROWS UNBOUNDED PRECEDING)"""
+    in_bucket = "PARTITION BY epoch, _bucket ORDER BY _hash, example_id"
+    up_to_visit = f"OVER ({in_bucket} ROWS UNBOUNDED PRECEDING)"
+    # Equal ids end up side by side, so checking for them costs no pass of its own.
+    bad_id = f"example_id IS NULL OR example_id = lag(example_id) OVER ({in_bucket})"
+    refuse = "raise_error('example ids must be unique and not null')"
     totals = {"_pos": "count(*)"}
     before = {"_pos": f"sum(_pos) {up_to_bucket} - _pos"}
-    placed = {"pos": f"_pos + row_number() {up_to_visit} - 1"}
+    placed = {"pos": f"if({bad_id}, {refuse}, _pos + row_number() {up_to_visit} - 1)"}
     for name, column in sums.items():
         total = f"_{name}"
         totals[total] = f"sum({column})"

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lmfeed.functions.sql import array_of, named, quoted
 from lmfeed.operators.partitioning import task_count
@@ -57,6 +58,8 @@ def select_splits(corpus: DataFrame, setting: str, id_col: str = "example_id") -
     which ranges a slice touches, so only those are read in full, each sorted by its own task.
     """
     terms, row_id = parse_split_setting(setting), quoted(id_col)
+    if not isinstance(corpus.schema[id_col].dataType, NumericType):
+        raise ValueError(f"a split setting needs numeric ids, which {id_col!r} does not hold")
     ranged = _with_id_ranges(corpus.where(F.col("split").isin([t.split for t in terms])), row_id)
     census = (
         ranged.groupBy("split", "_range")

@@ -65,7 +65,8 @@ class CorpusSource:
         if self.split is None or self.is_one_split:
             return self._load_split(spark, self.split)
         splits = [self._load_split(spark, n).withColumn("split", F.lit(n)) for n in self._splits()]
-        selected = select_splits(reduce(DataFrame.unionByName, splits), self.split, self.id_col)
+        corpus = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), splits)
+        selected = select_splits(corpus.drop("position"), self.split, self.id_col)
         return selected.drop(self.id_col).withColumnRenamed("position", self.id_col)
 
     def identity(self, spark: SparkSession) -> dict:

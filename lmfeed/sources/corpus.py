@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,9 +31,10 @@ FILE_FORMATS = {
     "text": ("text", {}),
 }
 
-# A split's folder is neither hidden nor a partition by some other column.
-_SPLIT_FOLDER = re.compile(r"(split=)?[^._=][^=]*")
-_MAX_SPLIT_FOLDERS = 20
+# Names that show a folder's entries to be splits, rather than languages or other groupings.
+USUAL_SPLITS = ("train", "validation", "valid", "val", "dev", "test", "eval")
+# What follows the split's name in a file such as train.jsonl or train-00000-of-00008.parquet.
+_AFTER_SPLIT = "._-"
 
 
 def _data_source(format: str) -> tuple[str, dict]:
@@ -45,21 +44,24 @@ def _data_source(format: str) -> tuple[str, dict]:
 
 
 def split_location(spark: SparkSession, source: str, split: str | None) -> str:
-    """The folder ``<split>`` or ``split=<split>``, or ``source`` if it has no split folders."""
-    if split is None:
-        return source
-    for name in (split, f"split={split}"):
-        if files.is_folder(spark, files.join(source, name)):
-            return files.join(source, name)
-    # The first few entries tell split folders from a folder of data files, however many it has.
-    entries = files.names(spark, source)[:_MAX_SPLIT_FOLDERS]
-    known = [
-        name
-        for name in filter(_SPLIT_FOLDER.fullmatch, entries)
-        if files.is_folder(spark, files.join(source, name))
-    ]
-    if known:
-        raise UnknownSplitError(f"no split {split!r} in {source}; it has {known}")
+    """Where a split's files lie, or ``source`` itself if its entries are not divided by split.
+
+    That is the folder ``<split>`` or ``split=<split>``, or a pattern for files named after it.
+    """
+    entries = files.names(spark, source) if split else []
+
+    def find(name: str) -> str | None:
+        for folder in (name, f"split={name}"):
+            if folder in entries:
+                return folder
+        prefixes = tuple(name + separator for separator in _AFTER_SPLIT)
+        named_files = any(entry.startswith(prefixes) for entry in entries)
+        return f"{name}[{_AFTER_SPLIT}]*" if named_files else None
+
+    if entries and (found := find(split)):
+        return files.join(source, found)
+    if any(map(find, USUAL_SPLITS)) or any(entry.startswith("split=") for entry in entries):
+        raise UnknownSplitError(f"no split {split!r} in {source}")
     return source
 
 
@@ -73,9 +75,10 @@ def load_corpus(
 ) -> DataFrame:
     """Read one split of ``source`` with all its columns, or the whole corpus for ``None``.
 
-    A split is a sub-folder, and then no other folder is touched, or a value of the column
-    ``split``. A corpus with neither is all ``train``. ``format`` is one of ``FILE_FORMATS``, or
-    ``table`` if ``source`` names a catalog table. A record that cannot be parsed fails the job.
+    A split is a sub-folder or the files named after it, and then no other file is touched, or a
+    value of the column ``split``. A corpus with none of these is all ``train``. ``format`` is one
+    of ``FILE_FORMATS``, or ``table`` if ``source`` names a catalog table. A record that cannot be
+    parsed fails the job.
 
     A split that the corpus lacks raises ``UnknownSplitError``; with ``allow_empty``, a value that
     the ``split`` column lacks just gives no rows.
@@ -98,17 +101,23 @@ def _read_files(
     spark: SparkSession, location: str, format: str, schema: StructType | str | None
 ) -> DataFrame:
     data_source, options = _data_source(format)
+    # Spark finds either the files in plain sub-folders or partition columns, but not both.
+    nested = not any("=" in name for name in files.names(spark, location))
+    options = options | {"mode": "FAILFAST", "recursiveFileLookup": nested}
+
+    def lines() -> DataFrame:
+        return spark.read.text(location, lineSep="\n", recursiveFileLookup=nested)
+
     if format == "csv":
         # Left to detect the record end itself, Spark also rewrites line ends inside the texts.
-        header = spark.read.text(location, lineSep="\n").first()
-        options = options | {"lineSep": "\r\n" if header and header.value.endswith("\r") else "\n"}
-    rows = spark.read.load(location, data_source, schema, mode="FAILFAST", **options)
-    return _in_written_order(rows, location) if format == "jsonl" and schema is None else rows
+        header = lines().first()
+        options["lineSep"] = "\r\n" if header and header.value.endswith("\r") else "\n"
+    rows = spark.read.load(location, data_source, schema, **options)
+    return _in_written_order(rows, lines()) if format == "jsonl" and schema is None else rows
 
 
-def _in_written_order(rows: DataFrame, location: str) -> DataFrame:
+def _in_written_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Spark sorts inferred JSON columns by name, which would change which text comes first."""
-    lines = rows.sparkSession.read.text(location)
     names = lines.select(F.json_object_keys("value")).dropna().first()
     written = [name for name in (names[0] if names else []) if name in rows.columns]
     return rows.select(*map(quoted, dict.fromkeys(written + rows.columns)))

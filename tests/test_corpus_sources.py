@@ -11,6 +11,7 @@ import pytest
 from lmfeed.operators import ordering
 from lmfeed.operators.json_lines import parse_json_lines, shard_schemas
 from lmfeed.operators.splits import UnknownSplitError, select_splits
+from lmfeed.plans.prepare import CorpusSource
 from lmfeed.sources.corpus import load_corpus, write_corpus
 from lmfeed.sources.file_order import number_in_file_order, read_lines
 from tests.awkward_tables import TEXTS
@@ -63,6 +64,27 @@ def test_a_split_may_be_a_column_a_plain_folder_or_the_whole_corpus(spark, folde
         load_corpus(spark, f"{folder}/whole", format="xml")
 
 
+@pytest.mark.parametrize(
+    ("train", "others"),
+    [
+        (["train-00000-of-00001.jsonl", "train_2.jsonl"], ["test.jsonl", "trainer.jsonl"]),
+        (["train/go/data.jsonl", "train/rust/data.jsonl"], ["test/go/data.jsonl"]),
+        (["data/go/data.jsonl", "data/rust/data.jsonl"], []),
+    ],
+)
+def test_published_layouts_give_only_the_train_files(spark, tmp_path, train, others):
+    for name in train + others:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(json.dumps({"content": name}))
+    source = CorpusSource(str(tmp_path), format="jsonl")
+    assert_rows(source.load(spark), enumerate(train))
+    identity = source.identity(spark)
+    (tmp_path / train[0]).write_text("{}")
+    assert source.identity(spark) != identity
+    with pytest.raises(UnknownSplitError):
+        load_corpus(spark, str(tmp_path), "validation", "jsonl")
+
+
 @pytest.mark.parametrize("broadcast_blocks", [1000, 0])
 def test_line_order_does_not_depend_on_how_files_are_cut(
     spark, tmp_path, configure, as_if_large, monkeypatch, broadcast_blocks

@@ -95,6 +95,12 @@ def test_the_order_is_the_same_on_any_cluster(spark, configure, partitions):
     assert "SinglePartition" not in physical_plan(schedule)
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
+def test_repeated_or_missing_ids_are_refused(spark, ids):
+    with pytest.raises(Exception, match="unique and not null"):
+        epoch_schedule(frame(spark, "example_id bigint", zip(ids))).collect()
+
+
 def test_step_summary(spark, vocabulary):
     measured = measure_examples(frame(spark, CORPUS, TEXTS.items()), "content", vocabulary, 8)
     assert_rows(
