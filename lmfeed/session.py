@@ -81,5 +81,8 @@ def ship_package(spark: SparkSession) -> None:
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = files.qualified(spark, new_folder(spark, package.name) + ".zip")
     files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
+    # Spark escapes a local path itself, and expects any other as a URI.
+    context.addPyFile(
+        path.removeprefix("file:") if path.startswith("file:") else files.as_uri(path)
+    )
     _contexts_with_package.add(context)

@@ -51,7 +51,7 @@ def read_lines(
     pieces = pieces.selectExpr("*", f"{lines_before} AS _lines_before")
     text = "value"
     if keep_byte_order_mark:
-        pieces = pieces.withColumn("_marked", _starts_with_mark(spark))
+        pieces = _with_marks(pieces, location)
         text = r"if(_marked AND _row = _first_row, '\uFEFF' || value, value)"
     line_no = "_lines_before + _row - _first_row + 1"
     return rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE).select(
@@ -86,15 +86,22 @@ def _shard_name(root: str) -> Column:
     return F.when(partition != "", _unescaped(partition)).otherwise(relative)
 
 
-def _starts_with_mark(spark: SparkSession) -> Column:
-    """Whether a piece opens a file with a byte-order mark, which Spark's line reader drops."""
+def _with_marks(pieces: DataFrame, location: str) -> DataFrame:
+    """Add ``_marked``: the piece opens a file with a byte-order mark, which Spark has dropped."""
+    spark, opening = pieces.sparkSession, F.col("_offset") == 0
+    if not files.tasks_can_open(files.qualified(spark, location)):
+        # Only the JVM knows this file system, and it has no way to read less than whole files.
+        whole = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        heads = whole.selectExpr("_metadata.file_path AS _file", "substr(content, 1, 3) AS _head")
+        marked = opening & (F.col("_head") == F.lit(codecs.BOM_UTF8))
+        return pieces.join(heads, "_file", "left").withColumn("_marked", marked).drop("_head")
     ship_package(spark)
 
     @F.arrow_udf("boolean")
     def probe(paths: pa.Array) -> pa.Array:
         return pa.array([bool(path) and _has_mark(path) for path in paths.to_pylist()], pa.bool_())
 
-    return probe(F.when(F.col("_offset") == 0, _unescaped(F.col("_file"))))
+    return pieces.withColumn("_marked", probe(F.when(opening, _unescaped(F.col("_file")))))
 
 
 def _has_mark(path: str) -> bool:

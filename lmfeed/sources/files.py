@@ -33,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(path: str) -> str:
+    """A qualified path with its special characters escaped."""
+    return quote(path, safe=":/@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -89,5 +94,14 @@ def signature(spark: SparkSession, path: str) -> str:
 
 def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a qualified path. Python tasks have no JVM to ask."""
-    uri = re.sub(r"^s3[an]:", "s3:", path)
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    return pyarrow.fs.FileSystem.from_uri(as_uri(re.sub(r"^s3[an]:", "s3:", path)))
+
+
+def tasks_can_open(path: str) -> bool:
+    """Whether Arrow, and so a Python task, can reach the file system of a qualified path."""
+    try:
+        system, location = locate_in_task(path)
+        system.get_file_info(location)
+    except (OSError, pyarrow.ArrowException):
+        return False
+    return True

@@ -24,10 +24,10 @@ def _entries(folder: str, recursive: bool = False) -> list[FileInfo]:
 def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -> DataFrame:
     """The ``output_listing`` table of ``root``, which holds one folder per run.
 
-    Tasks list the run folders in parallel. Empty folders are listed too, which a scan of files
-    would miss, and a missing ``root`` gives no rows. A folder's ``size_bytes`` takes a walk of
-    it, so it is null unless ``with_sizes`` is set. The result is a snapshot: it is materialized,
-    so that one job never sees two states of the storage.
+    Tasks list the run folders in parallel, so the file system must be one that Arrow supports.
+    Empty folders are listed too, which a scan of files would miss, and a missing ``root`` gives
+    no rows. A folder's ``size_bytes`` takes a walk of it, so it is null unless ``with_sizes`` is
+    set. The result is materialized, so that one job never sees two states of the storage.
     """
     ship_package(spark)
     root = files.qualified(spark, root)

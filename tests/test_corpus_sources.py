@@ -114,6 +114,14 @@ def test_line_order_does_not_depend_on_how_files_are_cut(
     assert_rows(read_lines(spark, str(tmp_path)), [(n, *line) for n, line in enumerate(lines)])
 
 
+def test_a_byte_order_mark_survives_on_a_file_system_that_only_the_jvm_knows(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\ufeffmarked\nsecond\n")
+    (tmp_path / "b.txt").write_text("plain\n")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./lines", tmp_path.as_uri())
+    lines = read_lines(spark, "viewfs://test/lines").select("example_id", "text")
+    assert_rows(lines, enumerate(["\ufeffmarked", "second", "plain"]))
+
+
 def test_json_columns_keep_the_order_they_were_written_in(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('\n{"text": "t", "author": "a"}\n{"extra": 1}\n')
     assert load_corpus(spark, str(tmp_path), format="jsonl").columns == ["text", "author", "extra"]
