@@ -161,10 +161,10 @@ def _training(spark: SparkSession, args: Namespace) -> tuple:
     return _from(CorpusSource, args), _vocabulary(spark, args), *folders, _from(RunSettings, args)
 
 
-def _number_options(settings: type) -> ArgumentParser:
+def _number_options(settings: type, only: str | None = None) -> ArgumentParser:
     """One option per field of a dataclass of numbers."""
     options = ArgumentParser(add_help=False)
-    for field in fields(settings):
+    for field in (field for field in fields(settings) if only in (None, field.name)):
         kind = float if isinstance(field.default, float) else int
         words = field.name.split("_")
         options.add_argument(
@@ -193,7 +193,7 @@ def _parser() -> ArgumentParser:
     inbox.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     inbox.add_argument("--files-per-delivery", type=int, help="the most to take at once")
     inbox.add_argument("--interval", help="such as '1 minute'; if unset, catch up and end")
-    settings = _number_options(RunSettings)
+    settings, length = _number_options(RunSettings), _number_options(RunSettings, "max_length")
 
     parser = ArgumentParser(prog="lmfeed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -205,10 +205,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("prepare", _prepare, source, encoding, settings).add_argument(
+    command("prepare", _prepare, source, encoding, length).add_argument(
         "--changes", help="a Parquet table of code changes to merge"
     )
-    shards = command("prepare-shards", _prepare_shards, encoding, settings)
+    shards = command("prepare-shards", _prepare_shards, encoding, length)
     shards.add_argument("folder", help="holds <split>/<file>")
     batches = command("feed", _feed, source, encoding, output, settings)
     batches.add_argument("--tag", default="final", help="saves under manual-<tag>")
@@ -224,7 +224,7 @@ def _parser() -> ArgumentParser:
     command("follow-runs", _follow_runs, inbox, data, output, settings).add_argument(
         "stream", choices=[*RUN_STREAMS, "activity"]
     )
-    changes = command("follow-changes", _follow_changes, inbox, encoding, settings)
+    changes = command("follow-changes", _follow_changes, inbox, encoding, length)
     for one_split in (shards, changes):
         one_split.add_argument("--split", default="train", help="the split's name")
     query = command("query", _query, data)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from lmfeed.functions.sql import named
 from lmfeed.sources.exports import save_with_vocabulary
+from lmfeed.sources.store import Table
 from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ class BigramModel:
 def fit_bigram_model(targets: DataFrame, vocabulary: Vocabulary, output_dir: str) -> BigramModel:
     """Count ``next_token_targets`` into unsmoothed probabilities, saved under ``manual-final``.
 
+    The mean training loss is returned, and stored in ``<output_dir>/training_loss``.
+
     Pairs are counted before the shuffle. A token has at most one row per id of the vocabulary,
     so even the commonest one is a small group.
     """
@@ -33,6 +36,12 @@ def fit_bigram_model(targets: DataFrame, vocabulary: Vocabulary, output_dir: str
         .selectExpr("*", f"{share} AS probability")
     )
     saved = save_with_vocabulary(pairs, vocabulary, output_dir)
-    loss = saved.selectExpr("sum(pair_count * -ln(probability)) / sum(pair_count)").first()[0]
+    report = saved.agg(
+        *named(
+            targets="sum(pair_count)",
+            mean_loss="sum(pair_count * -ln(probability)) / sum(pair_count)",
+        )
+    )
+    loss = Table(saved.sparkSession, output_dir, "training_loss").replace(report).first().mean_loss
     log.info("mean training loss of the bigram model: %s", loss)
     return BigramModel(saved, loss)

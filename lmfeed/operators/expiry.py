@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import heapq
+from collections import namedtuple
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,12 +35,17 @@ def retention_after_each_save(
     saves = find_checkpoints(listing, f"{micros('modified_at')} AS saved_at").distinct()
     saves = with_settings(saves, runs, ["save_total_limit"], step_block("step"), defaults)
     saves = saves.selectExpr(
-        "run_id", f"{step_block('step')} AS block", "save_total_limit", "saved_at", "step", "path"
+        "run_id",
+        f"{step_block('step')} AS block",
+        "save_total_limit AS `limit`",
+        "saved_at",
+        "step",
+        "path",
     )
     block_place = "row_number() OVER (PARTITION BY run_id, block ORDER BY saved_at)"
     earliest = (
-        saves.selectExpr("run_id", "block", "save_total_limit", "saved_at", f"{block_place} AS n")
-        .where("n <= save_total_limit")
+        saves.selectExpr("run_id", "block", "`limit`", "saved_at", f"{block_place} AS n")
+        .where("n <= `limit`")
         .drop("n")
     )
     inherited = (
@@ -76,14 +82,14 @@ def _inherit_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """For each block, the earliest times of the blocks above it."""
 
     def walk() -> Iterator[tuple]:
-        for (run_id, limit), run in groupby(_rows(batches), itemgetter(0, 2)):
+        for (run_id, limit), run in groupby(_rows(batches), attrgetter("run_id", "limit")):
             above = _EarliestTimes(limit)
-            for block, saves in groupby(run, itemgetter(1)):
+            for block, saves in groupby(run, attrgetter("block")):
                 yield from ((run_id, block, limit, -time) for time in above.negated)
-                for *_, saved_at in saves:
-                    above.add(saved_at)
+                for save in saves:
+                    above.add(save.saved_at)
 
-    types = {"block": pa.int64(), "save_total_limit": pa.int32(), "saved_at": pa.int64()}
+    types = {"block": pa.int64(), "limit": pa.int32(), "saved_at": pa.int64()}
     return _batches(walk(), pa.schema({"run_id": pa.string(), **types}))
 
 
@@ -91,13 +97,15 @@ def _expire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk each block's inherited times, and then its checkpoints from the highest rank down."""
 
     def walk() -> Iterator[tuple]:
-        for (run_id, _, limit), block in groupby(_rows(batches), itemgetter(0, 1, 2)):
+        same_block = attrgetter("run_id", "block", "limit")
+        for (run_id, _, limit), saves in groupby(_rows(batches), same_block):
             above = _EarliestTimes(limit)
-            for *_, saved_at, step, path, is_inherited in block:
-                if not is_inherited:
+            for save in saves:
+                if not save.is_inherited:
                     full = above.full_since()
-                    yield path, run_id, step, None if full is None else max(full, saved_at)
-                above.add(saved_at)
+                    expired_at = None if full is None else max(full, save.saved_at)
+                    yield save.path, run_id, save.step, expired_at
+                above.add(save.saved_at)
 
     types = {"run_id": pa.string(), "step": pa.int64(), "expired_at": pa.timestamp("us")}
     return _batches(walk(), pa.schema({"path": pa.string(), **types}))
@@ -105,7 +113,8 @@ def _expire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        row = namedtuple("Save", batch.schema.names)
+        yield from map(row, *(column.to_pylist() for column in batch.columns))
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

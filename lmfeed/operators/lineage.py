@@ -8,6 +8,7 @@ from lmfeed.functions.sql import named
 from lmfeed.operators.partitioning import attach, hash_salt
 from lmfeed.session import materialize
 
+# What a stretch adds up over its runs, from the run itself to ``top``. ``next`` comes after it.
 _TOTALS = ("depth", "steps", "diverged")
 
 

@@ -73,14 +73,17 @@ def step_log_gaps(step_log: DataFrame, launches: DataFrame) -> DataFrame:
             )
         )
     )
-    logged = """if(
-        bit_count(bits) > high - low, array(low),
-        filter(sequence(low, high), step -> bit_get(bits, int(step & 63)) = 1))"""
     words = over_earlier_rows(
         words, "reached", "max", "high", keys=LAUNCH, order_by=["word"], block=step_block("word")
     )
+    # A set matters if it has fewer steps than lie between the step reached before it and its end.
+    follows_or_holds_gap = "reached IS NULL OR bit_count(bits) < high - reached"
+    # In an unbroken set, only the first step can follow a gap.
+    logged = """if(
+        bit_count(bits) > high - low, array(low),
+        filter(sequence(low, high), step -> bit_get(bits, int(step & 63)) = 1))"""
     jumps = (
-        words.where("reached IS NULL OR bit_count(bits) < high - reached")
+        words.where(follows_or_holds_gap)
         .selectExpr(*LAUNCH, "reached", f"{logged} AS steps")
         .selectExpr("*", "posexplode(steps) AS (i, global_step)")
         .selectExpr(*EVENT, "coalesce(get(steps, i - 1), reached) AS previous")

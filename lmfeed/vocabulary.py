@@ -56,25 +56,14 @@ class Vocabulary:
     def from_file(
         cls, spark: SparkSession, path: str, end_token: str = "<|endoftext|>", **options
     ) -> Vocabulary:
-        """Read the size, end token and pad token from a file; ``options`` set or override fields.
+        """Take the size, special tokens and padding from a file; ``options`` override fields.
 
         A SentencePiece model names its own end token. In a JSON file it is ``end_token``.
         """
         path = files.qualified(spark, path)
         content = _read_file(spark, path)
-        if is_json_vocabulary(content):
-            import tokenizers
-
-            tokenizer = tokenizers.Tokenizer.from_buffer(content)
-            size, end_id = tokenizer.get_vocab_size(), tokenizer.token_to_id(end_token)
-            pad_id = (tokenizer.padding or {}).get("pad_id")
-        else:
-            import sentencepiece
-
-            model = sentencepiece.SentencePieceProcessor(model_proto=content)
-            size = model.vocab_size()
-            end_id, pad_id = (id if id >= 0 else None for id in (model.eos_id(), model.pad_id()))
-        fields = {"size": size, "end_id": end_id, "pad_id": pad_id} | options
+        is_json = is_json_vocabulary(content)
+        fields = (_json_fields(content, end_token) if is_json else _piece_fields(content)) | options
         if fields["end_id"] is None:
             raise ValueError(f"{path} has no end token {end_token!r}")
         return cls(path, **fields)
@@ -113,3 +102,28 @@ def _read_file(spark: SparkSession, path: str) -> bytes:
     if files.size(spark, path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
     return files.read_bytes(spark, path)
+
+
+def _json_fields(content: bytes, end_token: str) -> dict:
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    padding = tokenizer.padding or {}
+    tokenizer.no_padding()
+    sample = tokenizer.encode("a")  # shows which tokens the file adds around a text
+    return {
+        "size": tokenizer.get_vocab_size(),
+        "end_id": tokenizer.token_to_id(end_token),
+        "pad_id": padding.get("pad_id"),
+        "start_id": sample.ids[0] if sample.special_tokens_mask[0] else None,
+        "append_end": bool(sample.special_tokens_mask[-1]),
+        "padding_side": padding.get("direction", "right"),
+    }
+
+
+def _piece_fields(content: bytes) -> dict:
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    end_id, pad_id = (id if id >= 0 else None for id in (model.eos_id(), model.pad_id()))
+    return {"size": model.vocab_size(), "end_id": end_id, "pad_id": pad_id}
