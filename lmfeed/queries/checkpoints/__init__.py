@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.operators import attribution, checkpoints, expiry, trainer_states
+from lmfeed.operators import alerts, attribution, checkpoints, expiry, restarts, trainer_states
 from lmfeed.plans import run_records
 from lmfeed.queries import MAIN_RUN, code_split
 from lmfeed.session import new_folder
@@ -78,3 +78,29 @@ def data_seen_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each repository the main run's latest checkpoint was trained on."""
     listing = read_table(spark, data_dir, "output_listing")
     return attribution.data_seen_by_repo(code_split(spark, data_dir), listing, MAIN_RUN)
+
+
+def checkpoint_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each checkpoint was saved: by interval, by alert, at the last step, or by no rule."""
+    listing, runs = _listing_and_runs(spark, data_dir)
+    raised = alerts.resource_alerts(read_table(spark, data_dir, "resource_samples"), runs)
+    return restarts.checkpoint_causes(listing, raised, runs)
+
+
+def audit_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each process went on from the latest checkpoint that existed when it started."""
+    launches, listing = read_tables(spark, data_dir, "run_launches", "output_listing")
+    return restarts.audit_resume_points(launches, listing)
+
+
+def interrupt_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each interrupted process saved its model at the step where it stopped."""
+    tables = read_tables(spark, data_dir, "run_launches", "step_log", "output_listing")
+    return restarts.interrupt_saves(*tables)
+
+
+def resume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the main run would skip or repeat by resuming after the corpus changed."""
+    corpus, edits = read_tables(spark, data_dir, "code_files", "code_changes")
+    done_step = checkpoints.resume_step(read_table(spark, data_dir, "output_listing"), MAIN_RUN)
+    return restarts.resume_drift(corpus, edits, done_step)
