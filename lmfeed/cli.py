@@ -15,7 +15,8 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.models.fine_tune import Optimizer, fine_tune_model
+from lmfeed.models.averaging import Optimizer
+from lmfeed.models.fine_tune import fine_tune_model
 from lmfeed.models.model_files import read_model
 from lmfeed.plans.feed import build_training_feed
 from lmfeed.plans.prepare import (

@@ -1,0 +1,145 @@
+"""One save interval of training as a Spark job: local steps, then averaging.
+
+The interval's steps are dealt to replicas, and the same shuffle hands each of them the slices of
+the last checkpoint. A second shuffle averages their weights and optimizer state, slice by slice
+(McMahan et al., 2017). Tasks keep nothing from one interval to the next, so a lost executor costs
+only its own share of one interval.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lmfeed.models.replica import SLICE_SCHEMA, Example, Replica, unpadded
+from lmfeed.models.transformer import TOKENS
+from lmfeed.operators.examples import TRAINING_COLUMNS
+from lmfeed.operators.ordering import step_block
+from lmfeed.session import ship_package
+from lmfeed.settings import require_positive
+
+# A checkpoint holds slices, and a row for each step since the checkpoint before it.
+_CHECKPOINT_SCHEMA = f"""
+    {SLICE_SCHEMA}, replica int, global_step bigint, logged_at timestamp_ntz, targets bigint,
+    loss double"""
+_ROWS_PER_BATCH = 128
+
+
+@dataclass(frozen=True)
+class Optimizer:
+    learning_rate: float = 5e-5  # at the first step; it falls in a line to zero
+    replicas: int = 8
+    negatives: int | None = None  # ids sampled for each step's softmax; None takes them all
+
+    def __post_init__(self) -> None:
+        require_positive(replicas=self.replicas)
+
+
+@dataclass(frozen=True)
+class Training:
+    """What every task must know of a run. Its size depends on the vocabulary alone."""
+
+    shapes: Mapping[str, tuple[int, ...]]
+    heads: int
+    optimizer: Optimizer
+    max_steps: int
+    seed: int
+    chances: np.ndarray | None  # each id's chance of being in a sampled softmax
+
+    def rate(self, step: int) -> float:
+        return self.optimizer.learning_rate * (1 - (step - 1) / self.max_steps)
+
+    def negatives(self, step: int) -> np.ndarray:
+        """The ids that a step's targets compete with. A retried task draws the same ones."""
+        ids = self.shapes[TOKENS][0]
+        if not self.optimizer.negatives:
+            return np.arange(ids)
+        return np.random.default_rng([abs(self.seed), step]).choice(ids, self.optimizer.negatives)
+
+
+def train_interval(start: DataFrame, batches: DataFrame, training: Training) -> DataFrame:
+    """The checkpoint that follows from training the slices in ``start`` on ``batches``."""
+    ship_package(batches.sparkSession)
+    replicas, schema = training.optimizer.replicas, StructType.fromDDL(_CHECKPOINT_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(_run_replica(chunks, training), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    copies = start.selectExpr(f"explode(sequence(0, {replicas - 1})) AS replica", "*")
+    visits = batches.selectExpr(
+        f"int(global_step % {replicas}) AS replica",
+        "global_step",
+        f"inline(arrays_zip(example_ids, {', '.join(TRAINING_COLUMNS)}))",
+    )
+    return (
+        copies.unionByName(visits, allowMissingColumns=True)
+        .repartitionById(replicas, "replica")
+        .sortWithinPartitions(F.asc_nulls_first("global_step"), "example_ids")
+        .mapInArrow(train, schema)
+        .groupBy("tensor", "start", F.expr(step_block()))
+        .applyInArrow(_average, schema)
+    )
+
+
+def checkpoint_slices(checkpoint: DataFrame) -> DataFrame:
+    """The weights and optimizer state in a checkpoint."""
+    return checkpoint.where("tensor IS NOT NULL").select("tensor", "start", "updates", "data")
+
+
+def checkpoint_steps(checkpoint: DataFrame) -> DataFrame:
+    """The steps that led to a checkpoint, each with its time, mean loss and targets."""
+    return checkpoint.where("tensor IS NULL").select("global_step", "logged_at", "loss", "targets")
+
+
+def _run_replica(chunks: Iterator[pa.RecordBatch], training: Training) -> Iterator[dict]:
+    """Take a task's steps, yielding a row for each and then the slices that they leave."""
+    replica, trained_on = Replica(training.shapes, training.heads), 0
+    origin = {"replica": TaskContext.get().partitionId()}
+
+    def visits() -> Iterator[tuple[int, Example]]:
+        # Slices sort first, so the replica is complete before its first example arrives.
+        for chunk in chunks:
+            replica.load(chunk.filter(chunk["tensor"].is_valid()).to_pylist())
+            examples = chunk.filter(chunk["tensor"].is_null())
+            yield from zip(examples["global_step"].to_pylist(), unpadded(examples))
+
+    for step, in_step in groupby(visits(), itemgetter(0)):
+        examples = [example for _, example in in_step]
+        targets, loss = replica.step(
+            examples, training.rate(step), training.negatives(step), training.chances
+        )
+        trained_on += targets
+        now = datetime.now(UTC).replace(tzinfo=None)
+        yield origin | {"global_step": step, "logged_at": now, "targets": targets, "loss": loss}
+    for row in replica.slices():
+        yield origin | row | {"targets": trained_on}
+
+
+def _average(group: pa.Table) -> pa.Table:
+    """Average the copies of a slice by the targets that each has trained on. Steps just pass."""
+    if group["tensor"].null_count:
+        return group
+    rows = group.sort_by("replica").to_pylist()
+    targets = [row["targets"] for row in rows]
+    values = [np.frombuffer(row["data"], np.float32) for row in rows]
+    mean = np.average(values, axis=0, weights=targets) if any(targets) else values[0]
+    averaged = {
+        "tensor": rows[0]["tensor"],
+        "start": rows[0]["start"],
+        "updates": max(row["updates"] for row in rows),
+        "data": mean.astype(np.float32).tobytes(),
+    }
+    return pa.Table.from_pylist([averaged], group.schema)

@@ -1,58 +1,49 @@
-"""Fine-tune a causal transformer across the cluster, by local steps and periodic averaging.
+"""Fine-tune a causal transformer across the cluster, with checkpoints and resume.
 
-The steps of each save interval are dealt to replicas. Every replica is a task that starts from
-the last checkpoint and takes its share of the steps. A shuffle then averages the replicas'
-weights, slice by slice, into the next checkpoint (McMahan et al., 2017). Tasks keep nothing from
-one interval to the next, so a lost executor costs only its own share of one interval.
+Between reading the base model and saving the final one, weights and optimizer state exist only as
+tables: each save interval is a job from one checkpoint to the next (see ``averaging``).
 """
 
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lmfeed.functions.sql import ceil_div, named
+from lmfeed.models.averaging import (
+    Optimizer,
+    Training,
+    checkpoint_slices,
+    checkpoint_steps,
+    train_interval,
+)
 from lmfeed.models.model_files import MAX_MODEL_BYTES, model_files, read_model
-from lmfeed.models.replica import Example, Replica, unpadded
+from lmfeed.models.replica import SLICE_SCHEMA, Example, Replica, unpadded
 from lmfeed.models.transformer import POSITIONS, TOKENS, Transformer
-from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels, next_token_targets
+from lmfeed.operators.examples import mask_labels, next_token_targets
 from lmfeed.operators.partitioning import task_count
 from lmfeed.plans.feed import Feed, build_training_feed
 from lmfeed.plans.prepare import CorpusSource
 from lmfeed.session import new_folder, ship_package
-from lmfeed.settings import DEFAULTS, RunSettings, require_positive
+from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources import files
 from lmfeed.sources.exports import tagged_table
-from lmfeed.sources.store import Table
+from lmfeed.sources.store import KeyedTable, Table
+from lmfeed.sources.tables import SCHEMAS
 from lmfeed.sources.token_cache import fingerprint
 from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
 
-# Weights travel and are stored as rows of this many numbers.
-VALUES_PER_SLICE = 1 << 14
-_SLICES = "tensor string, start bigint, targets bigint, loss_sum double, data binary"
-_LOSSES = pa.schema({"global_step": pa.int64(), "targets": pa.int64(), "loss": pa.float64()})
-
-
-@dataclass(frozen=True)
-class Optimizer:
-    learning_rate: float = 5e-5  # at the first step; it falls in a line to zero
-    replicas: int = 8
-    negatives: int | None = None  # ids sampled for each step's softmax; None takes them all
-
-    def __post_init__(self) -> None:
-        require_positive(replicas=self.replicas)
-
 
 def fine_tune_model(
     spark: SparkSession,
@@ -67,9 +58,11 @@ def fine_tune_model(
     """Train ``base`` on every example of ``source``, and return the loss of each save interval.
 
     Writes ``checkpoint-<step>`` to ``output_dir`` every ``save_steps`` steps and at the last one,
-    and then the model, its vocabulary and its losses under ``manual-final``. After a stop, the
-    same call goes on from the latest complete checkpoint and ends with the same weights.
+    every step's loss to ``step_log``, and in the end the model, its vocabulary and its losses
+    under ``manual-final``. After a stop, the same call goes on from the weights and optimizer
+    state of the latest complete checkpoint, and ends with the same weights.
     """
+    _require_small(base)
     if settings.max_length > len(base.weights[POSITIONS]):
         raise ValueError(f"max_length {settings.max_length} exceeds the model's positions")
     if vocabulary.size > len(base.weights[TOKENS]):
@@ -79,38 +72,50 @@ def fine_tune_model(
             "source": source.identity(spark),
             "vocabulary": vocabulary.identity(spark),
             "settings": asdict(settings),
-            "shapes": {name: weight.shape for name, weight in base.weights.items()},
+            "shapes": base.shapes,
         }
     )
 
-    done, model, history = _resume(spark, output_dir, base, recipe)
+    checkpoint = _latest_checkpoint(spark, output_dir)
+    facts = {"recipe": recipe, "global_step": 0, "attempt": 0}
+    if checkpoint:
+        facts = checkpoint.current().properties
+        if facts["recipe"] != recipe:
+            raise ValueError(f"{output_dir} belongs to a run on other data or settings")
+        _log_steps(checkpoint, output_dir)  # in case the stop came between saving and logging
+    done, attempt = facts["global_step"], facts["attempt"] + 1
     feed = build_training_feed(
         spark, source, vocabulary, cache_dir, new_folder(spark, "feed"), settings, after_step=done
     )
-    ids = len(base.weights[TOKENS])
-    chances = _candidate_chances(feed, ids, settings, optimizer)
-    if model.is_untrained:
-        targets = next_token_targets(feed.examples, vocabulary.fill_id)
-        counts = _count_ids(targets.selectExpr("target_id AS id"), ids)
-        model = model.predicting(counts) if counts.any() else model
+    chances = _candidate_chances(feed, len(base.weights[TOKENS]), settings, optimizer)
+    training = Training(base.shapes, base.heads, optimizer, feed.max_steps, settings.seed, chances)
+
+    slices = checkpoint_slices(checkpoint.read()) if checkpoint else _start(base, feed, vocabulary)
     for first in feed.steps[:: settings.save_steps]:
         last = min(first + settings.save_steps - 1, feed.max_steps)
         batches = feed.batches.where(f"global_step BETWEEN {first} AND {last}")
-        shared = _broadcast(spark, model, chances)
-        averaged = _train_interval(batches, shared, optimizer, feed.max_steps, settings.seed)
-        stored = Table(spark, output_dir, f"checkpoint-{last}").replace(
-            averaged, properties={"recipe": recipe, "earlier_losses": history}
-        )
-        shared.destroy()
-        model, entry = _assemble(stored, base, last)
-        history = [*history, entry]
-        log.info("step %d of %d: loss %s", last, feed.max_steps, entry["loss"])
-
-    losses = spark.createDataFrame(pa.Table.from_pylist(history, _LOSSES)).coalesce(1)
-    side_files = vocabulary.as_files(spark) | model_files(model)
+        checkpoint = Table(spark, output_dir, f"checkpoint-{last}")
+        facts = {"recipe": recipe, "global_step": last, "attempt": attempt}
+        stored = checkpoint.replace(train_interval(slices, batches, training), properties=facts)
+        slices = checkpoint_slices(stored)
+        _log_steps(checkpoint, output_dir)
+        log.info("saved step %d of %d", last, feed.max_steps)
+
+    final = Replica(base.shapes, base.heads)
+    final.load(slices.toLocalIterator())
+    losses = _interval_losses(training_log(spark, output_dir), settings.save_steps)
+    side_files = vocabulary.as_files(spark) | model_files(final.model)
     return tagged_table(spark, output_dir, "final").replace(losses, side_files=side_files)
 
 
+def training_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The run's ``step_log`` up to its latest checkpoint, with each step's ``targets`` added.
+
+    The run is named after its folder. All reports on step logs take this table, also mid-run.
+    """
+    return _stored_log(spark, output_dir).read(if_absent=f"{SCHEMAS['step_log']}, targets bigint")
+
+
 def load_final_model(spark: SparkSession, output_dir: str) -> Transformer:
     """The model that a finished run saved; it can be the base of another run."""
     version = tagged_table(spark, output_dir, "final").current()
@@ -122,12 +127,14 @@ def load_final_model(spark: SparkSession, output_dir: str) -> Transformer:
 def example_losses(model: Transformer, examples: DataFrame, pad_id: int) -> DataFrame:
     """Each example's ``targets`` and their exact mean ``loss``, which is null without any."""
     spark = examples.sparkSession
-    shared = _broadcast(spark, model)
+    _require_small(model)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     def mean_loss(example: Example) -> float | None:
         if not len(example.places):
             return None
-        scorer, _ = shared.value
+        scorer = shared.value
         states, _ = scorer.states(example.ids)
         return scorer.exact_loss(states[example.places], example.targets) / len(example.places)
 
@@ -144,13 +151,9 @@ def example_losses(model: Transformer, examples: DataFrame, pad_id: int) -> Data
     return labelled.mapInArrow(evaluate, schema)
 
 
-def _broadcast(
-    spark: SparkSession, model: Transformer, chances: np.ndarray | None = None
-) -> Broadcast:
+def _require_small(model: Transformer) -> None:
     if sum(weight.nbytes for weight in model.weights.values()) > MAX_MODEL_BYTES:
-        raise ValueError("the model is too large to broadcast")
-    ship_package(spark)
-    return spark.sparkContext.broadcast((model, chances))
+        raise ValueError("the model is too large for a task to hold")
 
 
 def _count_ids(occurrences: DataFrame, ids: int) -> np.ndarray:
@@ -170,78 +173,44 @@ def _candidate_chances(
     return 1 - (1 - shares) ** settings.effective_batch * (1 - 1 / ids) ** optimizer.negatives
 
 
-def _resume(
-    spark: SparkSession, output_dir: str, base: Transformer, recipe: str
-) -> tuple[int, Transformer, list[dict]]:
-    """The step, model and losses of the latest complete checkpoint, or those of a fresh start."""
+def _start(base: Transformer, feed: Feed, vocabulary: Vocabulary) -> DataFrame:
+    """The slices that a first launch starts from. A blank model starts at the token frequencies."""
+    if base.is_untrained:
+        targets = next_token_targets(feed.examples, vocabulary.fill_id)
+        counts = _count_ids(targets.selectExpr("target_id AS id"), len(base.weights[TOKENS]))
+        base = base.predicting(counts) if counts.any() else base
+    slices = pa.Table.from_pylist(list(Replica.starting_from(base).slices()))
+    return feed.batches.sparkSession.createDataFrame(slices, StructType.fromDDL(SLICE_SCHEMA))
+
+
+def _latest_checkpoint(spark: SparkSession, output_dir: str) -> Table | None:
+    """The complete checkpoint with the highest step; one that was cut short is passed over."""
     names = map(re.compile("checkpoint-([0-9]+)").fullmatch, files.names(spark, output_dir))
-    for step in sorted((int(name[1]) for name in names if name), reverse=True):
-        table = Table(spark, output_dir, f"checkpoint-{step}")
-        if version := table.current():
-            if version.properties["recipe"] != recipe:
-                raise ValueError(f"{output_dir} belongs to a run on other data or settings")
-            model, entry = _assemble(table.read(), base, step)
-            return step, model, [*version.properties["earlier_losses"], entry]
-    return 0, base, []
-
-
-def _train_interval(
-    batches: DataFrame, start: Broadcast, optimizer: Optimizer, max_steps: int, seed: int
-) -> DataFrame:
-    """The slices of the averaged weights after the replicas have trained on ``batches``."""
-
-    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replica = Replica(*start.value)
-        negatives = all_ids = np.arange(len(replica.model.weights[TOKENS]))
-        rows = (row for c in chunks for row in zip(c["global_step"].to_pylist(), unpadded(c)))
-        for step, visits in groupby(rows, itemgetter(0)):
-            if optimizer.negatives:
-                random = np.random.default_rng([abs(seed), step])
-                negatives = random.choice(all_ids, optimizer.negatives)
-            rate = optimizer.learning_rate * (1 - (step - 1) / max_steps)
-            replica.step([example for _, example in visits], negatives, rate)
-        yield from _slices(replica)
-
-    return (
-        batches.selectExpr(
-            f"int(global_step % {optimizer.replicas}) AS replica",
-            "global_step",
-            f"inline(arrays_zip(example_ids, {', '.join(TRAINING_COLUMNS)}))",
-        )
-        .repartitionById(optimizer.replicas, "replica")
-        .sortWithinPartitions("global_step", "example_ids")
-        .mapInArrow(train, _SLICES)
-        .groupBy("tensor", "start")
-        .applyInArrow(_average, _SLICES)
+    steps = sorted((int(name[1]) for name in names if name), reverse=True)
+    tables = (Table(spark, output_dir, f"checkpoint-{step}") for step in steps)
+    return next(filter(Table.exists, tables), None)
+
+
+def _stored_log(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, output_dir, "step_log", key=["global_step"], precedence=["attempt"])
+
+
+def _log_steps(checkpoint: Table, output_dir: str) -> None:
+    """Copy a checkpoint's steps to the run's log, once, so that they outlive its expiry."""
+    facts = checkpoint.current().properties
+    steps = checkpoint_steps(checkpoint.read()).select(
+        F.lit(posixpath.basename(output_dir.rstrip("/"))).alias("run_id"),
+        F.lit(facts["attempt"]).cast("bigint").alias("attempt"),
+        "*",
     )
+    _stored_log(checkpoint.spark, output_dir).merge(steps, delivery=facts["global_step"])
 
 
-def _slices(replica: Replica) -> Iterator[pa.RecordBatch]:
-    totals = {"targets": replica.targets, "loss_sum": replica.loss}
-    for name, weight in replica.model.weights.items():
-        for start in range(0, weight.size, VALUES_PER_SLICE):
-            data = weight.ravel()[start : start + VALUES_PER_SLICE].tobytes()
-            row = {"tensor": name, "start": start, **totals, "data": data}
-            yield pa.RecordBatch.from_pylist([row])
-
-
-def _average(copies: pa.Table) -> pa.Table:
-    """One slice, averaged over the replicas by the targets that each has trained on."""
-    rows = sorted(copies.to_pylist(), key=itemgetter("targets", "loss_sum"))
-    targets = [row["targets"] for row in rows]
-    values = [np.frombuffer(row["data"], np.float32) for row in rows]
-    mean = np.average(values, axis=0, weights=targets) if any(targets) else values[0]
-    totals = {"targets": sum(targets), "loss_sum": sum(row["loss_sum"] for row in rows)}
-    return pa.Table.from_pylist([rows[0] | totals | {"data": mean.astype(np.float32).tobytes()}])
-
-
-def _assemble(slices: DataFrame, like: Transformer, step: int) -> tuple[Transformer, dict]:
-    """A checkpoint's model, which is as small as ``like``, and the loss of its interval."""
-    weights = {name: np.empty_like(weight) for name, weight in like.weights.items()}
-    rows = slices.toArrow().to_pylist()
-    for row in rows:
-        values = np.frombuffer(row["data"], np.float32)
-        weights[row["tensor"]].ravel()[row["start"] : row["start"] + len(values)] = values
-    targets, loss_sum = rows[0]["targets"], rows[0]["loss_sum"]
-    loss = loss_sum / targets if targets else None
-    return Transformer(weights, like.heads), {"global_step": step, "targets": targets, "loss": loss}
+def _interval_losses(steps: DataFrame, save_steps: int) -> DataFrame:
+    totals = named(
+        global_step="max(global_step)",
+        targets="sum(targets)",
+        loss="try_divide(sum(loss * targets), sum(targets))",
+    )
+    intervals = steps.groupBy(*named(interval=ceil_div("global_step", str(save_steps))))
+    return intervals.agg(*totals).drop("interval")

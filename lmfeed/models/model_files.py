@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from lmfeed.models.transformer import POSITIONS, TOKENS, Transformer
 from lmfeed.sources import files
 
-# A model is broadcast to every task, so larger ones are refused.
+# Every task holds a whole model, so larger ones are refused.
 MAX_MODEL_BYTES = 1 << 30
 
 _NUMBER_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
@@ -25,7 +25,7 @@ def read_model(spark: SparkSession, folder: str) -> Transformer:
         raise ValueError(f"the model in {folder} is not of type gpt2")
     path = files.join(folder, "model.safetensors")
     if files.size(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to broadcast")
+        raise ValueError(f"{path} is too large for a task to hold")
     content = memoryview(files.read_bytes(spark, path))
     data_start = 8 + int.from_bytes(content[:8], "little")
     weights = {}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,10 @@ MAX_GRADIENT_NORM = 1.0
 # A fresh optimizer's estimates are noisy, so its first steps are shortened.
 WARM_UP_STEPS = 10
 
+# Tensors travel and are stored as rows that cover this many weights each.
+VALUES_PER_SLICE = 1 << 14
+SLICE_SCHEMA = "tensor string, start bigint, updates bigint, data binary"
+
 
 class Example(NamedTuple):
     ids: np.ndarray  # the real tokens
@@ -68,32 +72,64 @@ def gradients(
 
 
 class Replica:
-    """A private copy of ``model`` with a fresh Adam optimizer; ``chances`` as in ``gradients``."""
+    """A private copy of a model and of its Adam optimizer, which travel as a table of slices.
 
-    def __init__(self, model: Transformer, chances: np.ndarray | None = None):
-        self.model = Transformer({n: w.copy() for n, w in model.weights.items()}, model.heads)
-        self.chances = chances
-        self.means = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
-        self.squares = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
-        self.steps, self.targets, self.loss = 0, 0, 0.0
+    A slice holds consecutive values of one ``tensor`` from ``start`` on: the weights, and the
+    running means of their gradients and squared gradients. ``updates`` counts the steps taken.
+    """
 
-    def step(self, examples: Sequence[Example], negatives: np.ndarray, rate: float) -> None:
-        """Descend the mean loss per target. Embeddings of ids that are not involved stay put."""
+    def __init__(self, shapes: Mapping[str, tuple[int, ...]], heads: int):
+        self.state = {name: np.zeros((3, *shape), np.float32) for name, shape in shapes.items()}
+        self.model = Transformer({name: state[0] for name, state in self.state.items()}, heads)
+        self.updates = 0
+
+    @classmethod
+    def starting_from(cls, model: Transformer) -> Replica:
+        """A copy of ``model`` with a fresh optimizer."""
+        replica = cls(model.shapes, model.heads)
+        for name, weight in model.weights.items():
+            replica.model.weights[name][...] = weight
+        return replica
+
+    def slices(self) -> Iterator[dict]:
+        """The rows of ``SLICE_SCHEMA`` that make up this replica."""
+        for name, state in self.state.items():
+            values = state.reshape(3, -1)
+            for start in range(0, values.shape[1], VALUES_PER_SLICE):
+                data = values[:, start : start + VALUES_PER_SLICE].tobytes()
+                yield {"tensor": name, "start": start, "updates": self.updates, "data": data}
+
+    def load(self, slices: Iterable[Mapping]) -> None:
+        """Take over the values in ``slices``, which may come in any order and in several calls."""
+        for row in slices:
+            values, start = np.frombuffer(row["data"], np.float32).reshape(3, -1), row["start"]
+            self.state[row["tensor"]].reshape(3, -1)[:, start : start + values.shape[1]] = values
+            self.updates = row["updates"]
+
+    def step(
+        self,
+        examples: Sequence[Example],
+        rate: float,
+        negatives: np.ndarray,
+        chances: np.ndarray | None = None,
+    ) -> tuple[int, float | None]:
+        """Descend the mean loss per target; return the targets and that loss, None without any.
+
+        ``negatives`` and ``chances`` are as in ``gradients``. Other ids' embeddings stay put.
+        """
         examples = [example for example in examples if len(example.places)]
         if not examples:
-            return
+            return 0, None
         targets = sum(len(example.places) for example in examples)
-        loss, involved, grads = gradients(self.model, examples, negatives, self.chances)
-        self.steps += 1
-        self.targets += targets
-        self.loss += loss
+        loss, involved, grads = gradients(self.model, examples, negatives, chances)
+        self.updates += 1
         norm = math.sqrt(sum(float(np.vdot(grad, grad)) for grad in grads.values()))
         divisor = max(targets, norm / MAX_GRADIENT_NORM)
-        rate *= min(self.steps / WARM_UP_STEPS, 1)
-        rate *= math.sqrt(1 - BETAS[1] ** self.steps) / (1 - BETAS[0] ** self.steps)
-        for name, weight in self.model.weights.items():
+        rate *= min(self.updates / WARM_UP_STEPS, 1)
+        rate *= math.sqrt(1 - BETAS[1] ** self.updates) / (1 - BETAS[0] ** self.updates)
+        for name, (weight, means, squares) in self.state.items():
             rows, grad = involved if name == TOKENS else ..., grads[name] / divisor
-            mean = BETAS[0] * self.means[name][rows] + (1 - BETAS[0]) * grad
-            square = BETAS[1] * self.squares[name][rows] + (1 - BETAS[1]) * grad * grad
-            self.means[name][rows], self.squares[name][rows] = mean, square
+            means[rows] = mean = BETAS[0] * means[rows] + (1 - BETAS[0]) * grad
+            squares[rows] = square = BETAS[1] * squares[rows] + (1 - BETAS[1]) * grad * grad
             weight[rows] -= rate * mean / (np.sqrt(square) + 1e-8)
+        return targets, loss / targets

@@ -60,6 +60,10 @@ class Transformer:
     def layers(self) -> int:
         return sum(name.endswith(".ln_1.weight") for name in self.weights)
 
+    @property
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        return {name: weight.shape for name, weight in self.weights.items()}
+
     @property
     def is_untrained(self) -> bool:
         return not self.weights["ln_f.bias"].any()

@@ -9,14 +9,17 @@ import numpy as np
 import pytest
 
 from lmfeed.models import fine_tune
-from lmfeed.models.fine_tune import Optimizer, example_losses, fine_tune_model, load_final_model
+from lmfeed.models.averaging import Optimizer
+from lmfeed.models.fine_tune import example_losses, fine_tune_model, load_final_model, training_log
 from lmfeed.models.model_files import model_files, read_model
-from lmfeed.models.replica import Example, gradients
+from lmfeed.models.replica import Example, Replica, gradients
 from lmfeed.models.transformer import Transformer
 from lmfeed.operators.examples import ensure_tokenized, text_targets
+from lmfeed.operators.losses import interval_loss
 from lmfeed.queries import code_source, code_split
 from lmfeed.settings import RunSettings
 from tests.helpers import assert_rows, data_dir, rows_of
+from tests.test_feed import plain_feed
 
 SHORT_RUN = RunSettings(max_length=16, save_steps=10)
 SAMPLED = Optimizer(learning_rate=0.02, replicas=2, negatives=256)
@@ -78,7 +81,7 @@ def test_a_stopped_run_resumes_and_ends_with_the_same_weights(
         job = code_source(awkward_dir), vocabulary, f"{folder}/cache", f"{folder}/{name}"
         return fine_tune_model(spark, blank, *job, settings, SAMPLED)
 
-    train_interval, intervals = fine_tune._train_interval, []
+    train_interval, intervals = fine_tune.train_interval, []
 
     def train_or_stop(*arguments):
         intervals.append(arguments)
@@ -90,9 +93,9 @@ def test_a_stopped_run_resumes_and_ends_with_the_same_weights(
     targets = text_targets(code_split(spark, awkward_dir), vocabulary, SHORT_RUN.max_length)
     assert sum(row[1] for row in whole) == SHORT_RUN.epochs * targets.count()
     saved = {path.name for path in Path(folder, "whole").iterdir()}
-    assert saved == {"manual-final", *(f"checkpoint-{row[0]}" for row in whole)}
+    assert saved == {"manual-final", "step_log", *(f"checkpoint-{row[0]}" for row in whole)}
 
-    monkeypatch.setattr(fine_tune, "_train_interval", train_or_stop)
+    monkeypatch.setattr(fine_tune, "train_interval", train_or_stop)
     with pytest.raises(RuntimeError, match="stopped"):
         train("stopped")
     assert_rows(train("stopped"), whole)
@@ -102,6 +105,43 @@ def test_a_stopped_run_resumes_and_ends_with_the_same_weights(
         train("whole", replace(SHORT_RUN, seed=1))
 
 
+def test_one_replica_equals_a_plain_loop_across_checkpoints_and_a_stop(
+    spark, blank, awkward_dir, vocabulary, folder, monkeypatch
+):
+    base, settings = blank.predicting(np.ones(vocabulary.size)), replace(SHORT_RUN, epochs=1)
+    texts = dict(code_split(spark, awkward_dir).select("example_id", "content").collect())
+    steps = {}
+    for _, step, _, _, (ids,), (mask,), (labels,) in plain_feed(texts, settings):
+        places = np.flatnonzero(np.array(labels[1:]) != -100)
+        steps.setdefault(step, []).append(Example(np.array(ids[: sum(mask)], int), places))
+    replica, all_ids = Replica.starting_from(base), np.arange(vocabulary.size)
+    expected = [
+        (step, *replica.step(examples, 0.01 * (1 - (step - 1) / len(steps)), all_ids))
+        for step, examples in steps.items()
+    ]
+
+    def train():
+        job = code_source(awkward_dir), vocabulary, f"{folder}/cache", f"{folder}/mine"
+        fine_tune_model(spark, base, *job, settings, Optimizer(0.01, replicas=1))
+
+    def stop(*_):
+        raise RuntimeError("stopped after saving, before logging")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(fine_tune, "_log_steps", stop)
+        train()
+    train()
+
+    tuned, logged = (read(spark, f"{folder}/mine") for read in (load_final_model, training_log))
+    for name, weight in replica.model.weights.items():
+        np.testing.assert_allclose(tuned.weights[name], weight, atol=1e-3)
+    found = rows_of(logged.select("global_step", "targets", "loss"))
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-4)
+    launches = logged.groupBy("run_id", "attempt").max("global_step")
+    assert_rows(launches, [("mine", 1, settings.save_steps), ("mine", 2, len(steps))])
+    assert interval_loss(logged).count() == len(steps) // settings.logging_steps
+
+
 def test_the_tuned_model_beats_token_frequencies_on_held_out_files(
     spark, blank, vocabulary, folder
 ):
