@@ -33,7 +33,11 @@ def masked_labels(ids: Column | str, pad_id: int) -> Column:
 
     Labels go by value, so where the end token pads, a real end token is ignored too.
     """
-    return F.transform(ids, lambda token: F.when(token == pad_id, IGNORED_LABEL).otherwise(token))
+    by_value = F.transform(ids, lambda id: F.when(id == pad_id, IGNORED_LABEL).otherwise(id))
+    # Spark interprets that token by token, so rows with pads only at the end take a compiled path.
+    real = F.array_remove(ids, pad_id)
+    pads_trail = ~F.array_contains(F.slice(ids, 1, F.size(real)), pad_id)
+    return F.when(pads_trail, pad_tokens(real, F.size(ids), IGNORED_LABEL)).otherwise(by_value)
 
 
 def real_token_count(mask: Column | str) -> Column:

@@ -6,45 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import ceil_div, named
-from lmfeed.functions.tokens import masked_labels, pad_tokens, real_token_count
+from lmfeed.functions.tokens import IGNORED_LABEL, pad_tokens, real_token_count
+from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels
 from lmfeed.settings import DEFAULTS
 
 _BATCH_KEY = ("epoch", "global_step", "micro_batch")
 
 
-def resume_feed(schedule: DataFrame, done_step: int) -> DataFrame:
-    """The part of a schedule, or of saved batches, still to come after step ``done_step``."""
-    return schedule.where(F.col("global_step") > done_step)
+def collate_batches(visits: DataFrame, pad_id: int, batch_size: int) -> DataFrame:
+    """One row per micro-batch, with its examples stacked in schedule order.
 
-
-def collate_batches(
-    examples: DataFrame,
-    schedule: DataFrame,
-    pad_id: int,
-    batch_size: int,
-    shard_starts: range | None = None,
-) -> DataFrame:
-    """One row per micro-batch of ``schedule``, with its examples stacked in schedule order.
-
-    Ragged examples are padded on the right to the longest in their micro-batch. Labels are
-    rebuilt from the padded ids, so supplied labels are neither read nor shuffled.
-
-    ``shard_starts`` names the first step of each output partition. Partitions and their rows are
-    then in step order, at no extra cost: the same shuffle brings a micro-batch together.
+    ``visits`` is a schedule with ``input_ids`` and ``attention_mask``. Ragged examples are padded
+    on the right to the longest in their micro-batch. Labels are rebuilt from the padded ids, so
+    supplied labels are never read. The rows of ``schedule_in_shards`` stay in their partitions
+    and in step order.
     """
-    # Token arrays compress so well that their file size would tempt Spark to broadcast them.
-    places = schedule.select("example_id", "pos", *_BATCH_KEY).hint("shuffle_hash")
-    visits = examples.select("example_id", "input_ids", "attention_mask").join(places, "example_id")
-    key = list(_BATCH_KEY)
-    if shard_starts:
-        shard = f"int((global_step - {shard_starts.start}) div {shard_starts.step}) AS shard"
-        visits = visits.selectExpr("*", shard).repartitionById(len(shard_starts), "shard")
-        key.append("shard")
-    batches = _wrap_singles(visits) if batch_size == 1 else _stack(visits, key, pad_id)
-    if shard_starts:
-        batches = batches.sortWithinPartitions("global_step", "micro_batch")
-    labels = F.transform("input_ids", lambda row: masked_labels(row, pad_id))
-    return batches.withColumn("labels", labels)
+    labelled = mask_labels(visits, pad_id)
+    return _wrap_singles(labelled) if batch_size == 1 else _stack(labelled, pad_id)
 
 
 def _wrap_singles(visits: DataFrame) -> DataFrame:
@@ -52,26 +30,28 @@ def _wrap_singles(visits: DataFrame) -> DataFrame:
     return visits.selectExpr(
         *_BATCH_KEY,
         "array(example_id) AS example_ids",
-        "array(input_ids) AS input_ids",
-        "array(attention_mask) AS attention_mask",
+        *(f"array({name}) AS {name}" for name in TRAINING_COLUMNS),
     )
 
 
-def _stack(visits: DataFrame, key: list[str], pad_id: int) -> DataFrame:
+def _stack(visits: DataFrame, pad_id: int) -> DataFrame:
     def padded(name: str, fill: int) -> Column:
         rows = F.transform(f"members.{name}", lambda row: pad_tokens(row, F.col("width"), fill))
         return rows.alias(name)
 
-    members = "sort_array(collect_list(struct(pos, example_id, input_ids, attention_mask)))"
+    members = f"sort_array(collect_list(struct(pos, example_id, {', '.join(TRAINING_COLUMNS)})))"
+    shard = ["shard"] if "shard" in visits.columns else []
     return (
-        visits.groupBy(*key)
+        visits.groupBy(*shard, *_BATCH_KEY)
         .agg(*named(members=members))
+        .sortWithinPartitions("global_step", "micro_batch")
         .selectExpr("*", "array_max(transform(members, m -> size(m.input_ids))) AS width")
         .select(
             *_BATCH_KEY,
             *named(example_ids="members.example_id"),
             padded("input_ids", pad_id),
             padded("attention_mask", 0),
+            padded("labels", IGNORED_LABEL),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import ceil_div, named
@@ -14,7 +14,7 @@ from lmfeed.operators.sweeps import total_by_candidate, with_candidates
 from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings, require_positive
 
-# The table of bucket offsets is broadcast up to this many rows, one per epoch and bucket.
+# A table of offsets is broadcast up to this many rows: one per epoch and bucket, and per shard.
 MAX_BROADCAST_OFFSETS = 1 << 20
 
 
@@ -42,6 +42,20 @@ def training_plan(
     )
 
 
+def _bucket_digits(spark: SparkSession) -> int:
+    """Enough hex digits for a few buckets per task, and at most 65,536 buckets."""
+    return min(math.ceil(math.log(4 * task_count(spark), 16)), 4)
+
+
+def _every_epoch(examples: DataFrame, epochs: int) -> DataFrame:
+    return examples.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
+
+
+def _with_hash(visits: DataFrame, seed: int, digits: int) -> DataFrame:
+    hashed = visits.selectExpr("*", f"md5(concat_ws(':', '{seed}', epoch, example_id)) AS _hash")
+    return hashed.selectExpr("*", f"left(_hash, {digits}) AS _bucket")
+
+
 def epoch_order(
     examples: DataFrame,
     epochs: int = DEFAULTS.epochs,
@@ -59,13 +73,8 @@ def epoch_order(
     """
     require_positive(epochs=epochs)
     sums = running_sums or {}
-    # Enough hex digits for a few buckets per task, and at most 65,536 buckets.
-    digits = min(math.ceil(math.log(4 * task_count(examples.sparkSession), 16)), 4)
-    visits = (
-        examples.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-        .selectExpr("*", f"md5(concat_ws(':', '{seed}', epoch, example_id)) AS _hash")
-        .selectExpr("*", f"left(_hash, {digits}) AS _bucket")
-    )
+    digits = _bucket_digits(examples.sparkSession)
+    visits = _with_hash(_every_epoch(examples, epochs), seed, digits)
 
     whole_epoch = "OVER (PARTITION BY epoch)"
     up_to_bucket = "OVER (PARTITION BY epoch ORDER BY _bucket)"
@@ -119,6 +128,58 @@ def epoch_schedule(examples: DataFrame, settings: RunSettings = DEFAULTS) -> Dat
     return assign_steps(epoch_order(examples, settings.epochs, settings.seed), settings)
 
 
+def resume_feed(schedule: DataFrame, done_step: int) -> DataFrame:
+    """The part of a schedule, or of saved batches, still to come after step ``done_step``."""
+    return schedule.where(F.col("global_step") > done_step)
+
+
+def schedule_in_shards(
+    examples: DataFrame, ids: DataFrame, settings: RunSettings, steps: range, steps_per_shard: int
+) -> DataFrame:
+    """The ``epoch_schedule`` of wide rows for ``steps``, in order, one partition per ``shard``.
+
+    The schedule of the examples' ``ids`` tells which stretch of hashes makes up each shard. An
+    example finds its shards by its own hashes, so it needs no join by id: it is shuffled only to
+    where it is written, and not at all for a visit outside ``steps``.
+    """
+    digits = _bucket_digits(examples.sparkSession)
+    shards, order = max(len(steps[::steps_per_shard]), 1), "struct(_hash, example_id)"
+    remaining = resume_feed(epoch_schedule(ids, settings), steps.start - 1)
+    stretches = (
+        _with_hash(remaining.where(f"global_step < {steps.stop}"), settings.seed, digits)
+        .selectExpr("*", f"int((global_step - {steps.start}) div {steps_per_shard}) AS shard")
+        .groupBy("shard", "epoch", "_bucket")
+        .agg(
+            *named(
+                _first=f"min({order})",
+                _last=f"max({order})",
+                _pos="min(pos)",
+                _step=f"min(global_step - pos div {settings.effective_batch})",
+            )
+        )
+    )
+    # Unhinted, Spark might broadcast the examples instead, since token arrays compress so well.
+    is_small = settings.epochs * 16**digits + shards <= MAX_BROADCAST_OFFSETS
+    stretches = stretches.hint("broadcast" if is_small else "shuffle_hash")
+    place = "row_number() OVER (PARTITION BY shard, epoch, _bucket ORDER BY _hash, example_id)"
+    return (
+        _with_hash(_every_epoch(examples, settings.epochs), settings.seed, digits)
+        .join(stretches, ["epoch", "_bucket"])
+        .where(f"{order} >= _first AND {order} <= _last")
+        .repartitionById(shards, "shard")
+        .selectExpr("*", f"_pos + {place} - 1 AS pos")
+        .sortWithinPartitions("shard", "epoch", "_bucket", "_hash", "example_id")
+        .selectExpr(
+            *examples.columns,
+            "shard",
+            "epoch",
+            "pos",
+            f"pos div {settings.batch_size} AS micro_batch",
+            f"_step + pos div {settings.effective_batch} AS global_step",
+        )
+    )
+
+
 def step_summary(measured: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
     """What each optimizer step accumulates, and the real tokens seen by its end.
 

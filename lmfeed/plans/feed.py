@@ -8,9 +8,9 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmfeed.operators.batches import collate_batches, feed_manifest, resume_feed
+from lmfeed.operators.batches import collate_batches, feed_manifest
 from lmfeed.operators.checkpoints import checkpoint_retention, resume_step
-from lmfeed.operators.schedule import epoch_schedule, training_plan
+from lmfeed.operators.schedule import schedule_in_shards, training_plan
 from lmfeed.operators.step_log import stop_step
 from lmfeed.operators.token_checks import with_stacking_problem
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
@@ -96,7 +96,9 @@ def export_feed(
     Set ``check_rows`` for examples made elsewhere: those that cannot be stacked are then left
     out, and listed in ``<output_dir>/left_out``.
     """
-    ids = _stackable_ids(examples, output_dir) if check_rows else examples.select("example_id")
+    ids = examples.select("example_id")
+    if check_rows:
+        examples, ids = _stackable(examples, output_dir)
     plan = training_plan(ids, [settings]).first()
     last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
     steps = range(after_step + 1, last + 1)
@@ -107,17 +109,13 @@ def export_feed(
         facts,
     )
 
-    remaining = resume_feed(epoch_schedule(ids, settings), after_step)
-    batches = collate_batches(
-        examples,
-        remaining.where(f"global_step <= {last}"),
-        vocabulary.fill_id,
-        settings.batch_size,
-        shard_starts=steps[:: _steps_per_shard(examples.sparkSession, len(steps), settings)],
-    )
+    steps_per_shard = _steps_per_shard(examples.sparkSession, len(steps), settings)
+    tokens = examples.select("example_id", "input_ids", "attention_mask")
+    visits = schedule_in_shards(tokens, ids, settings, steps, steps_per_shard)
+    batches = collate_batches(visits, vocabulary.fill_id, settings.batch_size)
     return Feed(
         batches=save_with_vocabulary(batches, vocabulary, output_dir, tag, facts),
-        examples=examples.join(ids, "example_id", "left_semi") if check_rows else examples,
+        examples=examples,
         total_examples=plan.total_examples,
         steps_per_epoch=plan.steps_per_epoch,
         max_steps=plan.max_steps,
@@ -154,13 +152,18 @@ def _start_up(listing: DataFrame, run_id: str, output_dir: str, settings: RunSet
     return resume_step(listing, run_id)
 
 
-def _stackable_ids(rows: DataFrame, output_dir: str) -> DataFrame:
-    """List the tokenized rows that have to be left out, and return the ids of the others."""
-    checked = materialize(with_stacking_problem(rows).select("example_id", "reason"))
+def _stackable(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """List the tokenized rows that have to be left out; return the others, and their ids.
+
+    The ids are stored, so that counting and ordering them reads no tokens.
+    """
+    judged = with_stacking_problem(rows)
+    checked = materialize(judged.select("example_id", "reason"))
     report = Table(rows.sparkSession, output_dir, "left_out")
     left_out = report.replace(checked.where("reason IS NOT NULL"))
     log.info("%d rows cannot be stacked; they are listed in %s", left_out.count(), report.path)
-    return checked.where("reason IS NULL").select("example_id")
+    examples, ids = (df.where("reason IS NULL").drop("reason") for df in (judged, checked))
+    return examples, ids
 
 
 def _steps_per_shard(spark: SparkSession, steps: int, settings: RunSettings) -> int:

@@ -3,14 +3,20 @@ from __future__ import annotations
 import hashlib
 import json
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from lmfeed.operators.batches import collate_batches
-from lmfeed.operators.examples import measure_examples
-from lmfeed.operators.schedule import epoch_schedule, step_summary, training_plan
+from lmfeed.operators.examples import mask_labels, measure_examples
+from lmfeed.operators.schedule import (
+    epoch_schedule,
+    schedule_in_shards,
+    step_summary,
+    training_plan,
+)
 from lmfeed.plans.feed import build_training_feed, export_feed, export_feed_at_stop
 from lmfeed.plans.prepare import CorpusSource, refresh_token_cache
 from lmfeed.settings import COUNT_SETTINGS, RunSettings
@@ -24,6 +30,7 @@ from tests.helpers import (
     physical_plan,
     plain_example,
     rows_of,
+    shuffles_of,
 )
 from tests.test_examples import CASES, CORPUS, TOKENIZED
 
@@ -119,13 +126,41 @@ def test_step_summary(spark, vocabulary):
 def test_ragged_examples_are_padded_to_the_longest_in_their_batch(spark):
     examples = frame(spark, TOKENIZED, [(1, [4], [1], None), (2, [1, 2, 3], [1, 1, 1], [0])])
     columns = "example_id long, pos long, epoch int, global_step long, micro_batch long"
-    schedule = frame(spark, columns, [(2, 0, 0, 1, 0), (1, 1, 0, 1, 0)])
-    ids, masks, labels = [[1, 2, 3], [4, END, END]], [[1, 1, 1], [1, 0, 0]], [
-        [1, 2, 3], [4, -100, -100]
+    places = frame(spark, columns, [(2, 0, 0, 1, 0), (1, 1, 0, 1, 0)])
+    ids, masks = [[1, 2, 3], [4, END, END]], [[1, 1, 1], [1, 0, 0]]
+    labels = [[1, 2, 3], [4, -100, -100]]
+    batches = collate_batches(examples.join(places, "example_id"), END, 2)
+    assert_rows(batches, [(0, 1, 0, [2, 1], ids, masks, labels)])
+
+
+def test_padding_is_masked_wherever_it_stands(spark):
+    rows = [list(ids) for length in range(5) for ids in product([7, END, None], repeat=length)]
+    examples = frame(spark, "example_id bigint, input_ids array<int>", enumerate([None, *rows]))
+    labels = [None, *([-100 if id == END else id for id in ids] for ids in rows)]
+    assert_rows(mask_labels(examples, END).drop("input_ids"), enumerate(labels))
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+@pytest.mark.parametrize(("steps", "per_shard"), [(range(1, 335), 50), (range(160, 190), 1)])
+def test_shards_hold_exactly_their_steps(spark, monkeypatch, broadcast_rows, steps, per_shard):
+    monkeypatch.setattr("lmfeed.operators.schedule.MAX_BROADCAST_OFFSETS", broadcast_rows)
+    ids = spark.range(1001).toDF("example_id")
+    expected = [
+        (id, epoch, pos, pos // 3, step, (step - steps.start) // per_shard)
+        for epoch in (0, 1)
+        for pos, id in enumerate(plain_order(range(1001), epoch))
+        if (step := epoch * 167 + pos // 6 + 1) in steps
     ]
-    assert_rows(
-        collate_batches(examples, schedule, END, 2), [(0, 1, 0, [2, 1], ids, masks, labels)]
-    )
+    visits = schedule_in_shards(ids, ids, SMALL_RUN, steps, per_shard)
+    assert_rows(visits.drop("shard").selectExpr("*", "spark_partition_id()"), expected)
+
+
+@pytest.mark.parametrize("batch_size", [1, 2])
+def test_tokens_are_shuffled_once(spark, batch_size):
+    examples = frame(spark, TOKENIZED, [(n, [n], [1], [n]) for n in range(20)])
+    settings = RunSettings(batch_size=batch_size)
+    visits = schedule_in_shards(examples, examples.select("example_id"), settings, range(1, 7), 2)
+    assert len(shuffles_of(collate_batches(visits, END, batch_size), "input_ids")) == 1
 
 
 def test_a_feed_is_saved_with_its_plan_and_vocabulary(job, tmp_path, spark, vocabulary):
