@@ -24,15 +24,22 @@ from lmfeed.plans.prepare import (
     prepare_corpus,
     prepare_json_lines,
     refresh_token_cache,
+    validate_token_rows,
+)
+from lmfeed.plans.run_records import (
+    catalog_checkpoints,
+    extract_log_history,
+    merge_step_log,
+    restart_runs,
+    supervise_runs,
 )
-from lmfeed.plans.run_records import catalog_checkpoints, restart_runs, supervise_runs
 from lmfeed.queries import checkpoints, corpus, feed, losses, models, runs
 from lmfeed.session import build_session
 from lmfeed.settings import RunSettings
 from lmfeed.sources.corpus import FILE_FORMATS
-from lmfeed.sources.listing import list_run_folders
+from lmfeed.sources.listing import list_run_folders, read_trainer_states
 from lmfeed.sources.store import Table
-from lmfeed.sources.tables import read_stream, read_table, read_tables
+from lmfeed.sources.tables import SCHEMAS, read_stream, read_table, read_tables
 from lmfeed.streaming import monitoring
 from lmfeed.streaming.retention import stream_checkpoint_retention
 from lmfeed.streaming.token_cache import stream_token_cache
@@ -77,6 +84,14 @@ def _prepare_shards(spark: SparkSession, args: Namespace) -> None:
     print(f"{prepared.examples.count()} examples in {prepared.entry.path}")
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Sort a tokenized corpus into clean rows and a quarantine of those that break training."""
+    clean, quarantine = validate_token_rows(
+        spark.read.parquet(args.location), args.output_dir, args.ids, args.positions
+    )
+    print(f"{clean.count()} clean, {quarantine.count()} in quarantine")
+
+
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Save a run's micro-batches in step order, from the start or from its latest checkpoint."""
     built = build_training_feed(
@@ -100,6 +115,17 @@ def _catalog(spark: SparkSession, args: Namespace) -> None:
     Table(spark, args.output_dir).replace(catalog_checkpoints(spark, args.runs_root)).show()
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store one loss table for a folder of runs, from the state files in their checkpoints."""
+    extract_log_history(read_trainer_states(spark, args.runs_root), args.output_dir).show()
+
+
+def _merge_log(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a delivery of step events into a stored log with one row per run and step."""
+    merge_step_log(spark.read.schema(SCHEMAS["step_log"]).parquet(args.events), args.output_dir)
+    print(f"merged {args.events} into {args.output_dir}")
+
+
 def _restart(spark: SparkSession, args: Namespace) -> None:
     """Work out where every registered run resumes, and which checkpoints expire."""
     tables = read_tables(spark, args.data_dir, "train_runs", "output_listing")
@@ -211,6 +237,10 @@ def _parser() -> ArgumentParser:
     )
     shards = command("prepare-shards", _prepare_shards, encoding, length)
     shards.add_argument("folder", help="holds <split>/<file>")
+    validate = command("validate", _validate, output)
+    validate.add_argument("location", help="a Parquet table of tokenized rows")
+    validate.add_argument("--ids", type=int, required=True, help="the size of the vocabulary")
+    validate.add_argument("--positions", type=int, required=True, help="the model's context length")
     batches = command("feed", _feed, source, encoding, output, settings)
     batches.add_argument("--tag", default="final", help="saves under manual-<tag>")
     batches.add_argument("--run-id", help="the run to resume")
@@ -220,6 +250,8 @@ def _parser() -> ArgumentParser:
     )
     training.add_argument("--base-model", required=True, help="holds config and safetensors files")
     command("catalog", _catalog, output).add_argument("runs_root")
+    command("history", _history, output).add_argument("runs_root")
+    command("merge-log", _merge_log, output).add_argument("events", help="a Parquet table")
     command("restart", _restart, data, output, settings)
     command("supervise", _supervise, data, output, settings)
     command("follow-runs", _follow_runs, inbox, data, output, settings).add_argument(

@@ -1,4 +1,4 @@
-"""List the output folders of many runs, for storage that offers no inventory table."""
+"""Read the output folders of many runs as tables, for storage that offers no inventory."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lmfeed.operators.checkpoints import find_checkpoints
 from lmfeed.operators.partitioning import task_count
 from lmfeed.session import materialize, ship_package
 from lmfeed.sources import files
 from lmfeed.sources.tables import SCHEMAS
 
+# The file in a checkpoint folder that holds the trainer's step and log history.
+STATE_FILE = "trainer_state.json"
+
 
 def _entries(folder: str, recursive: bool = False) -> list[FileInfo]:
     system, location = files.locate_in_task(folder)
@@ -57,3 +61,26 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
     return materialize(
         runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema)
     )
+
+
+def read_trainer_states(spark: SparkSession, root: str) -> DataFrame:
+    """The ``trainer_states`` table of ``root``: a row per checkpoint folder that has a state file.
+
+    Folders are dealt to tasks by path, so the checkpoints of a long run are read in parallel.
+    Like the listing, the result is materialized.
+    """
+    root = files.qualified(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            system, location = files.locate_in_task(f"{root}/{folder['path']}/{STATE_FILE}")
+            try:
+                with system.open_input_stream(location) as stream:
+                    text = stream.read().decode(errors="replace")
+            except FileNotFoundError:
+                continue  # not written yet, or expired since it was listed
+            yield pa.RecordBatch.from_pylist([folder | {"state_json": text}])
+
+    folders = find_checkpoints(list_run_folders(spark, root)).select("path", "run_id")
+    dealt = folders.repartition(task_count(spark), "path")
+    return materialize(dealt.mapInArrow(read, SCHEMAS["trainer_states"]))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -8,8 +9,11 @@ import pytest
 from lmfeed.cli import main
 from lmfeed.models.model_files import model_files
 from lmfeed.models.transformer import Transformer
+from lmfeed.operators.step_log import latest_attempts
+from lmfeed.plans.run_records import stored_step_log
 from lmfeed.sources.store import Table
-from tests.helpers import data_dir
+from lmfeed.sources.tables import read_tables
+from tests.helpers import assert_rows, data_dir, rows_of
 
 
 @pytest.fixture
@@ -40,6 +44,37 @@ def test_prepare_and_resume_a_feed(run, shards, tmp_path, vocabulary):
     assert run(f"prepare-shards {shards} --cache-dir {{tmp}}/cache").startswith("10 examples")
 
 
+def test_validate_and_merge_a_log(run, spark, folder):
+    limits = "--ids 50257 --positions 1024"
+    report = run(f"validate {{data}}/token_rows.parquet --output-dir {{tmp}}/rows {limits}")
+    clean, quarantined = map(int, re.findall("[0-9]+", report))
+    rows, events = read_tables(spark, data_dir("sf0.001"), "token_rows", "step_log")
+    assert clean + quarantined == rows.count() and 0 < quarantined < clean
+    run("merge-log {data}/step_log.parquet --output-dir {tmp}/log")
+    assert_rows(stored_step_log(spark, f"{folder}/log").read(), rows_of(latest_attempts(events)))
+
+
+def test_the_loss_history_of_a_folder_of_runs(run, spark, tmp_path):
+    # The state files, the damaged ones too, are made up for the test.
+    whole = '{"global_step": 2,\n "log_history": [{"step": 2, "loss": 0.5}]}'
+    states = {
+        "a/checkpoint-2": whole,
+        "a/checkpoint-4": whole[:-3],
+        "a/checkpoint-6": "",
+        "a/checkpoint-8": None,
+        "b 100%/checkpoint-2": whole,
+        "c/manual-final": whole,
+    }
+    for path, text in states.items():
+        (tmp_path / "runs" / path).mkdir(parents=True)
+        if text is not None:
+            (tmp_path / "runs" / path / "trainer_state.json").write_text(text)
+    run("history {tmp}/runs --output-dir {tmp}")
+    history, quarantine = (Table(spark, str(tmp_path), n).read() for n in ("history", "quarantine"))
+    assert_rows(history.select("run_id", "step", "loss"), [("a", 2, 0.5), ("b 100%", 2, 0.5)])
+    assert_rows(quarantine.select("path"), [("a/checkpoint-4",), ("a/checkpoint-6",)])
+
+
 def test_fine_tune(run, shards, tmp_path, vocabulary):
     for name, content in model_files(Transformer.untrained(vocabulary.size, 8, 4, 1, 1)).items():
         (tmp_path / name).write_bytes(content)
