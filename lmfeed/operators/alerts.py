@@ -61,10 +61,9 @@ def step_actions(
 
     A step does so on a multiple of the run's interval, or because of one of ``alerts``.
     """
-    steps = step_log.select(*EVENT, "loss")
+    steps = step_log.select(*EVENT, "loss").dropDuplicates(EVENT)
     return (
         with_settings(steps, runs, ["save_steps", "logging_steps"], LAUNCH_BLOCK, defaults)
-        .dropDuplicates(EVENT)
         .join(alerts.selectExpr(*EVENT, "true AS has_alert"), EVENT, "left")
         .selectExpr(
             *EVENT,

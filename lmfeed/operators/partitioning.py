@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,30 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10MB`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether all of ``df`` is so small that no key in it can be too large for a task."""
-    return 10 * estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return 10 * estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have on this cluster."""
-    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
@@ -39,7 +51,8 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
     """
     spark = df.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df)
-    if size <= MIN_TASK_BYTES or size >= cores * spark._jconf.filesMaxPartitionBytes():
+    full_split = _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if size <= MIN_TASK_BYTES or size >= cores * full_split:
         return df
     return df.repartition(min(cores, size // MIN_TASK_BYTES + 1), *by)
 
@@ -53,6 +66,8 @@ def attach(
     by ``salt``, a SQL expression that cuts a key's rows into pieces, and the lookup row is copied
     once per piece that occurs: a hot key spreads as far as it needs, and a rare key is not
     copied. A stream cannot list its pieces first, so there every key gets the same few.
+
+    Copies of one row share their salt. Adaptive execution splits a partition that they swell.
     """
     on = list(on)
     if fits_broadcast(lookup):

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lmfeed.functions.sql import quoted
+from lmfeed.operators.partitioning import spread
 from lmfeed.session import ship_package
 from lmfeed.settings import require_positive
 
@@ -55,4 +56,5 @@ def map_batches(
 
     ship_package(df.sparkSession)
     needed = df.select(*(quoted(name) for name in df.columns if name in {*inputs, *passed}))
-    return needed.mapInArrow(apply, StructType([*(df.schema[name] for name in passed), *added]))
+    result_schema = StructType([*(df.schema[name] for name in passed), *added])
+    return spread(needed).mapInArrow(apply, result_schema)

@@ -29,7 +29,8 @@ def stream_checkpoint_retention(
     The state remembers the paths seen, so a repeated row neither takes a second place nor brings
     an expired checkpoint back. New checkpoints compete only with those that their run has kept.
     """
-    kept = KeyedTable(listing.sparkSession, output_dir, "kept", key=["path"])
+    # With the run in the key, Spark picks out a delivery's runs before it resolves their changes.
+    kept = KeyedTable(listing.sparkSession, output_dir, "kept", key=["run_id", "path"])
     expired = expired_checkpoints(listing.sparkSession, output_dir)
 
     def store(arrived: DataFrame, delivery: int) -> None:

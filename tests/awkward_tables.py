@@ -157,7 +157,8 @@ def _shard_lines(random: Random) -> list[tuple]:
         "train/_hidden.jsonl": ["one\rtwo\r", "", "\u2028 stays \x0c", ""],
         "training/a.jsonl": LINES[1:2],
         "test/body.jsonl": [
-            '{"rank": 1, "body": null}', '{"title": "t", "body": "b", "Code": "c"}'
+            '{"rank": 1, "body": null}',
+            '{"title": "t", "body": "b", "Code": "c"}',
         ],
         "extra/numbers.jsonl": ['{"rank": 1}', "7"],
         "extra/broken.jsonl": ["{", ""],
@@ -167,7 +168,8 @@ def _shard_lines(random: Random) -> list[tuple]:
     # The wide spacing of line numbers puts one shard's lines into several blocks.
     return [
         (shard, 1 + n * 20_000, line)
-        for shard, lines in shards.items() for n, line in enumerate(lines)
+        for shard, lines in shards.items()
+        for n, line in enumerate(lines)
     ]
 
 
