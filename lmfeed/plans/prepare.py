@@ -21,7 +21,7 @@ from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_spli
 from lmfeed.operators.token_checks import with_problems
 from lmfeed.settings import DEFAULTS, require_positive
 from lmfeed.sources import files
-from lmfeed.sources.corpus import load_corpus, split_location
+from lmfeed.sources.corpus import file_groups, load_corpus, split_location
 from lmfeed.sources.file_order import number_in_file_order, read_lines
 from lmfeed.sources.store import Table
 from lmfeed.sources.token_cache import (
@@ -37,6 +37,9 @@ from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
 
+# A larger corpus is encoded in pieces of this size, which is the most work that a stop can lose.
+BYTES_PER_PIECE = 2 << 40
+
 
 @dataclass(frozen=True)
 class CorpusSource:
@@ -69,6 +72,15 @@ class CorpusSource:
         selected = select_splits(corpus.drop("position"), self.split, self.id_col)
         return selected.drop(self.id_col).withColumnRenamed("position", self.id_col)
 
+    def load_in_pieces(self, spark: SparkSession) -> list[DataFrame]:
+        """The same rows by groups of files, unless their ids depend on the whole corpus."""
+        if self.format == "table" or not (self.split is None or self.is_one_split):
+            return [self.load(spark)]
+        scan = self._scan(spark, self.split)
+        if self.id_col in scan.columns:
+            return file_groups(scan, BYTES_PER_PIECE)
+        return [number_in_file_order(scan, self.id_col)]
+
     def identity(self, spark: SparkSession) -> dict:
         """Facts that change whenever the rows do. For files, finding them reads no data."""
         if self.format == "table":
@@ -83,8 +95,11 @@ class CorpusSource:
             return [None]
         return sorted({term.split for term in parse_split_setting(self.split)})
 
+    def _scan(self, spark: SparkSession, split: str | None) -> DataFrame:
+        return load_corpus(spark, self.location, split, self.format, self.schema, self.allow_empty)
+
     def _load_split(self, spark: SparkSession, split: str | None) -> DataFrame:
-        rows = load_corpus(spark, self.location, split, self.format, self.schema, self.allow_empty)
+        rows = self._scan(spark, split)
         if self.id_col in rows.columns or self.format == "table":
             return rows
         return number_in_file_order(rows, self.id_col)
@@ -100,7 +115,8 @@ def prepare_corpus(
     """Turn ``source`` into fixed-length examples, through the token cache in ``cache_dir``.
 
     A complete entry for the same files, vocabulary and length is served without encoding
-    anything. A corpus that is already tokenized passes as stored and is not cached.
+    anything, and after a stop a large corpus goes on from the pieces that are done. A corpus that
+    is already tokenized passes as stored and is not cached.
     """
     require_positive(max_length=max_length)
     entry = cache_entry(spark, cache_dir, source.identity(spark), vocabulary, max_length)
@@ -109,11 +125,14 @@ def prepare_corpus(
     if cached and (source.allow_empty or not cached.examples.isEmpty()):
         log.info("serving %s from %s", source.location, entry.path)
         return cached
-    corpus = source.load(spark)
-    examples = ensure_tokenized(corpus, vocabulary, max_length, source.id_col, source.text_col)
-    if is_tokenized(corpus):
+    pieces = source.load_in_pieces(spark)
+    examples = [
+        ensure_tokenized(piece, vocabulary, max_length, source.id_col, source.text_col)
+        for piece in pieces
+    ]
+    if is_tokenized(pieces[0]):
         log.info("%s is already tokenized", source.location)
-        return Prepared(examples)
+        return Prepared(reduce(DataFrame.unionByName, examples))
     log.info("encoding %s into %s", source.location, entry.path)
     return write_token_cache(examples, entry)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lmfeed.functions.sql import quoted
+from lmfeed.operators.partitioning import estimated_bytes
 from lmfeed.operators.splits import UnknownSplitError
 from lmfeed.sources import files
 
@@ -123,6 +124,18 @@ def _in_written_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.select(*map(quoted, dict.fromkeys(written + rows.columns)))
 
 
+def file_groups(scan: DataFrame, group_bytes: int) -> list[DataFrame]:
+    """Cut a scan into groups of whole files of about ``group_bytes``, the same in every session.
+
+    Spark applies the filter to its list of files, so each group opens only its own.
+    """
+    groups = estimated_bytes(scan) // group_bytes + 1
+    if groups == 1:
+        return [scan]
+    group = F.pmod(F.xxhash64(scan.metadataColumn("_metadata")["file_path"]), F.lit(groups))
+    return [scan.where(group == n) for n in range(groups)]
+
+
 def write_corpus(corpus: DataFrame, folder: str, format: str = "parquet") -> None:
     """Write ``corpus`` to a new ``folder``, with one sub-folder per value of ``split``."""
     data_source, options = _data_source(format)

@@ -71,15 +71,18 @@ class Table:
         self,
         rows: DataFrame,
         *,
+        including: Sequence[Table] = (),
         partition_by: Sequence[str] = (),
         side_files: Mapping[str, bytes] | None = None,
         properties: Mapping | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored.
 
+        The rows of the tables in ``including`` belong to it too, shared rather than copied.
         ``side_files`` and the JSON ``properties`` become visible together with the rows.
         """
-        return self._rows(self._write(rows, [], partition_by, side_files, properties))
+        shared = [part for table in including for part in table.current().parts]
+        return self._rows(self._write(rows, shared, partition_by, side_files, properties))
 
     def superseded(self) -> list[str]:
         """The older version folders that the table no longer needs, for housekeeping to clear."""
@@ -145,8 +148,8 @@ class KeyedTable(Table):
     absent; the row stays stored, so a late older one cannot bring the key back.
 
     A merge writes only the changes, and reading resolves them, so its cost does not grow with
-    the table. Once there are ``max_parts`` parts, the recent ones are folded together. Until its
-    first merge the table holds the rows of ``base``, which are shared rather than copied.
+    the table. Once there are ``max_parts`` parts, the recent ones are folded together. Changes
+    apply on top of the rows of ``base``, which are never copied.
     """
 
     def __init__(
@@ -169,7 +172,7 @@ class KeyedTable(Table):
 
         A ``delivery`` number equal to that of the previous merge marks a replay, which is skipped.
         """
-        version = self.current() or (self.base and self.base.current())
+        version = self.current()
         if version and delivery is not None and version.properties.get("delivery") == delivery:
             return
         if self.precedence == ["_merge"]:
@@ -191,8 +194,10 @@ class KeyedTable(Table):
         return latest_per_key(rows, self.key, self.precedence)
 
     def _rows(self, version: Version) -> DataFrame:
-        schema, (oldest, *later) = version.schema, version.parts
-        rows = self._scan(schema, [oldest])
+        schema, parts = version.schema, version.parts
+        base = self.base and self.base.current()
+        oldest, later = (base.parts, parts) if base else (parts[:1], parts[1:])
+        rows = self._scan(schema, oldest)
         if later:
             changes = self._scan(schema, later)
             touched = changes.select(*self.key)

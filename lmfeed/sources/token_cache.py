@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +49,17 @@ def cache_entry(
     return Table(spark, cache_dir, fingerprint(recipe))
 
 
-def write_token_cache(examples: DataFrame, entry: Table) -> Prepared:
-    """Store ``examples`` in ``entry``, creating its folders, and return them as stored."""
-    return Prepared(entry.replace(examples), cache_hit=False, entry=entry)
+def write_token_cache(pieces: Sequence[DataFrame], entry: Table) -> Prepared:
+    """Store the examples of all ``pieces`` in ``entry``, and return them as stored.
+
+    Each piece is saved on its own, so a rerun after a stop skips those that are done. The entry
+    counts only once the last one is written.
+    """
+    saved = [Table(entry.spark, entry.path, f"{n}-of-{len(pieces)}") for n in range(1, len(pieces))]
+    for table, examples in zip(saved, pieces):
+        if not table.exists():
+            table.replace(examples)
+    return Prepared(entry.replace(pieces[-1], including=saved), cache_hit=False, entry=entry)
 
 
 def read_token_cache(entry: Table) -> Prepared | None:
@@ -61,7 +69,7 @@ def read_token_cache(entry: Table) -> Prepared | None:
 
 def cached_tokens(entry: Table, prepare: Callable[[], DataFrame]) -> Prepared:
     """Read ``entry`` if it is complete. Only otherwise is ``prepare`` called, to fill it."""
-    return read_token_cache(entry) or write_token_cache(prepare(), entry)
+    return read_token_cache(entry) or write_token_cache([prepare()], entry)
 
 
 def live_cache(entry: Table) -> KeyedTable:
