@@ -77,6 +77,5 @@ def live_cache(entry: Table) -> KeyedTable:
 
     ``entry`` itself stays true to the input that it was made from.
     """
-    return KeyedTable(
-        entry.spark, entry.path, "live", key=["example_id"], precedence=CHANGE_PRECEDENCE, base=entry
-    )
+    location = entry.spark, entry.path, "live"
+    return KeyedTable(*location, key=["example_id"], precedence=CHANGE_PRECEDENCE, base=entry)
