@@ -9,7 +9,7 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from weakref import WeakKeyDictionary
 
@@ -42,25 +42,31 @@ def encode(
     Null is empty text and no token is added. ``token_count`` is always the full count, while
     ``keep`` limits the ids that travel back to the JVM.
     """
-    ship_package(spark)
-    digest, content = _broadcast(spark, vocabulary)
+    encoder = task_encoder(spark, vocabulary.read(spark), load_encoder)
 
     @F.arrow_udf("token_ids array<int>, token_count int")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        if digest not in _worker_encoders:
-            _worker_encoders[digest] = load_encoder(content.value)
-        return _encode_array(texts, _worker_encoders[digest], keep)
+        return _encode_array(texts, encoder(), keep)
 
     return encode_texts(text)
 
 
-def _broadcast(spark: SparkSession, vocabulary: Vocabulary) -> tuple[str, Broadcast]:
-    content = vocabulary.read(spark)
+def task_encoder(
+    spark: SparkSession, content: bytes, load: Callable[[bytes], Encoder]
+) -> Callable[[], Encoder]:
+    """A function for tasks to call, which gives ``load(content)`` and loads once per worker."""
+    ship_package(spark)
     digest = hashlib.sha256(content).hexdigest()
     sent = _broadcasts.setdefault(spark.sparkContext, {})
     if digest not in sent:
         sent[digest] = spark.sparkContext.broadcast(content)
-    return digest, sent[digest]
+    return partial(_worker_encoder, digest, sent[digest], load)
+
+
+def _worker_encoder(digest: str, content: Broadcast, load: Callable[[bytes], Encoder]) -> Encoder:
+    if digest not in _worker_encoders:
+        _worker_encoders[digest] = load(content.value)
+    return _worker_encoders[digest]
 
 
 def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None) -> pa.Array:
