@@ -9,18 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import array_of, named
-from lmfeed.operators.partitioning import fits_one_task
 from lmfeed.session import materialize
 
 # Consecutive steps of a run that one task sorts together.
 STEPS_PER_BLOCK = 1 << 15
-# A block is a name and a few numbers, so this many take some hundred megabytes.
-MAX_BROADCAST_BLOCKS = 1_000_000
 
 # How an aggregate over earlier blocks combines with the same aggregate inside the block.
 _COMBINE = {
@@ -60,12 +56,7 @@ def over_earlier_rows(
             PARTITION BY {", ".join(partition)} ORDER BY {ordering}
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-    def result(carried: str, inside: str) -> str:
-        return f"{_COMBINE[aggregate].format(carried, inside)} AS {name}"
-
-    if fits_one_task(df):
-        return df.selectExpr("*", result("NULL", earlier(value, keys, order_by)))
-
+    combined = _COMBINE[aggregate].format("_carried", "_inside")
     # Spark adds this filter to one side of the join. On both, it lets them share their input.
     not_null = " AND ".join(f"{column} IS NOT NULL" for column in in_block)
     blocked = df.selectExpr("*", f"{block} AS _block").where(not_null)
@@ -78,7 +69,7 @@ def over_earlier_rows(
     return (
         blocked.select("*", *named(_inside=earlier(value, in_block, order_by)))
         .join(carried, in_block, "left")
-        .selectExpr(*df.columns, result("_carried", "_inside"))
+        .selectExpr(*df.columns, f"{combined} AS {name}")
     )
 
 
@@ -127,19 +118,16 @@ def sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
 def with_block_starts(blocks: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add ``_start``, the rows in all earlier blocks, to a table of blocks with their ``_size``.
 
-    Up to ``MAX_BROADCAST_BLOCKS`` blocks are added up directly and marked for broadcast, so
-    joining them back leaves the rows in place. More are added up range by range.
+    Blocks are added up range by range, and only one total per range leaves the cluster. The result
+    is stored, so a join broadcasts it only if its real size allows.
     """
-    few = blocks.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
-    if few.num_rows <= MAX_BROADCAST_BLOCKS:
-        few = few.sort_by([(column, "ascending") for column in order_by])
-        starts = pc.subtract(pc.cumulative_sum(few["_size"]), few["_size"])
-        return F.broadcast(blocks.sparkSession.createDataFrame(few.append_column("_start", starts)))
     ranges = sorted_ranges(blocks, order_by)
     sizes = dict(ranges.groupBy("_range").sum("_size").collect())
-    starts = array_of(accumulate((sizes.get(i, 0) for i in range(max(sizes))), initial=0), "bigint")
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = array_of(accumulate(earlier, initial=0), "bigint")
     inside = f"sum(_size) OVER (PARTITION BY _range ORDER BY {', '.join(order_by)})"
-    return ranges.select(*blocks.columns, *named(_start=f"{starts}[_range] + {inside} - _size"))
+    start = named(_start=f"{starts}[_range] + {inside} - _size")
+    return materialize(ranges.select(*blocks.columns, *start))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

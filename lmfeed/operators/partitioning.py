@@ -32,11 +32,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether all of ``df`` is so small that no key in it can be too large for a task."""
-    return 10 * estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have on this cluster."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,6 @@ import re
 
 import pytest
 
-from lmfeed.operators import ordering
 from lmfeed.operators.json_lines import parse_json_lines, shard_schemas
 from lmfeed.operators.splits import UnknownSplitError, select_splits
 from lmfeed.plans.prepare import CorpusSource
@@ -85,11 +84,11 @@ def test_published_layouts_give_only_the_train_files(spark, tmp_path, train, oth
         load_corpus(spark, str(tmp_path), "validation", "jsonl")
 
 
-@pytest.mark.parametrize("broadcast_blocks", [1000, 0])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_line_order_does_not_depend_on_how_files_are_cut(
-    spark, tmp_path, configure, as_if_large, monkeypatch, broadcast_blocks
+    spark, tmp_path, configure, as_if_large, broadcast_limit
 ):
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     configure("spark.sql.files.maxPartitionBytes", 150)
     contents = {
         "train/long.txt": "".join(f"line {n % 7}\r\n" for n in range(100)),
