@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ BLOCK_SETS = 1024
 # times more, until no set has untried candidates.
 FANOUT = 16
 
+_ROWS_PER_STEP = 64
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -241,60 +243,53 @@ def _candidates(
     )
     block = "if(stray, 0, stray_blocks) + pmod(hash(node), if(stray, stray_blocks, other_blocks))"
     facing = "explode(sequence(0, stray_blocks + if(stray, other_blocks, 0) - 1))"
+    entry = F.struct("node", "component", "block", "n_shingles", "parity", "probe")
     pairs = (
         members.join(broadcast_if_few(materialize(blocks)), "list")
         .selectExpr("list", "node", "component", f"{block} AS block", f"{facing} AS facing")
-        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
         .join(probes, "node")
-        .groupBy("list", "low", "high")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, settings, fanout),
-            "node bigint, partner bigint, collisions bigint, has_more boolean",
+        .groupBy("list", F.least("block", "facing"), F.greatest("block", "facing"))
+        .agg(F.collect_list(entry).alias("tile"))
+        .select("tile")
+        .mapInArrow(
+            lambda batches: (_search_tiles(batch["tile"], settings, fanout) for batch in batches),
+            "node bigint, partner bigint, collisions bigint",
         )
     )
-    own = Window.partitionBy("node")
-    place = F.row_number().over(own.orderBy(F.desc("collisions"), "partner"))
+    best_first = Window.partitionBy("node").orderBy(F.desc("collisions"), "partner")
     return (
-        pairs.repartition("node")
-        .groupBy("node", "partner", "collisions")
-        .agg(F.max("has_more").alias("has_more"))
-        .withColumn("place", place)
-        .withColumn("has_more", F.max(F.col("has_more") | (F.col("place") > fanout)).over(own))
+        pairs.distinct()
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= fanout)
-        .select("node", "partner", "has_more")
+        .selectExpr("node", "partner", f"place = {fanout} AS has_more")
     )
 
 
-def _search_tile(tile: pa.Table, settings: MinHash, fanout: int) -> pa.Table:
+def _search_tiles(tiles: pa.ListArray, settings: MinHash, fanout: int) -> pa.RecordBatch:
     """For each node of a tile's lower block, its best candidates in the higher block."""
+    entries = tiles.flatten()
     node, component, size, block = (
-        tile[name].to_numpy() for name in ("node", "component", "n_shingles", "block")
-    )
-    probe, parity = matrix(tile["probe"]), matrix(tile["parity"]).view(np.uint64)
-    lower, higher = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    collisions = np.zeros((len(lower), len(higher)), np.uint16)
-    for ours, theirs in zip(probe[lower].T.copy(), probe[higher].T.copy()):
-        collisions += ours[:, None] == theirs
-    apart = component[lower, None] != component[higher]
-    once = (block[lower, None] != block[higher]) | (node[lower, None] > node[higher])
-    rows, columns = np.nonzero((collisions >= settings.min_collisions) & apart & once)
-    a, b, collisions = lower[rows], higher[columns], collisions[rows, columns].astype(np.int64)
-
-    differing = np.zeros(len(a), np.int64)
-    for bits in parity.T:
-        differing += np.bitwise_count(bits[a] ^ bits[b])
-    differing, total = np.maximum(differing, abs(size[a] - size[b])), size[a] + size[b]
-    possible = np.flatnonzero((total - differing) / (total + differing) >= settings.threshold)
-
-    ranked = possible[np.lexsort([-collisions[possible], a[possible]])]
-    owners = a[ranked]
-    best = ranked[np.arange(len(ranked)) - np.searchsorted(owners, owners) < fanout]
-    has_more = np.bincount(owners, minlength=len(node)) > fanout
-    return pa.table(
-        {
-            "node": node[a[best]],
-            "partner": node[b[best]],
-            "collisions": collisions[best],
-            "has_more": has_more[a[best]],
-        }
+        entries.field(name).to_numpy() for name in ("node", "component", "n_shingles", "block")
     )
+    probe, parity = matrix(entries.field("probe")), matrix(entries.field("parity")).view(np.uint64)
+
+    def best_pairs(lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
+        apart = component[lower, None] != component[higher]
+        once = (block[lower, None] != block[higher]) | (node[lower, None] > node[higher])
+        collisions = (probe[lower, None] == probe[higher]).sum(axis=2)
+        rows, columns = np.nonzero((collisions >= settings.min_collisions) & apart & once)
+        a, b, collisions = lower[rows], higher[columns], collisions[rows, columns]
+        differing = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+        differing, total = np.maximum(differing, abs(size[a] - size[b])), size[a] + size[b]
+        possible = np.flatnonzero((total - differing) / (total + differing) >= settings.threshold)
+        ranked = possible[np.lexsort([-collisions[possible], a[possible]])]
+        best = ranked[np.arange(len(ranked)) - np.searchsorted(a[ranked], a[ranked]) < fanout]
+        return np.array([node[a[best]], node[b[best]], collisions[best]])
+
+    found = [np.empty((3, 0), np.int64)]
+    for start, end in pairwise(accumulate(tiles.value_lengths().to_pylist(), initial=0)):
+        sides = block[start:end]
+        lower, higher = (start + np.flatnonzero(sides == b) for b in (sides.min(), sides.max()))
+        for first in range(0, len(lower), _ROWS_PER_STEP):
+            found.append(best_pairs(lower[first : first + _ROWS_PER_STEP], higher))
+    return pa.record_batch(list(np.hstack(found)), ["node", "partner", "collisions"])
