@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# The most numbers, rows times columns, that ``broadcast_if_few`` sends: 32 MB of values.
-MAX_BROADCAST_NUMBERS = 4_000_000
+# The most numbers, rows times columns, that ``broadcast_if_few`` sends: 8 MB of values.
+MAX_BROADCAST_NUMBERS = 1_000_000
 
 
 def words(text: Column | str) -> Column:
