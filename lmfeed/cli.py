@@ -15,9 +15,6 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.models.averaging import Optimizer
-from lmfeed.models.fine_tune import fine_tune_model
-from lmfeed.models.model_files import read_model
 from lmfeed.plans.feed import build_training_feed
 from lmfeed.plans.prepare import (
     CorpusSource,
@@ -96,7 +93,11 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
     """Save a run's micro-batches in step order, from the start or from its latest checkpoint."""
     built = build_training_feed(
         spark,
-        *_training(spark, args),
+        _from(CorpusSource, args),
+        _vocabulary(spark, args),
+        args.cache_dir,
+        args.output_dir,
+        _from(RunSettings, args),
         run_id=args.run_id,
         listing=list_run_folders(spark, args.runs_root) if args.runs_root else None,
         tag=args.tag,
@@ -104,12 +105,6 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(built.steps)} of {built.max_steps} steps over {built.total_examples} examples")
 
 
-def _fine_tune(spark: SparkSession, args: Namespace) -> None:
-    """Fine-tune a GPT-2 style model on a corpus; run it again to resume after a stop."""
-    base = read_model(spark, args.base_model)
-    fine_tune_model(spark, base, *_training(spark, args), _from(Optimizer, args)).show()
-
-
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Store a catalog of the checkpoints in a folder that holds one output folder per run."""
     Table(spark, args.output_dir).replace(catalog_checkpoints(spark, args.runs_root)).show()
@@ -183,11 +178,6 @@ def _encoding(spark: SparkSession, args: Namespace) -> tuple[Vocabulary, str, in
     return _vocabulary(spark, args), args.cache_dir, args.max_length
 
 
-def _training(spark: SparkSession, args: Namespace) -> tuple:
-    folders = args.cache_dir, args.output_dir
-    return _from(CorpusSource, args), _vocabulary(spark, args), *folders, _from(RunSettings, args)
-
-
 def _number_options(settings: type, only: str | None = None) -> ArgumentParser:
     """One option per field of a dataclass of numbers."""
     options = ArgumentParser(add_help=False)
@@ -245,10 +235,6 @@ def _parser() -> ArgumentParser:
     batches.add_argument("--tag", default="final", help="saves under manual-<tag>")
     batches.add_argument("--run-id", help="the run to resume")
     batches.add_argument("--runs-root", help="the folder that holds one output folder per run")
-    training = command(
-        "fine-tune", _fine_tune, source, encoding, output, settings, _number_options(Optimizer)
-    )
-    training.add_argument("--base-model", required=True, help="holds config and safetensors files")
     command("catalog", _catalog, output).add_argument("runs_root")
     command("history", _history, output).add_argument("runs_root")
     command("merge-log", _merge_log, output).add_argument("events", help="a Parquet table")

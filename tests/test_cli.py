@@ -7,8 +7,6 @@ from pathlib import Path
 import pytest
 
 from lmfeed.cli import main
-from lmfeed.models.model_files import model_files
-from lmfeed.models.transformer import Transformer
 from lmfeed.operators.step_log import latest_attempts
 from lmfeed.plans.run_records import stored_step_log
 from lmfeed.sources.store import Table
@@ -75,14 +73,6 @@ def test_the_loss_history_of_a_folder_of_runs(run, spark, tmp_path):
     assert_rows(quarantine.select("path"), [("a/checkpoint-4",), ("a/checkpoint-6",)])
 
 
-def test_fine_tune(run, shards, tmp_path, vocabulary):
-    for name, content in model_files(Transformer.untrained(vocabulary.size, 8, 4, 1, 1)).items():
-        (tmp_path / name).write_bytes(content)
-    folders = "--base-model {tmp} --cache-dir {tmp}/cache --output-dir {tmp}/out"
-    assert "loss" in run(f"fine-tune {shards} --format jsonl --max-length 8 --replicas 2 {folders}")
-    assert list(tmp_path.glob("out/manual-final/*/model.safetensors"))
-
-
 @pytest.mark.parametrize(
     ("line", "table"),
     [
