@@ -27,9 +27,14 @@ def interval_loss(
 
     Alerts and restarts do not move the intervals, so the curves of runs can be compared.
     """
+    counting = latest_attempts(step_log)
+    return finished_intervals(with_interval(counting, runs, step_block(), defaults))
+
+
+def finished_intervals(steps: DataFrame) -> DataFrame:
+    """The ``interval_loss`` of steps that have one row each and their ``interval_end``."""
     return (
-        with_interval(latest_attempts(step_log), runs, step_block(), defaults)
-        .selectExpr("*", f"if({finite('loss')}, loss, NULL) AS finite_loss")
+        steps.selectExpr("*", f"if({finite('loss')}, loss, NULL) AS finite_loss")
         .groupBy("run_id", "interval_end")
         .agg(
             *named(

@@ -2,7 +2,7 @@
 
 Every write goes to a new version folder::
 
-    <table>/v00000007-3fa9c1d2/manifest.json    schema, and the row folders that make the table
+    <table>/v00000007-3fa9c1d2/manifest.json    schema, row folders, and how merged rows resolve
     <table>/v00000007-3fa9c1d2/rows/            Parquet files, then Spark's _SUCCESS marker
 
 Readers take the newest version that has the marker, so a stop leaves the previous version in
@@ -16,7 +16,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,19 @@ from lmfeed.operators.partitioning import fits_broadcast
 from lmfeed.sources import files
 
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+# A table that serves lookups is sorted by bucket, in pages small enough to skip most of them.
+_BUCKETS, _ROWS_PER_PAGE = 1 << 16, 2000
+# The most ranges of buckets that one lookup hands to the Parquet reader.
+_MAX_BUCKET_RANGES = 64
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the stored rows of a ``KeyedTable`` resolve to one row per key."""
+
+    key: list[str]
+    precedence: list[str]
+    base: str | None  # the table that the changes apply to, relative to this one
 
 
 @dataclass(frozen=True)
@@ -38,10 +52,13 @@ class Version:
     schema: StructType
     parts: list[str]  # row folders, oldest first
     properties: dict
+    merge_rule: MergeRule | None
 
 
 class Table:
-    """A stored table that is replaced as a whole."""
+    """A stored table that is replaced as a whole. Given only its path, it reads any table."""
+
+    merge_rule: MergeRule | None = None
 
     def __init__(self, spark: SparkSession, *path: str):
         self.spark = spark
@@ -108,13 +125,24 @@ class Table:
             schema=StructType.fromJson(manifest["schema"]),
             parts=[files.join(self.path, part) for part in manifest["parts"]],
             properties=manifest["properties"],
+            merge_rule=MergeRule(**rule) if (rule := manifest.get("merge")) else self.merge_rule,
         )
 
     def _scan(self, schema: StructType | str, parts: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self._scan(version.schema, version.parts)
+    def _rows(self, version: Version, where: str = "true") -> DataFrame:
+        schema, parts, rule = version.schema, version.parts, version.merge_rule
+        if rule is None:
+            return self._scan(schema, parts)
+        base = rule.base and Table(self.spark, self.path, rule.base).current()
+        oldest, later = (base.parts, parts) if base else (parts[:1], parts[1:])
+        rows = self._scan(schema, oldest).where(where)
+        if later:
+            rows = _apply_changes(rows, self._scan(schema, later).where(where), rule)
+        if "is_deleted" in schema.names:
+            rows = rows.where("is_deleted IS NOT TRUE")
+        return rows.drop("is_deleted", "_merge", "_bucket")
 
     def _write(
         self,
@@ -128,6 +156,7 @@ class Table:
         folder = files.join(self.path, name)
         parts = [*earlier_parts, files.join(folder, "rows")]
         manifest = {
+            "merge": self.merge_rule and asdict(self.merge_rule),
             "parts": [posixpath.relpath(part, self.path) for part in parts],
             "properties": dict(properties or {}),
             "schema": rows.schema.jsonValue(),
@@ -136,6 +165,8 @@ class Table:
         for file_name, content in contents.items():
             files.write_bytes(self.spark, files.join(folder, file_name), content)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if "_bucket" in rows.columns:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.parquet(parts[-1], partitionBy=list(partition_by) or None, compression="zstd")
         return self._version(name, manifest)
 
@@ -150,6 +181,9 @@ class KeyedTable(Table):
     A merge writes only the changes, and reading resolves them, so its cost does not grow with
     the table. Once there are ``max_parts`` parts, the recent ones are folded together. Changes
     apply on top of the rows of ``base``, which are never copied.
+
+    With ``locate_by``, SQL expressions that a row's key decides, files are sorted so that ``near``
+    can skip most of them.
     """
 
     def __init__(
@@ -159,12 +193,13 @@ class KeyedTable(Table):
         key: Sequence[str],
         precedence: Sequence[str] = (),
         base: Table | None = None,
+        locate_by: Sequence[str] = (),
         max_parts: int = 16,
     ):
         super().__init__(spark, *path)
-        self.key = list(key)
-        self.precedence = list(precedence) or ["_merge"]
-        self.base = base
+        relative_base = base and posixpath.relpath(base.path, self.path)
+        self.merge_rule = MergeRule(list(key), list(precedence) or ["_merge"], relative_base)
+        self.bucket = f"pmod(hash({', '.join(locate_by)}), {_BUCKETS})" if locate_by else None
         self.max_parts = max_parts
 
     def merge(self, changes: DataFrame, delivery: int | None = None) -> None:
@@ -175,14 +210,33 @@ class KeyedTable(Table):
         version = self.current()
         if version and delivery is not None and version.properties.get("delivery") == delivery:
             return
-        if self.precedence == ["_merge"]:
+        rule = self.merge_rule
+        if self.bucket:
+            changes = changes.withColumn("_bucket", F.expr(self.bucket))
+        if rule.precedence == ["_merge"]:
             changes = changes.withColumn("_merge", F.lit(self._next_number()))
         parts = version.parts if version else []
         if len(parts) >= self.max_parts:
             parts, folded = self._split_for_folding(parts)
-            changes = self._resolve(changes.unionByName(self._scan(changes.schema, folded)))
+            changes = changes.unionByName(self._scan(changes.schema, folded))
+            changes = latest_per_key(changes, rule.key, rule.precedence)
+        if self.bucket:
+            changes = changes.sortWithinPartitions("_bucket", *rule.key)
         self._write(changes, parts, properties={"delivery": delivery})
 
+    def near(self, rows: DataFrame, if_absent: StructType | str, where: str = "true") -> DataFrame:
+        """The stored rows that agree with one of ``rows`` on ``locate_by``, and a few others.
+
+        Parquet skips the pages of other buckets, so the cost follows ``rows`` and not the table.
+        ``where`` narrows the scan further. It is applied before changes are resolved, so once true
+        for a key it must stay true.
+        """
+        version = self.current()
+        if version is None:
+            return self._scan(if_absent, [])
+        buckets = rows.selectExpr(self.bucket).distinct().toArrow().column(0).sort().to_pylist()
+        return self._rows(version, f"({_covering_ranges(buckets)}) AND ({where})")
+
     def _split_for_folding(self, parts: list[str]) -> tuple[list[str], list[str]]:
         """Leave an old part alone until the parts after it have reached half its size."""
         sizes = [files.size(self.spark, part) for part in parts]
@@ -190,25 +244,21 @@ class KeyedTable(Table):
         start = next(outgrown, len(parts) - 1)
         return parts[:start], parts[start:]
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.precedence)
 
-    def _rows(self, version: Version) -> DataFrame:
-        schema, parts = version.schema, version.parts
-        base = self.base and self.base.current()
-        oldest, later = (base.parts, parts) if base else (parts[:1], parts[1:])
-        rows = self._scan(schema, oldest)
-        if later:
-            changes = self._scan(schema, later)
-            touched = changes.select(*self.key)
-            if fits_broadcast(touched) and not fits_broadcast(rows):
-                # Few changes to a large table: its untouched rows need no shuffle.
-                touched = F.broadcast(touched)
-                contested = rows.join(touched, self.key, "left_semi").unionByName(changes)
-                untouched = rows.join(touched, self.key, "left_anti")
-                rows = untouched.unionByName(self._resolve(contested))
-            else:
-                rows = self._resolve(rows.unionByName(changes))
-        if "is_deleted" in schema.names:
-            rows = rows.where("is_deleted IS NOT TRUE")
-        return rows.select(*(name for name in schema.names if name not in ("is_deleted", "_merge")))
+def _apply_changes(rows: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    touched = changes.select(*rule.key)
+    if fits_broadcast(rows) or not fits_broadcast(touched):
+        return latest_per_key(rows.unionByName(changes), rule.key, rule.precedence)
+    # Few changes to a large table: its untouched rows need no shuffle.
+    contested = rows.join(F.broadcast(touched), rule.key, "left_semi").unionByName(changes)
+    untouched = rows.join(F.broadcast(touched), rule.key, "left_anti")
+    resolved = untouched.unionByName(latest_per_key(contested, rule.key, rule.precedence))
+    return resolved.select(rows.columns)
+
+
+def _covering_ranges(buckets: list[int]) -> str:
+    """SQL for a few ranges that hold all the sorted ``buckets`` and leave out the widest gaps."""
+    widest = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_BUCKET_RANGES - 1]
+    ends = sorted([*buckets[:1], *(end for gap in widest for end in gap), *buckets[-1:]])
+    ranges = (f"_bucket BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return " OR ".join(ranges) or "false"

@@ -9,11 +9,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lmfeed.functions.sql import finite, named
 from lmfeed.operators.activity import PERIOD_GAP, activity_slots, period_changes
 from lmfeed.operators.alerts import resource_alerts
-from lmfeed.operators.losses import with_interval
+from lmfeed.operators.losses import finished_intervals, with_interval
+from lmfeed.operators.ordering import latest_per_key, step_block
 from lmfeed.operators.progress import run_positions, with_fraction_done
 from lmfeed.operators.step_log import LAUNCH_BLOCK
 from lmfeed.settings import DEFAULTS, RunSettings
@@ -21,10 +22,6 @@ from lmfeed.sources import files
 from lmfeed.sources.store import KeyedTable
 from lmfeed.streaming.jobs import StreamJob, cached, start
 
-# A longer logging interval is kept in several parts, which bounds the size of a state row.
-STEPS_PER_PART = 1024
-_PART_KEY = ["run_id", "interval_end", "part"]
-
 
 def stream_resource_alerts(
     samples: DataFrame,
@@ -71,46 +68,24 @@ def stream_interval_loss(
 ) -> StreamJob:
     """Keep every run's loss curve current, correcting intervals for late and replayed steps.
 
-    The state holds each interval's events, so a delivery touches only its own intervals.
+    ``<output_dir>/intervals`` holds the finished intervals, and ``<output_dir>/steps`` the attempt
+    that counts at each step. A delivery reads and recomputes only the intervals that it touches.
     """
-    parts = _interval_parts(with_interval(step_log, runs, LAUNCH_BLOCK, defaults))
-    table = KeyedTable(step_log.sparkSession, output_dir, "intervals", key=_PART_KEY)
-    writer = parts.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    query = start(writer, output_dir, interval)
-    return StreamJob(query, lambda: _complete_intervals(table.read(if_absent=parts.schema)))
-
-
-def _interval_parts(steps: DataFrame) -> DataFrame:
-    """The highest step, and the count and sum of the finite losses, in each part of an interval."""
-    # Events are sorted by step and attempt, so the last one of each step is the one that counts.
-    counting = "filter(events, (e, i) -> NOT e.global_step <=> get(events, i + 1).global_step)"
-    return (
-        steps.selectExpr("*", f"(interval_end - global_step) div {STEPS_PER_PART} AS part")
-        .groupBy(*_PART_KEY)
-        .agg(*named(events="sort_array(collect_set(struct(global_step, attempt, loss)))"))
-        .selectExpr("*", f"filter({counting}.loss, loss -> {finite('loss')}) AS losses")
-        .selectExpr(
-            *_PART_KEY,
-            "element_at(events, -1).global_step AS highest_step",
-            "size(losses) AS finite_losses",
-            "aggregate(losses, 0D, (total, loss) -> total + loss) AS loss_sum",
-        )
-    )
-
-
-def _complete_intervals(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("run_id", "interval_end")
-        .agg(
-            *named(
-                global_step="max(highest_step)",
-                finite_losses="sum(finite_losses)",
-                mean_loss="try_divide(sum(loss_sum), sum(finite_losses))",
-            )
-        )
-        .where("global_step = interval_end")
-        .drop("interval_end")
-    )
+    spark, place = step_log.sparkSession, ["run_id", step_block("interval_end")]
+    events = with_interval(step_log, runs, LAUNCH_BLOCK, defaults).drop("logged_at")
+    key, ranking = ["run_id", "global_step"], ["attempt"]
+    steps = KeyedTable(spark, output_dir, "steps", key=key, precedence=ranking, locate_by=place)
+    curve = KeyedTable(spark, output_dir, "intervals", key=key)
+
+    def store(delivered: DataFrame, delivery: int) -> None:
+        with cached(latest_per_key(delivered, key, ranking)) as arrived:
+            steps.merge(arrived, delivery)
+            touched = arrived.select("run_id", "interval_end").distinct()
+            stored = steps.near(touched, events.schema).join(touched, touched.columns, "left_semi")
+            curve.merge(finished_intervals(stored), delivery)
+
+    query = start(events.writeStream.foreachBatch(store), output_dir, interval)
+    return StreamJob(query, lambda: curve.read(if_absent=finished_intervals(events).schema))
 
 
 def stream_activity_periods(
@@ -118,15 +93,26 @@ def stream_activity_periods(
 ) -> StreamJob:
     """Keep a table of the periods in which each run steps with no pause longer than ``gap``.
 
-    The stored periods are the only state. A late event may extend one or join two.
+    The stored periods are the only state. A late event may extend one or join two. A delivery
+    reads only its own runs' periods, and of those only the ones within ``gap`` of its times.
     """
-    table = KeyedTable(step_log.sparkSession, output_dir, "periods", key=["run_id", "first_at"])
+    spark, key = step_log.sparkSession, ["run_id", "first_at"]
+    table = KeyedTable(spark, output_dir, "periods", key=key, locate_by=["run_id"])
     schema = activity_slots(step_log, gap).schema
+    reach = (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
 
     def store(events: DataFrame, delivery: int) -> None:
         with cached(activity_slots(events, gap)) as slots:
-            stored = table.read(if_absent=schema).join(slots, "run_id", "left_semi")
-            table.merge(period_changes(stored, slots, gap), delivery)
+            since, until = slots.agg(*reach).first()
+            if since is None:
+                return
+            in_reach = f"last_at >= TIMESTAMP_NTZ '{since}' AND first_at <= TIMESTAMP_NTZ '{until}'"
+            stored = (
+                table.near(slots, schema, in_reach)
+                .join(slots.groupBy("run_id").agg(*reach), "run_id")
+                .where("last_at >= since AND first_at <= until")
+            )
+            table.merge(period_changes(stored.select(slots.columns), slots, gap), delivery)
 
     query = start(step_log.writeStream.foreachBatch(store), output_dir, interval)
     return StreamJob(query, lambda: table.read(if_absent=schema))

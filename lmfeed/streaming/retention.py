@@ -29,14 +29,14 @@ def stream_checkpoint_retention(
     The state remembers the paths seen, so a repeated row neither takes a second place nor brings
     an expired checkpoint back. New checkpoints compete only with those that their run has kept.
     """
-    # With the run in the key, Spark picks out a delivery's runs before it resolves their changes.
-    kept = KeyedTable(listing.sparkSession, output_dir, "kept", key=["run_id", "path"])
-    expired = expired_checkpoints(listing.sparkSession, output_dir)
+    spark = listing.sparkSession
+    kept = KeyedTable(spark, output_dir, "kept", key=["run_id", "path"], locate_by=["run_id"])
+    expired = expired_checkpoints(spark, output_dir)
 
     def store(arrived: DataFrame, delivery: int) -> None:
         with cached(arrived):
             arrived.count()  # commits the state, also in a replay that has nothing left to write
-            rivals = kept.read(if_absent=_KEPT_SCHEMA).join(
+            rivals = kept.near(arrived, _KEPT_SCHEMA).join(
                 arrived.select("run_id").distinct(), "run_id", "left_semi"
             )
             saves = arrived.unionByName(

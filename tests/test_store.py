@@ -43,6 +43,22 @@ def test_a_stopped_merge_leaves_the_table_as_it_was_and_a_rerun_completes_it(spa
     assert_rows(table.read(), [(1, 2, "new"), (2, 1, "added")])
 
 
+def test_a_path_alone_reads_changes_on_top_of_their_base(spark, folder):
+    base = Table(spark, f"file://{folder}")
+    base.replace(frame(spark, "id int, value string", [(1, "kept"), (2, "old"), (3, "gone")]))
+    live = KeyedTable(spark, base.path, "live", key=["id"], precedence=["revision"], base=base)
+    live.merge(frame(spark, CHANGES, [(2, 1, "new", False), (3, 1, None, True)]))
+    assert_rows(Table(spark, folder, "live").read(), [(1, None, "kept"), (2, 1, "new")])
+
+
+def test_a_lookup_of_many_keys_misses_none(spark, folder):
+    table = KeyedTable(spark, folder, key=["id"], locate_by=["id"])
+    table.merge(spark.range(5000))
+    wanted = spark.range(0, 5000, 25)
+    assert wanted.subtract(table.near(wanted, "id bigint")).isEmpty()
+    assert table.near(wanted.limit(0), "id bigint").isEmpty()
+
+
 def test_a_replayed_delivery_writes_nothing(spark, folder):
     table = KeyedTable(spark, folder, key=["id"])
     for _ in range(2):
@@ -60,7 +76,8 @@ def test_many_merges_agree_with_a_dictionary_and_keep_few_parts(spark, folder, p
         table.merge(frame(spark, CHANGES, rows).coalesce(1))
         for row in rows:
             expected[row[0]] = max(row, expected.get(row[0], row)) if precedence else row
-        assert_rows(table.read(), [row[:3] for row in expected.values() if not row[3]])
+        by_path = Table(spark, folder).read()
+        assert_rows(by_path, [row[:3] for row in expected.values() if not row[3]])
         assert len(table.current().parts) <= 3
 
 

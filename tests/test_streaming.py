@@ -15,12 +15,12 @@ from lmfeed.operators.alerts import resource_alerts
 from lmfeed.operators.checkpoints import checkpoint_retention
 from lmfeed.operators.losses import interval_loss
 from lmfeed.operators.progress import run_progress
-from lmfeed.sources.store import KeyedTable
+from lmfeed.sources.store import KeyedTable, Table
 from lmfeed.sources.tables import read_stream, read_table, table_path
 from lmfeed.streaming import monitoring
 from lmfeed.streaming.retention import expired_checkpoints, stream_checkpoint_retention
 from lmfeed.streaming.token_cache import stream_token_cache
-from tests.helpers import assert_rows, plain_example, rows_of
+from tests.helpers import assert_rows, plain_example, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -73,10 +73,11 @@ def test_run_progress(follow, table, output_dir):
     assert_rows(stored, rows_of(run_progress(table("step_log"), runs).drop("loss_text")))
 
 
-def test_interval_loss(follow, table, output_dir, as_if_large):
+def test_interval_loss(spark, follow, table, output_dir, as_if_large):
     runs = table("train_runs")
     stored = follow("step_log", lambda s: monitoring.stream_interval_loss(s, runs, output_dir))
     assert_rows(stored, rows_of(interval_loss(table("step_log"), runs)))
+    assert_rows(Table(spark, output_dir, "intervals").read(), rows_of(stored))
 
 
 def test_activity_periods(follow, table, output_dir):
@@ -141,6 +142,39 @@ def test_retention_survives_a_stop_between_its_two_tables(
     assert_retention_is_complete(spark, run(), table, output_dir)
 
 
+SAVE = "true AS is_dir", "'checkpoint-' || step AS name", "run_id || '/' || step AS path"
+EVENT = "1L AS attempt", "step AS global_step", "TIMESTAMP_NTZ '2025-01-01' AS logged_at"
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "job"),
+    [
+        ("output_listing", SAVE, lambda rows, out: stream_checkpoint_retention(rows, None, out)),
+        ("step_log", EVENT, lambda rows, out: monitoring.stream_interval_loss(rows, None, out)),
+        ("step_log", EVENT, monitoring.stream_activity_periods),
+    ],
+    ids=["retention", "losses", "activity"],
+)
+def test_one_runs_delivery_reads_a_small_share_of_a_large_store(
+    spark, folder, output_dir, monkeypatch, configure, name, columns, job
+):
+    def deliver(runs: int, step: int) -> None:
+        rows = spark.range(runs).selectExpr("string(id) AS run_id", f"{step}L AS step")
+        rows.selectExpr("run_id", *columns).write.parquet(f"{folder}/inbox/{step}")
+        job(read_stream(spark, f"{folder}/inbox", name), output_dir).query.awaitTermination()
+
+    def watched(*arguments):
+        scanned.append(rows_scanned(stored_rows(*arguments)))
+        return stored_rows(*arguments)
+
+    configure("spark.sql.shuffle.partitions", 2)
+    deliver(runs=100_000, step=10)
+    scanned, stored_rows = [], Table._rows
+    monkeypatch.setattr(Table, "_rows", watched)
+    deliver(runs=1, step=20)
+    assert 0 < sum(scanned) < 10_000
+
+
 def test_a_stream_without_deliveries_has_an_empty_table(spark, table, folder, output_dir):
     events = read_stream(spark, folder + "/*.parquet", "step_log")
     job = monitoring.stream_run_progress(events, table("train_runs"), output_dir)
