@@ -1,122 +1,139 @@
-"""When the clean-up that follows each save should have removed each checkpoint."""
+"""When the clean-up that follows each save should have removed each checkpoint.
 
-from __future__ import annotations
+With a limit of K, a checkpoint expires as soon as it and K higher-ranked ones exist: at the K-th
+earliest save time above it, or at its own if that is later. Saves need not follow step order.
+
+Draw a run's checkpoints by rank and by time, and those K-th times form one falling staircase. A
+grid of blocks is laid over the drawing, and counts per cell tell which cells the staircase crosses:
+at most one per diagonal. Each is settled from its own row and column of the grid, so the work is
+linear in the checkpoints whatever K is, and no task sees a whole run.
+"""
 
-import heapq
-from collections import namedtuple
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import attrgetter
+from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lmfeed.functions.sql import micros
+from lmfeed.functions.sql import named
 from lmfeed.operators.checkpoints import find_checkpoints
-from lmfeed.operators.ordering import step_block
+from lmfeed.operators.ordering import over_earlier_rows, sorted_ranges, step_block
 from lmfeed.operators.runs import with_settings
-from lmfeed.session import ship_package
+from lmfeed.session import materialize, ship_package
 from lmfeed.settings import DEFAULTS, RunSettings
 
-_ROWS_PER_BATCH = 10_000
+# The checkpoints in one row, and in one column, of the grid.
+BLOCK_CHECKPOINTS = 1 << 16
+
+_CELL = ["run_id", "save_total_limit", "row", "col"]
 
 
 def retention_after_each_save(
     listing: DataFrame, runs: DataFrame | None = None, defaults: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Every checkpoint with ``expired_at``, which is null for those that are still to be kept.
-
-    With a limit of K, a checkpoint expires as soon as it and K higher-ranked ones exist: at the
-    K-th earliest save time above it, or at its own if that is later. Saves need not follow step
-    order. A run is walked downwards in blocks of steps, and each block is first handed the K
-    earliest times of the blocks above it, so no task sees all checkpoints of a long run.
-    """
+    """Every checkpoint with ``expired_at``, which is null for those that are still to be kept."""
     ship_package(listing.sparkSession)
-    saves = find_checkpoints(listing, f"{micros('modified_at')} AS saved_at").distinct()
-    saves = with_settings(saves, runs, ["save_total_limit"], step_block("step"), defaults)
-    saves = saves.selectExpr(
-        "run_id",
-        f"{step_block('step')} AS block",
-        "save_total_limit AS `limit`",
-        "saved_at",
-        "step",
-        "path",
+    points, block = place_on_grid(listing, runs, defaults), BLOCK_CHECKPOINTS
+    crowded_out = (
+        cell_members(points)
+        .groupBy(*_CELL, "wanted")
+        .agg(*named(members="sort_array(collect_list(struct(newer, slot, modified_at, asks)))"))
+        .mapInArrow(
+            lambda batches: (_settle(batch, block) for batch in batches),
+            "run_id string, newer bigint, full_at timestamp_ntz",
+        )
     )
-    block_place = "row_number() OVER (PARTITION BY run_id, block ORDER BY saved_at)"
-    earliest = (
-        saves.selectExpr("run_id", "block", "`limit`", "saved_at", f"{block_place} AS n")
-        .where("n <= `limit`")
-        .drop("n")
+    expired_at = named(expired_at="if(full_at < modified_at, modified_at, full_at)")
+    joined = points.join(crowded_out, ["run_id", "newer"], "left")
+    return joined.select("path", "run_id", "step", *expired_at)
+
+
+def place_on_grid(listing: DataFrame, runs: DataFrame | None, defaults: RunSettings) -> DataFrame:
+    """Each checkpoint with the number of ``newer`` and of ``earlier`` ones, and its cell."""
+    saves = find_checkpoints(listing, "modified_at").distinct()
+    by_time = ["modified_at", "path"]
+    ranges = sorted_ranges(saves, ["run_id", *by_time])
+    counting = {"aggregate": "sum", "value": "1", "keys": ["run_id"]}
+    timed = over_earlier_rows(ranges, "earlier", **counting, order_by=by_time, block="_range")
+    steps = step_block("step")
+    ranked = over_earlier_rows(
+        timed, "newer", **counting, order_by=["step", "path"], block=steps, descending=True
     )
-    inherited = (
-        earliest.repartition("run_id")
-        .sortWithinPartitions("run_id", "block", ascending=False)
-        .mapInArrow(_inherit_times, earliest.schema)
-    )
-    return (
-        saves.unionByName(inherited, allowMissingColumns=True)
-        .repartition("run_id", "block")
-        .selectExpr("*", "path IS NULL AS is_inherited")
-        .sortWithinPartitions("run_id", "block", "is_inherited", "step", "path", ascending=False)
-        .mapInArrow(_expire, "path string, run_id string, step bigint, expired_at timestamp_ntz")
-    )
-
-
-class _EarliestTimes:
-    """The ``limit`` earliest of the times added so far."""
-
-    def __init__(self, limit: int):
-        self.limit = limit
-        self.negated: list[int] = []
-
-    def add(self, time: int) -> None:
-        push = heapq.heappush if len(self.negated) < self.limit else heapq.heappushpop
-        push(self.negated, -time)
+    cell = named(row=f"newer div {BLOCK_CHECKPOINTS}", col=f"earlier div {BLOCK_CHECKPOINTS}")
+    points = materialize(ranked.select("*", *cell))
+    return materialize(with_settings(points, runs, ["save_total_limit"], "row", defaults))
 
-    def full_since(self) -> int | None:
-        """The time by which ``limit`` of them had come."""
-        return -self.negated[0] if len(self.negated) == self.limit else None
 
+def cell_members(points: DataFrame) -> DataFrame:
+    """The points of each crossed cell's row, and those above it in its column.
 
-def _inherit_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, the earliest times of the blocks above it."""
-
-    def walk() -> Iterator[tuple]:
-        for (run_id, limit), run in groupby(_rows(batches), attrgetter("run_id", "limit")):
-            above = _EarliestTimes(limit)
-            for block, saves in groupby(run, attrgetter("block")):
-                yield from ((run_id, block, limit, -time) for time in above.negated)
-                for save in saves:
-                    above.add(save.saved_at)
-
-    types = {"block": pa.int64(), "limit": pa.int32(), "saved_at": pa.int64()}
-    return _batches(walk(), pa.schema({"run_id": pa.string(), **types}))
-
-
-def _expire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each block's inherited times, and then its checkpoints from the highest rank down."""
-
-    def walk() -> Iterator[tuple]:
-        same_block = attrgetter("run_id", "block", "limit")
-        for (run_id, _, limit), saves in groupby(_rows(batches), same_block):
-            above = _EarliestTimes(limit)
-            for save in saves:
-                if not save.is_inherited:
-                    full = above.full_since()
-                    expired_at = None if full is None else max(full, save.saved_at)
-                    yield save.path, run_id, save.step, expired_at
-                above.add(save.saved_at)
-
-    types = {"run_id": pa.string(), "step": pa.int64(), "expired_at": pa.timestamp("us")}
-    return _batches(walk(), pa.schema({"path": pa.string(), **types}))
+    A cell has ``wanted`` saves to go, beyond those that are both newer and earlier than all of it.
+    ``slot`` is a point's place in the cell's column from 1, or just outside it. A point ``asks``
+    for its expiry unless it lies above the cell or among its run's K highest.
+    """
+    counts = points.groupBy(*_CELL).agg(*named(saves="count(*)"))
+    every_cell = (
+        counts.groupBy("run_id", "save_total_limit")
+        .agg(*named(last="max(row)"))
+        .selectExpr("*", "explode(sequence(0, last)) AS row")
+        .repartition("run_id", "row")
+        .selectExpr(*_CELL[:3], "explode(sequence(0, last)) AS col", "0 AS saves")
+    )
+    along, down = "PARTITION BY run_id, row ORDER BY col", "PARTITION BY run_id, col ORDER BY row"
+    crossed = (
+        counts.union(every_cell)
+        .selectExpr("*", f"sum(saves) OVER ({along}) AS in_row")
+        .groupBy(*_CELL, "in_row")
+        .agg(*named(before="in_row - sum(saves)"))
+        .select(
+            *_CELL,
+            *named(
+                reached=f"sum(in_row) OVER ({down}) >= save_total_limit",
+                wanted=f"save_total_limit + before - sum(before) OVER ({down})",
+            ),
+        )
+        .where("reached AND wanted > 0")
+    )
+    points = points.drop("save_total_limit")
+    beside = points.drop("col").join(crossed, ["run_id", "row"])
+    above = points.drop("row").join(crossed, ["run_id", "col"])
+    top, left = f"row * {BLOCK_CHECKPOINTS}", f"col * {BLOCK_CHECKPOINTS}"
+    return beside.unionByName(above.where(f"newer < {top}")).select(
+        *_CELL,
+        *["wanted", "newer", "modified_at"],
+        *named(
+            slot=f"least(greatest(earlier - {left}, -1), {BLOCK_CHECKPOINTS}) + 1",
+            asks=f"newer >= greatest({top}, save_total_limit)",
+        ),
+    )
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        row = namedtuple("Save", batch.schema.names)
-        yield from map(row, *(column.to_pylist() for column in batch.columns))
+def _settle(cells: pa.RecordBatch, block: int) -> pa.RecordBatch:
+    """For each asking member, the ``wanted``-th earliest save above it, if that is in the cell."""
+    members, cell = cells["members"].flatten(), cells["members"].value_parent_indices().to_numpy()
+    slots, wanted = members.field("slot").to_numpy(), cells["wanted"].to_numpy()[cell]
+    starts, asks = np.searchsorted(cell, cell), np.asarray(members.field("asks"))
+    asking = np.flatnonzero(asks & (np.arange(len(cell)) - starts >= wanted))
+    found = _kth_smallest(slots, starts[asking], asking, wanted[asking] - 1)
+    inside = (slots[found] >= 1) & (slots[found] <= block)
+    return pa.record_batch(
+        {
+            "run_id": cells["run_id"].take(cell[asking[inside]]),
+            "newer": members.field("newer").take(asking[inside]),
+            "full_at": members.field("modified_at").take(found[inside]),
+        }
+    )
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+def _kth_smallest(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: np.ndarray
+) -> np.ndarray:
+    """Where the k-th smallest, from 0, of each range lies. All descend a wavelet matrix at once."""
+    order, bounds = np.arange(len(values)), np.array([starts, ends])
+    for bit in reversed(range(int(values.max()).bit_length())):
+        low = values[order] >> bit & 1 == 0
+        lows_before = np.append(0, np.cumsum(low))[bounds]
+        lows = lows_before[1] - lows_before[0]
+        bounds = np.where(k < lows, lows_before, low.sum() + bounds - lows_before)
+        k, order = np.where(k < lows, k, k - lows), np.append(order[low], order[~low])
+    return order[bounds[0]]

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from lmfeed.operators import expiry
 from lmfeed.operators.alerts import resource_alerts, step_actions
 from lmfeed.operators.checkpoints import checkpoint_retention, latest_checkpoint
 from lmfeed.operators.expiry import retention_after_each_save
@@ -55,7 +56,10 @@ def test_a_missing_folder_has_no_checkpoints(spark, folder):
 
 
 @pytest.mark.parametrize("limit", [1, 5, 40])
-def test_expiry_times_equal_those_of_cleaning_up_after_every_save(spark, as_if_large, limit):
+def test_expiry_times_equal_those_of_cleaning_up_after_every_save(
+    spark, as_if_large, monkeypatch, limit
+):
+    monkeypatch.setattr(expiry, "BLOCK_CHECKPOINTS", 16)
     random = Random(limit)
     steps = random.sample(range(500_000), 200)
     times = {step: datetime(2025, 1, 1) + timedelta(hours=random.randrange(60)) for step in steps}
@@ -70,6 +74,15 @@ def test_expiry_times_equal_those_of_cleaning_up_after_every_save(spark, as_if_l
     assert_rows(result.select("step", "expired_at"), expired_at.items())
 
 
+@pytest.mark.parametrize("limit", [1000, 1_000_000])
+def test_expiry_takes_linear_work_for_sparse_steps_and_any_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(expiry, "BLOCK_CHECKPOINTS", 32)
+    times = (datetime(2025, 1, 1) + timedelta(hours=n) for n in Random(0).sample(range(2000), 2000))
+    rows = [("a", f"checkpoint-{n}000000", True, f"a/{n}", 1, at) for n, at in enumerate(times)]
+    listing, settings = frame(spark, "output_listing", rows), RunSettings(save_total_limit=limit)
+    assert expiry.cell_members(expiry.place_on_grid(listing, None, settings)).count() <= 4 * 2000
+
+
 def test_the_monitor_counts_steps_since_the_process_started(spark):
     # Step, the step resumed from, memory available and in all, and CPU load.
     readings = [
