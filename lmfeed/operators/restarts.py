@@ -14,9 +14,9 @@ from lmfeed.operators.changes import latest_changes
 from lmfeed.operators.checkpoints import MANUAL_STEP, find_checkpoints
 from lmfeed.operators.ordering import over_earlier_rows, sorted_ranges, step_block
 from lmfeed.operators.partitioning import attach
-from lmfeed.operators.runs import setting, with_step_plan
+from lmfeed.operators.runs import setting, with_settings, with_step_plan
 from lmfeed.operators.schedule import epoch_schedule
-from lmfeed.operators.step_log import LAUNCH, on_interval
+from lmfeed.operators.step_log import EVENT, LAUNCH, LAUNCH_BLOCK, on_interval
 from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
 
@@ -45,34 +45,51 @@ def checkpoint_causes(
     )
 
 
-def audit_resume_points(launches: DataFrame, listing: DataFrame) -> DataFrame:
+def audit_resume_points(
+    launches: DataFrame,
+    listing: DataFrame,
+    step_log: DataFrame,
+    runs: DataFrame | None = None,
+    defaults: RunSettings = DEFAULTS,
+) -> DataFrame:
     """Whether each launch went on from the highest checkpoint that had been saved by its start.
 
-    ``available_step`` is that checkpoint's step, 0 without one. ``verdict`` is ``latest`` if the
-    launch resumed there, ``older`` if it fell back and so redid ``repeated_steps``, and
-    ``unlisted`` if it resumed further on, as from a checkpoint that has since been removed.
+    Today's listing alone cannot tell, as checkpoints expire and a fallback rewrites those it
+    skipped. ``available_step`` is the highest step known to have been saved by then: it is listed
+    as that old, or an earlier launch resumed from it. ``due_step`` is the highest regular save step
+    that an earlier launch logged. Either is 0 if there is none.
+
+    ``verdict`` is ``older`` if the launch resumed below ``available_step`` and so redid
+    ``repeated_steps``, and ``latest`` if it resumed at the higher of the two steps. Otherwise the
+    evidence is gone, and it is ``unknown``.
     """
     saves = (
         find_checkpoints(listing, "modified_at AS happened_at")
         .groupBy("run_id", "happened_at")
         .agg(*named(step="max(step)"))
     )
-    starts = launches.selectExpr(*LAUNCH, "resumed_from", "started_at AS happened_at")
+    due = (
+        with_settings(step_log.select(*EVENT), runs, ["save_steps"], LAUNCH_BLOCK, defaults)
+        .where(on_interval("save_steps"))
+        .groupBy(*LAUNCH)
+        .agg(*named(due="max(global_step)"))
+    )
+    starts = launches.selectExpr(*LAUNCH, "resumed_from AS step", "started_at AS happened_at")
     # A save has no attempt, so it sorts ahead of a launch that starts at the same instant.
-    in_time = ["happened_at", "attempt"]
-    events = starts.unionByName(saves, allowMissingColumns=True)
-    timeline = sorted_ranges(events, ["run_id", *in_time])
+    in_time = {"keys": ["run_id"], "order_by": ["happened_at", "attempt"], "block": "_range"}
+    events = starts.join(due, LAUNCH, "left").unionByName(saves, allowMissingColumns=True)
     verdict = """CASE
-        WHEN resumed_from = available_step THEN 'latest'
         WHEN resumed_from < available_step THEN 'older'
-        ELSE 'unlisted'
+        WHEN resumed_from = greatest(available_step, due_step) THEN 'latest'
+        ELSE 'unknown'
     END"""
     return (
-        over_earlier_rows(
-            timeline, "saved", "max", "step", keys=["run_id"], order_by=in_time, block="_range"
-        )
+        sorted_ranges(events, ["run_id", *in_time["order_by"]])
+        .transform(over_earlier_rows, "available_step", "max", "step", **in_time)
+        .transform(over_earlier_rows, "due_step", "max", "due", **in_time)
         .where("attempt IS NOT NULL")
-        .selectExpr(*LAUNCH, "resumed_from", "coalesce(saved, 0) AS available_step")
+        .selectExpr(*LAUNCH, "step AS resumed_from", "available_step", "due_step")
+        .fillna(0, ["available_step", "due_step"])
         .select(
             "*",
             *named(verdict=verdict, repeated_steps="greatest(available_step - resumed_from, 0)"),
@@ -81,25 +98,33 @@ def audit_resume_points(launches: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def interrupt_saves(launches: DataFrame, step_log: DataFrame, listing: DataFrame) -> DataFrame:
-    """For each interrupted launch, whether it saved its model under ``manual-step<stop_step>``.
+    """For each interrupted launch, whether its save under ``manual-step<stop_step>`` is stored.
 
-    ``stop_step`` is the highest step that the launch logged, or else the one it resumed from.
+    ``stop_step`` is the highest step that the launch logged, or else the one it resumed from. The
+    folder must have been written between the launch's start and that of the run's next launch.
     """
     reached = step_log.groupBy(*LAUNCH).agg(*named(reached="max(global_step)"))
+    later_first = {"order_by": ["attempt"], "block": step_block("attempt"), "descending": True}
     stops = materialize(
-        launches.where("exit_reason = 'interrupted'")
+        over_earlier_rows(launches, "until", "min", "started_at", keys=["run_id"], **later_first)
+        .where("exit_reason = 'interrupted'")
         .join(reached, LAUNCH, "left")
-        .selectExpr(*LAUNCH, "coalesce(reached, resumed_from) AS stop_step")
+        .selectExpr(*LAUNCH, "started_at", "until", "coalesce(reached, resumed_from) AS stop_step")
     )
+    # Leading zeros give a step at most 18 folders.
     folders = (
-        listing.selectExpr("run_id", f"{MANUAL_STEP} AS stop_step", "path")
+        listing.selectExpr("run_id", f"{MANUAL_STEP} AS stop_step", "path", "modified_at")
         .where("stop_step IS NOT NULL")
         .groupBy("run_id", "stop_step")
-        .agg(*named(path="max(path)"))
+        .agg(*named(folders="collect_set(struct(path, modified_at))"))
     )
+    is_own = "f.modified_at >= started_at AND (f.modified_at < until OR until IS NULL)"
     # A run that is restarted in a loop can stop at the same step any number of times.
-    found = attach(stops, folders, ["run_id", "stop_step"], step_block("attempt"))
-    return found.selectExpr(*LAUNCH, "stop_step", "path IS NOT NULL AS saved", "path")
+    return (
+        attach(stops, folders, ["run_id", "stop_step"], step_block("attempt"))
+        .selectExpr("*", f"array_max(filter(folders, f -> {is_own}).path) AS path")
+        .selectExpr(*LAUNCH, "stop_step", "path IS NOT NULL AS saved", "path")
+    )
 
 
 def resume_drift(

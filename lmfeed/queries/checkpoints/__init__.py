@@ -89,8 +89,8 @@ def checkpoint_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each process went on from the latest checkpoint that existed when it started."""
-    launches, listing = read_tables(spark, data_dir, "run_launches", "output_listing")
-    return restarts.audit_resume_points(launches, listing)
+    names = "run_launches", "output_listing", "step_log", "train_runs"
+    return restarts.audit_resume_points(*read_tables(spark, data_dir, *names))
 
 
 def interrupt_saves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,40 +40,72 @@ def test_a_checkpoint_takes_the_first_cause_that_applies(spark):
     assert_rows(result.select("path", "cause"), causes.items())
 
 
-def test_a_launch_is_compared_with_the_checkpoints_saved_by_its_start(spark):
+def hour(number: float) -> datetime:
+    return NOON + timedelta(hours=number)
+
+
+def saved_at(spark, hours: dict[str, float]):
+    rows = [(*path.split("/"), True, path, None, hour(at)) for path, at in hours.items()]
+    return frame(spark, "output_listing", rows * 2)
+
+
+def test_a_launch_is_compared_with_the_checkpoints_known_by_its_start(spark):
     random = Random(5)
 
     def draw() -> tuple[str, int, datetime]:
         at = NOON + timedelta(minutes=random.randrange(40))
         return random.choice(["hot"] * 8 + ["a", "b"]), at.minute + random.randrange(-2, 3) + 2, at
 
-    saves = {save[:2]: save for save in (draw() for _ in range(80))}.values()
-    starts = [(attempt, draw()) for attempt in range(1, 121)]
+    saves = list({save[:2]: save for save in (draw() for _ in range(80))}.values())
+    starts = sorted((draw() for _ in range(120)), key=lambda start: start[2])
     expected = []
-    for attempt, (run, resumed, started) in starts:
-        best = max((s for r, s, at in saves if r == run and at <= started), default=0)
-        verdict = "latest" if resumed == best else "older" if resumed < best else "unlisted"
-        expected.append((run, attempt, resumed, best, verdict, max(best - resumed, 0)))
+    for n, (run, resumed, started) in enumerate(starts):
+        best = max((s for r, s, at in saves + starts[:n] if r == run and at <= started), default=0)
+        verdict = "latest" if resumed == best else "older" if resumed < best else "unknown"
+        expected.append((run, n, resumed, best, 0, verdict, max(best - resumed, 0)))
     listing = [(run, f"checkpoint-{s}", True, f"{run}/{s}", None, at) for run, s, at in saves]
-    launches = [(run, n, "host", "cpu", at, resumed) for n, (run, resumed, at) in starts]
+    launches = [(run, n, "host", "cpu", at, step) for n, (run, step, at) in enumerate(starts)]
     result = restarts.audit_resume_points(
-        frame(spark, "run_launches", launches), frame(spark, "output_listing", listing * 2)
+        frame(spark, "run_launches", launches),
+        frame(spark, "output_listing", listing * 2),
+        frame(spark, "step_log", []),
     )
-    assert {row[4] for row in expected} == {"latest", "older", "unlisted"}
+    assert {row[5] for row in expected} == {"latest", "older", "unknown"}
     assert_rows(result, expected)
 
 
-def test_only_a_manual_save_at_the_stop_step_counts(spark):
-    # Attempt, the step resumed from, and how the launch ended.
-    ends = [(1, 0, "interrupted"), (2, 0, "interrupted"), (3, 7, "interrupted"), (4, 0, None)]
-    launches = [("a", n, "host", "cpu", NOON, resumed, None, why) for n, resumed, why in ends]
+def test_a_fallback_shows_though_the_skipped_checkpoint_was_rewritten_or_expired(spark):
+    resumes = {"rewritten": [0, 100, 50], "expired": [0, 100, 50], "no_trace": [0, 50]}
+    launches = [
+        (run, n, "host", "cpu", hour(n), step)
+        for run, steps in resumes.items()
+        for n, step in enumerate(steps, 1)
+    ]
+    listing = {"rewritten/checkpoint-50": 1.2, "rewritten/checkpoint-100": 3.5}
+    listing |= {"expired/checkpoint-900": 9, "no_trace/checkpoint-50": 1.2}
+    result = restarts.audit_resume_points(
+        frame(spark, "run_launches", launches),
+        saved_at(spark, listing),
+        frame(spark, "step_log", [(run, 1, step) for run in resumes for step in (50, 100, 120)]),
+    )
+    history = [(1, "latest", 0), (2, "latest", 0), (3, "older", 50)]
+    expected = [(run, *row) for run in ("rewritten", "expired") for row in history]
+    expected += [("no_trace", 1, "latest", 0), ("no_trace", 2, "unknown", 0)]
+    assert_rows(result.select("run_id", "attempt", "verdict", "repeated_steps"), expected)
+
+
+def test_only_a_launchs_own_manual_save_at_its_stop_step_counts(spark):
+    # The step resumed from, and how the launch ended. Attempts 1, 3 and 4 all stop at step 7.
+    ends = [(0, "interrupted")] * 2 + [(7, "interrupted")] * 2 + [(0, None)]
+    launches = [("a", n, "h", "cpu", hour(n), s, None, why) for n, (s, why) in enumerate(ends, 1)]
+    saves = {"a/manual-step7": 3.5, "a/manual-step07": 0, "a/checkpoint-9": 2, "b/manual-step9": 2}
     result = restarts.interrupt_saves(
         frame(spark, "run_launches", launches),
-        frame(spark, "step_log", [("a", 1, 6), ("a", 1, 7), ("a", 1, 7), ("a", 2, 9), ("a", 4, 7)]),
-        folders(spark, "a/manual-step7", "a/manual-step07", "a/checkpoint-9", "b/manual-step9"),
+        frame(spark, "step_log", [("a", 1, 6), ("a", 1, 7), ("a", 1, 7), ("a", 2, 9), ("a", 5, 7)]),
+        saved_at(spark, saves),
     )
-    saved = (7, True, "a/manual-step7")
-    assert_rows(result, [("a", 1, *saved), ("a", 2, 9, False, None), ("a", 3, *saved)])
+    unsaved = [("a", n, step, False, None) for n, step in [(1, 7), (2, 9), (4, 7)]]
+    assert_rows(result, [*unsaved, ("a", 3, 7, True, "a/manual-step7")])
 
 
 def test_drift_equals_that_of_splicing_the_two_feeds(spark):
