@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lmfeed.functions.sql import ceil_div, named
-from lmfeed.operators.partitioning import attach, hash_salt
+from lmfeed.operators.partitioning import attach, fits_broadcast, hash_salt
+from lmfeed.session import materialize
 from lmfeed.settings import COUNT_SETTINGS, DEFAULTS, RunSettings
 
 # The range in which each threshold can tell a healthy host from a strained one.
@@ -31,12 +32,15 @@ def with_settings(
 ) -> DataFrame:
     """Add the named settings of each event's run; ``salt`` is as for ``attach``.
 
-    Unregistered runs take ``defaults``, and so do all runs if there is no register.
+    Unregistered runs take ``defaults``, and so do all runs if there is no register. Only runs with
+    settings of their own need a lookup, so a large register is cut to those and measured again.
     """
     if runs is None:
         joined = events.select("*", *named(**dict.fromkeys(names, "int(NULL)")))
     else:
-        joined = attach(events, runs.select("run_id", *names), ["run_id"], salt)
+        differs = (f"{setting(n, defaults)} != double('{getattr(defaults, n)}')" for n in names)
+        own = runs.select("run_id", *names).where(" OR ".join(differs))
+        joined = attach(events, own if fits_broadcast(own) else materialize(own), ["run_id"], salt)
     return joined.select(*events.columns, *named(**{n: setting(n, defaults) for n in names}))
 
 
