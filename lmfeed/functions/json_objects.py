@@ -23,26 +23,57 @@ from lmfeed.session import ship_package
 
 _BIGINT_LIMIT = (1 << 63) - 1
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+# A string, a stretch without strings and brackets, or any one character.
+_JSON_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"?|[^"\[\]{}]+|.', re.DOTALL)
+# No reader here looks at the content of values nested deeper than this.
+_READ_DEPTH = 8
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _any_integer(digits: str) -> int:
+    """Python refuses thousands of digits, and the first 400 already exceed every double."""
+    return int(digits[:400])
+
+
 # Corpus lines follow the standard. Trainers also write bare NaN and Infinity.
 _LINE_DECODER = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=float)
-_STATE_DECODER = json.JSONDecoder()
+_STATE_DECODER = json.JSONDecoder(parse_int=_any_integer)
 
 
 def _parse_object(raw: bytes | None, decoder: json.JSONDecoder) -> dict | None:
     """The object that ``raw`` holds, or None unless it is exactly one."""
     try:
-        value = decoder.decode((raw or b"").decode())
-    except (ValueError, RecursionError):
+        text = (raw or b"").decode()
+        try:
+            value = decoder.decode(text)
+        except RecursionError:
+            value = decoder.decode(_without_depth(text, decoder))
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
+def _without_depth(text: str, decoder: json.JSONDecoder) -> str:
+    """Check each array and object below ``_READ_DEPTH`` on its own, and put ``[]`` in its place."""
+    levels: list[list[str]] = [[]]
+    for token in _JSON_TOKEN.findall(text):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            closed = "".join(levels.pop())
+            if len(levels) > _READ_DEPTH:
+                decoder.decode(closed)
+                closed = "[]"
+            levels[-1].append(closed)
+    if len(levels) > 1:
+        raise ValueError("an array or object is not closed")
+    return "".join(levels[0])
+
+
 def _apply(spark: SparkSession, read: Callable, result_type: str, text: Column | str) -> Column:
     """A column of ``read`` applied to the UTF-8 bytes of each text."""
     ship_package(spark)

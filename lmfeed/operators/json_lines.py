@@ -13,7 +13,7 @@ from lmfeed.functions.json_objects import object_members, text_member
 from lmfeed.functions.sql import named
 from lmfeed.operators.examples import TEXT_COLUMNS, TRAINING_COLUMNS
 from lmfeed.operators.ordering import with_block_starts
-from lmfeed.operators.partitioning import spread
+from lmfeed.operators.partitioning import spread, task_count
 from lmfeed.session import materialize
 
 # Consecutive lines of a shard that one task numbers together.
@@ -32,31 +32,33 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
 
     ``code`` and ``content`` must each be a string, null or absent. The text member is chosen
     once for all lines: ``code`` if any accepted line has it, else ``content``. Ids follow shard
-    name and line number. Each distinct line is parsed once.
+    name and line number. The texts of a large input are shuffled once, by blocks of lines, which
+    serves to drop repeats, to number the lines and to join each block's start.
     """
-    block = ["shard", "block"]
+    block, line = ["shard", "block"], ["shard", "line_no", "digest"]
     parsed = materialize(
-        spread(lines.select("shard", "line_no", "raw_line").distinct(), "shard", "line_no")
+        spread(lines.select("shard", "line_no", "raw_line"), "shard", "line_no")
         .where(r"btrim(raw_line, ' \t') != ''")
         .withColumn("member", text_member(lines.sparkSession, "raw_line", TEXT_COLUMNS))
         .selectExpr(
             "shard",
             "line_no",
             f"line_no div {LINES_PER_BLOCK} AS block",
+            "xxhash64(raw_line) AS digest",
             "member.accepted",
             "member.choice",
             "if(member.accepted, member.text, raw_line) AS text",
         )
-        .selectExpr(
-            "*", "count_if(accepted) OVER (PARTITION BY shard, block ORDER BY line_no) AS place"
-        )
     )
     accepted = parsed.where("accepted")
     choice = accepted.selectExpr(f"coalesce(min(choice), {len(TEXT_COLUMNS) - 1})").first()[0]
-    blocks = with_block_starts(accepted.groupBy(*block).agg(*named(_size="count(*)")), block)
+    sizes = accepted.groupBy(*block).agg(*named(_size="count(DISTINCT line_no, digest)"))
+    place = "row_number() OVER (PARTITION BY shard, block ORDER BY line_no, digest)"
     texts = (
-        spread(accepted, "shard", "line_no")
-        .join(blocks, block)
+        accepted.repartition(task_count(lines.sparkSession), *block)
+        .distinct()
+        .selectExpr("*", f"{place} AS place")
+        .join(with_block_starts(sizes, block), block)
         .selectExpr(
             "_start + place - 1 AS example_id",
             "shard",
@@ -64,8 +66,8 @@ def parse_json_lines(lines: DataFrame) -> ParsedLines:
             f"if(choice = {choice}, text, NULL) AS text",
         )
     )
-    rejected = parsed.where("NOT accepted").selectExpr("shard", "line_no", "text AS raw_line")
-    return ParsedLines(texts, rejected, TEXT_COLUMNS[choice])
+    rejected = parsed.where("NOT accepted").selectExpr(*line, "text AS raw_line").distinct()
+    return ParsedLines(texts, rejected.drop("digest"), TEXT_COLUMNS[choice])
 
 
 def shard_schemas(lines: DataFrame) -> DataFrame:
