@@ -20,6 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.session import ship_package
+from lmfeed.settings import DEFAULTS, require_positive
 from lmfeed.vocabulary import Vocabulary, is_json_vocabulary
 
 Encoder = Callable[[str], Sequence[int]]
@@ -35,18 +36,23 @@ _worker_encoders: dict[str, Encoder] = {}
 
 
 def encode(
-    spark: SparkSession, text: Column | str, vocabulary: Vocabulary, keep: int | None = None
+    spark: SparkSession,
+    text: Column | str,
+    vocabulary: Vocabulary,
+    keep: int | None = None,
+    batch_size: int = DEFAULTS.encode_batch_size,
 ) -> Column:
     """Encode whole texts to ``struct<token_ids array<int>, token_count int>``.
 
     Null is empty text and no token is added. ``token_count`` is always the full count, while
-    ``keep`` limits the ids that travel back to the JVM.
+    ``keep`` limits the ids that travel back to the JVM. A task encodes ``batch_size`` texts at once.
     """
+    require_positive(batch_size=batch_size)
     encoder = task_encoder(spark, vocabulary.read(spark), load_encoder)
 
     @F.arrow_udf("token_ids array<int>, token_count int")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        return _encode_array(texts, encoder(), keep)
+        return _encode_array(texts, encoder(), keep, batch_size)
 
     return encode_texts(text)
 
@@ -69,21 +75,26 @@ def _worker_encoder(digest: str, content: Broadcast, load: Callable[[bytes], Enc
     return _worker_encoders[digest]
 
 
-def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None) -> pa.Array:
-    """Encode each distinct text of a batch once; corpora of source code are full of copies."""
-    distinct = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None, batch_size: int) -> pa.Array:
+    """Encode each distinct text once; corpora of source code are full of copies."""
+    coded = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+    starts = range(0, max(len(coded.dictionary), 1), batch_size)
+    batches = [_encode_batch(coded.dictionary.slice(s, batch_size), encoder, keep) for s in starts]
+    return pa.concat_arrays(batches).take(coded.indices)
+
+
+def _encode_batch(texts: pa.Array, encoder: Encoder, keep: int | None) -> pa.Array:
     counts, kept = [], [np.empty(0, np.int32)]
-    for raw in distinct.dictionary:
+    for raw in texts:
         # Spark strings may hold invalid UTF-8, which must not fail the task.
         ids = encoder(raw.as_py().decode(errors="replace"))
         counts.append(len(ids))
         kept.append(np.array(ids[:keep], np.int32))
     offsets = pa.array(np.cumsum([len(ids) for ids in kept]), pa.int32())
-    encoded = pa.StructArray.from_arrays(
+    return pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(offsets, np.concatenate(kept)), pa.array(counts, pa.int32())],
         ["token_ids", "token_count"],
     )
-    return encoded.take(distinct.indices)
 
 
 def load_encoder(content: bytes) -> Encoder:

@@ -13,16 +13,18 @@ from lmfeed.settings import DEFAULTS
 _BATCH_KEY = ("epoch", "global_step", "micro_batch")
 
 
-def collate_batches(visits: DataFrame, pad_id: int, batch_size: int) -> DataFrame:
+def collate_batches(
+    visits: DataFrame, pad_id: int, batch_size: int, side: str = "right"
+) -> DataFrame:
     """One row per micro-batch, with its examples stacked in schedule order.
 
     ``visits`` is a schedule with ``input_ids`` and ``attention_mask``. Ragged examples are padded
-    on the right to the longest in their micro-batch. Labels are rebuilt from the padded ids, so
+    on ``side`` to the longest in their micro-batch. Labels are rebuilt from the padded ids, so
     supplied labels are never read. The rows of ``schedule_in_shards`` stay in their partitions
     and in step order.
     """
     labelled = mask_labels(visits, pad_id)
-    return _wrap_singles(labelled) if batch_size == 1 else _stack(labelled, pad_id)
+    return _wrap_singles(labelled) if batch_size == 1 else _stack(labelled, pad_id, side)
 
 
 def _wrap_singles(visits: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def _wrap_singles(visits: DataFrame) -> DataFrame:
     )
 
 
-def _stack(visits: DataFrame, pad_id: int) -> DataFrame:
+def _stack(visits: DataFrame, pad_id: int, side: str) -> DataFrame:
     def padded(name: str, fill: int) -> Column:
-        rows = F.transform(f"members.{name}", lambda row: pad_tokens(row, F.col("width"), fill))
-        return rows.alias(name)
+        rows, width = F.col(f"members.{name}"), F.col("width")
+        return F.transform(rows, lambda row: pad_tokens(row, width, fill, side)).alias(name)
 
     members = f"sort_array(collect_list(struct(pos, example_id, {', '.join(TRAINING_COLUMNS)})))"
     shard = ["shard"] if "shard" in visits.columns else []

@@ -62,18 +62,29 @@ def select_text(
 
 
 def tokenize(
-    df: DataFrame, text_col: str, vocabulary: Vocabulary, keep: int | None = None
+    df: DataFrame,
+    text_col: str,
+    vocabulary: Vocabulary,
+    keep: int | None = None,
+    batch_size: int = DEFAULTS.encode_batch_size,
 ) -> DataFrame:
     """Replace the text by ``token_ids``, its whole encoding, and ``token_count``.
 
-    With ``keep``, ``token_ids`` holds only so many ids; the count is still the full one.
+    With ``keep``, ``token_ids`` holds only so many ids; the count is still the full one. At most
+    ``batch_size`` texts are encoded at once, which changes no row.
     """
-    encoded = encode(df.sparkSession, quoted(text_col), vocabulary, keep)
+    encoded = encode(df.sparkSession, quoted(text_col), vocabulary, keep, batch_size)
     others = [quoted(name) for name in df.columns if name != text_col]
     return df.select(*others, encoded.alias("_encoded")).select(*others, "_encoded.*")
 
 
-def keep_tokens(df: DataFrame, text_col: str, vocabulary: Vocabulary, max_length: int) -> DataFrame:
+def keep_tokens(
+    df: DataFrame,
+    text_col: str,
+    vocabulary: Vocabulary,
+    max_length: int,
+    batch_size: int = DEFAULTS.encode_batch_size,
+) -> DataFrame:
     """Like ``tokenize``, but ``token_ids`` is what an example keeps of the text, unpadded.
 
     The start and end tokens that the vocabulary adds count towards the length and survive the cut.
@@ -82,7 +93,7 @@ def keep_tokens(df: DataFrame, text_col: str, vocabulary: Vocabulary, max_length
     opening = [] if vocabulary.start_id is None else [vocabulary.start_id]
     closing = [vocabulary.end_id] if vocabulary.append_end else []
     room = max(max_length - len(opening) - len(closing), 0)
-    encoded = tokenize(df, text_col, vocabulary, keep=room)
+    encoded = tokenize(df, text_col, vocabulary, room, batch_size)
     if not opening and not closing:
         return encoded
     framed = F.expr(f"concat({array_of(opening)}, token_ids, {array_of(closing)})")
@@ -90,11 +101,15 @@ def keep_tokens(df: DataFrame, text_col: str, vocabulary: Vocabulary, max_length
 
 
 def encode_examples(
-    df: DataFrame, text_col: str, vocabulary: Vocabulary, max_length: int = DEFAULTS.max_length
+    df: DataFrame,
+    text_col: str,
+    vocabulary: Vocabulary,
+    max_length: int = DEFAULTS.max_length,
+    batch_size: int = DEFAULTS.encode_batch_size,
 ) -> DataFrame:
     """Replace the text by ``input_ids``, ``attention_mask`` and ``labels`` of ``max_length``."""
     side = vocabulary.padding_side
-    padded = keep_tokens(df, text_col, vocabulary, max_length).withColumns(
+    padded = keep_tokens(df, text_col, vocabulary, max_length, batch_size).withColumns(
         {
             "input_ids": pad_tokens("token_ids", max_length, vocabulary.fill_id, side),
             "attention_mask": attention_mask("token_ids", max_length, side),
@@ -139,12 +154,13 @@ def ensure_tokenized(
     max_length: int = DEFAULTS.max_length,
     id_col: str = "example_id",
     text_col: str | None = None,
+    batch_size: int = DEFAULTS.encode_batch_size,
 ) -> DataFrame:
     """The examples of any corpus. A tokenized one passes as stored: not cut, padded or masked."""
     if is_tokenized(df):
         return training_columns(df, id_col)
     texts = spread(select_text(df, id_col, text_col), "example_id")
-    return encode_examples(texts, "text", vocabulary, max_length)
+    return encode_examples(texts, "text", vocabulary, max_length, batch_size)
 
 
 def next_token_targets(

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from lmfeed.functions.sql import array_of, named, quoted
 from lmfeed.operators.partitioning import task_count
 
 _TERM = re.compile(r"([\w.-]+)(?:\[(-?[0-9]+%?)?:(-?[0-9]+%?)?\])?")
+_SAMPLES_PER_RANGE = 8
 
 
 class UnknownSplitError(ValueError):
@@ -52,14 +51,19 @@ def parse_split_setting(setting: str) -> list[SplitSlice]:
 
 
 def select_splits(corpus: DataFrame, setting: str, id_col: str = "example_id") -> DataFrame:
-    """The rows that ``setting`` names, with ``position`` from 0, term by term in id order.
+    """The rows that ``setting`` names, with ``position`` from 0, term by term in id order."""
+    selected = slice_splits(corpus, parse_split_setting(setting), id_col)
+    return selected.select(*named(position="_position"), *map(quoted, corpus.columns))
 
-    Two passes over the ids alone cut them into even ranges and count each range. That tells
-    which ranges a slice touches, so only those are read in full, each sorted by its own task.
+
+def slice_splits(corpus: DataFrame, terms: Sequence[SplitSlice], id_col: str) -> DataFrame:
+    """The rows of ``terms``, with ``_place`` in their split and ``_position`` in the selection.
+
+    Ids may be numbers or strings. Passes over them alone cut them into even ranges and count each
+    range. That tells which ranges a slice touches, so only those are read in full, each sorted by
+    its own task.
     """
-    terms, row_id = parse_split_setting(setting), quoted(id_col)
-    if not isinstance(corpus.schema[id_col].dataType, NumericType):
-        raise ValueError(f"a split setting needs numeric ids, which {id_col!r} does not hold")
+    row_id = quoted(id_col)
     ranged = _with_id_ranges(corpus.where(F.col("split").isin([t.split for t in terms])), row_id)
     census = (
         ranged.groupBy("split", "_range")
@@ -73,22 +77,25 @@ def select_splits(corpus: DataFrame, setting: str, id_col: str = "example_id") -
             raise UnknownSplitError(f"no split {term.split!r} in the corpus")
         places = term.places(sum(row.size for row in ranges))
         part = _take_places(ranged.where(F.col("split") == term.split), row_id, ranges, places)
-        numbered = named(position=f"_place + {position - places.start}")
-        parts.append(part.select(*numbered, *map(quoted, corpus.columns)))
+        parts.append(part.withColumn("_position", F.col("_place") + (position - places.start)))
         position += len(places)
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, parts).drop("_range")
 
 
 def _with_id_ranges(rows: DataFrame, row_id: str) -> DataFrame:
-    """Add ``_range``, which rises with the id and gives every task about as many rows."""
-    from pyspark.ml.feature import Bucketizer
-
-    count = task_count(rows.sparkSession)
-    keyed = rows.selectExpr("*", f"double({row_id}) AS _key")
-    bounds = keyed.approxQuantile("_key", [i / count for i in range(count)], 0.25 / count)
-    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(keyed)
-    return ranged.withColumn("_range", F.expr("int(_range)"))
+    """Add ``_range``: how many of some sampled ids, about one per task, are at or below the id."""
+    share = min(_SAMPLES_PER_RANGE * task_count(rows.sparkSession) / max(rows.count(), 1), 1.0)
+    sample = rows.select(row_id).sample(share, seed=0).toArrow().column(0).drop_null()
+    bounds = sample.sort().to_pylist()[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    if not bounds:
+        return rows.withColumn("_range", F.lit(0))
+
+    def advance(found: Column, step: Column) -> Column:
+        passed = F.get(F.lit(bounds), found + step - 1) <= F.col(row_id)
+        return F.when(passed, found + step).otherwise(found)
+
+    halving = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    return rows.withColumn("_range", F.aggregate(F.lit(halving), F.lit(0), advance))
 
 
 def _take_places(rows: DataFrame, row_id: str, ranges: Sequence[Row], places: range) -> DataFrame:

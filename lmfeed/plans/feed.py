@@ -17,6 +17,7 @@ from lmfeed.plans.prepare import CorpusSource, prepare_corpus
 from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources.exports import save_with_vocabulary
+from lmfeed.sources.model_folder import read_model_folder
 from lmfeed.sources.store import Table
 from lmfeed.vocabulary import Vocabulary
 
@@ -43,7 +44,7 @@ class Feed:
 def build_training_feed(
     spark: SparkSession,
     source: CorpusSource,
-    vocabulary: Vocabulary,
+    vocabulary: Vocabulary | str,
     cache_dir: str,
     output_dir: str,
     settings: RunSettings = DEFAULTS,
@@ -56,6 +57,7 @@ def build_training_feed(
 ) -> Feed:
     """Go from a corpus to a run's micro-batches, saved in step order under ``manual-<tag>``.
 
+    ``vocabulary`` may be a saved model's folder, which then decides tokens and padding side.
     A first run and a restart are the same call. Given ``run_id`` and a ``listing`` of output
     folders, the feed starts after that run's latest checkpoint, if it has one, and its expired
     checkpoints are listed in ``<output_dir>/expired_checkpoints``. ``after_step`` and
@@ -64,9 +66,13 @@ def build_training_feed(
     """
     if (run_id is None) != (listing is None):
         raise ValueError("run_id and listing must be given together")
+    if isinstance(vocabulary, str):
+        vocabulary = read_model_folder(spark, vocabulary)
     if listing is not None:
         after_step = max(after_step, _start_up(listing, run_id, output_dir, settings))
-    prepared = prepare_corpus(spark, source, vocabulary, cache_dir, settings.max_length)
+    prepared = prepare_corpus(
+        spark, source, vocabulary, cache_dir, settings.max_length, settings.encode_batch_size
+    )
     feed = export_feed(
         prepared.examples,
         vocabulary,
@@ -94,7 +100,8 @@ def export_feed(
     """Schedule, stack and save any table of examples, such as a refreshed token cache.
 
     Set ``check_rows`` for examples made elsewhere: those that cannot be stacked are then left
-    out, and listed in ``<output_dir>/left_out``.
+    out, and listed in ``<output_dir>/left_out``. A remainder is saved under its own tag,
+    ``<tag>-after-step<N>``, so the whole feed stays for a reader that falls back further.
     """
     ids = examples.select("example_id")
     if check_rows:
@@ -112,7 +119,10 @@ def export_feed(
     steps_per_shard = _steps_per_shard(examples.sparkSession, len(steps), settings)
     tokens = examples.select("example_id", "input_ids", "attention_mask")
     visits = schedule_in_shards(tokens, ids, settings, steps, steps_per_shard)
-    batches = collate_batches(visits, vocabulary.fill_id, settings.batch_size)
+    side = vocabulary.padding_side
+    batches = collate_batches(visits, vocabulary.fill_id, settings.batch_size, side)
+    if after_step:
+        tag = f"{tag}-after-step{after_step}" if tag else f"after-step{after_step}"
     return Feed(
         batches=save_with_vocabulary(batches, vocabulary, output_dir, tag, facts),
         examples=examples,

@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lmfeed.functions.sql import quoted
 from lmfeed.operators.changes import changed_examples
 from lmfeed.operators.examples import (
     TRAINING_COLUMNS,
+    choose_text_column,
     encode_examples,
     ensure_tokenized,
     is_tokenized,
@@ -20,9 +22,9 @@ from lmfeed.operators.json_lines import parse_json_lines
 from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_splits
 from lmfeed.operators.token_checks import with_problems
 from lmfeed.settings import DEFAULTS, require_positive
-from lmfeed.sources import files
-from lmfeed.sources.corpus import file_groups, load_corpus, split_location
+from lmfeed.sources.corpus import file_groups, load_corpus
 from lmfeed.sources.file_order import number_in_file_order, read_lines
+from lmfeed.sources.layout import find_layout
 from lmfeed.sources.store import Table
 from lmfeed.sources.token_cache import (
     Prepared,
@@ -52,7 +54,7 @@ class CorpusSource:
 
     location: str
     split: str | None = "train"
-    format: str = "parquet"
+    format: str | None = None  # found from the files if unset
     id_col: str = "example_id"
     text_col: str | None = None  # chosen from the schema if unset
     schema: str | None = None  # spares JSON Lines and CSV a pass to infer it
@@ -73,21 +75,29 @@ class CorpusSource:
         return selected.drop(self.id_col).withColumnRenamed("position", self.id_col)
 
     def load_in_pieces(self, spark: SparkSession) -> list[DataFrame]:
-        """The same rows by groups of files, unless their ids depend on the whole corpus."""
+        """The same rows by groups of files, unless their ids depend on the whole corpus.
+
+        Numbering copies the rows, so it takes only the columns that examples are made from.
+        """
         if self.format == "table" or not (self.split is None or self.is_one_split):
             return [self.load(spark)]
         scan = self._scan(spark, self.split)
         if self.id_col in scan.columns:
             return file_groups(scan, BYTES_PER_PIECE)
-        return [number_in_file_order(scan, self.id_col)]
+        if is_tokenized(scan):
+            needed = TRAINING_COLUMNS
+        else:
+            needed = [self.text_col or choose_text_column(scan.schema, exclude=["split"])]
+        pruned = scan.select(*(quoted(name) for name in scan.columns if name in needed))
+        return [number_in_file_order(pruned, self.id_col)]
 
     def identity(self, spark: SparkSession) -> dict:
         """Facts that change whenever the rows do. For files, finding them reads no data."""
         if self.format == "table":
             signatures = [content_signature(self._load_split(spark, n)) for n in self._splits()]
         else:
-            folders = {split_location(spark, self.location, name) for name in self._splits()}
-            signatures = [files.signature(spark, folder) for folder in sorted(folders)]
+            layout = find_layout(spark, self.location, self.format, self.split is not None)
+            signatures = [layout.files_of(name).signature(spark) for name in self._splits()]
         return asdict(self) | {"location": signatures, "allow_empty": None}
 
     def _splits(self) -> list[str | None]:
@@ -111,12 +121,14 @@ def prepare_corpus(
     vocabulary: Vocabulary,
     cache_dir: str,
     max_length: int = DEFAULTS.max_length,
+    batch_size: int = DEFAULTS.encode_batch_size,
 ) -> Prepared:
     """Turn ``source`` into fixed-length examples, through the token cache in ``cache_dir``.
 
     A complete entry for the same files, vocabulary and length is served without encoding
     anything, and after a stop a large corpus goes on from the pieces that are done. A corpus that
-    is already tokenized passes as stored and is not cached.
+    is already tokenized passes as stored and is not cached. ``batch_size`` texts are encoded at
+    once; the examples do not depend on it.
     """
     require_positive(max_length=max_length)
     entry = cache_entry(spark, cache_dir, source.identity(spark), vocabulary, max_length)
@@ -127,7 +139,7 @@ def prepare_corpus(
         return cached
     pieces = source.load_in_pieces(spark)
     examples = [
-        ensure_tokenized(piece, vocabulary, max_length, source.id_col, source.text_col)
+        ensure_tokenized(piece, vocabulary, max_length, source.id_col, source.text_col, batch_size)
         for piece in pieces
     ]
     if is_tokenized(pieces[0]):
@@ -151,7 +163,7 @@ def prepare_json_lines(
     their ``shard`` and ``line_no``. The lines set aside are stored in ``rejected_lines(entry)``.
     """
     if isinstance(lines, str):
-        signature = files.signature(spark, split_location(spark, lines, split))
+        signature = find_layout(spark, lines, "text").files_of(split).signature(spark)
     else:
         lines = lines.where(F.col("shard").startswith(f"{split}/"))
         signature = content_signature(lines)

@@ -39,9 +39,11 @@ class RunSettings:
     memory_threshold: float = 0.12  # alert below this share of free memory
     cpu_threshold: int = 95  # alert from this CPU load, in percent
     seed: int = 42  # fixes the order of every epoch
+    encode_batch_size: int = 128  # texts that a task encodes at once
 
     def __post_init__(self) -> None:
         require_positive(**{name: getattr(self, name) for name in COUNT_SETTINGS})
+        require_positive(encode_batch_size=self.encode_batch_size)
 
     @property
     def effective_batch(self) -> int:

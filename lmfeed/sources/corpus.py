@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lmfeed.functions.sql import quoted
 from lmfeed.operators.partitioning import estimated_bytes
 from lmfeed.operators.splits import UnknownSplitError
-from lmfeed.sources import files
+from lmfeed.sources.layout import FileSet, find_layout
 
 # Source code holds quotes, backslashes, line ends and outer white space, and Spark's CSV defaults
 # alter them all. Standard quoting of every field keeps a text intact.
@@ -32,11 +32,6 @@ FILE_FORMATS = {
     "text": ("text", {}),
 }
 
-# Names that show a folder's entries to be splits, rather than languages or other groupings.
-USUAL_SPLITS = ("train", "validation", "valid", "val", "dev", "test", "eval")
-# What follows the split's name in a file such as train.jsonl or train-00000-of-00008.parquet.
-_AFTER_SPLIT = "._-"
-
 
 def _data_source(format: str) -> tuple[str, dict]:
     if format not in FILE_FORMATS:
@@ -44,52 +39,31 @@ def _data_source(format: str) -> tuple[str, dict]:
     return FILE_FORMATS[format]
 
 
-def split_location(spark: SparkSession, source: str, split: str | None) -> str:
-    """Where a split's files lie, or ``source`` itself if its entries are not divided by split.
-
-    That is the folder ``<split>`` or ``split=<split>``, or a pattern for files named after it.
-    """
-    entries = files.names(spark, source) if split else []
-
-    def find(name: str) -> str | None:
-        for folder in (name, f"split={name}"):
-            if folder in entries:
-                return folder
-        prefixes = tuple(name + separator for separator in _AFTER_SPLIT)
-        named_files = any(entry.startswith(prefixes) for entry in entries)
-        return f"{name}[{_AFTER_SPLIT}]*" if named_files else None
-
-    if entries and (found := find(split)):
-        return files.join(source, found)
-    if any(map(find, USUAL_SPLITS)) or any(entry.startswith("split=") for entry in entries):
-        raise UnknownSplitError(f"no split {split!r} in {source}")
-    return source
-
-
 def load_corpus(
     spark: SparkSession,
     source: str,
     split: str | None = "train",
-    format: str = "parquet",
+    format: str | None = None,
     schema: StructType | str | None = None,
     allow_empty: bool = False,
 ) -> DataFrame:
     """Read one split of ``source`` with all its columns, or the whole corpus for ``None``.
 
-    A split is a sub-folder or the files named after it, and then no other file is touched, or a
-    value of the column ``split``. A corpus with none of these is all ``train``. ``format`` is one
-    of ``FILE_FORMATS``, or ``table`` if ``source`` names a catalog table. A record that cannot be
-    parsed fails the job.
+    A split is the files that ``find_layout`` gives it, and then no other file is opened, or a
+    value of the column ``split``. A corpus with neither is all ``train``. ``format`` is one of
+    ``FILE_FORMATS``, or ``table`` if ``source`` names a catalog table; by default the files' names
+    decide. A record that cannot be parsed fails the job.
 
     A split that the corpus lacks raises ``UnknownSplitError``; with ``allow_empty``, a value that
     the ``split`` column lacks just gives no rows.
     """
     if format == "table":
-        location, rows = source, spark.table(source)
+        rows, by_files = spark.table(source), False
     else:
-        location = split_location(spark, source, split)
-        rows = _read_files(spark, location, format, schema)
-    if split is None or location != source:
+        layout = find_layout(spark, source, format, by_split=split is not None)
+        rows = read_files(spark, layout.files_of(split), layout.format, schema)
+        by_files = bool(layout.splits)
+    if split is None or by_files:
         return rows
     in_split = F.col("split") == split if "split" in rows.columns else F.lit(split == "train")
     chosen = rows.where(in_split)
@@ -98,22 +72,21 @@ def load_corpus(
     return chosen
 
 
-def _read_files(
-    spark: SparkSession, location: str, format: str, schema: StructType | str | None
+def read_files(
+    spark: SparkSession, chosen: FileSet, format: str, schema: StructType | str | None = None
 ) -> DataFrame:
+    """The records of some files in one of ``FILE_FORMATS``, with their texts intact."""
     data_source, options = _data_source(format)
-    # Spark finds either the files in plain sub-folders or partition columns, but not both.
-    nested = not any("=" in name for name in files.names(spark, location))
-    options = options | {"mode": "FAILFAST", "recursiveFileLookup": nested}
+    options = options | {"mode": "FAILFAST"}
 
     def lines() -> DataFrame:
-        return spark.read.text(location, lineSep="\n", recursiveFileLookup=nested)
+        return chosen.load(spark, "text", lineSep="\n")
 
     if format == "csv":
         # Left to detect the record end itself, Spark also rewrites line ends inside the texts.
         header = lines().first()
         options["lineSep"] = "\r\n" if header and header.value.endswith("\r") else "\n"
-    rows = spark.read.load(location, data_source, schema, **options)
+    rows = chosen.load(spark, data_source, schema, **options)
     return _in_written_order(rows, lines()) if format == "jsonl" and schema is None else rows
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lmfeed.sources.model_folder import model_folder_files
 from lmfeed.sources.store import Table
 from lmfeed.vocabulary import Vocabulary
 
@@ -28,5 +29,5 @@ def save_with_vocabulary(
     """Store ``rows`` under ``tag`` with the vocabulary beside them, and return them as saved."""
     spark = rows.sparkSession
     return tagged_table(spark, output_dir, tag).replace(
-        rows, side_files=vocabulary.as_files(spark), properties=properties
+        rows, side_files=model_folder_files(spark, vocabulary), properties=properties
     )

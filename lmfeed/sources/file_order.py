@@ -1,7 +1,7 @@
 """Ids for a corpus that has none: rows are numbered by file name, then by place in the file.
 
 Large files are still read in parallel pieces. Each piece's rows are counted and the counts are
-added up in order, so the rows themselves are not shuffled.
+added up in order, so the rows stay in place as long as the pieces are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from lmfeed.operators.ordering import with_block_starts
 from lmfeed.operators.splits import UnknownSplitError
 from lmfeed.session import materialize, ship_package
 from lmfeed.sources import files
-from lmfeed.sources.corpus import split_location
+from lmfeed.sources.layout import FileSet, find_layout
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _PIECE = ["_file", "_offset"]
@@ -42,16 +42,17 @@ def read_lines(
     file's path below ``folder``, or the value of the ``shard=`` partition it was written to.
     ``example_id`` counts from 0 across shards, and ``line_no`` from 1 in each.
     """
-    location = split_location(spark, folder, split)
-    if location == folder and split != "train":
+    layout = find_layout(spark, folder, "text")
+    if not layout.splits and split != "train":
         raise UnknownSplitError(f"no split {split!r} in {folder}")
-    scan = spark.read.text(location, recursiveFileLookup=True)
+    chosen = layout.files_of(split)
+    scan = chosen.load(spark, "text", recursiveFileLookup=True)
     rows, pieces = _rows_and_pieces(scan, _shard_name(files.qualified(spark, folder)))
     lines_before = "sum(_size) OVER (PARTITION BY _shard ORDER BY _file, _offset) - _size"
     pieces = pieces.selectExpr("*", f"{lines_before} AS _lines_before")
     text = "value"
     if keep_byte_order_mark:
-        pieces = _with_marks(pieces, location)
+        pieces = _with_marks(pieces, folder, chosen)
         text = r"if(_marked AND _row = _first_row, '\uFEFF' || value, value)"
     line_no = "_lines_before + _row - _first_row + 1"
     return rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE).select(
@@ -86,12 +87,12 @@ def _shard_name(root: str) -> Column:
     return F.when(partition != "", _unescaped(partition)).otherwise(relative)
 
 
-def _with_marks(pieces: DataFrame, location: str) -> DataFrame:
+def _with_marks(pieces: DataFrame, folder: str, chosen: FileSet) -> DataFrame:
     """Add ``_marked``: the piece opens a file with a byte-order mark, which Spark has dropped."""
     spark, opening = pieces.sparkSession, F.col("_offset") == 0
-    if not files.tasks_can_open(files.qualified(spark, location)):
+    if not files.tasks_can_open(files.qualified(spark, folder)):
         # Only the JVM knows this file system, and it has no way to read less than whole files.
-        whole = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        whole = chosen.load(spark, "binaryFile", recursiveFileLookup=True)
         heads = whole.selectExpr("_metadata.file_path AS _file", "substr(content, 1, 3) AS _head")
         marked = opening & (F.col("_head") == F.lit(codecs.BOM_UTF8))
         return pieces.join(heads, "_file", "left").withColumn("_marked", marked).drop("_head")

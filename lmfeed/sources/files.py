@@ -43,6 +43,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
@@ -76,20 +81,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file at or under ``path`` is added, removed or rewritten.
-
-    ``path`` may be a pattern. The text comes from names, sizes and times; no file is opened.
-    """
+def file_signature(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when the file is rewritten; None if ``path`` is no single file."""
     system, location = _locate(spark, path)
-    if system.isFile(location):
-        status = system.getFileStatus(location)
-        return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = listing.selectExpr(
-        "count(*)", "sum(cast(xxhash64(path, length, modificationTime) AS decimal(38, 0)))"
-    ).first()
-    return f"{count}:{digest}"
+    if not system.isFile(location):
+        return None
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
 
 
 def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:

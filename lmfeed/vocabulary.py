@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import posixpath
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from lmfeed.sources import files
 
 # Vocabularies are broadcast, so larger files are refused. Real ones are a few megabytes.
 MAX_FILE_BYTES = 128 << 20
+END_TOKEN = "<|endoftext|>"
 
 # File, number of ids and end token of each vocabulary that is known by name.
 INSTALLED = {
@@ -33,7 +34,7 @@ class Vocabulary:
 
     path: str
     size: int  # ids run from 0 to size - 1
-    end_id: int
+    end_id: int | None
     pad_id: int | None = None
     start_id: int | None = None  # if set, it opens every example
     append_end: bool = False  # whether the end token closes every example
@@ -42,6 +43,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if self.padding_side not in ("left", "right"):
             raise ValueError(f"padding_side must be 'left' or 'right', not {self.padding_side!r}")
+        if self.end_id is None and (self.pad_id is None or self.append_end):
+            raise ValueError(f"{self.path} has no end token to pad or close examples with")
 
     @classmethod
     def named(cls, name: str = "byte_bpe_50k", **options) -> Vocabulary:
@@ -53,16 +56,14 @@ class Vocabulary:
 
     @classmethod
     def from_file(
-        cls, spark: SparkSession, path: str, end_token: str = "<|endoftext|>", **options
+        cls, spark: SparkSession, path: str, end_token: str = END_TOKEN, **options
     ) -> Vocabulary:
         """Take the size, special tokens and padding from a file; ``options`` override fields.
 
         A SentencePiece model names its own end token. In a JSON file it is ``end_token``.
         """
         path = files.qualified(spark, path)
-        content = read_vocabulary_file(spark, path)
-        is_json = is_json_vocabulary(content)
-        fields = (_json_fields(content, end_token) if is_json else _piece_fields(content)) | options
+        fields = VocabularyFile.parse(read_vocabulary_file(spark, path), end_token).fields | options
         if fields["end_id"] is None:
             raise ValueError(f"{path} has no end token {end_token!r}")
         return cls(path, **fields)
@@ -84,13 +85,6 @@ class Vocabulary:
         """All that decides the ids of an example; where the file lies is no part of it."""
         return {"sha256": hashlib.sha256(self.read(spark)).hexdigest(), **self.options()}
 
-    def as_files(self, spark: SparkSession) -> dict[str, bytes]:
-        """The files, by name, that let a reader of saved ids or weights interpret them."""
-        return {
-            posixpath.basename(self.path): self.read(spark),
-            "special_tokens.json": json.dumps(self.options(), indent=2).encode(),
-        }
-
 
 def is_json_vocabulary(content: bytes) -> bool:
     """Tell a ``tokenizers`` JSON file from a SentencePiece model."""
@@ -112,14 +106,29 @@ def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
     return files.read_bytes(spark, path)
 
 
-def _json_fields(content: bytes, end_token: str) -> dict:
+@dataclass(frozen=True)
+class VocabularyFile:
+    """What a vocabulary file says by itself: fields of ``Vocabulary``, and its tokens."""
+
+    fields: dict
+    id_of: Callable[[str], int | None]
+    token_of: Callable[[int], str]
+
+    @classmethod
+    def parse(cls, content: bytes, end_token: str = END_TOKEN) -> VocabularyFile:
+        if is_json_vocabulary(content):
+            return _parse_json(content, end_token)
+        return _parse_pieces(content)
+
+
+def _parse_json(content: bytes, end_token: str) -> VocabularyFile:
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     padding = tokenizer.padding or {}
     tokenizer.no_padding()
     sample = tokenizer.encode("a")  # shows which tokens the file adds around a text
-    return {
+    fields = {
         "size": tokenizer.get_vocab_size(),
         "end_id": tokenizer.token_to_id(end_token),
         "pad_id": padding.get("pad_id"),
@@ -127,11 +136,18 @@ def _json_fields(content: bytes, end_token: str) -> dict:
         "append_end": bool(sample.special_tokens_mask[-1]),
         "padding_side": padding.get("direction", "right"),
     }
+    return VocabularyFile(fields, tokenizer.token_to_id, tokenizer.id_to_token)
 
 
-def _piece_fields(content: bytes) -> dict:
+def _parse_pieces(content: bytes) -> VocabularyFile:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def id_of(token: str) -> int | None:
+        id = model.piece_to_id(token)
+        return id if model.id_to_piece(id) == token else None
+
     end_id, pad_id = (id if id >= 0 else None for id in (model.eos_id(), model.pad_id()))
-    return {"size": model.vocab_size(), "end_id": end_id, "pad_id": pad_id}
+    fields = {"size": model.vocab_size(), "end_id": end_id, "pad_id": pad_id}
+    return VocabularyFile(fields, id_of, model.id_to_piece)

@@ -14,7 +14,7 @@ from lmfeed.plans.prepare import CorpusSource
 from lmfeed.sources.corpus import load_corpus, write_corpus
 from lmfeed.sources.file_order import number_in_file_order, read_lines
 from tests.awkward_tables import TEXTS
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, shuffles_of
 
 COLUMNS = "example_id bigint, content string"
 WITH_SPLIT = f"{COLUMNS}, split string"
@@ -66,7 +66,7 @@ def test_a_split_may_be_a_column_a_plain_folder_or_the_whole_corpus(spark, folde
 @pytest.mark.parametrize(
     ("train", "others"),
     [
-        (["train-00000-of-00001.jsonl", "train_2.jsonl"], ["test.jsonl", "trainer.jsonl"]),
+        (["train-00000-of-00001.jsonl", "train_2.jsonl"], ["test.jsonl", "train_b.jsonl"]),
         (["train/go/data.jsonl", "train/rust/data.jsonl"], ["test/go/data.jsonl"]),
         (["data/go/data.jsonl", "data/rust/data.jsonl"], []),
     ],
@@ -159,6 +159,13 @@ def test_split_settings(two_splits, setting, ids):
     assert_rows(select_splits(two_splits, setting).select("position", "example_id"), enumerate(ids))
 
 
+def test_string_ids_are_sliced_in_code_point_order(spark, as_if_large):
+    keys = sorted(f"repo/{letter}{n}" for letter in "aZé😀\uffee" for n in range(60))
+    corpus = frame(spark, "key string, split string", [(key, "train") for key in reversed(keys)])
+    selected = select_splits(corpus, "train[10%:-7]", "key")
+    assert_rows(selected.select("position", "key"), enumerate(keys[30:-7]))
+
+
 @pytest.mark.parametrize(
     "setting", ["", "train+", "train[5]", "train[:101%]", "train[a:]", "other"]
 )
@@ -187,6 +194,21 @@ def test_json_lines_follow_the_standard_strictly(spark):
     assert_rows(shard_schemas(table), [("train/a", 8, 3, ["code", "n"], False, "code", True)])
 
 
+def test_json_lines_may_be_nested_to_any_depth(spark):
+    # Made up for the test; all but the first are deliberately damaged at their deepest point.
+    cores = ['"]\\"}"', "1,", "NaN", "["]
+    lines = ['{"n": ' + '[{"a": ' * 20_000 + core + "}]" * 20_000 + ', "code": "x"}' for core in cores]
+    table = frame(spark, "shard_lines", [("train/a", n, line) for n, line in enumerate(lines)])
+    assert_rows(parse_json_lines(table).texts.select("line_no", "text"), [(0, "x")])
+
+
+def test_the_texts_of_large_shards_are_shuffled_once(spark, as_if_large):
+    lines = frame(spark, "shard_lines", [("train/a", n % 3, '{"code": "x"}') for n in range(6)])
+    texts = parse_json_lines(lines).texts
+    assert len(shuffles_of(texts, "text")) == 1
+    assert_rows(texts.select("example_id", "line_no"), enumerate(range(3)))
+
+
 @pytest.mark.parametrize(
     ("other_line", "member", "text"),
     [('{"code": 17}', "content", "text"), ('{"code": null}', "code", None)],

@@ -198,6 +198,7 @@ def test_a_restart_delivers_exactly_what_remains(job, spark, names, done, expire
     resumed = build_training_feed(*job, SMALL_RUN, run_id="mine", listing=listing)
     assert resumed.cache_hit
     assert_rows(resumed.batches, [row for row in whole if row[1] > done])
+    assert_rows(tagged_table(spark, job[-1], "final").read(), whole)
     listed = Table(spark, job[-1], "expired_checkpoints").read()
     assert [row.path for row in listed.collect()] == expired
 
