@@ -15,6 +15,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lmfeed.plans.datasets import import_datasets
 from lmfeed.plans.feed import build_training_feed
 from lmfeed.plans.prepare import (
     CorpusSource,
@@ -28,13 +29,16 @@ from lmfeed.plans.run_records import (
     extract_log_history,
     merge_step_log,
     restart_runs,
+    scan_run_folders,
     supervise_runs,
 )
 from lmfeed.queries import checkpoints, corpus, feed, losses, models, runs
 from lmfeed.session import build_session
 from lmfeed.settings import RunSettings
+from lmfeed.sources import files
 from lmfeed.sources.corpus import FILE_FORMATS
 from lmfeed.sources.listing import list_run_folders, read_trainer_states
+from lmfeed.sources.model_folder import read_model_folder
 from lmfeed.sources.store import Table
 from lmfeed.sources.tables import SCHEMAS, read_stream, read_table, read_tables
 from lmfeed.streaming import monitoring
@@ -65,13 +69,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Store published dataset folders as one corpus table, finding formats and splits."""
+    print(f"{import_datasets(spark, args.folders, args.output_dir, args.split).count()} rows")
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a corpus into cached, fixed-length examples, and merge later changes into the cache."""
     source, encoding = _from(CorpusSource, args), _encoding(spark, args)
     if args.changes:
         examples = refresh_token_cache(spark, source, spark.read.parquet(args.changes), *encoding)
     else:
-        examples = prepare_corpus(spark, source, *encoding).examples
+        examples = prepare_corpus(spark, source, *encoding, args.encode_batch_size).examples
     print(f"{examples.count()} examples")
 
 
@@ -105,6 +114,12 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(built.steps)} of {built.max_steps} steps over {built.total_examples} examples")
 
 
+def _scan(spark: SparkSession, args: Namespace) -> None:
+    """Store the listing and the state files of a folder that holds one output folder per run."""
+    listing, states = scan_run_folders(spark, args.runs_root, args.output_dir)
+    print(f"{listing.count()} entries, {states.count()} state files")
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Store a catalog of the checkpoints in a folder that holds one output folder per run."""
     Table(spark, args.output_dir).replace(catalog_checkpoints(spark, args.runs_root)).show()
@@ -171,6 +186,8 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
     options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
     if args.vocabulary in INSTALLED:
         return Vocabulary.named(args.vocabulary, **options)
+    if files.is_folder(spark, args.vocabulary):
+        return read_model_folder(spark, args.vocabulary, **options)
     return Vocabulary.from_file(spark, args.vocabulary, args.end_token, **options)
 
 
@@ -194,16 +211,18 @@ def _parser() -> ArgumentParser:
     source, encoding, output, data, inbox = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("location", help="a file, a folder or a catalog table")
     source.add_argument("--split", default="train", help="a name, or slices joined by +")
-    source.add_argument("--format", default="parquet", choices=[*FILE_FORMATS, "table"])
+    source.add_argument("--format", choices=[*FILE_FORMATS, "table"], help="if unset, by file name")
     source.add_argument("--id-col", default="example_id", help="if absent, rows are numbered")
     source.add_argument("--text-col", help="if unset, it is chosen from the schema")
     source.add_argument("--schema", help="the columns, as DDL")
     encoding.add_argument("--cache-dir", required=True, help="the token cache's folder")
-    encoding.add_argument("--vocabulary", default="byte_bpe_50k", help="a name or a file")
+    encoding.add_argument("--vocabulary", default="byte_bpe_50k", help="a name, file or folder")
     encoding.add_argument("--end-token", default="<|endoftext|>", help="in a JSON vocabulary")
     encoding.add_argument("--pad-id", type=int, help="if there is none, the end token pads")
     encoding.add_argument("--start-id", type=int, help="a token to open every example with")
-    encoding.add_argument("--append-end", action="store_true", help="close it with the end token")
+    encoding.add_argument(
+        "--append-end", action="store_true", default=None, help="close it with the end token"
+    )
     encoding.add_argument("--padding-side", choices=["right", "left"])
     output.add_argument("--output-dir", required=True, help="where results are stored")
     data.add_argument("--data-dir", required=True, help="the folder of <table>.parquet")
@@ -211,6 +230,7 @@ def _parser() -> ArgumentParser:
     inbox.add_argument("--files-per-delivery", type=int, help="the most to take at once")
     inbox.add_argument("--interval", help="such as '1 minute'; if unset, catch up and end")
     settings, length = _number_options(RunSettings), _number_options(RunSettings, "max_length")
+    at_once = _number_options(RunSettings, "encode_batch_size")
 
     parser = ArgumentParser(prog="lmfeed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -222,7 +242,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("prepare", _prepare, source, encoding, length).add_argument(
+    datasets = command("import", _import, output)
+    datasets.add_argument("folders", nargs="+")
+    datasets.add_argument("--split", help="a name, or slices joined by +; if unset, all splits")
+    command("prepare", _prepare, source, encoding, length, at_once).add_argument(
         "--changes", help="a Parquet table of code changes to merge"
     )
     shards = command("prepare-shards", _prepare_shards, encoding, length)
@@ -235,6 +258,7 @@ def _parser() -> ArgumentParser:
     batches.add_argument("--tag", default="final", help="saves under manual-<tag>")
     batches.add_argument("--run-id", help="the run to resume")
     batches.add_argument("--runs-root", help="the folder that holds one output folder per run")
+    command("scan", _scan, output).add_argument("runs_root")
     command("catalog", _catalog, output).add_argument("runs_root")
     command("history", _history, output).add_argument("runs_root")
     command("merge-log", _merge_log, output).add_argument("events", help="a Parquet table")

@@ -19,10 +19,25 @@ from lmfeed.operators.runs import with_settings
 from lmfeed.operators.step_log import EVENT, LAUNCH_BLOCK, latest_attempts, on_interval
 from lmfeed.operators.trainer_states import merge_log_histories
 from lmfeed.settings import DEFAULTS, RunSettings
-from lmfeed.sources.listing import list_run_folders
+from lmfeed.sources.listing import list_run_folders, read_trainer_states
 from lmfeed.sources.store import KeyedTable, Table
 
 
+def scan_run_folders(
+    spark: SparkSession, root: str, output_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the tables ``output_listing`` and ``trainer_states`` of a folder of runs.
+
+    They are what the resume, retention and loss jobs read. Nothing under ``root`` is changed.
+    """
+    listing = list_run_folders(spark, root, with_sizes=True)
+    states = read_trainer_states(spark, root, listing.where("is_dir"))
+    return (
+        Table(spark, output_dir, "output_listing").replace(listing),
+        Table(spark, output_dir, "trainer_states").replace(states),
+    )
+
+
 def catalog_checkpoints(spark: SparkSession, listing: DataFrame | str) -> DataFrame:
     """Every checkpoint of a listing table, or of a folder that holds one folder per run.
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,9 +21,10 @@ from lmfeed.sources.tables import SCHEMAS
 STATE_FILE = "trainer_state.json"
 
 
-def _entries(folder: str, recursive: bool = False) -> list[FileInfo]:
-    system, location = files.locate_in_task(folder)
-    return system.get_file_info(FileSelector(location, allow_not_found=True, recursive=recursive))
+def _entries(root: str, path: str = "", recursive: bool = False) -> list[FileInfo]:
+    system, location = files.locate_in_task(root)
+    folder = FileSelector(f"{location}/{path}", allow_not_found=True, recursive=recursive)
+    return system.get_file_info(folder)
 
 
 def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -> DataFrame:
@@ -31,7 +33,8 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
     Tasks list the run folders in parallel, so the file system must be one that Arrow supports.
     Empty folders are listed too, which a scan of files would miss, and a missing ``root`` gives
     no rows. A folder's ``size_bytes`` takes a walk of it, so it is null unless ``with_sizes`` is
-    set. The result is materialized, so that one job never sees two states of the storage.
+    set; the walks of a long run are spread over tasks. The result is materialized, so that one job
+    never sees two states of the storage.
     """
     ship_package(spark)
     root = files.qualified(spark, root)
@@ -45,42 +48,49 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
 
     def describe(run_id: str, entry: FileInfo) -> dict:
         path, is_dir = f"{run_id}/{entry.base_name}", entry.type == FileType.Directory
-        size = entry.size
-        if is_dir and with_sizes:
-            size = sum(item.size or 0 for item in _entries(f"{root}/{path}", recursive=True))
-        values = (run_id, entry.base_name, is_dir, path, size, entry.mtime)
+        values = (run_id, entry.base_name, is_dir, path, entry.size, entry.mtime)
         return dict(zip(arrow_schema.names, values))
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run_id in batch["run_id"].to_pylist():
-                rows = [describe(run_id, entry) for entry in _entries(f"{root}/{run_id}")]
+                rows = [describe(run_id, entry) for entry in _entries(root, run_id)]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    @F.arrow_udf("bigint")
+    def walk(paths: pa.Array) -> pa.Array:
+        below = (_entries(root, path, recursive=True) if path else [] for path in paths.to_pylist())
+        return pa.array([sum(item.size or 0 for item in items) for items in below], pa.int64())
+
     runs = spark.range(0, 1, 1, 1).mapInArrow(list_runs, "run_id string")
-    return materialize(
-        runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema)
-    )
+    listing = runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema)
+    if with_sizes:
+        size = F.coalesce("size_bytes", walk(F.when(F.col("is_dir"), F.col("path"))))
+        listing = listing.repartition(task_count(spark), "path").withColumn("size_bytes", size)
+    return materialize(listing)
 
 
-def read_trainer_states(spark: SparkSession, root: str) -> DataFrame:
-    """The ``trainer_states`` table of ``root``: a row per checkpoint folder that has a state file.
+def read_trainer_states(
+    spark: SparkSession, root: str, folders: DataFrame | None = None
+) -> DataFrame:
+    """The ``trainer_states`` table of ``root``: a row for each of ``folders`` with a state file.
 
-    Folders are dealt to tasks by path, so the checkpoints of a long run are read in parallel.
-    Like the listing, the result is materialized.
+    They are rows of its listing, by default the checkpoints. Folders are dealt to tasks by path,
+    so those of a long run are read in parallel. Like the listing, the result is materialized.
     """
     root = files.qualified(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, location = files.locate_in_task(root)
         for folder in (row for batch in batches for row in batch.to_pylist()):
-            system, location = files.locate_in_task(f"{root}/{folder['path']}/{STATE_FILE}")
             try:
-                with system.open_input_stream(location) as stream:
-                    text = stream.read().decode(errors="replace")
+                with system.open_input_stream(f"{location}/{folder['path']}/{STATE_FILE}") as file:
+                    text = file.read().decode(errors="replace")
             except FileNotFoundError:
                 continue  # not written yet, or expired since it was listed
             yield pa.RecordBatch.from_pylist([folder | {"state_json": text}])
 
-    folders = find_checkpoints(list_run_folders(spark, root)).select("path", "run_id")
-    dealt = folders.repartition(task_count(spark), "path")
+    if folders is None:
+        folders = find_checkpoints(list_run_folders(spark, root))
+    dealt = folders.select("path", "run_id").repartition(task_count(spark), "path")
     return materialize(dealt.mapInArrow(read, SCHEMAS["trainer_states"]))

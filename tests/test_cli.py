@@ -40,6 +40,8 @@ def test_prepare_and_resume_a_feed(run, shards, tmp_path, vocabulary):
     assert run(f"feed {job} {resume}") == "7 of 9 steps over 10 examples\n"
     assert "mine/checkpoint-2" in run("catalog {tmp}/runs --output-dir {tmp}/catalog")
     assert run(f"prepare-shards {shards} --cache-dir {{tmp}}/cache").startswith("10 examples")
+    assert run("scan {tmp}/runs --output-dir {tmp}/scan") == "1 entries, 0 state files\n"
+    assert run(f"import {shards} --split train[:30%] --output-dir {{tmp}}/corpus") == "3 rows\n"
 
 
 def test_validate_and_merge_a_log(run, spark, folder):
