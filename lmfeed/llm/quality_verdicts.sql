@@ -25,7 +25,15 @@ counts AS (
         length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(n_repeat_words, 0) AS n_repeat_words
+        coalesce(n_repeat_words, 0) AS n_repeat_words,
+        len(lines) AS n_lines,
+        len(regexp_extract_all(text, '[A-Z]')) AS n_capitals,
+        len(regexp_extract_all(text, '[0-9]')) AS n_digits
     FROM lined LEFT JOIN covered USING (row_id)
 )
-SELECT *, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed FROM counts
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+    NOT base_failed AND 4 * n_symbols <= n_words AND 2 * n_dup_lines <= n_lines
+        AND word_chars BETWEEN 2 * n_words AND 15 * n_words
+        AND 2 * greatest(n_capitals, n_digits) <= word_chars AS kept
+FROM counts

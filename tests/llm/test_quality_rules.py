@@ -44,9 +44,9 @@ def test_counts_match_plain_python(spark):
     assert_rows(judged.select("doc_id", *BASE_COUNTS), [(n, *plain_counts(t)) for n, t in rows])
 
 
-def test_counts_match_sql_on_the_sample_table(spark):
-    folder, sql = data_dir("sf0.01"), (files("lmfeed.llm") / "text_counts.sql").read_text()
-    assert_matches_sql(queries.quality_rules(spark, folder).drop("kept"), sql, folder)
+def test_verdicts_match_sql_on_the_sample_table(spark):
+    folder, sql = data_dir("sf0.01"), (files("lmfeed.llm") / "quality_verdicts.sql").read_text()
+    assert_matches_sql(queries.quality_rules(spark, folder), sql, folder)
 
 
 def test_each_rule_rejects_its_own_kind_of_text(spark):
