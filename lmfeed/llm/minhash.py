@@ -211,8 +211,8 @@ def _candidates(
 ) -> DataFrame:
     """``node, partner, has_more``: up to ``fanout`` candidates per node from other components.
 
-    In a list, those outside its leading component are strays. Tiles pair strays with each other
-    and with the rest, so a list with a huge component and a few strays takes linear work.
+    A list is led by the component of a random member, and those outside it are strays. Tiles pair
+    strays with each other and with the rest, so a huge component and a few strays take linear work.
     """
     members = with_component(prefixes.select("node", "list"), components)
     lists = materialize(
@@ -220,7 +220,7 @@ def _candidates(
         .agg(
             *named(
                 mixed="min(component) != max(component)",
-                leader="mode(component)",
+                leader="min_by(component, xxhash64(node))",
                 roster="bit_xor(xxhash64(node))",
             )
         )
