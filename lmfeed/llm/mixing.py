@@ -43,10 +43,11 @@ class Mix:
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per input row: ``doc_id, source, size, source_size, target, copies, taken, row_hash``.
+    """How many ``copies`` of each input row the mix holds.
 
-    Sizes count the words of whole texts. ``target`` is the source's share of the budget; what a
-    capped source cannot give is shared among the others by weight. ``taken`` is ``copies * size``.
+    Returns ``doc_id, source, size, source_size, target, copies, taken, row_hash``. Sizes count the
+    words of whole texts, and ``taken`` is ``copies * size``. ``target`` is the source's share of
+    the budget; what a capped source cannot give is shared among the others by weight.
 
     A null text has size 0, and a source without words gives nothing. Null is a source and a
     ``doc_id`` like any other. Repeated rows are drawn one by one, and equal sizes go by a hash, so
@@ -115,7 +116,7 @@ def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
-    """``origin, source_size, target``. Raises the words per weight until no new source is capped."""
+    """``origin, source_size, target``. Words per weight rise until no new source is capped."""
     cap, weight = F.col("source_size") * mix.max_repeats, F.col("weight")
     level = 0.0
     while True:

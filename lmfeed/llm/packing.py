@@ -126,6 +126,8 @@ def pack_documents(
     spark = docs.sparkSession
     encoder = task_encoder(spark, vocabulary.read(spark), load_encoder)
     separator = vocabulary.end_id if separator_id is None else separator_id
+    if separator is None:
+        raise ValueError("the vocabulary has no end token, so give a separator_id")
     streams = docs.count() // docs_per_stream + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +135,8 @@ def pack_documents(
             sequences = _pack_stream(map(itemgetter(1), rows), capacity, fill_gaps)
             numbered = enumerate(sequences, stream << 32)
             for group in batched(numbered, _TOKENS_PER_BATCH // capacity + 1):
-                rows = [_sequence_row(*item, capacity, vocabulary.fill_id) for item in group]
-                yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
+                packed = [_sequence_row(*item, capacity, vocabulary.fill_id) for item in group]
+                yield pa.RecordBatch.from_pylist(packed, _SEQUENCES)
 
     twins = Window.partitionBy("stream", "row_hash").orderBy("doc_id")
     return (

@@ -50,7 +50,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
                 sum(line.endswith((b".", b"!", b"?")) for line in lines),
                 len(compress(piece)),
             )
-            kinds[row] += np.bincount(classes, np.bincount(np.frombuffer(piece, np.uint8), None, 256))
+            per_byte = np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
+            kinds[row] += np.bincount(classes, weights=per_byte)
     words, distinct_words, stutters, lines, distinct_lines, finished, compressed = counts.T
     size = kinds.sum(axis=1).clip(1)
     shares = [

@@ -21,14 +21,11 @@ from lmfeed.functions.encoding import BYTE_LEVEL_PATTERN, Encoder, task_encoder
 from lmfeed.operators.partitioning import spread
 from lmfeed.vocabulary import installed_path, read_vocabulary_file
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 # Each kind of secret: its pattern, the group that holds the value, and that group's least length.
 # A "random" match is only a candidate until it fails the token-efficiency test.
 KINDS = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        8,
-    ),
+    "assign": (rf"""(?i)({_SECRET_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "random": (r"[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),

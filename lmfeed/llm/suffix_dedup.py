@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove every byte inside a string of ``length`` UTF-8 bytes that also starts elsewhere.
 
     Returns one row per input row: ``doc_id, n_bytes, removed, kept_bytes``. ``removed`` lists the
-    maximal runs as ``start, end`` in bytes. ``kept_bytes`` is binary, as a cut may split a character.
+    maximal runs as ``start, end`` in bytes. ``kept_bytes`` is binary: a cut may split a character.
 
     All occurrences go, the first too. They may overlap and lie in the same text, but never cross
     texts. A null text is empty, and texts of any length count in full. Every row is a document:
@@ -116,6 +116,11 @@ def _cut_suffixes(text: Column) -> Column:
     )
 
 
+def _equal_values(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Classes of equal values: each one's first place, each value's class, and their sizes."""
+    return np.unique(values, return_index=True, return_inverse=True, return_counts=True)[1:]
+
+
 def _anchors(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """One row per anchor. Its windows reach ``before`` bytes back and ``after`` bytes ahead.
 
@@ -128,7 +133,7 @@ def _anchors(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
         for start in range(0, len(data) - length + 1, _STRETCH - length + 1)
     ]
     row, lead, *fields = np.concatenate([np.empty((6, 0), np.int64), *found], axis=1)
-    _, first, which, counts = np.unique(lead, True, True, True)
+    first, which, counts = _equal_values(lead)
     columns = {name: batch[name].take(row) for name in _KEY}
     columns["lead"] = lead + (np.arange(len(lead)) - first[which])
     columns |= {name: values.astype(np.int32) for name, values in zip(_ANCHOR, fields)}
@@ -209,7 +214,7 @@ def _repeated_windows(bucket: pa.RecordBatch, length: int) -> pa.RecordBatch:
         live = np.flatnonzero((before >= back) & (after >= length - back))
         same_ahead = np.cumsum(ahead < length - back)[live]
         same_behind = np.cumsum(behind < back)[context_rank[live]]
-        _, first, which, counts = np.unique(same_ahead << 32 | same_behind, True, True, True)
+        first, which, counts = _equal_values(same_ahead << 32 | same_behind)
         repeats = live[counts[which] > 1]
         start[repeats] = np.minimum(start[repeats], at[repeats] - back)
         end[repeats] = np.maximum(end[repeats], at[repeats] - back + length)
