@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.llm.arrays import utf8
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.ordering import latest_per_key
-from lmfeed.session import materialize, ship_package
+from lmfeed.session import materialize
 
 # The template: <|im_start|>role, a line break, the text, <|im_end|> and a line break.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -156,7 +157,7 @@ def _render(turns: DataFrame, loss_role: str) -> DataFrame:
 
 def read_back(conversations: DataFrame) -> DataFrame:
     """Add ``turns`` and ``loss_text``, unescaped, from ``formatted`` and ``loss_spans`` alone."""
-    ship_package(conversations.sparkSession)
+    prepare_tasks(conversations.sparkSession)
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
     result = pa.struct({"turns": pa.list_(turn), "loss_text": pa.string()})
 

@@ -22,7 +22,8 @@ from lmfeed.functions.sql import finite, named
 from lmfeed.llm.arrays import matrix, row_lists
 from lmfeed.llm.columns import broadcast_if_few, uniform
 from lmfeed.llm.components import connected_components, spanning_links, with_component
-from lmfeed.session import materialize, ship_package
+from lmfeed.llm.tasks import prepare_tasks
+from lmfeed.session import materialize
 
 # A key has this many signs. Its other bits are a hash that lets splitters cut through equal signs.
 SIGN_BITS = 40
@@ -67,7 +68,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projectio
     other, and a row without ``vec_id`` links but names no component. Other columns are ignored,
     and no rows give no rows.
     """
-    ship_package(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     usable = f"forall(embedding, x -> {finite('x')}) AND exists(embedding, x -> x != 0)"
     digest = "named_struct('tie', xxhash64(embedding), 'more', xxhash64(1, embedding))"
     keyed = vectors.selectExpr(

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lmfeed.llm.arrays import SpanHasher, chunks, true_runs, unfold
 from lmfeed.llm.columns import uniform
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
-from lmfeed.session import ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -133,7 +133,7 @@ def fit_language_model(
     ``max_cells`` frequencies: the highest of each language and order.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
     largest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = largest_first.take(MAX_LANGUAGES + 1)
@@ -204,7 +204,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

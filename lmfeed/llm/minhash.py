@@ -29,8 +29,9 @@ from lmfeed.llm.arrays import matrix
 from lmfeed.llm.columns import broadcast_if_few
 from lmfeed.llm.components import connected_components, with_component
 from lmfeed.llm.shingles import jaccard, sketch
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
-from lmfeed.session import materialize, ship_package
+from lmfeed.session import materialize
 
 # The sets on one side of a tile, on average.
 BLOCK_SETS = 1024
@@ -68,7 +69,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     has no ``component_id``. Rows that share a ``doc_id`` are linked by their own texts, and
     ``text_hash`` tells them apart. Other columns are ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     summary = sketch("text", settings.shingle_words, settings.coordinates).alias("sketch")
     sketches = materialize(

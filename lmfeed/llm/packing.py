@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lmfeed.functions.encoding import Encoder, load_encoder, task_encoder
 from lmfeed.llm.arrays import utf8
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.vocabulary import Vocabulary
 
 _PIECE_FIELDS = ["doc_id", "copy", "start", "length", "ids_crc32", "doc_tokens", "offset"]
@@ -124,6 +125,7 @@ def pack_documents(
     the input is partitioned. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
+    prepare_tasks(spark)
     encoder = task_encoder(spark, vocabulary.read(spark), load_encoder)
     separator = vocabulary.end_id if separator_id is None else separator_id
     if separator is None:

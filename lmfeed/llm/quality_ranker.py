@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.llm.arrays import chunks, matrix, row_lists
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
-from lmfeed.session import materialize, ship_package
+from lmfeed.session import materialize
 
 # The classes of bytes whose shares of a text are features. All other bytes form one more.
 BYTE_CLASSES = [
@@ -107,7 +108,7 @@ def fit_ranker(
     A pair with a null or unknown document is ignored. Without any pair, all strengths are 0.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     sample = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser"))
     pairs = np.column_stack(sample.limit(max_pairs).toArrow().columns)
     wanted = spark.createDataFrame(pa.table({"doc_id": np.unique(pairs)}))
@@ -146,7 +147,7 @@ def classify_quality(docs: DataFrame, ranker: Ranker, keep: float | DataFrame) -
     document go by majority. Repeated rows repeat, a null ``doc_id`` stays null, other columns are
     ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = spread(docs.select("doc_id", "text"))
     rated = materialize(texts.select("doc_id", ranker.strength("text").alias("strength")))
     steps = _histogram(rated, documents="count(*)")

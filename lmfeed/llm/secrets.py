@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.encoding import BYTE_LEVEL_PATTERN, Encoder, task_encoder
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.vocabulary import installed_path, read_vocabulary_file
 
@@ -57,6 +58,7 @@ class SecretScanner:
         cls, spark: SparkSession, ranks_path: str | None = None, max_chars_per_token: float = 1.9
     ) -> SecretScanner:
         """``ranks_path`` is a ``tiktoken`` rank file, by default the installed 50k one."""
+        prepare_tasks(spark)
         content = read_vocabulary_file(spark, ranks_path or installed_path("byte_bpe_50k.tiktoken"))
         return cls(task_encoder(spark, content, _load_ranks), max_chars_per_token)
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from lmfeed.llm.arrays import flat_bytes, scramble
 from lmfeed.llm.columns import let
 from lmfeed.llm.suffix_sort import sort_strings
+from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
-from lmfeed.session import ship_package
 
 LEAD_BYTES = 48
 # The suffixes that a task sorts at once, which bounds its memory.
@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if not LEAD_BYTES <= length <= 4096:
         raise ValueError(f"length must be from {LEAD_BYTES} to 4096 bytes")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.selectExpr(
         "coalesce(bigint(doc_id), xxhash64(text)) AS doc",
         f"if(doc_id IS NULL, {_NO_ID}, hash(text)) AS variant",
