@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lmfeed.functions.encoding import Encoder, load_encoder, task_encoder
 from lmfeed.llm.arrays import utf8
 from lmfeed.llm.tasks import prepare_tasks
+from lmfeed.operators.partitioning import task_count
 from lmfeed.vocabulary import Vocabulary
 
 _PIECE_FIELDS = ["doc_id", "copy", "start", "length", "ids_crc32", "doc_tokens", "offset"]
@@ -143,8 +144,8 @@ def pack_documents(
     twins = Window.partitionBy("stream", "row_hash").orderBy("doc_id")
     return (
         docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
-        .withColumn("stream", F.pmod("row_hash", F.lit(streams)))
-        .repartition("stream")
+        .withColumn("stream", F.pmod("row_hash", F.lit(streams)).cast("int"))
+        .repartitionById(min(streams, task_count(spark)), "stream")
         .withColumn("copy", F.row_number().over(twins) - 1)
         # Hashing the copy keeps repeated rows apart, and mostly out of the same sequence.
         .sortWithinPartitions("stream", F.xxhash64("row_hash", "copy"))
