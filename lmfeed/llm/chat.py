@@ -64,17 +64,18 @@ def format_conversations(
     replies in a circle have no root and give no branch. Other columns are ignored, and no rows
     give no rows.
     """
-    # As a struct, a null conv_id equals itself in joins.
     messages = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id) AS tree",
+        "conv_id",
         "message_id",
         "parent_id",
         "nanvl(double(score), NULL) AS score",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    key = ["tree", "message_id"]
-    messages = materialize(latest_per_key(messages, key, ["score", "parent_id", "role", "text"]))
+    precedence, key = ["score", "parent_id", "role", "text"], ["tree", "message_id"]
+    unique = latest_per_key(messages, ["conv_id", "message_id"], precedence)
+    # As a struct, a null conv_id equals itself in joins.
+    messages = materialize(unique.withColumn("tree", F.struct("conv_id")).drop("conv_id"))
     paths = materialize(_paths(messages))
 
     best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
