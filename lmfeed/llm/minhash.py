@@ -213,7 +213,7 @@ def _candidates(
     """``node, partner, has_more``: up to ``fanout`` candidates per node from other components.
 
     A list is led by the component of a random member, and those outside it are strays. Tiles pair
-    strays with each other and with the rest, so a huge component and a few strays take linear work.
+    strays with each other and with the rest, so a few strays beside a huge component are cheap.
     """
     members = with_component(prefixes.select("node", "list"), components)
     lists = materialize(

@@ -1,7 +1,7 @@
 """Ready-made calls of the curation operators, each over a whole table.
 
 Each is a function of ``(spark, data_dir)``, where ``data_dir`` holds the tables of ``SCHEMAS`` as
-``<name>.parquet``. They report counts and digests; the operators return the texts, spans and ids.
+``<name>.parquet``. Most report counts and digests; the operators return the texts, spans and ids.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
+from lmfeed.llm.chat import format_conversations, thread_turns
 from lmfeed.llm.embedding_dedup import near_duplicate_vectors
 from lmfeed.llm.language import fit_language_model, identify_language
 from lmfeed.llm.minhash import near_duplicate_classes
@@ -56,6 +57,11 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss sees."""
+    return format_conversations(thread_turns(read_table(spark, data_dir, "conversations")))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
 
