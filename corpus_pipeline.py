@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. Every stage but the last returns the columns that it was given.
+tables. Every stage but the last returns the columns that it was given, extra ones included. Texts
+count in full, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from lmfeed.llm.mixing import mix_documents
 from lmfeed.llm.packing import pack_documents
 from lmfeed.llm.queries import SEPARATOR_ID, SEQUENCE_TOKENS, TRAINING_MIX, read_table
 from lmfeed.llm.secrets import redact_secrets
-from lmfeed.session import materialize
+from lmfeed.session import build_session, materialize
+from lmfeed.sources.store import Table
 from lmfeed.vocabulary import Vocabulary
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -25,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, or whose best language is less likely than all others.
 
     The languages are learned from the documents' own labels, and a missing label is filled in.
-    With no label at all there is nothing to judge by, and every document stays.
+    With no label at all there is nothing to judge by, and every document stays. A null text has no
+    letters, and repeated rows share their fate.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -38,22 +43,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of exact and near copies."""
+    """Keep the document with the smallest id in each group of exact and near copies.
+
+    Of repeated rows one stays. Documents without words or without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark, and keep ``n_chars`` true to the text."""
+    """Replace secrets by a mark, and keep ``n_chars`` true to the text. Every row stays."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that each source gives its share of the words."""
+    """Drop or repeat documents so that each source gives its share of the words.
+
+    Null is a source of its own, and repeated rows are drawn one by one.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row: one row per sequence, with its ids and where they came from."""
+    """Tokenize and pack every row: one row per sequence, with its ids and where they came from.
+
+    A null text is the separator alone, and a repeated row is packed once per repeat.
+    """
     return pack_documents(docs, Vocabulary.named(), SEQUENCE_TOKENS, SEPARATOR_ID)
 
 
@@ -72,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--output-dir", required=True, help="where the sequences are stored")
+    args, spark = parser.parse_args(), build_session()
+    print(f"{Table(spark, args.output_dir).replace(run(spark, args.data_dir)).count()} sequences")
+
+
+if __name__ == "__main__":
+    main()
