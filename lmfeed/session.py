@@ -61,11 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, which cuts its lineage.
 
     The table survives lost executors. Unlike with ``DataFrame.checkpoint``, later passes read
-    only the columns they need, and size checks see its real size instead of an estimate.
+    only the columns they need, and size checks see its real size instead of an estimate. Its
+    folder is new, and is released when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder)
+    files.release_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

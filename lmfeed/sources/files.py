@@ -1,6 +1,6 @@
 """Small files and folder facts, on any file system that Spark is set up for.
 
-Nothing here, or anywhere else in the library, deletes or overwrites a file.
+The library overwrites no file, and deletes only scratch tables that the same run has made.
 """
 
 from __future__ import annotations
@@ -81,6 +81,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def release_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application has just made deleted when it ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
 def file_signature(spark: SparkSession, path: str) -> str | None:
     """A text that changes when the file is rewritten; None if ``path`` is no single file."""
     system, location = _locate(spark, path)
