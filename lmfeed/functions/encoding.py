@@ -45,7 +45,7 @@ def encode(
     """Encode whole texts to ``struct<token_ids array<int>, token_count int>``.
 
     Null is empty text and no token is added. ``token_count`` is always the full count, while
-    ``keep`` limits the ids that travel back to the JVM. A task encodes ``batch_size`` texts at once.
+    ``keep`` limits the ids that travel back to the JVM. ``batch_size`` texts go at once.
     """
     require_positive(batch_size=batch_size)
     encoder = task_encoder(spark, vocabulary.read(spark), load_encoder)
