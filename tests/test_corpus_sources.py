@@ -197,7 +197,7 @@ def test_json_lines_follow_the_standard_strictly(spark):
 def test_json_lines_may_be_nested_to_any_depth(spark):
     # Made up for the test; all but the first are deliberately damaged at their deepest point.
     cores = ['"]\\"}"', "1,", "NaN", "["]
-    lines = ['{"n": ' + '[{"a": ' * 20_000 + core + "}]" * 20_000 + ', "code": "x"}' for core in cores]
+    lines = ['{"code": "x", "n": ' + '[{"a": ' * 20_000 + c + "}]" * 20_000 + "}" for c in cores]
     table = frame(spark, "shard_lines", [("train/a", n, line) for n, line in enumerate(lines)])
     assert_rows(parse_json_lines(table).texts.select("line_no", "text"), [(0, "x")])
 

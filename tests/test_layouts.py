@@ -54,7 +54,7 @@ def test_format_and_split_are_found_at_any_depth(spark, tmp_path, train, others)
         ("train-00000", "train_extra-00000"),
     ],
 )
-def test_another_split_reaches_neither_examples_nor_cache(spark, tmp_path, vocabulary, train, other):
+def test_other_splits_stay_out_of_examples_and_cache(spark, tmp_path, vocabulary, train, other):
     def prepare(*added: str):
         source = CorpusSource(publish(tmp_path / "rows", *(f"{name}.parquet" for name in added)))
         return prepare_corpus(spark, source, vocabulary, str(tmp_path / "cache"), 16)

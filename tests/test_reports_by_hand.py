@@ -43,7 +43,7 @@ def steps(losses: dict | range | list, attempt: int = 1, run_id: str = "a") -> l
 
 
 def samples(free_percent: dict, attempt: int = 1) -> list[tuple]:
-    return [("a", attempt, step, 0, at(step), free, 100, 5.0) for step, free in free_percent.items()]
+    return [("a", attempt, n, 0, at(n), free, 100, 5.0) for n, free in free_percent.items()]
 
 
 def folders(*paths: str, size: int | None = 10) -> list[tuple]:
@@ -278,7 +278,8 @@ def test_storage_by_team(report):
         output_listing=saved * 2 + folders("b/logs", size=None),
         train_runs=[run("a", team="red", save_total_limit=1)],
     )
-    red = [("red", kind, n, 1, 10 * n, 0) for kind, n in [("kept", 1), ("expired", 2), ("manual", 1)]]
+    entries = {"kept": 1, "expired": 2, "manual": 1}
+    red = [("red", kind, n, 1, 10 * n, 0) for kind, n in entries.items()]
     assert_rows(found, [*red, (None, "other", 1, 1, 0, 1)])
 
 
