@@ -4,6 +4,9 @@ A pass gives each vector a key made of the signs of random projections. Vectors
 tend to share a long prefix, so they lie close in the order of keys, where each is compared with a
 window of its neighbours. Verified links of all passes are united into components. Links are then
 counted exactly inside each component, so a group far larger than the window loses none.
+
+The passes carry each vector rounded to one byte per number, with the angle that rounding turned it
+by. That decides nearly all pairs for certain, and the rest are settled on the full vectors.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ MAX_SPLITTER_SAMPLE = 1 << 14
 BLOCK_VECTORS = 1024
 
 _WINDOWS_PER_RANGE, _SAMPLES_PER_RANGE, _ROWS_PER_STEP = 16, 8, 256
+_ANGLE_UNIT = 1e-3  # in radians
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,13 @@ class Projections:
         signs = (units @ planes > 0) @ (1 << 62 - np.arange(SIGN_BITS))
         return signs | ties & (1 << 63 - SIGN_BITS) - 1
 
+    def doubt(self, error: float, length: int) -> tuple[float, float]:
+        """The cosines between which a pair may or may not be a link, if its angle may be off by
+        ``error`` and the cosine is a single-precision sum of ``length`` products."""
+        angle, rounding = math.acos(self.threshold), (length + 8) * 2.0**-22
+        high = math.cos(angle - error) + rounding if angle > error else math.inf
+        return math.cos(min(angle + error, math.pi)) - rounding, high
+
 
 def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projections()) -> DataFrame:
     """One row per row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
@@ -132,32 +143,64 @@ def _splitters(nodes: DataFrame, settings: Projections) -> np.ndarray:
     return np.sort(keys, axis=0)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].T.copy()
 
 
+def _encode(units: np.ndarray) -> dict[str, pa.Array]:
+    """``code``, a vector rounded to one byte per number, and ``turned``, the angle that costs."""
+    codes = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+    chords = np.linalg.norm(codes / np.linalg.norm(codes, axis=1, keepdims=True) - units, axis=1)
+    return {
+        "code": pa.array([code.tobytes() for code in codes.astype(np.int8)], pa.binary()),
+        "turned": pa.array(np.ceil(2 * np.arcsin(chords / 2) / _ANGLE_UNIT).astype(np.int16)),
+    }
+
+
+def _decode(codes: pa.Array) -> np.ndarray:
+    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    rows = rows.astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     """Links that connect all pairs which meet in a window and reach the threshold."""
     splitters = _splitters(nodes, settings)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_length(batches):
+            encoded = {"node": part["node"], **_encode(units)}
             for number, bounds in enumerate(splitters):
                 keys = settings.keys(units, part["tie"].to_numpy(), number)
                 ranges = units.shape[1] << 40 | number << 20 | np.searchsorted(bounds, keys)
-                yield part.append_column("range", ranges).append_column("key", keys)
+                yield pa.record_batch({**encoded, "range": ranges, "key": keys})
 
-    return (
+    def settle(doubtful: pa.Table) -> pa.Table:
+        units, ids = _units(doubtful["embedding"]), doubtful["node"].to_numpy()
+        a, b = spanning_links(len(ids), *np.nonzero(units @ units.T >= settings.threshold))
+        return pa.table({"node": ids[a], "anchor": ids[b]})
+
+    found = materialize(
         nodes.select("node", "tie", "embedding")
+        .mapInArrow(post, "node bigint, code binary, turned smallint, range bigint, key bigint")
+        .repartition("range")
+        .sortWithinPartitions("range", "key", "code")
         .mapInArrow(
-            post,
-            f"node bigint, tie bigint, embedding {dict(nodes.dtypes)['embedding']}, "
-            "range bigint, key bigint",
+            lambda batches: _slide(batches, settings),
+            "node bigint, anchor bigint, range bigint, sure boolean",
         )
-        .repartition("range")
-        .sortWithinPartitions("range", "key", "tie")
-        .mapInArrow(lambda batches: _slide(batches, settings), "a bigint, b bigint")
     )
+    settled = (
+        broadcast_if_few(found.where("NOT sure").drop("sure"))
+        .join(nodes.select("node", "embedding"), "node")
+        .groupBy("range", "anchor")
+        .applyInArrow(settle, "node bigint, anchor bigint")
+    )
+    return found.where("sure").select("node", "anchor").union(settled)
 
 
 def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator[pa.RecordBatch]:
-    """Walk sorted ranges with one window in memory, and emit a forest of the links in each step."""
+    """Walk sorted ranges with one window of codes in memory.
+
+    A step emits a forest of its ``sure`` links. Nodes of pairs that the codes leave in doubt, and
+    that the forest does not connect, are emitted once each, with the step's last node as anchor.
+    """
 
     def steps() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,17 +208,33 @@ def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator
             cuts = sorted({*changes.tolist(), *range(0, len(batch), _ROWS_PER_STEP), len(batch)})
             yield from (batch[start:end] for start, end in pairwise(cuts))
 
-    for _, one_range in groupby(steps(), lambda step: step["range"][0].as_py()):
-        held_nodes, held_units = [], []
+    for range_id, one_range in groupby(steps(), lambda step: step["range"][0].as_py()):
+        held = []
         for step in one_range:
-            nodes = np.concatenate([*held_nodes, step["node"].to_numpy()])
-            units = np.concatenate([*held_units, _units(step["embedding"])])
-            later, earlier = np.nonzero(units[-len(step) :] @ units.T >= settings.threshold)
+            new = step["node"].to_numpy(), _decode(step["code"]), step["turned"].to_numpy()
+            nodes, units, turned = map(np.concatenate, zip(*held, new))
+            low, high = settings.doubt(2 * _ANGLE_UNIT * int(turned.max()), units.shape[1])
+            cosines = (units[-len(step) :] @ units.T).ravel()
+            close = np.flatnonzero(cosines >= low)
+            later, earlier = np.divmod(close, len(nodes))
             later += len(nodes) - len(step)
             near = (earlier < later) & (later - earlier <= settings.window)
-            a, b = spanning_links(len(nodes), later[near], earlier[near])
-            yield pa.record_batch({"a": nodes[a], "b": nodes[b]})
-            held_nodes, held_units = [nodes[-settings.window :]], [units[-settings.window :]]
+            sure = near & (cosines[close] >= high)
+            a, b = spanning_links(len(nodes), later[sure], earlier[sure])
+            root = np.arange(len(nodes))
+            root[a] = b
+            apart = near & (root[later] != root[earlier])
+            doubtful = np.union1d(later[apart], earlier[apart])
+            rows = len(a) + len(doubtful)
+            yield pa.record_batch(
+                {
+                    "node": nodes[np.append(a, doubtful)],
+                    "anchor": nodes[np.append(b, np.full(len(doubtful), -1))],
+                    "range": np.full(rows, range_id),
+                    "sure": np.arange(rows) < len(a),
+                }
+            )
+            held = [[column[-settings.window :] for column in (nodes, units, turned)]]
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:

@@ -53,6 +53,17 @@ def test_recall_of_lone_pairs_right_above_the_threshold(spark):
     assert len(dropped) >= 0.99 * 2000 and all(a - b == 20_000 for a, b in dropped)
 
 
+def test_rounding_neither_makes_nor_loses_a_link(spark):
+    random = np.random.default_rng(2)
+    lone = random.normal(size=(200, 300))
+    lone[range(100), range(100)] = 60  # one large number leaves few levels for the others
+    lone = units(lone)
+    close, apart = (at_cosine(lone[n::2], 0.9 + gap, random) for n, gap in enumerate([1e-9, -1e-9]))
+    rows = np.vstack([lone, close, apart])
+    found = near_duplicate_vectors(frame(spark, COLUMNS, enumerate(rows.tolist())))
+    assert_rows(found, plain_classes(rows))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
