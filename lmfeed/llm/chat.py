@@ -2,6 +2,7 @@
 
 A table of messages has ``conv_id, message_id, parent_id, role, text, score``. A message without a
 parent is a root, and one without replies is a leaf; each path between the two is a branch.
+Branches are found and ranked on ids and scores alone, and the texts are then shuffled once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.llm.arrays import utf8
+from lmfeed.llm.columns import broadcast_if_few
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.ordering import latest_per_key
 from lmfeed.session import materialize
@@ -27,6 +29,14 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _CONTROL_TAIL = r"(?=\\*+(?:\||/?s>|/?INST\]|/?SYS>>))"
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 
+# A conversation of more rows is cut down to its chosen branches before its texts meet in a task.
+LARGE_TREE_ROWS = 4096
+
+# As a struct, a null conv_id equals itself in joins.
+_TREE = "struct(conv_id) AS tree"
+_MESSAGE = ["tree", "message_id"]
+_LAST_TURN = (1 << 63) - 1
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]){_CONTROL_TAIL}", r"$1\\")
@@ -36,19 +46,6 @@ def unescape(text: str) -> str:
     return re.sub(rf"([<\[])\\{_CONTROL_TAIL}", r"\1", text)
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Messages for a table of ``conv_id, turn, role, text``: each row replies to the one before.
-
-    Every row becomes a message. Equal turns go by role and then text, and nulls come last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        *map(F.asc_nulls_last, ["turn", "role", "text"])
-    )
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("place"))
-    links = named(message_id="place", parent_id="nullif(place - 1, 0)", score="0d")
-    return numbered.select("conv_id", "role", "text", *links)
-
-
 def format_conversations(
     messages: DataFrame, branches: int = 1, loss_role: str = "assistant"
 ) -> DataFrame:
@@ -65,56 +62,76 @@ def format_conversations(
     give no rows.
     """
     messages = messages.where("message_id IS NOT NULL").selectExpr(
-        "conv_id",
-        "message_id",
-        "parent_id",
-        "nanvl(double(score), NULL) AS score",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
+        _TREE, "message_id", "parent_id", "nanvl(double(score), NULL) AS score", "role", "text"
     )
-    precedence, key = ["score", "parent_id", "role", "text"], ["tree", "message_id"]
-    unique = latest_per_key(messages, ["conv_id", "message_id"], precedence)
-    # As a struct, a null conv_id equals itself in joins.
-    messages = materialize(unique.withColumn("tree", F.struct("conv_id")).drop("conv_id"))
-    paths = materialize(_paths(messages))
+    precedence = ["score", "parent_id", "role", "text"]
+    nodes = latest_per_key(messages.drop("role", "text"), _MESSAGE, precedence[:2])
+    steps = materialize(_best_branches(nodes, branches))
+
+    sizes = messages.groupBy(F.xxhash64("tree").alias("large")).count()
+    large = materialize(sizes.where(F.col("count") > LARGE_TREE_ROWS).select("large"))
+    large, is_large = broadcast_if_few(large), F.xxhash64("tree") == F.col("large")
+    unique = latest_per_key(messages.join(large, is_large, "left_semi"), _MESSAGE, precedence)
+    pruned = unique.join(steps, _MESSAGE, "left_semi")
+    rows = messages.join(large, is_large, "left_anti").unionByName(pruned)
+    placed = _place(rows, steps, [F.desc(name) for name in precedence])
+    return _render(placed.where("place = 1"), loss_role)
+
+
+def format_turns(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
+    """Format a table of ``conv_id, turn, role, text``, where a turn replies to the one before.
+
+    The result, and that of odd rows, is as for ``format_conversations``, except that every row
+    is laid out: rows with equal turns go by role and then text, and nulls come last.
+    """
+    rows = turns.selectExpr(
+        _TREE, f"coalesce(bigint(turn), {_LAST_TURN}) AS message_id", "turn", "role", "text"
+    )
+    before = F.lag("message_id").over(Window.partitionBy("tree").orderBy("message_id"))
+    replies = rows.select(*_MESSAGE, before.alias("parent_id"), F.lit(0.0).alias("score"))
+    steps = _best_branches(replies.where("NOT parent_id <=> message_id"), branches=1)
+    in_order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    return _render(_place(rows, steps, in_order), loss_role)
+
 
-    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
+def _best_branches(nodes: DataFrame, branches: int) -> DataFrame:
+    """One row per chosen branch and message on it: ``tree, message_id, step``.
+
+    ``nodes`` has each message once, with its ``parent_id`` and ``score`` and without its text.
+    """
+    paths = materialize(_paths(materialize(nodes)))
+    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     chosen = (
         paths.groupBy("tree", "leaf_id")
-        .agg(*named(score="avg(score)", n_turns="count(*)", rooted="max(is_root)"))
+        .agg(*named(score="avg(score)", length="count_if(present)", rooted="max(is_top)"))
         .where("rooted")
         .withColumn("score", F.round("score", 9))  # so the order of a sum decides no tie
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
     )
-    turns = paths.drop("score").join(chosen, ["tree", "leaf_id"]).join(messages.drop("score"), key)
-    return _render(turns, loss_role)
+    return (
+        paths.drop("score")
+        .join(materialize(chosen), ["tree", "leaf_id"])
+        .select(*_MESSAGE, F.struct("branch", "leaf_id", "score", "height").alias("step"))
+    )
 
 
-def _paths(messages: DataFrame) -> DataFrame:
-    """One row per leaf and message on its way up: ``leaf_id, message_id, height, is_root, score``.
+def _paths(nodes: DataFrame) -> DataFrame:
+    """One row per leaf and message above it: ``leaf_id, message_id, height, score``.
 
+    A path ends, ``is_top``, at a message without a parent or at a parent that is not ``present``.
     ``jumps`` leads from each message to the ancestor ``reach`` steps above it. One self-join
     doubles that reach and also the known part of every path, so depth d takes log2(d) joins.
     """
-    ids = messages.select("tree", "message_id")
-    replies = messages.select("tree", "message_id", "parent_id").join(
-        ids.toDF("tree", "parent_id"), ["tree", "parent_id"], "left_semi"
-    )
-    answered = messages.selectExpr("tree", "parent_id AS message_id").distinct()
-    leaves = ids.join(answered, ["tree", "message_id"], "left_anti")
     columns = ["tree", "origin", "target", "height", "on_path"]
-    links = materialize(
-        leaves.selectExpr("tree", "message_id", "message_id", "0L", "true")
-        .toDF(*columns)
-        .union(replies.selectExpr("tree", "message_id", "parent_id", "1L", "false"))
-    )
-    parts, reach = [links.where("on_path")], 1
-    non_roots = links.where("NOT on_path").selectExpr("tree", "origin AS message_id", "1 AS reply")
-    # No path to a root is longer than the largest tree; only a circle goes on for ever.
-    largest = ids.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while reach < largest and not parts[-1].isEmpty():
-        jumps = links.where("NOT on_path")
+    answered = nodes.selectExpr("tree", "parent_id AS message_id").distinct()
+    leaves = nodes.join(answered, _MESSAGE, "left_anti")
+    leaves = leaves.selectExpr(*_MESSAGE, "message_id", "0L", "true")
+    replies = nodes.where("parent_id IS NOT NULL").selectExpr(*_MESSAGE, "parent_id", "1L", "false")
+    parts, jumps, reach = [leaves.toDF(*columns)], replies.toDF(*columns), 1
+    # No path to a top has more steps than the largest tree has messages; only a circle goes on.
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while reach <= largest and not jumps.isEmpty():
         ahead = jumps.selectExpr("tree", "origin AS target", "target AS landing")
         links = materialize(
             reduce(DataFrame.union, parts, jumps)
@@ -123,32 +140,48 @@ def _paths(messages: DataFrame) -> DataFrame:
             .toDF(*columns)
         )
         parts.append(links.where("on_path"))
-        reach *= 2
-    facts = messages.join(non_roots, ["tree", "message_id"], "left").selectExpr(
-        "tree", "message_id", "score", "reply IS NULL AS is_root"
-    )
+        jumps, reach = links.where("NOT on_path"), reach * 2
     return (
         reduce(DataFrame.union, parts)
         .selectExpr("tree", "origin AS leaf_id", "target AS message_id", "height")
-        .join(materialize(facts), ["tree", "message_id"])
+        .join(nodes.withColumn("present", F.lit(True)), _MESSAGE, "left")
+        .withColumn("is_top", F.isnull("parent_id"))
+        .drop("parent_id")
+    )
+
+
+def _place(rows: DataFrame, steps: DataFrame, order: list[Column]) -> DataFrame:
+    """``rows`` once per branch that uses them, with their ``place`` among a message's rows.
+
+    This is the one shuffle of texts. A join would part them by message and need a second one.
+    """
+    message = Window.partitionBy(*_MESSAGE)
+    return (
+        rows.unionByName(steps, allowMissingColumns=True)
+        .repartition("tree")
+        .withColumn("steps", F.collect_list("step").over(message))
+        .where("step IS NULL")
+        .withColumn("place", F.row_number().over(message.orderBy(*order)))
+        .select("tree", "place", "role", "text", F.inline("steps"))
     )
 
 
 def _render(turns: DataFrame, loss_role: str) -> DataFrame:
     """Lay out each branch's turns from the root down. Roles are URL-encoded to stay on one line."""
-    so_far = Window.partitionBy("tree", "leaf_id").orderBy(F.desc("height"))
+    so_far = Window.partitionBy("tree", "leaf_id").orderBy(F.desc("height"), "place")
     whole = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
     end = F.sum(F.length("whole")).over(so_far) - len(TURN_END)
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("end", "whole")))
     loss_spans = F.collect_list(F.when(F.col("role") == loss_role, span))
     return (
-        turns.withColumn("text", escape(F.col("text")))
-        .repartition("tree", "leaf_id")
+        turns.withColumns({name: F.coalesce(name, F.lit("")) for name in ("role", "text")})
+        .withColumn("text", escape(F.col("text")))
         .withColumn("whole", whole)
         .withColumn("end", end)
-        .groupBy("tree", "leaf_id", "branch", "score", "n_turns")
+        .groupBy("tree", "leaf_id", "branch", "score")
         .agg(
+            F.count("*").alias("n_turns"),
             F.array_join(in_order["whole"], "").alias("formatted"),
             F.sort_array(loss_spans).alias("loss_spans"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
-from lmfeed.llm.chat import format_conversations, thread_turns
+from lmfeed.llm.chat import format_turns
 from lmfeed.llm.embedding_dedup import near_duplicate_vectors
 from lmfeed.llm.language import fit_language_model, identify_language
 from lmfeed.llm.minhash import near_duplicate_classes
@@ -59,7 +59,7 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as one training text, with the spans that the loss sees."""
-    return format_conversations(thread_turns(read_table(spark, data_dir, "conversations")))
+    return format_turns(read_table(spark, data_dir, "conversations"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from itertools import product
 
-from lmfeed.llm.chat import format_conversations, read_back, thread_turns
+import pytest
+
+from lmfeed.llm import chat
+from lmfeed.llm.chat import format_conversations, format_turns, read_back
 from tests.helpers import assert_rows, frame
 from tests.llm.samples import ODD_TEXTS, with_clashes
 
@@ -13,7 +16,7 @@ MESSAGES = "conv_id bigint, message_id int, parent_id int, role string, text str
 
 
 def formatted(spark, turns):
-    return format_conversations(thread_turns(with_clashes(frame(spark, TURNS, turns))))
+    return format_turns(with_clashes(frame(spark, TURNS, turns)))
 
 
 def test_the_template_and_its_mask(spark):
@@ -48,7 +51,9 @@ def test_every_turn_survives_a_round_trip(spark):
     assert_rows(result.select("conv_id", "turns", "loss_text"), expected)
 
 
-def test_branches_are_ranked_by_mean_score(spark, as_if_large):
+@pytest.mark.parametrize("large_tree_rows", [4, chat.LARGE_TREE_ROWS])
+def test_branches_are_ranked_by_mean_score(spark, as_if_large, monkeypatch, large_tree_rows):
+    monkeypatch.setattr(chat, "LARGE_TREE_ROWS", large_tree_rows)
     nan = float("nan")
     trees = {
         1: [(1, None, 1), (2, 1, 9), (3, 2, -4), (4, 2, 2), (5, 1, 5), (6, 1, 0), (6, 1, 0)],
@@ -71,5 +76,19 @@ def test_branches_are_ranked_by_mean_score(spark, as_if_large):
     )
 
 
+def test_a_chain_below_a_lost_parent_keeps_the_best_row_of_each_message(spark):
+    rows = [(1, n, n - 1, "user", str(n), 1.0) for n in range(1, 5)]
+    rows += [(1, 3, 1, "user", "worse", 0.0), (1, 4, None, "user", "unscored", None)]
+    best = read_back(format_conversations(frame(spark, MESSAGES, rows), branches=3))
+    assert_rows(best.selectExpr("n_turns", "array_join(turns.text, '')"), [(4, "1234")])
+
+
+def test_a_superseded_reply_leaves_its_parent_a_leaf(spark):
+    replies = [(1, None, 0.0), (2, 1, 4.0), (3, 1, 2.0), (3, 2, 1.0)]
+    rows = [(1, node, parent, "user", str(node), score) for node, parent, score in replies]
+    best = format_conversations(frame(spark, MESSAGES, rows), branches=3)
+    assert_rows(best.select("branch", "leaf_id", "score"), [(1, 2, 2.0), (2, 3, 1.0)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert read_back(formatted(spark, [])).count() == 0
