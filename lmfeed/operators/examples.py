@@ -17,6 +17,7 @@ from lmfeed.functions.tokens import (
     attention_mask,
     masked_labels,
     pad_tokens,
+    real_token_count,
     target_count,
     truncate_tokens,
 )
@@ -108,14 +109,25 @@ def encode_examples(
     batch_size: int = DEFAULTS.encode_batch_size,
 ) -> DataFrame:
     """Replace the text by ``input_ids``, ``attention_mask`` and ``labels`` of ``max_length``."""
+    kept = keep_tokens(df, text_col, vocabulary, max_length, batch_size).drop("token_count")
+    return copy_labels(pad_examples(kept, vocabulary, max_length))
+
+
+def pad_examples(df: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
+    """Replace ``token_ids`` by ``input_ids`` and ``attention_mask`` of ``max_length``."""
     side = vocabulary.padding_side
-    padded = keep_tokens(df, text_col, vocabulary, max_length, batch_size).withColumns(
-        {
-            "input_ids": pad_tokens("token_ids", max_length, vocabulary.fill_id, side),
-            "attention_mask": attention_mask("token_ids", max_length, side),
-        }
-    )
-    return copy_labels(padded.drop("token_ids", "token_count"))
+    padded = {
+        "input_ids": pad_tokens("token_ids", max_length, vocabulary.fill_id, side),
+        "attention_mask": attention_mask("token_ids", max_length, side),
+    }
+    return df.withColumns(padded).drop("token_ids")
+
+
+def strip_padding(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``example_id, token_ids`` of examples that ``pad_examples`` made with this vocabulary."""
+    real = real_token_count("attention_mask")
+    start = F.size("input_ids") - real + 1 if vocabulary.padding_side == "left" else 1
+    return examples.select("example_id", F.slice("input_ids", start, real).alias("token_ids"))
 
 
 def measure_examples(

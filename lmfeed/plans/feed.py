@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lmfeed.operators.batches import collate_batches, feed_manifest
 from lmfeed.operators.checkpoints import checkpoint_retention, resume_step
+from lmfeed.operators.examples import pad_examples, strip_padding
 from lmfeed.operators.schedule import schedule_in_shards, training_plan
 from lmfeed.operators.step_log import stop_step
 from lmfeed.operators.token_checks import with_stacking_problem
@@ -79,6 +80,7 @@ def build_training_feed(
         output_dir,
         settings,
         check_rows=prepared.entry is None,
+        from_cache=prepared.entry is not None,
         after_step=after_step,
         through_step=through_step,
         tag=tag,
@@ -93,6 +95,7 @@ def export_feed(
     settings: RunSettings = DEFAULTS,
     *,
     check_rows: bool = False,
+    from_cache: bool = False,
     after_step: int = 0,
     through_step: int | None = None,
     tag: str | None = "final",
@@ -100,8 +103,11 @@ def export_feed(
     """Schedule, stack and save any table of examples, such as a refreshed token cache.
 
     Set ``check_rows`` for examples made elsewhere: those that cannot be stacked are then left
-    out, and listed in ``<output_dir>/left_out``. A remainder is saved under its own tag,
-    ``<tag>-after-step<N>``, so the whole feed stays for a reader that falls back further.
+    out, and listed in ``<output_dir>/left_out``. Set ``from_cache`` for examples cached with this
+    vocabulary and length: they are then shuffled without their padding and mask.
+
+    A remainder is saved under its own tag, ``<tag>-after-step<N>``, so the whole feed stays for a
+    reader that falls back further.
     """
     ids = examples.select("example_id")
     if check_rows:
@@ -118,7 +124,11 @@ def export_feed(
 
     steps_per_shard = _steps_per_shard(examples.sparkSession, len(steps), settings)
     tokens = examples.select("example_id", "input_ids", "attention_mask")
+    if from_cache:
+        tokens = strip_padding(tokens, vocabulary)
     visits = schedule_in_shards(tokens, ids, settings, steps, steps_per_shard)
+    if from_cache:
+        visits = pad_examples(visits, vocabulary, settings.max_length)
     side = vocabulary.padding_side
     batches = collate_batches(visits, vocabulary.fill_id, settings.batch_size, side)
     if after_step:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -172,6 +173,15 @@ def test_a_feed_is_saved_with_its_plan_and_vocabulary(job, tmp_path, spark, voca
     assert json.loads((saved / "manifest.json").read_text())["properties"]["max_steps"] == 4
 
 
+@pytest.mark.parametrize("side", ["left", "right"])
+def test_shuffling_without_padding_changes_no_batch(job, side):
+    spark, source, vocabulary, cache_dir, output_dir = job
+    vocabulary = replace(vocabulary, padding_side=side)
+    feed = build_training_feed(spark, source, vocabulary, cache_dir, output_dir, SMALL_RUN)
+    padded = export_feed(feed.examples, vocabulary, output_dir, SMALL_RUN, tag="padded")
+    assert_rows(feed.batches, rows_of(padded.batches))
+
+
 @pytest.mark.parametrize("batch_size", [1, 2])
 def test_files_and_their_rows_are_in_step_order(job, tmp_path, batch_size):
     settings = RunSettings(max_length=4096, epochs=12, batch_size=batch_size)
