@@ -125,7 +125,7 @@ def _paths(nodes: DataFrame) -> DataFrame:
     """
     columns = ["tree", "origin", "target", "height", "on_path"]
     answered = nodes.selectExpr("tree", "parent_id AS message_id").distinct()
-    leaves = nodes.join(answered, _MESSAGE, "left_anti")
+    leaves = materialize(nodes.select(_MESSAGE).join(answered, _MESSAGE, "left_anti"))
     leaves = leaves.selectExpr(*_MESSAGE, "message_id", "0L", "true")
     replies = nodes.where("parent_id IS NOT NULL").selectExpr(*_MESSAGE, "parent_id", "1L", "false")
     parts, jumps, reach = [leaves.toDF(*columns)], replies.toDF(*columns), 1
