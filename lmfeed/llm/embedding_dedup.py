@@ -26,6 +26,7 @@ from lmfeed.llm.arrays import matrix, row_lists
 from lmfeed.llm.columns import broadcast_if_few, uniform
 from lmfeed.llm.components import connected_components, spanning_links, with_component
 from lmfeed.llm.tasks import prepare_tasks
+from lmfeed.operators.partitioning import attach, hash_salt
 from lmfeed.session import materialize
 
 # A key has this many signs. Its other bits are a hash that lets splitters cut through equal signs.
@@ -34,6 +35,8 @@ SIGN_BITS = 40
 MAX_SPLITTER_SAMPLE = 1 << 14
 # The vectors on one side of a tile in the exact count, on average.
 BLOCK_VECTORS = 1024
+# A component of more distinct vectors gets a centre: the mean of about this many.
+CENTRE_SAMPLE = 64
 
 _WINDOWS_PER_RANGE, _SAMPLES_PER_RANGE, _ROWS_PER_STEP = 16, 8, 256
 _ANGLE_UNIT = 1e-3  # in radians
@@ -240,7 +243,8 @@ def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """``node, component_id, links``: the rows linked to a node, without its own copies.
 
-    A large component is cut into tiles, which emit one count per node and never a pair.
+    Links within a component's core need no comparing, so a tight crowd takes linear work. The
+    rest, its rim, meets itself and the core in tiles, which emit one count per node and no pair.
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
@@ -255,16 +259,57 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         links[b] += copies[a] @ linked
         return tile.select(["node", "component_id"]).append_column("links", [links])
 
-    blocks = f"ceil(size / {BLOCK_VECTORS})"
+    members = materialize(_with_core(members, threshold))
+    totals = named(
+        core_copies="sum(if(core, copies, 0))",
+        core_blocks=f"ceil(count_if(core) / {BLOCK_VECTORS})",
+        rim_blocks=f"ceil(count_if(NOT core) / {BLOCK_VECTORS})",
+    )
+    sizes = materialize(members.groupBy("component").agg(*totals))
+    members = members.join(broadcast_if_few(sizes), "component")
+    in_core = members.where("core").selectExpr("node", "component_id", "core_copies - copies")
     return (
-        members.selectExpr(
+        members.where("rim_blocks > 0")
+        .selectExpr(
             *["component", "component_id", "node", "copies", "embedding"],
-            f"pmod(tie, {blocks}) AS block",
-            f"explode(sequence(0, {blocks} - 1)) AS facing",
+            "if(core, rim_blocks + pmod(tie, core_blocks), pmod(tie, rim_blocks)) AS block",
+            "explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1)) AS facing",
         )
         .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
         .groupBy("component", "low", "high")
         .applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
+        .union(in_core)
         .groupBy("node", "component_id")
         .agg(F.sum("links").alias("links"))
     )
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``core``: whether a node is within half a link's angle of its component's centre.
+
+    Any two such nodes link, by the triangle inequality. That holds for any centre, so the mean of
+    a few members will do.
+    """
+    least = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def mean(sample: pa.Table) -> pa.Table:
+        total = _units(sample["embedding"]).sum(axis=0, keepdims=True)
+        centre = row_lists(total / max(np.linalg.norm(total), 1e-9))
+        return pa.table({"component": sample["component"][:1], "centre": centre})
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in _by_length(batches):
+            core = np.array(part["centre"].is_valid())
+            if core.any():
+                core[core] = (units[core] * matrix(part["centre"].drop_null())).sum(axis=1) > least
+            yield part.drop_columns("centre").append_column("core", core)
+
+    sampled = f"size > {CENTRE_SAMPLE} AND pmod(tie, ceil(size / {CENTRE_SAMPLE})) = 0"
+    centres = materialize(
+        members.where(sampled)
+        .groupBy("component")
+        .applyInArrow(mean, "component bigint, centre array<double>")
+    )
+    members = members.select("component", "component_id", "node", "copies", "tie", "embedding")
+    centred = attach(members, centres, ["component"], hash_salt(members.sparkSession, "node"))
+    return centred.mapInArrow(mark, members.withColumn("core", F.lit(True)).schema.toNullable())

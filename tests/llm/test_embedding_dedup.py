@@ -44,6 +44,17 @@ def test_groups_far_larger_than_the_window_lose_no_link(spark, as_if_large, monk
     assert_rows(found, plain_classes(rows))
 
 
+def test_tight_crowds_are_counted_exactly_with_or_without_a_rim(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 32)
+    random = np.random.default_rng(3)
+    centres = units(random.normal(size=(3, 32)))
+    crowds = [(0, 200, 0.99), (1, 150, 0.98), (1, 60, 0.975), (1, 70, 0.92), (2, 3, 0.99)]
+    rows = np.vstack([at_cosine(centres[[n] * size], cosine, random) for n, size, cosine in crowds])
+    rows = random.permutation(np.vstack([rows, rows[::7]]))
+    found = near_duplicate_vectors(frame(spark, COLUMNS, enumerate(rows.tolist())))
+    assert_rows(found, plain_classes(rows))
+
+
 def test_recall_of_lone_pairs_right_above_the_threshold(spark):
     random = np.random.default_rng(1)
     lone = units(random.normal(size=(20_000, 64)))
