@@ -8,7 +8,7 @@ import pytest
 
 from lmfeed.llm import chat
 from lmfeed.llm.chat import format_conversations, format_turns, read_back
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, shuffles_of
 from tests.llm.samples import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -90,5 +90,19 @@ def test_a_superseded_reply_leaves_its_parent_a_leaf(spark):
     assert_rows(best.select("branch", "leaf_id", "score"), [(1, 2, 2.0), (2, 3, 1.0)])
 
 
+def test_a_tree_takes_nulls_and_odd_texts(spark):
+    texts = [*ODD_TEXTS, "long " * 200_000]
+    rows = [(None, n, n - 1, None, text, None) for n, text in enumerate(texts)]
+    result = read_back(format_conversations(frame(spark, MESSAGES, rows * 2)))
+    turns = [{"role": "", "text": text or ""} for text in texts]
+    assert_rows(result.select("conv_id", "turns", "loss_text"), [(None, turns, "")])
+
+
+def test_texts_are_shuffled_once(spark, as_if_large):
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
+    assert len(shuffles_of(formatted(spark, turns), "text")) == 1
+
+
 def test_no_rows_give_no_rows(spark):
+    assert read_back(format_conversations(frame(spark, MESSAGES, []))).count() == 0
     assert read_back(formatted(spark, [])).count() == 0
