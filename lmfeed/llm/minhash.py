@@ -33,7 +33,7 @@ from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
 
-# The sets on one side of a tile, on average.
+# The sets on one side of a tile, or that meet one copy of a pivot, on average.
 BLOCK_SETS = 1024
 # The partners that a set tries in the first full search. Each further search tries this many
 # times more, until no set has untried candidates.
@@ -194,13 +194,24 @@ def _prefixes(nodes: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
-    """The stored ``pairs`` of nodes that collide often enough and whose full sets agree."""
-    pairs = pairs.toDF("a", "b")
-    ends = broadcast_if_few(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    needed = nodes.select("node", "signature", "text").join(ends, "node", "left_semi")
+    """The stored ``pairs`` of nodes that collide often enough and whose full sets agree.
+
+    A pivot is the second node of every pair in its group. So the pairs of a second node are dealt
+    into blocks, on ids alone, and each block gets its own copy of that node's text.
+    """
+    pairs, texts = pairs.toDF("a", "b"), nodes.select("node", "signature", "text")
+    blocks = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    blocks = broadcast_if_few(materialize(blocks))
+    dealt = pairs.join(blocks, "b").selectExpr("a", "b", "pmod(xxhash64(a), blocks) AS block")
+    copies = (
+        texts.toDF("b", "b_lists", "b_text")
+        .join(blocks, "b")
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    )
     return (
-        pairs.join(needed.toDF("a", "a_lists", "a_text"), "a")
-        .join(needed.toDF("b", "b_lists", "b_text"), "b")
+        texts.toDF("a", "a_lists", "a_text")
+        .join(broadcast_if_few(materialize(dealt)), "a")
+        .join(copies, ["b", "block"])
         .where(F.size(F.array_intersect("a_lists", "b_lists")) >= settings.min_collisions)
         .where(jaccard("a_text", "b_text", settings.shingle_words) >= settings.threshold)
         .select("a", "b")

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lmfeed.llm import columns, minhash, queries
 from lmfeed.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
-from lmfeed.llm.shingles import shingle_sets
+from lmfeed.llm.shingles import shingle_sets, sketch
+from lmfeed.llm.tasks import prepare_tasks
 from tests.helpers import assert_rows, data_dir, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, smallest_reachable
 
@@ -69,6 +72,22 @@ def test_crowded_lists_are_searched_in_full(spark, as_if_large, monkeypatch):
     assert_rows(classes(spark, rows), plain_classes(rows))
 
 
+def test_the_pairs_of_one_pivot_are_confirmed_by_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 4)
+    monkeypatch.setattr(columns, "MAX_BROADCAST_NUMBERS", 0)
+    prepare_tasks(spark)
+    original = prose("original", 200)
+    texts = [original, *(edited(original, n, 1) for n in range(300)), prose("other", 200)]
+    nodes = documents(spark, enumerate(texts)).select(
+        F.col("doc_id").alias("node"), "text", sketch("text", 5, 64)["signature"].alias("signature")
+    )
+    spokes = spark.range(1, len(texts)).selectExpr("id", "0L")
+    confirmed = minhash._confirmed(spokes, nodes, MinHash())
+    links = rows_of(confirmed.select("a", F.spark_partition_id()))
+    assert sorted(node for node, _ in links) == list(range(1, 301))
+    assert max(Counter(task for _, task in links).values()) < 100
+
+
 def test_the_sample_table_matches_brute_force(spark):
     folder = data_dir("sf0.01")
     rows = rows_of(queries.read_table(spark, folder, "documents").select("doc_id", "text"))
