@@ -14,7 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial, reduce
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,15 @@ from lmfeed.functions.sql import finite, named
 from lmfeed.llm.arrays import matrix, row_lists
 from lmfeed.llm.columns import broadcast_if_few, uniform
 from lmfeed.llm.components import connected_components, spanning_links, with_component
-from lmfeed.llm.tasks import prepare_tasks
+from lmfeed.llm.tasks import materialize_and_free, prepare_tasks
 from lmfeed.operators.partitioning import attach, hash_salt
 from lmfeed.session import materialize
 
 # A key has this many signs. Its other bits are a hash that lets splitters cut through equal signs.
 SIGN_BITS = 40
+# The passes that share one shuffle. A wave is stored before the next starts, which bounds both the
+# disk in use and the work that a lost executor costs.
+PASSES_PER_WAVE = 8
 # The vectors whose keys are collected to choose splitters, at most.
 MAX_SPLITTER_SAMPLE = 1 << 14
 # The vectors on one side of a tile in the exact count, on average.
@@ -88,7 +92,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projectio
     keyed = vectors.selectExpr(
         "bigint(vec_id) AS vec_id", "embedding", f"if({usable}, {digest}, NULL) AS digest"
     )
-    nodes = materialize(
+    nodes = materialize_and_free(
         keyed.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(*named(embedding="first(embedding)", copies="count(*)", first_id="min(vec_id)"))
@@ -166,10 +170,10 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     """Links that connect all pairs which meet in a window and reach the threshold."""
     splitters = _splitters(nodes, settings)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(wave: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_length(batches):
             encoded = {"node": part["node"], **_encode(units)}
-            for number, bounds in enumerate(splitters):
+            for number, bounds in wave:
                 keys = settings.keys(units, part["tie"].to_numpy(), number)
                 ranges = units.shape[1] << 40 | number << 20 | np.searchsorted(bounds, keys)
                 yield pa.record_batch({**encoded, "range": ranges, "key": keys})
@@ -179,16 +183,20 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
         a, b = spanning_links(len(ids), *np.nonzero(units @ units.T >= settings.threshold))
         return pa.table({"node": ids[a], "anchor": ids[b]})
 
-    found = materialize(
-        nodes.select("node", "tie", "embedding")
-        .mapInArrow(post, "node bigint, code binary, turned smallint, range bigint, key bigint")
-        .repartition("range")
-        .sortWithinPartitions("range", "key", "code")
-        .mapInArrow(
-            lambda batches: _slide(batches, settings),
-            "node bigint, anchor bigint, range bigint, sure boolean",
+    def search(wave: tuple) -> DataFrame:
+        posted = "node bigint, code binary, turned smallint, range bigint, key bigint"
+        return materialize_and_free(
+            nodes.select("node", "tie", "embedding")
+            .mapInArrow(partial(post, wave), posted)
+            .repartition("range")
+            .sortWithinPartitions("range", "key", "code")
+            .mapInArrow(
+                lambda batches: _slide(batches, settings),
+                "node bigint, anchor bigint, range bigint, sure boolean",
+            )
         )
-    )
+
+    found = reduce(DataFrame.union, map(search, batched(enumerate(splitters), PASSES_PER_WAVE)))
     settled = (
         broadcast_if_few(found.where("NOT sure").drop("sure"))
         .join(nodes.select("node", "embedding"), "node")

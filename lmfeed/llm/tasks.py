@@ -1,12 +1,13 @@
-"""Ready a session for Python tasks that work on whole documents."""
+"""Session settings that bound the memory and the disk that curation tasks take."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.session import ship_package
+from lmfeed.session import materialize, ship_package
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare_tasks(spark: SparkSession) -> None:
@@ -18,3 +19,18 @@ def prepare_tasks(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def materialize_and_free(df: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark drops the shuffle files that it wrote on the way.
+
+    They would otherwise stay until their plan is garbage collected. This is meant for plans
+    without joins, in which no stage can still be running when the write ends.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return materialize(df)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
