@@ -2,8 +2,11 @@
 
 A pass gives each vector a key made of the signs of random projections. Vectors at a small angle
 tend to share a long prefix, so they lie close in the order of keys, where each is compared with a
-window of its neighbours. Verified links of all passes are united into components. Links are then
-counted exactly inside each component, so a group far larger than the window loses none.
+window of its neighbours. Verified links of all passes are united into components.
+
+The miss rate rests on comparing all pairs in a bucket, the vectors that share a short prefix. So a
+bucket that outgrows the window, or that a splitter cuts, is then finished in tiles, and the rate
+holds at any density. Last, links are counted exactly inside each component.
 
 The passes carry each vector rounded to one byte per number, with the angle that rounding turned it
 by. That decides nearly all pairs for certain, and the rest are settled on the full vectors.
@@ -14,12 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched, groupby, pairwise
+from functools import reduce
+from itertools import batched, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import finite, named
@@ -39,11 +42,14 @@ PASSES_PER_WAVE = 8
 MAX_SPLITTER_SAMPLE = 1 << 14
 # The vectors on one side of a tile in the exact count, on average.
 BLOCK_VECTORS = 1024
+# The same for the tiles of a bucket. They hold codes, and are compared a block at a time.
+BUCKET_BLOCK_VECTORS = 8192
 # A component of more distinct vectors gets a centre: the mean of about this many.
 CENTRE_SAMPLE = 64
 
 _WINDOWS_PER_RANGE, _SAMPLES_PER_RANGE, _ROWS_PER_STEP = 16, 8, 256
 _ANGLE_UNIT = 1e-3  # in radians
+_FOUND = "node bigint, anchor bigint, range bigint, sure boolean"
 
 
 @dataclass(frozen=True)
@@ -55,10 +61,13 @@ class Projections:
     miss_rate: float = 0.01  # for a lone pair right at the threshold; it falls steeply above
     seed: int = 0
 
+    def bits(self, vectors: int) -> float:
+        """The signs that a bucket shares, at most. Two spare ones make most fit the window."""
+        return math.log2(max(vectors / self.window, 1)) + 2
+
     def passes(self, vectors: int) -> int:
-        """The passes that keep to ``miss_rate``; two spare bits allow for clustered data."""
-        bits = math.log2(max(vectors / self.window, 1)) + 2
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+        """The passes after which only ``miss_rate`` of links have never shared a bucket."""
+        meets = (1 - math.acos(self.threshold) / math.pi) ** self.bits(vectors)
         return math.ceil(math.log(self.miss_rate) / math.log(max(1 - meets, self.miss_rate)))
 
     def keys(self, units: np.ndarray, ties: np.ndarray, number: int) -> np.ndarray:
@@ -98,7 +107,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projectio
         .agg(*named(embedding="first(embedding)", copies="count(*)", first_id="min(vec_id)"))
         .selectExpr("*", "digest.tie", "monotonically_increasing_id() AS node")
     )
-    members = with_component(nodes, connected_components(_window_links(nodes, settings)))
+    members = with_component(nodes, _components(nodes, settings))
     groups = members.groupBy("component").agg(*named(size="count(*)", component_id="min(first_id)"))
     groups = broadcast_if_few(materialize(groups.where("size > 1")))
     counts = _count_links(members.join(groups, "component"), settings.threshold)
@@ -166,37 +175,39 @@ def _decode(codes: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
-    """Links that connect all pairs which meet in a window and reach the threshold."""
-    splitters = _splitters(nodes, settings)
+def _components(nodes: DataFrame, settings: Projections) -> DataFrame:
+    """``node, component``, from the links of all pairs that share a window or a bucket."""
+    waves = list(batched(enumerate(_splitters(nodes, settings)), PASSES_PER_WAVE))
+    nodes = nodes.select("node", "tie", "embedding")
+    components = connected_components(_window_links(nodes, waves, settings))
+    further = materialize(_bucket_links(nodes, components, waves, settings))
+    return components if further.isEmpty() else connected_components(components.union(further))
+
 
-    def post(wave: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post(nodes: DataFrame, wave: tuple, settings: Projections) -> DataFrame:
+    """A row per node and pass, with ``code, turned, range, key`` in place of ``tie, embedding``."""
+    ids = nodes.drop("tie", "embedding").columns
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_length(batches):
-            encoded = {"node": part["node"], **_encode(units)}
+            encoded = {name: part[name] for name in ids} | _encode(units)
             for number, bounds in wave:
                 keys = settings.keys(units, part["tie"].to_numpy(), number)
                 ranges = units.shape[1] << 40 | number << 20 | np.searchsorted(bounds, keys)
                 yield pa.record_batch({**encoded, "range": ranges, "key": keys})
 
+    added = "code binary, turned smallint, range bigint, key bigint"
+    return nodes.mapInArrow(post, "".join(f"{name} bigint, " for name in ids) + added)
+
+
+def _settle(found: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``sure`` links, and those that the full vectors confirm among the doubtful nodes."""
+
     def settle(doubtful: pa.Table) -> pa.Table:
         units, ids = _units(doubtful["embedding"]), doubtful["node"].to_numpy()
-        a, b = spanning_links(len(ids), *np.nonzero(units @ units.T >= settings.threshold))
+        a, b = spanning_links(len(ids), *np.nonzero(units @ units.T >= threshold))
         return pa.table({"node": ids[a], "anchor": ids[b]})
 
-    def search(wave: tuple) -> DataFrame:
-        posted = "node bigint, code binary, turned smallint, range bigint, key bigint"
-        return materialize_and_free(
-            nodes.select("node", "tie", "embedding")
-            .mapInArrow(partial(post, wave), posted)
-            .repartition("range")
-            .sortWithinPartitions("range", "key", "code")
-            .mapInArrow(
-                lambda batches: _slide(batches, settings),
-                "node bigint, anchor bigint, range bigint, sure boolean",
-            )
-        )
-
-    found = reduce(DataFrame.union, map(search, batched(enumerate(splitters), PASSES_PER_WAVE)))
     settled = (
         broadcast_if_few(found.where("NOT sure").drop("sure"))
         .join(nodes.select("node", "embedding"), "node")
@@ -206,12 +217,46 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     return found.where("sure").select("node", "anchor").union(settled)
 
 
-def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator[pa.RecordBatch]:
-    """Walk sorted ranges with one window of codes in memory.
+def _window_links(nodes: DataFrame, waves: list[tuple], settings: Projections) -> DataFrame:
+    """Links that connect all pairs which meet in a window and reach the threshold."""
 
-    A step emits a forest of its ``sure`` links. Nodes of pairs that the codes leave in doubt, and
-    that the forest does not connect, are emitted once each, with the step's last node as anchor.
+    def search(wave: tuple) -> DataFrame:
+        return materialize_and_free(
+            _post(nodes, wave, settings)
+            .repartition("range")
+            .sortWithinPartitions("range", "key", "code")
+            .mapInArrow(lambda batches: _slide(batches, settings), _FOUND)
+        )
+
+    return _settle(reduce(DataFrame.union, map(search, waves)), nodes, settings.threshold)
+
+
+def _step_links(
+    nodes: np.ndarray, one: np.ndarray, other: np.ndarray, sure: np.ndarray, range_id: int
+) -> pa.RecordBatch:
+    """What a step emits for its close pairs, which are places in ``nodes``.
+
+    That is a forest of its ``sure`` links. Nodes of pairs that the codes leave in doubt, and that
+    the forest does not connect, are emitted once each, with the step's last node as anchor.
     """
+    a, b = spanning_links(len(nodes), one[sure], other[sure])
+    root = np.arange(len(nodes))
+    root[a] = b
+    apart = root[one] != root[other]
+    doubtful = np.union1d(one[apart], other[apart])
+    rows = len(a) + len(doubtful)
+    return pa.record_batch(
+        {
+            "node": nodes[np.append(a, doubtful)],
+            "anchor": nodes[np.append(b, np.full(len(doubtful), -1))],
+            "range": np.full(rows, range_id),
+            "sure": np.arange(rows) < len(a),
+        }
+    )
+
+
+def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator[pa.RecordBatch]:
+    """Walk sorted ranges with one window of codes in memory."""
 
     def steps() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,24 +275,93 @@ def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator
             later, earlier = np.divmod(close, len(nodes))
             later += len(nodes) - len(step)
             near = (earlier < later) & (later - earlier <= settings.window)
-            sure = near & (cosines[close] >= high)
-            a, b = spanning_links(len(nodes), later[sure], earlier[sure])
-            root = np.arange(len(nodes))
-            root[a] = b
-            apart = near & (root[later] != root[earlier])
-            doubtful = np.union1d(later[apart], earlier[apart])
-            rows = len(a) + len(doubtful)
-            yield pa.record_batch(
-                {
-                    "node": nodes[np.append(a, doubtful)],
-                    "anchor": nodes[np.append(b, np.full(len(doubtful), -1))],
-                    "range": np.full(rows, range_id),
-                    "sure": np.arange(rows) < len(a),
-                }
-            )
+            sure = cosines[close[near]] >= high
+            yield _step_links(nodes, later[near], earlier[near], sure, range_id)
             held = [[column[-settings.window :] for column in (nodes, units, turned)]]
 
 
+def _bucket_links(
+    nodes: DataFrame, components: DataFrame, waves: list[tuple], settings: Projections
+) -> DataFrame:
+    """Links between ``components``, in all buckets that no window saw whole.
+
+    A crowd is a component larger than the window. The one with most nodes in a bucket is its core,
+    which is connected already and need not meet itself. So near copies take linear work.
+    """
+    crowds = components.groupBy("component").count().where(F.col("count") >= settings.window)
+    crowds = broadcast_if_few(crowds.selectExpr("component", "component AS crowd"))
+    members = with_component(nodes, components).join(crowds, "component", "left")
+    shift = 63 - int(settings.bits(nodes.count()))
+    bucket = F.xxhash64(F.shiftright("range", 20), F.shiftright("key", shift))
+    totals = named(
+        size="sum(size)",
+        cut="min(first) < max(last)",
+        core="max(struct(if(crowd IS NULL, 0, size) AS size, crowd))",
+    )
+
+    def search(wave: tuple) -> DataFrame:
+        posted = _post(members, wave, settings).withColumn("bucket", bucket)
+        unfinished = materialize(
+            posted.groupBy("bucket", "crowd")
+            .agg(*named(size="count(*)", first="min(range)", last="max(range)"))
+            .groupBy("bucket")
+            .agg(*totals)
+            .where(f"(size > {settings.window} OR cut) AND size > core.size")
+            .selectExpr(
+                "bucket",
+                "core.crowd AS core_crowd",
+                f"ceil(core.size / {BUCKET_BLOCK_VECTORS}) AS core_blocks",
+                f"ceil((size - core.size) / {BUCKET_BLOCK_VECTORS}) AS rim_blocks",
+            )
+        )
+        rows = posted.join(broadcast_if_few(unfinished), "bucket").selectExpr(
+            "*", "key AS tie", "(crowd = core_crowd) IS TRUE AS core"
+        )
+        tiles = _tiles(rows, "bucket", ["node", "component", "code", "turned"])
+        found = tiles.applyInArrow(lambda tile: _search_tile(tile, settings), _FOUND)
+        # Only a join with an empty side could end while a stage of the other is still running.
+        return found.limit(0) if unfinished.isEmpty() else materialize_and_free(found)
+
+    return _settle(reduce(DataFrame.union, map(search, waves)), nodes, settings.threshold)
+
+
+def _search_tile(tile: pa.Table, settings: Projections) -> pa.Table:
+    """Compare all codes of a tile's two sides, in steps, for links between components."""
+    nodes, components, block = (tile[name].to_numpy() for name in ("node", "component", "block"))
+    bucket, *sides = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    units, turned = _decode(tile["code"]), tile["turned"].to_numpy()
+    places = (np.flatnonzero(block == side) for side in sides)
+    parts = (np.split(own, range(BLOCK_VECTORS, len(own), BLOCK_VECTORS)) for own in places)
+    steps = []
+    for (i, a), (j, b) in product(*map(enumerate, parts)):
+        if sides[0] == sides[1] and i > j:
+            continue
+        both = np.append(a, b)
+        error = 2 * _ANGLE_UNIT * int(turned[both].max(initial=0))
+        low, high = settings.doubt(error, units.shape[1])
+        cosines = units[a] @ units[b].T
+        one, other = np.divmod(np.flatnonzero(cosines >= low), len(b))
+        apart = components[a[one]] != components[b[other]]
+        one, other = one[apart], other[apart]
+        sure, step_id = cosines[one, other] >= high, hash((bucket, *sides, i, j))
+        steps.append(_step_links(nodes[both], one, len(a) + other, sure, step_id))
+    return pa.Table.from_batches(steps)
+
+
+def _tiles(rows: DataFrame, group: str, carried: list[str]) -> GroupedData:
+    """Each group's pairs of blocks, ``low`` and ``high``, except those within its core."""
+    return (
+        rows.where("rim_blocks > 0")
+        .selectExpr(
+            *[group, *carried],
+            "if(core, rim_blocks + pmod(tie, core_blocks), pmod(tie, rim_blocks)) AS block",
+            "explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1)) AS facing",
+        )
+        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
+        .groupBy(group, "low", "high")
+    )
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """``node, component_id, links``: the rows linked to a node, without its own copies.
 
@@ -277,14 +391,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     members = members.join(broadcast_if_few(sizes), "component")
     in_core = members.where("core").selectExpr("node", "component_id", "core_copies - copies")
     return (
-        members.where("rim_blocks > 0")
-        .selectExpr(
-            *["component", "component_id", "node", "copies", "embedding"],
-            "if(core, rim_blocks + pmod(tie, core_blocks), pmod(tie, rim_blocks)) AS block",
-            "explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1)) AS facing",
-        )
-        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
-        .groupBy("component", "low", "high")
+        _tiles(members, "component", ["component_id", "node", "copies", "embedding"])
         .applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
         .union(in_core)
         .groupBy("node", "component_id")

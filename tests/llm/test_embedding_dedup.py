@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from lmfeed.llm import columns, embedding_dedup
 from lmfeed.llm.embedding_dedup import Projections, near_duplicate_vectors
@@ -64,6 +66,32 @@ def test_recall_of_lone_pairs_right_above_the_threshold(spark):
     assert len(dropped) >= 0.99 * 2000 and all(a - b == 20_000 for a, b in dropped)
 
 
+def test_recall_of_lone_pairs_in_a_cluster_of_a_third_of_the_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(embedding_dedup, "BUCKET_BLOCK_VECTORS", 1500)
+    random = np.random.default_rng(4)
+    scattered = units(random.normal(size=(8001, 128)))
+    cluster = at_cosine(scattered[[0] * 3000], math.sqrt(0.78), random)
+    rows = np.vstack([cluster, at_cosine(cluster[:1000], 0.901, random), scattered[1:]])
+    path = str(tmp_path / "vectors.parquet")
+    pq.write_table(pa.table({"vec_id": range(len(rows)), "embedding": list(rows)}), path)
+    found = near_duplicate_vectors(spark.read.parquet(path), Projections(window=64))
+    dropped = rows_of(found.where("NOT kept").select("vec_id", "component_id"))
+    assert len(dropped) >= 0.99 * 1000 and all(a - b == 3000 for a, b in dropped)
+
+
+def test_a_vector_that_links_with_one_member_of_a_crowd_joins_it(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BUCKET_BLOCK_VECTORS", 100)
+    random = np.random.default_rng(5)
+    centre = units(random.normal(size=(1, 64)))
+    crowd = at_cosine(centre[[0] * 600], 0.999, random)
+    angle = math.acos(0.999) + math.acos(0.901)
+    outside = math.cos(angle) * centre + math.sin(angle) * units(crowd[:40] - 0.999 * centre)
+    rows = np.vstack([crowd, outside])
+    vectors = frame(spark, COLUMNS, enumerate(rows.tolist()))
+    found = near_duplicate_vectors(vectors, Projections(window=16, miss_rate=1e-4))
+    assert_rows(found, plain_classes(rows))
+
+
 def test_rounding_neither_makes_nor_loses_a_link(spark):
     random = np.random.default_rng(2)
     lone = random.normal(size=(200, 300))
