@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
-from lmfeed.llm.arrays import chunks, matrix, row_lists
+from lmfeed.llm.arrays import matrix, row_lists, utf8
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
@@ -39,20 +39,19 @@ def text_features(texts: pa.Array) -> np.ndarray:
         classes[list(members)] = number
     compress = zstandard.ZstdCompressor(level=1).compress
     counts, kinds = np.zeros((len(texts), 7)), np.zeros((len(texts), len(BYTE_CLASSES) + 1))
-    for rows, pieces in chunks(texts):
-        for row, piece in zip(rows, pieces):
-            words, lines = piece.split(), list(filter(None, piece.splitlines()))
-            counts[row] += (
-                len(words),
-                len(set(words)),
-                sum(map(bytes.__eq__, words, words[1:])),
-                len(lines),
-                len(set(lines)),
-                sum(line.endswith((b".", b"!", b"?")) for line in lines),
-                len(compress(piece)),
-            )
-            per_byte = np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
-            kinds[row] += np.bincount(classes, weights=per_byte)
+    for row, text in enumerate(utf8(texts)):
+        words, lines = text.split(), list(filter(None, text.splitlines()))
+        counts[row] = (
+            len(words),
+            len(set(words)),
+            sum(map(bytes.__eq__, words, words[1:])),
+            len(lines),
+            len(set(lines)),
+            sum(line.endswith((b".", b"!", b"?")) for line in lines),
+            len(compress(text)),
+        )
+        per_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+        kinds[row] = np.bincount(classes, weights=per_byte)
     words, distinct_words, stutters, lines, distinct_lines, finished, compressed = counts.T
     size = kinds.sum(axis=1).clip(1)
     shares = [

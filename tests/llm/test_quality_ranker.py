@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from lmfeed.llm import queries
+from lmfeed.llm.arrays import CHUNK_BYTES
 from lmfeed.llm.quality_ranker import (
     FEATURES,
     classify_quality,
@@ -29,6 +30,19 @@ def test_features_are_finite_and_see_the_end_of_a_long_text():
     assert (features[-1] != features[-2]).any()
 
 
+def test_a_text_has_the_same_features_at_any_place_in_a_batch():
+    text = f"{prose(0, 20)}.\n" * 10
+    alone = text_features(pa.array([text]))[0]
+    for room in (1, 50, len(text) // 2, len(text) + 1):
+        assert (text_features(pa.array(["x" * (CHUNK_BYTES - room), text]))[1] == alone).all()
+
+
+def test_repetition_counts_across_the_whole_of_a_long_text():
+    half = "".join(f"word{n}\n" for n in range(CHUNK_BYTES // 8))
+    repeated_words, _, repeated_lines = text_features(pa.array([half * 2]))[0, 3:6] ** 2
+    assert np.allclose([repeated_words, repeated_lines], 0.5)
+
+
 def test_preferences_teach_an_order_and_a_quantile_cuts_it(spark):
     training = documents(spark, [(n, spoiled(n, 3 * n)) for n in range(30)])
     pairs = [(a, b) for a in range(30) for b in range(a + 1, 30)] + [(None, 1), (1, 999)]
