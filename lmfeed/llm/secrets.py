@@ -23,13 +23,15 @@ from lmfeed.operators.partitioning import spread
 from lmfeed.vocabulary import installed_path, read_vocabulary_file
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
+# In a shorter string, characters per token no longer tell chance from a rare word.
+MIN_RANDOM_CHARS = 20
 # Each kind of secret: its pattern, the group that holds the value, and that group's least length.
 # A "random" match is only a candidate until it fails the token-efficiency test.
 KINDS = {
     "assign": (rf"""(?i)({_SECRET_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "random": (r"[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
+    "random": (rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_CHARS},}}={{0,2}}", 0, MIN_RANDOM_CHARS),
 }
 
 # Strings that tokenize badly but are public: UUIDs and subresource-integrity digests.
@@ -40,6 +42,8 @@ _NAME_PART = re.compile(
     r"|[a-z]*+\d*+(?:[A-Z]++[a-z]{2,}+\d*+)++[A-Z]*+\d*+"
     r"|" + "|".join(f"[0-9a-fA-F]{{{digits}}}" for digits in (32, 40, 56, 64, 96, 128))
 )
+# A part whose shape fits a word and a random key alike.
+_ONE_CASE = re.compile(r"([a-z]++|[A-Z]++)\d*+")
 # BPE slows down on very long words, so a candidate is encoded in stretches of this length.
 _STRETCH = 256
 
@@ -64,11 +68,21 @@ class SecretScanner:
 
     def looks_random(self, candidate: str) -> bool:
         candidate = candidate.rstrip("=")
-        if all(map(_NAME_PART.fullmatch, re.split(r"[+/_-]", _KNOWN.sub("", candidate)))):
-            return False
-        encode, starts = self.encoder(), range(0, len(candidate), _STRETCH)
-        tokens = sum(len(encode(candidate[start : start + _STRETCH])) for start in starts)
-        return len(candidate) < self.max_chars_per_token * tokens
+        parts = re.split(r"[+/_-]", _KNOWN.sub("", candidate))
+        if not all(map(_NAME_PART.fullmatch, parts)):
+            return self._tokenizes_badly(candidate)
+        # Capitals and separators cost tokens in names too, so letters are judged without them.
+        runs = [run[1].lower() for run in map(_ONE_CASE.fullmatch, parts) if run]
+        if any(len(run) >= MIN_RANDOM_CHARS and self._tokenizes_badly(run) for run in runs):
+            return True
+        mostly_runs = 2 * sum(map(len, runs)) > len(candidate)
+        return mostly_runs and self._tokenizes_badly(*runs) and self._tokenizes_badly(candidate)
+
+    def _tokenizes_badly(self, *strings: str) -> bool:
+        encode = self.encoder()
+        stretches = (s[at : at + _STRETCH] for s in strings for at in range(0, len(s), _STRETCH))
+        tokens = sum(len(encode(stretch)) for stretch in stretches)
+        return sum(map(len, strings)) < self.max_chars_per_token * tokens
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The row, the text and the spans in order, for each text that holds a secret."""

@@ -55,6 +55,24 @@ def test_random_strings_tokenize_badly(spark, alphabet):
     assert sum(caught) >= 0.95 * len(caught)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("groups", [1, 4, 8])
+def test_random_keys_in_one_case_tokenize_badly(spark, alphabet, groups):
+    scanner, random = SecretScanner.load(spark), Random(0)
+    keys = [
+        "-".join("".join(random.choices(alphabet, k=32 // groups)) for _ in range(groups))
+        for _ in range(500)
+    ]
+    assert sum(map(scanner.looks_random, keys)) >= 0.95 * len(keys)
+
+
+def test_a_key_in_one_case_is_redacted_and_names_in_one_case_stay(spark):
+    key = "qzkvxwplrtnbygdhsjfmqcxzvkwjhgpb"  # made up for the test
+    names = "PTHREAD_MUTEX_RECURSIVE_NP state-of-the-art-and-up-to-date v1/2024-01-02_10-20-30"
+    docs = documents(spark, [(1, f"{key} {key.upper()} production/service/{key} {names}")])
+    assert_rows(redact_secrets(docs, mark="#").select("text"), [(f"# # # {names}",)])
+
+
 def test_digests_and_identifiers_are_not_random(spark):
     digest = hashlib.sha256(b"public")
     public = [
