@@ -124,18 +124,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, docs_per_language: int = 5000, max_cells: int = 1_200_000
+    labelled: DataFrame, docs_per_language: int = 5000, max_cells: int | None = None
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either are ignored.
 
-    A language with more than ``docs_per_language`` documents is sampled down to about that many,
-    by a hash of the text. Copies count once. The model is broadcast, so it keeps at most
-    ``max_cells`` frequencies: the highest of each language and order.
+    A language with more than ``docs_per_language`` distinct texts is sampled down to about that
+    many, by a hash of the text. Copies count once. The model is broadcast, and grows with the
+    languages. ``max_cells`` trades accuracy for size: if it is given, at most that many frequencies
+    are kept, the highest of each language and order, and the others count as unseen.
     """
     spark = labelled.sparkSession
     prepare_tasks(spark)
-    labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
-    largest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    labelled = labelled.select("lang", "text").dropna()
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    largest_first = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = largest_first.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -148,8 +150,7 @@ def fit_language_model(
     )
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
     kind = Window.partitionBy("language", "order")
-    quota = max_cells // (max(len(sizes), 1) * (len(GRAM_ORDERS) + 1))
-    cells = (
+    gains = (
         labelled.join(F.broadcast(spark.createDataFrame(shares)), "lang")
         .where(uniform("text") < F.col("share"))
         .select("language", "text")
@@ -161,8 +162,13 @@ def fit_language_model(
         .groupBy("language", "order", "feature")
         .agg(F.sum("count").alias("count"))
         .withColumn("gain", F.log(F.col("count") / F.sum("count").over(kind)) - UNSEEN)
-        .withColumn("place", F.row_number().over(kind.orderBy(F.desc("count"), "feature")))
-        .where(f"place <= {quota} AND gain > 0")
+    )
+    if max_cells is not None:
+        quota = max_cells // (max(len(sizes), 1) * (len(GRAM_ORDERS) + 1))
+        place = F.row_number().over(kind.orderBy(F.desc("count"), "feature"))
+        gains = gains.withColumn("place", place).where(f"place <= {quota}")
+    cells = (
+        gains.where("gain > 0")
         .select("feature", "language", "gain")
         .toArrow()
         .sort_by([("feature", "ascending"), ("language", "ascending")])

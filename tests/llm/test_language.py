@@ -84,6 +84,22 @@ def test_the_model_keeps_to_its_bounds_and_predicts_once_per_row(spark):
     assert_rows(confident, [(None, "cc"), (1, "cc"), (1, "cc")])
 
 
+def test_copies_and_null_texts_do_not_shrink_the_sample(spark):
+    padding = [TRAINING[-1], ("cc", None)] * 2000
+    plain, padded = (
+        fit_language_model(frame(spark, LABELLED, rows), docs_per_language=5)
+        for rows in (TRAINING, TRAINING + padding)
+    )
+    assert padded.languages == plain.languages and padded.features.equals(plain.features)
+    assert (padded.cell_gain == plain.cell_gain).all()
+
+
+def test_a_language_keeps_its_features_among_many_others(spark):
+    own, others = [("aa", prose(0, 3000))], [(f"x{n}", "xyz") for n in range(199)]
+    alone, among = (fit_language_model(frame(spark, LABELLED, own + more)) for more in ([], others))
+    assert (among.cell_language == among.languages.index("aa")).sum() == len(alone.cell_gain)
+
+
 def test_empty_tables(spark):
     untrained = fit_language_model(frame(spark, LABELLED, []))
     predicted = identify_language(documents(spark, [(1, "abc")]), untrained)
