@@ -32,7 +32,7 @@ BYTE_LEVEL_PATTERN = (
 )
 
 _broadcasts: WeakKeyDictionary = WeakKeyDictionary()
-_worker_encoders: dict[str, Encoder] = {}
+_worker_encoders: dict[tuple[str, Callable], object] = {}
 
 
 def encode(
@@ -57,9 +57,9 @@ def encode(
     return encode_texts(text)
 
 
-def task_encoder(
-    spark: SparkSession, content: bytes, load: Callable[[bytes], Encoder]
-) -> Callable[[], Encoder]:
+def task_encoder[T](
+    spark: SparkSession, content: bytes, load: Callable[[bytes], T]
+) -> Callable[[], T]:
     """A function for tasks to call, which gives ``load(content)`` and loads once per worker."""
     ship_package(spark)
     digest = hashlib.sha256(content).hexdigest()
@@ -69,10 +69,10 @@ def task_encoder(
     return partial(_worker_encoder, digest, sent[digest], load)
 
 
-def _worker_encoder(digest: str, content: Broadcast, load: Callable[[bytes], Encoder]) -> Encoder:
-    if digest not in _worker_encoders:
-        _worker_encoders[digest] = load(content.value)
-    return _worker_encoders[digest]
+def _worker_encoder[T](digest: str, content: Broadcast, load: Callable[[bytes], T]) -> T:
+    if (digest, load) not in _worker_encoders:
+        _worker_encoders[digest, load] = load(content.value)
+    return _worker_encoders[digest, load]
 
 
 def _encode_array(texts: pa.Array, encoder: Encoder, keep: int | None, batch_size: int) -> pa.Array:
@@ -133,7 +133,7 @@ def _is_plain_byte_level_bpe(definition: dict) -> bool:
         *(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token.get(key) for token in added for key in ("single_word", "lstrip", "rstrip")),
         *(b.startswith(a) for a, b in pairwise(sorted(token["content"] for token in added))),
-        not _byte_alphabet().keys() <= model["vocab"].keys(),
+        not byte_alphabet().keys() <= model["vocab"].keys(),
     ]
     if any(deviations):
         return False
@@ -146,7 +146,7 @@ def _merged_tokens(model: dict) -> list[str]:
 
 
 @cache
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves, and the other bytes follow from U+0100.
@@ -160,11 +160,11 @@ def _byte_level_encoder(definition: dict, content: bytes) -> Encoder:
     """Encode with ``tiktoken``, which gives the ids of ``tokenizers`` about seven times as fast."""
     import tiktoken
 
-    model, to_bytes = definition["model"], str.maketrans(_byte_alphabet())
+    model, to_bytes = definition["model"], str.maketrans(byte_alphabet())
     special = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
     ranks = {
         token.translate(to_bytes).encode("latin-1"): model["vocab"][token]
-        for token in [*_byte_alphabet(), *_merged_tokens(model)]
+        for token in [*byte_alphabet(), *_merged_tokens(model)]
     }
     encoding = tiktoken.Encoding(
         "vocabulary", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special
