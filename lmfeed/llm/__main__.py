@@ -24,6 +24,9 @@ QUERIES = {
         queries.source_mix,
         queries.formatted_conversations,
         queries.packed_pieces,
+        queries.repeating_stretches,
+        queries.bpe_round_trip,
+        queries.token_alignment,
     )
 }
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text is handled in chunks of about this many bytes, which bounds the memory of a task.
 CHUNK_BYTES = 1 << 18
@@ -51,6 +53,21 @@ def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield np.array(rows), pieces
 
 
+def whole_text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """One or more slices of about a chunk's bytes each, in which no text is cut."""
+    _, offsets = flat_bytes(texts)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // CHUNK_BYTES)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+def join_entries(
+    entries: pa.Array, ids: np.ndarray | pa.Array, offsets: np.ndarray, separator: bytes = b""
+) -> pa.Array:
+    """The binary ``entries`` that ``ids`` name, joined between each two ``offsets``."""
+    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), entries.take(ids))
+    return pc.binary_join(lists, pa.scalar(separator))
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
+from lmfeed.llm.alignment import align_tokens, summarize_alignments
+from lmfeed.llm.bpe import decode_documents, encode_documents
 from lmfeed.llm.chat import format_turns
+from lmfeed.llm.columns import words
 from lmfeed.llm.embedding_dedup import near_duplicate_vectors
 from lmfeed.llm.language import fit_language_model, identify_language
 from lmfeed.llm.minhash import near_duplicate_classes
 from lmfeed.llm.mixing import Mix, plan_mix
 from lmfeed.llm.packing import pack_documents
+from lmfeed.llm.periodic_runs import collapse_periodic_runs
 from lmfeed.llm.quality_ranker import classify_quality, fit_ranker, preference_pairs
 from lmfeed.llm.quality_rules import BASE_COUNTS, BASE_RULES, Measures, apply_quality_rules
 from lmfeed.llm.secrets import find_secrets
@@ -126,3 +130,51 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1)
     scored = classify_quality(docs, fit_ranker(docs, preference_pairs(labels)), keep=labels)
     return scored.select("doc_id", _fold(3).eqNullSafe(1).alias("held_out"), "score", "predicted")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's run with the most repeats, and digests of all runs and of what is kept."""
+    # Runs are listed by start and period, so a tie leaves the earlier one in place.
+    steeper = "run.length * best.period > best.length * run.period"
+    steepest = f"aggregate(runs, get(runs, 0), (best, run) -> if({steeper}, run, best))"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        collapse_periodic_runs(docs.select("doc_id", "text"))
+        .withColumn("best", F.expr(steepest))
+        .select(
+            "doc_id",
+            *named(n_runs="bigint(size(runs))"),
+            "best.*",
+            *named(
+                exponent_milli="1000 * best.length div best.period",
+                runs_sha256=f"sha2(array_join({lines}, ''), 256)",
+            ),
+            F.sha2(F.array_join(words("collapsed"), " "), 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def repeating_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stretches of words that repeat four times or more in a row."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count under a vocabulary with word ends, and digests both ways."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = Vocabulary.named("word_bpe_49k")
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(token_ids))",
+            ids_sha256="sha2(array_join(cast(token_ids AS array<string>), ' '), 256)",
+            decoded_sha256="sha2(decoded, 256)",
+        ),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens overlap, and how usual that is."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sides = Vocabulary.named("byte_bpe_50k"), Vocabulary.named("piece_bpe_32k")
+    return summarize_alignments(align_tokens(docs, *sides).drop("text"))
