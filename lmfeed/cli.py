@@ -5,25 +5,28 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import (
+    Action,
     ArgumentDefaultsHelpFormatter,
     ArgumentParser,
     Namespace,
     RawDescriptionHelpFormatter,
 )
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lmfeed.plans.datasets import import_datasets
+from lmfeed.plans.datasets import import_all_columns, import_datasets, write_split_manifest
 from lmfeed.plans.feed import build_training_feed
 from lmfeed.plans.prepare import (
-    CorpusSource,
     prepare_corpus,
     prepare_json_lines,
     refresh_token_cache,
     validate_token_rows,
 )
+from lmfeed.plans.publish import ROWS_PER_FILE, publish_dataset
 from lmfeed.plans.run_records import (
     catalog_checkpoints,
     extract_log_history,
@@ -36,11 +39,13 @@ from lmfeed.queries import checkpoints, corpus, feed, losses, models, runs
 from lmfeed.session import build_session
 from lmfeed.settings import RunSettings
 from lmfeed.sources import files
-from lmfeed.sources.corpus import FILE_FORMATS
 from lmfeed.sources.listing import list_run_folders, read_trainer_states
 from lmfeed.sources.model_folder import read_model_folder
+from lmfeed.sources.scans import FILE_FORMATS
+from lmfeed.sources.source import CorpusSource, OpenCorpus
 from lmfeed.sources.store import Table
 from lmfeed.sources.tables import SCHEMAS, read_stream, read_table, read_tables
+from lmfeed.sources.token_cache import compact_token_cache
 from lmfeed.streaming import monitoring
 from lmfeed.streaming.retention import stream_checkpoint_retention
 from lmfeed.streaming.token_cache import stream_token_cache
@@ -69,9 +74,38 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """Store which split each file of a dataset folder is in, flagging those that leave it open."""
+    manifest = write_split_manifest(spark, args.folder, args.output_dir)
+    manifest.groupBy("status", "split").count().orderBy("status", "split").show()
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Store published dataset folders as one corpus table, finding formats and splits."""
-    print(f"{import_datasets(spark, args.folders, args.output_dir, args.split).count()} rows")
+    job = spark, args.folders, args.output_dir, args.split
+    declared = {"split_files": args.split_files, "config": args.config}
+    if args.all_columns:
+        corpus = import_all_columns(*job, **declared).rows
+    else:
+        corpus = import_datasets(*job, **declared)
+    print(f"{corpus.count()} rows")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Tokenize splits of a corpus, and publish them as a dataset folder with a card."""
+    source, names = _from(CorpusSource, args), args.split.split("+")
+    texts = (OpenCorpus(spark, replace(source, split=name)).training_input() for name in names)
+    splits = (rows.withColumn("split", F.lit(name)) for name, rows in zip(names, texts))
+    published = publish_dataset(
+        reduce(DataFrame.unionByName, splits),
+        _vocabulary(spark, args),
+        args.output_dir,
+        args.max_length,
+        args.rows_per_file,
+        names,
+        args.encode_batch_size,
+    )
+    print(f"{published.count()} examples")
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -84,6 +118,12 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     print(f"{examples.count()} examples")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes that were merged into a token cache into one record per file."""
+    for done in compact_token_cache(spark, args.cache_dir):
+        print(f"{done.path}: from {done.before} to {done.after}")
+
+
 def _prepare_shards(spark: SparkSession, args: Namespace) -> None:
     """Prepare raw JSON Lines shards, setting damaged lines aside."""
     prepared = prepare_json_lines(spark, args.folder, *_encoding(spark, args), args.split)
@@ -207,23 +247,40 @@ def _number_options(settings: type, only: str | None = None) -> ArgumentParser:
     return options
 
 
+class _AddSplitFiles(Action):
+    """Gather options such as ``--split-files 'train=src/**'`` into patterns by split."""
+
+    def __call__(self, parser, args, value, option=None) -> None:
+        split, _, pattern = value.partition("=")
+        if not pattern:
+            parser.error(f"{option} takes SPLIT=PATTERN, not {value!r}")
+        args.split_files = args.split_files or {}
+        args.split_files.setdefault(split, []).append(pattern)
+
+
 def _parser() -> ArgumentParser:
-    source, encoding, output, data, inbox = (ArgumentParser(add_help=False) for _ in range(5))
+    declared, tokens, output, data, inbox = (ArgumentParser(add_help=False) for _ in range(5))
+    declared.add_argument(
+        "--split-files", action=_AddSplitFiles, metavar="SPLIT=PATTERN", help="replaces the card"
+    )
+    declared.add_argument("--config", help="one of the card's configurations")
+    source = ArgumentParser(add_help=False, parents=[declared])
     source.add_argument("location", help="a file, a folder or a catalog table")
     source.add_argument("--split", default="train", help="a name, or slices joined by +")
     source.add_argument("--format", choices=[*FILE_FORMATS, "table"], help="if unset, by file name")
     source.add_argument("--id-col", default="example_id", help="if absent, rows are numbered")
     source.add_argument("--text-col", help="if unset, it is chosen from the schema")
     source.add_argument("--schema", help="the columns, as DDL")
-    encoding.add_argument("--cache-dir", required=True, help="the token cache's folder")
-    encoding.add_argument("--vocabulary", default="byte_bpe_50k", help="a name, file or folder")
-    encoding.add_argument("--end-token", default="<|endoftext|>", help="in a JSON vocabulary")
-    encoding.add_argument("--pad-id", type=int, help="if there is none, the end token pads")
-    encoding.add_argument("--start-id", type=int, help="a token to open every example with")
-    encoding.add_argument(
+    tokens.add_argument("--vocabulary", default="byte_bpe_50k", help="a name, file or folder")
+    tokens.add_argument("--end-token", default="<|endoftext|>", help="in a JSON vocabulary")
+    tokens.add_argument("--pad-id", type=int, help="if there is none, the end token pads")
+    tokens.add_argument("--start-id", type=int, help="a token to open every example with")
+    tokens.add_argument(
         "--append-end", action="store_true", default=None, help="close it with the end token"
     )
-    encoding.add_argument("--padding-side", choices=["right", "left"])
+    tokens.add_argument("--padding-side", choices=["right", "left"])
+    encoding = ArgumentParser(add_help=False, parents=[tokens])
+    encoding.add_argument("--cache-dir", required=True, help="the token cache's folder")
     output.add_argument("--output-dir", required=True, help="where results are stored")
     data.add_argument("--data-dir", required=True, help="the folder of <table>.parquet")
     inbox.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
@@ -242,12 +299,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    datasets = command("import", _import, output)
+    command("manifest", _manifest, output).add_argument("folder")
+    datasets = command("import", _import, output, declared)
     datasets.add_argument("folders", nargs="+")
     datasets.add_argument("--split", help="a name, or slices joined by +; if unset, all splits")
+    datasets.add_argument("--all-columns", action="store_true", help="not just key and text")
+    command("publish", _publish, source, tokens, output, length, at_once).add_argument(
+        "--rows-per-file", type=int, default=ROWS_PER_FILE, help="at the most"
+    )
     command("prepare", _prepare, source, encoding, length, at_once).add_argument(
         "--changes", help="a Parquet table of code changes to merge"
     )
+    command("compact", _compact).add_argument("cache_dir")
     shards = command("prepare-shards", _prepare_shards, encoding, length)
     shards.add_argument("folder", help="holds <split>/<file>")
     validate = command("validate", _validate, output)

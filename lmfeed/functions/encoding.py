@@ -9,6 +9,7 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import cache, partial
 from itertools import pairwise
 from weakref import WeakKeyDictionary
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lmfeed.session import ship_package
+from lmfeed.session import configured, ship_package
 from lmfeed.settings import DEFAULTS, require_positive
 from lmfeed.vocabulary import Vocabulary, is_json_vocabulary
 
@@ -31,6 +32,8 @@ BYTE_LEVEL_PATTERN = (
     r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 )
 
+BATCH_BYTES_PER_TEXT = 32 << 10
+
 _broadcasts: WeakKeyDictionary = WeakKeyDictionary()
 _worker_encoders: dict[tuple[str, Callable], object] = {}
 
@@ -57,6 +60,22 @@ def encode(
     return encode_texts(text)
 
 
+def bounded_batches(spark: SparkSession, batch_size: int) -> AbstractContextManager:
+    """A block whose jobs read, and hand to Python, at most ``batch_size`` texts at once.
+
+    A batch of long texts ends sooner, at ``BATCH_BYTES_PER_TEXT`` for each text that it may hold.
+    Spark's defaults allow 10,000 texts and 64 MB, in several copies for every core.
+    """
+    require_positive(batch_size=batch_size)
+    most_bytes = min(batch_size * BATCH_BYTES_PER_TEXT, 1 << 30)
+    limits = {
+        "spark.sql.parquet.columnarReaderBatchSize": batch_size,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_size,
+        "spark.sql.execution.arrow.maxBytesPerBatch": most_bytes,
+    }
+    return configured(spark, limits)
+
+
 def task_encoder[T](
     spark: SparkSession, content: bytes, load: Callable[[bytes], T]
 ) -> Callable[[], T]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmfeed.operators.examples import encode_examples, keep_tokens
+from lmfeed.operators.examples import TRAINING_COLUMNS, encode_examples, keep_tokens
 from lmfeed.operators.ordering import latest_per_key
 from lmfeed.operators.partitioning import spread
 from lmfeed.settings import DEFAULTS
@@ -30,9 +30,10 @@ def latest_changes(changes: DataFrame, split: str) -> DataFrame:
 def changed_examples(
     changes: DataFrame, vocabulary: Vocabulary, max_length: int, split: str
 ) -> DataFrame:
-    """The rows to merge into a token cache: one new example, or a deletion, per changed file."""
+    """The rows to merge into a token cache: per changed file an example, or a deletion without."""
     latest = spread(latest_changes(changes, split), "example_id")
-    return encode_examples(latest, "content", vocabulary, max_length)
+    arrays = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in TRAINING_COLUMNS}
+    return encode_examples(latest, "content", vocabulary, max_length).withColumns(arrays)
 
 
 def stale_cache_entries(

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stored bytes of text that are worth starting one more Python task for.
 MIN_TASK_BYTES = 32 << 10
+# One task may read so many times a core's even share of the input.
+MAX_SHARES = 1.5
+# Compressed files that cannot be split, and about how much larger their text is.
+_PACKED, _PACKING_RATIO = r"\.(gz|zst|lz4|snappy|deflate)$", 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -32,6 +38,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
+def keys_fit_broadcast(keys: DataFrame) -> bool:
+    """``fits_broadcast`` for some columns of a wide table, measured if the estimate is high."""
+    if fits_broadcast(keys):
+        return True
+    limit = _broadcast_limit(keys.sparkSession)
+    size = F.octet_length(F.concat_ws("", *keys.columns)) + 8
+    return limit > 0 and (keys.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have on this cluster."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,17 +54,53 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
-    """Deal rows to all cores ahead of costly per-row work, if the scan alone would not.
+    """Deal rows to all cores ahead of costly per-row work, as far as the scan alone would not.
+
+    ``by`` is a unique key to hash, if there is one. See ``plan_dealing``.
+    """
+    dealt = (part.repartition(tasks, *by) if tasks else part for part, tasks in plan_dealing(df))
+    return reduce(DataFrame.union, dealt)
+
 
-    ``by`` is a unique key to hash, if there is one. An input with a full split for every core is
-    returned as it is, so a large corpus is never shuffled for this.
+def plan_dealing(df: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The parts of ``df``, each with the tasks to deal it to, or with 0 if it needs no shuffle.
+
+    An input without a full split for every core is dealt whole. Of a larger one only those files
+    are, which Spark cannot split and which would keep one task busy long after the others.
     """
     spark = df.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df)
     full_split = _size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if size <= MIN_TASK_BYTES or size >= cores * full_split:
-        return df
-    return df.repartition(min(cores, size // MIN_TASK_BYTES + 1), *by)
+    if size < cores * full_split:
+        return [(df, min(cores, size // MIN_TASK_BYTES + 1) if size > MIN_TASK_BYTES else 0)]
+    is_slow = _in_slow_files(df, int(MAX_SHARES * size) // cores)
+    if is_slow is None:
+        return [(df, 0)]
+    return [(df.where(~is_slow), 0), (df.where(is_slow), task_count(spark))]
+
+
+def _in_slow_files(df: DataFrame, limit: int) -> Column | None:
+    """A test for the files of which one task would read over ``limit`` bytes, if there are any.
+
+    Spark applies such tests to its list of files, so no small file is opened for them.
+    """
+    try:
+        file = df.metadataColumn("_metadata")
+        is_parquet = "row_index" in df.select(file).schema[0].dataType.names
+    except AnalysisException:
+        return None  # no plain scan of files
+    path, name, size = file["file_path"], file["file_name"], file["file_size"]
+    if not is_parquet:
+        is_slow = name.rlike(_PACKED) & (size > limit // _PACKING_RATIO)
+        is_slow |= name.rlike(r"(?i)\.csv") & (size > limit)
+        return None if df.where(is_slow).isEmpty() else is_slow
+    # Parquet splits only between row groups, which a count of each split's rows reveals.
+    splits = df.where(size > limit).groupBy(
+        path.alias("path"), size.alias("size"), file["file_block_start"]
+    )
+    longest = splits.count().groupBy("path", "size").agg(F.max("count") / F.sum("count"))
+    slow = [found for found, whole, share in longest.collect() if whole * share > limit]
+    return path.isin(slow) if slow else None
 
 
 def attach(

@@ -61,15 +61,17 @@ def slice_splits(corpus: DataFrame, terms: Sequence[SplitSlice], id_col: str) ->
 
     Ids may be numbers or strings. Passes over them alone cut them into even ranges and count each
     range. That tells which ranges a slice touches, so only those are read in full, each sorted by
-    its own task.
+    its own task. A null id raises ``ValueError``.
     """
     row_id = quoted(id_col)
     ranged = _with_id_ranges(corpus.where(F.col("split").isin([t.split for t in terms])), row_id)
     census = (
         ranged.groupBy("split", "_range")
-        .agg(*named(size="count(*)", low=f"min({row_id})", high=f"max({row_id})"))
+        .agg(*named(size="count(*)", low=f"min({row_id})", high=f"max({row_id})"), F.count(row_id))
         .collect()
     )
+    if any(row.size > row[-1] for row in census):
+        raise ValueError(f"rows without a value in {id_col!r} have no place in a split")
     parts, position = [], 0
     for term in terms:
         ranges = sorted(row for row in census if row["split"] == term.split)

@@ -1,42 +1,91 @@
-"""Import datasets from the folders in which they are published into one corpus table."""
+"""Check the folders in which datasets are published, and import them into one corpus table."""
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, StringType
 
 from lmfeed.functions.sql import quoted
-from lmfeed.operators.examples import choose_text_column
+from lmfeed.operators.split_names import split_manifest
 from lmfeed.operators.splits import SplitSlice, parse_split_setting, slice_splits
 from lmfeed.session import materialize
-from lmfeed.sources.corpus import read_files
-from lmfeed.sources.layout import Layout, find_layout
+from lmfeed.sources.cards import SplitFiles
+from lmfeed.sources.census import missing_columns
+from lmfeed.sources.corpus import narrow_to_split, split_of_rows
+from lmfeed.sources.file_order import number_in_file_order
+from lmfeed.sources.layout import (
+    FileSet,
+    Layout,
+    assign_splits,
+    find_card,
+    find_layout,
+    list_data_files,
+)
+from lmfeed.sources.readings import Reading, common_reading, text_column
+from lmfeed.sources.scans import ORIGIN, Scan, census_of, scan_files, union_by_name
 from lmfeed.sources.store import Table
 
+log = logging.getLogger(__name__)
+
 KEY = "file_key"
 CORPUS_SCHEMA = f"""
     dataset string, format string, split string, position bigint, {KEY} string, content string"""
 
 
-def load_dataset(spark: SparkSession, folder: str, setting: str | None = None) -> DataFrame:
-    """The rows of a dataset folder, or those that a setting such as ``train[:10%]`` selects.
+@dataclass(frozen=True)
+class Imported:
+    """The rows of some datasets with all their columns, and what is irregular in their files."""
+
+    rows: DataFrame
+    undeclared_files: DataFrame  # dataset, path
+    missing_columns: DataFrame  # dataset, split, path, missing
+
+
+def write_split_manifest(
+    spark: SparkSession, source: DataFrame | str, output_dir: str
+) -> DataFrame:
+    """Store the ``split`` and ``status`` of every file, and return them as stored.
 
-    The format and the splits are found from the files, and a folder that names no split is all
-    ``train``. A row's key is its ``file_key``, or else the SHA-256 of its text, and ``position``
-    is its place in its whole split by that key. A missing text is empty.
+    ``source`` is a listing of many datasets, with ``dataset`` and ``path``, or the folder of one.
+    There, every file but descriptions and markers counts, and a card decides if there is one.
+    ``load_by_manifest`` reads a dataset by its rows of the result.
     """
-    layout = find_layout(spark, folder)
-    whole = [SplitSlice(name) for name in layout.splits or ["train"]]
-    terms = parse_split_setting(setting) if setting else whole
-    names = {term.split for term in terms} if layout.splits else {"train"}
-    rows = materialize(reduce(DataFrame.union, (_keyed(spark, layout, name) for name in names)))
-    return slice_splits(rows, terms, KEY).select(
-        F.lit(posixpath.basename(folder.rstrip("/"))).alias("dataset"),
-        F.lit(layout.format).alias("format"),
+    if isinstance(source, str):
+        _, listing = list_data_files(spark, source)
+        assigned = assign_splits(listing, find_card(spark, source))
+        manifest = assigned.select(_dataset(source), "path", "split", "status")
+    else:
+        manifest = split_manifest(source)
+    return Table(spark, output_dir).replace(manifest)
+
+
+def load_dataset(
+    spark: SparkSession, folder: str, setting: str | None = None, **declared: SplitFiles | str
+) -> DataFrame:
+    """The texts of a dataset folder, or those that a setting such as ``train[:10%]`` selects.
+
+    The format and the splits are found by ``find_layout``, which takes ``declared``. If no file
+    names a split, a ``split`` column does, and rows without one are ``train``. A row's key is its
+    ``file_key``, or where that is missing or null the SHA-256 of ``<dataset>/<file>:<row>``.
+    ``position`` is its place in its whole split by that key. A missing text is empty.
+    """
+    layout = find_layout(spark, folder, **declared)
+    terms = parse_split_setting(setting) if setting else []
+    splits = _files_by_split(layout, sorted({term.split for term in terms}))
+    keyed = [_keyed_texts(spark, folder, split, chosen) for split, chosen in splits.items()]
+    rows = materialize(union_by_name(spark, keyed, f"split string, {KEY} string, content string"))
+    if not terms:
+        terms = [SplitSlice(name) for (name,) in rows.select("split").distinct().collect()]
+    return slice_splits(rows, terms or [SplitSlice("train")], KEY).select(
+        _dataset(folder),
+        F.lit(layout.everything.format).alias("format"),
         "split",
         F.col("_place").alias("position"),
         KEY,
@@ -45,16 +94,139 @@ def load_dataset(spark: SparkSession, folder: str, setting: str | None = None) -
 
 
 def import_datasets(
-    spark: SparkSession, folders: Sequence[str], output_dir: str, setting: str | None = None
+    spark: SparkSession,
+    folders: Sequence[str],
+    output_dir: str,
+    setting: str | None = None,
+    **declared: SplitFiles | str,
 ) -> DataFrame:
     """Store ``load_dataset`` of every folder as one table, and return it as stored."""
-    datasets = (load_dataset(spark, folder, setting) for folder in folders)
-    corpus = reduce(DataFrame.union, datasets, spark.read.schema(CORPUS_SCHEMA).parquet())
+    datasets = (load_dataset(spark, folder, setting, **declared) for folder in folders)
+    corpus = reduce(DataFrame.union, datasets, _no_rows(spark, CORPUS_SCHEMA))
     return Table(spark, output_dir).replace(corpus)
 
 
-def _keyed(spark: SparkSession, layout: Layout, split: str) -> DataFrame:
-    rows = read_files(spark, layout.files_of(split), layout.format)
-    text = F.coalesce(quoted(choose_text_column(rows.schema, [KEY, "split"])), F.lit(""))
-    key = F.col(KEY).cast("string") if KEY in rows.columns else F.sha2(text, 256)
-    return rows.select(F.lit(split).alias("split"), key.alias(KEY), text.alias("content"))
+def load_all_columns(
+    spark: SparkSession,
+    folders: Sequence[str],
+    split: str | None = None,
+    *,
+    numbered: bool = False,
+    **declared: SplitFiles | str,
+) -> Imported:
+    """The rows of all splits, or of one, with their ``dataset``, ``split`` and ``shard``.
+
+    ``shard`` is the file's path. With ``numbered``, ``position`` counts each split's rows from 0
+    in file order. Columns match by name, and those that a file lacks are null. One that has any of
+    these four names is kept as ``source_<name>``. CSV values are text; a column takes the type
+    that another dataset gives it only if every value then still reads the same.
+    """
+    tables, texts = [], []
+    undeclared = _no_rows(spark, "dataset string, path string")
+    lacking = _no_rows(spark, "dataset string, split string, path string, missing array<string>")
+    for folder in folders:
+        layout = find_layout(spark, folder, **declared)
+        left_out = layout.manifest.where("status = 'undeclared'")
+        undeclared = undeclared.union(left_out.select(_dataset(folder), "path"))
+        for name, chosen in _files_by_split(layout, [split] if split else []).items():
+            census = census_of(chosen)
+            gaps = missing_columns(census).select(_dataset(folder), F.lit(name or "train"), "*")
+            lacking = lacking.union(gaps)
+            scans = narrow_to_split(chosen, scan_files(chosen, census=census), split)
+            rows = _labelled(spark, scans, name, numbered).select(_dataset(folder), "*")
+            (texts if chosen.format == "csv" else tables).append(rows)
+
+    types = {field.name: field.dataType for table in tables for field in table.schema}
+    tables += [_typed_where_exact(table, types) for table in texts]
+    labels = "dataset string, split string, shard string" + ", position bigint" * numbered
+    return Imported(union_by_name(spark, tables, labels).drop(*ORIGIN), undeclared, lacking)
+
+
+def import_all_columns(
+    spark: SparkSession,
+    folders: Sequence[str],
+    output_dir: str,
+    split: str | None = None,
+    **options,
+) -> Imported:
+    """Store ``load_all_columns`` as a corpus table with its two reports in sub-folders."""
+    found = load_all_columns(spark, folders, split, **options)
+    undeclared = Table(spark, output_dir, "undeclared_files").replace(found.undeclared_files)
+    lacking = Table(spark, output_dir, "missing_columns").replace(found.missing_columns)
+    log.info("%d files are undeclared, and %d lack a column", undeclared.count(), lacking.count())
+    return Imported(Table(spark, output_dir).replace(found.rows), undeclared, lacking)
+
+
+def _dataset(folder: str) -> Column:
+    return F.lit(posixpath.basename(folder.rstrip("/"))).alias("dataset")
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet()
+
+
+def _files_by_split(layout: Layout, wanted: Sequence[str]) -> dict[str | None, FileSet]:
+    """The files of the wanted splits, or of all. Files that name no split are listed under None."""
+    if not layout.splits and not layout.is_declared:
+        layout.everything.require_files()
+        return {None: layout.everything}
+    return {name: layout.files_of(name) for name in wanted or sorted(layout.splits)}
+
+
+def _split_of(rows: DataFrame, by_path: str | None) -> Column:
+    return F.lit(by_path) if by_path else F.coalesce(split_of_rows(rows), F.lit("train"))
+
+
+def _keyed_texts(spark: SparkSession, folder: str, split: str | None, chosen: FileSet) -> DataFrame:
+    tables, readings = [], []
+    for scan in scan_files(chosen):
+        rows, text = scan.rows, text_column(scan, [KEY, "split"])
+        readings.append(Reading(text, None, scan.example))
+        common_reading(readings)
+        tables.append(
+            rows.select(
+                _split_of(rows, split).alias("split"),
+                F.expr(f"string({KEY if KEY in rows.columns else 'NULL'})").alias(KEY),
+                F.expr(f"coalesce({quoted(text) if text else 'NULL'}, '')").alias("content"),
+                *(name for name in ORIGIN if name in rows.columns),
+            )
+        )
+    rows = union_by_name(spark, tables, f"split string, {KEY} string, content string")
+    if not rows.where(F.col(KEY).isNull()).isEmpty():
+        place = F.format_string("%s/%s:%d", _dataset(folder), "_file", "_in_file")
+        rows = number_in_file_order(rows, "_number", "_in_file")
+        rows = rows.withColumn(KEY, F.coalesce(KEY, F.sha2(place, 256)))
+    return rows.select("split", KEY, "content")
+
+
+def _labelled(
+    spark: SparkSession, scans: list[Scan], split: str | None, numbered: bool
+) -> DataFrame:
+    taken = {"dataset", "shard", "position", *["split"] * bool(split)}
+    tables = []
+    for scan in scans:
+        names = (f"source_{n}" if n.lower() in taken else n for n in scan.rows.columns)
+        rows = scan.rows.toDF(*names)
+        tables.append(rows.withColumns({"split": _split_of(rows, split), "shard": F.col("_file")}))
+    rows = union_by_name(spark, tables, "split string, shard string")
+    if not numbered:
+        return rows
+    names = [split] if split else [name for (name,) in rows.select("split").distinct().collect()]
+    parts = [number_in_file_order(rows.where(F.col("split") == name), "position") for name in names]
+    return union_by_name(spark, parts or [rows])
+
+
+def _typed_where_exact(texts: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """Give columns of text their ``types``, but not where that would turn ``007`` into 7."""
+    casts = {
+        name: F.col(quoted(name)).try_cast(types[name])
+        for name, stored in texts.dtypes
+        if stored == "string" and isinstance(types.get(name), AtomicType)
+        if not isinstance(types[name], StringType)
+    }
+    if not casts:
+        return texts
+    altered = (~cast.cast("string").eqNullSafe(F.col(quoted(n))) for n, cast in casts.items())
+    counts = texts.select(*map(F.count_if, altered)).first()
+    exact = {name: cast for (name, cast), count in zip(casts.items(), counts) if not count}
+    return texts.withColumns(exact)

@@ -17,9 +17,11 @@ from lmfeed.operators.token_checks import with_stacking_problem
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
 from lmfeed.session import materialize
 from lmfeed.settings import DEFAULTS, RunSettings
-from lmfeed.sources.exports import save_with_vocabulary
+from lmfeed.sources.exports import save_with_vocabulary, tagged_table
 from lmfeed.sources.model_folder import read_model_folder
+from lmfeed.sources.saved_feed import StepIndex, find_whole_feed
 from lmfeed.sources.store import Table
+from lmfeed.sources.token_cache import fingerprint
 from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 # Token slots per saved file, at the least and at the most. A slot is 12 bytes before compression.
 MIN_SHARD_SLOTS = 1 << 17
 MAX_SHARD_SLOTS = 1 << 26
+# The settings that decide which examples each step gets.
+ORDER_SETTINGS = ("epochs", "batch_size", "gradient_accumulation", "seed")
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,7 @@ class Feed:
     max_steps: int
     steps: range  # the steps that ``batches`` hold
     cache_hit: bool = False
+    from_saved_feed: bool = False
 
 
 def build_training_feed(
@@ -62,8 +67,9 @@ def build_training_feed(
     A first run and a restart are the same call. Given ``run_id`` and a ``listing`` of output
     folders, the feed starts after that run's latest checkpoint, if it has one, and its expired
     checkpoints are listed in ``<output_dir>/expired_checkpoints``. ``after_step`` and
-    ``through_step`` narrow the feed further. Rows of a tokenized corpus that cannot be stacked
-    are listed in ``<output_dir>/left_out``.
+    ``through_step`` narrow the feed further. If the whole feed of the same corpus and settings is
+    saved under ``tag``, the remainder is cut from it instead of being scheduled again. Rows of a
+    tokenized corpus that cannot be stacked are listed in ``<output_dir>/left_out``.
     """
     if (run_id is None) != (listing is None):
         raise ValueError("run_id and listing must be given together")
@@ -84,6 +90,7 @@ def build_training_feed(
         after_step=after_step,
         through_step=through_step,
         tag=tag,
+        recipe=prepared.recipe,
     )
     return replace(feed, cache_hit=prepared.cache_hit)
 
@@ -99,6 +106,7 @@ def export_feed(
     after_step: int = 0,
     through_step: int | None = None,
     tag: str | None = "final",
+    recipe: str | None = None,
 ) -> Feed:
     """Schedule, stack and save any table of examples, such as a refreshed token cache.
 
@@ -107,39 +115,45 @@ def export_feed(
     vocabulary and length: they are then shuffled without their padding and mask.
 
     A remainder is saved under its own tag, ``<tag>-after-step<N>``, so the whole feed stays for a
-    reader that falls back further.
+    reader that falls back further. ``recipe`` is a fingerprint of the examples and the vocabulary.
+    It lets a remainder be cut from a whole feed that was saved with the same one, with no shuffle.
     """
-    ids = examples.select("example_id")
-    if check_rows:
-        examples, ids = _stackable(examples, output_dir)
-    plan = training_plan(ids, [settings]).first()
-    last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
-    steps = range(after_step + 1, last + 1)
-    facts = {**asdict(settings), **plan.asDict(), "first_step": steps.start, "last_step": last}
+    spark = examples.sparkSession
+    whole = tagged_table(spark, output_dir, tag)
+    if after_step:
+        tag = f"{tag}-after-step{after_step}" if tag else f"after-step{after_step}"
+    order = {name: getattr(settings, name) for name in ORDER_SETTINGS}
+    recipe = recipe and fingerprint({"examples": recipe, **order})
+
+    if recipe and after_step and through_step is None and (saved := find_whole_feed(whole, recipe)):
+        batches, add_files = saved.remainder(after_step)
+        facts = saved.facts | {"first_step": after_step + 1}
+        examples = _only_stackable(with_stacking_problem(examples)) if check_rows else examples
+    else:
+        ids, add_files = examples.select("example_id"), None
+        if check_rows:
+            examples, ids = _stackable(examples, output_dir)
+        plan = training_plan(ids, [settings]).first()
+        last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
+        steps = range(after_step + 1, last + 1)
+        index = StepIndex(steps.start, _steps_per_shard(spark, len(steps), settings))
+        batches = _batches(examples, ids, vocabulary, settings, steps, index, from_cache)
+        facts = plan.asDict() | {"first_step": steps.start, "last_step": last}
+        facts |= {"recipe": recipe, "index": asdict(index)}
     log.info(
         "%(total_examples)d examples, %(steps_per_epoch)d steps per epoch, %(max_steps)d in all; "
         "saving steps %(first_step)d to %(last_step)d",
         facts,
     )
-
-    steps_per_shard = _steps_per_shard(examples.sparkSession, len(steps), settings)
-    tokens = examples.select("example_id", "input_ids", "attention_mask")
-    if from_cache:
-        tokens = strip_padding(tokens, vocabulary)
-    visits = schedule_in_shards(tokens, ids, settings, steps, steps_per_shard)
-    if from_cache:
-        visits = pad_examples(visits, vocabulary, settings.max_length)
-    side = vocabulary.padding_side
-    batches = collate_batches(visits, vocabulary.fill_id, settings.batch_size, side)
-    if after_step:
-        tag = f"{tag}-after-step{after_step}" if tag else f"after-step{after_step}"
+    facts |= asdict(settings)
     return Feed(
-        batches=save_with_vocabulary(batches, vocabulary, output_dir, tag, facts),
+        batches=save_with_vocabulary(batches, vocabulary, output_dir, tag, facts, add_files),
         examples=examples,
-        total_examples=plan.total_examples,
-        steps_per_epoch=plan.steps_per_epoch,
-        max_steps=plan.max_steps,
-        steps=steps,
+        total_examples=facts["total_examples"],
+        steps_per_epoch=facts["steps_per_epoch"],
+        max_steps=facts["max_steps"],
+        steps=range(facts["first_step"], facts["last_step"] + 1),
+        from_saved_feed=add_files is not None,
     )
 
 
@@ -164,6 +178,25 @@ def export_feed_at_stop(
     return manifest.select(interval, F.lit(f"manual-{tag}").alias("folder"), *facts)
 
 
+def _batches(
+    examples: DataFrame,
+    ids: DataFrame,
+    vocabulary: Vocabulary,
+    settings: RunSettings,
+    steps: range,
+    index: StepIndex,
+    from_cache: bool,
+) -> DataFrame:
+    """The micro-batches of ``steps`` in order, with one partition for each file of ``index``."""
+    tokens = examples.select("example_id", "input_ids", "attention_mask")
+    if from_cache:
+        tokens = strip_padding(tokens, vocabulary)
+    visits = schedule_in_shards(tokens, ids, settings, steps, index.steps_per_file)
+    if from_cache:
+        visits = pad_examples(visits, vocabulary, settings.max_length)
+    return collate_batches(visits, vocabulary.fill_id, settings.batch_size, vocabulary.padding_side)
+
+
 def _start_up(listing: DataFrame, run_id: str, output_dir: str, settings: RunSettings) -> int:
     """List the run's expired checkpoints, and return the step that it resumes from."""
     verdicts = checkpoint_retention(listing.where(F.col("run_id") == run_id), defaults=settings)
@@ -182,8 +215,11 @@ def _stackable(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     report = Table(rows.sparkSession, output_dir, "left_out")
     left_out = report.replace(checked.where("reason IS NOT NULL"))
     log.info("%d rows cannot be stacked; they are listed in %s", left_out.count(), report.path)
-    examples, ids = (df.where("reason IS NULL").drop("reason") for df in (judged, checked))
-    return examples, ids
+    return _only_stackable(judged), _only_stackable(checked)
+
+
+def _only_stackable(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL").drop("reason")
 
 
 def _steps_per_shard(spark: SparkSession, steps: int, settings: RunSettings) -> int:

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmfeed.functions.sql import quoted
+from lmfeed.functions.encoding import bounded_batches
 from lmfeed.operators.changes import changed_examples
 from lmfeed.operators.examples import (
     TRAINING_COLUMNS,
-    choose_text_column,
     encode_examples,
     ensure_tokenized,
     is_tokenized,
 )
 from lmfeed.operators.json_lines import parse_json_lines
-from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_splits
+from lmfeed.operators.partitioning import plan_dealing
 from lmfeed.operators.token_checks import with_problems
 from lmfeed.settings import DEFAULTS, require_positive
-from lmfeed.sources.corpus import file_groups, load_corpus
-from lmfeed.sources.file_order import number_in_file_order, read_lines
-from lmfeed.sources.layout import find_layout
+from lmfeed.sources.file_order import line_files, read_lines
+from lmfeed.sources.readings import common_reading
+from lmfeed.sources.shard_cache import ShardCache
+from lmfeed.sources.source import CorpusSource, OpenCorpus
 from lmfeed.sources.store import Table
 from lmfeed.sources.token_cache import (
     Prepared,
@@ -32,6 +33,7 @@ from lmfeed.sources.token_cache import (
     cached_tokens,
     content_signature,
     live_cache,
+    merge_examples,
     read_token_cache,
     write_token_cache,
 )
@@ -39,114 +41,92 @@ from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
 
-# A larger corpus is encoded in pieces of this size, which is the most work that a stop can lose.
-BYTES_PER_PIECE = 2 << 40
-
-
-@dataclass(frozen=True)
-class CorpusSource:
-    """Which rows to prepare. See ``load_corpus`` for the locations and formats.
-
-    ``split`` is a name, a setting such as ``train[:10%]+validation``, or None for all rows.
-    A corpus without ``id_col`` is numbered in file order. A setting may select a row twice, so
-    its examples are numbered by their position in the selection.
-    """
-
-    location: str
-    split: str | None = "train"
-    format: str | None = None  # found from the files if unset
-    id_col: str = "example_id"
-    text_col: str | None = None  # chosen from the schema if unset
-    schema: str | None = None  # spares JSON Lines and CSV a pass to infer it
-    allow_empty: bool = False
-
-    @property
-    def is_one_split(self) -> bool:
-        """Whether ``split`` is a plain name."""
-        return bool(self.split) and parse_split_setting(self.split) == [SplitSlice(self.split)]
-
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The rows, with all their columns."""
-        if self.split is None or self.is_one_split:
-            return self._load_split(spark, self.split)
-        splits = [self._load_split(spark, n).withColumn("split", F.lit(n)) for n in self._splits()]
-        corpus = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), splits)
-        selected = select_splits(corpus.drop("position"), self.split, self.id_col)
-        return selected.drop(self.id_col).withColumnRenamed("position", self.id_col)
-
-    def load_in_pieces(self, spark: SparkSession) -> list[DataFrame]:
-        """The same rows by groups of files, unless their ids depend on the whole corpus.
-
-        Numbering copies the rows, so it takes only the columns that examples are made from.
-        """
-        if self.format == "table" or not (self.split is None or self.is_one_split):
-            return [self.load(spark)]
-        scan = self._scan(spark, self.split)
-        if self.id_col in scan.columns:
-            return file_groups(scan, BYTES_PER_PIECE)
-        if is_tokenized(scan):
-            needed = TRAINING_COLUMNS
-        else:
-            needed = [self.text_col or choose_text_column(scan.schema, exclude=["split"])]
-        pruned = scan.select(*(quoted(name) for name in scan.columns if name in needed))
-        return [number_in_file_order(pruned, self.id_col)]
-
-    def identity(self, spark: SparkSession) -> dict:
-        """Facts that change whenever the rows do. For files, finding them reads no data."""
-        if self.format == "table":
-            signatures = [content_signature(self._load_split(spark, n)) for n in self._splits()]
-        else:
-            layout = find_layout(spark, self.location, self.format, self.split is not None)
-            signatures = [layout.files_of(name).signature(spark) for name in self._splits()]
-        return asdict(self) | {"location": signatures, "allow_empty": None}
-
-    def _splits(self) -> list[str | None]:
-        if self.split is None:
-            return [None]
-        return sorted({term.split for term in parse_split_setting(self.split)})
-
-    def _scan(self, spark: SparkSession, split: str | None) -> DataFrame:
-        return load_corpus(spark, self.location, split, self.format, self.schema, self.allow_empty)
-
-    def _load_split(self, spark: SparkSession, split: str | None) -> DataFrame:
-        rows = self._scan(spark, split)
-        if self.id_col in rows.columns or self.format == "table":
-            return rows
-        return number_in_file_order(rows, self.id_col)
+# Files are encoded in pieces, each of which keeps all cores busy for some minutes. A piece is the
+# most work that a stop can lose.
+PIECE_BYTES_PER_CORE = 2 << 30
+FILES_PER_PIECE = 100_000
 
 
 def prepare_corpus(
     spark: SparkSession,
-    source: CorpusSource,
+    source: CorpusSource | str,
     vocabulary: Vocabulary,
     cache_dir: str,
     max_length: int = DEFAULTS.max_length,
     batch_size: int = DEFAULTS.encode_batch_size,
 ) -> Prepared:
-    """Turn ``source`` into fixed-length examples, through the token cache in ``cache_dir``.
+    """Turn ``source``, or a folder's train split, into fixed-length examples in ``cache_dir``.
 
-    A complete entry for the same files, vocabulary and length is served without encoding
-    anything, and after a stop a large corpus goes on from the pieces that are done. A corpus that
-    is already tokenized passes as stored and is not cached. ``batch_size`` texts are encoded at
-    once; the examples do not depend on it.
+    First and later runs are the same call. Tokens are cached by file, so only files that were
+    added or rewritten are encoded, and after a stop only those that were not yet stored. Another
+    vocabulary or length reuses nothing. A corpus that is already tokenized passes as stored and is
+    not cached. A task holds ``batch_size`` texts at once; the examples do not depend on it.
     """
     require_positive(max_length=max_length)
-    entry = cache_entry(spark, cache_dir, source.identity(spark), vocabulary, max_length)
-    cached = read_token_cache(entry)
+    corpus = OpenCorpus(spark, CorpusSource(source) if isinstance(source, str) else source)
+    source, chosen = corpus.source, corpus.whole_files()
+    entry, by_file = (
+        cache_entry(spark, cache_dir, facts, vocabulary, max_length)
+        for facts in (corpus.identity(), corpus.way_of_reading())
+    )
+    shards, cached = ShardCache(spark, by_file.path), read_token_cache(entry)
     # An empty entry may stand for an unknown split, which only loading can tell.
     if cached and (source.allow_empty or not cached.examples.isEmpty()):
         log.info("serving %s from %s", source.location, entry.path)
-        return cached
-    pieces = source.load_in_pieces(spark)
-    examples = [
-        ensure_tokenized(piece, vocabulary, max_length, source.id_col, source.text_col, batch_size)
-        for piece in pieces
-    ]
-    if is_tokenized(pieces[0]):
-        log.info("%s is already tokenized", source.location)
-        return Prepared(reduce(DataFrame.unionByName, examples))
-    log.info("encoding %s into %s", source.location, entry.path)
-    return write_token_cache(examples, entry)
+        return replace(cached, files=chosen and shards.report(chosen))
+
+    def encode(texts: DataFrame) -> DataFrame:
+        return encode_examples(texts, "text", vocabulary, max_length, batch_size)
+
+    with bounded_batches(spark, batch_size):
+        if corpus.gains_from_shards() and (synced := _sync_shards(corpus, shards, entry, encode)):
+            return synced
+        rows = corpus.training_input()
+        examples = ensure_tokenized(rows, vocabulary, max_length, "example_id", "text", batch_size)
+        if is_tokenized(rows):
+            log.info("%s is already tokenized", source.location)
+            return Prepared(examples, entry.name)
+        log.info("encoding %s into %s", source.location, entry.path)
+        encoded = chosen and chosen.files.select("path", F.lit("encoded").alias("status"))
+        return replace(write_token_cache(examples, entry), files=encoded)
+
+
+def _sync_shards(
+    corpus: OpenCorpus, shards: ShardCache, entry: Table, encode: Callable[[DataFrame], DataFrame]
+) -> Prepared | None:
+    """Encode the files that ``shards`` lacks; None if the corpus is tokenized or has no rows."""
+    chosen = corpus.whole_files()
+    missing, readings = shards.missing(chosen), [part.reading for part in shards.parts(chosen)]
+    piece_bytes = PIECE_BYTES_PER_CORE * entry.spark.sparkContext.defaultParallelism
+    for piece in missing.pieces(piece_bytes, FILES_PER_PIECE):
+        inputs = corpus.inputs_of(piece, corpus.source.split)
+        if all(found.rows.isEmpty() for found in inputs):
+            continue
+        reading = common_reading([*readings, *(found.reading for found in inputs)])
+        if reading.is_tokenized:
+            return None
+        log.info("encoding %d of the %d files of %s", piece.count, chosen.count, chosen.folder.root)
+        texts = reduce(DataFrame.unionByName, (_dealt(found.rows) for found in inputs))
+        shards.store(piece, encode(texts), reading)
+        readings = [reading]
+    if not (parts := shards.parts(chosen)):
+        return None
+    common_reading([part.reading for part in parts])
+    chosen.require_rows(sum(part.examples for part in parts))
+    report = shards.report(chosen, missing)
+    examples = shards.assemble(entry, chosen, parts)
+    return Prepared(examples, entry.name, cache_hit=False, entry=entry, files=report)
+
+
+def _dealt(texts: DataFrame) -> DataFrame:
+    """``spread``, but rows without ids are first counted in the order in which they are read."""
+    parts = []
+    for part, tasks in plan_dealing(texts):
+        if "example_id" not in part.columns:
+            part = part.select(F.monotonically_increasing_id().alias("example_id"), "*")
+        part = part.select("example_id", "text", "_file", "_offset")
+        parts.append(part.repartition(tasks, "example_id") if tasks else part)
+    return reduce(DataFrame.union, parts)
 
 
 def prepare_json_lines(
@@ -163,7 +143,8 @@ def prepare_json_lines(
     their ``shard`` and ``line_no``. The lines set aside are stored in ``rejected_lines(entry)``.
     """
     if isinstance(lines, str):
-        signature = find_layout(spark, lines, "text").files_of(split).signature(spark)
+        chosen = line_files(spark, lines, split)
+        signature = chosen.signature
     else:
         lines = lines.where(F.col("shard").startswith(f"{split}/"))
         signature = content_signature(lines)
@@ -173,7 +154,7 @@ def prepare_json_lines(
     def prepare() -> DataFrame:
         rows = lines
         if isinstance(lines, str):
-            rows = read_lines(spark, lines, split, keep_byte_order_mark=False)
+            rows = read_lines(spark, chosen, keep_byte_order_mark=False)
         parsed = parse_json_lines(rows.withColumnRenamed("text", "raw_line"))
         log.info("taking the text of split %s from member %r", split, parsed.text_member)
         rejected_lines(entry).replace(parsed.rejected)
@@ -206,7 +187,7 @@ def refresh_token_cache(
     if entry is None:
         raise ValueError(f"{source.location} is already tokenized, so it has no cache to refresh")
     cache = live_cache(entry)
-    cache.merge(changed_examples(changes, vocabulary, max_length, source.split))
+    merge_examples(cache, changed_examples(changes, vocabulary, max_length, source.split))
     return cache.read().select("example_id", *TRAINING_COLUMNS, "change_id")
 
 

@@ -50,6 +50,14 @@ def resume_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batches(spark, code_source(data_dir), run_id=MAIN_RUN, listing=listing)
 
 
+def resume_from_saved_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the main run's whole feed, and cut from it what remains at its latest checkpoint."""
+    job = spark, code_source(data_dir), Vocabulary.named(), *_folders(spark)
+    feed.build_training_feed(*job)
+    listing = read_table(spark, data_dir, "output_listing")
+    return feed.build_training_feed(*job, run_id=MAIN_RUN, listing=listing).batches
+
+
 def collate_ragged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenized examples of uneven length, stacked in pairs, padded and given new labels."""
     source = CorpusSource(table_path(data_dir, "token_rows"))

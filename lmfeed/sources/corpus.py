@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lmfeed.functions.sql import quoted
-from lmfeed.operators.partitioning import estimated_bytes
 from lmfeed.operators.splits import UnknownSplitError
-from lmfeed.sources.layout import FileSet, find_layout
-
-# Source code holds quotes, backslashes, line ends and outer white space, and Spark's CSV defaults
-# alter them all. Standard quoting of every field keeps a text intact.
-_CSV_OPTIONS = {
-    "header": True,
-    "quoteAll": True,
-    "multiLine": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark's data source and its options, for each file format.
-FILE_FORMATS = {
-    "parquet": ("parquet", {}),
-    "jsonl": ("json", {"ignoreNullFields": False}),
-    "csv": ("csv", _CSV_OPTIONS),
-    "text": ("text", {}),
-}
-
-
-def _data_source(format: str) -> tuple[str, dict]:
-    if format not in FILE_FORMATS:
-        raise ValueError(f"unknown format {format!r}; choose from {sorted(FILE_FORMATS)}")
-    return FILE_FORMATS[format]
+from lmfeed.sources.cards import SplitFiles
+from lmfeed.sources.layout import FileSet, Layout, find_layout, layout_of
+from lmfeed.sources.scans import ORIGIN, Scan, data_source, scan_files, union_by_name
+from lmfeed.sources.storage import reach
 
 
 def load_corpus(
@@ -46,70 +22,91 @@ def load_corpus(
     format: str | None = None,
     schema: StructType | str | None = None,
     allow_empty: bool = False,
+    *,
+    split_files: SplitFiles | None = None,
+    config: str | None = None,
 ) -> DataFrame:
     """Read one split of ``source`` with all its columns, or the whole corpus for ``None``.
 
     A split is the files that ``find_layout`` gives it, and then no other file is opened, or a
     value of the column ``split``. A corpus with neither is all ``train``. ``format`` is one of
     ``FILE_FORMATS``, or ``table`` if ``source`` names a catalog table; by default the files' names
-    decide. A record that cannot be parsed fails the job.
+    decide. Columns match by name, and those that a file lacks are null. A record that cannot be
+    parsed fails the job.
 
     A split that the corpus lacks raises ``UnknownSplitError``; with ``allow_empty``, a value that
     the ``split`` column lacks just gives no rows.
     """
     if format == "table":
-        rows, by_files = spark.table(source), False
-    else:
-        layout = find_layout(spark, source, format, by_split=split is not None)
-        rows = read_files(spark, layout.files_of(split), layout.format, schema)
-        by_files = bool(layout.splits)
-    if split is None or by_files:
-        return rows
-    in_split = F.col("split") == split if "split" in rows.columns else F.lit(split == "train")
-    chosen = rows.where(in_split)
-    if not allow_empty and chosen.isEmpty() and not rows.isEmpty():
-        raise UnknownSplitError(f"no split {split!r} in {source}")
-    return chosen
+        return rows_of_split([spark.table(source)], split, allow_empty)[0]
+    layout = find_layout(
+        spark, source, format, by_split=split is not None, split_files=split_files, config=config
+    )
+    return _load(spark, layout, split, schema, allow_empty)
 
 
-def read_files(
-    spark: SparkSession, chosen: FileSet, format: str, schema: StructType | str | None = None
+def load_by_manifest(
+    manifest: DataFrame,
+    folder: str,
+    split: str = "train",
+    format: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """The records of some files in one of ``FILE_FORMATS``, with their texts intact."""
-    data_source, options = _data_source(format)
-    options = options | {"mode": "FAILFAST"}
-
-    def lines() -> DataFrame:
-        return chosen.load(spark, "text", lineSep="\n")
-
-    if format == "csv":
-        # Left to detect the record end itself, Spark also rewrites line ends inside the texts.
-        header = lines().first()
-        options["lineSep"] = "\r\n" if header and header.value.endswith("\r") else "\n"
-    rows = chosen.load(spark, data_source, schema, **options)
-    return _in_written_order(rows, lines()) if format == "jsonl" and schema is None else rows
+    """Read exactly the files of ``folder`` that its stored, or corrected, manifest gives a split.
 
+    ``manifest`` has ``path``, ``split`` and ``status``, and a path counts once however often it is
+    listed. A file in conflict or unassigned raises ``LayoutError``, which names it.
+    """
+    spark = manifest.sparkSession
+    listed = manifest.select("path", "split", "status").distinct()
+    listed = listed.selectExpr("*", "bigint(NULL) AS size", "bigint(NULL) AS modified")
+    return _load(spark, layout_of(reach(spark, folder), listed, format), split, schema, False)
+
+
+def narrow_to_split(
+    chosen: FileSet, scans: list[Scan], split: str | None, allow_empty: bool = False
+) -> list[Scan]:
+    """Keep the rows of ``split`` in the scans of ``chosen``, unless their paths have done so."""
+    if chosen.split:
+        return scans
+    narrowed = rows_of_split([scan.rows for scan in scans], split, allow_empty)
+    return [replace(scan, rows=rows) for scan, rows in zip(scans, narrowed)]
+
+
+def split_of_rows(rows: DataFrame) -> Column:
+    """The split of rows whose files name none: their column ``split``, or else ``train``."""
+    return F.col("split").cast("string") if "split" in rows.columns else F.lit("train")
+
+
+def rows_of_split(tables: list[DataFrame], split: str | None, allow_empty: bool) -> list[DataFrame]:
+    """The rows of each table that are in ``split``, which is unknown if only others have rows."""
+    if split is None:
+        return tables
+    chosen = [rows.where(split_of_rows(rows) == split) for rows in tables]
+    if not allow_empty and not _has_rows(chosen) and _has_rows(tables):
+        raise UnknownSplitError(f"no split {split!r} in the corpus")
+    return chosen
 
-def _in_written_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Spark sorts inferred JSON columns by name, which would change which text comes first."""
-    names = lines.select(F.json_object_keys("value")).dropna().first()
-    written = [name for name in (names[0] if names else []) if name in rows.columns]
-    return rows.select(*map(quoted, dict.fromkeys(written + rows.columns)))
 
+def write_corpus(corpus: DataFrame, folder: str, format: str = "parquet") -> None:
+    """Write ``corpus`` to a new ``folder``, with one sub-folder per value of ``split``."""
+    source, options = data_source(format)
+    corpus.write.save(folder, source, partitionBy="split", **options)
 
-def file_groups(scan: DataFrame, group_bytes: int) -> list[DataFrame]:
-    """Cut a scan into groups of whole files of about ``group_bytes``, the same in every session.
 
-    Spark applies the filter to its list of files, so each group opens only its own.
-    """
-    groups = estimated_bytes(scan) // group_bytes + 1
-    if groups == 1:
-        return [scan]
-    group = F.pmod(F.xxhash64(scan.metadataColumn("_metadata")["file_path"]), F.lit(groups))
-    return [scan.where(group == n) for n in range(groups)]
+def _has_rows(tables: list[DataFrame]) -> bool:
+    return not all(rows.isEmpty() for rows in tables)
 
 
-def write_corpus(corpus: DataFrame, folder: str, format: str = "parquet") -> None:
-    """Write ``corpus`` to a new ``folder``, with one sub-folder per value of ``split``."""
-    data_source, options = _data_source(format)
-    corpus.write.save(folder, data_source, partitionBy="split", **options)
+def _load(
+    spark: SparkSession,
+    layout: Layout,
+    split: str | None,
+    schema: StructType | str | None,
+    allow_empty: bool,
+) -> DataFrame:
+    chosen = layout.files_of(split)
+    if schema is None:
+        chosen.require_files()
+    scans = narrow_to_split(chosen, scan_files(chosen, schema), split, allow_empty)
+    return union_by_name(spark, [scan.rows for scan in scans], schema).drop(*ORIGIN)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,9 @@ def save_with_vocabulary(
     output_dir: str,
     tag: str | None = "final",
     properties: Mapping | None = None,
+    add_files: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Store ``rows`` under ``tag`` with the vocabulary beside them, and return them as saved."""
     spark = rows.sparkSession
-    return tagged_table(spark, output_dir, tag).replace(
-        rows, side_files=model_folder_files(spark, vocabulary), properties=properties
-    )
+    table, beside = tagged_table(spark, output_dir, tag), model_folder_files(spark, vocabulary)
+    return table.replace(rows, side_files=beside, properties=properties, add_files=add_files)

@@ -2,39 +2,61 @@
 
 Large files are still read in parallel pieces. Each piece's rows are counted and the counts are
 added up in order, so the rows stay in place as long as the pieces are few enough to broadcast.
+Parquet knows each row's index, and counting its rows reads no column. Other formats are copied to
+scratch once, since only one pass over a file can tell how it was cut.
 """
 
 from __future__ import annotations
 
 import codecs
-import re
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named, quoted
 from lmfeed.operators.ordering import with_block_starts
 from lmfeed.operators.splits import UnknownSplitError
-from lmfeed.session import materialize, ship_package
-from lmfeed.sources import files
-from lmfeed.sources.layout import FileSet, find_layout
+from lmfeed.session import materialize
+from lmfeed.sources.layout import FileSet, find_layout, unescaped
+from lmfeed.sources.scans import read_files
+
+# A Parquet file is numbered in pieces of so many rows, so that no join key holds a whole file.
+ROWS_PER_PIECE = 1 << 18
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _PIECE = ["_file", "_offset"]
 _PIECE_ORDER = ["_shard", *_PIECE]
 _PLACE = "_start + _row - _first_row"
 
 
-def number_in_file_order(scan: DataFrame, id_col: str = "example_id") -> DataFrame:
-    """Add ``id_col``, from 0 without gaps, to a plain scan of files in any format."""
-    rows, pieces = _rows_and_pieces(scan, shard=_unescaped(F.col("_file")))
-    numbered = rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE)
-    return numbered.select(*named(**{id_col: _PLACE}), *map(quoted, scan.columns))
+def number_in_file_order(
+    scan: DataFrame, id_col: str = "example_id", place_col: str | None = None
+) -> DataFrame:
+    """Add ``id_col``, from 0 without gaps, to a plain scan of files or to rows with an ``ORIGIN``.
+
+    ``place_col``, if given, counts from 0 within each file.
+    """
+    rows, pieces = _rows_and_pieces(scan if "_file" in scan.columns else _with_origin(scan))
+    numbers = {id_col: _PLACE}
+    if place_col:
+        pieces = _with_rows_before(pieces, F.col("_file"))
+        numbers[place_col] = "_rows_before + _row - _first_row"
+    numbered = rows.join(with_block_starts(pieces, _PIECE), _PIECE)
+    return numbered.select(*named(**numbers), *map(quoted, scan.columns))
+
+
+def line_files(spark: SparkSession, folder: str, split: str = "train") -> FileSet:
+    """The text files of a split. Beside the usual splits, any top folder is one too."""
+    layout = find_layout(spark, folder, "text", folder_per_split=True)
+    if not layout.splits and split != "train":
+        raise UnknownSplitError(f"no split {split!r} in {folder}")
+    return layout.files_of(split)
 
 
 def read_lines(
-    spark: SparkSession, folder: str, split: str = "train", keep_byte_order_mark: bool = True
+    spark: SparkSession,
+    folder: str | FileSet,
+    split: str = "train",
+    keep_byte_order_mark: bool = True,
 ) -> DataFrame:
     """The lines of a split's text files: ``example_id``, ``shard``, ``line_no`` and ``text``.
 
@@ -42,70 +64,55 @@ def read_lines(
     file's path below ``folder``, or the value of the ``shard=`` partition it was written to.
     ``example_id`` counts from 0 across shards, and ``line_no`` from 1 in each.
     """
-    layout = find_layout(spark, folder, "text")
-    if not layout.splits and split != "train":
-        raise UnknownSplitError(f"no split {split!r} in {folder}")
-    chosen = layout.files_of(split)
-    scan = chosen.load(spark, "text", recursiveFileLookup=True)
-    rows, pieces = _rows_and_pieces(scan, _shard_name(files.qualified(spark, folder)))
-    lines_before = "sum(_size) OVER (PARTITION BY _shard ORDER BY _file, _offset) - _size"
-    pieces = pieces.selectExpr("*", f"{lines_before} AS _lines_before")
-    text = "value"
+    chosen = line_files(spark, folder, split) if isinstance(folder, str) else folder
+    rows, pieces = _rows_and_pieces(read_files(chosen, "value string").select("value", *_PIECE))
+    partition = F.regexp_extract("_file", "(?:^|/)shard=([^/]+)/", 1)
+    shard = F.when(partition != "", unescaped(partition)).otherwise(F.col("_file"))
+    pieces, text = _with_rows_before(pieces, shard), "value"
     if keep_byte_order_mark:
-        pieces = _with_marks(pieces, folder, chosen)
-        text = r"if(_marked AND _row = _first_row, '\uFEFF' || value, value)"
-    line_no = "_lines_before + _row - _first_row + 1"
+        pieces = pieces.join(_marked_files(chosen), "_file", "left")
+        text = r"if(_marked AND _offset = 0 AND _row = _first_row, '\uFEFF' || value, value)"
+    line_no = "_rows_before + _row - _first_row + 1"
     return rows.join(with_block_starts(pieces, _PIECE_ORDER), _PIECE).select(
         *named(example_id=_PLACE, shard="_shard", line_no=line_no, text=text)
     )
 
 
-def _rows_and_pieces(scan: DataFrame, shard: Column) -> tuple[DataFrame, DataFrame]:
-    """The scan's rows, tagged with their piece of a file, and each piece with its ``_size``."""
+def _with_origin(scan: DataFrame) -> DataFrame:
+    metadata = scan.metadataColumn("_metadata")
+    origin = {"_file": unescaped(metadata["file_path"]), "_offset": metadata["file_block_start"]}
+    if "row_index" in scan.select(metadata).schema[0].dataType.names:
+        origin["_index"] = metadata["row_index"]
+    return scan.withColumns(origin)
+
+
+def _rows_and_pieces(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``_row``, which counts on through a piece of a file, and each piece's size."""
+    counts = named(_size="count(*)", _first_row="min(_row)")
+    if "_index" in scan.columns:
+        piece = F.expr(f"_index div {ROWS_PER_PIECE}")
+        rows = scan.withColumns({"_offset": piece, "_row": F.col("_index")})
+        pieces = materialize(rows.groupBy(*_PIECE).agg(*counts, F.max("_row").alias("_last_row")))
+        # A filter leaves gaps between the indexes, and then they are no count.
+        if pieces.where("_last_row - _first_row >= _size").isEmpty():
+            return rows, pieces.drop("_last_row")
     # A second scan could cut the files elsewhere once the cluster has changed size.
-    rows = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _row",
-        )
-    )
-    pieces = rows.groupBy(*_PIECE).agg(*named(_size="count(*)", _first_row="min(_row)"))
-    return rows, pieces.withColumn("_shard", shard)
-
-
-def _unescaped(path: Column) -> Column:
-    """Undo the percent escapes of a path, in which a plus sign is no space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _shard_name(root: str) -> Column:
-    path = F.regexp_replace(_unescaped(F.col("_file")), _SCHEME_AND_HOST, "")
-    relative = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2))
-    partition = F.regexp_extract(relative, "(?:^|/)shard=([^/]+)/", 1)
-    return F.when(partition != "", _unescaped(partition)).otherwise(relative)
+    rows = materialize(scan.withColumn("_row", F.monotonically_increasing_id()))
+    return rows, rows.groupBy(*_PIECE).agg(*counts)
 
 
-def _with_marks(pieces: DataFrame, folder: str, chosen: FileSet) -> DataFrame:
-    """Add ``_marked``: the piece opens a file with a byte-order mark, which Spark has dropped."""
-    spark, opening = pieces.sparkSession, F.col("_offset") == 0
-    if not files.tasks_can_open(files.qualified(spark, folder)):
-        # Only the JVM knows this file system, and it has no way to read less than whole files.
-        whole = chosen.load(spark, "binaryFile", recursiveFileLookup=True)
-        heads = whole.selectExpr("_metadata.file_path AS _file", "substr(content, 1, 3) AS _head")
-        marked = opening & (F.col("_head") == F.lit(codecs.BOM_UTF8))
-        return pieces.join(heads, "_file", "left").withColumn("_marked", marked).drop("_head")
-    ship_package(spark)
+def _with_rows_before(pieces: DataFrame, shard: Column) -> DataFrame:
+    """Add ``_shard``, and ``_rows_before``: the rows in the earlier pieces of that shard."""
+    before = "sum(_size) OVER (PARTITION BY _shard ORDER BY _file, _offset) - _size"
+    return pieces.withColumn("_shard", shard).select("*", *named(_rows_before=before))
 
-    @F.arrow_udf("boolean")
-    def probe(paths: pa.Array) -> pa.Array:
-        return pa.array([bool(path) and _has_mark(path) for path in paths.to_pylist()], pa.bool_())
 
-    return pieces.withColumn("_marked", probe(F.when(opening, _unescaped(F.col("_file")))))
+def _marked_files(chosen: FileSet) -> DataFrame:
+    """``_file`` and ``_marked``: it opens with a byte-order mark, which Spark's reader drops."""
+    folder = chosen.folder
 
+    def probe(path: str) -> tuple[str, bool]:
+        with folder.open(path) as file:
+            return path, file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
-def _has_mark(path: str) -> bool:
-    system, location = files.locate_in_task(path)
-    with system.open_input_stream(location) as stream:
-        return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+    return folder.inspect(chosen.files.select("path"), probe, "_file string, _marked boolean")

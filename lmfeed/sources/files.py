@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from contextlib import closing
+from functools import lru_cache
 from pathlib import Path
 from urllib.parse import quote
 
@@ -21,7 +23,7 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.{name}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
     location = _java_class(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -29,7 +31,7 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -39,24 +41,24 @@ def as_uri(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the entries directly inside ``path``; none if it is no folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.isDirectory(location):
         return []
     # Printing the listing as "{<folder>/a,<folder>/b}" spares calls into the JVM for every entry.
@@ -67,7 +69,7 @@ def names(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.getScheme() == "file":
         return Path(system.makeQualified(location).toUri().getPath()).read_bytes()
     with closing(system.open(location)) as stream:
@@ -76,26 +78,36 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file and its parent folders. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
 
 
+def write_whole(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like ``write_bytes``, but a stop leaves no part of the file under its name."""
+    draft = join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    write_bytes(spark, draft, content)
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def release_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application has just made deleted when it ends."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.deleteOnExit(location)
 
 
 def file_signature(spark: SparkSession, path: str) -> str | None:
     """A text that changes when the file is rewritten; None if ``path`` is no single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.isFile(location):
         return None
     status = system.getFileStatus(location)
     return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
 
 
+@lru_cache(maxsize=64)
 def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a qualified path. Python tasks have no JVM to ask."""
     return pyarrow.fs.FileSystem.from_uri(as_uri(re.sub(r"^s3[an]:", "s3:", path)))

@@ -1,189 +1,270 @@
-"""Work out from the names of a corpus's files which format they have and which split each is in.
+"""The manifest of a corpus: one row per data file, with its size, time and split.
 
-A split is named by a folder at any depth (``data/train/…``, ``split=train/…``), or else by the
-files themselves (``train.jsonl``, ``train_extra-00003-of-00008.parquet``). Its whole name counts,
-so ``train`` never takes ``train_extra``. Files are classified on the cluster, and only a few path
-patterns per split come back.
+Files are listed and classified on the cluster, each by its own path. The first of these decides:
+
+1. The user's own mapping from splits to file patterns, or else that of the dataset's card.
+2. A folder ``split=<name>`` on the file's path.
+3. The words of its path, at any depth (see ``lmfeed.operators.split_names``).
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections import defaultdict
-from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lmfeed.functions.sql import named
+from lmfeed.operators.split_names import (
+    ANY_SPLIT_WORD,
+    DOUBTFUL,
+    SPLIT_OF_WORD,
+    declared_splits,
+    matches_any,
+    named_splits,
+    with_status,
+)
 from lmfeed.operators.splits import UnknownSplitError
+from lmfeed.session import materialize
 from lmfeed.sources import files
+from lmfeed.sources.cards import NEEDS_CARD_FILE, Card, SplitFiles, read_card
+from lmfeed.sources.storage import Folder, list_files, reach
 
 # The format that each file name extension stands for.
 EXTENSIONS = {"parquet": "parquet", "jsonl": "jsonl", "json": "jsonl", "csv": "csv", "txt": "text"}
-# Words that show a name to be that of a split, rather than of a language or another grouping.
-SPLIT_WORDS = ("train", "validation", "valid", "val", "dev", "test", "eval")
+MAX_SPLITS = 10_000
 
-_ENDING = rf"\.({'|'.join(EXTENSIONS)})(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?$"
-_SPLIT_NAME = rf"^([^=]*[._-])?({'|'.join(SPLIT_WORDS)})([._-][^=]*)?$"
-_SPLIT_FOLDER = f"^split=|{_SPLIT_NAME}"
-_SHARD_NUMBER = r"[._-][0-9]+(-of-[0-9]+(-[0-9a-f]+)?)?$"
-# What published datasets hold beside their data: descriptions, and scripts or pictures.
-_DESCRIPTION = r"(?i)^((readme|licen[cs]e|changelog)(\.\w+)?|dataset_(infos?|dict)\.json)$"
-_ATTACHMENT = r"(?i)\.(md|py|ya?ml|png|jpe?g|svg|pdf)$"
+_ENDING = rf"(?i)\.({'|'.join(EXTENSIONS)})(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?$"
+# What is never data: descriptions, completion markers, checksums and the folders of tools.
+_DESCRIPTION = r"(readme|licen[cs]e|changelog)(\.(md|txt|rst))?|dataset_(infos?|dict)\.json"
+_MARKER = rf"_SUCCESS|{NEEDS_CARD_FILE}|_(common_)?metadata|_(started|committed)_\w+"
+_TOOL_FILE = r"\.[^/]*\.(crc|part)|\._[^/]*|\.DS_Store|\.git(attributes|ignore|keep)"
+_TOOL_FOLDER = r"_temporary|_spark_metadata|__pycache__|\.(git|cache|ipynb_checkpoints)"
+_NO_DATA = rf"(?i)(^|/)(({_DESCRIPTION}|{_MARKER}|{_TOOL_FILE})$|({_TOOL_FOLDER})/)"
+# Scripts, pictures and settings come with a dataset too, but a corpus of text may consist of them.
+_ATTACHMENT = r"(?i)\.(md|py|ya?ml|png|jpe?g|svg|pdf)$|(^|/)\.[^./]*$"
 
 
 class LayoutError(ValueError):
-    """The files' names leave open what should be read."""
+    """The files of a corpus leave open what should be read."""
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Path patterns, and the options under which Spark finds exactly the meant files there."""
-
-    paths: list[str]
-    options: dict = field(default_factory=dict)
-
-    def load(
-        self, spark: SparkSession, source: str, schema: StructType | str | None = None, **options
-    ) -> DataFrame:
-        return spark.read.load(self.paths, source, schema, **self.options | options)
+    """Data files of one format, and their totals."""
 
-    def signature(self, spark: SparkSession) -> str:
-        """A text that changes when a file is added, removed or rewritten. No file is opened."""
-        if len(self.paths) == 1 and (single := files.file_signature(spark, self.paths[0])):
-            return single
-        total = "sum(cast(xxhash64(path, length, modificationTime) AS decimal(38, 0)))"
-        listing = self.load(spark, "binaryFile", recursiveFileLookup=True)
-        return "{}:{}".format(*listing.selectExpr("count(*)", total).first())
+    folder: Folder
+    format: str
+    files: DataFrame  # path below the folder, size, modified
+    count: int
+    size: int
+    split: str | None = None  # the split that their paths gave them
+    signature: str = ""  # changes when a file is added, removed or rewritten
+    stated_rows: int | None = None  # according to the card
+
+    def narrowed(self, listing: DataFrame) -> FileSet:
+        """Some of these files."""
+        stored = materialize(listing.hint("rebalance"))
+        count, size = stored.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        return FileSet(self.folder, self.format, stored, count, size, self.split)
+
+    def pieces(self, most_bytes: int, most_files: int) -> Iterator[FileSet]:
+        """These files in groups of about so many bytes and files at the most."""
+        count = min(max(self.size // most_bytes, self.count // most_files) + 1, self.count)
+        if count == 1:
+            yield self
+            return
+        piece = F.pmod(F.xxhash64("path"), F.lit(count))
+        groups = (self.narrowed(self.files.where(piece == number)) for number in range(count))
+        yield from (group for group in groups if group.count)
+
+    def require_files(self) -> None:
+        if not self.count:
+            raise LayoutError(f"{self.folder.root} has no data files; scripts need a format")
+
+    def require_rows(self, rows: int) -> None:
+        if self.stated_rows not in (None, rows):
+            raise LayoutError(
+                f"split {self.split!r} of {self.folder.root} is incomplete: "
+                f"it has {rows} rows, and its card states {self.stated_rows}"
+            )
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A corpus's format and data files. ``splits`` is empty if their paths name none."""
+    """A corpus's manifest. ``splits`` is empty if neither a card nor its paths name any."""
 
-    format: str
+    manifest: DataFrame  # path, size, modified, split, status
     everything: FileSet
-    splits: dict[str, list[str]] = field(default_factory=dict)
+    splits: dict[str, FileSet]
+    is_declared: bool = False
 
     def files_of(self, split: str | None) -> FileSet:
-        if split is None or not self.splits:
+        """A split that paths name answers to any of its words: ``val`` finds ``validation``."""
+        if split is None or not (self.splits or self.is_declared):
             return self.everything
-        if split not in self.splits:
-            raise UnknownSplitError(f"no split {split!r} among {sorted(self.splits)}")
-        return replace(self.everything, paths=self.splits[split])
+        for name in (split, SPLIT_OF_WORD.get(split.lower())):
+            if name in self.splits and (name == split or not self.is_declared):
+                return self.splits[name]
+        raise UnknownSplitError(f"no split {split!r} among {sorted(self.splits)}")
 
 
 def find_layout(
-    spark: SparkSession, source: str, format: str | None = None, by_split: bool = True
+    spark: SparkSession,
+    source: str,
+    format: str | None = None,
+    *,
+    by_split: bool = True,
+    split_files: SplitFiles | None = None,
+    config: str | None = None,
+    folder_per_split: bool = False,
 ) -> Layout:
-    """The layout of a folder, a file or a pattern. ``format`` is found unless it is given.
+    """The layout of a folder, a pattern or a single file. ``format`` is found unless it is given.
 
-    Mixed or unknown formats raise ``LayoutError``, and so does a data file without a split where
-    others have one. Without ``by_split``, no splits are looked for.
+    ``split_files`` replaces the card's mapping, and ``config`` picks one of the card's several.
+    With ``folder_per_split``, a file that would be unassigned takes the name of its top folder.
+    See ``layout_of`` for the errors; without ``by_split``, none concerns splits.
+    """
+    if split_files is None and (signature := files.file_signature(spark, source)):
+        return _single_file(spark, source, format, signature)
+    folder, listing = list_data_files(spark, source)
+    if format != "text":
+        listing = listing.where(~F.col("path").rlike(_ATTACHMENT))
+    card = find_card(spark, source, split_files, config)
+    splits = _splits_of_path()
+    if folder_per_split and not listing.where(F.size(splits) > 0).isEmpty():
+        top_folder = F.regexp_extract_all("path", F.lit("^([^/]+)/"))
+        splits = F.when(F.size(splits) > 0, splits).otherwise(top_folder)
+    return layout_of(folder, assign_splits(listing, card, splits), format, card, by_split)
+
+
+def list_data_files(spark: SparkSession, source: str) -> tuple[Folder, DataFrame]:
+    """The folder of a corpus, and its files other than descriptions and markers.
+
+    Files count at any depth, also if their names start with an underscore or a dot.
     """
+    root, pattern = source, None
     if not files.is_folder(spark, source):
-        ending = re.search(_ENDING, source)
-        return Layout(format or (EXTENSIONS[ending[1]] if ending else "parquet"), FileSet([source]))
-    listing = _describe_files(spark, source, format)
-    facts = listing.where("is_data").select(
-        *named(
-            endings="collect_set(ending)",
-            level="min(nullif(array_position(split_folders, true), 0)) - 1",
-            named_files="bool_or(names_split)",
-            partitioned="bool_or(contains(array_join(folders, '/'), '='))",
-            partitioned_root="bool_or(contains(get(folders, 0), '='))",
-        )
-    )
-    endings, level, named_files, partitioned, partitioned_root = facts.first()
-    formats = {EXTENSIONS[ending.split(".")[1]] if ending else "unknown" for ending in endings}
+        if not (cut := re.fullmatch(r"([^*?\[{]*/)?([^/]*[*?\[{].*?)/?", source)):
+            raise FileNotFoundError(f"no corpus at {source}")
+        root, pattern = cut[1] or ".", cut[2]
+    folder, path = reach(spark, root), F.col("path")
+    listing = list_files(spark, folder).where(~path.rlike(_NO_DATA))
+    if pattern:
+        listing = listing.where(matches_any(path, [pattern, f"{pattern}/**"]))
+    return folder, listing
+
+
+def find_card(
+    spark: SparkSession,
+    folder: str,
+    split_files: SplitFiles | None = None,
+    config: str | None = None,
+) -> Card | None:
+    """What is declared about the splits of ``folder``, if anything."""
+    card = read_card(spark, folder, config) if split_files is None else Card.of(split_files)
+    if card is None and files.exists(spark, files.join(folder, NEEDS_CARD_FILE)):
+        raise LayoutError(f"{folder} is incomplete: its publication was cut short")
+    return card
+
+
+def assign_splits(listing: DataFrame, card: Card | None, splits: Column | None = None) -> DataFrame:
+    """The manifest of one dataset. Without a card, ``splits`` or the words of each path decide."""
+    if card is not None:
+        declared = declared_splits(F.col("path"), card.patterns)
+        return with_status(listing, declared, F.lit("undeclared"))
+    splits = named_splits(F.col("path")) if splits is None else splits
+    is_unsplit = listing.where(F.size(splits) > 0).isEmpty()
+    return with_status(listing, splits, F.lit("default" if is_unsplit else "unassigned"))
+
+
+def layout_of(
+    folder: Folder,
+    manifest: DataFrame,
+    format: str | None = None,
+    card: Card | None = None,
+    by_split: bool = True,
+) -> Layout:
+    """Total a manifest by split. Only those totals leave the cluster.
+
+    ``LayoutError`` is raised for mixed or unknown formats, a declared split without files, and a
+    file in conflict or unassigned, which it names.
+    """
+    totals = manifest.where("status != 'undeclared'").groupBy("status", "split")
+    ending = F.lower(F.regexp_extract("path", _ENDING, 1))
+    digest = "sum(cast(xxhash64(path, size, modified) AS decimal(38, 0)))"
+    groups = totals.agg(
+        F.collect_set(ending).alias("endings"),
+        *named(files="count(*)", size="coalesce(sum(size), 0)", digest=digest, first="min(path)"),
+    ).take(MAX_SPLITS + 1)
+    if len(groups) > MAX_SPLITS:
+        raise LayoutError(f"the paths in {folder.root} name too many splits; declare the real ones")
+    for group in sorted(groups, key=lambda group: group.first) if by_split else []:
+        if group.status in DOUBTFUL:
+            reason = "several" if group.status == "conflict" else "none"
+            raise LayoutError(
+                f"{group.first} belongs to {reason} of the splits of {folder.root} "
+                f"({group.status} files: {group.files}); declare the files of each split"
+            )
+    formats = {EXTENSIONS.get(ending, "unknown") for group in groups for ending in group.endings}
     if format is None and (len(formats) > 1 or "unknown" in formats):
-        raise LayoutError(f"name the format of {source}, whose files are {sorted(formats)}")
-
-    # Spark finds either the files in plain sub-folders or partition columns, but not both.
-    options = {"recursiveFileLookup": not partitioned}
-    if endings and all(endings):
-        options["pathGlobFilter"] = f"*{{{','.join(sorted(endings))}}}"
-    if level and partitioned_root:
-        options["basePath"] = source
-    if not by_split or (level is None and not named_files):
-        split, pattern = F.lit(""), F.lit("")
-    else:
-        split, pattern = _split_of_file() if level is None else _split_of_folder(level)
-    splits = _gather_splits(listing, split, pattern, endings, source)
-    return Layout(format or min(formats, default="parquet"), FileSet([source], options), splits)
-
-
-def _describe_files(spark: SparkSession, folder: str, format: str | None) -> DataFrame:
-    def below_host(path: Column) -> Column:
-        return F.regexp_replace(path, r"^[^:/]+:(//[^/]*)?|/$", "")
-
-    root = below_host(F.lit(files.qualified(spark, folder)))
-    name, ending, stem = F.col("name"), F.col("ending"), F.col("stem")
-    # A corpus of text may well consist of scripts.
-    aside = name.rlike(_DESCRIPTION) | (name.rlike(_ATTACHMENT) & F.lit(format != "text"))
-    return (
-        spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        .select(F.substr(below_host(F.col("path")), F.length(root) + 2).alias("path"))
-        .selectExpr("path", "split(path, '/') AS parts", "substring_index(path, '/', -1) AS name")
-        .select(
-            "path",
-            "name",
-            F.expr("slice(parts, 1, size(parts) - 1)").alias("folders"),
-            F.regexp_extract(name, _ENDING, 0).alias("ending"),
-            F.regexp_replace(F.regexp_replace(name, _ENDING, ""), _SHARD_NUMBER, "").alias("stem"),
+        raise LayoutError(f"name the format of {folder.root}, whose files are {sorted(formats)}")
+
+    def gather(own: list, chosen: Column, split: str | None = None) -> FileSet:
+        count, size, digest = (sum(group[n] for group in own) for n in ("files", "size", "digest"))
+        return FileSet(
+            folder,
+            format or min(formats, default="parquet"),
+            manifest.where(chosen).select("path", "size", "modified"),
+            count,
+            size,
+            split,
+            signature=f"{folder.root}:{count}:{digest}",
+            stated_rows=card.rows.get(split) if card else None,
         )
-        .withColumns(
-            {
-                "is_data": ~aside,
-                "names_split": (ending != "") & stem.rlike(_SPLIT_NAME),
-                "split_folders": F.transform("folders", lambda part: part.rlike(_SPLIT_FOLDER)),
-            }
-        )
-    )
-
-
-def _pattern(depth: Column | int, name: Column, rest: Column) -> Column:
-    """The paths ``depth`` visible folders down that start with ``name`` and go on as ``rest``."""
-    literal = F.regexp_replace(name, r"[\\*?\[\]{}]", r"\\$0")
-    return F.concat(F.repeat(F.lit("[!._]*/"), depth), literal, rest)
-
 
-def _split_of_folder(level: int) -> tuple[Column, Column]:
-    """Every folder at the level of the topmost split folder is a split, whatever its name."""
-    folder = F.get("folders", level)
-    return F.regexp_replace(folder, "^split=", ""), _pattern(level, folder, F.lit(""))
-
-
-def _split_of_file() -> tuple[Column, Column]:
-    """Beside files named after a usual split, any set of numbered shards is a split too."""
-    number = F.expr("substr(name, length(stem) + 1, length(name) - length(stem || ending))")
-    # One class per digit, so that the pattern cannot match a longer split name.
-    exact = F.regexp_replace(F.substring_index(number, "-of-", 1), "[0-9]", "[0-9]")
-    is_set = number.contains("-of-")
-    rest = F.concat(exact, F.when(is_set, "-of-*").otherwise(""), "ending")
-    split = F.when(F.col("names_split") | is_set, F.col("stem"))
-    return split, _pattern(F.size("folders"), F.col("stem"), rest)
-
-
-def _gather_splits(
-    listing: DataFrame, split: Column, pattern: Column, endings: list[str], source: str
-) -> dict[str, list[str]]:
-    """The patterns of each named split, once no data file is left over and no other slips in."""
-    lookalike = F.col("ending").isin([ending for ending in endings if ending])
-    groups = (
-        listing.where(F.col("is_data") | lookalike)
-        .groupBy("is_data", split.alias("split"), F.when(split.isNotNull(), pattern))
-        .agg(F.min("path"))
+    splits = {
+        group.split: gather([group], F.col("split") == group.split, group.split)
+        for group in groups
+        if group.status == "named"
+    }
+    if absent := sorted(card.patterns.keys() - splits.keys() if card and by_split else []):
+        raise LayoutError(f"{folder.root} has no files of the declared splits {absent}")
+    everything = gather(groups, F.col("status") != "undeclared")
+    return Layout(manifest, everything, splits, is_declared=card is not None)
+
+
+def unescaped(text: Column) -> Column:
+    """Undo the percent escapes of a path or a partition's value, where a plus sign is no space."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _single_file(spark: SparkSession, path: str, format: str | None, signature: str) -> Layout:
+    """A file that the user names is read whatever its name says, by default as Parquet."""
+    location, size, modified = signature.rsplit(":", 2)
+    root, name = posixpath.split(location)
+    listing = spark.sql(
+        "SELECT * FROM VALUES (?, bigint(?), bigint(?) * 1000000) AS listing(path, size, modified)",
+        args=[name, size, modified],
+    )
+    ending = re.search(_ENDING, name)
+    format = format or (EXTENSIONS[ending[1].lower()] if ending else "parquet")
+    alone = FileSet(reach(spark, f"{root}/"), format, listing, 1, int(size), signature=signature)
+    return Layout(listing.selectExpr("*", "'train' AS split", "'default' AS status"), alone, {})
+
+
+def _splits_of_path() -> Column:
+    """The splits that a data file's path gives it: by a partition, or else by its words."""
+    path = F.col("path")
+    # The name of a script, such as train.py, says what the script does.
+    telling = F.when(path.rlike(_ENDING), path).otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    # A shard number or a prefix makes no other split: train_2 and go_train are both train.
+    unnumbered = F.regexp_replace(telling, r"(_[0-9]+)+(_of_[0-9]+)?(?!\w)", "")
+    prefix = rf"(?<!\w)(?!{ANY_SPLIT_WORD}_)\w*?_(?={ANY_SPLIT_WORD}(?![A-Za-z]))"
+    stated = F.regexp_extract_all(path, F.lit("(?:^|/)split=([^/]*)(?=/)"))
+    return F.when(F.size(stated) > 0, F.array_distinct(F.transform(stated, unescaped))).otherwise(
+        named_splits(F.regexp_replace(unnumbered, prefix, ""))
     )
-    splits = defaultdict(list)
-    for is_data, name, paths, example in sorted(groups.collect(), key=lambda group: group[-1]):
-        if is_data and name is None:
-            raise LayoutError(f"{example} belongs to none of the splits of {source}")
-        if not is_data and name is not None:
-            raise LayoutError(f"{example} cannot be told from the data files of {source}")
-        if name:
-            splits[unquote(name)].append(files.join(source, paths))
-    return dict(splits)

@@ -3,71 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from lmfeed.functions.sql import named
 from lmfeed.operators.checkpoints import find_checkpoints
 from lmfeed.operators.partitioning import task_count
-from lmfeed.session import materialize, ship_package
-from lmfeed.sources import files
+from lmfeed.session import materialize
+from lmfeed.sources.storage import (
+    ENTRY_SCHEMA,
+    Entry,
+    HadoopFolder,
+    MountedFolder,
+    local_table,
+    reach,
+    walk,
+)
 from lmfeed.sources.tables import SCHEMAS
 
 # The file in a checkpoint folder that holds the trainer's step and log history.
 STATE_FILE = "trainer_state.json"
-
-
-def _entries(root: str, path: str = "", recursive: bool = False) -> list[FileInfo]:
-    system, location = files.locate_in_task(root)
-    folder = FileSelector(f"{location}/{path}", allow_not_found=True, recursive=recursive)
-    return system.get_file_info(folder)
+STATES_PER_PAGE = 16
 
 
 def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -> DataFrame:
     """The ``output_listing`` table of ``root``, which holds one folder per run.
 
-    Tasks list the run folders in parallel, so the file system must be one that Arrow supports.
-    Empty folders are listed too, which a scan of files would miss, and a missing ``root`` gives
-    no rows. A folder's ``size_bytes`` takes a walk of it, so it is null unless ``with_sizes`` is
-    set; the walks of a long run are spread over tasks. The result is materialized, so that one job
-    never sees two states of the storage.
+    The root is listed page by page, and its runs are dealt to tasks, which pass their entries on
+    in pages too. Empty folders are listed, which a scan of files would miss, and a missing ``root``
+    gives no rows. A folder's ``size_bytes`` takes a walk of it, so it is null unless ``with_sizes``
+    is set; the walks of a long run are spread over tasks. The result is materialized, so that one
+    job never sees two states of the storage.
     """
-    ship_package(spark)
-    root = files.qualified(spark, root)
-    schema = StructType.fromDDL(SCHEMAS["output_listing"])
-    arrow_schema = to_arrow_schema(schema)
-
-    def list_runs(seeds: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in seeds:
-            runs = [run.base_name for run in _entries(root) if run.type == FileType.Directory]
-            yield pa.record_batch({"run_id": pa.array(runs, pa.string())})
-
-    def describe(run_id: str, entry: FileInfo) -> dict:
-        path, is_dir = f"{run_id}/{entry.base_name}", entry.type == FileType.Directory
-        values = (run_id, entry.base_name, is_dir, path, entry.size, entry.mtime)
-        return dict(zip(arrow_schema.names, values))
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run_id in batch["run_id"].to_pylist():
-                rows = [describe(run_id, entry) for entry in _entries(root, run_id)]
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    folder, tasks = reach(spark, root), task_count(spark)
+    # Arrow cannot page a listing, so on its file systems the JVM goes through the root.
+    top = folder if isinstance(folder, MountedFolder) else HadoopFolder(spark, folder.root)
+    runs = top.visit(local_table(spark, [("",)], "path string"), top.entries, ENTRY_SCHEMA)
+    dealt = runs.where("is_dir").select("path").repartition(tasks, "path")
+    entries = folder.visit(dealt, folder.entries, ENTRY_SCHEMA)
 
-    @F.arrow_udf("bigint")
-    def walk(paths: pa.Array) -> pa.Array:
-        below = (_entries(root, path, recursive=True) if path else [] for path in paths.to_pylist())
-        return pa.array([sum(item.size or 0 for item in items) for items in below], pa.int64())
+    def measure(path: str, is_dir: bool, size: int | None, modified: int) -> Iterator[Entry]:
+        total = sum(file.size or 0 for file in walk(folder, path)) if is_dir else size
+        yield Entry(path, is_dir, total, modified)
 
-    runs = spark.range(0, 1, 1, 1).mapInArrow(list_runs, "run_id string")
-    listing = runs.repartition(task_count(spark), "run_id").mapInArrow(list_entries, schema)
     if with_sizes:
-        size = F.coalesce("size_bytes", walk(F.when(F.col("is_dir"), F.col("path"))))
-        listing = listing.repartition(task_count(spark), "path").withColumn("size_bytes", size)
-    return materialize(listing)
+        entries = folder.visit(entries.repartition(tasks, "path"), measure, ENTRY_SCHEMA)
+    columns = named(
+        run_id="substring_index(path, '/', 1)",
+        name="substring_index(path, '/', -1)",
+        is_dir="is_dir",
+        path="path",
+        size_bytes="size",
+        modified_at="TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * (modified div 1000)",
+    )
+    return materialize(entries.select(*columns))
 
 
 def read_trainer_states(
@@ -78,19 +68,14 @@ def read_trainer_states(
     They are rows of its listing, by default the checkpoints. Folders are dealt to tasks by path,
     so those of a long run are read in parallel. Like the listing, the result is materialized.
     """
-    root = files.qualified(spark, root)
+    runs = reach(spark, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, location = files.locate_in_task(root)
-        for folder in (row for batch in batches for row in batch.to_pylist()):
-            try:
-                with system.open_input_stream(f"{location}/{folder['path']}/{STATE_FILE}") as file:
-                    text = file.read().decode(errors="replace")
-            except FileNotFoundError:
-                continue  # not written yet, or expired since it was listed
-            yield pa.RecordBatch.from_pylist([folder | {"state_json": text}])
+    def read(path: str, run_id: str) -> Iterator[tuple]:
+        # The file may not be written yet, or have expired since its folder was listed.
+        with suppress(FileNotFoundError), runs.open(f"{path}/{STATE_FILE}") as file:
+            yield path, run_id, file.read().decode(errors="replace")
 
     if folders is None:
         folders = find_checkpoints(list_run_folders(spark, root))
     dealt = folders.select("path", "run_id").repartition(task_count(spark), "path")
-    return materialize(dealt.mapInArrow(read, SCHEMAS["trainer_states"]))
+    return materialize(runs.visit(dealt, read, SCHEMAS["trainer_states"], STATES_PER_PAGE))

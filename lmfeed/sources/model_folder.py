@@ -1,4 +1,4 @@
-"""Read and write the tokenizer of a saved model: its vocabulary file and two settings files."""
+"""Read and write the tokenizer of a saved model: its vocabulary and its settings files."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 from lmfeed.sources import files
 from lmfeed.sources.store import Table
-from lmfeed.vocabulary import Vocabulary, VocabularyFile, read_vocabulary_file
+from lmfeed.vocabulary import TOKENS_FILE, Vocabulary, VocabularyFile, read_vocabulary_file
 
 # Where both settings files name a token, the second counts.
 SETTINGS_FILES = ("tokenizer_config.json", "special_tokens_map.json")
 # The usual names of a vocabulary file, most preferred first. Any other *.model file will do too.
-VOCABULARY_FILES = ("tokenizer.json", "tokenizer.model")
+VOCABULARY_FILES = ("tokenizer.json", "tokenizer.model", TOKENS_FILE)
+# The model's own settings. They give the ids of the tokens that the settings files do not name.
+MODEL_FILE = "config.json"
 # The field of ``Vocabulary`` behind each token in the settings.
 TOKEN_FIELDS = {"bos_token": "start_id", "eos_token": "end_id", "pad_token": "pad_id"}
 
@@ -29,8 +31,13 @@ def read_model_folder(spark: SparkSession, folder: str, **options) -> Vocabulary
     saved = Table(spark, folder).current()
     folder = files.qualified(spark, saved.folder if saved else folder)
     names, settings = files.names(spark, folder), {}
-    for name in (name for name in SETTINGS_FILES if name in names):
-        settings |= json.loads(files.read_bytes(spark, files.join(folder, name)))
+
+    def read_settings(name: str) -> dict:
+        path = files.join(folder, name)
+        return json.loads(files.read_bytes(spark, path)) if name in names else {}
+
+    for name in SETTINGS_FILES:
+        settings |= read_settings(name)
     stated = posixpath.basename(settings.get("tokenizer_file") or "")
     found = [name for name in (stated, *VOCABULARY_FILES) if name in names]
     found += [name for name in names if name.endswith(".model")]
@@ -39,10 +46,12 @@ def read_model_folder(spark: SparkSession, folder: str, **options) -> Vocabulary
 
     path = files.join(folder, found[0])
     file = VocabularyFile.parse(read_vocabulary_file(spark, path))
-    fields = dict(file.fields)
+    fields, model = dict(file.fields), read_settings(MODEL_FILE)
     for key, field in TOKEN_FIELDS.items():
-        if key in settings or field == "end_id":
-            fields[field] = _token_id(file, settings.get(key))
+        if key in settings:
+            fields[field] = _token_id(file, settings[key])
+        elif model.get(f"{key}_id") is not None or field == "end_id":
+            fields[field] = _stated_id(file, model.get(f"{key}_id"))
     if not settings.get("add_bos_token", file.fields.get("start_id", True) is not None):
         fields["start_id"] = None
     for key, field in (("add_eos_token", "append_end"), ("padding_side", "padding_side")):
@@ -54,6 +63,7 @@ def read_model_folder(spark: SparkSession, folder: str, **options) -> Vocabulary
 def model_folder_files(spark: SparkSession, vocabulary: Vocabulary) -> dict[str, bytes]:
     """The files, by name, from which ``read_model_folder`` gives the same vocabulary again."""
     content, name = vocabulary.read(spark), posixpath.basename(vocabulary.path)
+    name = VOCABULARY_FILES[0] if name == TOKENS_FILE else name
     file, ids = VocabularyFile.parse(content), vocabulary.options()
     tokens = {
         key: None if ids[field] is None else file.token_of(ids[field])
@@ -75,3 +85,11 @@ def _token_id(file: VocabularyFile, token: str | dict | None) -> int | None:
     if token and file.id_of(token) is None:
         raise ValueError(f"the vocabulary has no token {token!r}")
     return file.id_of(token) if token else None
+
+
+def _stated_id(file: VocabularyFile, stated: int | list[int] | None) -> int | None:
+    """Of several ids the first counts, and a negative one means that there is no such token."""
+    id = next(iter(stated), None) if isinstance(stated, list) else stated
+    if id is not None and id >= file.fields["size"]:
+        raise ValueError(f"the vocabulary has no id {id}")
+    return None if id is None or id < 0 else id

@@ -2,7 +2,7 @@
 
 Every write goes to a new version folder::
 
-    <table>/v00000007-3fa9c1d2/manifest.json    schema, row folders, and how merged rows resolve
+    <table>/v00000007-3fa9c1d2/manifest.json    schema, row folders, and how their rows resolve
     <table>/v00000007-3fa9c1d2/rows/            Parquet files, then Spark's _SUCCESS marker
 
 Readers take the newest version that has the marker, so a stop leaves the previous version in
@@ -15,8 +15,8 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lmfeed.operators.ordering import latest_per_key
-from lmfeed.operators.partitioning import fits_broadcast
+from lmfeed.operators.partitioning import fits_broadcast, keys_fit_broadcast
 from lmfeed.sources import files
 
-_VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+# A rewrite of a version extends its name, so it ranks above that version and below the next one.
+_VERSION_NAME = re.compile(r"(v(\d{8})-[0-9a-f]{8})(?:\.(\d{8})-[0-9a-f]{8})?")
 # A table that serves lookups is sorted by bucket, in pages small enough to skip most of them.
 _BUCKETS, _ROWS_PER_PAGE = 1 << 16, 2000
 # The most ranges of buckets that one lookup hands to the Parquet reader.
 _MAX_BUCKET_RANGES = 64
+# An assembled table broadcasts up to so many stretches, of two numbers each.
+MAX_BROADCAST_STRETCHES = 1 << 21
+_STRETCH_SCHEMA = "_stretch bigint, _shift bigint"
+_BOOKKEEPING = ("_merge", "_bucket", "_stretch", "_file", "_offset")
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,14 @@ class MergeRule:
     base: str | None  # the table that the changes apply to, relative to this one
 
 
+@dataclass(frozen=True)
+class Assembly:
+    """Says that a version's own rows are ``_stretch, _shift``, and pick rows of its parts."""
+
+    stretches: int
+    shifted: str | None  # the column to which ``_shift`` is added
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete state of a table."""
@@ -53,6 +66,17 @@ class Version:
     parts: list[str]  # row folders, oldest first
     properties: dict
     merge_rule: MergeRule | None
+    # Once compacted, all that is older than ``parts``: row folders for each hash of the key.
+    segments: list[list[str]] = field(default_factory=list)
+    assembly: Assembly | None = None
+
+    @property
+    def own_rows(self) -> str:
+        return files.join(self.folder, "rows")
+
+    @property
+    def folders(self) -> list[str]:
+        return [*(folder for segment in self.segments for folder in segment), *self.parts]
 
 
 class Table:
@@ -64,6 +88,10 @@ class Table:
         self.spark = spark
         self.path = files.join(*path)
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
         for name in reversed(self._version_names()):
@@ -82,24 +110,46 @@ class Table:
             return self._rows(version)
         if if_absent is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        return self._scan(if_absent, [])
+        return self.scan(if_absent, [])
+
+    def records(self, version: Version) -> DataFrame:
+        """The rows as stored: superseded ones and deletions too, with their bookkeeping columns."""
+        rows, later = self.layers(version)
+        return rows.unionByName(self.scan(version.schema, later)) if later else rows
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        including: Sequence[Table] = (),
         partition_by: Sequence[str] = (),
         side_files: Mapping[str, bytes] | None = None,
         properties: Mapping | None = None,
+        add_files: Callable[[str], None] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored.
 
-        The rows of the tables in ``including`` belong to it too, shared rather than copied.
-        ``side_files`` and the JSON ``properties`` become visible together with the rows.
+        ``side_files`` and the JSON ``properties`` become visible together with the rows, and so do
+        the finished Parquet files that ``add_files`` puts in the folder that it is given.
+        """
+        version = self._draft(rows.schema, [], properties)
+        if add_files:
+            add_files(version.own_rows)
+        return self._rows(self.commit(version, rows, partition_by, side_files))
+
+    def assemble(
+        self, parts: Sequence[Version], stretches: DataFrame, count: int, shifted: str | None
+    ) -> DataFrame:
+        """Make the table consist of rows of other tables, which are shared rather than copied.
+
+        Their rows carry a ``_stretch``. Only the ``count`` that are listed in ``stretches`` belong
+        to this table, and the ``_shift`` of each is added to its column ``shifted``, if any.
         """
-        shared = [part for table in including for part in table.current().parts]
-        return self._rows(self._write(rows, shared, partition_by, side_files, properties))
+        version = replace(
+            self._draft(parts[0].schema, []),
+            parts=[part.own_rows for part in parts],
+            assembly=Assembly(count, shifted),
+        )
+        return self._rows(self.commit(version, stretches))
 
     def superseded(self) -> list[str]:
         """The older version folders that the table no longer needs, for housekeeping to clear."""
@@ -108,67 +158,123 @@ class Table:
         return [
             folder
             for folder in folders
-            if version and folder < version.folder and f"{folder}/rows" not in version.parts
+            if version and folder < version.folder
+            if not any(used.startswith(f"{folder}/") for used in version.folders)
         ]
 
+    def scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def base_of(self, version: Version) -> tuple[Table, Version] | None:
+        """The table on top of which the version's rows apply, unless it has been folded in."""
+        if version.segments or not (version.merge_rule and version.merge_rule.base):
+            return None
+        base = Table(self.spark, self.path, version.merge_rule.base)
+        return (base, stored) if (stored := base.current()) else None
+
+    def layers(self, version: Version) -> tuple[DataFrame, list[str]]:
+        """The oldest rows, which hold each key once, and the folders of all later changes."""
+        schema, parts = version.schema, version.parts
+        if version.assembly:
+            return self._assembled(version), []
+        if version.merge_rule is None:
+            return self.scan(schema, parts), []
+        if found := self.base_of(version):
+            rows = self.scan(schema, []).unionByName(Table._rows(*found), allowMissingColumns=True)
+            return rows.select(schema.names), parts
+        stacks, pending = (version.segments, parts) if version.segments else ([parts], [])
+        oldest = self.scan(schema, [folder for stack in stacks for folder in stack[:1]])
+        return oldest, [*(folder for stack in stacks for folder in stack[1:]), *pending]
+
+    def rewrite_of(self, version: Version) -> Version:
+        """A draft for the same rows in other files.
+
+        It ranks below every later write, so it may be committed while the table's writer goes on.
+        """
+        stem, _, count = _VERSION_NAME.fullmatch(posixpath.basename(version.folder)).groups("0")
+        name = f"{stem}.{int(count) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return replace(version, folder=files.join(self.path, name))
+
+    def commit(
+        self,
+        version: Version,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        side_files: Mapping[str, bytes] | None = None,
+    ) -> Version:
+        """Write a draft's manifest, and then its own ``rows``, whose marker completes it."""
+
+        def relative(folders: list[str]) -> list[str]:
+            return [posixpath.relpath(folder, self.path) for folder in folders]
+
+        manifest = {
+            "merge": version.merge_rule and asdict(version.merge_rule),
+            "assembly": version.assembly and asdict(version.assembly),
+            "segments": list(map(relative, version.segments)),
+            "parts": relative(version.parts),
+            "properties": version.properties,
+            "schema": version.schema.jsonValue(),
+        }
+        contents = {**(side_files or {}), "manifest.json": json.dumps(manifest, indent=2).encode()}
+        for file_name, content in contents.items():
+            files.write_bytes(self.spark, files.join(version.folder, file_name), content)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if "_bucket" in rows.columns:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(version.own_rows, "append", list(partition_by) or None, "zstd")
+        return version
+
+    def _draft(
+        self, schema: StructType, earlier_parts: Sequence[str], properties: Mapping | None = None
+    ) -> Version:
+        number = self._next_number()
+        folder = files.join(self.path, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
+        parts = [*earlier_parts, files.join(folder, "rows")]
+        return Version(number, folder, schema, parts, dict(properties or {}), self.merge_rule)
+
     def _version_names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.names(self.spark, self.path)))
 
     def _next_number(self) -> int:
         names = self._version_names()
-        return int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 0
+        return int(_VERSION_NAME.fullmatch(names[-1])[2]) + 1 if names else 0
 
     def _version(self, name: str, manifest: dict) -> Version:
+        def located(folders: list[str]) -> list[str]:
+            return [files.join(self.path, folder) for folder in folders]
+
         return Version(
-            number=int(_VERSION_NAME.fullmatch(name)[1]),
+            number=int(_VERSION_NAME.fullmatch(name)[2]),
             folder=files.join(self.path, name),
             schema=StructType.fromJson(manifest["schema"]),
-            parts=[files.join(self.path, part) for part in manifest["parts"]],
+            parts=located(manifest["parts"]),
             properties=manifest["properties"],
             merge_rule=MergeRule(**rule) if (rule := manifest.get("merge")) else self.merge_rule,
+            segments=list(map(located, manifest.get("segments", []))),
+            assembly=Assembly(**facts) if (facts := manifest.get("assembly")) else None,
         )
 
-    def _scan(self, schema: StructType | str, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*parts)
+    def _assembled(self, version: Version) -> DataFrame:
+        assembly = version.assembly
+        # Unhinted, Spark might broadcast the rows instead, since token arrays compress so well.
+        strategy = "broadcast" if assembly.stretches <= MAX_BROADCAST_STRETCHES else "shuffle_hash"
+        stretches = self.scan(_STRETCH_SCHEMA, [version.own_rows]).hint(strategy)
+        rows = self.scan(version.schema, version.parts).join(stretches, "_stretch")
+        if assembly.shifted:
+            rows = rows.withColumn(assembly.shifted, F.col(assembly.shifted) + F.col("_shift"))
+        return rows.select(version.schema.names)
 
     def _rows(self, version: Version, where: str = "true") -> DataFrame:
-        schema, parts, rule = version.schema, version.parts, version.merge_rule
-        if rule is None:
-            return self._scan(schema, parts)
-        base = rule.base and Table(self.spark, self.path, rule.base).current()
-        oldest, later = (base.parts, parts) if base else (parts[:1], parts[1:])
-        rows = self._scan(schema, oldest).where(where)
+        rows, later = self.layers(version)
+        if version.merge_rule is None:
+            return rows.drop(*_BOOKKEEPING) if version.assembly else rows
+        rows = rows.where(where)
         if later:
-            rows = _apply_changes(rows, self._scan(schema, later).where(where), rule)
-        if "is_deleted" in schema.names:
+            changes = self.scan(version.schema, later).where(where)
+            rows = apply_changes(rows, changes, version.merge_rule)
+        if "is_deleted" in rows.columns:
             rows = rows.where("is_deleted IS NOT TRUE")
-        return rows.drop("is_deleted", "_merge", "_bucket")
-
-    def _write(
-        self,
-        rows: DataFrame,
-        earlier_parts: Sequence[str],
-        partition_by: Sequence[str] = (),
-        side_files: Mapping[str, bytes] | None = None,
-        properties: Mapping | None = None,
-    ) -> Version:
-        name = f"v{self._next_number():08d}-{uuid.uuid4().hex[:8]}"
-        folder = files.join(self.path, name)
-        parts = [*earlier_parts, files.join(folder, "rows")]
-        manifest = {
-            "merge": self.merge_rule and asdict(self.merge_rule),
-            "parts": [posixpath.relpath(part, self.path) for part in parts],
-            "properties": dict(properties or {}),
-            "schema": rows.schema.jsonValue(),
-        }
-        contents = {**(side_files or {}), "manifest.json": json.dumps(manifest, indent=2).encode()}
-        for file_name, content in contents.items():
-            files.write_bytes(self.spark, files.join(folder, file_name), content)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if "_bucket" in rows.columns:
-            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-        writer.parquet(parts[-1], partitionBy=list(partition_by) or None, compression="zstd")
-        return self._version(name, manifest)
+        return rows.drop("is_deleted", *_BOOKKEEPING)
 
 
 class KeyedTable(Table):
@@ -180,7 +286,7 @@ class KeyedTable(Table):
 
     A merge writes only the changes, and reading resolves them, so its cost does not grow with
     the table. Once there are ``max_parts`` parts, the recent ones are folded together. Changes
-    apply on top of the rows of ``base``, which are never copied.
+    apply on top of the rows of ``base``, which only ``lmfeed.sources.compaction`` copies.
 
     With ``locate_by``, SQL expressions that a row's key decides, files are sorted so that ``near``
     can skip most of them.
@@ -218,11 +324,11 @@ class KeyedTable(Table):
         parts = version.parts if version else []
         if len(parts) >= self.max_parts:
             parts, folded = self._split_for_folding(parts)
-            changes = changes.unionByName(self._scan(changes.schema, folded))
+            changes = changes.unionByName(self.scan(changes.schema, folded))
             changes = latest_per_key(changes, rule.key, rule.precedence)
         if self.bucket:
             changes = changes.sortWithinPartitions("_bucket", *rule.key)
-        self._write(changes, parts, properties={"delivery": delivery})
+        self.commit(self._draft_on(version, changes.schema, parts, delivery), changes)
 
     def near(self, rows: DataFrame, if_absent: StructType | str, where: str = "true") -> DataFrame:
         """The stored rows that agree with one of ``rows`` on ``locate_by``, and a few others.
@@ -233,10 +339,16 @@ class KeyedTable(Table):
         """
         version = self.current()
         if version is None:
-            return self._scan(if_absent, [])
+            return self.scan(if_absent, [])
         buckets = rows.selectExpr(self.bucket).distinct().toArrow().column(0).sort().to_pylist()
         return self._rows(version, f"({_covering_ranges(buckets)}) AND ({where})")
 
+    def _draft_on(
+        self, previous: Version | None, schema: StructType, parts: list[str], delivery: int | None
+    ) -> Version:
+        draft = self._draft(schema, parts, {"delivery": delivery})
+        return replace(draft, segments=previous.segments if previous else [])
+
     def _split_for_folding(self, parts: list[str]) -> tuple[list[str], list[str]]:
         """Leave an old part alone until the parts after it have reached half its size."""
         sizes = [files.size(self.spark, part) for part in parts]
@@ -245,9 +357,10 @@ class KeyedTable(Table):
         return parts[:start], parts[start:]
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+def apply_changes(rows: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """The counting record of each key, where ``rows`` hold each key once."""
     touched = changes.select(*rule.key)
-    if fits_broadcast(rows) or not fits_broadcast(touched):
+    if fits_broadcast(rows) or not keys_fit_broadcast(touched):
         return latest_per_key(rows.unionByName(changes), rule.key, rule.precedence)
     # Few changes to a large table: its untouched rows need no shuffle.
     contested = rows.join(F.broadcast(touched), rule.key, "left_semi").unionByName(changes)

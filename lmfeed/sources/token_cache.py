@@ -7,24 +7,42 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.functions.sql import quoted
+from lmfeed.functions.sql import named, quoted
 from lmfeed.operators.changes import CHANGE_PRECEDENCE
+from lmfeed.operators.partitioning import attach, hash_salt
+from lmfeed.sources import files
+from lmfeed.sources.compaction import Compaction, compact, needs_compaction
 from lmfeed.sources.store import KeyedTable, Table
 from lmfeed.vocabulary import Vocabulary
 
+log = logging.getLogger(__name__)
+
+# The folder in an entry that holds the changes merged into it.
+LIVE = "live"
+
 
 @dataclass(frozen=True)
 class Prepared:
     """Prepared examples, and where they came from."""
 
     examples: DataFrame
+    recipe: str  # a fingerprint of all that decides the examples
     cache_hit: bool = False
     entry: Table | None = None  # none for a corpus that arrived tokenized
+    files: DataFrame | None = None  # path and status: reused, encoded or dropped
+
+    def examples_with_files(self) -> DataFrame:
+        """The examples with their file's ``path`` and ``status``; null unless stored by file."""
+        records = self.entry.records(self.entry.current())
+        path = "_file" if "_file" in records.columns else "string(NULL)"
+        examples = records.select(*self.examples.columns, *named(path=path))
+        return attach(examples, self.files, ["path"], hash_salt(self.entry.spark, "example_id"))
 
 
 def content_signature(rows: DataFrame) -> str:
@@ -49,27 +67,19 @@ def cache_entry(
     return Table(spark, cache_dir, fingerprint(recipe))
 
 
-def write_token_cache(pieces: Sequence[DataFrame], entry: Table) -> Prepared:
-    """Store the examples of all ``pieces`` in ``entry``, and return them as stored.
-
-    Each piece is saved on its own, so a rerun after a stop skips those that are done. The entry
-    counts only once the last one is written.
-    """
-    saved = [Table(entry.spark, entry.path, f"{n}-of-{len(pieces)}") for n in range(1, len(pieces))]
-    for table, examples in zip(saved, pieces):
-        if not table.exists():
-            table.replace(examples)
-    return Prepared(entry.replace(pieces[-1], including=saved), cache_hit=False, entry=entry)
+def write_token_cache(examples: DataFrame, entry: Table) -> Prepared:
+    """Store ``examples`` in ``entry``, and return them as stored."""
+    return Prepared(entry.replace(examples), entry.name, cache_hit=False, entry=entry)
 
 
 def read_token_cache(entry: Table) -> Prepared | None:
     """The examples in ``entry``; None if it was never written or its writing was cut short."""
-    return Prepared(entry.read(), cache_hit=True, entry=entry) if entry.exists() else None
+    return Prepared(entry.read(), entry.name, True, entry) if entry.exists() else None
 
 
 def cached_tokens(entry: Table, prepare: Callable[[], DataFrame]) -> Prepared:
     """Read ``entry`` if it is complete. Only otherwise is ``prepare`` called, to fill it."""
-    return read_token_cache(entry) or write_token_cache([prepare()], entry)
+    return read_token_cache(entry) or write_token_cache(prepare(), entry)
 
 
 def live_cache(entry: Table) -> KeyedTable:
@@ -77,5 +87,26 @@ def live_cache(entry: Table) -> KeyedTable:
 
     ``entry`` itself stays true to the input that it was made from.
     """
-    location = entry.spark, entry.path, "live"
+    location = entry.spark, entry.path, LIVE
     return KeyedTable(*location, key=["example_id"], precedence=CHANGE_PRECEDENCE, base=entry)
+
+
+def merge_examples(cache: KeyedTable, examples: DataFrame, delivery: int | None = None) -> None:
+    """Merge changed examples, and compact the cache before its reads would have to shuffle it."""
+    cache.merge(examples, delivery)
+    if needs_compaction(cache):
+        compact(cache)
+
+
+def compact_token_cache(spark: SparkSession, cache_dir: str) -> list[Compaction]:
+    """Fold the changes of every live cache in ``cache_dir`` into one record per file.
+
+    No corpus is read and nothing is encoded. A removed file keeps a record without arrays, so that
+    a late change cannot bring it back. Merges and streams go on afterwards, or even meanwhile.
+    """
+    entries = (files.join(cache_dir, name) for name in ("", *files.names(spark, cache_dir)))
+    caches = (Table(spark, entry, LIVE) for entry in entries)
+    compactions = [compact(cache) for cache in caches if cache.exists()]
+    for done in compactions:
+        log.info("compacted %s from %s to %s", done.path, done.before, done.after)
+    return compactions

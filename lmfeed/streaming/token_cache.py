@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lmfeed.operators.changes import changed_examples
 from lmfeed.operators.examples import TRAINING_COLUMNS
 from lmfeed.settings import DEFAULTS
-from lmfeed.sources.token_cache import cache_entry, live_cache
+from lmfeed.sources.token_cache import cache_entry, live_cache, merge_examples
 from lmfeed.streaming.jobs import StreamJob, start
 from lmfeed.vocabulary import Vocabulary
 
@@ -36,7 +36,7 @@ def stream_token_cache(
     cache = live_cache(entry)
 
     def store(delivered: DataFrame, delivery: int) -> None:
-        cache.merge(changed_examples(delivered, vocabulary, max_length, split), delivery)
+        merge_examples(cache, changed_examples(delivered, vocabulary, max_length, split), delivery)
 
     def read() -> DataFrame:
         return cache.read(if_absent=_SCHEMA).select("example_id", "change_id", *TRAINING_COLUMNS)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import posixpath
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,8 @@ from lmfeed.sources import files
 # Vocabularies are broadcast, so larger files are refused. Real ones are a few megabytes.
 MAX_FILE_BYTES = 128 << 20
 END_TOKEN = "<|endoftext|>"
+# Older models keep a byte-level BPE vocabulary in these files, of which the last is optional.
+TOKENS_FILE, MERGES_FILE, ADDED_TOKENS_FILE = "vocab.json", "merges.txt", "added_tokens.json"
 
 # File, number of ids and end token of each vocabulary that is known by name.
 INSTALLED = {
@@ -27,8 +32,8 @@ INSTALLED = {
 class Vocabulary:
     """How text becomes the ids of one base model.
 
-    ``path`` is a ``tokenizers`` JSON file or a SentencePiece model, on any file system that
-    Spark can read.
+    ``path`` is a ``tokenizers`` JSON file, a SentencePiece model or a ``TOKENS_FILE`` beside its
+    merges, on any file system that Spark can read.
     """
 
     path: str
@@ -100,11 +105,40 @@ def installed_path(file_name: str, folder: str | None = None) -> str:
 
 
 def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a vocabulary. ``TOKENS_FILE`` and its merges come as one ``tokenizers`` file."""
+    folder, name = posixpath.split(path)
+    if name != TOKENS_FILE:
+        return _read_small(spark, path)
+    paths = [path, files.join(folder, MERGES_FILE)]
+    if files.exists(spark, added := files.join(folder, ADDED_TOKENS_FILE)):
+        paths.append(added)
+    return _join_merges(*(_read_small(spark, path) for path in paths))
+
+
+def _read_small(spark: SparkSession, path: str) -> bytes:
     if files.size(spark, path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
     return files.read_bytes(spark, path)
 
 
+@lru_cache(maxsize=4)
+def _join_merges(tokens: bytes, merges: bytes, added: bytes = b"{}") -> bytes:
+    """A byte-level BPE tokenizer. Its special tokens are those that no byte and no merge spells."""
+    import tokenizers
+
+    ids = json.loads(tokens) | json.loads(added)
+    splitter = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    lines = (line for line in merges.decode("utf-8-sig").splitlines() if line.strip())
+    pairs = [tuple(line.split(" ")) for line in lines if not line.startswith("#version:")]
+    spelled = {*splitter.alphabet(), *map("".join, pairs)}
+    if not spelled <= ids.keys() or any(token.endswith("</w>") for token in ids.keys() - spelled):
+        raise ValueError(f"{TOKENS_FILE} and {MERGES_FILE} are no plain byte-level BPE vocabulary")
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE(ids, pairs))
+    tokenizer.pre_tokenizer, tokenizer.decoder = splitter, tokenizers.decoders.ByteLevel()
+    tokenizer.add_special_tokens(sorted(ids.keys() - spelled, key=ids.get))
+    return tokenizer.to_str().encode()
+
+
 @dataclass(frozen=True)
 class VocabularyFile:
     """What a vocabulary file says by itself: fields of ``Vocabulary``, and its tokens."""

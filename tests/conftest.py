@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from lmfeed.session import build_session
@@ -52,6 +54,14 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def jvm_only_folder(spark, tmp_path) -> str:
+    """``tmp_path`` by way of a file system that Spark knows and Python tasks do not."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", tmp_path.as_uri())
+    return f"viewfs://{name}/in"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())

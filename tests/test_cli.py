@@ -44,6 +44,21 @@ def test_prepare_and_resume_a_feed(run, shards, tmp_path, vocabulary):
     assert run(f"import {shards} --split train[:30%] --output-dir {{tmp}}/corpus") == "3 rows\n"
 
 
+def test_check_import_and_publish_a_dataset(run, shards):
+    assert "| named|train|    1|" in run(f"manifest {shards} --output-dir {{tmp}}/manifest")
+    renamed = f"{shards} --split-files mine=train/* --split mine"
+    assert run(f"import {renamed} --all-columns --output-dir {{tmp}}/corpus") == "10 rows\n"
+    assert run(f"publish {renamed} --rows-per-file 4 --output-dir {{tmp}}/out") == "10 examples\n"
+    assert run("prepare {tmp}/out --split mine --cache-dir {tmp}/cache") == "10 examples\n"
+
+
+def test_refresh_and_compact_a_cache(run):
+    job = "{data}/code_files.parquet --changes {data}/code_changes.parquet --cache-dir {tmp}"
+    served = run(f"prepare {job}")
+    before, after = map(int, re.findall("records=([0-9]+)", run("compact {tmp}")))
+    assert after < before and run(f"prepare {job}") == served
+
+
 def test_validate_and_merge_a_log(run, spark, folder):
     limits = "--ids 50257 --positions 1024"
     report = run(f"validate {{data}}/token_rows.parquet --output-dir {{tmp}}/rows {limits}")

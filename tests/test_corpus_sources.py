@@ -6,6 +6,7 @@ import itertools
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from lmfeed.operators.json_lines import parse_json_lines, shard_schemas
@@ -14,7 +15,7 @@ from lmfeed.plans.prepare import CorpusSource
 from lmfeed.sources.corpus import load_corpus, write_corpus
 from lmfeed.sources.file_order import number_in_file_order, read_lines
 from tests.awkward_tables import TEXTS
-from tests.helpers import assert_rows, frame, shuffles_of
+from tests.helpers import arrow_table, assert_rows, frame, shuffles_of
 
 COLUMNS = "example_id bigint, content string"
 WITH_SPLIT = f"{COLUMNS}, split string"
@@ -134,6 +135,17 @@ def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, configure)
     assert_rows(numbered, [(n, n) for n in range(60)])
 
 
+@pytest.mark.parametrize("condition", ["true", "n % 3 = 0"])
+def test_parquet_rows_are_numbered_in_file_order(
+    spark, tmp_path, monkeypatch, as_if_large, condition
+):
+    monkeypatch.setattr("lmfeed.sources.file_order.ROWS_PER_PIECE", 16)
+    for name, values in [("b", range(70, 90)), ("a+ é", range(70)), ("c", range(0))]:
+        pq.write_table(arrow_table("n int", zip(values)), tmp_path / name, row_group_size=9)
+    numbered = number_in_file_order(spark.read.parquet(str(tmp_path)).where(condition))
+    assert_rows(numbered, enumerate(range(0, 90, 1 if condition == "true" else 3)))
+
+
 TRAIN_IDS = [-7, *range(0, 220, 10), 1 << 60, (1 << 60) + 1]
 TEST_IDS = [5, 15]
 
@@ -174,6 +186,12 @@ def test_faulty_split_settings_are_errors(two_splits, setting):
         select_splits(two_splits, setting)
 
 
+def test_a_row_without_an_id_is_refused_rather_than_lost(spark):
+    corpus = frame(spark, WITH_SPLIT, [(1, "a", "train"), (None, "b", "train")])
+    with pytest.raises(ValueError, match="without a value in 'example_id'"):
+        select_splits(corpus, "train[:100%]")
+
+
 def test_json_lines_follow_the_standard_strictly(spark):
     # These lines are made up for the test; the last five are deliberately damaged.
     lines = [

@@ -30,6 +30,7 @@ from tests.helpers import (
     frame,
     physical_plan,
     plain_example,
+    record_written_plans,
     rows_of,
     shuffles_of,
 )
@@ -213,6 +214,38 @@ def test_a_restart_delivers_exactly_what_remains(job, spark, names, done, expire
     assert [row.path for row in listed.collect()] == expired
 
 
+@pytest.mark.parametrize(("batch_size", "after_step"), [(1, 9), (1, 10), (2, 23), (2, 99)])
+def test_a_remainder_is_cut_from_the_saved_feed_without_a_shuffle(
+    job, tmp_path, monkeypatch, batch_size, after_step
+):
+    settings = RunSettings(max_length=4096, epochs=12, batch_size=batch_size)
+    build_training_feed(*job, settings)
+    plans = record_written_plans(monkeypatch)
+    resumed = build_training_feed(*job, replace(settings, save_steps=7), after_step=after_step)
+    assert resumed.from_saved_feed and len(plans) == 2 and "Exchange" not in "".join(plans)
+    remaining = [row for row in plain_feed(TEXTS, settings) if row[1] > after_step]
+    assert_rows(resumed.batches, remaining)
+    paths = sorted((tmp_path / "out" / f"manual-final-after-step{after_step}").rglob("part-*"))
+    stored = [row for path in paths for row in pq.read_table(path)["example_ids"].to_pylist()]
+    assert stored == [row[3] for row in remaining]
+
+
+def test_only_a_whole_feed_of_the_same_recipe_is_resumed_from(job, tmp_path):
+    def resumed_from_saved(settings: RunSettings = SMALL_RUN, texts: dict = TEXTS) -> bool:
+        resumed = build_training_feed(*job, settings, after_step=1)
+        assert_rows(resumed.batches, [row for row in plain_feed(texts, settings) if row[1] > 1])
+        return resumed.from_saved_feed
+
+    build_training_feed(*job, SMALL_RUN, through_step=3)
+    assert not resumed_from_saved()
+    build_training_feed(*job, SMALL_RUN)
+    assert resumed_from_saved()
+    assert not resumed_from_saved(replace(SMALL_RUN, seed=1))
+    edited = TEXTS | {0: "edited"}
+    pq.write_table(arrow_table(CORPUS, edited.items()), job[1].location)
+    assert not resumed_from_saved(texts=edited)
+
+
 def test_a_refreshed_cache_feeds_the_changed_corpus(job):
     spark, source, vocabulary, cache_dir, output_dir = job
     at = datetime(2025, 1, 1)

@@ -5,18 +5,21 @@ from __future__ import annotations
 import hashlib
 import json
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lmfeed.operators.split_names import SPLIT_WORDS, split_manifest
 from lmfeed.operators.splits import UnknownSplitError
-from lmfeed.plans.datasets import import_datasets
+from lmfeed.plans.datasets import import_datasets, write_split_manifest
 from lmfeed.plans.prepare import CorpusSource, prepare_corpus
-from lmfeed.sources.corpus import load_corpus
+from lmfeed.sources.corpus import load_by_manifest, load_corpus
 from lmfeed.sources.file_order import read_lines
-from lmfeed.sources.layout import LayoutError
-from tests.helpers import assert_rows, plain_example, rows_of
+from lmfeed.sources.layout import LayoutError, find_layout
+from lmfeed.sources.source import OpenCorpus
+from tests.helpers import assert_rows, frame, plain_example, rows_of
 
 
 def publish(folder: Path, *names: str) -> str:
@@ -35,11 +38,19 @@ def publish(folder: Path, *names: str) -> str:
 @pytest.mark.parametrize(
     ("train", "others"),
     [
-        (["train-00000-of-00002-0a1b.jsonl", "train_2.jsonl"], ["other-0-of-1.jsonl", "load.py"]),
+        (["train-00000-of-00002-0a1b.jsonl", "train_2.jsonl"], ["dev-0-of-1.jsonl", "load.py"]),
         (["en/train.csv", "fr/train.csv"], ["en/test.csv", "en/train_2x.csv", ".git/train.csv"]),
-        (["data/train/test.csv"], ["data/train/README.md", "data/extra/a.csv", "LICENSE.txt"]),
-        (["lang=go/split=train/a.parquet"], ["lang=go/split=test/a.parquet"]),
-        (["a.txt", "deep/b.txt"], ["README.md"]),
+        (["data/train/a.csv"], ["data/train/README.md", "data/eval/a.csv", "LICENSE.txt"]),
+        (["lang=go/split=train/a.parquet"], ["lang=go/split=extra/a.parquet"]),
+        (["a.txt", "deep/b.txt"], ["README.md", "README.txt", "_SUCCESS"]),
+        (["code/python/train/b.jsonl", "en/train/a.jsonl"], ["en/test/c.jsonl"]),
+        (["go/train-0.jsonl", "web/train-0.jsonl"], ["go/test-0.jsonl", "web/test-0.jsonl"]),
+        (["Train.csv"], ["Test.csv"]),
+        (["train0.jsonl"], ["test0.jsonl"]),
+        (["training/a.jsonl"], ["testing/b.jsonl"]),
+        (["go_train_0.jsonl", "old_go_train.jsonl"], ["go_test_0.jsonl", "go_valid.jsonl"]),
+        (["train/.b.parquet", "train/_a.parquet", "train/_deep/c.parquet"], ["test/_d.parquet"]),
+        (["train/50% [a+b] {c}*?.csv", "train/license.csv"], ["train/_temporary/0/a.csv"]),
     ],
 )
 def test_format_and_split_are_found_at_any_depth(spark, tmp_path, train, others):
@@ -67,11 +78,11 @@ def test_other_splits_stay_out_of_examples_and_cache(spark, tmp_path, vocabulary
 
 
 def test_a_script_named_train_is_no_split(spark, tmp_path, vocabulary):
-    names = ["main.py", "train.py", "utils.py"]
+    names = [".env", "__init__.py", "_util.py", "main.py", "train.py", "x/__init__.py"]
     folder = publish(tmp_path / "code", *names)
     assert_rows(read_lines(spark, folder).select("example_id", "text"), enumerate(names))
     source = CorpusSource(folder, format="text")
-    assert prepare_corpus(spark, source, vocabulary, str(tmp_path / "cache")).examples.count() == 3
+    assert prepare_corpus(spark, source, vocabulary, str(tmp_path / "cache")).examples.count() == 6
 
 
 @pytest.mark.parametrize(
@@ -80,7 +91,9 @@ def test_a_script_named_train_is_no_split(spark, tmp_path, vocabulary):
         (["train_sft-00000.jsonl", "train_gen-00000.jsonl"], UnknownSplitError),
         (["train.jsonl", "trainer.jsonl"], LayoutError),
         (["train/a.jsonl", "b.jsonl"], LayoutError),
-        (["a.txt", "README.txt"], LayoutError),
+        (["train-0-of-1.jsonl", "other-0-of-1.jsonl"], LayoutError),
+        (["train/train-00000.jsonl", "train/test-00000.jsonl"], LayoutError),
+        (["python/train-0.jsonl", "web-dev/train-0.jsonl", "web-dev/test-0.jsonl"], LayoutError),
     ],
 )
 def test_doubtful_layouts_are_errors(spark, tmp_path, vocabulary, names, error):
@@ -97,16 +110,112 @@ def test_mixed_formats_are_an_error(spark, tmp_path, other):
         load_corpus(spark, publish(tmp_path, "a.jsonl", other))
 
 
-def test_numbering_copies_only_the_text(spark, tmp_path):
-    (numbered,) = CorpusSource(publish(tmp_path, "a.parquet")).load_in_pieces(spark)
-    copied = {name for path in numbered.inputFiles() for name in pq.read_schema(path).names}
-    assert "content" in copied and "stars" not in copied
+def test_a_folder_without_data_files_or_no_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(LayoutError, match="no data files"):
+        load_corpus(spark, publish(tmp_path, "README.md", "load.py"))
+    with pytest.raises(FileNotFoundError):
+        load_corpus(spark, str(tmp_path / "missing"))
+
+
+def test_only_a_corpus_of_lines_takes_any_top_folder_for_a_split(spark, tmp_path):
+    folder = publish(tmp_path, "train/a.txt", "extra/b.txt")
+    assert_rows(read_lines(spark, folder, "extra").select("text"), [("extra/b.txt",)])
+    assert_rows(read_lines(spark, folder).select("text"), [("train/a.txt",)])
+    with pytest.raises(LayoutError, match="extra/b.txt"):
+        load_corpus(spark, folder)
+
+
+def test_a_pattern_keeps_splits_apart_and_a_usual_split_answers_to_all_its_words(spark, tmp_path):
+    folder = publish(tmp_path, "a/train.csv", "a/dev.csv", "b/dev.csv", "c/dev.csv", "a/dev.txt")
+    for name in ("validation", "val", "Dev"):
+        loaded = load_corpus(spark, f"{folder}/[ab]/*.csv", name)
+        assert_rows(loaded, [("a/dev.csv",), ("b/dev.csv",)])
+
+
+def test_partition_folders_become_columns(spark, tmp_path):
+    names = ["lang=c%2F++/split=train/a.csv", "lang=__HIVE_DEFAULT_PARTITION__/split=x/a.csv"]
+    folder = publish(tmp_path, *names)
+    assert_rows(load_corpus(spark, folder), [(names[0], "c/++")])
+    assert_rows(load_corpus(spark, folder, None), zip(names, ["c/++", None], ["train", "x"]))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_every_file_of_a_generated_layout_is_in_exactly_its_own_split(spark, tmp_path, seed):
+    random, expected = Random(seed), {}
+    neutral = ["data", "en", "latest", "contest", "pretrained", "_raw", "device", "v2.1", "été"]
+    for number in range(150):
+        split = random.choice(list(SPLIT_WORDS))
+        parts = [*random.choices(neutral, k=random.randint(0, 4)), f"part{number}"]
+        for place in random.choices(range(len(parts)), k=random.randint(1, 2)):
+            in_case = random.choice([str.lower, str.upper, str.title])
+            form = random.choice(["{0}-{1}", "{1}.{0}", "{1}_{0}", "{0}7 {1}", "{0}_003-{1}"])
+            parts[place] = form.format(in_case(random.choice(SPLIT_WORDS[split])), f"n{number}")
+        expected["/".join(parts) + ".txt"] = split
+    folder = publish(tmp_path, *expected)
+    assert_rows(find_layout(spark, folder).manifest.select("path", "split"), expected.items())
+    tests = [(path,) for path, split in expected.items() if split == "test"]
+    assert_rows(load_corpus(spark, folder, "test"), tests)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_manifest_of_many_datasets(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [
+        *[("a", "TRAINING/x/train07.csv", "train", "named")] * 2,
+        ("a", "é/Valid.x", "validation", "named"),
+        ("a", "Train_Extra2-1.csv", "train_extra", "named"),
+        ("a", "train/evaluation-1.csv", None, "conflict"),
+        ("a", "pretrain/train1_x/latest.csv", None, "unassigned"),
+        ("b", "devices.csv", "train", "default"),
+        ("b", None, "train", "default"),
+        (None, "dev/test", None, "conflict"),
+        (None, "", None, "unassigned"),
+    ]
+    assert_rows(split_manifest(frame(spark, "dataset string, path string", rows)), rows)
+
+
+def test_a_stored_manifest_refuses_a_doubtful_folder_until_it_is_corrected(spark, tmp_path):
+    data = ["setup.py", "test/b.py", "train/a/__init__.py", "train/c.py", "train/test.py"]
+    folder = publish(tmp_path / "code", *data, "README.md", "train/_SUCCESS")
+    manifest = write_split_manifest(spark, folder, str(tmp_path / "manifest"))
+    statuses = ["unassigned", "named", "named", "named", "conflict"]
+    assert_rows(manifest.where("dataset = 'code'").select("path", "status"), zip(data, statuses))
+    for status, path in (("conflict", "setup.py"), ("unassigned", "train/test.py")):
+        with pytest.raises(LayoutError, match=path):
+            load_by_manifest(manifest.where(f"status != '{status}'"), folder, format="text")
+    corrected = manifest.where("status = 'named'")
+    loaded = load_by_manifest(corrected.union(corrected), folder, format="text")
+    assert_rows(loaded, zip(data[2:4]))
+
+
+def test_numbering_copies_only_the_text_and_of_parquet_nothing(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"content": "text", "stars": 1}')
+    publish(tmp_path, "a.parquet")
+    for name, is_copied in (("a.jsonl", True), ("a.parquet", False)):
+        numbered = OpenCorpus(spark, CorpusSource(str(tmp_path / name))).training_input()
+        scratch = [path for path in numbered.inputFiles() if not path.endswith(name)]
+        copied = {column for path in scratch for column in pq.read_schema(path).names}
+        assert copied & {"text", "content", "stars"} == ({"text"} if is_copied else set())
 
 
 def test_datasets_are_imported_under_hash_keys(spark, tmp_path):
+    def key(path: str) -> str:
+        return hashlib.sha256(f"{path}:0".encode()).hexdigest()
+
     names = [f"train-{n}.jsonl" for n in range(4)]
     folders = [publish(tmp_path / "a", *names, "test.jsonl"), publish(tmp_path / "b", "x.csv")]
-    keyed = sorted((hashlib.sha256(name.encode()).hexdigest(), name) for name in names)
+    keyed = sorted((key(f"a/{name}"), name) for name in names)
     expected = [("a", "jsonl", "train", place, *keyed[place]) for place in (2, 3)]
-    expected += [("b", "csv", "train", 0, hashlib.sha256(b"x.csv").hexdigest(), "x.csv")]
+    expected += [("b", "csv", "train", 0, key("b/x.csv"), "x.csv")]
     assert_rows(import_datasets(spark, folders, str(tmp_path / "out"), "train[-2:]"), expected)
+
+
+def test_an_import_loses_no_row_without_a_key_and_heeds_a_split_column(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = ["file_key,content,split", "k,one,test", ",same,train", ",same,"]
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "in" / "b.csv").write_text("content,file_key\ntwo,j\n")
+    imported = import_datasets(spark, [str(tmp_path / "in")], str(tmp_path / "out"))
+    assert imported.select("file_key").distinct().count() == 4
+    expected = [("test", 0, "one"), ("train", 0, "same"), ("train", 1, "same"), ("train", 2, "two")]
+    assert_rows(imported.select("split", "position", "content"), expected)

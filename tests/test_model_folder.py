@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,8 @@ from lmfeed.plans.prepare import CorpusSource
 from lmfeed.settings import RunSettings
 from lmfeed.sources.model_folder import model_folder_files, read_model_folder
 from lmfeed.vocabulary import Vocabulary
-from tests.helpers import END, assert_rows, frame, plain_ids
+from tests.awkward_tables import TEXTS
+from tests.helpers import END, assert_rows, frame, plain_ids, plain_tokenizer
 from tests.test_examples import TOKENIZED
 
 
@@ -51,6 +53,44 @@ def test_a_folder_alone_decides_a_feed_and_the_feed_is_a_folder_again(spark, tmp
     assert saved.options() == Vocabulary.named(padding_side="left").options()
 
 
+def write_older_folder(folder: Path, **config) -> str:
+    folder.mkdir(exist_ok=True)
+    plain_tokenizer().model.save(str(folder))
+    (folder / "added_tokens.json").write_text(json.dumps({"<|endoftext|>": END}))
+    (folder / "config.json").write_text(json.dumps({"eos_token_id": END} | config))
+    return str(folder)
+
+
+def test_an_older_folder_encodes_like_its_single_file_and_is_saved_as_one(spark, tmp_path):
+    older = read_model_folder(spark, write_older_folder(tmp_path / "older", bos_token_id=END))
+    assert older.options() == Vocabulary.named().options()
+    encoded = tokenize(frame(spark, "id int, text string", enumerate(TEXTS)), "text", older)
+    assert_rows(encoded.drop("token_count"), enumerate(map(plain_ids, TEXTS)))
+    for file_name, content in model_folder_files(spark, older).items():
+        (tmp_path / file_name).write_bytes(content)
+    assert read_model_folder(spark, str(tmp_path)).identity(spark) == older.identity(spark)
+
+
+def test_the_model_settings_give_only_the_ids_that_the_tokenizer_does_not_name(spark, tmp_path):
+    def ids(**config) -> tuple:
+        found = read_model_folder(spark, write_older_folder(tmp_path, **config))
+        return found.end_id, found.pad_id
+
+    assert ids(eos_token_id=[7, 8], pad_token_id=0) == (7, 0)
+    assert ids(pad_token_id=-1) == (END, None)
+    for stated, message in ((None, "no end token"), (END + 1, "no id")):
+        with pytest.raises(ValueError, match=message):
+            ids(eos_token_id=stated)
+    (tmp_path / "special_tokens_map.json").write_text('{"eos_token": "<|endoftext|>"}')
+    assert ids(eos_token_id=7) == (END, None)
+
+
+def test_an_older_folder_of_another_kind_is_refused(spark, tmp_path):
+    plain_tokenizer("word_bpe_49k").model.save(str(tmp_path))
+    with pytest.raises(ValueError, match="no plain byte-level"):
+        read_model_folder(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("batch_size", [1, 3, 1000])
 def test_rows_do_not_depend_on_the_texts_encoded_at_once(spark, vocabulary, batch_size):
     texts = [None, *(f"x = {n % 7}" for n in range(10))]

@@ -16,8 +16,6 @@ from lmfeed.plans.prepare import (
     rejected_lines,
     validate_token_rows,
 )
-from lmfeed.sources.corpus import file_groups, write_corpus
-from lmfeed.sources.store import Table
 from lmfeed.sources.tables import read_table, table_path
 from lmfeed.sources.token_cache import live_cache
 from lmfeed.vocabulary import Vocabulary
@@ -73,53 +71,6 @@ def test_other_input_vocabulary_or_length_is_a_miss(spark, source, vocabulary, c
     assert not hits()
 
 
-@pytest.mark.parametrize("format", ["parquet", "jsonl"])
-def test_a_large_corpus_goes_on_from_the_pieces_that_are_done(
-    spark, vocabulary, folder, cache_dir, monkeypatch, format
-):
-    texts = {n: f"file {n}" if n % 5 else None for n in range(12)}
-    rows = frame(spark, "example_id bigint, content string", texts.items())
-    write_corpus(rows.repartition(6).selectExpr("*", "'train' AS split"), f"{folder}/in", format)
-    size = sum(path.stat().st_size for path in Path(folder, "in").rglob("part-*"))
-    monkeypatch.setattr("lmfeed.plans.prepare.BYTES_PER_PIECE", size * 2 // 5)
-    source, store, writes = CorpusSource(f"{folder}/in", format=format), Table.replace, []
-
-    def store_or_stop(table, *arguments, **options):
-        writes.append(Path(table.path).name)
-        if len(writes) == 2:
-            raise RuntimeError("stopped")
-        return store(table, *arguments, **options)
-
-    monkeypatch.setattr(Table, "replace", store_or_stop)
-    with pytest.raises(RuntimeError, match="stopped"):
-        prepare_corpus(spark, source, vocabulary, cache_dir, 4)
-    prepared = prepare_corpus(spark, source, vocabulary, cache_dir, 4)
-    assert writes == ["1-of-3", "2-of-3", "2-of-3", Path(prepared.entry.path).name]
-    assert_rows(prepared.examples, examples_of(texts))
-    assert prepare_corpus(spark, source, vocabulary, cache_dir, 4).cache_hit
-
-    edits = [(n, n, datetime(2025, 1, 1), n < 3, "train", "edited") for n in range(6)]
-    refreshed = refresh_token_cache(
-        spark, source, frame(spark, "code_changes", edits), vocabulary, cache_dir, 4
-    )
-    edited = [(n, *plain_example("edited", 4), n) for n in range(3, 6)]
-    untouched = [(n, *plain_example(texts[n], 4), None) for n in range(6, 12)]
-    assert_rows(refreshed, edited + untouched)
-
-
-def test_a_group_of_files_opens_no_other_file(spark, tmp_path):
-    paths = [tmp_path / f"{n}.parquet" for n in range(20)]
-    for n, path in enumerate(paths):
-        write_corpus_file(path, [(n, "train", "text")])
-    groups = file_groups(spark.read.parquet(str(tmp_path)), 8 * paths[0].stat().st_size)
-    found = [rows_of(group) for group in groups]
-    assert sorted(row[0] for rows in found for row in rows) == list(range(20))
-    for n, *_ in (row for rows in found[1:] for row in rows):
-        paths[n].write_text("damaged for the test")
-    assert len(groups) == 3
-    assert_rows(groups[0].select("*"), found[0])
-
-
 def test_a_catalog_table_is_recognized_by_its_content(spark, vocabulary, cache_dir):
     def hits(text: str) -> bool:
         spark.sql(f"SELECT 1L AS example_id, '{text}' AS code").createOrReplaceTempView("texts")
