@@ -60,6 +60,12 @@ def whole_text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``: the stretches between each two offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def join_entries(
     entries: pa.Array, ids: np.ndarray | pa.Array, offsets: np.ndarray, separator: bytes = b""
 ) -> pa.Array:

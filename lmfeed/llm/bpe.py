@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from itertools import batched
+import string
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmfeed.functions.encoding import byte_alphabet, task_encoder
-from lmfeed.llm.arrays import flat_bytes, join_entries, utf8
+from lmfeed.llm.arrays import cut_bytes, join_entries, utf8, whole_text_slices
 from lmfeed.llm.bpe_trie import TrieEncoder
+from lmfeed.llm.chunk_memory import ChunkMemory
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.vocabulary import Vocabulary, is_json_vocabulary
 
-# A worker remembers so many chunks and as many words, of up to so many bytes each.
-REMEMBERED, REMEMBERED_BYTES = 1 << 19, 48
-CHUNKS_PER_TRIE = 1 << 17
-
-# The steps and patterns of a tokenizer that never look across the start of white space.
-_LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "ByteLevel"}
+# The steps and patterns of a tokenizer for which a word always ends where a letter is followed by
+# an ASCII sign, digit or white space, or such a sign or digit by white space.
+_LOCAL_STEPS = {"NFC", "Lowercase", "ByteLevel"}
 _LOCAL_PATTERNS = {
     "Replace": r"\s+",
     "Split": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
 }
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-_MAY_END_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-)
+_OTHER, _SPACE, _SIGN, _LETTER = range(4)
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -109,41 +106,45 @@ def _is_local(step: dict) -> bool:
     return step["type"] in _LOCAL_STEPS and not step.get("add_prefix_space")
 
 
+def _cuts_words(definition: dict) -> bool:
+    steps = list(_steps(definition))
+    splits = any(step["type"] == "Split" or step.get("use_regex") for step in steps)
+    return splits and all(map(_is_local, steps))
+
+
 class Codec:
     """One worker's encoder and decoder for the bytes of a ``tokenizers`` file."""
 
     def __init__(self, content: bytes) -> None:
-        definition, self._library = json.loads(content), tokenizers.Tokenizer.from_buffer(content)
-        self._model, self._trie = definition["model"], None
+        self._content, definition = content, json.loads(content)
+        without_model = definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
+        library = tokenizers.Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
+        self._normalize = library.normalizer.normalize_str if library.normalizer else str
+        self._find_words = library.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cuts_at_space = all(map(_is_local, _steps(definition))) and not any(
-            character.isspace() for token in self._special for character in token
-        )
-        self._chunk_ids: dict[bytes, bytes] = {}
-        self._word_ids: dict[str, bytes] = {}
+        self._cuts_words = _cuts_words(definition)
+        self._memory = ChunkMemory(self._encode_chunks, _ID_LISTS)
         self._joins_bytes = definition["decoder"] is not None
-        tokens = map(self._library.id_to_token, range(max(self._library.get_vocab().values()) + 1))
-        self._entries = pa.array([token and self._entry(token) for token in tokens], pa.binary())
+        tokens = {id: token for token, id in (definition["model"]["vocab"] | self._special).items()}
+        in_order = map(tokens.get, range(max(tokens) + 1))
+        self._entries = pa.array([token and self._entry(token) for token in in_order], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, firsts = self._cut(texts)
-        distinct = chunks.dictionary_encode()
-        groups = batched(utf8(distinct.dictionary), CHUNKS_PER_TRIE)
-        packed = [ids for group in groups for ids in self._encode_chunks(group)]
-        data, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
-        ids = data.view(np.intc)
-        return pa.ListArray.from_arrays(pa.array(ends[firsts] // ids.itemsize, pa.int32()), ids)
+        chunks, counts = zip(*map(self._cut, whole_text_slices(texts)))
+        ids = self._memory.recall(pa.concat_arrays(chunks))
+        firsts = np.cumsum(np.concatenate([[0], *counts]))
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
         in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._entries)))
         known = self._entries.is_valid().take(pc.if_else(in_range, flat, None)).fill_null(False)
         ends = np.cumsum(np.append(0, ids.value_lengths().fill_null(0)))
-        ends = np.cumsum(np.append(0, known))[ends]
-        separator = b"" if self._joins_bytes else b" "
-        joined = join_entries(self._entries, flat.filter(known), ends, separator)
+        if known.false_count:
+            flat, ends = flat.filter(known), np.cumsum(np.append(0, known))[ends]
+        joined = join_entries(self._entries, flat, ends, b"" if self._joins_bytes else b" ")
         return pa.array((text.decode(errors="replace") for text in utf8(joined)), pa.string())
 
     def _entry(self, token: str) -> bytes:
@@ -153,52 +154,79 @@ class Codec:
         return token.encode()
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Chunks that encode independently of each other, and the first chunk of each text."""
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_space:
-            is_cut[1:-1] = _IS_SPACE[data[1:]] & ~_MAY_END_SPACE[data[:-1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return chunks, np.searchsorted(cuts, offsets)
-
-    def _encode_chunks(self, chunks: tuple[bytes, ...]) -> list[bytes]:
-        """The packed ids of distinct chunks. All their new words go through one trie."""
-        split = {chunk: self._split(chunk) for chunk in chunks if chunk not in self._chunk_ids}
-        items = {item for items in split.values() for item in items}
-        ids = {item: self._word_ids.get(item) if isinstance(item, str) else item for item in items}
-        new = self._encoder().encode(word for word, known in ids.items() if known is None)
-        words = {word: array("i", tokens).tobytes() for word, tokens in new}
-        ids |= words
-        fresh = {chunk: b"".join(map(ids.get, items)) for chunk, items in split.items()}
-        packed = [fresh[chunk] if chunk in fresh else self._chunk_ids[chunk] for chunk in chunks]
-        _remember(self._word_ids, words)
-        _remember(self._chunk_ids, fresh)
-        return packed
-
-    def _split(self, chunk: bytes) -> list[str | bytes]:
-        """The words of a chunk, with the packed id of each special token in its place."""
-        items, normalizer, splitter = [], self._library.normalizer, self._library.pre_tokenizer
-        for place, part in enumerate(self._specials.split(chunk.decode(errors="replace"))):
+        """Chunks that encode independently of each other, and how many each text has.
+
+        Most are one word with the space before it, so that the same ones come up again and again.
+        """
+        decoded = [text.decode(errors="replace") for text in utf8(texts)]
+        joined, starts = "".join(decoded), np.cumsum([0, *map(len, decoded)])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        if self._cuts_words:
+            points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+            kinds = _character_kinds().take(points, mode="clip")
+            is_cut[1:-1] = (kinds[:-1] > kinds[1:]) & (kinds[1:] != _OTHER)
+        for start, text in zip(starts, decoded) if self._specials.search(joined) else []:
+            for special in self._specials.finditer(text):
+                is_cut[start + special.start() + 1 : start + special.end()] = False
+        is_cut[starts] = True
+        data, cuts = np.frombuffer(joined.encode() + b" ", np.uint8), np.flatnonzero(is_cut)
+        character_starts = np.flatnonzero(data >> 6 != 0b10)
+        return cut_bytes(data, character_starts[cuts]), np.diff(np.searchsorted(cuts, starts))
+
+    def _encode_chunks(self, chunks: Sequence[bytes]) -> pa.ListArray:
+        """All their words go through one trie."""
+        split = [self._split(chunk.decode()) for chunk in chunks]
+        words = {item for items in split for item in items if isinstance(item, str)}
+        ids = dict(self._trie.encode(words)) | {id: [id] for id in self._special.values()}
+        joined = [[id for item in items for id in ids[item]] for items in split]
+        return pa.array(joined, _ID_LISTS)
+
+    def _split(self, chunk: str) -> list[str | int]:
+        """The words of a chunk, with the id of each special token in its place."""
+        letters, keeps_space, symbols = self._plain_words
+        if chunk[0] == " " and len(chunk) > 1 and letters.issuperset(chunk[1:]):
+            return [chunk[not keeps_space :].encode().decode("latin-1").translate(symbols)]
+        items = []
+        for place, part in enumerate(self._specials.split(chunk)):
             if place % 2:
-                items.append(array("i", [self._special[part]]).tobytes())
-            elif part := normalizer.normalize_str(part) if normalizer else part:
-                items += [word for word, _ in splitter.pre_tokenize_str(part)]
+                items.append(self._special[part])
+            elif part := self._normalize(part):
+                items += [word for word, _ in self._find_words(part)]
         return items
 
-    def _encoder(self) -> TrieEncoder:
+    @cached_property
+    def _plain_words(self) -> tuple[frozenset[str], bool, list[str]]:
+        """What it takes to split a space and some unchanging letters without the library.
+
+        That is: the letters of alphabets that it leaves as they are, whether the space stays part
+        of the word, and the symbol for each byte.
+        """
+        letters = map(chr, np.flatnonzero(_character_kinds()[:0x1000] == _LETTER))
+        is_safe = self._cuts_words and all(re.search(r"[^\w ]", token) for token in self._special)
+        stable = frozenset(c for c in letters if is_safe and self._normalize(c) == c)
+        spaced, bare = (self._find_words(word)[0][0] for word in (" a", "a"))
+        return stable, spaced != bare, sorted(byte_alphabet(), key=byte_alphabet().get)
+
+    @cached_property
+    def _trie(self) -> TrieEncoder:
         """Built on first use, since a worker that only decodes needs no merges."""
-        if self._trie is None:
-            model = self._model
-            merges = [pair.split() if isinstance(pair, str) else pair for pair in model["merges"]]
-            word_end = model.get("end_of_word_suffix") or ""
-            self._trie = TrieEncoder(model["vocab"], merges, byte_alphabet(), word_end)
-        return self._trie
-
-
-def _remember(memory: dict, entries: dict) -> None:
-    if len(memory) + len(entries) > REMEMBERED:
-        memory.clear()
-    memory.update(entry for entry in entries.items() if len(entry[0]) <= REMEMBERED_BYTES)
+        model = json.loads(self._content)["model"]
+        merges = [pair.split() if isinstance(pair, str) else pair for pair in model["merges"]]
+        word_end = model.get("end_of_word_suffix") or ""
+        return TrieEncoder(model["vocab"], merges, byte_alphabet(), word_end)
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of each code point up to U+FFFF."""
+    kinds = np.full(1 << 16, _OTHER, np.uint8)
+    kinds[list(string.whitespace.encode())] = _SPACE
+    kinds[list((string.punctuation + string.digits).encode())] = _SIGN
+    kinds[[_is_sure_letter(chr(point)) for point in range(len(kinds))]] = _LETTER
+    return kinds
+
+
+def _is_sure_letter(character: str) -> bool:
+    """A letter in every version of Unicode that a library may use, and after normalizing too."""
+    is_old = unicodedata.ucd_3_2_0.category(character).startswith("L")
+    return is_old and unicodedata.normalize("NFC", character).lower().isalpha()

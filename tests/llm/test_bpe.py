@@ -3,14 +3,14 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import replace
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from lmfeed.llm import bpe
+from lmfeed.llm import chunk_memory
 from lmfeed.llm.bpe import Codec, decode_documents, encode_documents
 from lmfeed.llm.bpe_trie import TrieEncoder, trie_branches
 from lmfeed.llm.queries import bpe_round_trip, read_table
@@ -66,12 +66,21 @@ def test_a_shared_prefix_is_walked_once():
 
 @pytest.mark.parametrize("name", NAMES)
 def test_seams_and_all_entries_encode_as_in_the_library(name, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED", 3000)
-    monkeypatch.setattr(bpe, "CHUNKS_PER_TRIE", 1000)
+    monkeypatch.setattr(chunk_memory, "REMEMBERED_BYTES", 300_000)
+    monkeypatch.setattr(chunk_memory, "CHUNKS_PER_CALL", 1000)
     texts = ["".join(pieces) for pieces in product(SEAMS, repeat=3)]
     entries = plain_tokenizer(name).get_vocab()
     texts += [entry.replace("</w>", "").replace("Ġ", " ") for entry in entries]
     codec = Codec(Path(tokenizer_path(f"{name}.json")).read_bytes())
+    found = pa.concat_arrays([codec.encode(pa.array(batch)) for batch in batched(texts, 5000)])
+    assert found.to_pylist() == [plain_ids(text, name) for text in texts]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_every_character_ends_a_word_as_in_the_library(name):
+    characters = [chr(point) for point in range(0x12000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f" a{c}{c}'s.{c}  {c}1" for c in some) for some in batched(characters, 50)]
+    codec = Codec(Path(tokenizer_path(f"{name}.json")).read_bytes())
     assert codec.encode(pa.array(texts)).to_pylist() == [plain_ids(text, name) for text in texts]
 
 
