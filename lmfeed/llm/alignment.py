@@ -7,29 +7,30 @@ covers it. Both directions together give all overlaps, and equal ends cut the te
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmfeed.functions.encoding import byte_alphabet, load_encoder, task_encoder
+from lmfeed.functions.encoding import task_encoder
 from lmfeed.functions.sql import named, quoted
-from lmfeed.llm.arrays import flat_bytes, join_entries, utf8, whole_text_slices
+from lmfeed.llm.spelling import Speller, spell_texts
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
-from lmfeed.vocabulary import Vocabulary, is_json_vocabulary
+from lmfeed.vocabulary import Vocabulary
 
 ALIGNMENT_FIELDS = ("a_ids", "b_ids", "link_a", "link_b", "group_a", "group_b")
 SUMMARY_COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 # At most so many id pairs, the most frequent ones, are broadcast. The others are joined by shuffle.
 MAX_BROADCAST_PAIRS = 1 << 20
+TOKENS_PER_SLICE = 1 << 16
 
 
 def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
@@ -45,12 +46,12 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
-    sides = [task_encoder(spark, side.read(spark), _Speller) for side in (a, b)]
+    sides = [task_encoder(spark, side.read(spark), Speller) for side in (a, b)]
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in ALIGNMENT_FIELDS))
     def align(texts: pa.Array) -> pa.Array:
-        spellers = [side() for side in sides]
-        return pa.concat_arrays([_align(part, spellers) for part in whole_text_slices(texts)])
+        spellers = tuple(side() for side in sides)
+        return _in_slices(spell_texts(texts, spellers), partial(_align, sides=spellers))
 
     return spread(docs).withColumn("alignment", align("text"))
 
@@ -81,8 +82,6 @@ def summarize_alignments(aligned: DataFrame) -> DataFrame:
         aligned.select(*others, _outline_udf()("alignment"))
         .toDF(*carried, "outline")
         .select(*carried, "outline.*", F.monotonically_increasing_id().alias("row"))
-        .withColumn("groups_sha256", F.expr("if(groups = '', '', sha2(groups, 256))"))
-        .drop("groups")
     )
     scores = _score_links(stored, materialize(_count_pairs(stored)))
     scored = stored.join(scores, "row", "left").fillna(0, ["n_best", "count_sum"])
@@ -114,88 +113,61 @@ def _score_links(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return counted.groupBy("row").agg(*named(n_best="count_if(is_best)", count_sum="sum(links)"))
 
 
-class _Speller:
-    """One vocabulary in a worker: the ids of a space and a text, and the bytes behind each id."""
-
-    def __init__(self, content: bytes) -> None:
-        if is_json_vocabulary(content):
-            definition = json.loads(content) | {"added_tokens": []}
-            encode = load_encoder(json.dumps(definition).encode())
-            self.encode = lambda text: encode(" " + text)
-            tokens = {id: token for token, id in definition["model"]["vocab"].items()}
-            entries = [
-                bytes(byte_alphabet().get(character, 0) for character in tokens.get(id, ""))
-                for id in range(max(tokens) + 1)
-            ]
-        else:
-            model = sentencepiece.SentencePieceProcessor(model_proto=content)
-            self.encode = model.encode
-            pieces = enumerate(map(model.id_to_piece, range(model.vocab_size())))
-            entries = [
-                bytes.fromhex(piece[3:5]) if model.is_byte(id) else piece.replace("▁", " ").encode()
-                for id, piece in pieces
-            ]
-        self.entries = pa.array(entries, pa.binary())
-        self.lengths = np.array(list(map(len, entries)))
-
-    def spell(self, texts: Sequence[bytes]) -> list[np.ndarray | None]:
-        """The ids of each text; None for an empty one, or where their bytes are not the text's."""
-        ids = [np.asarray(self.encode(text.decode(errors="replace")), np.int32) for text in texts]
-        spelled = utf8(join_entries(self.entries, *_end_to_end(ids)))
-        is_exact = (text and found == b" " + text for text, found in zip(texts, spelled))
-        return [own if exact else None for own, exact in zip(ids, is_exact)]
-
-
-def _end_to_end(lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([np.empty(0, np.int32), *lists]), np.cumsum([0, *map(len, lists)])
-
-
-def _align(texts: pa.Array, spellers: Sequence[_Speller]) -> pa.StructArray:
-    raw = list(utf8(texts))
-    spelled = [speller.spell(raw) for speller in spellers]
-    usable = [a is not None and b is not None for a, b in zip(*spelled)]
-    ids, firsts, ends, tokens = {}, {}, {}, {}
-    for side, speller, own in zip("ab", spellers, spelled):
-        kept = [found if ok else np.empty(0, np.int32) for found, ok in zip(own, usable)]
-        ids[side], firsts[side] = _end_to_end(kept)
+def _align(encodings: pa.StructArray, sides: Sequence[Speller]) -> pa.StructArray:
+    """The alignments of texts, given the ids that both sides have for them."""
+    lists, firsts, ends, tokens = dict(zip("ab", encodings.flatten())), {}, {}, {}
+    for (side, ids), speller in zip(lists.items(), sides):
         # Offsets run on through the batch, since merge_asof needs them sorted across documents.
-        lengths = speller.lengths[ids[side]]
-        ends[side] = np.cumsum(lengths)
-        doc = np.repeat(np.arange(len(raw)), np.diff(firsts[side]))
-        columns = {"doc": doc, "start": ends[side] - lengths, side: np.arange(len(doc))}
+        lengths, counts = speller.lengths[ids.flatten().to_numpy()], ids.value_lengths().to_numpy()
+        firsts[side], ends[side] = np.cumsum(counts) - counts, np.cumsum(lengths)
+        doc, place = np.repeat(np.arange(len(ids)), counts), np.arange(len(lengths), dtype=np.int32)
+        columns = {"doc": doc, "start": ends[side] - lengths, side: place}
         tokens[side] = pd.DataFrame(columns, copy=False)
 
     covering = [
         pd.merge_asof(tokens["a"], tokens["b"], on="start", by="doc"),
         pd.merge_asof(tokens["b"], tokens["a"], on="start", by="doc"),
     ]
-    # A link is known by where its overlap starts. Tokens that start together are found twice.
-    links = pd.concat(covering, ignore_index=True).sort_values("start", kind="stable")
-    links = links[np.diff(links["start"], prepend=-1) > 0]
-    groups = links[ends["a"][links["a"]] == ends["b"][links["b"]]]
-
-    def per_text(rows: pd.DataFrame, side: str, plus: int) -> pa.ListArray:
-        doc = rows["doc"].to_numpy()
-        places = rows[side].to_numpy() - firsts[side][doc] + plus
-        return _int_lists(np.searchsorted(doc, np.arange(len(raw) + 1)), places)
-
-    fields = [_int_lists(firsts[side], ids[side]) for side in "ab"]
-    fields += [per_text(links, side, 0) for side in "ab"]
-    fields += [per_text(groups, side, 1) for side in "ab"]
+    # The sum of its two places tells a link's order, and that both directions found the same one.
+    found = {side: np.concatenate([own[side] for own in covering]) for side in "ab"}
+    by_sum = np.full(len(found["a"]), -1)
+    by_sum[found["a"] + found["b"]] = np.arange(len(by_sum))
+    links = {side: places[by_sum[by_sum >= 0]] for side, places in found.items()}
+    closes_group = ends["a"][links["a"]] == ends["b"][links["b"]]
+    groups = {side: places[closes_group] for side, places in links.items()}
+
+    def per_text(places: dict[str, np.ndarray], plus: int) -> list[pa.ListArray]:
+        offsets = np.append(np.searchsorted(places["a"], firsts["a"]), len(places["a"]))
+        starts = {side: np.repeat(firsts[side] - plus, np.diff(offsets)) for side in "ab"}
+        return [_int_lists(offsets, places[side] - starts[side]) for side in "ab"]
+
+    fields = [*lists.values(), *per_text(links, 0), *per_text(groups, 1)]
     return pa.StructArray.from_arrays(fields, ALIGNMENT_FIELDS)
 
 
+def _in_slices(rows: pa.StructArray, work: Callable[[pa.StructArray], pa.Array]) -> pa.Array:
+    """Apply ``work`` to a few whole rows at a time, by the length of their first list."""
+    sizes = rows.field(0).value_lengths().to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // TOKENS_PER_SLICE)) + 1
+    return pa.concat_arrays([work(rows[a:b]) for a, b in pairwise([0, *cuts.tolist(), len(rows)])])
+
+
 def _int_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
 
 
 def _outline_udf():
     sizes = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
-    return F.arrow_udf(_outline, f"{sizes}, groups string, pairs array<bigint>")
+
+    @F.arrow_udf(f"{sizes}, groups_sha256 string, pairs array<bigint>")
+    def outline(alignments: pa.Array) -> pa.Array:
+        return _in_slices(alignments, _outline)
+
+    return outline
 
 
 def _outline(alignments: pa.Array) -> pa.Array:
-    """Each alignment's sizes, its groups as text, and both ids of each link as one number."""
+    """Each alignment's sizes, a digest of its groups, and both ids of each link as one number."""
     lists = dict(zip(ALIGNMENT_FIELDS, alignments.flatten()))
     sizes = {name: own.value_lengths().to_numpy().astype(np.int64) for name, own in lists.items()}
     ids = {side: lists[f"{side}_ids"].flatten().to_numpy() for side in "ab"}
@@ -209,24 +181,27 @@ def _outline(alignments: pa.Array) -> pa.Array:
     link_ends = np.cumsum(np.append(0, sizes["link_a"])).astype(np.int32)
     group_ends = [in_batch("group", side) for side in "ab"]
     fields = [pa.array(sizes[name]) for name in ("a_ids", "b_ids", "group_a", "link_a")]
-    fields += [_write_groups(*ids.values(), *group_ends, firsts["a"] + firsts["b"])]
-    fields += [pa.ListArray.from_arrays(link_ends, pairs)]
-    return pa.StructArray.from_arrays(fields, [*SUMMARY_COLUMNS[:4], "groups", "pairs"])
+    written = _write_groups(*ids.values(), *group_ends, firsts["a"] + firsts["b"])
+    digests = [sha256(text).hexdigest() if text else "" for text in written]
+    fields += [pa.array(digests, pa.string()), pa.ListArray.from_arrays(link_ends, pairs)]
+    return pa.StructArray.from_arrays(fields, [*SUMMARY_COLUMNS[:4], "groups_sha256", "pairs"])
 
 
 def _write_groups(
     a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, row_ends: np.ndarray
-) -> pa.Array:
+) -> list[bytes]:
     """Interleave the ids group by group, and write each with the mark that follows it."""
     sizes = np.column_stack([np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)]).ravel()
     from_b, lasts = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes), np.cumsum(sizes) - 1
-    ids = np.empty(len(from_b), np.int64)
+    ids = np.empty(len(from_b), np.int32)
     ids[~from_b], ids[from_b] = a, b
-    # A spare digit after each id makes room for its mark, and 0 needs a digit before that too.
-    digits, offsets = flat_bytes(pc.ascii_lpad(pc.cast(ids * 10, pa.large_string()), 2, "0"))
-    written, marks = digits.copy(), offsets[1:] - 1
-    for places, mark in ((slice(None), ","), (lasts[0::2], "|"), (lasts[1::2], ";")):
-        written[marks[places]] = ord(mark)
-    buffers = [None, pa.py_buffer(offsets[row_ends]), pa.py_buffer(written)]
-    rows = pa.Array.from_buffers(pa.large_string(), len(row_ends) - 1, buffers)
-    return pc.ascii_rtrim(rows, ";").cast(pa.string())
+    cells = _decimal_cells(int(ids.max(initial=0)).bit_length())[ids].view(np.uint8).reshape(-1, 8)
+    cells[lasts[0::2], -1], cells[lasts[1::2], -1] = b"|;"
+    rows = (cells[start:end].tobytes() for start, end in pairwise(row_ends))
+    return [row.translate(None, b" ")[:-1] for row in rows]
+
+
+@cache
+def _decimal_cells(bits: int) -> np.ndarray:
+    """Every id of so many bits as eight characters: spaces, its digits and a comma."""
+    return np.frombuffer(b"".join(b"%7d," % id for id in range(1 << bits)), np.uint64)

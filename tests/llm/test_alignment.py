@@ -3,16 +3,19 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise, product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from lmfeed.functions.encoding import byte_alphabet
-from lmfeed.llm import alignment
+from lmfeed.llm import alignment, chunk_memory
 from lmfeed.llm.alignment import ALIGNMENT_FIELDS, align_tokens, link_counts, summarize_alignments
 from lmfeed.llm.queries import read_table, token_alignment
+from lmfeed.llm.spelling import Speller, spell_texts
 from lmfeed.vocabulary import Vocabulary
 from tests.helpers import assert_rows, data_dir, rows_of, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -97,6 +100,17 @@ def test_links_and_groups_equal_those_found_byte_by_byte(spark):
     assert [row[0] for row in expected[: len(TEXTS)] if not row[1]] == [0, 1, 10]
 
 
+def test_texts_encoded_chunk_by_chunk_equal_those_encoded_whole(monkeypatch):
+    monkeypatch.setattr(chunk_memory, "REMEMBERED_BYTES", 50_000)
+    pieces = [*" \n\u00a0\u3000àa7.😀▁", "  ", "'s", " the"]
+    texts = ["".join(parts) for parts in product(pieces, repeat=4)]
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    sides = tuple(Speller(Path(tokenizer_path(name)).read_bytes()) for name in names)
+    found = [spell_texts(pa.array(batch), sides).to_pylist() for batch in batched(texts, 5000)]
+    expected = (list(plain_alignment(text).values())[:2] for text in texts)
+    assert [list(row.values()) for rows in found for row in rows] == list(expected)
+
+
 def test_either_vocabulary_may_be_on_either_side(spark, vocabulary):
     docs, found = documents(spark, [(1, TEXTS[8])]), plain_alignment(TEXTS[8])
     swapped = align_tokens(docs, Vocabulary.named("piece_bpe_32k"), vocabulary).first().alignment
