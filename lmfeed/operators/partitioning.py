@@ -94,6 +94,8 @@ def _in_slow_files(df: DataFrame, limit: int) -> Column | None:
         is_slow = name.rlike(_PACKED) & (size > limit // _PACKING_RATIO)
         is_slow |= name.rlike(r"(?i)\.csv") & (size > limit)
         return None if df.where(is_slow).isEmpty() else is_slow
+    if df.where(size > limit).isEmpty():
+        return None
     # Parquet splits only between row groups, which a count of each split's rows reveals.
     splits = df.where(size > limit).groupBy(
         path.alias("path"), size.alias("size"), file["file_block_start"]
