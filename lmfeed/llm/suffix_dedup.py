@@ -9,6 +9,9 @@ about 77 neighbouring windows share one, so only the suffixes at anchors need so
 3. Each bucket is sorted by multikey quicksort, and so are the reversed bytes before its suffixes.
    A window repeats if two anchors agree far enough in both directions.
 4. Suffixes whose leading bytes touch a bucket's edge also compare their windows across it.
+
+What a task emits depends on which rows share a batch. So its input is put in a total order first,
+and a task that is repeated after a lost executor sends every row where the first attempt did.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ BUCKET_SUFFIXES = 50_000
 _STRETCH = 1 << 16
 # A row is known by its id and a hash of its text. This variant marks a row without an id.
 _KEY, _NO_ID = ["doc", "variant"], 1 << 32
+_LEADING = f"substring(suffix, 1, {LEAD_BYTES})"
 _ANCHOR = ["at", "before", "after", "run"]
 
 
@@ -60,6 +64,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     anchors = (
         spread(texts)
+        .sortWithinPartitions(*_KEY)
         .mapInArrow(
             lambda batches: (_anchors(batch, length) for batch in batches),
             "doc bigint, variant bigint, lead bigint, at int, before int, after int, run int, "
@@ -71,16 +76,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     # Both joins read the same columns of this, so the texts are shuffled once.
     texts = texts.repartition(*_KEY)
-    leading = F.substring("suffix", 1, LEAD_BYTES)
     spans = (
         texts.join(anchors, _KEY)
         .select(*_KEY, F.inline(let(F.col("bytes"), _cut_suffixes)))
-        .repartitionByRange(leading, "doc", "at")
-        .sortWithinPartitions(leading)
-        .mapInArrow(
-            lambda batches: (_repeated_windows(bucket, length) for bucket in _buckets(batches)),
-            "doc bigint, variant bigint, start bigint, end bigint, digest binary, repeats boolean",
-        )
+        .repartitionByRange(F.expr(_LEADING), "doc", "at")
+        .transform(_search_buckets, length)
         # What is already known to repeat has no digest, and is spread by its place instead.
         .transform(_repeated, "digest", F.when(F.col("repeats"), F.hash("doc", "start")))
         .groupBy(*_KEY)
@@ -97,6 +97,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
+def _search_buckets(suffixes: DataFrame, length: int) -> DataFrame:
+    """``_repeated_windows`` of each range of suffixes, bucket by bucket."""
+    return suffixes.sortWithinPartitions(F.expr(_LEADING), *suffixes.columns).mapInArrow(
+        lambda batches: (_repeated_windows(bucket, length) for bucket in _buckets(batches)),
+        "doc bigint, variant bigint, start bigint, end bigint, digest binary, repeats boolean",
+    )
+
+
 def _repeated(rows: DataFrame, *key: Column | str) -> DataFrame:
     """The rows that are marked as ``repeats`` or share their ``key`` with another."""
     shared = F.count("*").over(Window.partitionBy(*key)) > 1

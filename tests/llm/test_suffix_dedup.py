@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from lmfeed.llm import queries
 from lmfeed.llm.arrays import true_runs
-from lmfeed.llm.suffix_dedup import remove_repeated_passages
+from lmfeed.llm.suffix_dedup import LEAD_BYTES, _search_buckets, remove_repeated_passages
 from lmfeed.llm.suffix_sort import sort_strings
-from tests.helpers import assert_rows, data_dir, physical_plan, rows_of
+from lmfeed.llm.tasks import prepare_tasks
+from tests.helpers import assert_rows, data_dir, frame, physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 
 
@@ -77,6 +78,18 @@ def test_hot_passages_are_compared_across_buckets(spark, as_if_large, length):
     assert_rows(found, plain_removal(rows, length))
 
 
+def test_a_repeated_task_emits_the_same_rows_in_whatever_order_its_input_arrives(spark):
+    prepare_tasks(spark)
+    lead, endings = b"x" * LEAD_BYTES, [b"%02d" % (n // 3) for n in range(60)]
+    rows = [(n, 0, 0, 0, b"", lead + ending) for n, ending in enumerate(endings)]
+    columns = "doc bigint, variant bigint, at int, run int, context binary, suffix binary"
+    first, second = (
+        rows_of(_search_buckets(frame(spark, columns, own).coalesce(1), LEAD_BYTES + 2))
+        for own in (rows, Random(0).sample(rows, len(rows)))
+    )
+    assert first and first == second
+
+
 def test_the_sample_table_matches_brute_force_and_is_shuffled_once(spark):
     folder = data_dir("sf0.001")
     rows = rows_of(queries.read_table(spark, folder, "documents").select("doc_id", "text"))
