@@ -9,7 +9,9 @@ the long ones are skipped, and probed through the signatures once two sets have
 
 The aim is components, so no pair is looked at whose ends are already connected. A set is first
 tried against one pivot per list, which connects a large group of near copies in linear work.
-Lists that still hold several components are then searched in full, in tiles of bounded size.
+Lists that still hold several components are then searched in full, in tiles of bounded size. Pages
+that fill in one template crowd such lists without linking. A set leaves them beforehand if too few
+of its shingles occur in any other component there, which loses no link.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from lmfeed.functions.sql import named
 from lmfeed.llm.arrays import matrix
 from lmfeed.llm.columns import broadcast_if_few
 from lmfeed.llm.components import connected_components, with_component
-from lmfeed.llm.shingles import jaccard, sketch
+from lmfeed.llm.shingles import fold_parities, jaccard, shingle_hashes, sketch
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
@@ -38,8 +40,10 @@ BLOCK_SETS = 1024
 # The partners that a set tries in the first full search. Each further search tries this many
 # times more, until no set has untried candidates.
 FANOUT = 16
+# A list is crowded if so many of its members are outside its leading component.
+CROWDED_STRAYS = 32
 
-_ROWS_PER_STEP = 64
+_ROWS_PER_STEP, _NUMBERS_PER_STEP = 64, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -164,18 +168,25 @@ def _connect(nodes: DataFrame, settings: MinHash) -> DataFrame:
     prefixes = materialize(_prefixes(nodes, settings))
     spokes = materialize(prefixes.where("node != pivot").select("node", "pivot").distinct())
     components = connected_components(_confirmed(spokes, nodes, settings))
-    fanout, exhausted = FANOUT, False
+    fanout, exhausted, tried = FANOUT, False, spokes.selectExpr(*_unordered("pivot"))
     while not exhausted:
         found = materialize(_candidates(prefixes, nodes, components, settings, fanout))
         if found.isEmpty():
             break
-        links = materialize(_confirmed(found.select("node", "partner"), nodes, settings))
+        pairs = found.selectExpr("node", "partner", *_unordered("partner"))
+        untried = materialize(pairs.join(tried, tried.columns, "left_anti"))
+        tried = tried.union(untried.select(tried.columns))
+        links = materialize(_confirmed(untried.select("node", "partner"), nodes, settings))
         if not links.isEmpty():
             components = connected_components(components.union(links))
         fanout, exhausted = fanout * FANOUT, found.where("has_more").isEmpty()
     return components
 
 
+def _unordered(other: str) -> tuple[str, str]:
+    return f"least(node, {other}) AS low", f"greatest(node, {other}) AS high"
+
+
 def _prefixes(nodes: DataFrame, settings: MinHash) -> DataFrame:
     """``node, list, pivot`` for the shared lists in each node's prefix.
 
@@ -245,6 +256,7 @@ def _candidates(
             "list", "node", "component", "component != leader AS stray"
         )
     )
+    members = _without_loners(members, nodes, settings)
     blocks = members.groupBy("list").agg(
         F.ceil(F.count_if("stray") / BLOCK_SETS).alias("stray_blocks"),
         F.ceil(F.count_if(~F.col("stray")) / BLOCK_SETS).alias("other_blocks"),
@@ -277,13 +289,54 @@ def _candidates(
     )
 
 
+def _without_loners(members: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
+    """Take the sets out of crowded lists that can link with no other component in any of them.
+
+    Two linked sets share at least ``threshold`` of either one's shingles.
+    """
+    strays = members.where("stray").groupBy("list").count()
+    crowded = materialize(strays.where(F.col("count") >= CROWDED_STRAYS).select("list"))
+    if crowded.isEmpty():
+        return members
+    crowded = broadcast_if_few(crowded)
+    in_crowds = members.join(crowded, "list", "left_semi")
+    crowd = broadcast_if_few(materialize(in_crowds.select("node", "component").distinct()))
+    shingle = F.explode(shingle_hashes("text", settings.shingle_words)).alias("shingle")
+    postings = nodes.join(crowd, "node").select("node", "component", "n_shingles", shingle)
+    is_private = F.min("component") == F.max("component")
+    private = postings.groupBy("shingle").agg(is_private.alias("private")).where("private")
+    loners = materialize(
+        postings.join(private, "shingle", "left_semi")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(F.expr("(n_shingles - count) / n_shingles") < settings.threshold)
+        .select("node")
+    )
+    staying = in_crowds.join(broadcast_if_few(loners), "node", "left_anti")
+    return materialize(members.join(crowded, "list", "left_anti").unionByName(staying))
+
+
+def _differing_bits(parities: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits each pair of sketches differs, at the length of the shorter one."""
+    lengths, differing = parities.value_lengths().to_numpy(), np.zeros(len(a), np.int64)
+    shorter = np.minimum(lengths[a], lengths[b])
+    for length in np.unique(shorter).tolist():
+        pairs = np.flatnonzero(shorter == length)
+        sets, places = np.unique(np.stack([a[pairs], b[pairs]]), return_inverse=True)
+        folded, step = fold_parities(parities.take(sets), length), _NUMBERS_PER_STEP // length
+        for start in range(0, len(pairs), step):
+            one, other = folded[places[:, start : start + step]]
+            differing[pairs[start : start + step]] = np.bitwise_count(one ^ other).sum(axis=1)
+    return differing
+
+
 def _search_tiles(tiles: pa.ListArray, settings: MinHash, fanout: int) -> pa.RecordBatch:
     """For each node of a tile's lower block, its best candidates in the higher block."""
     entries = tiles.flatten()
     node, component, size, block = (
         entries.field(name).to_numpy() for name in ("node", "component", "n_shingles", "block")
     )
-    probe, parity = matrix(entries.field("probe")), matrix(entries.field("parity")).view(np.uint64)
+    probe = matrix(entries.field("probe"))
 
     def best_pairs(lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
         apart = component[lower, None] != component[higher]
@@ -291,7 +344,7 @@ def _search_tiles(tiles: pa.ListArray, settings: MinHash, fanout: int) -> pa.Rec
         collisions = (probe[lower, None] == probe[higher]).sum(axis=2)
         rows, columns = np.nonzero((collisions >= settings.min_collisions) & apart & once)
         a, b, collisions = lower[rows], higher[columns], collisions[rows, columns]
-        differing = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+        differing = _differing_bits(entries.field("parity"), a, b)
         differing, total = np.maximum(differing, abs(size[a] - size[b])), size[a] + size[b]
         possible = np.flatnonzero((total - differing) / (total + differing) >= settings.threshold)
         ranked = possible[np.lexsort([-collisions[possible], a[possible]])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,10 +13,13 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lmfeed.llm.arrays import SpanHasher, chunks, row_lists, scramble, true_runs
+from lmfeed.llm.arrays import SpanHasher, chunks, row_lists, scramble, true_runs, utf8
 
-PARITY_BITS = 2048
+# A parity sketch has two to four bits per shingle, within these bounds.
+MIN_PARITY_BITS, MAX_PARITY_BITS = 1 << 11, 1 << 16
 _SHINGLES_PER_STEP = 1024
+# Long words of regular patterns can collide under a polynomial hash, and get a stronger one.
+_MAX_POLYNOMIAL_BYTES = 64
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -25,6 +29,8 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         starts, ends = true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
         piece_ends = np.cumsum([len(piece) + 1 for piece in pieces])
         hashes = SpanHasher(data)(starts, ends)
+        for word in np.flatnonzero(ends - starts > _MAX_POLYNOMIAL_BYTES):
+            hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
         yield from zip(rows, np.split(hashes, np.searchsorted(starts, piece_ends)))
 
 
@@ -52,43 +58,71 @@ def sketch(text: Column | str, width: int, coordinates: int) -> Column:
     - ``digest``: 128 bits that are equal for equal sets.
     - ``signature``: MinHash values, each hashed with its coordinate so that it names that pair.
     - ``parity``: one bit per hash bucket, set if the bucket holds an odd number of shingles. Two
-      sets differ in at least as many shingles as their parities differ in bits.
+      sets differ in at least as many shingles as their parities differ in bits. A larger set has
+      more buckets, and ``fold_parities`` brings two sketches to one length.
     """
 
     @F.arrow_udf("n_shingles bigint, digest binary, signature array<bigint>, parity array<bigint>")
     def sketch_texts(texts: pa.Array) -> pa.Array:
         permutations = scramble(np.arange(1, coordinates + 1, dtype=np.uint64)) | 1
         minima = np.full((len(texts), coordinates), np.iinfo(np.uint64).max, np.uint64)
-        parities = np.zeros((len(texts), PARITY_BITS // 8), np.uint8)
-        sizes, digests = [], []
+        sizes, digests, parities = [], [], []
         for row, shingles in enumerate(shingle_sets(texts, width)):
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles))
             for start in range(0, len(shingles), _SHINGLES_PER_STEP):
                 permuted = permutations[:, None] * shingles[start : start + _SHINGLES_PER_STEP]
                 np.minimum(minima[row], permuted.min(axis=1), out=minima[row])
-            buckets = np.bincount(shingles.view(np.int64) & PARITY_BITS - 1, minlength=PARITY_BITS)
-            parities[row] = np.packbits(buckets.astype(np.uint8) & 1)
+            bits = min(max(2 << len(shingles).bit_length(), MIN_PARITY_BITS), MAX_PARITY_BITS)
+            buckets = np.bincount(shingles.view(np.int64) & bits - 1, minlength=bits)
+            parities.append(np.packbits(buckets.astype(np.uint8) & 1).view(np.int64))
         fields = {
             "n_shingles": pa.array(sizes, pa.int64()),
             "digest": pa.array(digests, pa.binary()),
             "signature": row_lists(scramble(minima + permutations).view(np.int64)),
-            "parity": row_lists(parities.view(np.int64)),
+            "parity": pa.array(parities, pa.list_(pa.int64())),
         }
         return pa.StructArray.from_arrays(fields.values(), fields)
 
     return sketch_texts(text)
 
 
+def fold_parities(parities: pa.ListArray, length: int) -> np.ndarray:
+    """Sketches of at least ``length`` numbers each, as they would be with just that many."""
+    pieces = parities.flatten().to_numpy().view(np.uint64).reshape(-1, length)
+    counts = parities.value_lengths().to_numpy() // length
+    return np.bitwise_xor.reduceat(pieces, np.cumsum(counts) - counts)
+
+
+def shingle_hashes(text: Column | str, width: int) -> Column:
+    """The array of a text's ``shingle_sets``."""
+
+    @F.arrow_udf("array<bigint>")
+    def hash_texts(texts: pa.Array) -> pa.Array:
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return hash_texts(text)
+
+
 def jaccard(one: Column | str, other: Column | str, width: int) -> Column:
-    """The share of two texts' shingles that both have, from their full sets; 0 without any."""
+    """The share of two texts' shingles that both have; 0 without any.
+
+    Shingles are compared word by word, so no hash decides a link.
+    """
 
     @F.arrow_udf("double")
     def compare_texts(ones: pa.Array, others: pa.Array) -> pa.Array:
-        similarities = []
-        for a, b in zip(shingle_sets(ones, width), shingle_sets(others, width)):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
+        shingles_of, similarities = lru_cache(2)(partial(_exact_shingles, width)), []
+        for texts in zip(utf8(others), utf8(ones)):
+            a, b = map(shingles_of, texts)
+            shared = len(a & b)
             similarities.append(shared / max(len(a) + len(b) - shared, 1))
         return pa.array(similarities, pa.float64())
 
     return compare_texts(one, other)
+
+
+def _exact_shingles(width: int, text: bytes) -> set[tuple[bytes, ...]]:
+    words = text.lower().split()
+    return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))

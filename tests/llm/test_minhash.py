@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lmfeed.llm import columns, minhash, queries
@@ -72,6 +73,32 @@ def test_crowded_lists_are_searched_in_full(spark, as_if_large, monkeypatch):
     assert_rows(classes(spark, rows), plain_classes(rows))
 
 
+@pytest.mark.parametrize("shared_fillers", [False, True])
+def test_pages_of_one_template_send_few_pairs_to_confirmation(spark, monkeypatch, shared_fillers):
+    def filler(page: int) -> str:
+        """Each filler is new, or is two halves that one other page each has as well."""
+        seeds = ((page + half) % 100 if shared_fillers else (page, half) for half in (0, 1))
+        return " ".join(prose(seed, 400) for seed in seeds)
+
+    template, sent, confirmed = prose("template", 2600), [], minhash._confirmed
+    texts = [f"{template} {filler(page)}" for page in range(100)]
+    texts += [edited(texts[page], page, 90) for page in range(10)] + [template + texts[50][-1500:]]
+
+    def count_and_confirm(pairs, *arguments):
+        sent.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(minhash, "_confirmed", count_and_confirm)
+    assert_rows(classes(spark, enumerate(texts)), plain_classes(list(enumerate(texts))))
+    assert sum(sent) < 12 * len(texts)
+
+
+def test_words_that_collide_under_a_polynomial_hash_do_not_link(spark):
+    word = "".join("ab"[place.bit_count() % 2] for place in range(2048))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba")))]
+    assert_rows(classes(spark, rows), plain_classes(rows))
+
+
 def test_the_pairs_of_one_pivot_are_confirmed_by_many_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_SETS", 4)
     monkeypatch.setattr(columns, "MAX_BROADCAST_NUMBERS", 0)
