@@ -23,19 +23,18 @@ from lmfeed.operators.partitioning import spread
 from lmfeed.vocabulary import installed_path, read_vocabulary_file
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
-# In a shorter string, characters per token no longer tell chance from a rare word.
-MIN_RANDOM_CHARS = 20
-# Each kind of secret: its pattern, the group that holds the value, and that group's least length.
-# A "random" match is only a candidate until it fails the token-efficiency test.
+# Each known kind of secret: its pattern, the group that holds the value, and its least length.
 KINDS = {
     "assign": (rf"""(?i)({_SECRET_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "random": (rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_CHARS},}}={{0,2}}", 0, MIN_RANDOM_CHARS),
 }
+# In fewer letters of one case, characters per token no longer tell chance from a rare word.
+MIN_ONE_CASE_CHARS = 20
 
 # Strings that tokenize badly but are public: UUIDs and subresource-integrity digests.
 _KNOWN = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(?:1|256|384|512)-.+")
+_NUMBER = re.compile(r"(?i)[+-]?(?:[0-9_]+(?:e[+-]?[0-9]+)?|0x[0-9a-f_]{,20}|0[bo][0-7_]+)[jlu]*")
 # A part of an identifier or path: a word, a number, a camel-case name, or an MD5 or SHA digest.
 _NAME_PART = re.compile(
     r"(?:[a-z]*+|[A-Z]++)\d*+"
@@ -56,24 +55,38 @@ class SecretScanner:
 
     encoder: Callable[[], Encoder]
     max_chars_per_token: float
+    min_chars: int
 
     @classmethod
     def load(
-        cls, spark: SparkSession, ranks_path: str | None = None, max_chars_per_token: float = 1.9
+        cls,
+        spark: SparkSession,
+        ranks_path: str | None = None,
+        max_chars_per_token: float = 1.9,
+        min_chars: int = 16,
     ) -> SecretScanner:
-        """``ranks_path`` is a ``tiktoken`` rank file, by default the installed 50k one."""
+        """``ranks_path`` is a ``tiktoken`` rank file, by default the installed 50k one.
+
+        Strings from ``min_chars`` on are tested. Lower, it finds shorter keys and more mere names.
+        """
         prepare_tasks(spark)
         content = read_vocabulary_file(spark, ranks_path or installed_path("byte_bpe_50k.tiktoken"))
-        return cls(task_encoder(spark, content, _load_ranks), max_chars_per_token)
+        return cls(task_encoder(spark, content, _load_ranks), max_chars_per_token, min_chars)
 
     def looks_random(self, candidate: str) -> bool:
         candidate = candidate.rstrip("=")
+        if _NUMBER.fullmatch(candidate):
+            return False
         parts = re.split(r"[+/_-]", _KNOWN.sub("", candidate))
-        if not all(map(_NAME_PART.fullmatch, parts)):
+        irregular = sum(len(part) for part in parts if not _NAME_PART.fullmatch(part))
+        # A name may hold an odd abbreviation among its words.
+        if irregular >= min(self.min_chars, len(candidate) / 2):
             return self._tokenizes_badly(candidate)
+        if len(candidate) < MIN_ONE_CASE_CHARS:
+            return False
         # Capitals and separators cost tokens in names too, so letters are judged without them.
         runs = [run[1].lower() for run in map(_ONE_CASE.fullmatch, parts) if run]
-        if any(len(run) >= MIN_RANDOM_CHARS and self._tokenizes_badly(run) for run in runs):
+        if any(len(run) >= MIN_ONE_CASE_CHARS and self._tokenizes_badly(run) for run in runs):
             return True
         mostly_runs = 2 * sum(map(len, runs)) > len(candidate)
         return mostly_runs and self._tokenizes_badly(*runs) and self._tokenizes_badly(candidate)
@@ -87,15 +100,17 @@ class SecretScanner:
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The row, the text and the spans in order, for each text that holds a secret."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
+        # A "random" match is only a candidate until it fails the token-efficiency test.
+        kinds = KINDS | {"random": (rf"[A-Za-z0-9+/_-]{{{self.min_chars},}}={{0,2}}", 0, 0)}
         # Arrow's automata are far faster than ``re``, so they pick the texts worth searching.
         suspects = np.column_stack(
-            [pc.match_substring_regex(texts, pattern) for pattern, _, _ in KINDS.values()]
+            [pc.match_substring_regex(texts, pattern) for pattern, _, _ in kinds.values()]
         )
         for row in np.flatnonzero(suspects.any(axis=1)):
             text = texts[row].as_py().decode(errors="replace")
             spans = [
                 (kind, *match.span())
-                for suspect, (kind, (pattern, group, least)) in zip(suspects[row], KINDS.items())
+                for suspect, (kind, (pattern, group, least)) in zip(suspects[row], kinds.items())
                 if suspect
                 for match in re.finditer(pattern, text, re.ASCII)
                 if len(match[group]) >= least and (kind != "random" or self.looks_random(match[0]))
@@ -127,10 +142,10 @@ def _without_repeats(spans: list[Span]) -> list[Span]:
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """Add ``secrets``: an array of ``kind, start, end``, in code points with exclusive ends.
 
-    A span is a whole match of one of ``KINDS``, leftmost first and without overlap inside a kind.
-    Spans go by start, and ties by the order of ``KINDS``. Every row is scanned alone and in full,
-    so repeated rows repeat and no rows give no rows. A null or empty text has no spans. Other
-    columns pass through, except an earlier ``secrets``.
+    A span is a whole match of one of ``KINDS``, or a ``random`` string, leftmost first and without
+    overlap inside a kind. Spans go by start, and ties in that order of kinds. Every row is scanned
+    alone and in full, so repeated rows repeat and no rows give no rows. A null or empty text has no
+    spans. Other columns pass through, except an earlier ``secrets``.
     """
     scanner = scanner or SecretScanner.load(docs.sparkSession)
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -55,6 +55,14 @@ def test_random_strings_tokenize_badly(spark, alphabet):
     assert sum(caught) >= 0.95 * len(caught)
 
 
+def test_the_shortest_string_tested_is_a_setting(spark):
+    random, alphabet = Random(0), string.ascii_letters + string.digits
+    docs = documents(spark, [(n, "".join(random.choices(alphabet, k=n))) for n in [12, 16] * 300])
+    for scanner, lengths in ((None, [16]), (SecretScanner.load(spark, min_chars=12), [12, 16])):
+        found = find_secrets(docs, scanner).where("size(secrets) > 0").groupBy("doc_id").count()
+        assert_rows(found.selectExpr("doc_id", "count >= 270"), [(n, True) for n in lengths])
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
 @pytest.mark.parametrize("groups", [1, 4, 8])
 def test_random_keys_in_one_case_tokenize_badly(spark, alphabet, groups):
@@ -83,6 +91,10 @@ def test_digests_and_identifiers_are_not_random(spark):
         "parseHTTP2ResponseHeadersV2",
         "MAX_UTF8_BUF_SZ_X86_64",
         "usr/lib/x86_64-linux-gnu/libz",
+        "PyCF_DONT_IMPLY_DEDENT",
+        "TAKEN_FROM_ARGUMENT4U",
+        "12137_94301_58659_5867e+4",
+        "0x9E3779B97F4A7C15ULL",
         "donaudampfschifffahrtsgesellschaft",
     ]
     assert list(filter(SecretScanner.load(spark).looks_random, public)) == []
