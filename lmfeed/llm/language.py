@@ -3,11 +3,15 @@
 A word that any language has seen scores its log frequency in each language. An unseen word scores
 the mean over its longest n-grams that any language has seen, and a text adds up its words. The
 method follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method" (2016).
+
+The model is a table. A small one is broadcast, and documents are scored where they lie. A large
+one stays on the cluster and is joined to the distinct words of the corpus, with the same result.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -19,19 +23,28 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lmfeed.functions.sql import named, quoted
 from lmfeed.llm.arrays import SpanHasher, chunks, true_runs, unfold
 from lmfeed.llm.columns import uniform
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
+from lmfeed.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 # The lengths of n-grams in the order of backoff. Order 0 stands for whole words.
 GRAM_ORDERS = (5, 4, 3, 2, 1)
-# The log frequency of a feature in a language that has not seen it.
+# The log frequency of a feature in a language that has not seen it. For a large sample it is
+# lowered to a tenth of the frequency of a feature seen once, so that every feature counts.
 UNSEEN = math.log(1e-7)
+# The most cells of a model that is broadcast. A cell takes about 40 bytes in a worker.
+MAX_BROADCAST_CELLS = 2_000_000
 
+# Gains are rounded, so that the order of a sum decides no tie.
+_GAIN_DIGITS = 6
+_FEATURE_COUNTS = "owner bigint, order bigint, feature bigint, count bigint"
 _MARK, _LETTER = 1, 2
+_WORD, _ANY_LETTER = regex.compile(r"[\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 
 
 @cache
@@ -70,14 +83,30 @@ class _Words:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A sparse table of features by languages, whose cells are log frequencies above ``UNSEEN``."""
+    """A sparse table of features by languages, whose cells are log frequencies above the unseen."""
 
     languages: list[str]  # the most frequent first, which wins ties
+    cells: DataFrame  # feature, language as a place in that list, gain
+    size: int
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """A model in a worker's memory."""
+
+    languages: list[str]
     features: pd.Index
     offsets: np.ndarray  # the cells of feature i are those from offsets[i] to offsets[i + 1]
     cell_language: np.ndarray
     cell_gain: np.ndarray
 
+    @classmethod
+    def of(cls, model: LanguageModel) -> _Scorer:
+        cells = model.cells.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
+        features, firsts = np.unique(cells["feature"].to_numpy(), return_index=True)
+        columns = (cells[name].to_numpy() for name in ("language", "gain"))
+        return cls(model.languages, pd.Index(features), np.append(firsts, len(cells)), *columns)
+
     def _mean_gains(
         self, owners: np.ndarray, hashes: np.ndarray, size: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +140,7 @@ class LanguageModel:
             np.add.at(gains, rows, self._piece_gains(words))
             np.add.at(counts, rows, words.per_piece)
             has_letter[rows[words.piece_has_letter]] = True
+        gains = gains.round(_GAIN_DIGITS)
         # Words are far from independent, so evidence grows only with the root of their number.
         behind = (gains - gains.max(axis=1, keepdims=True)) / np.sqrt(counts.clip(1))[:, None]
         best = np.where(has_letter, gains.argmax(axis=1), len(self.languages))
@@ -129,9 +159,9 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``; rows with a null in either are ignored.
 
     A language with more than ``docs_per_language`` distinct texts is sampled down to about that
-    many, by a hash of the text. Copies count once. The model is broadcast, and grows with the
-    languages. ``max_cells`` trades accuracy for size: if it is given, at most that many frequencies
-    are kept, the highest of each language and order, and the others count as unseen.
+    many, by a hash of the text. Copies count once. Every feature of the sample is kept, unless
+    ``max_cells`` trades accuracy for size: then at most that many frequencies are, the highest of
+    each language and order, and the others count as unseen.
     """
     spark = labelled.sparkSession
     prepare_tasks(spark)
@@ -144,58 +174,51 @@ def fit_language_model(
     shares = pa.table(
         {
             "lang": pa.array([lang for lang, _ in sizes], pa.string()),
-            "language": np.arange(len(sizes)),
+            "owner": np.arange(len(sizes)),
             "share": docs_per_language / np.array([count for _, count in sizes]),
         }
     )
-    word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
-    kind = Window.partitionBy("language", "order")
-    gains = (
+    word = F.explode(F.regexp_extract_all("text", F.lit(_WORD.pattern), 0))
+    counts = materialize(
         labelled.join(F.broadcast(spark.createDataFrame(shares)), "lang")
         .where(uniform("text") < F.col("share"))
-        .select("language", "text")
+        .select("owner", "text")
         .distinct()
-        .select("language", word.alias("word"))
-        .groupBy("language", "word")
+        .select("owner", word.alias("word"))
+        .groupBy("owner", "word")
         .count()
-        .mapInArrow(_count_features, "language bigint, order bigint, feature bigint, count bigint")
-        .groupBy("language", "order", "feature")
+        .mapInArrow(_count_features, _FEATURE_COUNTS)
+        .groupBy("owner", "order", "feature")
         .agg(F.sum("count").alias("count"))
-        .withColumn("gain", F.log(F.col("count") / F.sum("count").over(kind)) - UNSEEN)
     )
+    kinds = counts.groupBy("owner", "order").agg(*named(total="sum(count)", cells="count(*)"))
+    kinds = kinds.toArrow()
+    learned, places = np.unique(kinds["owner"].to_numpy(), return_inverse=True)
+    unseen = min(UNSEEN, math.log(0.1 / kinds["total"].to_numpy().max(initial=1)))
+    per_kind = kinds["cells"].to_numpy()
     if max_cells is not None:
         quota = max_cells // (max(len(sizes), 1) * (len(GRAM_ORDERS) + 1))
-        place = F.row_number().over(kind.orderBy(F.desc("count"), "feature"))
-        gains = gains.withColumn("place", place).where(f"place <= {quota}")
-    cells = (
-        gains.where("gain > 0")
-        .select("feature", "language", "gain")
-        .toArrow()
-        .sort_by([("feature", "ascending"), ("language", "ascending")])
-    )
-    features, firsts = np.unique(cells["feature"].to_numpy(), return_index=True)
-    learned, cell_language = np.unique(cells["language"].to_numpy(), return_inverse=True)
-    return LanguageModel(
-        [sizes[language].lang for language in learned],
-        pd.Index(features),
-        np.append(firsts, len(cells)),
-        cell_language.astype(np.int16),
-        cells["gain"].to_numpy().astype(np.float32),
-    )
+        highest_first = Window.partitionBy("owner", "order").orderBy(F.desc("count"), "feature")
+        counts = counts.withColumn("place", F.row_number().over(highest_first))
+        counts, per_kind = counts.where(F.col("place") <= quota), per_kind.clip(max=quota)
+    totals = spark.createDataFrame(kinds.append_column("language", [places.astype(np.int16)]))
+    gain = (F.log(F.col("count") / F.col("total")) - unseen).cast("float").alias("gain")
+    cells = counts.join(F.broadcast(totals), ["owner", "order"]).select("feature", "language", gain)
+    return LanguageModel([sizes[owner].lang for owner in learned], cells, int(per_kind.sum()))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From counts of words to counts of their hashes and of their n-grams' hashes."""
+    """From each ``owner``'s counts of words to those of their hashes and their n-grams' hashes."""
     for batch in batches:
         for rows, pieces in chunks(batch["word"]):
             words = _Words(pieces)
             every = np.arange(len(words.hashes))
             for order in (0, *GRAM_ORDERS):
                 owners, hashes = words.grams(every, order) if order else (every, words.hashes)
-                found = batch.select(["language", "count"]).take(rows[words.piece[owners]])
+                found = batch.select(["owner", "count"]).take(rows[words.piece[owners]])
                 table = pa.table(found).append_column("feature", [hashes])
                 table = table.append_column("order", [np.full(len(hashes), order)])
-                counts = table.group_by(["language", "order", "feature"], use_threads=False)
+                counts = table.group_by(["owner", "order", "feature"], use_threads=False)
                 totals = counts.aggregate([("count", "sum")])
                 yield from totals.rename_columns({"count_sum": "count"}).to_batches()
 
@@ -211,7 +234,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     prepare_tasks(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if model.size > MAX_BROADCAST_CELLS:
+        return _identify_by_joins(docs, model)
+    shared = docs.sparkSession.sparkContext.broadcast(_Scorer.of(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -220,3 +245,72 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Marked so that a later filter on the prediction does not compute it a second time.
     predicted = spread(docs).withColumn("score", predict.asNondeterministic()("text"))
     return predicted.withColumns({name: F.col("score")[name] for name in ("lang_pred", "score")})
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score each distinct word once, and each distinct text from its words."""
+    key = F.unhex(F.md5(docs["text"]))
+    texts = docs.select(key.alias("key"), "text").dropDuplicates(["key"])
+    schema = "key binary, word string, count bigint, has_letter boolean"
+    words = materialize(texts.mapInArrow(_count_words, schema))
+    words = words.withColumn("owner", F.xxhash64("word"))
+    gains = (
+        words.join(_word_gains(words, model), "owner")
+        .groupBy("key", "language")
+        .agg(*named(gain=f"round(sum(count * gain), {_GAIN_DIGITS})"))
+        .groupBy("key")
+        .agg(*named(gains="collect_list(gain)", best="min_by(language, struct(-gain, language))"))
+    )
+    # A language that knows none of a text's words has no row, and a gain of 0.
+    every = f"gains || array_repeat(0D, {len(model.languages)} - size(gains))"
+    odds = "aggregate(gains, 0D, (sum, gain) -> sum + exp((gain - highest) / sqrt(words)))"
+    verdicts = materialize(
+        words.groupBy("key")
+        .agg(*named(words="sum(count)", has_letter="bool_or(has_letter)"))
+        .where("has_letter")
+        .join(gains, "key", "left")
+        .withColumn("gains", F.expr("coalesce(gains, array())"))
+        .withColumn("gains", F.expr(every))
+        .withColumn("highest", F.array_max("gains"))
+        .select("key", *named(best="coalesce(best, 0)", score=f"1 / {odds}"))
+    )
+    best = F.get(F.lit(model.languages), verdicts["best"])
+    added = {
+        "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+        "score": F.coalesce(verdicts["score"], F.lit(0.0)),
+    }
+    columns = {name: docs[quoted(name)] for name in docs.columns} | added
+    joined = docs.join(verdicts, key == verdicts["key"], "left")
+    return joined.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, pieces in chunks(batch["text"]):
+            texts = (piece.decode(errors="replace").lower() for piece in pieces)
+            found = [Counter(_WORD.findall(text)) for text in texts]
+            words = [word for own in found for word in own]
+            columns = {
+                "key": batch["key"].take(np.repeat(rows, list(map(len, found)))),
+                "word": pa.array(words, pa.string()),
+                "count": pa.array([count for own in found for count in own.values()], pa.int64()),
+                "has_letter": pa.array([bool(_ANY_LETTER.search(w)) for w in words], pa.bool_()),
+            }
+            yield pa.record_batch(columns)
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``owner, language, gain``: the mean over a word's known features of the first such order."""
+    distinct = words.select("owner", "word").distinct().withColumn("count", F.lit(1))
+    by_feature = model.cells.groupBy("feature").agg(*named(own="collect_list((language, gain))"))
+    backoff = "rank() OVER (PARTITION BY owner ORDER BY `order` != 0, `order` DESC)"
+    return (
+        distinct.mapInArrow(_count_features, _FEATURE_COUNTS)
+        .join(by_feature, "feature")
+        .select("*", *named(step=backoff))
+        .where("step = 1")
+        .select("*", *named(share="count / sum(count) OVER (PARTITION BY owner)"))
+        .select("owner", "share", F.inline("own"))
+        .groupBy("owner", "language")
+        .agg(*named(gain="sum(share * double(gain))"))
+    )

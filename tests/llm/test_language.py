@@ -3,9 +3,10 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 
-from lmfeed.llm import queries
+from lmfeed.llm import language, queries
 from lmfeed.llm.language import GRAM_ORDERS, UNSEEN, fit_language_model, identify_language
 from tests.helpers import assert_rows, data_dir, frame, physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
@@ -56,7 +57,9 @@ def plain_predictions(texts: list[str | None]) -> list[tuple[str, float]]:
     return [predict(Counter(words)) if words else ("und", 0.0) for words in map(plain_words, texts)]
 
 
-def test_backoff_matches_plain_python(spark):
+@pytest.mark.parametrize("broadcast_cells", [language.MAX_BROADCAST_CELLS, 0])
+def test_backoff_matches_plain_python(spark, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(language, "MAX_BROADCAST_CELLS", broadcast_cells)
     ignored = [(None, "ggg ggg"), ("dd", None), ("dd", "123"), TRAINING[0]]
     model = fit_language_model(with_clashes(frame(spark, LABELLED, TRAINING + ignored)))
     mixed = [prose(n, 1 + n % 3, "abcdefgéüвгxyz").title() for n in range(60)]
@@ -77,7 +80,7 @@ def test_held_out_accuracy(spark):
 
 def test_the_model_keeps_to_its_bounds_and_predicts_once_per_row(spark):
     model = fit_language_model(frame(spark, LABELLED, TRAINING), docs_per_language=3, max_cells=180)
-    assert len(model.cell_gain) <= 180
+    assert model.cells.count() == model.size <= 180
     docs = documents(spark, [(None, "вгд"), (1, "вгд"), (1, "вгд")])
     confident = identify_language(docs, model).where("score > 0.5").select("doc_id", "lang_pred")
     assert physical_plan(confident).count("ArrowEvalPython") == 1
@@ -90,14 +93,37 @@ def test_copies_and_null_texts_do_not_shrink_the_sample(spark):
         fit_language_model(frame(spark, LABELLED, rows), docs_per_language=5)
         for rows in (TRAINING, TRAINING + padding)
     )
-    assert padded.languages == plain.languages and padded.features.equals(plain.features)
-    assert (padded.cell_gain == plain.cell_gain).all()
+    assert padded.languages == plain.languages and rows_of(padded.cells) == rows_of(plain.cells)
 
 
 def test_a_language_keeps_its_features_among_many_others(spark):
     own, others = [("aa", prose(0, 3000))], [(f"x{n}", "xyz") for n in range(199)]
     alone, among = (fit_language_model(frame(spark, LABELLED, own + more)) for more in ([], others))
-    assert (among.cell_language == among.languages.index("aa")).sum() == len(alone.cell_gain)
+    assert among.cells.where(f"language = {among.languages.index('aa')}").count() == alone.size
+
+
+def test_a_large_model_stays_on_the_cluster_and_gives_the_same_rows(spark, monkeypatch):
+    def unspaced(number: int, seed: int, words: int) -> str:
+        script = "".join(map(chr, range(0x4E00 + 20 * number, 0x4E00 + 20 * number + 60)))
+        return prose((number, seed), words, script).replace(" ", "")
+
+    training = [(f"x{n}", unspaced(n, 0, 100)) for n in range(30)]
+    model = fit_language_model(frame(spark, LABELLED, training))
+    texts = [*ODD_TEXTS, "\u0301", *(unspaced(n, 1, 1 + n % 4) for n in range(30))]
+    docs = documents(spark, [*enumerate(texts), (None, texts[-1]), (9, texts[9])])
+    docs = docs.selectExpr("*", "1 AS key", "2 AS best", "3 AS `meta.url`")
+    broadcast = identify_language(docs, model)
+    monkeypatch.setattr(language, "MAX_BROADCAST_CELLS", model.size - 1)
+    monkeypatch.setattr(language._Scorer, "of", lambda _: pytest.fail("collected"))
+    joined = identify_language(docs, model)
+    assert joined.dtypes == broadcast.dtypes
+    assert_rows(joined, rows_of(broadcast))
+
+
+def test_a_feature_seen_once_counts_however_large_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "UNSEEN", math.log(0.1))
+    rarest = fit_language_model(frame(spark, LABELLED, TRAINING)).cells.selectExpr("min(gain)")
+    assert rarest.first()[0] >= math.log(10)
 
 
 def test_empty_tables(spark):
