@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
-from lmfeed.llm.arrays import matrix, row_lists, utf8
+from lmfeed.llm.arrays import matrix, row_lists, scramble, utf8
 from lmfeed.llm.tasks import prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
@@ -27,18 +27,22 @@ BYTE_CLASSES = [
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
     *map(str.encode, [string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]),
 ]
-FEATURES = len(BYTE_CLASSES) + 9
+# Pairs of neighbouring bytes are hashed to so many buckets, whose shares tell prose from gibberish.
+PAIR_BUCKETS = 128
+FEATURES = len(BYTE_CLASSES) + 9 + PAIR_BUCKETS
 # Strengths are clipped to this size and counted in steps, so a histogram of them stays small.
 MAX_STRENGTH, STEPS_PER_UNIT = 50, 1000
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per whole text, on its length, layout, repetition and kinds of characters."""
+    """One row per whole text, on its length, layout, repetition, characters and spelling."""
     classes = np.full(256, len(BYTE_CLASSES))
     for number, members in enumerate(BYTE_CLASSES):
         classes[list(members)] = number
     compress = zstandard.ZstdCompressor(level=1).compress
     counts, kinds = np.zeros((len(texts), 7)), np.zeros((len(texts), len(BYTE_CLASSES) + 1))
+    buckets = (scramble(np.arange(1 << 16, dtype=np.uint64)) % PAIR_BUCKETS).astype(np.uint8)
+    pairs = np.zeros((len(texts), PAIR_BUCKETS))
     for row, text in enumerate(utf8(texts)):
         words, lines = text.split(), list(filter(None, text.splitlines()))
         counts[row] = (
@@ -52,6 +56,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         )
         per_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         kinds[row] = np.bincount(classes, weights=per_byte)
+        neighbours = np.ndarray(max(len(text) - 1, 0), "<u2", text.lower(), strides=1)
+        pairs[row] = np.bincount(buckets[neighbours], minlength=PAIR_BUCKETS)
     words, distinct_words, stutters, lines, distinct_lines, finished, compressed = counts.T
     size = kinds.sum(axis=1).clip(1)
     shares = [
@@ -61,6 +67,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         finished / lines.clip(1),
         (compressed / size).clip(0, 1),
         *(kinds.T / size),
+        *(pairs.T / size),
     ]
     lengths = [words, size / words.clip(1), words / lines.clip(1)]
     return np.vstack([np.log1p(lengths), np.sqrt(shares)]).T
@@ -112,9 +119,9 @@ def fit_ranker(
     pairs = np.column_stack(sample.limit(max_pairs).toArrow().columns)
     wanted = spark.createDataFrame(pa.table({"doc_id": np.unique(pairs)}))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def describe(texts: pa.Array) -> pa.Array:
-        return row_lists(text_features(texts))
+        return row_lists(text_features(texts).astype(np.float32))
 
     described = (
         docs.join(F.broadcast(wanted), "doc_id", "left_semi")
@@ -127,7 +134,8 @@ def fit_ranker(
     pairs = pairs[np.isin(pairs, ids).all(axis=1)]
     if not len(pairs):
         return Ranker(np.zeros(FEATURES), np.zeros(FEATURES))
-    features, (winners, losers) = matrix(described["features"]), np.searchsorted(ids, pairs.T)
+    features = matrix(described["features"]).astype(np.float64)
+    winners, losers = np.searchsorted(ids, pairs.T)
     scale = features.std(axis=0) + 0.05  # the floor keeps rare features from looking decisive
     differences, wins = (features[winners] - features[losers]) / scale, np.ones(len(pairs))
     weights = _fit_logistic(differences, wins, 1 - wins, penalty * len(pairs))

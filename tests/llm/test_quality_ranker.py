@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from random import Random
+from string import ascii_letters, ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 
@@ -53,6 +56,38 @@ def test_preferences_teach_an_order_and_a_quantile_cuts_it(spark):
     assert predicted == (1,) * 3 + (0,) * 7 == tuple(score >= 0.5 for score in scores)
 
 
+def test_the_fit_and_the_cut_equal_plain_gradient_descent_and_sorting(spark):
+    texts, random = [spoiled(n, 2 * n) for n in range(30)], np.random.default_rng(0)
+    pairs = [sorted(random.choice(30, 2, replace=False).tolist()) for _ in range(200)]
+    pairs[:20] = [pair[::-1] for pair in pairs[:20]]
+    features, weights = text_features(pa.array(texts)), np.zeros(FEATURES)
+    scaled = (features - features.mean(axis=0)) / (features.std(axis=0) + 0.05)
+    gaps = np.array([scaled[winner] - scaled[loser] for winner, loser in pairs])
+    for _ in range(5000):
+        upsets = 1 / (1 + np.exp(gaps @ weights))
+        weights += 0.1 * (upsets @ gaps / len(gaps) - 0.05 * weights)
+    docs = documents(spark, enumerate(texts))
+    ranker = fit_ranker(docs, frame(spark, PREFERENCES, pairs), penalty=0.05)
+    _, strengths, _, predicted = zip(*rows_of(classify_quality(docs, ranker, keep=0.4)))
+    assert np.allclose(strengths, scaled @ weights, atol=1e-4)
+    assert set(np.flatnonzero(predicted)) == set(np.argsort(scaled @ weights)[-12:])
+
+
+def test_prose_ranks_above_gibberish_of_the_same_shape(spark):
+    def enciphered(text: str, seed: int) -> str:
+        """Deliberately corrupted: the same lengths and repeats in another alphabet."""
+        letters = "".join(Random(seed).sample(ascii_lowercase, 26))
+        return text.translate(str.maketrans(ascii_letters, letters + letters.upper()))
+
+    table = queries.read_table(spark, data_dir("sf0.01"), "documents").where("n_chars > 1000")
+    texts = [text for _, text in rows_of(table.select("doc_id", "text"))[:400]]
+    rows = [*enumerate(texts, 1), *((-n, enciphered(text, n)) for n, text in enumerate(texts, 1))]
+    docs = documents(spark, rows)
+    ranker = fit_ranker(docs, frame(spark, PREFERENCES, [(n, -n) for n in range(1, 301)]))
+    strength = dict(rows_of(classify_quality(docs, ranker, 0.5).select("doc_id", "strength")))
+    assert sum(strength[n] > strength[-n] + 1 for n in range(301, 401)) >= 97
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, spoiled(n, 0 if n % 4 else 60)) for n in range(40)]
     odd = [*enumerate(ODD_TEXTS, 100), (None, rows[1][1]), rows[0]]
