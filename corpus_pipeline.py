@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lmfeed.functions.sql import quoted
 from lmfeed.llm.language import fit_language_model, identify_language
 from lmfeed.llm.minhash import drop_near_duplicates
 from lmfeed.llm.mixing import mix_documents
@@ -19,7 +20,10 @@ from lmfeed.llm.packing import pack_documents
 from lmfeed.llm.queries import SEPARATOR_ID, SEQUENCE_TOKENS, TRAINING_MIX, read_table
 from lmfeed.llm.secrets import redact_secrets
 from lmfeed.session import build_session, materialize
+from lmfeed.sources.layout import find_layout
 from lmfeed.sources.store import Table
+from lmfeed.sources.tables import table_path
+from lmfeed.sources.token_cache import fingerprint
 from lmfeed.vocabulary import Vocabulary
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -35,17 +39,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    rest = [docs[name] for name in docs.columns if name != "text"]
+    rest = [quoted(name) for name in docs.columns if name != "text"]
     predicted = identify_language(docs.select("text", F.struct(*rest).alias("rest")), model)
     labelled = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
     known = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE).withColumn("rest", labelled)
-    return known.select("text", "rest.*").select(docs.columns)
+    return known.select("text", "rest.*").select(*map(quoted, docs.columns))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of exact and near copies.
 
-    Of repeated rows one stays. Documents without words or without an id all stay.
+    Of rows with the same id and text one stays, even if they have no words. Apart from that,
+    documents without words all stay, and so do all rows without an id.
     """
     return drop_near_duplicates(docs)
 
@@ -80,11 +85,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Results are scratch tables unless ``work_dir`` is given. There they stay, and a later run on the
+    same files with the same settings goes on after the last stage that was finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    if work_dir is None:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return docs
+    corpus = find_layout(spark, table_path(sf_dir, "documents"), "parquet", by_split=False)
+    settings = MIN_LANGUAGE_SCORE, TRAINING_MIX, SEQUENCE_TOKENS, SEPARATOR_ID
+    recipe = fingerprint({"corpus": corpus.everything.signature, "settings": repr(settings)})
+    results = [Table(spark, work_dir, recipe, name) for name, _ in STAGES]
+    finished = max((n for n, result in enumerate(results, 1) if result.exists()), default=0)
+    docs = results[finished - 1].read() if finished else docs
+    for (_, stage), result in zip(STAGES[finished:], results[finished:]):
+        docs = result.replace(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -92,8 +111,10 @@ def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
     parser.add_argument("--output-dir", required=True, help="where the sequences are stored")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a rerun goes on")
     args, spark = parser.parse_args(), build_session()
-    print(f"{Table(spark, args.output_dir).replace(run(spark, args.data_dir)).count()} sequences")
+    sequences = run(spark, args.data_dir, args.work_dir)
+    print(f"{Table(spark, args.output_dir).replace(sequences).count()} sequences")
 
 
 if __name__ == "__main__":

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from lmfeed.llm.queries import SCHEMAS
 from lmfeed.session import materialize
-from tests.helpers import frame, plain_ids, rows_of
-from tests.llm.samples import edited, prose, with_clashes
+from tests.helpers import assert_rows, frame, plain_ids, rows_of
+from tests.llm.samples import documents, edited, prose, with_clashes
 
 CLEAN = {n: prose(n, 120, "abcdefgh" if n % 2 else "stuvwxyz") for n in range(1, 13)}
 ROWS = [
@@ -25,6 +27,7 @@ ROWS = [
 
 def test_each_stage_takes_effect(spark, folder):
     docs, after = with_clashes(frame(spark, SCHEMAS["documents"], ROWS)), {}
+    docs = docs.selectExpr("*", "'extra' AS `meta.url`", "1 AS rest")
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -46,6 +49,31 @@ def test_each_stage_takes_effect(spark, folder):
     assert packed == Counter(id for row in after["source_mix"] for id in plain_ids(row.text) + [0])
 
 
+def test_repeated_wordless_rows_become_one_and_other_wordless_documents_stay(spark, folder):
+    rows = [(1, " "), (1, " "), (2, " "), (2, None), (None, " "), (None, " ")]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, rows), folder)
+    assert_rows(kept.select("doc_id", "text"), rows[1:])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    calls = []
+
+    def add_one(_spark, docs, _folder):
+        calls.append(docs.first().id)
+        if calls == [0, 1]:
+            raise RuntimeError("stopped")
+        return docs.selectExpr("id + 1 AS id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, add_one) for name in "abc"])
+    spark.range(1).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{folder}/work")
+    assert_rows(corpus_pipeline.run(spark, folder, f"{folder}/work"), [(3,)])
+    assert calls == [0, 1, 1, 2]
+    spark.range(1).write.parquet(f"{folder}/documents.parquet", "append")
+    assert_rows(corpus_pipeline.run(spark, folder, f"{folder}/work"), [(3,), (3,)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     frame(spark, SCHEMAS["documents"], []).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
