@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lmfeed.functions.sql import named
 from lmfeed.llm.alignment import align_tokens, summarize_alignments
 from lmfeed.llm.bpe import decode_documents, encode_documents
-from lmfeed.llm.chat import format_turns
+from lmfeed.llm.chat import format_turns, read_back
 from lmfeed.llm.columns import words
 from lmfeed.llm.embedding_dedup import near_duplicate_vectors
 from lmfeed.llm.language import fit_language_model, identify_language
@@ -66,6 +66,19 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_turns(read_table(spark, data_dir, "conversations"))
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss text, as read back from its formatted form."""
+    lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return read_back(format_turns(turns)).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({lines}, 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import product
+import hashlib
+from itertools import groupby, product
+from operator import itemgetter
+from random import Random
+from statistics import mean
 
 import pytest
 
 from lmfeed.llm import chat
 from lmfeed.llm.chat import format_conversations, format_turns, read_back
-from tests.helpers import assert_rows, frame, shuffles_of
+from lmfeed.llm.queries import chat_report, read_table
+from tests.helpers import assert_rows, data_dir, frame, shuffles_of
 from tests.llm.samples import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -106,3 +111,31 @@ def test_texts_are_shuffled_once(spark, as_if_large):
 def test_no_rows_give_no_rows(spark):
     assert read_back(format_conversations(frame(spark, MESSAGES, []))).count() == 0
     assert read_back(formatted(spark, [])).count() == 0
+
+
+def test_random_trees_equal_a_plain_walk_from_every_leaf(spark):
+    random, rows, expected = Random(0), [], []
+    for conv_id in range(40):
+        parents = [None, *(random.randint(max(n - 3, 0), n) for n in range(conv_id))]
+        scores = [random.randint(0, 3) for _ in parents]
+        rows += [(conv_id, n, parents[n], "user", f"m{n}", scores[n]) for n in range(len(parents))]
+        paths = [[leaf] for leaf in range(len(parents)) if leaf not in parents]
+        for path in paths:
+            while parents[path[0]] is not None:
+                path.insert(0, parents[path[0]])
+        paths.sort(key=lambda path: (-mean(scores[n] for n in path), -len(path), path[-1]))
+        best = enumerate(paths[:3], 1)
+        expected += [(conv_id, rank, [f"m{n}" for n in path]) for rank, path in best]
+    found = read_back(format_conversations(frame(spark, MESSAGES, rows), branches=3))
+    assert_rows(found.select("conv_id", "branch", "turns.text"), expected)
+
+
+def test_the_digests_equal_those_of_the_sample_table(spark):
+    turns, expected = read_table(spark, data_dir("sf0.001"), "conversations"), []
+    for conv_id, group in groupby(rows_of(turns), itemgetter(0)):
+        own = [row[2:] for row in group]
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        first, second = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(own), first, len(loss), second))
+    assert_rows(chat_report(turns).drop("formatted_chars"), expected)

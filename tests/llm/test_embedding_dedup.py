@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lmfeed.llm import columns, embedding_dedup
+from lmfeed.llm import columns, embedding_dedup, queries
 from lmfeed.llm.embedding_dedup import Projections, near_duplicate_vectors
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.samples import smallest_reachable, with_clashes
@@ -103,6 +103,16 @@ def test_rounding_neither_makes_nor_loses_a_link(spark):
     assert_rows(found, plain_classes(rows))
 
 
+def test_the_query_equals_brute_force_on_a_table_with_links(spark, tmp_path):
+    random = np.random.default_rng(6)
+    lone = units(random.normal(size=(200, 16)))
+    near = [at_cosine(lone[:60], cosine, random) for cosine in (0.99, 0.95, 0.85)]
+    rows = np.vstack([lone, *near, lone[:5]]).astype(np.float32)
+    table = pa.table({"vec_id": range(len(rows)), "embedding": list(rows)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert_rows(queries.embedding_dedup(spark, str(tmp_path)), plain_classes(rows.astype(float)))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [

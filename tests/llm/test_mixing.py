@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lmfeed.llm import queries
-from lmfeed.llm.mixing import Mix, mix_documents, plan_mix
+from lmfeed.llm.mixing import _UNIT, Mix, mix_documents, plan_mix
 from tests.helpers import data_dir, frame, physical_plan, rows_of
 from tests.llm.samples import with_clashes
 
@@ -60,6 +60,19 @@ def test_reruns_agree_and_the_mix_holds_the_planned_copies(spark, configure):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_copies_equal_the_boundaries_that_a_plain_running_sum_crosses(spark, as_if_large):
+    mix = Mix({"a": 1, "é": 2, None: 1}, 0.8, seed=5)
+    origin = "struct(source IS NULL, source)"
+    plan = plan_mix(frame(spark, COLUMNS, set(ROWS)), mix).selectExpr(
+        "*", "xxhash64(row_hash, 5) AS draw", f"pmod(xxhash64({origin}, 5), {_UNIT}) AS offset"
+    )
+    reached = {}
+    for row in sorted(plan.collect(), key=lambda row: (row.size, row.draw)):
+        start = reached.get(row.source, row.offset / _UNIT)
+        reached[row.source] = start + row.target / max(row.source_size, 1)
+        assert row.copies == math.floor(reached[row.source]) - math.floor(start)
+
+
 def test_the_sample_table_meets_its_targets(spark):
     plan = queries.source_mix(spark, data_dir("sf0.01"))
     total = plan.selectExpr("sum(size)").first()[0]

@@ -34,6 +34,17 @@ def test_each_placement_leaves_the_least_sum_of_squares():
         levels = after(best, size)
 
 
+def test_the_rule_alone_pads_far_less_than_filling_one_sequence_after_another(spark, vocabulary):
+    sizes = Random(1).choices(range(1, CAPACITY), k=4000)
+    in_turn, room = 0, 0
+    for size in sizes:
+        in_turn, room = (in_turn, room - size) if size <= room else (in_turn + 1, CAPACITY - size)
+    docs = documents(spark, ((n, " a" * (size - 1)) for n, size in enumerate(sizes)))
+    sequences = pack_documents(docs, vocabulary, CAPACITY, 0, False, 10 * len(sizes)).count()
+    fewest = sum(sizes) / CAPACITY
+    assert sequences < 1.03 * fewest and in_turn > 1.25 * fewest
+
+
 @pytest.mark.parametrize("fill_gaps", [True, False])
 def test_sequences_hold_every_id_once(spark, vocabulary, fill_gaps):
     packed = pack_documents(documents(spark, ROWS), vocabulary, CAPACITY, 0, fill_gaps, 100)
