@@ -38,6 +38,11 @@ def micros(timestamp: str, since: str = "TIMESTAMP_NTZ '1970-01-01 00:00:00'") -
     return f"bigint(cast({timestamp} - {since} AS decimal(18, 6)) * 1000000)"
 
 
+def from_micros(microseconds: str) -> str:
+    """The ``timestamp_ntz`` so many microseconds after 1970, whatever the session's time zone."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * ({microseconds}))"
+
+
 def has_null(numbers: str) -> str:
     """True for a null array of numbers or one with a null element.
 

@@ -17,7 +17,7 @@ def with_interval(
     """The positive steps, with ``interval_end``: the last step of their logging interval."""
     steps = with_settings(steps.where("global_step > 0"), runs, ["logging_steps"], salt, defaults)
     end = f"{ceil_div('global_step', 'logging_steps')} * logging_steps"
-    return steps.selectExpr("*", f"{end} AS interval_end").drop("logging_steps")
+    return steps.selectExpr("*", f"{end} AS interval_end")
 
 
 def interval_loss(
@@ -28,13 +28,9 @@ def interval_loss(
     Alerts and restarts do not move the intervals, so the curves of runs can be compared.
     """
     counting = latest_attempts(step_log)
-    return finished_intervals(with_interval(counting, runs, step_block(), defaults))
-
-
-def finished_intervals(steps: DataFrame) -> DataFrame:
-    """The ``interval_loss`` of steps that have one row each and their ``interval_end``."""
     return (
-        steps.selectExpr("*", f"if({finite('loss')}, loss, NULL) AS finite_loss")
+        with_interval(counting, runs, step_block(), defaults)
+        .selectExpr("*", f"if({finite('loss')}, loss, NULL) AS finite_loss")
         .groupBy("run_id", "interval_end")
         .agg(
             *named(

@@ -7,7 +7,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lmfeed.functions.sql import named
+from lmfeed.functions.sql import from_micros, named
 from lmfeed.operators.checkpoints import find_checkpoints
 from lmfeed.operators.partitioning import task_count
 from lmfeed.session import materialize
@@ -55,7 +55,7 @@ def list_run_folders(spark: SparkSession, root: str, with_sizes: bool = False) -
         is_dir="is_dir",
         path="path",
         size_bytes="size",
-        modified_at="TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * (modified div 1000)",
+        modified_at=from_micros("modified div 1000"),
     )
     return materialize(entries.select(*columns))
 

@@ -17,7 +17,6 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +28,10 @@ from lmfeed.sources import files
 
 # A rewrite of a version extends its name, so it ranks above that version and below the next one.
 _VERSION_NAME = re.compile(r"(v(\d{8})-[0-9a-f]{8})(?:\.(\d{8})-[0-9a-f]{8})?")
-# A table that serves lookups is sorted by bucket, in pages small enough to skip most of them.
-_BUCKETS, _ROWS_PER_PAGE = 1 << 16, 2000
-# The most ranges of buckets that one lookup hands to the Parquet reader.
-_MAX_BUCKET_RANGES = 64
 # An assembled table broadcasts up to so many stretches, of two numbers each.
 MAX_BROADCAST_STRETCHES = 1 << 21
 _STRETCH_SCHEMA = "_stretch bigint, _shift bigint"
-_BOOKKEEPING = ("_merge", "_bucket", "_stretch", "_file", "_offset")
+_BOOKKEEPING = ("_merge", "_stretch", "_file", "_offset")
 
 
 @dataclass(frozen=True)
@@ -219,8 +214,6 @@ class Table:
         for file_name, content in contents.items():
             files.write_bytes(self.spark, files.join(version.folder, file_name), content)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if "_bucket" in rows.columns:
-            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.parquet(version.own_rows, "append", list(partition_by) or None, "zstd")
         return version
 
@@ -264,14 +257,12 @@ class Table:
             rows = rows.withColumn(assembly.shifted, F.col(assembly.shifted) + F.col("_shift"))
         return rows.select(version.schema.names)
 
-    def _rows(self, version: Version, where: str = "true") -> DataFrame:
+    def _rows(self, version: Version) -> DataFrame:
         rows, later = self.layers(version)
         if version.merge_rule is None:
             return rows.drop(*_BOOKKEEPING) if version.assembly else rows
-        rows = rows.where(where)
         if later:
-            changes = self.scan(version.schema, later).where(where)
-            rows = apply_changes(rows, changes, version.merge_rule)
+            rows = apply_changes(rows, self.scan(version.schema, later), version.merge_rule)
         if "is_deleted" in rows.columns:
             rows = rows.where("is_deleted IS NOT TRUE")
         return rows.drop("is_deleted", *_BOOKKEEPING)
@@ -287,9 +278,6 @@ class KeyedTable(Table):
     A merge writes only the changes, and reading resolves them, so its cost does not grow with
     the table. Once there are ``max_parts`` parts, the recent ones are folded together. Changes
     apply on top of the rows of ``base``, which only ``lmfeed.sources.compaction`` copies.
-
-    With ``locate_by``, SQL expressions that a row's key decides, files are sorted so that ``near``
-    can skip most of them.
     """
 
     def __init__(
@@ -299,13 +287,11 @@ class KeyedTable(Table):
         key: Sequence[str],
         precedence: Sequence[str] = (),
         base: Table | None = None,
-        locate_by: Sequence[str] = (),
         max_parts: int = 16,
     ):
         super().__init__(spark, *path)
         relative_base = base and posixpath.relpath(base.path, self.path)
         self.merge_rule = MergeRule(list(key), list(precedence) or ["_merge"], relative_base)
-        self.bucket = f"pmod(hash({', '.join(locate_by)}), {_BUCKETS})" if locate_by else None
         self.max_parts = max_parts
 
     def merge(self, changes: DataFrame, delivery: int | None = None) -> None:
@@ -317,8 +303,6 @@ class KeyedTable(Table):
         if version and delivery is not None and version.properties.get("delivery") == delivery:
             return
         rule = self.merge_rule
-        if self.bucket:
-            changes = changes.withColumn("_bucket", F.expr(self.bucket))
         if rule.precedence == ["_merge"]:
             changes = changes.withColumn("_merge", F.lit(self._next_number()))
         parts = version.parts if version else []
@@ -326,28 +310,8 @@ class KeyedTable(Table):
             parts, folded = self._split_for_folding(parts)
             changes = changes.unionByName(self.scan(changes.schema, folded))
             changes = latest_per_key(changes, rule.key, rule.precedence)
-        if self.bucket:
-            changes = changes.sortWithinPartitions("_bucket", *rule.key)
-        self.commit(self._draft_on(version, changes.schema, parts, delivery), changes)
-
-    def near(self, rows: DataFrame, if_absent: StructType | str, where: str = "true") -> DataFrame:
-        """The stored rows that agree with one of ``rows`` on ``locate_by``, and a few others.
-
-        Parquet skips the pages of other buckets, so the cost follows ``rows`` and not the table.
-        ``where`` narrows the scan further. It is applied before changes are resolved, so once true
-        for a key it must stay true.
-        """
-        version = self.current()
-        if version is None:
-            return self.scan(if_absent, [])
-        buckets = rows.selectExpr(self.bucket).distinct().toArrow().column(0).sort().to_pylist()
-        return self._rows(version, f"({_covering_ranges(buckets)}) AND ({where})")
-
-    def _draft_on(
-        self, previous: Version | None, schema: StructType, parts: list[str], delivery: int | None
-    ) -> Version:
-        draft = self._draft(schema, parts, {"delivery": delivery})
-        return replace(draft, segments=previous.segments if previous else [])
+        draft = self._draft(changes.schema, parts, {"delivery": delivery})
+        self.commit(replace(draft, segments=version.segments if version else []), changes)
 
     def _split_for_folding(self, parts: list[str]) -> tuple[list[str], list[str]]:
         """Leave an old part alone until the parts after it have reached half its size."""
@@ -367,11 +331,3 @@ def apply_changes(rows: DataFrame, changes: DataFrame, rule: MergeRule) -> DataF
     untouched = rows.join(F.broadcast(touched), rule.key, "left_anti")
     resolved = untouched.unionByName(latest_per_key(contested, rule.key, rule.precedence))
     return resolved.select(rows.columns)
-
-
-def _covering_ranges(buckets: list[int]) -> str:
-    """SQL for a few ranges that hold all the sorted ``buckets`` and leave out the widest gaps."""
-    widest = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_BUCKET_RANGES - 1]
-    ends = sorted([*buckets[:1], *(end for gap in widest for end in gap), *buckets[-1:]])
-    ranges = (f"_bucket BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
-    return " OR ".join(ranges) or "false"

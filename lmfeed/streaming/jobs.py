@@ -38,8 +38,12 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one delivery uses twice in the executors' caches until it is done."""
+    """Compute a delivery once, and keep it in the executors' caches until the block ends.
+
+    This commits the stream's state, also in a replay that has nothing left to write.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

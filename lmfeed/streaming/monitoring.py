@@ -9,19 +9,21 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lmfeed.operators.activity import PERIOD_GAP, activity_slots, period_changes
+from lmfeed.functions.sql import finite, named
 from lmfeed.operators.alerts import resource_alerts
-from lmfeed.operators.losses import finished_intervals, with_interval
-from lmfeed.operators.ordering import latest_per_key, step_block
+from lmfeed.operators.losses import with_interval
 from lmfeed.operators.progress import run_positions, with_fraction_done
 from lmfeed.operators.step_log import LAUNCH_BLOCK
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources import files
 from lmfeed.sources.store import KeyedTable
+from lmfeed.streaming.activity import PERIOD_GAP, period_changes
 from lmfeed.streaming.jobs import StreamJob, cached, start
 
+# The most steps of a logging interval that share one entry of the state.
+STEPS_PER_PIECE = 1024
+
 
 def stream_resource_alerts(
     samples: DataFrame,
@@ -68,24 +70,32 @@ def stream_interval_loss(
 ) -> StreamJob:
     """Keep every run's loss curve current, correcting intervals for late and replayed steps.
 
-    ``<output_dir>/intervals`` holds the finished intervals, and ``<output_dir>/steps`` the attempt
-    that counts at each step. A delivery reads and recomputes only the intervals that it touches.
+    The state holds the events of each interval, so a delivery recomputes only the intervals that
+    it touches, and upserts them into ``<output_dir>/intervals``. A very long interval is held in
+    pieces, whose totals are stored in ``<output_dir>/pieces`` and added up from there.
     """
-    spark, place = step_log.sparkSession, ["run_id", step_block("interval_end")]
-    events = with_interval(step_log, runs, LAUNCH_BLOCK, defaults).drop("logged_at")
-    key, ranking = ["run_id", "global_step"], ["attempt"]
-    steps = KeyedTable(spark, output_dir, "steps", key=key, precedence=ranking, locate_by=place)
+    spark, key = step_log.sparkSession, ["run_id", "global_step"]
     curve = KeyedTable(spark, output_dir, "intervals", key=key)
+    stored_pieces = KeyedTable(spark, output_dir, "pieces", key=[*key, "piece"])
+
+    def finished(totals: DataFrame) -> DataFrame:
+        mean = named(mean_loss="try_divide(loss_sum, finite_losses)")
+        return totals.where("has_end").select(*key, "finite_losses", *mean)
 
-    def store(delivered: DataFrame, delivery: int) -> None:
-        with cached(latest_per_key(delivered, key, ranking)) as arrived:
-            steps.merge(arrived, delivery)
-            touched = arrived.select("run_id", "interval_end").distinct()
-            stored = steps.near(touched, events.schema).join(touched, touched.columns, "left_semi")
-            curve.merge(finished_intervals(stored), delivery)
+    def store(touched: DataFrame, delivery: int) -> None:
+        with cached(touched):
+            intervals, pieces = finished(touched.where("is_whole")), touched.where("NOT is_whole")
+            if not pieces.isEmpty():
+                stored_pieces.merge(pieces, delivery)
+                together = stored_pieces.read().join(pieces, key, "left_semi").groupBy(*key)
+                sums = {name: f"sum({name})" for name in ("finite_losses", "loss_sum")}
+                long = together.agg(*named(has_end="bool_or(has_end)", **sums))
+                intervals = intervals.union(finished(long))
+            curve.merge(intervals, delivery)
 
-    query = start(events.writeStream.foreachBatch(store), output_dir, interval)
-    return StreamJob(query, lambda: curve.read(if_absent=finished_intervals(events).schema))
+    totals = _piece_totals(with_interval(step_log, runs, LAUNCH_BLOCK, defaults))
+    query = start(totals.writeStream.outputMode("update").foreachBatch(store), output_dir, interval)
+    return StreamJob(query, lambda: curve.read(if_absent=finished(totals).schema))
 
 
 def stream_activity_periods(
@@ -93,26 +103,39 @@ def stream_activity_periods(
 ) -> StreamJob:
     """Keep a table of the periods in which each run steps with no pause longer than ``gap``.
 
-    The stored periods are the only state. A late event may extend one or join two. A delivery
-    reads only its own runs' periods, and of those only the ones within ``gap`` of its times.
+    The state holds each run's periods. A late event may extend one or join two.
     """
-    spark, key = step_log.sparkSession, ["run_id", "first_at"]
-    table = KeyedTable(spark, output_dir, "periods", key=key, locate_by=["run_id"])
-    schema = activity_slots(step_log, gap).schema
-    reach = (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
-
-    def store(events: DataFrame, delivery: int) -> None:
-        with cached(activity_slots(events, gap)) as slots:
-            since, until = slots.agg(*reach).first()
-            if since is None:
-                return
-            in_reach = f"last_at >= TIMESTAMP_NTZ '{since}' AND first_at <= TIMESTAMP_NTZ '{until}'"
-            stored = (
-                table.near(slots, schema, in_reach)
-                .join(slots.groupBy("run_id").agg(*reach), "run_id")
-                .where("last_at >= since AND first_at <= until")
-            )
-            table.merge(period_changes(stored.select(slots.columns), slots, gap), delivery)
-
-    query = start(step_log.writeStream.foreachBatch(store), output_dir, interval)
-    return StreamJob(query, lambda: table.read(if_absent=schema))
+    table = KeyedTable(step_log.sparkSession, output_dir, "periods", key=["run_id", "first_at"])
+    changes = period_changes(step_log, gap)
+
+    def store(changed: DataFrame, _delivery: int) -> None:
+        table.merge(changed)
+
+    query = start(changes.writeStream.foreachBatch(store), output_dir, interval)
+    return StreamJob(query, lambda: table.read(if_absent=changes.drop("is_deleted").schema))
+
+
+def _piece_totals(events: DataFrame) -> DataFrame:
+    """The finite losses of each piece of an interval, where a step's highest attempt counts."""
+    event = f"struct(global_step AS step, attempt, if({finite('loss')}, loss, NULL) AS loss)"
+    counting = "filter(events, (e, i) -> NOT e.step <=> get(events, i - 1).step)"
+    place = named(
+        global_step="interval_end",
+        piece=f"(interval_end - global_step) div {STEPS_PER_PIECE}",
+        is_whole=f"logging_steps <= {STEPS_PER_PIECE}",
+    )
+    return (
+        events.select("run_id", *named(event=event), *place)
+        .groupBy("run_id", "global_step", "piece", "is_whole")
+        .agg(*named(events="sort_array(collect_set(event), false)"))
+        .select("*", *named(losses=f"array_compact({counting}.loss)"))
+        .select(
+            "*",
+            *named(
+                has_end="events[0].step = global_step",
+                finite_losses="bigint(size(losses))",
+                loss_sum="aggregate(losses, 0D, (sum, loss) -> sum + loss)",
+            ),
+        )
+        .drop("events", "losses")
+    )

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lmfeed.operators.checkpoints import apply_retention, find_checkpoints
+from lmfeed.functions.sql import named
+from lmfeed.operators.checkpoints import find_checkpoints
+from lmfeed.operators.ordering import step_block
+from lmfeed.operators.partitioning import hash_salt
+from lmfeed.operators.runs import with_settings
+from lmfeed.session import ship_package
 from lmfeed.settings import DEFAULTS, RunSettings
 from lmfeed.sources.store import KeyedTable
 from lmfeed.streaming.jobs import StreamJob, cached, start
 
 _KEPT_SCHEMA = "path string, run_id string, step bigint, newest_rank bigint"
+_VERDICT_COLUMNS = ["path", "run_id", "step", "newest_rank", "is_deleted", "was_kept"]
 
 
 def expired_checkpoints(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -27,28 +37,61 @@ def stream_checkpoint_retention(
     """Keep a table of each run's newest checkpoints; ``newest_rank`` 1 is its resume point.
 
     The state remembers the paths seen, so a repeated row neither takes a second place nor brings
-    an expired checkpoint back. New checkpoints compete only with those that their run has kept.
+    an expired checkpoint back. It also holds each run's kept checkpoints, with which new ones
+    compete, so a delivery reads no stored table.
     """
     spark = listing.sparkSession
-    kept = KeyedTable(spark, output_dir, "kept", key=["run_id", "path"], locate_by=["run_id"])
+    kept = KeyedTable(spark, output_dir, "kept", key=["run_id", "path"])
     expired = expired_checkpoints(spark, output_dir)
 
-    def store(arrived: DataFrame, delivery: int) -> None:
-        with cached(arrived):
-            arrived.count()  # commits the state, also in a replay that has nothing left to write
-            rivals = kept.near(arrived, _KEPT_SCHEMA).join(
-                arrived.select("run_id").distinct(), "run_id", "left_semi"
-            )
-            saves = arrived.unionByName(
-                rivals.withColumnRenamed("newest_rank", "old_rank"), allowMissingColumns=True
-            )
-            with cached(apply_retention(saves, runs, defaults)) as verdicts:
-                # The list comes first: a replay after a stop then still finds the old kept rows.
-                expired.merge(verdicts.where("NOT keep").select("path", "run_id", "step"), delivery)
-                changes = verdicts.where("keep OR old_rank IS NOT NULL").selectExpr(
-                    "path", "run_id", "step", "newest_rank", "NOT keep AS is_deleted"
-                )
-                kept.merge(changes, delivery)
-
-    writer = find_checkpoints(listing).distinct().writeStream.foreachBatch(store)
+    def store(verdicts: DataFrame, delivery: int) -> None:
+        with cached(verdicts):
+            expired.merge(verdicts.where("is_deleted").select("path", "run_id", "step"), delivery)
+            kept.merge(verdicts.where("was_kept OR NOT is_deleted").drop("was_kept"), delivery)
+
+    arrived = find_checkpoints(listing).distinct()
+    arrived = with_settings(arrived, runs, ["save_total_limit"], step_block("step"), defaults)
+    writer = _verdicts(arrived).writeStream.foreachBatch(store)
     return StreamJob(start(writer, output_dir, interval), lambda: kept.read(if_absent=_KEPT_SCHEMA))
+
+
+def _verdicts(arrived: DataFrame) -> DataFrame:
+    """The checkpoints that each delivery keeps at a new rank, or expires.
+
+    One that loses even within the batch in which it is read has no need of its run's state, and
+    takes a lane of its own. So a long run's backlog is spread over all tasks.
+    """
+    ship_package(arrived.sparkSession)
+    marked = arrived.mapInPandas(_mark_losers, arrived.selectExpr("*", "true AS loses").schema)
+    lane = named(lane=f"if(loses, 1 + {hash_salt(arrived.sparkSession, 'path')}, 0)")
+    lanes = marked.select("*", *lane).groupBy("run_id", "lane")
+    return lanes.applyInPandasWithState(
+        _update_lane,
+        f"{_KEPT_SCHEMA}, is_deleted boolean, was_kept boolean",
+        "steps array<bigint>, paths array<string>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def _mark_losers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        newer = batch.sort_values(["step", "path"], ascending=False).groupby("run_id").cumcount()
+        yield batch.assign(loses=newer.sort_index() >= batch["save_total_limit"])
+
+
+def _update_lane(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    (run_id, lane), kept = key, list(zip(*state.get)) if state.exists else []
+    ranks = {path: rank for rank, (_, path) in enumerate(kept, 1)}
+    for arrived in arrivals:
+        limit = 0 if lane else arrived["save_total_limit"].iat[0]
+        rivals = sorted([*kept, *zip(arrived["step"].tolist(), arrived["path"])], reverse=True)
+        kept, beaten = rivals[:limit], rivals[limit:]
+        if expired := [(path, run_id, step, 0, True, path in ranks) for step, path in beaten]:
+            yield pd.DataFrame(expired, columns=_VERDICT_COLUMNS)
+    ranked = ((path, run_id, step, rank) for rank, (step, path) in enumerate(kept, 1))
+    if moved := [(*row, False, True) for row in ranked if ranks.get(row[0]) != row[-1]]:
+        state.update(tuple(map(list, zip(*kept))))
+        yield pd.DataFrame(moved, columns=_VERDICT_COLUMNS)

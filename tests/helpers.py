@@ -126,22 +126,6 @@ def write_shard(path: Path, rows: list[dict]) -> None:
             file.writelines(json.dumps(row) + "\n" for row in rows)
 
 
-def rows_scanned(df: DataFrame) -> int:
-    """Run ``df``, and count the rows that its file scans hand to the rest of the plan."""
-
-    def below(node) -> int:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        if node.nodeName().startswith("Scan"):
-            return node.metrics().apply("numOutputRows").value()
-        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    df.collect()
-    return below(df._jdf.queryExecution().executedPlan())
-
-
 def shuffles_of(df: DataFrame, column: str) -> list[str]:
     """The column lists of the planned shuffles that carry ``column``."""
     with redirect_stdout(io.StringIO()) as plan:

@@ -51,14 +51,6 @@ def test_a_path_alone_reads_changes_on_top_of_their_base(spark, folder):
     assert_rows(Table(spark, folder, "live").read(), [(1, None, "kept"), (2, 1, "new")])
 
 
-def test_a_lookup_of_many_keys_misses_none(spark, folder):
-    table = KeyedTable(spark, folder, key=["id"], locate_by=["id"])
-    table.merge(spark.range(5000))
-    wanted = spark.range(0, 5000, 25)
-    assert wanted.subtract(table.near(wanted, "id bigint")).isEmpty()
-    assert table.near(wanted.limit(0), "id bigint").isEmpty()
-
-
 def test_a_replayed_delivery_writes_nothing(spark, folder):
     table = KeyedTable(spark, folder, key=["id"])
     for _ in range(2):

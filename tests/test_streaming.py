@@ -20,7 +20,7 @@ from lmfeed.sources.tables import read_stream, read_table, table_path
 from lmfeed.streaming import monitoring
 from lmfeed.streaming.retention import expired_checkpoints, stream_checkpoint_retention
 from lmfeed.streaming.token_cache import stream_token_cache
-from tests.helpers import assert_rows, plain_example, rows_of, rows_scanned
+from tests.helpers import assert_rows, plain_example, rows_of
 
 
 @pytest.fixture
@@ -73,7 +73,9 @@ def test_run_progress(follow, table, output_dir):
     assert_rows(stored, rows_of(run_progress(table("step_log"), runs).drop("loss_text")))
 
 
-def test_interval_loss(spark, follow, table, output_dir, as_if_large):
+@pytest.mark.parametrize("piece", [4, monitoring.STEPS_PER_PIECE])
+def test_interval_loss(spark, follow, table, output_dir, as_if_large, monkeypatch, piece):
+    monkeypatch.setattr(monitoring, "STEPS_PER_PIECE", piece)
     runs = table("train_runs")
     stored = follow("step_log", lambda s: monitoring.stream_interval_loss(s, runs, output_dir))
     assert_rows(stored, rows_of(interval_loss(table("step_log"), runs)))
@@ -155,24 +157,21 @@ EVENT = "1L AS attempt", "step AS global_step", "TIMESTAMP_NTZ '2025-01-01' AS l
     ],
     ids=["retention", "losses", "activity"],
 )
-def test_one_runs_delivery_reads_a_small_share_of_a_large_store(
+def test_a_delivery_from_many_runs_reads_no_stored_table_and_only_their_state(
     spark, folder, output_dir, monkeypatch, configure, name, columns, job
 ):
-    def deliver(runs: int, step: int) -> None:
+    def deliver(runs: int, step: int) -> list[tuple[int, int]]:
         rows = spark.range(runs).selectExpr("string(id) AS run_id", f"{step}L AS step")
         rows.selectExpr("run_id", *columns).write.parquet(f"{folder}/inbox/{step}")
-        job(read_stream(spark, f"{folder}/inbox", name), output_dir).query.awaitTermination()
-
-    def watched(*arguments):
-        scanned.append(rows_scanned(stored_rows(*arguments)))
-        return stored_rows(*arguments)
+        query = job(read_stream(spark, f"{folder}/inbox", name), output_dir).query
+        query.awaitTermination()
+        return [(own.numRowsUpdated, own.numRowsTotal) for own in query.lastProgress.stateOperators]
 
     configure("spark.sql.shuffle.partitions", 2)
-    deliver(runs=100_000, step=10)
-    scanned, stored_rows = [], Table._rows
-    monkeypatch.setattr(Table, "_rows", watched)
-    deliver(runs=1, step=20)
-    assert 0 < sum(scanned) < 10_000
+    deliver(runs=3000, step=10)
+    monkeypatch.setattr(Table, "scan", lambda *_: pytest.fail("a stored table was read"))
+    states = deliver(runs=200, step=20)
+    assert states and all(updated == 200 and total >= 3000 for updated, total in states)
 
 
 def test_a_stream_without_deliveries_has_an_empty_table(spark, table, folder, output_dir):
