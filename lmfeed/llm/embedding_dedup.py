@@ -4,9 +4,12 @@ A pass gives each vector a key made of the signs of random projections. Vectors
 tend to share a long prefix, so they lie close in the order of keys, where each is compared with a
 window of its neighbours. Verified links of all passes are united into components.
 
-The miss rate rests on comparing all pairs in a bucket, the vectors that share a short prefix. So a
-bucket that outgrows the window, or that a splitter cuts, is then finished in tiles, and the rate
-holds at any density. Last, links are counted exactly inside each component.
+The miss rate rests on comparing all pairs in a bucket, the vectors that share a prefix. A sample
+shows how dense the vectors are, and denser ones get a longer prefix and more passes. A bucket that
+still outgrows the window, or that a splitter cuts, is finished in tiles, so the rate always holds.
+
+Last, links are counted inside each component. One that is large and wide, such as a long chain,
+is searched in passes again, and a pair counts in the first pass that brings it together.
 
 The passes carry each vector rounded to one byte per number, with the angle that rounding turned it
 by. That decides nearly all pairs for certain, and the rest are settled on the full vectors.
@@ -16,74 +19,38 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import finite, named
 from lmfeed.llm.arrays import matrix, row_lists
 from lmfeed.llm.columns import broadcast_if_few, uniform
 from lmfeed.llm.components import connected_components, spanning_links, with_component
+from lmfeed.llm.link_counts import count_links
+from lmfeed.llm.projections import Projections, block_pairs, by_length, unit_vectors
 from lmfeed.llm.tasks import materialize_and_free, prepare_tasks
-from lmfeed.operators.partitioning import attach, hash_salt
 from lmfeed.session import materialize
 
-# A key has this many signs. Its other bits are a hash that lets splitters cut through equal signs.
-SIGN_BITS = 40
 # The passes that share one shuffle. A wave is stored before the next starts, which bounds both the
 # disk in use and the work that a lost executor costs.
 PASSES_PER_WAVE = 8
 # The vectors whose keys are collected to choose splitters, at most.
 MAX_SPLITTER_SAMPLE = 1 << 14
-# The vectors on one side of a tile in the exact count, on average.
-BLOCK_VECTORS = 1024
-# The same for the tiles of a bucket. They hold codes, and are compared a block at a time.
-BUCKET_BLOCK_VECTORS = 8192
-# A component of more distinct vectors gets a centre: the mean of about this many.
-CENTRE_SAMPLE = 64
+# The vectors that are collected to measure the density.
+DENSITY_SAMPLE = 512
+# The vectors on one side of a bucket's tile, on average, and those that are compared at once.
+BUCKET_BLOCK_VECTORS, _STEP_VECTORS = 8192, 1024
 
 _WINDOWS_PER_RANGE, _SAMPLES_PER_RANGE, _ROWS_PER_STEP = 16, 8, 256
 _ANGLE_UNIT = 1e-3  # in radians
 _FOUND = "node bigint, anchor bigint, range bigint, sure boolean"
 
 
-@dataclass(frozen=True)
-class Projections:
-    """What makes two vectors near duplicates, and how surely they are found."""
-
-    threshold: float = 0.9  # the least cosine of a link
-    window: int = 1024  # the earlier neighbours that a vector meets in a pass
-    miss_rate: float = 0.01  # for a lone pair right at the threshold; it falls steeply above
-    seed: int = 0
-
-    def bits(self, vectors: int) -> float:
-        """The signs that a bucket shares, at most. Two spare ones make most fit the window."""
-        return math.log2(max(vectors / self.window, 1)) + 2
-
-    def passes(self, vectors: int) -> int:
-        """The passes after which only ``miss_rate`` of links have never shared a bucket."""
-        meets = (1 - math.acos(self.threshold) / math.pi) ** self.bits(vectors)
-        return math.ceil(math.log(self.miss_rate) / math.log(max(1 - meets, self.miss_rate)))
-
-    def keys(self, units: np.ndarray, ties: np.ndarray, number: int) -> np.ndarray:
-        """The non-negative keys of some vectors in one pass."""
-        planes = np.random.default_rng([self.seed, number]).normal(size=(units.shape[1], SIGN_BITS))
-        signs = (units @ planes > 0) @ (1 << 62 - np.arange(SIGN_BITS))
-        return signs | ties & (1 << 63 - SIGN_BITS) - 1
-
-    def doubt(self, error: float, length: int) -> tuple[float, float]:
-        """The cosines between which a pair may or may not be a link, if its angle may be off by
-        ``error`` and the cosine is a single-precision sum of ``length`` products."""
-        angle, rounding = math.acos(self.threshold), (length + 8) * 2.0**-22
-        high = math.cos(angle - error) + rounding if angle > error else math.inf
-        return math.cos(min(angle + error, math.pi)) - rounding, high
-
-
 def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projections()) -> DataFrame:
     """One row per row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
@@ -110,7 +77,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projectio
     members = with_component(nodes, _components(nodes, settings))
     groups = members.groupBy("component").agg(*named(size="count(*)", component_id="min(first_id)"))
     groups = broadcast_if_few(materialize(groups.where("size > 1")))
-    counts = _count_links(members.join(groups, "component"), settings.threshold)
+    counts = count_links(members.join(groups, "component"), settings)
     classes = nodes.join(counts, "node", "left").selectExpr(
         "digest",
         "copies - 1 + coalesce(links, 0) AS n_links",
@@ -127,28 +94,19 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Projections = Projectio
     )
 
 
-def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = matrix(embeddings).astype(np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that no square overflows
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _prefix_bits(nodes: DataFrame, count: int, settings: Projections) -> float:
+    """The signs that a bucket shares. With two spare ones, most fit the window if none is dense."""
+    least = math.log2(max(count / settings.window, 1)) + 2
+    sample = nodes.where(uniform("digest") < DENSITY_SAMPLE / max(count, 1)).select("embedding")
+    parts = by_length(sample.toArrow().combine_chunks().to_batches())
+    return max((settings.cheapest_bits(units, count, least) for _, units in parts), default=least)
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches of nodes whose vectors have one length, with their unit vectors."""
-    for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            part = batch.filter(lengths == length)
-            yield part, _units(part["embedding"])
-
-
-def _splitters(nodes: DataFrame, settings: Projections) -> np.ndarray:
+def _splitters(nodes: DataFrame, count: int, passes: int, settings: Projections) -> np.ndarray:
     """For each pass, the keys that cut its order into ranges. They depend on the vectors alone."""
-    count = nodes.count()
-    passes = settings.passes(count)
 
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, units in _by_length(batches):
+        for part, units in by_length(batches):
             keys = [settings.keys(units, part["tie"].to_numpy(), n) for n in range(passes)]
             yield pa.record_batch({"keys": row_lists(np.column_stack(keys))})
 
@@ -177,10 +135,13 @@ def _decode(codes: pa.Array) -> np.ndarray:
 
 def _components(nodes: DataFrame, settings: Projections) -> DataFrame:
     """``node, component``, from the links of all pairs that share a window or a bucket."""
-    waves = list(batched(enumerate(_splitters(nodes, settings)), PASSES_PER_WAVE))
+    count = nodes.count()
+    bits = _prefix_bits(nodes, count, settings)
+    splitters = _splitters(nodes, count, settings.passes(bits), settings)
+    waves = list(batched(enumerate(splitters), PASSES_PER_WAVE))
     nodes = nodes.select("node", "tie", "embedding")
     components = connected_components(_window_links(nodes, waves, settings))
-    further = materialize(_bucket_links(nodes, components, waves, settings))
+    further = materialize(_bucket_links(nodes, components, waves, int(bits), settings))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -189,7 +150,7 @@ def _post(nodes: DataFrame, wave: tuple, settings: Projections) -> DataFrame:
     ids = nodes.drop("tie", "embedding").columns
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, units in _by_length(batches):
+        for part, units in by_length(batches):
             encoded = {name: part[name] for name in ids} | _encode(units)
             for number, bounds in wave:
                 keys = settings.keys(units, part["tie"].to_numpy(), number)
@@ -204,7 +165,7 @@ def _settle(found: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The ``sure`` links, and those that the full vectors confirm among the doubtful nodes."""
 
     def settle(doubtful: pa.Table) -> pa.Table:
-        units, ids = _units(doubtful["embedding"]), doubtful["node"].to_numpy()
+        units, ids = unit_vectors(doubtful["embedding"]), doubtful["node"].to_numpy()
         a, b = spanning_links(len(ids), *np.nonzero(units @ units.T >= threshold))
         return pa.table({"node": ids[a], "anchor": ids[b]})
 
@@ -281,7 +242,7 @@ def _slide(batches: Iterator[pa.RecordBatch], settings: Projections) -> Iterator
 
 
 def _bucket_links(
-    nodes: DataFrame, components: DataFrame, waves: list[tuple], settings: Projections
+    nodes: DataFrame, components: DataFrame, waves: list[tuple], bits: int, settings: Projections
 ) -> DataFrame:
     """Links between ``components``, in all buckets that no window saw whole.
 
@@ -291,8 +252,7 @@ def _bucket_links(
     crowds = components.groupBy("component").count().where(F.col("count") >= settings.window)
     crowds = broadcast_if_few(crowds.selectExpr("component", "component AS crowd"))
     members = with_component(nodes, components).join(crowds, "component", "left")
-    shift = 63 - int(settings.bits(nodes.count()))
-    bucket = F.xxhash64(F.shiftright("range", 20), F.shiftright("key", shift))
+    bucket = F.xxhash64(F.shiftright("range", 20), F.shiftright("key", 63 - bits))
     totals = named(
         size="sum(size)",
         cut="min(first) < max(last)",
@@ -317,7 +277,7 @@ def _bucket_links(
         rows = posted.join(broadcast_if_few(unfinished), "bucket").selectExpr(
             "*", "key AS tie", "(crowd = core_crowd) IS TRUE AS core"
         )
-        tiles = _tiles(rows, "bucket", ["node", "component", "code", "turned"])
+        tiles = block_pairs(rows, "bucket", ["node", "component", "code", "turned"])
         found = tiles.applyInArrow(lambda tile: _search_tile(tile, settings), _FOUND)
         # Only a join with an empty side could end while a stage of the other is still running.
         return found.limit(0) if unfinished.isEmpty() else materialize_and_free(found)
@@ -331,7 +291,7 @@ def _search_tile(tile: pa.Table, settings: Projections) -> pa.Table:
     bucket, *sides = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     units, turned = _decode(tile["code"]), tile["turned"].to_numpy()
     places = (np.flatnonzero(block == side) for side in sides)
-    parts = (np.split(own, range(BLOCK_VECTORS, len(own), BLOCK_VECTORS)) for own in places)
+    parts = (np.split(own, range(_STEP_VECTORS, len(own), _STEP_VECTORS)) for own in places)
     steps = []
     for (i, a), (j, b) in product(*map(enumerate, parts)):
         if sides[0] == sides[1] and i > j:
@@ -346,85 +306,3 @@ def _search_tile(tile: pa.Table, settings: Projections) -> pa.Table:
         sure, step_id = cosines[one, other] >= high, hash((bucket, *sides, i, j))
         steps.append(_step_links(nodes[both], one, len(a) + other, sure, step_id))
     return pa.Table.from_batches(steps)
-
-
-def _tiles(rows: DataFrame, group: str, carried: list[str]) -> GroupedData:
-    """Each group's pairs of blocks, ``low`` and ``high``, except those within its core."""
-    return (
-        rows.where("rim_blocks > 0")
-        .selectExpr(
-            *[group, *carried],
-            "if(core, rim_blocks + pmod(tie, core_blocks), pmod(tie, rim_blocks)) AS block",
-            "explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1)) AS facing",
-        )
-        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
-        .groupBy(group, "low", "high")
-    )
-
-
-def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """``node, component_id, links``: the rows linked to a node, without its own copies.
-
-    Links within a component's core need no comparing, so a tight crowd takes linear work. The
-    rest, its rim, meets itself and the core in tiles, which emit one count per node and no pair.
-    """
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        units = _units(tile["embedding"])
-        block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = units[a] @ units[b].T >= threshold
-        linked = np.triu(linked, 1) if low == high else linked
-        links = np.zeros(len(tile), np.int64)
-        links[a] += linked @ copies[b]
-        links[b] += copies[a] @ linked
-        return tile.select(["node", "component_id"]).append_column("links", [links])
-
-    members = materialize(_with_core(members, threshold))
-    totals = named(
-        core_copies="sum(if(core, copies, 0))",
-        core_blocks=f"ceil(count_if(core) / {BLOCK_VECTORS})",
-        rim_blocks=f"ceil(count_if(NOT core) / {BLOCK_VECTORS})",
-    )
-    sizes = materialize(members.groupBy("component").agg(*totals))
-    members = members.join(broadcast_if_few(sizes), "component")
-    in_core = members.where("core").selectExpr("node", "component_id", "core_copies - copies")
-    return (
-        _tiles(members, "component", ["component_id", "node", "copies", "embedding"])
-        .applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
-        .union(in_core)
-        .groupBy("node", "component_id")
-        .agg(F.sum("links").alias("links"))
-    )
-
-
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``core``: whether a node is within half a link's angle of its component's centre.
-
-    Any two such nodes link, by the triangle inequality. That holds for any centre, so the mean of
-    a few members will do.
-    """
-    least = math.cos(math.acos(threshold) / 2) + 1e-9
-
-    def mean(sample: pa.Table) -> pa.Table:
-        total = _units(sample["embedding"]).sum(axis=0, keepdims=True)
-        centre = row_lists(total / max(np.linalg.norm(total), 1e-9))
-        return pa.table({"component": sample["component"][:1], "centre": centre})
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, units in _by_length(batches):
-            core = np.array(part["centre"].is_valid())
-            if core.any():
-                core[core] = (units[core] * matrix(part["centre"].drop_null())).sum(axis=1) > least
-            yield part.drop_columns("centre").append_column("core", core)
-
-    sampled = f"size > {CENTRE_SAMPLE} AND pmod(tie, ceil(size / {CENTRE_SAMPLE})) = 0"
-    centres = materialize(
-        members.where(sampled)
-        .groupBy("component")
-        .applyInArrow(mean, "component bigint, centre array<double>")
-    )
-    members = members.select("component", "component_id", "node", "copies", "tie", "embedding")
-    centred = attach(members, centres, ["component"], hash_salt(members.sparkSession, "node"))
-    return centred.mapInArrow(mark, members.withColumn("core", F.lit(True)).schema.toNullable())

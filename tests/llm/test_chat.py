@@ -13,7 +13,7 @@ import pytest
 from lmfeed.llm import chat
 from lmfeed.llm.chat import format_conversations, format_turns, read_back
 from lmfeed.llm.queries import chat_report, read_table
-from tests.helpers import assert_rows, data_dir, frame, shuffles_of
+from tests.helpers import assert_rows, data_dir, frame, rows_of, shuffles_of
 from tests.llm.samples import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lmfeed.llm import columns, embedding_dedup, queries
+from lmfeed.llm import columns, embedding_dedup, link_counts, queries
 from lmfeed.llm.embedding_dedup import Projections, near_duplicate_vectors
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.samples import smallest_reachable, with_clashes
@@ -31,7 +31,7 @@ def plain_classes(rows: np.ndarray) -> list[tuple]:
 
 
 def test_groups_far_larger_than_the_window_lose_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(link_counts, "BLOCK_VECTORS", 64)
     monkeypatch.setattr(columns, "MAX_BROADCAST_NUMBERS", 0)
     random = np.random.default_rng(0)
     lone = units(random.normal(size=(300, 32)))
@@ -47,7 +47,7 @@ def test_groups_far_larger_than_the_window_lose_no_link(spark, as_if_large, monk
 
 
 def test_tight_crowds_are_counted_exactly_with_or_without_a_rim(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 32)
+    monkeypatch.setattr(link_counts, "BLOCK_VECTORS", 32)
     random = np.random.default_rng(3)
     centres = units(random.normal(size=(3, 32)))
     crowds = [(0, 200, 0.99), (1, 150, 0.98), (1, 60, 0.975), (1, 70, 0.92), (2, 3, 0.99)]
@@ -127,8 +127,39 @@ def test_odd_vectors(spark):
     assert_rows(near_duplicate_vectors(with_clashes(frame(spark, COLUMNS, rows))), expected)
 
 
-def test_more_vectors_take_more_passes():
-    assert Projections().passes(10) < Projections().passes(10**5) < Projections().passes(10**8)
+def test_more_and_denser_vectors_take_longer_prefixes_and_far_less_than_all_pairs():
+    random, settings = np.random.default_rng(7), Projections()
+    scattered = units(random.normal(size=(300, 64)))
+    dense = at_cosine(scattered[[0] * 300], math.sqrt(0.7), random)
+    few, many, crowded = (
+        settings.cheapest_bits(sample, count)
+        for sample, count in ((scattered, 10**6), (scattered, 10**9), (dense, 10**9))
+    )
+    assert settings.passes(few) < settings.passes(many) < settings.passes(crowded)
+    keys = (settings.keys(dense, 0, number) >> 63 - crowded for number in range(400))
+    shared = np.mean([(own[:, None] == own).sum() - len(own) for own in keys]) / len(dense) ** 2
+    assert settings.passes(crowded) * shared < 0.15
+
+
+def test_a_long_chain_is_counted_in_passes(spark, monkeypatch, tmp_path):
+    random, chain = np.random.default_rng(8), [units(np.ones((1, 64)))]
+    while len(chain) < 6000:
+        chain.append(at_cosine(chain[-1], 0.98, random))
+    rows, path = np.vstack(chain), str(tmp_path / "vectors.parquet")
+    pq.write_table(pa.table({"vec_id": range(len(rows)), "embedding": list(rows)}), path)
+    monkeypatch.setattr(link_counts, "BLOCK_VECTORS", 64)
+    tiled, block_pairs = [], link_counts.block_pairs
+
+    def count_and_pair(dealt, *arguments):
+        tiled.append(dealt.selectExpr("sum(rim_blocks)").first()[0])
+        return block_pairs(dealt, *arguments)
+
+    monkeypatch.setattr(link_counts, "block_pairs", count_and_pair)
+    found = near_duplicate_vectors(spark.read.parquet(path), Projections(window=64))
+    _, links, components, _ = map(np.array, zip(*rows_of(found)))
+    exact = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    assert not components.any() and (links <= exact).all() and links.sum() >= 0.99 * exact.sum()
+    assert tiled[0] < len(rows) * (len(rows) / 64) / 4
 
 
 def test_no_rows_give_no_rows(spark):
