@@ -79,8 +79,8 @@ def load_dataset(
     layout = find_layout(spark, folder, **declared)
     terms = parse_split_setting(setting) if setting else []
     splits = _files_by_split(layout, sorted({term.split for term in terms}))
-    keyed = [_keyed_texts(spark, folder, split, chosen) for split, chosen in splits.items()]
-    rows = materialize(union_by_name(spark, keyed, f"split string, {KEY} string, content string"))
+    scans = [(split, scan) for split, chosen in splits.items() for scan in scan_files(chosen)]
+    rows = _keyed_texts(spark, folder, scans)
     if not terms:
         terms = [SplitSlice(name) for (name,) in rows.select("split").distinct().collect()]
     return slice_splits(rows, terms or [SplitSlice("train")], KEY).select(
@@ -177,12 +177,14 @@ def _split_of(rows: DataFrame, by_path: str | None) -> Column:
     return F.lit(by_path) if by_path else F.coalesce(split_of_rows(rows), F.lit("train"))
 
 
-def _keyed_texts(spark: SparkSession, folder: str, split: str | None, chosen: FileSet) -> DataFrame:
+def _keyed_texts(
+    spark: SparkSession, folder: str, scans: list[tuple[str | None, Scan]]
+) -> DataFrame:
+    """``split``, key and ``content`` of the scans of some splits, stored."""
     tables, readings = [], []
-    for scan in scan_files(chosen):
+    for split, scan in scans:
         rows, text = scan.rows, text_column(scan, [KEY, "split"])
-        readings.append(Reading(text, None, scan.example))
-        common_reading(readings)
+        readings = [common_reading([*readings, Reading(text, None, scan.example)])]
         tables.append(
             rows.select(
                 _split_of(rows, split).alias("split"),
@@ -192,11 +194,14 @@ def _keyed_texts(spark: SparkSession, folder: str, split: str | None, chosen: Fi
             )
         )
     rows = union_by_name(spark, tables, f"split string, {KEY} string, content string")
-    if not rows.where(F.col(KEY).isNull()).isEmpty():
-        place = F.format_string("%s/%s:%d", _dataset(folder), "_file", "_in_file")
-        rows = number_in_file_order(rows, "_number", "_in_file")
-        rows = rows.withColumn(KEY, F.coalesce(KEY, F.sha2(place, 256)))
-    return rows.select("split", KEY, "content")
+    if all(KEY in scan.columns for _, scan in scans):
+        stored = materialize(rows.drop(*ORIGIN))
+        if stored.where(F.col(KEY).isNull()).isEmpty():
+            return stored
+    place = F.format_string("%s/%s:%d", _dataset(folder), "_file", "_in_file")
+    numbered = number_in_file_order(rows, "_number", "_in_file")
+    key = F.coalesce(KEY, F.sha2(place, 256)).alias(KEY)
+    return materialize(numbered.select("split", key, "content"))
 
 
 def _labelled(

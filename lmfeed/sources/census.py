@@ -9,8 +9,8 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
-import posixpath
 from functools import partial
+from itertools import islice, tee
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -22,10 +22,9 @@ from lmfeed.functions.sql import named
 from lmfeed.operators.examples import TEXT_COLUMNS
 from lmfeed.session import materialize
 from lmfeed.sources.layout import FileSet, LayoutError
-from lmfeed.sources.storage import Folder
+from lmfeed.sources.storage import Folder, unpacked
 
-# Arrow's name for each compression that it reads as Spark does, and those that only Spark reads.
-_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+# Compressions that only Spark reads. It then checks the headers itself, and fails if they differ.
 _HADOOP_CODECS = (".lz4", ".snappy", ".deflate")
 
 
@@ -96,14 +95,14 @@ def _read_footer(path: str, file: BinaryIO) -> FileFacts:
 
 
 def _read_header(path: str, file: BinaryIO) -> FileFacts:
-    extension, lines = posixpath.splitext(path)[1], [""]
-    if extension in _HADOOP_CODECS:
+    if path.endswith(_HADOOP_CODECS):
         return FileFacts(path, "", None)
-    stream = pa.input_stream(file, _CODECS.get(extension))
-    text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-    records = csv.reader(lines.append(line) or line for line in text)
+    text = io.TextIOWrapper(unpacked(file, path), "utf-8-sig", errors="replace", newline="")
+    lines, again = tee(text)
+    records = csv.reader(lines)
     names = [name or f"_c{place}" for place, name in enumerate(next(filter(None, records), []))]
-    record_end = lines[-1][len(lines[-1].rstrip("\r\n")) :] or "\n"
+    header = "".join(islice(again, records.line_num))
+    record_end = header[len(header.rstrip("\r\n")) :] or "\n"
     return FileFacts(path, _digest([names, record_end]), names, record_end)
 
 

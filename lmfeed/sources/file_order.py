@@ -19,6 +19,7 @@ from lmfeed.operators.splits import UnknownSplitError
 from lmfeed.session import materialize
 from lmfeed.sources.layout import FileSet, find_layout, unescaped
 from lmfeed.sources.scans import read_files
+from lmfeed.sources.storage import unpacked
 
 # A Parquet file is numbered in pieces of so many rows, so that no join key holds a whole file.
 ROWS_PER_PIECE = 1 << 18
@@ -113,6 +114,6 @@ def _marked_files(chosen: FileSet) -> DataFrame:
 
     def probe(path: str) -> tuple[str, bool]:
         with folder.open(path) as file:
-            return path, file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+            return path, unpacked(file, path).read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
     return folder.inspect(chosen.files.select("path"), probe, "_file string, _marked boolean")

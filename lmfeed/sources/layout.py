@@ -32,6 +32,7 @@ from lmfeed.session import materialize
 from lmfeed.sources import files
 from lmfeed.sources.cards import NEEDS_CARD_FILE, Card, SplitFiles, read_card
 from lmfeed.sources.storage import Folder, list_files, reach
+from lmfeed.sources.store import Table
 
 # The format that each file name extension stands for.
 EXTENSIONS = {"parquet": "parquet", "jsonl": "jsonl", "json": "jsonl", "csv": "csv", "txt": "text"}
@@ -46,6 +47,7 @@ _TOOL_FOLDER = r"_temporary|_spark_metadata|__pycache__|\.(git|cache|ipynb_check
 _NO_DATA = rf"(?i)(^|/)(({_DESCRIPTION}|{_MARKER}|{_TOOL_FILE})$|({_TOOL_FOLDER})/)"
 # Scripts, pictures and settings come with a dataset too, but a corpus of text may consist of them.
 _ATTACHMENT = r"(?i)\.(md|py|ya?ml|png|jpe?g|svg|pdf)$|(^|/)\.[^./]*$"
+_TABLE_MANIFEST = r"^v[0-9]{8}-[0-9a-f]{8}/manifest\.json$"
 
 
 class LayoutError(ValueError):
@@ -144,7 +146,8 @@ def find_layout(
 def list_data_files(spark: SparkSession, source: str) -> tuple[Folder, DataFrame]:
     """The folder of a corpus, and its files other than descriptions and markers.
 
-    Files count at any depth, also if their names start with an underscore or a dot.
+    Files count at any depth, also if their names start with an underscore or a dot. Of a table that
+    this library has stored, such as an imported corpus, only the current version counts.
     """
     root, pattern = source, None
     if not files.is_folder(spark, source):
@@ -154,8 +157,13 @@ def list_data_files(spark: SparkSession, source: str) -> tuple[Folder, DataFrame
     folder, path = reach(spark, root), F.col("path")
     listing = list_files(spark, folder).where(~path.rlike(_NO_DATA))
     if pattern:
-        listing = listing.where(matches_any(path, [pattern, f"{pattern}/**"]))
-    return folder, listing
+        return folder, listing.where(matches_any(path, [pattern, f"{pattern}/**"]))
+    if listing.where(path.rlike(_TABLE_MANIFEST)).isEmpty():
+        return folder, listing
+    version = Table(spark, source).current()
+    if version is None or version.merge_rule or version.assembly:
+        raise LayoutError(f"{source} is an incomplete table, or one that only Table.read resolves")
+    return list_data_files(spark, version.own_rows)
 
 
 def find_card(

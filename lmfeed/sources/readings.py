@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lmfeed.functions.sql import quoted
 from lmfeed.operators.examples import (
@@ -69,6 +69,14 @@ def common_reading(readings: Sequence[Reading]) -> Reading:
     return first
 
 
+def text_schema(id_col: str, text_col: str | None, members: list[str]) -> StructType | None:
+    """All that examples need of JSON objects, if the names of their members are enough to tell."""
+    texts = [name for name in ([text_col] if text_col else TEXT_COLUMNS) if name in members]
+    if not texts or id_col in members or TRAINING_COLUMNS[0] in members:
+        return None
+    return StructType([StructField(name, StringType()) for name in (texts[0], "split")])
+
+
 def text_column(scan: Scan, exclude: Sequence[str], text_col: str | None = None) -> str | None:
     """``text_col``, or else the column that ``choose_text_column`` finds in these files."""
     # JSON writers may leave out null members, and then a file of null texts has no text column.

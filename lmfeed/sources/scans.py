@@ -8,7 +8,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -78,16 +78,19 @@ def census_of(chosen: FileSet) -> DataFrame:
 
 
 def scan_files(
-    chosen: FileSet, schema: StructType | str | None = None, census: DataFrame | None = None
+    chosen: FileSet,
+    schema: StructType | str | None = None,
+    census: DataFrame | None = None,
+    schema_for: Callable[[list[str]], StructType | None] | None = None,
 ) -> list[Scan]:
     """One scan for each set of files with the same columns. A damaged record fails the job.
 
     ``schema`` picks columns by name and gives their types. Files without any column are left out.
-    Parquet files must hold as many rows as the dataset's card states.
+    Parquet files must hold as many rows as the dataset's card states. ``schema_for`` may tell from
+    the members of JSON Lines files which schema to read, and so spare the pass that infers it.
     """
     data_source(chosen.format)
-    spark = chosen.files.sparkSession
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = _as_struct(schema)
     if census is None:
         is_plain = chosen.count == 1 and chosen.format != "csv" and chosen.stated_rows is None
         census = _all_alike(chosen) if is_plain and schema is None else census_of(chosen)
@@ -101,11 +104,12 @@ def scan_files(
     examples = census.where(F.col("path").isin([min(paths) for paths in shapes.values()]))
     facts = {row.path: FileFacts(*row) for row in examples.collect()}
     copies = any(is_skipped for _, is_skipped in shapes) and _copy_skipped(chosen)
-    scans = [
-        _scan(spark, chosen, paths, facts[min(paths)], schema, copies if is_skipped else None)
-        for (_, is_skipped), paths in shapes.items()
-        if facts[min(paths)].columns != [] or chosen.format == "jsonl"
-    ]
+    scans, is_json = [], chosen.format == "jsonl"
+    for (_, is_skipped), paths in shapes.items():
+        own = facts[min(paths)]
+        wanted = schema or (is_json and schema_for and own.columns and schema_for(own.columns))
+        if is_json or own.columns != []:
+            scans.append(_scan(chosen, paths, own, wanted or None, copies if is_skipped else None))
     return sorted(scans, key=lambda scan: scan.example)
 
 
@@ -123,9 +127,13 @@ def union_by_name(
     Numbers widen. A column that is text in some tables is text in all, since reading ``007`` as a
     number would alter it. Names that differ only in case are refused rather than merged.
     """
-    if schema is not None or not tables:
-        empty = spark.read.schema(schema or StructType()).parquet()
+    first = _as_struct(schema) or StructType()
+    if not tables or not set(first.names) <= set(tables[0].columns):
+        empty = spark.read.schema(first).parquet()
         tables = [empty.select("*", *named(_file="''", _offset="0L")), *tables]
+    elif tables[0].columns[: len(first)] != first.names:
+        in_order = dict.fromkeys([*first.names, *tables[0].columns])
+        tables = [tables[0].select(*map(quoted, in_order)), *tables[1:]]
     types = defaultdict(set)
     for field in (field for table in tables for field in table.schema):
         types[field.name].add(field.dataType)
@@ -144,6 +152,10 @@ def union_by_name(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(as_text, tables))
 
 
+def _as_struct(schema: StructType | str | None) -> StructType | None:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _all_alike(chosen: FileSet, columns: list[str] | None = None) -> DataFrame:
     return chosen.files.select(
         "path", F.lit(""), F.lit(columns).cast("array<string>"), F.lit(None), F.lit(None)
@@ -151,14 +163,13 @@ def _all_alike(chosen: FileSet, columns: list[str] | None = None) -> DataFrame:
 
 
 def _scan(
-    spark: SparkSession,
     chosen: FileSet,
     paths: list[str],
     facts: FileFacts,
     schema: StructType | None,
     copies: Folder | None,
 ) -> Scan:
-    root = (copies or chosen.folder).root
+    spark, root = chosen.files.sparkSession, (copies or chosen.folder).root
     locations = [files.join(root, _name_of_copy(path) if copies else path) for path in paths]
     locations = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in sorted(locations)]
     source, options = data_source(chosen.format)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cache, partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from lmfeed.sources.cards import SplitFiles
 from lmfeed.sources.corpus import narrow_to_split, rows_of_split
 from lmfeed.sources.file_order import number_in_file_order
 from lmfeed.sources.layout import FileSet, find_layout
-from lmfeed.sources.readings import TrainingInput, common_reading, training_inputs
+from lmfeed.sources.readings import TrainingInput, common_reading, text_schema, training_inputs
 from lmfeed.sources.scans import ORIGIN, scan_files, union_by_name
 from lmfeed.sources.token_cache import content_signature
 
@@ -57,7 +57,8 @@ class OpenCorpus:
 
     def __init__(self, spark: SparkSession, source: CorpusSource):
         self.spark, self.source, self.layout = spark, source, None
-        self._scans = cache(partial(scan_files, schema=source.schema))
+        needed = partial(text_schema, source.id_col, source.text_col)
+        self._scans = lru_cache(1)(partial(scan_files, schema=source.schema, schema_for=needed))
         self._is_sliced = source.split is not None and not source.is_one_split
         terms = parse_split_setting(source.split) if self._is_sliced else []
         self._splits = sorted({term.split for term in terms}) or [source.split]
@@ -127,7 +128,8 @@ class OpenCorpus:
         if self.layout is None:
             return rows_of_split([self.spark.table(source.location)], split, source.allow_empty)[0]
         chosen = self._files_of(split)
-        scans = narrow_to_split(chosen, self._scans(chosen), split, source.allow_empty)
+        scans = scan_files(chosen, source.schema)
+        scans = narrow_to_split(chosen, scans, split, source.allow_empty)
         rows = union_by_name(self.spark, [scan.rows for scan in scans], source.schema)
         return _with_ids(rows, source.id_col)
 

@@ -33,6 +33,9 @@ FOLDERS_PER_WALK = 64
 # So few files are opened sooner than a job could be started for them.
 FEW_FILES = 32
 
+# Arrow's name for each compression that it reads as Spark does.
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 type Visitor = Callable[..., Iterable[tuple]]
 
 
@@ -180,6 +183,11 @@ def reach(spark: SparkSession, path: str) -> Folder:
     return Folder(root) if files.tasks_can_open(root) else HadoopFolder(spark, root)
 
 
+def unpacked(file: BinaryIO, path: str) -> BinaryIO:
+    """The content of an open file, which its name may say is compressed."""
+    return pa.input_stream(file, _CODECS.get(posixpath.splitext(path)[1]))
+
+
 def walk(folder: Folder, top: str, room: float = float("inf")) -> Iterator[Entry]:
     """The files at any depth below ``top``, and the folders beyond the ``room`` that it enters."""
     listings = [folder.entries(top)]

@@ -96,7 +96,7 @@ def test_line_order_does_not_depend_on_how_files_are_cut(
         "train/Z 100%+é.txt": "one\rtwo\r\n\n three  still three\x0c \nlast",
         "train/deep/marked.txt": "\ufeffmarked\n\ufeffalso marked\n",
         "train/empty.txt": "",
-        "train/packed.txt.gz": "packed\n",
+        "train/packed.txt.gz": "\ufeffpacked\n",
         "test/other.txt": "other\n",
     }
     for name, content in contents.items():

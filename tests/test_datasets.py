@@ -115,6 +115,12 @@ def test_the_card_alone_decides_and_every_column_is_kept(spark, dataset, folder)
     assert_rows(imported.missing_columns, lacking)
 
 
+def test_an_imported_table_is_a_corpus_in_its_current_version(spark, dataset, folder):
+    for _ in range(2):
+        import_all_columns(spark, [dataset("parquet")], f"{folder}/out")
+    assert_rows(load_corpus(spark, f"{folder}/out", "holdout").select("content"), [("held",)])
+
+
 def test_csv_values_take_a_type_only_if_that_alters_none(spark, dataset):
     found = load_all_columns(spark, [dataset("parquet"), dataset("csv", "007")], "train").rows
     assert_rows(found.where("n = 1").select("dataset", "stars"), [("parquet", "7"), ("csv", "007")])
