@@ -99,7 +99,7 @@ def _sync_shards(
     missing, readings = shards.missing(chosen), [part.reading for part in shards.parts(chosen)]
     piece_bytes = PIECE_BYTES_PER_CORE * entry.spark.sparkContext.defaultParallelism
     for piece in missing.pieces(piece_bytes, FILES_PER_PIECE):
-        inputs = corpus.inputs_of(piece, corpus.source.split)
+        inputs = corpus.inputs_of(piece, corpus.source.split, allow_empty=True)
         if all(found.rows.isEmpty() for found in inputs):
             continue
         reading = common_reading([*readings, *(found.reading for found in inputs)])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lmfeed.operators.splits import UnknownSplitError
 from lmfeed.sources.cards import SplitFiles
 from lmfeed.sources.layout import FileSet, Layout, find_layout, layout_of
-from lmfeed.sources.scans import ORIGIN, Scan, data_source, scan_files, union_by_name
+from lmfeed.sources.scans import ORIGIN, Scan, as_struct, data_source, scan_files, union_by_name
 from lmfeed.sources.storage import reach
 
 
@@ -42,7 +42,7 @@ def load_corpus(
     layout = find_layout(
         spark, source, format, by_split=split is not None, split_files=split_files, config=config
     )
-    return _load(spark, layout, split, schema, allow_empty)
+    return read_split(layout, split, schema, allow_empty).drop(*ORIGIN)
 
 
 def load_by_manifest(
@@ -60,7 +60,19 @@ def load_by_manifest(
     spark = manifest.sparkSession
     listed = manifest.select("path", "split", "status").distinct()
     listed = listed.selectExpr("*", "bigint(NULL) AS size", "bigint(NULL) AS modified")
-    return _load(spark, layout_of(reach(spark, folder), listed, format), split, schema, False)
+    return read_split(layout_of(reach(spark, folder), listed, format), split, schema).drop(*ORIGIN)
+
+
+def read_split(
+    layout: Layout, split: str | None, schema: StructType | str | None, allow_empty: bool = False
+) -> DataFrame:
+    """The rows of a split with all their columns, or those of ``schema``, and their ``ORIGIN``."""
+    chosen, schema = layout.files_of(split), as_struct(schema)
+    if schema is None:
+        chosen.require_files()
+    scans = narrow_to_split(chosen, scan_files(chosen, schema), split, allow_empty)
+    rows = union_by_name(chosen.files.sparkSession, [scan.rows for scan in scans], schema)
+    return rows.drop("split") if split and schema and "split" not in schema.names else rows
 
 
 def narrow_to_split(
@@ -96,17 +108,3 @@ def write_corpus(corpus: DataFrame, folder: str, format: str = "parquet") -> Non
 
 def _has_rows(tables: list[DataFrame]) -> bool:
     return not all(rows.isEmpty() for rows in tables)
-
-
-def _load(
-    spark: SparkSession,
-    layout: Layout,
-    split: str | None,
-    schema: StructType | str | None,
-    allow_empty: bool,
-) -> DataFrame:
-    chosen = layout.files_of(split)
-    if schema is None:
-        chosen.require_files()
-    scans = narrow_to_split(chosen, scan_files(chosen, schema), split, allow_empty)
-    return union_by_name(spark, [scan.rows for scan in scans], schema).drop(*ORIGIN)

@@ -98,13 +98,13 @@ def release_at_exit(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
-def file_signature(spark: SparkSession, path: str) -> str | None:
-    """A text that changes when the file is rewritten; None if ``path`` is no single file."""
+def file_facts(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """A file's qualified path, size and time in nanoseconds; None if ``path`` is no single file."""
     system, location = locate(spark, path)
     if not system.isFile(location):
         return None
     status = system.getFileStatus(location)
-    return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
+    return status.getPath().toString(), status.getLen(), status.getModificationTime() * 1_000_000
 
 
 @lru_cache(maxsize=64)

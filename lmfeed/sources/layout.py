@@ -43,7 +43,7 @@ _ENDING = rf"(?i)\.({'|'.join(EXTENSIONS)})(?:\.(?:gz|bz2|zst|lz4|snappy|deflate
 _DESCRIPTION = r"(readme|licen[cs]e|changelog)(\.(md|txt|rst))?|dataset_(infos?|dict)\.json"
 _MARKER = rf"_SUCCESS|{NEEDS_CARD_FILE}|_(common_)?metadata|_(started|committed)_\w+"
 _TOOL_FILE = r"\.[^/]*\.(crc|part)|\._[^/]*|\.DS_Store|\.git(attributes|ignore|keep)"
-_TOOL_FOLDER = r"_temporary|_spark_metadata|__pycache__|\.(git|cache|ipynb_checkpoints)"
+_TOOL_FOLDER = r"_temporary|__pycache__|\.(git|cache|ipynb_checkpoints)"
 _NO_DATA = rf"(?i)(^|/)(({_DESCRIPTION}|{_MARKER}|{_TOOL_FILE})$|({_TOOL_FOLDER})/)"
 # Scripts, pictures and settings come with a dataset too, but a corpus of text may consist of them.
 _ATTACHMENT = r"(?i)\.(md|py|ya?ml|png|jpe?g|svg|pdf)$|(^|/)\.[^./]*$"
@@ -130,8 +130,8 @@ def find_layout(
     With ``folder_per_split``, a file that would be unassigned takes the name of its top folder.
     See ``layout_of`` for the errors; without ``by_split``, none concerns splits.
     """
-    if split_files is None and (signature := files.file_signature(spark, source)):
-        return _single_file(spark, source, format, signature)
+    if split_files is None and (facts := files.file_facts(spark, source)):
+        return _single_file(spark, format, *facts)
     folder, listing = list_data_files(spark, source)
     if format != "text":
         listing = listing.where(~F.col("path").rlike(_ATTACHMENT))
@@ -250,14 +250,13 @@ def unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _single_file(spark: SparkSession, path: str, format: str | None, signature: str) -> Layout:
+def _single_file(
+    spark: SparkSession, format: str | None, path: str, size: int, modified: int
+) -> Layout:
     """A file that the user names is read whatever its name says, by default as Parquet."""
-    location, size, modified = signature.rsplit(":", 2)
-    root, name = posixpath.split(location)
-    listing = spark.sql(
-        "SELECT * FROM VALUES (?, bigint(?), bigint(?) * 1000000) AS listing(path, size, modified)",
-        args=[name, size, modified],
-    )
+    (root, name), signature = posixpath.split(path), f"{path}:{size}:{modified}"
+    only_row = "VALUES (?, bigint(?), bigint(?)) AS listing(path, size, modified)"
+    listing = spark.sql(f"SELECT * FROM {only_row}", args=[name, size, modified])
     ending = re.search(_ENDING, name)
     format = format or (EXTENSIONS[ending[1].lower()] if ending else "parquet")
     alone = FileSet(reach(spark, f"{root}/"), format, listing, 1, int(size), signature=signature)

@@ -90,7 +90,10 @@ def scan_files(
     the members of JSON Lines files which schema to read, and so spare the pass that infers it.
     """
     data_source(chosen.format)
-    schema = _as_struct(schema)
+    schema = as_struct(schema)
+    if schema and not chosen.split and "split" not in schema.names:
+        # Without this column, the rows of all splits would pass for training data.
+        schema = StructType([*schema, StructField("split", StringType())])
     if census is None:
         is_plain = chosen.count == 1 and chosen.format != "csv" and chosen.stated_rows is None
         census = _all_alike(chosen) if is_plain and schema is None else census_of(chosen)
@@ -127,7 +130,7 @@ def union_by_name(
     Numbers widen. A column that is text in some tables is text in all, since reading ``007`` as a
     number would alter it. Names that differ only in case are refused rather than merged.
     """
-    first = _as_struct(schema) or StructType()
+    first = as_struct(schema) or StructType()
     if not tables or not set(first.names) <= set(tables[0].columns):
         empty = spark.read.schema(first).parquet()
         tables = [empty.select("*", *named(_file="''", _offset="0L")), *tables]
@@ -152,7 +155,7 @@ def union_by_name(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(as_text, tables))
 
 
-def _as_struct(schema: StructType | str | None) -> StructType | None:
+def as_struct(schema: StructType | str | None) -> StructType | None:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
@@ -199,7 +202,8 @@ def _scan(
         metadata["file_block_start"].alias("_offset"),
         *([metadata["row_index"].alias("_index")] if chosen.format == "parquet" else []),
     ]
-    partitions = _partition_columns(paths, [*columns, *["split"] * bool(chosen.split)], schema)
+    is_implied = chosen.split and not (schema and "split" in schema.names)
+    partitions = _partition_columns(paths, [*columns, "split"] if is_implied else columns, schema)
     rows = rows.select(*map(quoted, wanted), *origin)
     rows = rows.select("*", *partitions) if partitions else rows
     return Scan(rows, columns, chosen.format, facts.path)

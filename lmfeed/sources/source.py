@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lmfeed.operators.examples import is_tokenized, select_text, training_columns
 from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_splits
 from lmfeed.sources.cards import SplitFiles
-from lmfeed.sources.corpus import narrow_to_split, rows_of_split
+from lmfeed.sources.corpus import narrow_to_split, read_split, rows_of_split
 from lmfeed.sources.file_order import number_in_file_order
 from lmfeed.sources.layout import FileSet, find_layout
 from lmfeed.sources.readings import TrainingInput, common_reading, text_schema, training_inputs
@@ -109,10 +109,10 @@ class OpenCorpus:
         return select_text(rows, source.id_col, source.text_col)
 
     def inputs_of(
-        self, chosen: FileSet, split: str | None, check: bool = False
+        self, chosen: FileSet, split: str | None, allow_empty: bool
     ) -> list[TrainingInput]:
-        """With ``check``, a split that these files lack is unknown."""
-        scans = narrow_to_split(chosen, self._scans(chosen), split, allow_empty=not check)
+        """What examples are made from in some of the files, for each shape of file."""
+        scans = narrow_to_split(chosen, self._scans(chosen), split, allow_empty)
         return training_inputs(scans, self.source.id_col, self.source.text_col)
 
     def _selected(self, load: Callable[[str | None], DataFrame], id_col: str) -> DataFrame:
@@ -127,25 +127,18 @@ class OpenCorpus:
         source = self.source
         if self.layout is None:
             return rows_of_split([self.spark.table(source.location)], split, source.allow_empty)[0]
-        chosen = self._files_of(split)
-        scans = scan_files(chosen, source.schema)
-        scans = narrow_to_split(chosen, scans, split, source.allow_empty)
-        rows = union_by_name(self.spark, [scan.rows for scan in scans], source.schema)
+        rows = read_split(self.layout, split, source.schema, source.allow_empty)
         return _with_ids(rows, source.id_col)
 
     def _needed_columns(self, split: str | None) -> DataFrame:
-        inputs = self.inputs_of(self._files_of(split), split, check=not self.source.allow_empty)
-        if not inputs:
+        chosen, allow_empty = self.layout.files_of(split), self.source.allow_empty
+        if not (self.source.schema or allow_empty):
+            chosen.require_files()
+        if not (inputs := self.inputs_of(chosen, split, allow_empty)):
             return self.spark.read.schema("example_id bigint, text string").parquet()
         common_reading([found.reading for found in inputs])
         return _with_ids(union_by_name(self.spark, [found.rows for found in inputs]), "example_id")
 
-    def _files_of(self, split: str | None) -> FileSet:
-        chosen = self.layout.files_of(split)
-        if not (self.source.schema or self.source.allow_empty):
-            chosen.require_files()
-        return chosen
-
 
 def _with_ids(rows: DataFrame, id_col: str) -> DataFrame:
     return (rows if id_col in rows.columns else number_in_file_order(rows, id_col)).drop(*ORIGIN)

@@ -53,6 +53,7 @@ def test_a_split_may_be_a_column_a_plain_folder_or_the_whole_corpus(spark, folde
     rows.where("split = 'test'").drop("split").write.parquet(f"{folder}/folders/test")
     rows.drop("split").write.parquet(f"{folder}/whole")
     assert_rows(load_corpus(spark, f"{folder}/column", "test"), [(2, "b", "test")])
+    assert_rows(load_corpus(spark, f"{folder}/column", schema=COLUMNS), [(1, "a")])
     assert_rows(load_corpus(spark, "corpus_table", "test", "table"), [(2, "b", "test")])
     assert_rows(load_corpus(spark, f"{folder}/folders", "test"), [(2, "b")])
     assert_rows(load_corpus(spark, f"{folder}/whole"), [(1, "a"), (2, "b")])
