@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import named
 from lmfeed.operators.ordering import with_block_starts
+from lmfeed.sources import files
 from lmfeed.sources.layout import FileSet
 from lmfeed.sources.readings import Reading
 from lmfeed.sources.store import KeyedTable, Table, Version
@@ -51,7 +52,7 @@ class ShardCache:
         """The files that have been added or rewritten, or that a stopped run did not get to."""
         if not self._index.exists():
             return chosen
-        return chosen.narrowed(chosen.files.join(self._index.read(), _FILE_KEY, "left_anti"))
+        return chosen.narrowed(chosen.files.join(self._stored(), _FILE_KEY, "left_anti"))
 
     def parts(self, chosen: FileSet) -> list[Part]:
         if not self._index.exists():
@@ -107,8 +108,14 @@ class ShardCache:
         facts = {"signature": chosen.signature}
         return self._report.replace(present.hint("rebalance"), properties=facts)
 
+    def _stored(self) -> DataFrame:
+        """The index, without the parts that housekeeping has cleared."""
+        names = files.names(self.spark, files.join(self.path, "parts"))
+        complete = [name for name in names if self._part(name).exists()]
+        return self._index.read().where(F.col("part").isin(complete))
+
     def _stretches(self, chosen: FileSet) -> DataFrame:
-        return self._index.read().where("examples > 0").join(chosen.files, _FILE_KEY, "left_semi")
+        return self._stored().where("examples > 0").join(chosen.files, _FILE_KEY, "left_semi")
 
     def _part(self, name: str) -> Table:
         return Table(self.spark, self.path, "parts", name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lmfeed.operators.examples import is_tokenized, select_text, training_columns
 from lmfeed.operators.splits import SplitSlice, parse_split_setting, select_splits
+from lmfeed.sources import files
 from lmfeed.sources.cards import SplitFiles
 from lmfeed.sources.corpus import narrow_to_split, read_split, rows_of_split
 from lmfeed.sources.file_order import number_in_file_order
@@ -73,9 +74,9 @@ class OpenCorpus:
         return None if self._is_sliced else self.layout and self.layout.files_of(self.source.split)
 
     def gains_from_shards(self) -> bool:
-        """Whether caching by file saves work: there are several, or rows have to be numbered."""
+        """Whether caching by file saves work: not for a single file that has its own ids."""
         chosen = self.whole_files()
-        if chosen is None or chosen.count != 1:
+        if chosen is None or not files.file_facts(self.spark, self.source.location):
             return chosen is not None
         return any(self.source.id_col not in scan.rows.columns for scan in self._scans(chosen))
 

@@ -91,9 +91,11 @@ class Table:
         """The newest complete version, if there is one."""
         for name in reversed(self._version_names()):
             folder = files.join(self.path, name)
-            if files.exists(self.spark, files.join(folder, "rows", "_SUCCESS")):
+            if self._is_marked(files.join(folder, "rows")):
                 text = files.read_bytes(self.spark, files.join(folder, "manifest.json"))
-                return self._version(name, json.loads(text))
+                version = self._version(name, json.loads(text))
+                if not version.assembly or all(map(self._is_marked, version.parts)):
+                    return version
         return None
 
     def exists(self) -> bool:
@@ -225,6 +227,9 @@ class Table:
         parts = [*earlier_parts, files.join(folder, "rows")]
         return Version(number, folder, schema, parts, dict(properties or {}), self.merge_rule)
 
+    def _is_marked(self, rows_folder: str) -> bool:
+        return files.exists(self.spark, files.join(rows_folder, "_SUCCESS"))
+
     def _version_names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.names(self.spark, self.path)))
 
