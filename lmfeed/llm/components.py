@@ -17,13 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node adopts its smallest neighbour as parent and then skips to its grandparent, and its other
     links move up to the parents. Paths halve, and the links never grow in number.
     """
-    edges = (
-        links.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS target", "true AS moved")
-    )
-    edges = materialize(edges)
-    while not edges.where("moved").isEmpty():
+    edges = links.toDF("a", "b").where("a != b")
+    edges = materialize(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS target"))
+    while not _is_forest_of_stars(edges):
         parents = broadcast_if_few(materialize(edges.groupBy("node").agg(F.min("target"))))
         edges = materialize(
             edges.join(parents.toDF("node", "parent"), "node")
@@ -32,15 +28,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr(
                 "if(target = parent, node, greatest(parent, above)) AS node",
                 "least(parent, above) AS target",
-                "target != parent OR target != above AS moved",
             )
             .where("node != target")
-            .groupBy("node", "target")
-            .agg(F.max("moved").alias("moved"))
+            .distinct()
         )
     return edges.selectExpr("node", "target AS component")
 
 
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether no node has two targets, and no target has one."""
+    ends = edges.selectExpr("stack(2, node, false, target, true) AS (id, is_target)")
+    roles = F.count_if(~F.col("is_target")) + F.max("is_target").cast("int")
+    return ends.groupBy("id").agg(roles.alias("roles")).where("roles > 1").isEmpty()
+
+
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component`` to rows that have a ``node``; an unlinked node is its own component."""
     labelled = nodes.join(broadcast_if_few(components), "node", "left")

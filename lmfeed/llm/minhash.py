@@ -10,8 +10,8 @@ the long ones are skipped, and probed through the signatures once two sets have
 The aim is components, so no pair is looked at whose ends are already connected. A set is first
 tried against one pivot per list, which connects a large group of near copies in linear work.
 Lists that still hold several components are then searched in full, in tiles of bounded size. Pages
-that fill in one template crowd such lists without linking. A set leaves them beforehand if too few
-of its shingles occur in any other component there, which loses no link.
+that fill in one template crowd such lists without linking. There, sets that have too many shingles
+to themselves to link with each other do not meet, which loses no link.
 """
 
 from __future__ import annotations
@@ -40,8 +40,6 @@ BLOCK_SETS = 1024
 # The partners that a set tries in the first full search. Each further search tries this many
 # times more, until no set has untried candidates.
 FANOUT = 16
-# A list is crowded if so many of its members are outside its leading component.
-CROWDED_STRAYS = 32
 
 _ROWS_PER_STEP, _NUMBERS_PER_STEP = 64, 1 << 20
 
@@ -168,18 +166,24 @@ def _connect(nodes: DataFrame, settings: MinHash) -> DataFrame:
     prefixes = materialize(_prefixes(nodes, settings))
     spokes = materialize(prefixes.where("node != pivot").select("node", "pivot").distinct())
     components = connected_components(_confirmed(spokes, nodes, settings))
-    fanout, exhausted, tried = FANOUT, False, spokes.selectExpr(*_unordered("pivot"))
-    while not exhausted:
-        found = materialize(_candidates(prefixes, nodes, components, settings, fanout))
-        if found.isEmpty():
+    fanout, tried = FANOUT, spokes.selectExpr(*_unordered("pivot"))
+    members = _mixed_lists(prefixes, components)
+    while not members.isEmpty():
+        found = _candidates(members, nodes, settings, fanout)
+        found = materialize(found.join(tried.selectExpr("*", "true AS old"), tried.columns, "left"))
+        untried = found.where("old IS NULL")
+        if not untried.isEmpty():
+            tried = tried.union(untried.select(tried.columns))
+            links = materialize(_confirmed(untried.select("node", "partner"), nodes, settings))
+            if not links.isEmpty():
+                components = connected_components(components.union(links))
+        # Every pair that is still untried has an end with more candidates than it could list.
+        unfinished = found.where("has_more").selectExpr("node", "true AS stray")
+        if unfinished.isEmpty():
             break
-        pairs = found.selectExpr("node", "partner", *_unordered("partner"))
-        untried = materialize(pairs.join(tried, tried.columns, "left_anti"))
-        tried = tried.union(untried.select(tried.columns))
-        links = materialize(_confirmed(untried.select("node", "partner"), nodes, settings))
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-        fanout, exhausted = fanout * FANOUT, found.where("has_more").isEmpty()
+        members = _mixed_lists(members, components).drop("stray")
+        members = members.join(broadcast_if_few(unfinished), "node", "left").fillna(False, "stray")
+        fanout *= FANOUT
     return components
 
 
@@ -229,21 +233,19 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFra
     )
 
 
-def _candidates(
-    prefixes: DataFrame, nodes: DataFrame, components: DataFrame, settings: MinHash, fanout: int
-) -> DataFrame:
-    """``node, partner, has_more``: up to ``fanout`` candidates per node from other components.
+def _mixed_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """``list, node, component, stray``: the members of lists with several components.
 
-    A list is led by the component of a random member, and those outside it are strays. Tiles pair
-    strays with each other and with the rest, so a few strays beside a huge component are cheap.
+    A list is led by the component of a random member, if possible of one that has a link. Those
+    outside that component are strays.
     """
-    members = with_component(prefixes.select("node", "list"), components)
+    members = with_component(postings.select("node", "list"), components)
     lists = materialize(
         members.groupBy("list")
         .agg(
             *named(
                 mixed="min(component) != max(component)",
-                leader="min_by(component, xxhash64(node))",
+                leader="max_by(component, if(component = node, -1, xxhash64(node) >>> 1))",
                 roster="bit_xor(xxhash64(node))",
             )
         )
@@ -251,16 +253,62 @@ def _candidates(
         .dropDuplicates(["roster"])  # lists with the same members hold the same pairs
         .select("list", "leader")
     )
-    members = materialize(
+    return materialize(
         members.join(broadcast_if_few(lists), "list").selectExpr(
             "list", "node", "component", "component != leader AS stray"
         )
     )
-    members = _without_loners(members, nodes, settings)
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Into how many blocks the strays and the other members fall, in each list with strays."""
     blocks = members.groupBy("list").agg(
         F.ceil(F.count_if("stray") / BLOCK_SETS).alias("stray_blocks"),
         F.ceil(F.count_if(~F.col("stray")) / BLOCK_SETS).alias("other_blocks"),
     )
+    return materialize(blocks.where("stray_blocks > 0"))
+
+
+def _with_fewer_strays(
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, settings: MinHash
+) -> DataFrame:
+    """In ``crowded`` lists, let the sets that are not aloof be the strays, if those are fewer.
+
+    A shingle is private if no other component in these lists has it. Two linked sets differ in at
+    most (1 - t) / t times the shingles that they share, at threshold t. A set is aloof if its
+    private shingles alone take up more than half of that, so two aloof sets need not meet.
+    """
+    in_crowds = members.join(broadcast_if_few(crowded.select("list")), "list")
+    crowd = broadcast_if_few(materialize(in_crowds.select("node", "component").distinct()))
+    shingle = F.explode(shingle_hashes("text", settings.shingle_words)).alias("shingle")
+    postings = nodes.join(crowd, "node").select("node", "component", "n_shingles", shingle)
+    owners = postings.groupBy("shingle").agg(*named(private="min(component) = max(component)"))
+    half = (1 - settings.threshold) / settings.threshold / 2
+    aloof = materialize(
+        postings.join(owners.where("private"), "shingle", "left_semi")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(f"count > 1 + (n_shingles - count) * {half}")
+        .selectExpr("node", "true AS aloof")
+    )
+    aloof = broadcast_if_few(aloof)
+    fewer = named(fewer="count_if(aloof IS NULL) < count_if(stray)")
+    choices = materialize(in_crowds.join(aloof, "node", "left").groupBy("list").agg(*fewer))
+    chosen = members.join(aloof, "node", "left").join(broadcast_if_few(choices), "list", "left")
+    stray = F.expr("if(fewer, aloof IS NULL, stray)")
+    return chosen.withColumn("stray", stray).select(members.columns)
+
+
+def _candidates(members: DataFrame, nodes: DataFrame, settings: MinHash, fanout: int) -> DataFrame:
+    """``node, partner, has_more``: up to ``fanout`` candidates per node from other components.
+
+    Tiles pair strays with each other and with the rest, so a few strays beside a huge component
+    are cheap. A list is crowded if its strays fill several blocks, which all have to meet.
+    """
+    blocks = _blocks(members)
+    if not (crowded := blocks.where("stray_blocks > 1")).isEmpty():
+        members = _with_fewer_strays(members, crowded, nodes, settings)
+        blocks = _blocks(members)
     # One byte per coordinate is enough to probe; a chance match only costs a confirmation.
     probes = nodes.selectExpr(
         "node", "n_shingles", "parity", "transform(signature, v -> tinyint(v >> 56)) AS probe"
@@ -269,7 +317,7 @@ def _candidates(
     facing = "explode(sequence(0, stray_blocks + if(stray, other_blocks, 0) - 1))"
     entry = F.struct("node", "component", "block", "n_shingles", "parity", "probe")
     pairs = (
-        members.join(broadcast_if_few(materialize(blocks)), "list")
+        members.join(broadcast_if_few(blocks), "list")
         .selectExpr("list", "node", "component", f"{block} AS block", f"{facing} AS facing")
         .join(probes, "node")
         .groupBy("list", F.least("block", "facing"), F.greatest("block", "facing"))
@@ -285,35 +333,8 @@ def _candidates(
         pairs.distinct()
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= fanout)
-        .selectExpr("node", "partner", f"place = {fanout} AS has_more")
-    )
-
-
-def _without_loners(members: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
-    """Take the sets out of crowded lists that can link with no other component in any of them.
-
-    Two linked sets share at least ``threshold`` of either one's shingles.
-    """
-    strays = members.where("stray").groupBy("list").count()
-    crowded = materialize(strays.where(F.col("count") >= CROWDED_STRAYS).select("list"))
-    if crowded.isEmpty():
-        return members
-    crowded = broadcast_if_few(crowded)
-    in_crowds = members.join(crowded, "list", "left_semi")
-    crowd = broadcast_if_few(materialize(in_crowds.select("node", "component").distinct()))
-    shingle = F.explode(shingle_hashes("text", settings.shingle_words)).alias("shingle")
-    postings = nodes.join(crowd, "node").select("node", "component", "n_shingles", shingle)
-    is_private = F.min("component") == F.max("component")
-    private = postings.groupBy("shingle").agg(is_private.alias("private")).where("private")
-    loners = materialize(
-        postings.join(private, "shingle", "left_semi")
-        .groupBy("node", "n_shingles")
-        .count()
-        .where(F.expr("(n_shingles - count) / n_shingles") < settings.threshold)
-        .select("node")
+        .selectExpr("node", "partner", f"place = {fanout} AS has_more", *_unordered("partner"))
     )
-    staying = in_crowds.join(broadcast_if_few(loners), "node", "left_anti")
-    return materialize(members.join(crowded, "list", "left_anti").unionByName(staying))
 
 
 def _differing_bits(parities: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

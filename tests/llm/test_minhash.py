@@ -80,17 +80,25 @@ def test_pages_of_one_template_send_few_pairs_to_confirmation(spark, monkeypatch
         seeds = ((page + half) % 100 if shared_fillers else (page, half) for half in (0, 1))
         return " ".join(prose(seed, 400) for seed in seeds)
 
-    template, sent, confirmed = prose("template", 2600), [], minhash._confirmed
+    template, sent, confirmed = prose("template", 3200), [], minhash._confirmed
     texts = [f"{template} {filler(page)}" for page in range(100)]
-    texts += [edited(texts[page], page, 90) for page in range(10)] + [template + texts[50][-1500:]]
+    texts += [edited(texts[page], page, 90) for page in range(10)] + [template + texts[50][-2500:]]
 
     def count_and_confirm(pairs, *arguments):
         sent.append(pairs.count())
         return confirmed(pairs, *arguments)
 
+    def count_and_cut(members):
+        strays.append(members.where("stray").count())
+        return blocks(members)
+
+    strays, blocks = [], minhash._blocks
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 16)
     monkeypatch.setattr(minhash, "_confirmed", count_and_confirm)
+    monkeypatch.setattr(minhash, "_blocks", count_and_cut)
     assert_rows(classes(spark, enumerate(texts)), plain_classes(list(enumerate(texts))))
     assert sum(sent) < 12 * len(texts)
+    assert shared_fillers or strays[1] < strays[0] / 5
 
 
 def test_words_that_collide_under_a_polynomial_hash_do_not_link(spark):
