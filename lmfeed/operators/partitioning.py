@@ -76,7 +76,7 @@ def plan_dealing(df: DataFrame) -> list[tuple[DataFrame, int]]:
     is_slow = _in_slow_files(df, int(MAX_SHARES * size) // cores)
     if is_slow is None:
         return [(df, 0)]
-    return [(df.where(~is_slow), 0), (df.where(is_slow), task_count(spark))]
+    return [(df.where(~is_slow.eqNullSafe(True)), 0), (df.where(is_slow), task_count(spark))]
 
 
 def _in_slow_files(df: DataFrame, limit: int) -> Column | None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,7 @@ class ShardCache:
         name = uuid.uuid4().hex
         stretch = _stretch_key(F.lit(name), F.col("_file"), F.col("_offset"))
         stored = self._part(name).replace(examples.select("*", stretch), properties=asdict(reading))
+        self._complete_parts.add(name)
         first_row = "0L" if reading.id_type else "min(example_id)"
         found = stored.groupBy(*named(path="_file", offset="_offset")).agg(
             *named(first_row=first_row, examples="count(*)")
@@ -108,11 +110,14 @@ class ShardCache:
         facts = {"signature": chosen.signature}
         return self._report.replace(present.hint("rebalance"), properties=facts)
 
+    @cached_property
+    def _complete_parts(self) -> set[str]:
+        names = files.names(self.spark, files.join(self.path, "parts"))
+        return {name for name in names if self._part(name).exists()}
+
     def _stored(self) -> DataFrame:
         """The index, without the parts that housekeeping has cleared."""
-        names = files.names(self.spark, files.join(self.path, "parts"))
-        complete = [name for name in names if self._part(name).exists()]
-        return self._index.read().where(F.col("part").isin(complete))
+        return self._index.read().where(F.col("part").isin(self._complete_parts))
 
     def _stretches(self, chosen: FileSet) -> DataFrame:
         return self._stored().where("examples > 0").join(chosen.files, _FILE_KEY, "left_semi")

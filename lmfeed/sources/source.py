@@ -93,8 +93,8 @@ class OpenCorpus:
         facts = asdict(self.source) | dict.fromkeys(["allow_empty", "split_files", "config"])
         if self.layout is None:
             return facts | {"location": None}
-        root = self.layout.everything.folder.root
-        return facts | {"location": root, "splits_by_path": bool(self.layout.splits)}
+        location = files.qualified(self.spark, self.source.location)
+        return facts | {"location": location, "splits_by_path": bool(self.layout.splits)}
 
     def rows(self) -> DataFrame:
         """The rows, with all their columns."""
