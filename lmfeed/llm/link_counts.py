@@ -31,7 +31,7 @@ WHOLE_BLOCKS = 4
 CENTRE_SAMPLE = 64
 
 _MEMBER = ["component", "component_id", "node", "copies", "tie", "embedding"]
-_SURVEY = "component bigint, centre array<double>, bits bigint"
+_OUTLINE = "component bigint, centre array<double>, bits bigint"
 _COUNTS = "node bigint, component_id bigint, links bigint"
 
 
@@ -60,7 +60,7 @@ def _deal(members: DataFrame, settings: Projections) -> DataFrame:
     sampled = f"size > {CENTRE_SAMPLE} AND pmod(tie, ceil(size / {CENTRE_SAMPLE})) = 0"
     most_whole = WHOLE_BLOCKS * BLOCK_VECTORS
 
-    def survey(sample: pa.Table) -> pa.Table:
+    def outline(sample: pa.Table) -> pa.Table:
         units, size = unit_vectors(sample["embedding"]), sample["size"][0].as_py()
         total = units.sum(axis=0, keepdims=True)
         centre = row_lists(total / max(np.linalg.norm(total), 1e-9))
@@ -69,12 +69,13 @@ def _deal(members: DataFrame, settings: Projections) -> DataFrame:
         bits = settings.cheapest_bits(units, size) if size > most_whole and is_sparse else 0
         return pa.table({"component": sample["component"][:1], "centre": centre, "bits": [bits]})
 
-    surveys = materialize(members.where(sampled).groupBy("component").applyInArrow(survey, _SURVEY))
+    samples = members.where(sampled).groupBy("component")
+    outlines = materialize(samples.applyInArrow(outline, _OUTLINE))
     members = members.select(_MEMBER)
-    surveyed = attach(members, surveys, ["component"], hash_salt(members.sparkSession, "node"))
+    outlined = attach(members, outlines, ["component"], hash_salt(members.sparkSession, "node"))
     added = named(bits="0L", core="true", bucket="0L", **{"pass": "0L"})
     schema = members.select("*", *added).schema.toNullable()
-    dealt = surveyed.fillna(0, "bits").mapInArrow(partial(_in_buckets, settings), schema)
+    dealt = outlined.fillna(0, "bits").mapInArrow(partial(_in_buckets, settings), schema)
     return dealt.withColumn("bucket", F.struct("component", "pass", "bucket"))
 
 
