@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.llm.columns import broadcast_if_few
+from lmfeed.llm.tasks import materialize_from
 from lmfeed.session import materialize
 
 
@@ -20,8 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b")
     edges = materialize(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS target"))
     while not _is_forest_of_stars(edges):
-        parents = broadcast_if_few(materialize(edges.groupBy("node").agg(F.min("target"))))
-        edges = materialize(
+        parents = materialize_from(edges, edges.groupBy("node").agg(F.min("target")))
+        parents = broadcast_if_few(parents)
+        moved = (
             edges.join(parents.toDF("node", "parent"), "node")
             .join(parents.toDF("target", "above"), "target", "left")
             .withColumn("above", F.coalesce("above", "target"))
@@ -32,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("node != target")
             .distinct()
         )
+        edges = materialize_from(edges, moved)
     return edges.selectExpr("node", "target AS component")
 
 

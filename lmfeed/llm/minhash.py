@@ -31,7 +31,7 @@ from lmfeed.llm.arrays import matrix
 from lmfeed.llm.columns import broadcast_if_few
 from lmfeed.llm.components import connected_components, with_component
 from lmfeed.llm.shingles import fold_parities, jaccard, shingle_hashes, sketch
-from lmfeed.llm.tasks import prepare_tasks
+from lmfeed.llm.tasks import materialize_from, prepare_tasks
 from lmfeed.operators.partitioning import spread
 from lmfeed.session import materialize
 
@@ -216,7 +216,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFra
     """
     pairs, texts = pairs.toDF("a", "b"), nodes.select("node", "signature", "text")
     blocks = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    blocks = broadcast_if_few(materialize(blocks))
+    blocks = broadcast_if_few(materialize_from(pairs, blocks))
     dealt = pairs.join(blocks, "b").selectExpr("a", "b", "pmod(xxhash64(a), blocks) AS block")
     copies = (
         texts.toDF("b", "b_lists", "b_text")
@@ -266,7 +266,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         F.ceil(F.count_if("stray") / BLOCK_SETS).alias("stray_blocks"),
         F.ceil(F.count_if(~F.col("stray")) / BLOCK_SETS).alias("other_blocks"),
     )
-    return materialize(blocks.where("stray_blocks > 0"))
+    return materialize_from(members, blocks.where("stray_blocks > 0"))
 
 
 def _with_fewer_strays(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lmfeed.operators.partitioning import estimated_bytes
 from lmfeed.session import materialize, ship_package
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The stored bytes of ids that are worth a task of their own.
+TASK_BYTES = 1 << 19
 
 
 def prepare_tasks(spark: SparkSession) -> None:
@@ -21,6 +24,14 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def materialize_from(stored: DataFrame, result: DataFrame) -> DataFrame:
+    """``materialize`` a result no larger than ``stored``, in no more files than that size needs.
+
+    Later passes of a loop work on few rows, which would otherwise fill a file per partition.
+    """
+    return materialize(result.coalesce(min(estimated_bytes(stored) // TASK_BYTES + 1, 1 << 30)))
+
+
 def materialize_and_free(df: DataFrame) -> DataFrame:
     """``materialize``, after which Spark drops the shuffle files that it wrote on the way.
 
