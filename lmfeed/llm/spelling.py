@@ -44,7 +44,9 @@ class Speller:
             is_local = (definition["pre_tokenizer"] or {}).get("type") == "ByteLevel"
         else:
             model = sentencepiece.SentencePieceProcessor(model_proto=content)
-            self._encode, is_local = lambda text: model.encode(text[1:]), True
+            # The model adds the opening space itself, but not to an empty string.
+            last_space, is_local = model.encode("a ")[len(model.encode("a")) :], True
+            self._encode = lambda text: last_space if text == " " else model.encode(text[1:])
             pieces = enumerate(map(model.id_to_piece, range(model.vocab_size())))
             entries = [
                 bytes.fromhex(piece[3:5]) if model.is_byte(id) else piece.replace("▁", " ").encode()

@@ -111,6 +111,11 @@ def test_texts_encoded_chunk_by_chunk_equal_those_encoded_whole(monkeypatch):
     assert [list(row.values()) for rows in found for row in rows] == list(expected)
 
 
+def test_the_space_that_ends_a_text_is_spelled_on_its_own():
+    pieces = Speller(Path(tokenizer_path("piece_bpe_32k.model")).read_bytes())
+    assert pieces.spell([b" "]).to_pylist() == [plain_alignment("word ")["b_ids"][-1:]]
+
+
 def test_either_vocabulary_may_be_on_either_side(spark, vocabulary):
     docs, found = documents(spark, [(1, TEXTS[8])]), plain_alignment(TEXTS[8])
     swapped = align_tokens(docs, Vocabulary.named("piece_bpe_32k"), vocabulary).first().alignment
