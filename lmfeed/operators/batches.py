@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmfeed.functions.sql import ceil_div, named
-from lmfeed.functions.tokens import IGNORED_LABEL, pad_tokens, real_token_count
+from lmfeed.functions.tokens import (
+    IGNORED_LABEL,
+    attention_mask,
+    masked_labels,
+    pad_tokens,
+    real_token_count,
+)
 from lmfeed.operators.examples import TRAINING_COLUMNS, mask_labels
 from lmfeed.settings import DEFAULTS
 
@@ -14,7 +20,7 @@ _BATCH_KEY = ("epoch", "global_step", "micro_batch")
 
 
 def collate_batches(
-    visits: DataFrame, pad_id: int, batch_size: int, side: str = "right"
+    visits: DataFrame, pad_id: int, batch_size: int, side: str = "right", length: int | None = None
 ) -> DataFrame:
     """One row per micro-batch, with its examples stacked in schedule order.
 
@@ -22,9 +28,12 @@ def collate_batches(
     on ``side`` to the longest in their micro-batch. Labels are rebuilt from the padded ids, so
     supplied labels are never read. The rows of ``schedule_in_shards`` stay in their partitions
     and in step order.
+
+    Given ``length``, visits hold unpadded ``token_ids`` instead, which are padded to that length.
     """
-    labelled = mask_labels(visits, pad_id)
-    return _wrap_singles(labelled) if batch_size == 1 else _stack(labelled, pad_id, side)
+    if batch_size == 1 and length is None:
+        return _wrap_singles(mask_labels(visits, pad_id))
+    return _stack(visits, pad_id, side, length)
 
 
 def _wrap_singles(visits: DataFrame) -> DataFrame:
@@ -36,24 +45,36 @@ def _wrap_singles(visits: DataFrame) -> DataFrame:
     )
 
 
-def _stack(visits: DataFrame, pad_id: int, side: str) -> DataFrame:
-    def padded(name: str, fill: int) -> Column:
-        rows, width = F.col(f"members.{name}"), F.col("width")
-        return F.transform(rows, lambda row: pad_tokens(row, width, fill, side)).alias(name)
+def _stack(visits: DataFrame, pad_id: int, side: str, length: int | None) -> DataFrame:
+    """Grouping and sorting hold a task's rows, so all that can be derived is added afterwards."""
+    width = F.col("width")
+
+    def padded(rows: Column | str, fill: int) -> Column:
+        return F.transform(rows, lambda row: pad_tokens(row, width, fill, side))
+
+    def labels(ids: Column) -> Column:
+        return F.when(F.array_contains(ids, pad_id), masked_labels(ids, pad_id)).otherwise(ids)
 
-    members = f"sort_array(collect_list(struct(pos, example_id, {', '.join(TRAINING_COLUMNS)})))"
+    if length is None:
+        carried, rows = "input_ids, attention_mask", "members.input_ids"
+        masks = padded("members.attention_mask", 0)
+    else:
+        carried, rows = "token_ids", "members.token_ids"
+        masks = F.transform(rows, lambda ids: attention_mask(ids, width, side))
+    members = f"sort_array(collect_list(struct(pos, example_id, {carried})))"
+    longest = f"array_max(transform({rows}, ids -> size(ids)))"
     shard = ["shard"] if "shard" in visits.columns else []
     return (
         visits.groupBy(*shard, *_BATCH_KEY)
         .agg(*named(members=members))
         .sortWithinPartitions("global_step", "micro_batch")
-        .selectExpr("*", "array_max(transform(members, m -> size(m.input_ids))) AS width")
+        .selectExpr("*", f"greatest({longest}, {length or 0}) AS width")
         .select(
             *_BATCH_KEY,
             *named(example_ids="members.example_id"),
-            padded("input_ids", pad_id),
-            padded("attention_mask", 0),
-            padded("labels", IGNORED_LABEL),
+            padded(rows, pad_id).alias("input_ids"),
+            masks.alias("attention_mask"),
+            padded(F.transform(rows, labels), IGNORED_LABEL).alias("labels"),
         )
     )
 

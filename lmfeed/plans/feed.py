@@ -26,9 +26,12 @@ from lmfeed.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
 
-# Token slots per saved file, at the least and at the most. A slot is 12 bytes before compression.
+# Token slots that are worth a saved file of their own.
 MIN_SHARD_SLOTS = 1 << 17
-MAX_SHARD_SLOTS = 1 << 26
+# One task sorts the examples of a file, so a file ends with the step that exceeds so many bytes.
+MAX_SHARD_BYTES = 64 << 20
+# What an example's id, hash and place take in a sorted row.
+KEY_BYTES = 128
 # The settings that decide which examples each step gets.
 ORDER_SETTINGS = ("epochs", "batch_size", "gradient_accumulation", "seed")
 
@@ -130,13 +133,15 @@ def export_feed(
         facts = saved.facts | {"first_step": after_step + 1}
         examples = _only_stackable(with_stacking_problem(examples)) if check_rows else examples
     else:
-        ids, add_files = examples.select("example_id"), None
+        lengths = examples.selectExpr("example_id", "size(input_ids) AS length")
         if check_rows:
-            examples, ids = _stackable(examples, output_dir)
+            examples, lengths = _stackable(examples, output_dir)
+        ids, add_files = lengths.select("example_id"), None
         plan = training_plan(ids, [settings]).first()
         last = plan.max_steps if through_step is None else min(through_step, plan.max_steps)
         steps = range(after_step + 1, last + 1)
-        index = StepIndex(steps.start, _steps_per_shard(spark, len(steps), settings))
+        step_bytes = _step_bytes(lengths, settings, from_cache)
+        index = StepIndex(steps.start, _steps_per_shard(spark, len(steps), step_bytes, settings))
         batches = _batches(examples, ids, vocabulary, settings, steps, index, from_cache)
         facts = plan.asDict() | {"first_step": steps.start, "last_step": last}
         facts |= {"recipe": recipe, "index": asdict(index)}
@@ -191,10 +196,14 @@ def _batches(
     tokens = examples.select("example_id", "input_ids", "attention_mask")
     if from_cache:
         tokens = strip_padding(tokens, vocabulary)
-    visits = schedule_in_shards(tokens, ids, settings, steps, index.steps_per_file)
-    if from_cache:
+    visits, length = schedule_in_shards(tokens, ids, settings, steps, index.steps_per_file), None
+    if from_cache and settings.batch_size == 1:
         visits = pad_examples(visits, vocabulary, settings.max_length)
-    return collate_batches(visits, vocabulary.fill_id, settings.batch_size, vocabulary.padding_side)
+    elif from_cache:
+        length = settings.max_length  # padded only once they are grouped
+    return collate_batches(
+        visits, vocabulary.fill_id, settings.batch_size, vocabulary.padding_side, length
+    )
 
 
 def _start_up(listing: DataFrame, run_id: str, output_dir: str, settings: RunSettings) -> int:
@@ -206,14 +215,14 @@ def _start_up(listing: DataFrame, run_id: str, output_dir: str, settings: RunSet
 
 
 def _stackable(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """List the tokenized rows that have to be left out; return the others, and their ids.
+    """List the tokenized rows that have to be left out; return the others, and their lengths.
 
-    The ids are stored, so that counting and ordering them reads no tokens.
+    Ids and lengths are stored, so that counting, measuring and ordering the rows reads no tokens.
     """
     judged = with_stacking_problem(rows)
-    checked = materialize(judged.select("example_id", "reason"))
+    checked = materialize(judged.selectExpr("example_id", "size(input_ids) AS length", "reason"))
     report = Table(rows.sparkSession, output_dir, "left_out")
-    left_out = report.replace(checked.where("reason IS NOT NULL"))
+    left_out = report.replace(checked.where("reason IS NOT NULL").drop("length"))
     log.info("%d rows cannot be stacked; they are listed in %s", left_out.count(), report.path)
     return _only_stackable(judged), _only_stackable(checked)
 
@@ -222,8 +231,23 @@ def _only_stackable(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL").drop("reason")
 
 
-def _steps_per_shard(spark: SparkSession, steps: int, settings: RunSettings) -> int:
+def _step_bytes(lengths: DataFrame, settings: RunSettings, from_cache: bool) -> int:
+    """About what the examples of one step take while they are sorted.
+
+    Cached examples travel as at most ``max_length`` ids. Others keep their mask and may have any
+    length. A file's examples are drawn by hash, so their mean length is near that of all.
+    """
+    if from_cache:
+        numbers = settings.max_length
+    else:
+        numbers = 2 * (lengths.agg(F.ceil(F.avg("length"))).first()[0] or 0)
+    return settings.effective_batch * (KEY_BYTES + 4 * numbers)
+
+
+def _steps_per_shard(
+    spark: SparkSession, steps: int, step_bytes: int, settings: RunSettings
+) -> int:
     """One file per core, as long as that keeps files within their size bounds."""
     step_slots = settings.effective_batch * settings.max_length
-    slots = steps * step_slots // spark.sparkContext.defaultParallelism
-    return max(MIN_SHARD_SLOTS, min(slots, MAX_SHARD_SLOTS)) // step_slots + 1
+    share = max(steps // spark.sparkContext.defaultParallelism, MIN_SHARD_SLOTS // step_slots)
+    return min(share, MAX_SHARD_BYTES // step_bytes) + 1

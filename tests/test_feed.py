@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from lmfeed.operators.batches import collate_batches
 from lmfeed.operators.examples import mask_labels, measure_examples
@@ -165,6 +167,33 @@ def test_tokens_are_shuffled_once(spark, batch_size):
     assert len(shuffles_of(collate_batches(visits, END, batch_size), "input_ids")) == 1
 
 
+@pytest.mark.parametrize("is_tokenized", [False, True])
+def test_nothing_that_can_be_derived_is_grouped_and_sorted(job, monkeypatch, is_tokenized):
+    if is_tokenized:
+        pq.write_table(arrow_table(TOKENIZED, [(1, [5], [1], [5])]), job[1].location)
+    plans = record_written_plans(monkeypatch)
+    build_training_feed(*job, SMALL_RUN)
+    members = re.search(r"partial_collect_list\(struct\((.*?)\)", plans[-1])[1]
+    arrays = ["input_ids", "attention_mask"] if is_tokenized else ["token_ids"]
+    assert re.findall(r"(\w+)#", members) == ["pos", "example_id", *arrays]
+
+
+def test_long_stored_rows_are_dealt_to_more_tasks(spark, vocabulary, folder, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    count, length = 1100, 8192
+    examples = spark.range(count).selectExpr(
+        "id AS example_id",
+        f"array_repeat(int(id), {length}) AS input_ids",
+        f"array_repeat(1, {length}) AS attention_mask",
+    )
+    export_feed(examples, vocabulary, folder, RunSettings(epochs=1, batch_size=2))
+    paths = sorted(Path(folder).rglob("part-*.parquet"))
+    files = [pq.read_table(path, columns=["example_ids"])[0].to_pylist() for path in paths]
+    assert [id for pairs in files for pair in pairs for id in pair] == plain_order(range(count), 0)
+    pair_bytes = 2 * 8 * length
+    assert max(map(len, files)) * pair_bytes <= 64 << 20
+
+
 def test_a_feed_is_saved_with_its_plan_and_vocabulary(job, tmp_path, spark, vocabulary):
     feed = build_training_feed(*job, SMALL_RUN)
     assert (feed.total_examples, feed.steps_per_epoch, feed.max_steps) == (10, 2, 4)
